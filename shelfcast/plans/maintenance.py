@@ -13,7 +13,7 @@ from shelfcast.plans.loading import ExportTables
 from shelfcast.reporting import log
 from shelfcast.schemas import DAILY_SALES, PAIR, PAIR_DAY, PAIR_WEEK, SALES_FEED, WEEKLY_SCHEMA, WEEKLY_TALLY_SCHEMA
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.tables import Outputs, Table, periods_of
+from shelfcast.sources.tables import Outputs, periods_of, schema_of
 
 HISTORY_SCHEMA = (
     "store_id bigint, sku_id bigint, sale_date date, units bigint, origin string, message_id bigint, received_at timestamp"
@@ -22,8 +22,7 @@ STOCK_SCHEMA = "store_id bigint, sku_id bigint, units_on_hand int, counted_at ti
 
 
 def _quarantine(outputs: Outputs, name: str, rows: DataFrame, identifier: str) -> None:
-    table = outputs.table(name, rows.schema.toNullable().toDDL())
-    table.append(without(rows.distinct(), table.read(), identifier))
+    outputs.table(name, schema_of(rows)).append_new(rows.distinct(), identifier)
 
 
 def upsert_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,7 +111,7 @@ class ChunkedRebuild:
     def __init__(self, daily: DataFrame, outputs: Outputs):
         self.daily = daily
         self.outputs = outputs
-        self.chunks: Table = outputs.table("weekly_chunks", WEEKLY_TALLY_SCHEMA)
+        self.chunks = outputs.table("weekly_chunks", WEEKLY_TALLY_SCHEMA)
         self.years = sorted(periods_of(daily, F.trunc("sale_date", "year")))
 
     def pending(self) -> list[str]:

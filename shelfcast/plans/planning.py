@@ -10,7 +10,7 @@ from shelfcast.operators.deliveries import latest_figures
 from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.weekly import weekly_sales
 from shelfcast.plans.derived import Chain
-from shelfcast.sources.tables import Outputs, Spreadsheet
+from shelfcast.sources.tables import Outputs, Spreadsheet, schema_of
 
 
 def monday_order_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def monday_order_plan(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     chain = Chain(spark, data_dir)
     orders = planning.monday_orders(chain.with_parameters(chain.series))
-    table = Outputs(spark, output_dir).table("monday_orders", orders.schema.toNullable().toDDL(), period=F.col("week"))
+    table = Outputs(spark, output_dir).table("monday_orders", schema_of(orders), period=F.col("week"))
     return table.replace_periods(orders).read()
 
 
@@ -56,7 +56,7 @@ def target_stock_sheet(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write the target stock as CSV files for planners, with a column per week, and return them read back."""
     chain = Chain(spark, data_dir)
     sheet = planning.target_sheet(planning.seasonal_targets(chain.series), chain.stores)
-    files = Spreadsheet(spark, Outputs(spark, output_dir).path("target_stock_sheet"), sheet.schema.toNullable().toDDL())
+    files = Spreadsheet(spark, Outputs(spark, output_dir).path("target_stock_sheet"), schema_of(sheet))
     return files.overwrite(sheet.hint("rebalance", "store_id").sortWithinPartitions("store_id", "sku_id")).read()
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.frames import stack, without
 from shelfcast.scratch import scratch_path
 from shelfcast.sources import files
 from shelfcast.sources.delimited import SHEET_FORMAT, SHEET_READ_FORMAT
@@ -28,6 +29,10 @@ class MissingTableError(FileNotFoundError):
     """A table has no finished write."""
 
 
+def schema_of(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
 def _period_name(period: Column) -> Column:
     return F.coalesce(period.cast("string"), F.lit("undated"))
 
@@ -75,8 +80,7 @@ class Table:
         periods = {entry.removeprefix("period="): f"{folder}/{entry}" for entry in entries if entry.startswith("period=")}
         return periods or ({"": folder} if entries else {})
 
-    def folders(self, periods: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the current rows, of all periods or of some. Any tool can read them."""
+    def _current(self) -> dict[str, list[str]]:
         current: dict[str, list[str]] = {}
         for write in self.writes():
             mode = write.split(".")[1]
@@ -84,7 +88,15 @@ class Table:
                 current = {}
             for period, folder in self._folders_of(write).items():
                 current[period] = [*current.get(period, []), folder] if mode == "append" else [folder]
-        return [folder for period in current if periods is None or period in periods for folder in current[period]]
+        return current
+
+    def periods(self) -> set[str]:
+        return set(self._current())
+
+    def folders(self, periods: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the current rows, of all periods or of some. Any tool can read them."""
+        wanted = [folders for period, folders in self._current().items() if periods is None or period in periods]
+        return [folder for folders in wanted for folder in folders]
 
     def obsolete_folders(self) -> list[str]:
         """The folders whose rows later writes have replaced."""
@@ -109,6 +121,10 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> "Table":
         return self._write(rows, "append", label)
 
+    def append_new(self, rows: DataFrame, *key: str) -> "Table":
+        """Append the rows whose key is not stored yet. Rows with equal keys must share a period."""
+        return self.append(without(rows, self.read_around(rows), *key))
+
     def replace_periods(self, rows: DataFrame, label: str | None = None) -> "Table":
         """Replace the periods that ``rows`` fall in and keep the others."""
         return self._write(rows, "replace", label)
@@ -117,7 +133,7 @@ class Table:
         """Upsert: ``combine`` reduces the changes and the stored rows around them to one row per key."""
         if self.has(label):
             return self
-        return self.replace_periods(combine(self.read_around(changes).unionByName(changes, allowMissingColumns=True)), label)
+        return self.replace_periods(combine(stack([self.read_around(changes), changes])), label)
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> "Table":
         if self.has(label):
@@ -169,4 +185,4 @@ class Outputs:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table and return them as stored."""
-        return self.table(name, rows.schema.toNullable().toDDL()).overwrite(rows).read()
+        return self.table(name, schema_of(rows)).overwrite(rows).read()
