@@ -33,6 +33,11 @@ def sum_before(values: Column, index: Column, window: Column | int) -> Column:
     )
 
 
+def mean_before(values: Column, index: Column, window: Column | int = defaults.FORECAST_WINDOW) -> Column:
+    """The mean of the ``window`` values before ``index``; positions outside the array count as 0."""
+    return sum_before(values, index, window) / window
+
+
 def moving_forecast(
     values: Column,
     index: Column,
@@ -43,4 +48,4 @@ def moving_forecast(
 
     With less than a full window of earlier values it is the safety units alone.
     """
-    return F.when(index >= window, sum_before(values, index, window) / window).otherwise(0.0) + safety_units
+    return F.when(index >= window, mean_before(values, index, window)).otherwise(0.0) + safety_units

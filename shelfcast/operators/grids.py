@@ -1,10 +1,12 @@
 """Grids for the ledger: which weeks are replayed, with what forecast and against what demand."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import CAP_QUANTILE, FORECAST_WINDOW, HORIZON, SAFETY_UNITS
-from shelfcast.functions.arrays import moving_forecast, once
+from shelfcast.functions.arrays import mean_before, moving_forecast, once
 from shelfcast.functions.calendar import add_weeks, week_monday, weeks_from
 from shelfcast.functions.numeric import non_negative, present, total
 from shelfcast.operators.catalogs import product_parameters
@@ -15,10 +17,9 @@ from shelfcast.operators.weekly import latest_week
 from shelfcast.schemas import PAIR, PAIR_DAY, PAIR_WEEK
 
 
-def _fill_positions(pairs: DataFrame, demand: str, window: Column | int, safety_units: Column | float) -> DataFrame:
-    forecasts = F.transform("positions", lambda index: moving_forecast(F.col("units"), index, window, safety_units))
+def _fill_positions(pairs: DataFrame, demand: str, forecast: Callable[[Column], Column]) -> DataFrame:
     demands = F.transform("positions", lambda index: F.coalesce(F.get(demand, index), F.lit(0.0)))
-    return pairs.withColumn("forecasts", once(forecasts)).withColumn("demands", once(demands))
+    return pairs.withColumn("forecasts", once(F.transform("positions", forecast))).withColumn("demands", once(demands))
 
 
 def demand_grid(
@@ -39,7 +40,8 @@ def demand_grid(
         .withColumn("positions", once(positions))
         .withColumn("weeks", F.col("horizon"))
     )
-    return _fill_positions(placed, "units", window, safety_units).drop("horizon", "positions", "units")
+    grid = _fill_positions(placed, "units", lambda index: moving_forecast(F.col("units"), index, window, safety_units))
+    return grid.drop("horizon", "positions", "units")
 
 
 def first_replay_week(weekly: DataFrame, horizon: int = HORIZON) -> Column:
@@ -58,7 +60,8 @@ def leak_free_grid(weekly: DataFrame, horizon: int = HORIZON, cap_quantile: floa
     placed = series.withColumn("weeks", once(weeks_from(add_weeks("last_week", 1 - horizon), horizon))).withColumn(
         "positions", F.sequence(F.size("units") - horizon, F.size("units") - 1)
     )
-    return _fill_positions(placed, "recorded", FORECAST_WINDOW, SAFETY_UNITS).drop("recorded", "first_week", "last_week")
+    grid = _fill_positions(placed, "recorded", lambda index: mean_before(F.col("units"), index) + SAFETY_UNITS)
+    return grid.drop("recorded", "first_week", "last_week")
 
 
 def future_grid(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
