@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import fields
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -126,7 +127,7 @@ def main(arguments: list[str] | None = None) -> int:
     try:
         Inputs(spark, options.input).check_columns(*schemas.LAYOUTS)
         options.action(spark, options)
-    except (FileNotFoundError, ValueError, PySparkException) as error:
+    except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", options.command, error)
         return 1
     return 0

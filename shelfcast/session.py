@@ -11,6 +11,9 @@ _PREFERRED = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat much of their generated code; these two let them compile it once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

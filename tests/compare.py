@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfcast.plans.derived_sql import SERIES
 from shelfcast.schemas import LAYOUTS
 
 
@@ -54,3 +55,16 @@ def values(rows: DataFrame, *columns: str) -> list:
 def by_week(rows: DataFrame, column: str) -> list:
     """One pair's column in week order."""
     return [value for _, value in values(rows, "week", column)]
+
+
+def series_by_pair(data_dir: str) -> dict[tuple[int, int], np.ndarray]:
+    """Every pair's gap-free weekly units, from DuckDB."""
+    sql = f"WITH {SERIES} SELECT store_id, sku_id, list(units ORDER BY week) AS units FROM series GROUP BY ALL"
+    return {(row["store_id"], row["sku_id"]): np.array(row["units"]) for row in run_sql(sql, data_dir).to_pylist()}
+
+
+def by_pair(rows: DataFrame) -> dict[tuple[int, int], dict]:
+    found = records(rows)
+    keyed = {(row["store_id"], row["sku_id"]): row for row in found}
+    assert len(keyed) == len(found), "a pair has several rows"
+    return keyed

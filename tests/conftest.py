@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC and not a whole hour off, so that any reliance on the session's zone shows.
@@ -43,3 +44,18 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def configured(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
