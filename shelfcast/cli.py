@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast import schemas
 from shelfcast.operators.weekly import WEEK_LABELS
 from shelfcast.plans import backtests, forecasting, learning, loading, maintenance, planning, profiling, quality, stages
+from shelfcast.plans.derived import Chain
 from shelfcast.reporting import log, report
+from shelfcast.scratch import scratch_scope
 from shelfcast.session import build_session
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Outputs
@@ -51,10 +53,12 @@ def _summary(documented: object) -> str:
 
 def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = stages.Settings(**{field.name: getattr(options, field.name) for field in fields(stages.Settings)})
-    run = stages.StagedRun(Inputs(spark, options.input, options.sales_file), Outputs(spark, options.output), settings, options.force)
+    run = stages.StagedRun(
+        Inputs(spark, options.input, options.sales_file), Outputs(spark, options.output), settings, options.force
+    )
     if options.command == "run":
         run.run_all()
-        report("totals", run.totals())
+        report(totals=run.totals())
     else:
         getattr(run, options.command)()
 
@@ -71,7 +75,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = STREAM_JOBS[options.name](Inputs(spark, options.input), Outputs(spark, f"{options.output}/streams/{options.name}"))
+    job = STREAM_JOBS[options.name](
+        Chain(spark, options.input), Outputs(spark, f"{options.output}/streams/{options.name}")
+    )
     job.start(job.source(options.landing, options.files_per_batch), options.every).awaitTermination()
     job.result().show(options.show, truncate=False)
 
@@ -94,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
         stage = add_command(name, _summary(getattr(stages.StagedRun, method)), _run_stages)
         stage.add_argument("--sales-file", help="pipe-delimited sales text to read instead of the input folder's sales")
         stage.add_argument("--force", action="store_true", help="rebuild finished stages")
-        stage.add_argument("--week-label", choices=WEEK_LABELS, default=usual.week_label, help="the date that names a week")
+        stage.add_argument(
+            "--week-label", choices=WEEK_LABELS, default=usual.week_label, help="the date that names a week"
+        )
         stage.add_argument("--cap-quantile", type=float, default=usual.cap_quantile, help="where outliers are capped")
         stage.add_argument("--window", type=int, default=usual.window, help="weeks that the forecast averages")
         stage.add_argument("--safety-units", type=float, default=usual.safety_units, help="units added to the forecast")
@@ -105,7 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = add_command("stream", "Run one streaming job.", _run_stream)
     stream.add_argument("name", choices=STREAM_JOBS, metavar="NAME")
     stream.add_argument("--landing", required=True, help="folder with a subfolder of arriving files per table")
-    stream.add_argument("--every", help="batch interval, such as '5 minutes'; without it the job stops once it has caught up")
+    stream.add_argument(
+        "--every", help="batch interval, such as '5 minutes'; without it the job stops once it has caught up"
+    )
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
     for command in (job, stream):
         command.add_argument("--show", type=int, default=20, help="result rows to print")
@@ -126,7 +136,8 @@ def main(arguments: list[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(dict(setting.split("=", 1) for setting in options.conf))
     try:
         Inputs(spark, options.input).check_columns(*schemas.LAYOUTS)
-        options.action(spark, options)
+        with scratch_scope(spark):
+            options.action(spark, options)
     except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", options.command, error)
         return 1

@@ -1,9 +1,12 @@
 """Arrays that hold one value per week, oldest first. Indexes count from 0."""
 
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast import defaults
+from shelfcast.defaults import FORECAST_WINDOW, SAFETY_UNITS
 
 
 def once(value: Column) -> Column:
@@ -15,6 +18,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once: a local variable for the inside of a lambda."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
+
+
 def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
@@ -24,25 +32,31 @@ def last_values(values: Column | str, count: int) -> Column:
     return F.slice(F.concat(F.array_repeat(F.lit(0.0), count), values), -count, count)
 
 
-def sum_before(values: Column, index: Column, window: Column | int) -> Column:
-    """The sum of the ``window`` values before ``index``; positions outside the array add 0."""
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(window)),
-        F.lit(0.0),
-        lambda so_far, back: so_far + F.coalesce(F.get(values, index - back), F.lit(0.0)),
-    )
+def value_at(values: Column | str, index: Column) -> Column:
+    """The value at ``index``; 0 where it is null or outside the array."""
+    return F.zeroifnull(F.get(values, index))
+
+
+def sums_before(values: Column, index: Column, windows: Sequence[int]) -> dict[int, Column]:
+    """For each window, the sum of that many values before ``index``.
+
+    The terms are spelled out because Spark compiles such a sum, whereas it interprets a lambda.
+    """
+    sums = list(accumulate(value_at(values, index - back) for back in range(1, max(windows) + 1)))
+    return {window: sums[window - 1] for window in windows}
+
+
+def sum_before(values: Column, index: Column, window: int) -> Column:
+    return sums_before(values, index, [window])[window]
 
 
-def mean_before(values: Column, index: Column, window: Column | int = defaults.FORECAST_WINDOW) -> Column:
+def mean_before(values: Column, index: Column, window: int = FORECAST_WINDOW) -> Column:
     """The mean of the ``window`` values before ``index``; positions outside the array count as 0."""
     return sum_before(values, index, window) / window
 
 
 def moving_forecast(
-    values: Column,
-    index: Column,
-    window: Column | int = defaults.FORECAST_WINDOW,
-    safety_units: Column | float = defaults.SAFETY_UNITS,
+    values: Column, index: Column, window: int = FORECAST_WINDOW, safety_units: float = SAFETY_UNITS
 ) -> Column:
     """The baseline forecast for ``index``: the safety units plus the mean of a full window before it.
 

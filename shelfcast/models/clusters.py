@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.numeric import non_negative, present
-from shelfcast.operators.frames import lookup
+from shelfcast.operators.frames import lookup, lookup_summary
 from shelfcast.operators.ranking import running_totals
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import checkpoint
@@ -22,17 +22,24 @@ def store_mixes(daily: DataFrame) -> DataFrame:
     sold = checkpoint(sold, "pair-units")
     numbers = running_totals(sold.select("sku_id").distinct(), [F.asc("sku_id")], {"number": F.lit(1)})
     items = F.struct((F.col("number") - 1).cast("int").alias("product"), "units")
-    stores = lookup(sold, numbers, "sku_id").groupBy("store_id")
+    stores = lookup_summary(sold, numbers, "sku_id").groupBy("store_id")
     baskets = stores.agg(F.sum("units").alias("total_units"), F.sort_array(F.collect_list(items)).alias("items"))
     mix = F.transform(
-        "items", lambda item: F.struct(item["product"].alias("product"), (item["units"] / F.col("total_units")).alias("share"))
+        "items", lambda item: F.struct(
+            item["product"].alias("product"), (item["units"] / F.col("total_units")).alias("share")
+        )
     )
     return baskets.select("store_id", "total_units", mix.alias("mix"))
 
 
 def _sparse_vector(size: int) -> Column:
     # Spark has no function that builds a sparse vector, but it parses one from JSON without leaving the JVM.
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), F.col("mix.product").alias("indices"), F.col("mix.share").alias("values"))
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("mix.product").alias("indices"),
+        F.col("mix.share").alias("values"),
+    )
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
@@ -44,9 +51,15 @@ def _assign(stores: DataFrame, clusters: int, seed: int) -> DataFrame:
         return stores.withColumn("cluster_id", F.lit(0))
     features = _sparse_vector(last_product + 1)
     # The starting centres are drawn partition by partition, so a fixed layout makes them repeatable.
-    training = mixes.repartition(1 + count // MIXES_PER_TASK, "mix").sortWithinPartitions("mix").withColumn("features", features)
+    training = (
+        mixes.repartition(1 + count // MIXES_PER_TASK, "mix")
+        .sortWithinPartitions("mix")
+        .withColumn("features", features)
+    )
     for start in range(MAX_STARTS):
-        estimator = KMeans(k=clusters, weightCol="stores", predictionCol="cluster_id", initSteps=clusters, tol=1e-7, maxIter=300)
+        estimator = KMeans(
+            k=clusters, weightCol="stores", predictionCol="cluster_id", initSteps=clusters, tol=1e-7, maxIter=300
+        )
         model = estimator.setSeed(seed + start).fit(training)
         if all(model.summary.clusterSizes):
             return model.transform(stores.withColumn("features", features)).drop("features")
@@ -65,10 +78,13 @@ def store_clusters(daily: DataFrame, clusters: int = 5, seed: int = 0) -> DataFr
     centres = lookup(sums, assigned.groupBy("cluster_id").count(), "cluster_id").select(
         "cluster_id", "product", (F.col("share") / F.col("count")).alias("centre")
     )
+    centres = checkpoint(centres, "cluster-centres")
     # Start from the distance of an empty mix, and correct it for the products that the store sold.
     empty = centres.groupBy("cluster_id").agg(F.sum(F.pow("centre", 2)).alias("empty_distance"))
     correction = F.sum(F.col("share") * (F.col("share") - 2 * F.col("centre")))
     corrected = lookup(shares, centres, "cluster_id", "product").groupBy("store_id", "total_units", "cluster_id")
     return lookup(corrected.agg(correction.alias("correction")), empty, "cluster_id").select(
-        "store_id", "total_units", "cluster_id", non_negative(F.col("empty_distance") + F.col("correction")).alias("squared_distance")
+        "store_id", "total_units", "cluster_id", non_negative(
+            F.col("empty_distance") + F.col("correction")
+        ).alias("squared_distance")
     )

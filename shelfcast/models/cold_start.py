@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON
-from shelfcast.functions.arrays import sum_before
+from shelfcast.functions.arrays import array_sum, last_values
 from shelfcast.functions.numeric import non_negative
 from shelfcast.operators.frames import lookup
 from shelfcast.schemas import PAIR
@@ -17,7 +17,7 @@ EFFECTS = ((("sku_id",), 0.5), (("store_id",), 1.0), (("region", "sku_id"), 10.0
 def active_rates(series: DataFrame, weeks: int = HORIZON) -> DataFrame:
     """The mean weekly units, as ``actual_rate``, of the pairs with a sales row in the last ``weeks``."""
     recent = F.slice("recorded", -F.least(F.size("recorded"), F.lit(weeks)), weeks)
-    rate = sum_before(F.col("units"), F.size("units"), weeks) / weeks
+    rate = array_sum(last_values("units", weeks)) / weeks
     return series.where(F.exists(recent, F.isnotnull)).select(*PAIR, rate.alias("actual_rate"))
 
 

@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FORECAST_WINDOW, HORIZON, SAFETY_UNITS
-from shelfcast.functions.arrays import sum_before
+from shelfcast.functions.arrays import sums_before
 from shelfcast.functions.calendar import WEEKS_PER_YEAR, add_weeks
 from shelfcast.functions.numeric import clamp, non_negative
 from shelfcast.models.regression import fit_ridge, weighted_sum
 from shelfcast.operators.forecast import error_measures
-from shelfcast.operators.frames import literal_rows, lookup
+from shelfcast.operators.frames import literal_rows, lookup_summary
 from shelfcast.schemas import PAIR
-from shelfcast.scratch import checkpoint
 from shelfcast.sources.tables import Table
 
 LEVEL_WINDOWS = (4, 13, 26)
@@ -32,7 +31,9 @@ SEASON_PRIOR_UNITS = 50.0
 def _lift(new: tuple[Column, Column], old: tuple[Column, Column]) -> Column:
     """The relative change of a product's units per series between two spans of offsets; 0 if unknown."""
     (new_units, new_series), (old_units, old_series) = (
-        [F.sum(F.when(F.col("offset").between(*span), F.col(name))) for name in ("units", "series")] for span in (new, old)
+        [
+            F.sum(F.when(F.col("offset").between(*span), F.col(name))) for name in ("units", "series")
+        ] for span in (new, old)
     )
     ratio = (new_units + SEASON_PRIOR_UNITS) / (old_units * new_series / old_series + SEASON_PRIOR_UNITS)
     return clamp(F.coalesce(ratio, F.lit(1.0)), 0.25, 4.0) - 1
@@ -64,22 +65,23 @@ def demand_features(series: DataFrame, origins: Sequence[int], leads: int = 1) -
     Beside the features it has the ``week`` forecast, its ``actual_units`` (null after the series),
     the ``baseline`` forecast and the series' ``length``. ``series`` is read twice.
     """
-    units, seen = F.col("units"), F.size("units") + F.col("origin")
-    sums = [sum_before(units, seen, weeks).alias(f"sum_{weeks}") for weeks in sorted({1, FORECAST_WINDOW, *LEVEL_WINDOWS})]
-    at_origin = series.withColumn("origin", F.explode(F.lit(list(origins)))).where(seen > 0)
-    actuals = F.transform(F.sequence(seen, seen + leads - 1), lambda index: F.get(units, index)).alias("actuals")
-    levels = at_origin.select(*PAIR, "last_week", "origin", F.size(units).alias("length"), F.inline(F.array(F.struct(*sums, actuals))))
-    seasons = checkpoint(_product_seasons(series, origins, leads), "product-seasons")
-    rows = lookup(levels, seasons, "sku_id", "origin").select("*", F.inline("leads"))
-
-    means = {weeks: F.col(f"sum_{weeks}") / F.least(F.col("length") + F.col("origin"), F.lit(weeks)) for weeks in (1, *LEVEL_WINDOWS)}
+    at_origin = series.withColumn("origin", F.explode(F.lit(list(origins)))).withColumn("length", F.size("units"))
+    units, seen = F.col("units"), F.col("seen")
+    started = at_origin.withColumn("seen", F.col("length") + F.col("origin")).where(seen > 0)
+    sums = sums_before(units, seen, (1, FORECAST_WINDOW, *LEVEL_WINDOWS))
+    levels = started.withColumns({f"sum_{weeks}": sold for weeks, sold in sums.items()})
+    rows = lookup_summary(
+        levels, _product_seasons(series, origins, leads), "sku_id", "origin"
+    ).select("*", F.inline("leads"))
+
+    means = {weeks: F.col(f"sum_{weeks}") / F.least(seen, F.lit(weeks)) for weeks in (1, *LEVEL_WINDOWS)}
     selling = (means[4] > 0).cast("double")
     return rows.select(
         *PAIR,
         "origin",
         "length",
         add_weeks("last_week", F.col("origin") + F.col("lead")).alias("week"),
-        F.get("actuals", F.col("lead") - 1).alias("actual_units"),
+        F.get(units, seen + F.col("lead") - 1).alias("actual_units"),
         (F.col(f"sum_{FORECAST_WINDOW}") / FORECAST_WINDOW + SAFETY_UNITS).alias("baseline"),
         *[mean.alias(f"mean_{weeks}") for weeks, mean in means.items()],
         (means[26] * (1 - selling)).alias("dormant"),
@@ -88,7 +90,9 @@ def demand_features(series: DataFrame, origins: Sequence[int], leads: int = 1) -
     )
 
 
-def one_week_split(series: DataFrame, training_weeks: int = 26, held_out_weeks: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+def one_week_split(
+    series: DataFrame, training_weeks: int = 26, held_out_weeks: int = HORIZON
+) -> tuple[DataFrame, DataFrame]:
     """Features one week ahead: for training, and for the last weeks of the series that start before them."""
     rows = demand_features(series, range(-held_out_weeks - training_weeks, 0))
     held_out = F.col("origin") >= -held_out_weeks
@@ -118,8 +122,12 @@ class DemandModel:
         mean = self.predict()
         # Scaling the rows keeps the best sellers from deciding the fit alone.
         features = {"linear": mean / (1 + mean), "quadratic": mean * mean / (1 + mean)}
-        fitted = fit_ridge(training, features, F.pow(F.col("actual_units") - mean, 2) / (1 + mean), prior={"linear": 1.0})
-        return replace(self, variance_linear=max(fitted["linear"], 0.0), variance_quadratic=max(fitted["quadratic"], 0.0))
+        fitted = fit_ridge(
+            training, features, F.pow(F.col("actual_units") - mean, 2) / (1 + mean), prior={"linear": 1.0}
+        )
+        return replace(
+            self, variance_linear=max(fitted["linear"], 0.0), variance_quadratic=max(fitted["quadratic"], 0.0)
+        )
 
     def contribution(self, features: Sequence[str]) -> Column:
         return weighted_sum({name: self.weights[name] for name in features})

@@ -39,7 +39,7 @@ def _product_factors(pairs: DataFrame, tolerance: float, max_sweeps: int) -> Dat
         F.log(F.sum("units") / F.sum("series_weeks")).alias("log_factor"),
         F.array().cast("array<struct<refit: double, change: double>>").alias("sweeps"),
     )
-    remembered = 0
+    products, remembered = checkpoint(products, "product-factors"), 0
     for _ in range(max_sweeps):
         remembered = min(remembered + 1, REMEMBERED_SWEEPS)
         products = _sweep(pairs, products, remembered)
@@ -51,7 +51,9 @@ def _product_factors(pairs: DataFrame, tolerance: float, max_sweeps: int) -> Dat
             # The last extrapolation overshot, so the earlier sweeps are no guide any more.
             remembered = 1
         weights = _mixing_weights(changes[:remembered, :remembered]).tolist()
-        products = products.withColumn("log_factor", sum(sweeps[age]["refit"] * weight for age, weight in enumerate(weights)))
+        products = products.withColumn(
+            "log_factor", sum(sweeps[age]["refit"] * weight for age, weight in enumerate(weights))
+        )
     raise RuntimeError(f"Store and product factors did not settle in {max_sweeps} sweeps.")
 
 
@@ -62,7 +64,9 @@ def expected_rates(series: DataFrame, tolerance: float = 1e-10, max_sweeps: int
     every product's units are matched. They come from iterative proportional fitting (Deming and
     Stephan, 1940), sped up by mixing the last sweeps (Anderson, 1965). Both stay in tables.
     """
-    totals = series.select(*PAIR, F.size("units").cast("bigint").alias("series_weeks"), once(array_sum("units")).alias("units"))
+    totals = series.select(
+        *PAIR, F.size("units").cast("bigint").alias("series_weeks"), once(array_sum("units")).alias("units")
+    )
     pairs = checkpoint(totals.where(F.col("units") > 0), "pair-totals")
     products = _product_factors(pairs, tolerance, max_sweeps)
     observed, expected = F.col("units") / F.col("series_weeks"), F.col("store_factor") * F.exp("log_factor")

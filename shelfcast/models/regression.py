@@ -13,7 +13,9 @@ def cross_products(rows: DataFrame, columns: Sequence[Column]) -> np.ndarray:
     terms = rows.select(*[column.cast("double").alias(f"term_{index}") for index, column in enumerate(columns)])
     pairs = combinations_with_replacement(terms.columns, 2)
     matrix = np.zeros((len(columns), len(columns)))
-    matrix[np.triu_indices(len(columns))] = [value or 0.0 for value in terms.selectExpr(*[f"sum({a} * {b})" for a, b in pairs]).first()]
+    matrix[np.triu_indices(len(columns))] = [
+        value or 0.0 for value in terms.selectExpr(*[f"sum({a} * {b})" for a, b in pairs]).first()
+    ]
     return matrix + np.triu(matrix, 1).T
 
 

@@ -73,7 +73,10 @@ def explain_targets(targets: DataFrame, model: DemandModel) -> DataFrame:
             "unpacked_target": _best_target(model, F.col("life_weeks"), F.lit(1)),
         }
     )
-    steps = [(level - previous).cast("double").alias(name) for (name, level), previous in zip(levels.items(), before, strict=False)]
+    steps = [
+        (level - previous).cast("double").alias(name)
+        for (name, level), previous in zip(levels.items(), before, strict=False)
+    ]
     return simpler.select(*PAIR_WEEK, "expected_units", "target_units", *steps)
 
 

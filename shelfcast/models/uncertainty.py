@@ -45,7 +45,9 @@ def quantile_scores(rows: DataFrame) -> DataFrame:
     def pinball(forecast: Column) -> Column:
         return F.avg(F.greatest((actual - forecast) * level, (actual - forecast) * (level - 1)))
 
-    levels = [F.struct(F.lit(value).alias("quantile"), F.col(name).alias("predicted")) for name, value in QUANTILES.items()]
+    levels = [
+        F.struct(F.lit(value).alias("quantile"), F.col(name).alias("predicted")) for name, value in QUANTILES.items()
+    ]
     return (
         rows.select(actual, "baseline", F.inline(F.array(*levels)))
         .groupBy("quantile")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import FORECAST_WINDOW, SAFETY_UNITS
 from shelfcast.functions.arrays import sum_before
 from shelfcast.functions.numeric import clamp, non_negative, present
-from shelfcast.operators.frames import filter_in_place, literal_rows, stack
+from shelfcast.operators.frames import literal_rows, stack
 from shelfcast.operators.ledger import ledger_rows, replay
 from shelfcast.schemas import PAIR, PAIR_WEEK
 
@@ -27,7 +27,7 @@ def _signals() -> list[Column]:
 
 def waste_examples(grid: DataFrame, held_out_weeks: int = 4) -> DataFrame:
     """One row per ledger row with both ids: its ``signals``, whether it ``wasted``, and whether it is ``held_out``."""
-    return ledger_rows(replay(filter_in_place(grid, present(*PAIR)))).select(
+    return ledger_rows(replay(grid.where(present(*PAIR)))).select(
         *PAIR_WEEK,
         (F.col("waste_units") > 0).alias("wasted"),
         (F.col("step") >= F.size("weeks") - held_out_weeks).alias("held_out"),
@@ -36,12 +36,16 @@ def waste_examples(grid: DataFrame, held_out_weeks: int = 4) -> DataFrame:
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
-    return examples.withColumns({"features": array_to_vector(F.col("signals")), "label": F.col("wasted").cast("double")})
+    return examples.withColumns(
+        {"features": array_to_vector(F.col("signals")), "label": F.col("wasted").cast("double")}
+    )
 
 
 def fit_waste_model(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression. One blank example of each outcome keeps it defined on any training set."""
-    blanks = literal_rows(examples.sparkSession, [{"wasted": outcome, "signals": [0.0] * len(_signals())} for outcome in (False, True)])
+    blanks = literal_rows(
+        examples.sparkSession, [{"wasted": outcome, "signals": [0.0] * len(_signals())} for outcome in (False, True)]
+    )
     return LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(_with_features(stack([examples, blanks])))
 
 
@@ -53,7 +57,9 @@ def predict_waste(examples: DataFrame, model: LogisticRegressionModel) -> DataFr
 def waste_scores(predictions: DataFrame) -> DataFrame:
     """One row: the rows, those that wasted, the Brier score and the area under the ROC curve."""
     labelled = predictions.withColumn("label", F.col("wasted").cast("double"))
-    area = None if labelled.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="waste_probability").evaluate(labelled)
+    area = None if labelled.isEmpty() else BinaryClassificationEvaluator(
+        rawPredictionCol="waste_probability"
+    ).evaluate(labelled)
     return labelled.agg(
         F.count("*").alias("rows"),
         F.count_if("wasted").alias("wasted_rows"),

@@ -43,4 +43,6 @@ def gain_interval(
         F.count_if(F.col("cents") > 0).alias("better_stores"),
         (total("cents") / 100).alias("total_gain"),
     )
-    return side_by_side(observed, summarize(histogram(sums, "gain"), gain_low=quantile(tail), gain_high=quantile(1 - tail)))
+    return side_by_side(
+        observed, summarize(histogram(sums, "gain"), gain_low=quantile(tail), gain_high=quantile(1 - tail))
+    )

@@ -7,8 +7,8 @@ from shelfcast import defaults
 from shelfcast.functions.calendar import add_weeks, weeks_between
 from shelfcast.functions.numeric import percent, present, total
 from shelfcast.operators.quantiles import describe, histogram
-from shelfcast.operators.weekly import latest_week
-from shelfcast.schemas import PAIR, PAIR_WEEK
+from shelfcast.operators.series import latest_week
+from shelfcast.schemas import PAIR
 
 
 def pair_coverage(weekly: DataFrame) -> DataFrame:
@@ -30,13 +30,14 @@ def coverage_report(coverage: DataFrame, low_pct: float = defaults.LOW_COVERAGE_
     return summary.drop("null_count").withColumnsRenamed(names)
 
 
-def missing_week_gaps(weekly: DataFrame) -> DataFrame:
+def missing_week_gaps(histories: DataFrame) -> DataFrame:
     """Each run of weeks without a row, from a pair's first week to the last week of the table."""
-    next_week = F.lead("week").over(Window.partitionBy(*PAIR).orderBy("week"))
-    runs = weekly.where(present(*PAIR_WEEK)).select(
+    keyed = histories.where(present(*PAIR)).withColumn("last_week", latest_week(histories))
+    next_week = F.get("weeks", F.col("index") + 1)
+    runs = keyed.select("*", F.posexplode("weeks").alias("index", "week")).select(
         *PAIR,
         add_weeks("week", 1).alias("gap_start"),
-        F.coalesce(add_weeks(next_week, -1), latest_week(weekly)).alias("gap_end"),
+        F.coalesce(add_weeks(next_week, -1), "last_week").alias("gap_end"),
         F.isnull(next_week).alias("still_open"),
     )
     length = (weeks_between("gap_start", "gap_end") + 1).alias("gap_weeks")

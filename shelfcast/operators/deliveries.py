@@ -30,7 +30,9 @@ def latest_figures(feed: DataFrame) -> DataFrame:
     return latest_per_key(usable_messages(feed), PAIR_DAY, MESSAGE_ORDER)
 
 
-def _latest_with_origin(rows: DataFrame, key: tuple[str, ...], order: tuple[str, ...], value: str, base: str) -> DataFrame:
+def _latest_with_origin(
+    rows: DataFrame, key: tuple[str, ...], order: tuple[str, ...], value: str, base: str
+) -> DataFrame:
     """Merge stored rows with newly delivered ones, whose ``origin`` is null."""
     merged = rows.groupBy(*key).agg(
         F.max(F.struct(*order, value)).alias("latest"), F.bool_or(F.col("origin") != "inserted").alias("in_base")
@@ -87,11 +89,17 @@ def sell_through(counts: DataFrame, figures: DataFrame, span_days: int = 7) -> D
     ``counts`` and ``figures`` must be free of repeats. A count is spread over the days of its span,
     so the range match is an equi-join that finds at most one figure per row.
     """
-    stocked = counts.where(present(*PAIR) & (F.col("units_on_hand") > 0)).withColumn("counted_on", utc_date("counted_at"))
+    stocked = counts.where(present(*PAIR) & (F.col("units_on_hand") > 0)).withColumn(
+        "counted_on", utc_date("counted_at")
+    )
     days = stocked.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(span_days - 1))))
-    matched = lookup(days.withColumn("sale_date", F.date_add("counted_on", "offset")), figures.select(*PAIR_DAY, "units"), *PAIR_DAY)
+    matched = lookup(
+        days.withColumn("sale_date", F.date_add("counted_on", "offset")), figures.select(*PAIR_DAY, "units"), *PAIR_DAY
+    )
     running = [F.sum(F.when(F.col("offset") <= day, F.col("units"))) for day in range(span_days)]
-    sold_out = [F.when(sold >= F.col("units_on_hand"), F.date_add("counted_on", day)) for day, sold in enumerate(running)]
+    sold_out = [
+        F.when(sold >= F.col("units_on_hand"), F.date_add("counted_on", day)) for day, sold in enumerate(running)
+    ]
     return matched.groupBy("count_id", *PAIR, "units_on_hand", "counted_on").agg(
         F.count("units").cast("int").alias("reported_days"),
         F.zeroifnull(running[-1]).alias("sold_units"),

@@ -6,30 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FORECAST_WINDOW, HORIZON, SAFETY_UNITS
-from shelfcast.functions.arrays import last_values, moving_forecast, once, sum_before
+from shelfcast.functions.arrays import moving_forecast, sums_before, value_at
 from shelfcast.functions.calendar import add_weeks
 from shelfcast.functions.numeric import non_negative, percent
-from shelfcast.operators.frames import aggregate_variants, for_each_variant
+from shelfcast.operators.frames import aggregate_variants
 from shelfcast.schemas import PAIR
 
 
-def _forecast_every_position(pairs: DataFrame, window: int, safety_units: float) -> DataFrame:
-    forecasts = F.transform("units", lambda _, index: moving_forecast(F.col("units"), index, window, safety_units))
-    # Exploding in a step of its own keeps it in generated code, which does not copy the arrays.
-    return pairs.withColumn("forecasts", once(forecasts)).select("*", F.posexplode("forecasts").alias("index", "forecast"))
+def _forecast_every_week(pairs: DataFrame, window: int, safety_units: float) -> DataFrame:
+    weeks = pairs.select("*", F.posexplode("units").alias("index", "actual"))
+    return weeks.withColumn("forecast", moving_forecast(F.col("units"), F.col("index"), window, safety_units))
 
 
-def baseline_forecast(histories: DataFrame, window: int = FORECAST_WINDOW, safety_units: float = SAFETY_UNITS) -> DataFrame:
+def baseline_forecast(
+    histories: DataFrame, window: int = FORECAST_WINDOW, safety_units: float = SAFETY_UNITS
+) -> DataFrame:
     """Forecast every recorded week from the ``window`` recorded weeks before it, skipping gaps."""
-    return _forecast_every_position(histories, window, safety_units).select(
-        *PAIR, F.get("weeks", "index").alias("week"), F.get("units", "index").alias("weekly_units"), "forecast"
+    return _forecast_every_week(histories, window, safety_units).select(
+        *PAIR, F.get("weeks", "index").alias("week"), F.col("actual").alias("weekly_units"), "forecast"
     )
 
 
-def calendar_forecast(series: DataFrame, window: int = FORECAST_WINDOW, safety_units: float = SAFETY_UNITS) -> DataFrame:
+def calendar_forecast(
+    series: DataFrame, window: int = FORECAST_WINDOW, safety_units: float = SAFETY_UNITS
+) -> DataFrame:
     """Forecast every series week from the ``window`` calendar weeks before it; gaps count as 0."""
-    return _forecast_every_position(series, window, safety_units).select(
-        *PAIR, add_weeks("first_week", F.col("index")).alias("week"), F.get("units", "index").alias("units"), "forecast"
+    return _forecast_every_week(series, window, safety_units).select(
+        *PAIR, add_weeks("first_week", F.col("index")).alias("week"), F.col("actual").alias("units"), "forecast"
     )
 
 
@@ -50,6 +53,10 @@ def forecast_errors(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(*error_measures(error), wape.alias("wape_pct"))
 
 
+def _last_indexes(series: DataFrame, horizon: int) -> DataFrame:
+    return series.withColumn("index", F.explode(F.sequence(F.size("units") - horizon, F.size("units") - 1)))
+
+
 def forecast_sensitivity(
     series: DataFrame,
     windows: Sequence[int] = (2, 4, 8, 13),
@@ -60,48 +67,48 @@ def forecast_sensitivity(
 
     Only weeks with a full longest window behind them are scored, so all variants see the same rows.
     """
-    longest, units, window = max(windows), F.col("units"), F.col("window_weeks")
-    scored = F.sequence(F.greatest(F.size(units) - horizon, F.lit(longest)), F.size(units) - 1)
-    misses = F.transform(scored, lambda index: moving_forecast(units, index, window, 0.0) - F.get(units, index))
-    by_window = for_each_variant(series.where(F.size(units) > longest), [{"window_weeks": weeks} for weeks in windows])
-    errors = for_each_variant(
-        by_window.select(window, F.explode(misses).alias("miss")), [{"safety_units": added} for added in safety_units]
-    )
-    variants = [{"window_weeks": weeks, "safety_units": added} for weeks in windows for added in safety_units]
+    units, index = F.col("units"), F.col("index")
+    misses = [
+        F.struct(F.lit(window).alias("window_weeks"), (sold / window - value_at(units, index)).alias("miss"))
+        for window, sold in sums_before(units, index, windows).items()
+    ]
+    scored = _last_indexes(series, horizon).where(index >= max(windows)).select(F.inline(F.array(*misses)))
+    errors = scored.withColumn("safety_units", F.explode(F.lit(list(safety_units))))
+    variants = [{"window_weeks": window, "safety_units": added} for window in windows for added in safety_units]
     return aggregate_variants(errors, variants, *error_measures(F.col("miss") + F.col("safety_units")))
 
 
 def rolling_origin_errors(series: DataFrame, window: int = FORECAST_WINDOW, horizon: int = HORIZON) -> DataFrame:
     """Errors per product and lead when the forecast of every possible week is held for ``horizon`` weeks."""
-    origins = _forecast_every_position(series, window, SAFETY_UNITS).where(F.col("index") >= window)
-    leads = origins.withColumn("lead_weeks", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    actual = F.get("units", F.col("index") + F.col("lead_weeks") - 1)
-    errors = leads.where(F.isnotnull(actual)).groupBy("sku_id", "lead_weeks")
-    return errors.agg(*error_measures(F.col("forecast") - actual)).withColumnRenamed("scored_rows", "comparisons").drop("rmse")
+    origins = _forecast_every_week(series, window, SAFETY_UNITS).where(F.col("index") >= window)
+    later = F.posexplode(F.slice("units", F.col("index") + 1, horizon)).alias("step", "later_units")
+    return (
+        origins.select("sku_id", "forecast", later)
+        .groupBy("sku_id", (F.col("step") + 1).alias("lead_weeks"))
+        .agg(*error_measures(F.col("forecast") - F.col("later_units")))
+        .select("sku_id", "lead_weeks", F.col("scored_rows").alias("comparisons"), "mae", "bias")
+    )
 
 
-def best_window_per_pair(series: DataFrame, windows: Sequence[int] = (2, 4, 8, 13, 26), horizon: int = HORIZON) -> DataFrame:
+def best_window_per_pair(
+    series: DataFrame, windows: Sequence[int] = (2, 4, 8, 13, 26), horizon: int = HORIZON
+) -> DataFrame:
     """Each pair's window with the least error over the last ``horizon`` weeks, and its next forecast.
 
     Weeks before a series count as 0, and a tie goes to the shortest window.
     """
-    span, recent = max(windows) + horizon, F.col("recent")
-
-    def score(window: Column) -> Column:
-        # Whole numbers are summed and divided once, so that equal errors compare equal.
-        scaled_error = F.aggregate(
-            F.sequence(F.lit(span - horizon), F.lit(span - 1)),
-            F.lit(0.0),
-            lambda so_far, index: so_far + F.abs(sum_before(recent, index, window) - F.get(recent, index) * window),
+    units, index = F.col("units"), F.col("index")
+    actual = value_at(units, index)
+    # Whole numbers are summed and divided once, so that equal errors compare equal.
+    scores = [
+        F.struct(
+            (F.sum(F.abs(sold - actual * window)) / (window * horizon)).alias("mae"),
+            F.lit(window).alias("window_weeks"),
+            non_negative(
+                F.max_by(sold + actual - value_at(units, index - window), index) / window
+            ).alias("next_forecast"),
         )
-        return F.struct(
-            (scaled_error / (window * horizon)).alias("mae"),
-            window.alias("window_weeks"),
-            non_negative(sum_before(recent, F.lit(span), window) / window).alias("next_forecast"),
-        )
-
-    return (
-        series.withColumn("recent", once(last_values("units", span)))
-        .withColumn("best", once(F.array_min(F.transform(F.lit(list(windows)), score))))
-        .select(*PAIR, "best.window_weeks", "best.mae", "best.next_forecast")
-    )
+        for window, sold in sums_before(units, index, windows).items()
+    ]
+    best = _last_indexes(series, horizon).groupBy(*PAIR).agg(F.array_min(F.array(*scores)).alias("best"))
+    return best.select(*PAIR, "best.window_weeks", "best.mae", "best.next_forecast")

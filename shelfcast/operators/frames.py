@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import present
+from shelfcast.scratch import checkpoint
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, match_nulls: bool = False) -> DataFrame:
@@ -23,6 +24,15 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, match_nulls: bool = Fal
     return rows.join(table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
 
 
+def lookup_summary(rows: DataFrame, summary: DataFrame, *key: str) -> DataFrame:
+    """``lookup`` of an aggregate over large data, such as one row per product. It is computed now.
+
+    Spark cannot tell in advance that such an aggregate is small, and would start to shuffle
+    ``rows`` on its few keys. Stored, it has a known size and is broadcast if that allows.
+    """
+    return lookup(rows, checkpoint(summary, "summary"), *key)
+
+
 def without(rows: DataFrame, known: DataFrame, *key: str) -> DataFrame:
     """The rows whose key is not in ``known``: an anti-join that copes with hot keys as ``lookup`` does."""
     marked = known.select(*key).distinct().withColumn("known", F.lit(True))
@@ -39,15 +49,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*[name if name in key else f"latest.{name}" for name in rows.columns])
 
 
-def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
-    """``rows.where(condition)``, but the optimizer cannot move the filter towards the scan.
-
-    Use it when another branch of the plan needs the same rows unfiltered: both branches then share
-    one scan and shuffle, where a pushed-down filter would make each run its own.
-    """
-    return rows.select(F.inline(F.when(condition, F.array(F.struct(*rows.columns)))))
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -1,4 +1,8 @@
-"""Grids for the ledger: which weeks are replayed, with what forecast and against what demand."""
+"""Grids for the ledger: which weeks are replayed, with what forecast and against what demand.
+
+A grid of past weeks also keeps the capped ``units`` that its forecasts came from, and the index of
+each replayed week among them in ``positions``, so that other forecasts can be put in their place.
+"""
 
 from collections.abc import Callable
 
@@ -6,27 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import CAP_QUANTILE, FORECAST_WINDOW, HORIZON, SAFETY_UNITS
-from shelfcast.functions.arrays import mean_before, moving_forecast, once
+from shelfcast.functions.arrays import mean_before, moving_forecast, once, value_at
 from shelfcast.functions.calendar import add_weeks, week_monday, weeks_from
 from shelfcast.functions.numeric import non_negative, present, total
 from shelfcast.operators.catalogs import product_parameters
-from shelfcast.operators.frames import filter_in_place, lookup
+from shelfcast.operators.frames import lookup
 from shelfcast.operators.outliers import quantile_caps
-from shelfcast.operators.series import dense_series
-from shelfcast.operators.weekly import latest_week
-from shelfcast.schemas import PAIR, PAIR_DAY, PAIR_WEEK
+from shelfcast.operators.series import dense_series, history_rows, latest_week
+from shelfcast.schemas import PAIR, PAIR_DAY
 
 
 def _fill_positions(pairs: DataFrame, demand: str, forecast: Callable[[Column], Column]) -> DataFrame:
-    demands = F.transform("positions", lambda index: F.coalesce(F.get(demand, index), F.lit(0.0)))
+    demands = F.transform("positions", lambda index: value_at(demand, index))
     return pairs.withColumn("forecasts", once(F.transform("positions", forecast))).withColumn("demands", once(demands))
 
 
 def demand_grid(
-    histories: DataFrame,
-    weeks: DataFrame,
-    window: Column | int = FORECAST_WINDOW,
-    safety_units: Column | float = SAFETY_UNITS,
+    histories: DataFrame, weeks: DataFrame, window: int = FORECAST_WINDOW, safety_units: float = SAFETY_UNITS
 ) -> DataFrame:
     """The baseline grid: every history over ``weeks``, which come from ``weekly.last_weeks``.
 
@@ -41,22 +41,23 @@ def demand_grid(
         .withColumn("weeks", F.col("horizon"))
     )
     grid = _fill_positions(placed, "units", lambda index: moving_forecast(F.col("units"), index, window, safety_units))
-    return grid.drop("horizon", "positions", "units")
+    return grid.drop("horizon")
 
 
-def first_replay_week(weekly: DataFrame, horizon: int = HORIZON) -> Column:
+def first_replay_week(histories: DataFrame, horizon: int = HORIZON) -> Column:
     """The first of the last ``horizon`` calendar weeks."""
-    return add_weeks(latest_week(weekly), 1 - horizon)
+    return add_weeks(latest_week(histories), 1 - horizon)
 
 
-def leak_free_grid(weekly: DataFrame, horizon: int = HORIZON, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
+def leak_free_grid(histories: DataFrame, horizon: int = HORIZON, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
     """A grid over the last calendar weeks in which no forecast depends on its own or a later week.
 
-    Pairs and caps come from the weeks before the replay, and demand is not capped. The capped
-    series stays in ``units``, with the indexes of the replayed weeks in ``positions``.
+    It takes uncapped histories. Pairs and caps come from the weeks before the replay, and demand
+    is not capped.
     """
-    past = filter_in_place(weekly, present(*PAIR_WEEK)).where(F.col("week") < first_replay_week(weekly, horizon))
-    series = dense_series(weekly, quantile_caps(past, cap_quantile)).where(F.size("units") > horizon)
+    before_replay = F.col("week") < first_replay_week(histories, horizon)
+    caps = quantile_caps(history_rows(histories).where(present(*PAIR) & before_replay), cap_quantile)
+    series = dense_series(histories, caps).where(F.size("units") > horizon)
     placed = series.withColumn("weeks", once(weeks_from(add_weeks("last_week", 1 - horizon), horizon))).withColumn(
         "positions", F.sequence(F.size("units") - horizon, F.size("units") - 1)
     )
@@ -84,7 +85,7 @@ def attach_weekly(grid: DataFrame, weekly: DataFrame, **arrays: str) -> DataFram
     grid = lookup(grid, weekly.groupBy(*PAIR).agg(F.map_from_entries(entries).alias("by_week")), *PAIR)
     found = F.transform("weeks", lambda week: F.try_element_at("by_week", week))
     for name, column in arrays.items():
-        grid = grid.withColumn(name, once(F.transform(found[column], lambda value: F.coalesce(value, F.lit(0.0)))))
+        grid = grid.withColumn(name, once(F.transform(found[column], lambda value: F.zeroifnull(value.cast("double")))))
     return grid.drop("by_week")
 
 
@@ -117,4 +118,8 @@ def for_each_policy(grid: DataFrame, **forecasts: Column) -> DataFrame:
         F.struct(F.lit(name).alias("policy"), values.cast("array<double>").alias("policy_forecasts"))
         for name, values in forecasts.items()
     ]
-    return grid.select("*", F.inline(F.array(*policies))).drop("forecasts").withColumnRenamed("policy_forecasts", "forecasts")
+    return (
+        grid.select("*", F.inline(F.array(*policies)))
+        .drop("forecasts")
+        .withColumnRenamed("policy_forecasts", "forecasts")
+    )

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import once
+from shelfcast.functions.arrays import let, once
 from shelfcast.functions.numeric import money_total, non_negative, round_to_cents
 from shelfcast.operators.ledger import fifo_ledger
 from shelfcast.schemas import PAIR
@@ -25,22 +25,27 @@ def _plan(served: Column, earned: Column) -> Column:
 
 def _add_lot(earned: Column, start: Column, units: Column, step: Column) -> Column:
     after_expiry, weeks = step + F.col("life_weeks"), F.size("weeks")
-    sold = F.least(units, F.get("demand_before", F.least(after_expiry, weeks)) - start)
-    waste = F.when(after_expiry <= weeks, units - sold).otherwise(0.0)
-    return _plan(start + sold, earned + sold * (F.col("price") - F.col("cost")) - waste * F.col("cost"))
+
+    def account(sold: Column) -> Column:
+        waste = F.when(after_expiry <= weeks, units - sold).otherwise(0.0)
+        return _plan(start + sold, earned + sold * (F.col("price") - F.col("cost")) - waste * F.col("cost"))
+
+    return let(F.least(units, F.get("demand_before", F.least(after_expiry, weeks)) - start), account)
 
 
 def _extend(plans: Column, step: Column) -> Column:
     week_start, week_end = F.get("demand_before", step), F.get("demand_before", step + 1)
 
     def order(plan: Column, rounding: Callable[[Column], Column]) -> Column:
-        start = F.greatest(plan["served"], week_start)
-        packs = rounding(non_negative(week_end - start) / F.col("pack_size"))
-        return _add_lot(plan["earned"], start, packs * F.col("pack_size"), step)
+        def order_from(start: Column) -> Column:
+            packs = rounding(non_negative(week_end - start) / F.col("pack_size"))
+            return let(packs * F.col("pack_size"), lambda units: _add_lot(plan["earned"], start, units, step))
+
+        return let(F.greatest(plan["served"], week_start), order_from)
 
     running_out = F.filter(plans, lambda plan: plan["served"] < week_end)
     best_short = F.array_max(F.transform(running_out, lambda plan: order(plan, F.floor)["earned"]))
-    return F.concat(F.transform(plans, lambda plan: order(plan, F.ceil)), F.array(_plan(week_end, best_short)))
+    return F.array_append(F.transform(plans, lambda plan: order(plan, F.ceil)), _plan(week_end, best_short))
 
 
 def hindsight_best_profit(grid: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def hindsight_best_profit(grid: DataFrame) -> DataFrame:
     demand_before = F.aggregate(
         "demands",
         F.array(F.lit(0.0)),
-        lambda sums, demand: F.concat(sums, F.array(F.element_at(sums, -1) + non_negative(demand))),
+        lambda sums, demand: F.array_append(sums, F.element_at(sums, -1) + non_negative(demand)),
     )
     no_orders = _add_lot(F.lit(0.0), F.lit(0.0), F.col("opening_units"), F.lit(0))
     plans = F.aggregate(F.transform("weeks", lambda _, step: step), F.array(no_orders), _extend)

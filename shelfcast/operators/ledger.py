@@ -14,7 +14,7 @@ end of a week, along with the units ``sold`` in it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import once
+from shelfcast.functions.arrays import let, once
 from shelfcast.functions.numeric import clamp, money_total, non_negative, total
 from shelfcast.functions.stock import fill_rate_pct, net_requirement, profit, round_to_pack
 from shelfcast.schemas import PAIR, PAIR_WEEK
@@ -52,8 +52,7 @@ def replay(grid: DataFrame, start: Column | None = None) -> DataFrame:
         last = F.element_at(marks, -1)
         needed = net_requirement(F.get("forecasts", step), last["received"] - last["gone"])
 
-        def close_week(received: Column) -> Column:
-            sold = clamp(F.get("demands", step), 0.0, received - last["gone"])
+        def close_week(received: Column, sold: Column) -> Column:
             expired = F.when(life == 1, received).when(F.size(marks) >= life, F.element_at(marks, 1 - life)["received"])
             gone = F.greatest(last["gone"] + sold, expired)
             if "late_demands" not in grid.columns:
@@ -61,8 +60,12 @@ def replay(grid: DataFrame, start: Column | None = None) -> DataFrame:
             sold_late = F.least(F.get("late_demands", step), received - gone)
             return _mark(received, gone + sold_late, sold + sold_late)
 
-        delivered = last["received"] + round_to_pack(needed, F.col("pack_size"))
-        return F.concat(marks, F.transform(F.array(delivered), close_week))
+        def sell(received: Column) -> Column:
+            return let(
+                clamp(F.get("demands", step), 0.0, received - last["gone"]), lambda sold: close_week(received, sold)
+            )
+
+        return F.array_append(marks, let(last["received"] + round_to_pack(needed, F.col("pack_size")), sell))
 
     steps = F.transform("weeks", lambda _, step: step)
     return grid.withColumn("marks", once(F.aggregate(steps, opening_marks() if start is None else start, advance)))

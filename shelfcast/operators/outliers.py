@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import CAP_QUANTILE
 from shelfcast.functions.numeric import percent, present, total
-from shelfcast.operators.frames import filter_in_place, lookup
+from shelfcast.operators.frames import lookup_summary
 from shelfcast.operators.quantiles import histogram, quantile, summarize, total_above
 
 
 def product_statistics(weekly: DataFrame, **statistics: Column) -> DataFrame:
     """Statistics from ``quantiles`` over the weekly units of every product that has an id."""
-    summary = summarize(histogram(weekly, "weekly_units", ["sku_id"]), ["sku_id"], **statistics)
-    return filter_in_place(summary, present("sku_id"))
+    return summarize(histogram(weekly.where(present("sku_id")), "weekly_units", ["sku_id"]), ["sku_id"], **statistics)
 
 
 def quantile_caps(weekly: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
@@ -34,12 +33,13 @@ def cap_effects(weekly: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFr
 
 def attach_caps(rows: DataFrame, caps: DataFrame) -> DataFrame:
     """Add the product's ``cap``, which is null for a product without one."""
-    return lookup(rows, caps.select("sku_id", "cap"), "sku_id")
+    return lookup_summary(rows, caps.select("sku_id", "cap"), "sku_id")
 
 
 def capped(units: Column) -> Column:
     """``units`` lowered to the row's ``cap``. Nulls stay null, and a null cap lowers nothing."""
-    return F.when(units > F.col("cap"), F.col("cap")).otherwise(units).cast("double")
+    cap = F.col("cap")
+    return F.when(units > cap, cap).otherwise(units).cast("double")
 
 
 def winsorize(weekly: DataFrame, caps: DataFrame | None = None) -> DataFrame:
@@ -65,4 +65,4 @@ def iqr_outliers(weekly: DataFrame, reach: float = 1.5) -> DataFrame:
     fences = product_statistics(weekly, low_fence=first - slack, high_fence=third + slack)
     units = F.col("weekly_units")
     side = F.when(units < F.col("low_fence"), "low").when(units > F.col("high_fence"), "high")
-    return filter_in_place(lookup(weekly, fences, "sku_id").withColumn("side", side), present("side"))
+    return lookup_summary(weekly, fences, "sku_id").withColumn("side", side).where(present("side"))

@@ -3,23 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import FORECAST_WINDOW, HORIZON, SAFETY_UNITS
-from shelfcast.functions.arrays import once, sum_before
+from shelfcast.defaults import HORIZON, SAFETY_UNITS
+from shelfcast.functions.arrays import array_sum, last_values, mean_before, once, sum_before
 from shelfcast.functions.calendar import WEEKS_PER_YEAR, add_weeks
 from shelfcast.functions.numeric import non_negative, present, total
 from shelfcast.functions.stock import net_requirement, round_to_pack
 from shelfcast.operators.catalogs import current_rows, enrich_store, product_parameters
-from shelfcast.operators.frames import lookup
+from shelfcast.operators.frames import lookup, lookup_summary
 from shelfcast.operators.grids import attach_weekly, every_week, for_each_policy, future_grid
 from shelfcast.operators.ledger import backtest_kpis, fifo_ledger
 from shelfcast.schemas import PAIR
+from shelfcast.scratch import checkpoint
 
 LEVEL_WEEKS = 13
 
 
 def weekly_rate() -> Column:
     """A series' mean units over the last forecast window; weeks before its start count as 0."""
-    return sum_before(F.col("units"), F.size("units"), FORECAST_WINDOW) / FORECAST_WINDOW
+    return mean_before(F.col("units"), F.size("units"))
 
 
 def next_forecast(series: DataFrame) -> DataFrame:
@@ -95,13 +96,16 @@ def seasonal_targets(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     a year ago (``season_units``) against the recent weeks a year ago (``base_units``).
     """
     units, a_year_ago = F.col("units"), F.size("units") - WEEKS_PER_YEAR
+    series = checkpoint(series.drop("recorded"), "series")
     seasons = series.groupBy("sku_id").agg(
         total(sum_before(units, a_year_ago, LEVEL_WEEKS).cast("bigint")).alias("base_units"),
-        F.array(*[total(F.get(units, a_year_ago + step).cast("bigint")) for step in range(horizon)]).alias("seasons"),
+        F.array(
+            *[total(F.get(units, a_year_ago + step)) for step in range(horizon)]
+        ).cast("array<bigint>").alias("seasons"),
     )
-    recent = non_negative(sum_before(units, F.size(units), LEVEL_WEEKS)).cast("bigint")
-    levels = future_grid(series, horizon).withColumn("recent_units", once(recent))
-    return lookup(levels, seasons, "sku_id").withColumn("targets", once(F.transform("seasons", _target))).drop("seasons")
+    recent = non_negative(array_sum(last_values(units, LEVEL_WEEKS))).cast("bigint")
+    levels = lookup_summary(future_grid(series, horizon), seasons, "sku_id").withColumn("recent_units", once(recent))
+    return levels.withColumn("targets", once(F.transform("seasons", _target))).drop("seasons")
 
 
 def target_rows(planned: DataFrame) -> DataFrame:
@@ -117,14 +121,11 @@ def target_sheet(planned: DataFrame, stores: DataFrame, horizon: int = HORIZON)
     return sheet.select(*PAIR, "region", "market", F.get("weeks", 0).alias("first_week"), *weeks)
 
 
-def forward_test(planned: DataFrame, actual: DataFrame) -> DataFrame:
-    """Per product, the totals of the 'plan' and of the 'baseline' rule against later weekly sales.
+def forward_test(grid: DataFrame, actual: DataFrame, **targets: Column) -> DataFrame:
+    """Per product, the totals of the 'baseline' rule and of each named array of targets against later sales.
 
-    ``planned`` holds series with their parameters, future ``weeks`` and ``targets``.
+    ``grid`` holds series with their parameters and future ``weeks``; ``actual`` is a weekly table.
     """
-    grid = for_each_policy(
-        attach_weekly(next_forecast(planned), actual, demands="weekly_units"),
-        plan=F.col("targets.target_units"),
-        baseline=F.array_repeat("forecast", F.size("weeks")),
-    )
-    return backtest_kpis(fifo_ledger(grid, "policy"), "policy", "sku_id")
+    demanded = attach_weekly(next_forecast(grid), actual, demands="weekly_units")
+    policies = for_each_policy(demanded, baseline=F.array_repeat("forecast", F.size("weeks")), **targets)
+    return backtest_kpis(fifo_ledger(policies, "policy"), "policy", "sku_id")

@@ -8,41 +8,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.defaults import SAFETY_UNITS
+from shelfcast.functions.arrays import moving_forecast, value_at
 from shelfcast.functions.numeric import clamp, round_to_cents, total
 from shelfcast.operators.frames import aggregate_variants, for_each_variant, lookup, stack
 from shelfcast.operators.grids import demand_grid, for_each_policy, shift_forecasts
 from shelfcast.operators.ledger import backtest_kpis, fifo_ledger, kpis
 from shelfcast.operators.outliers import product_statistics
 from shelfcast.operators.quantiles import quantile, total_above
-from shelfcast.operators.series import apply_cap
+from shelfcast.operators.series import apply_cap, history_rows
+from shelfcast.scratch import checkpoint
 
 
 def policy_sensitivity(
-    pairs: DataFrame, weeks: DataFrame, windows: Sequence[int] = (2, 4, 8), safety_units: Sequence[int] = (0, 1, 2)
+    grid: DataFrame, windows: Sequence[int] = (2, 4, 8), safety_units: Sequence[int] = (0, 1, 2)
 ) -> DataFrame:
-    """Totals for every forecast window and number of safety units.
+    """Totals of a baseline grid for every forecast window and number of safety units."""
 
-    ``pairs`` holds capped histories with their parameters.
-    """
-    by_window = for_each_variant(pairs, [{"window_weeks": window} for window in windows])
-    means = demand_grid(by_window, weeks, F.col("window_weeks"), safety_units=0.0)
-    grid = shift_forecasts(for_each_variant(means, [{"safety_units": added} for added in safety_units]), F.col("safety_units"))
+    def means(window: int) -> Column:
+        forecasts = F.transform("positions", lambda index: moving_forecast(F.col("units"), index, window, 0.0))
+        return F.struct(F.lit(window).alias("window_weeks"), forecasts.alias("forecasts"))
+
+    by_window = grid.drop("forecasts").select("*", F.inline(F.array(*map(means, windows))))
+    grid = shift_forecasts(
+        by_window.withColumn("safety_units", F.explode(F.lit(list(safety_units)))), F.col("safety_units")
+    )
     variants = [{"window_weeks": window, "safety_units": added} for window in windows for added in safety_units]
     return aggregate_variants(fifo_ledger(grid, "window_weeks", "safety_units"), variants, *kpis())
 
 
 def cap_sensitivity(
-    pairs: DataFrame, weekly: DataFrame, weeks: DataFrame, permilles: Sequence[int] = (950, 990, 995, 1000)
+    pairs: DataFrame, weeks: DataFrame, permilles: Sequence[int] = (950, 990, 995, 1000)
 ) -> DataFrame:
     """Totals for every cap quantile, given in thousandths, and the weekly rows that it lowers.
 
-    ``pairs`` holds the uncapped histories of ``weekly`` with their parameters.
+    ``pairs`` holds uncapped histories with their parameters.
     """
     caps = product_statistics(
-        weekly,
+        history_rows(pairs),
         caps=F.array(*[quantile(permille / 1000) for permille in permilles]),
         lowered=F.array(*[total_above(permille / 1000) for permille in permilles]),
     )
+    caps = checkpoint(caps, "caps")
     variants = [{"cap_permille": permille, "variant": index} for index, permille in enumerate(permilles)]
     capped = for_each_variant(lookup(pairs, caps, "sku_id"), variants).withColumn("cap", F.get("caps", "variant"))
     ledger = fifo_ledger(demand_grid(apply_cap(capped), weeks), *variants[0])
@@ -51,23 +58,40 @@ def cap_sensitivity(
     return totals.drop("variant")
 
 
-def pack_and_life_what_if(grid: DataFrame) -> DataFrame:
-    """Each product's totals with single units, half packs or a week more of life, and the gain."""
-    scenario, pack = F.col("scenario"), F.col("pack_size")
-    names = ("current", "single_units", "half_pack", "extra_week")
-    changed = for_each_variant(grid, [{"scenario": name} for name in names]).withColumns(
-        {
-            "pack_size": F.when(scenario == "single_units", 1)
-            .when(scenario == "half_pack", F.greatest(F.ceil(pack / 2), F.lit(1)))
-            .otherwise(pack),
-            "life_weeks": F.col("life_weeks") + (scenario == "extra_week").cast("int"),
-        }
-    )
-    current = F.max(F.when(scenario == "current", F.col("profit"))).over(Window.partitionBy("sku_id"))
-    totals = backtest_kpis(fifo_ledger(changed, "scenario"), "scenario", "sku_id")
+def what_if(grid: DataFrame, scenarios: dict[str, dict[str, Column]]) -> DataFrame:
+    """Each product's totals per ``scenario``, and its gain over the unchanged grid, which is 'current'.
+
+    A scenario maps grid columns to the values that they take in it.
+    """
+    types = dict(grid.dtypes)
+    changed = sorted({column for changes in scenarios.values() for column in changes})
+    variants = [
+        F.struct(
+            F.lit(name).alias("scenario"),
+            *[changes.get(column, F.col(column)).cast(types[column]).alias(f"new_{column}") for column in changed],
+        )
+        for name, changes in {"current": {}, **scenarios}.items()
+    ]
+    repeated = grid.select("*", F.inline(F.array(*variants)))
+    ledger = fifo_ledger(repeated.withColumns({column: F.col(f"new_{column}") for column in changed}), "scenario")
+    current = F.max(F.when(F.col("scenario") == "current", F.col("profit"))).over(Window.partitionBy("sku_id"))
+    totals = backtest_kpis(ledger, "scenario", "sku_id")
     return totals.withColumn("profit_gain", round_to_cents(F.col("profit") - current))
 
 
+def _supply_changes() -> dict[str, dict[str, Column]]:
+    return {
+        "single_units": {"pack_size": F.lit(1)},
+        "half_pack": {"pack_size": F.greatest(F.ceil(F.col("pack_size") / 2), F.lit(1))},
+        "extra_week": {"life_weeks": F.col("life_weeks") + 1},
+    }
+
+
+def pack_and_life_what_if(grid: DataFrame) -> DataFrame:
+    """``what_if`` for single units, half packs and one more week of shelf life."""
+    return what_if(grid, _supply_changes())
+
+
 def _newsvendor_forecasts(lookback: int) -> Column:
     price = F.col("price")
     margin_share = clamp(F.when(price > 0, (price - F.col("cost")) / price), 0.0, 1.0)
@@ -75,7 +99,7 @@ def _newsvendor_forecasts(lookback: int) -> Column:
 
     def forecast(index: Column) -> Column:
         earlier = F.sequence(index - lookback, index - 1)
-        return F.get(F.sort_array(F.transform(earlier, lambda at: F.coalesce(F.get("units", at), F.lit(0.0)))), rank)
+        return F.get(F.sort_array(F.transform(earlier, lambda at: value_at("units", at))), rank)
 
     return F.transform("positions", forecast)
 
@@ -96,3 +120,21 @@ def policy_comparison(grid: DataFrame, by: str = "sku_id", lookback: int = 13) -
     ]
     compared = totals.groupBy(by).agg(F.max("demand_units").alias("demand_units"), *columns)
     return compared.withColumn("profit_gain", round_to_cents(F.col("proposal_profit") - F.col("baseline_profit")))
+
+
+def profit_levers(grid: DataFrame, lookback: int = 13) -> DataFrame:
+    """Per product, the totals and the gain of each single change to the baseline rule, on a leak-free grid.
+
+    ``lever_rank`` orders a product's changes from the greatest gain; 'current' changes nothing.
+    """
+    forecasts = F.col("forecasts")
+    levers = {
+        **_supply_changes(),
+        "no_safety_unit": {"forecasts": F.transform(forecasts, lambda units: units - SAFETY_UNITS)},
+        "pause_when_idle": {
+            "forecasts": F.transform(forecasts, lambda units: F.when(units > SAFETY_UNITS, units).otherwise(0.0))
+        },
+        "stock_by_margin": {"forecasts": _newsvendor_forecasts(lookback)},
+    }
+    order = Window.partitionBy("sku_id").orderBy(F.desc("profit_gain"), F.col("scenario") != "current", "scenario")
+    return what_if(grid, levers).withColumn("lever_rank", F.row_number().over(order))

@@ -1,32 +1,54 @@
 """Each pair's weeks gathered into one row of arrays.
 
-A pair has at most one weekly row per calendar week, however many daily rows stand behind it, so
-its arrays are bounded by the length of the history. After this one shuffle, forecasts and replays
-are plain expressions on a row.
+A pair has at most one total per calendar week, however many daily rows stand behind it, so its
+arrays are bounded by the length of the history. Once they are gathered, forecasts and replays are
+plain expressions on a row and need no further shuffle.
 
 A *history* holds the weeks that have sales rows: ``weeks`` and ``units``.
 A *series* holds every week from ``first_week`` to ``last_week``: ``recorded`` is the raw total, or
 null without sales rows, and ``units`` is the capped total, or 0.
+
+Caps and the calendar come from the histories too, so store these first; they are small.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.defaults import CAP_QUANTILE
 from shelfcast.functions.arrays import once
 from shelfcast.functions.calendar import add_weeks, weeks_between
 from shelfcast.functions.numeric import present
-from shelfcast.operators.frames import filter_in_place
 from shelfcast.operators.outliers import attach_caps, capped, quantile_caps
-from shelfcast.operators.weekly import latest_week
-from shelfcast.schemas import PAIR, PAIR_WEEK
+from shelfcast.operators.weekly import BLOCK_WEEKS, week_blocks
+from shelfcast.schemas import PAIR
+
 
+def pair_histories(rows: DataFrame) -> DataFrame:
+    """The history of every pair, null ids included, in week order with a null week first.
 
-def pair_histories(weekly: DataFrame) -> DataFrame:
-    """The history of every pair, null ids included, in week order with a null week first."""
-    rows = F.sort_array(F.collect_list(F.struct("week", F.col("weekly_units").cast("double").alias("units"))))
+    ``rows`` is a weekly table, or daily rows after ``weekly.label_weeks``.
+    """
+    units = F.col("weekly_units").cast("array<double>").alias("units")
+    weeks = F.array(*[add_weeks("week", slot) for slot in range(BLOCK_WEEKS)]).alias("weeks")
     # Lists do not shrink when they are combined, so shuffling first saves building them twice.
-    gathered = weekly.repartition(*PAIR).groupBy(*PAIR).agg(rows.alias("rows"))
-    return gathered.select(*PAIR, F.col("rows.week").alias("weeks"), "rows.units")
+    pairs = week_blocks(rows).repartition(*PAIR).groupBy(*PAIR)
+    slots = (
+        pairs.agg(F.sort_array(F.collect_list(F.struct("week", weeks, units))).alias("blocks"))
+        .withColumn("units", once(F.flatten("blocks.units")))
+        .withColumn("weeks", F.filter(F.flatten("blocks.weeks"), lambda _, slot: F.isnotnull(F.get("units", slot))))
+    )
+    return slots.select(*PAIR, "weeks", F.array_compact("units").alias("units"))
+
+
+def history_rows(histories: DataFrame) -> DataFrame:
+    """The weekly table that the histories hold."""
+    weeks = histories.select(*PAIR, "units", F.posexplode("weeks").alias("index", "week"))
+    return weeks.select(*PAIR, "week", F.get("units", "index").alias("weekly_units"))
+
+
+def latest_week(histories: DataFrame) -> Column:
+    """The last week that has a row with both ids, as a scalar subquery."""
+    return histories.where(present(*PAIR)).agg(F.max(F.element_at("weeks", -1))).scalar()
 
 
 def apply_cap(histories: DataFrame) -> DataFrame:
@@ -34,9 +56,9 @@ def apply_cap(histories: DataFrame) -> DataFrame:
     return histories.withColumn("units", once(F.transform("units", capped))).drop("cap")
 
 
-def capped_histories(weekly: DataFrame) -> DataFrame:
-    """The histories of the clean table, from the uncapped one. Caps are joined once per pair."""
-    return apply_cap(attach_caps(pair_histories(weekly), quantile_caps(weekly)))
+def capped_histories(histories: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
+    """The histories with their outliers capped, as ``outliers.winsorize`` caps the weekly table."""
+    return apply_cap(attach_caps(histories, quantile_caps(history_rows(histories), cap_quantile)))
 
 
 def _followed_by_gap(units: Column, index: Column) -> Column:
@@ -45,16 +67,18 @@ def _followed_by_gap(units: Column, index: Column) -> Column:
     return F.array_prepend(F.array_repeat(F.lit(None).cast("double"), missing), units)
 
 
-def dense_series(weekly: DataFrame, caps: DataFrame | None = None) -> DataFrame:
-    """The series of every pair, from the weekly rows with a full key. All end in the same week.
+def dense_series(histories: DataFrame, caps: DataFrame | None = None) -> DataFrame:
+    """The series of every pair that has both ids and a dated row. All end in the same week.
 
-    ``caps`` default to ``quantile_caps`` of all weekly rows.
+    ``caps`` default to ``quantile_caps`` of all the weeks in ``histories``.
     """
-    histories = pair_histories(filter_in_place(weekly, present(*PAIR_WEEK)))
+    caps = quantile_caps(history_rows(histories)) if caps is None else caps
+    dated = histories.withColumns({"first_week": F.array_min("weeks"), "last_week": latest_week(histories)})
+    # The undated total has no distance to the next week, so its stretch is null and drops out.
+    recorded = F.flatten(F.array_compact(F.transform("units", _followed_by_gap)))
     return (
-        attach_caps(histories, quantile_caps(weekly) if caps is None else caps)
-        .withColumns({"first_week": F.get("weeks", 0), "last_week": latest_week(weekly)})
-        .withColumn("recorded", once(F.flatten(F.transform("units", _followed_by_gap))))
+        attach_caps(dated.where(present(*PAIR, "first_week")), caps)
+        .withColumn("recorded", once(recorded))
         .withColumn("units", once(F.transform("recorded", lambda units: F.zeroifnull(capped(units)))))
         .drop("weeks", "cap")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import SAFETY_UNITS
 from shelfcast.functions.numeric import money_total, non_negative, present
-from shelfcast.operators.frames import filter_in_place, lookup, stack
+from shelfcast.operators.frames import lookup, stack
 from shelfcast.operators.grids import shift_forecasts
 from shelfcast.operators.ledger import fifo_ledger
 from shelfcast.scratch import checkpoint
@@ -33,7 +33,9 @@ def _trials(grid: DataFrame, target_pct: float) -> DataFrame:
 def _next_probes(trials: DataFrame) -> DataFrame:
     """Values to try for the products whose least sufficient value is not yet next to a failed one."""
     tried = trials.groupBy("sku_id").agg(
-        F.min(F.when(F.col("suffices"), F.col("safety_units"))).alias("high"), F.collect_list("safety_units").alias("tried")
+        F.min(
+            F.when(F.col("suffices"), F.col("safety_units"))
+        ).alias("high"), F.collect_list("safety_units").alias("tried")
     )
     high, low = F.col("high"), F.col("low")
     failed = F.array_max(F.filter("tried", lambda units: high.isNull() | (units < high)))
@@ -56,7 +58,7 @@ def safety_stock_for_fill_rate(grid: DataFrame, target_pct: float = 95) -> DataF
     """
     if not 0 <= target_pct <= 100:
         raise ValueError(f"A fill rate lies between 0 and 100 percent, not at {target_pct}.")
-    grid = checkpoint(filter_in_place(grid, present("sku_id")), "safety-grid")
+    grid = checkpoint(grid.where(present("sku_id")).drop("units", "positions"), "safety-grid")
     trials = _trials(grid.withColumn("probes", F.lit(list(FIRST_PROBES)).cast("array<bigint>")), target_pct)
     while not (probes := _next_probes(trials)).isEmpty():
         trials = stack([trials, _trials(lookup(grid, probes, "sku_id"), target_pct)])

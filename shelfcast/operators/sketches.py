@@ -33,7 +33,9 @@ def approx_sales_profile(daily: DataFrame) -> DataFrame:
         _approx_distinct(store_day).alias("store_days"),
         F.percentile_approx("units", list(fractions.values()), RANK_ACCURACY).alias("quantiles"),
     )
-    return products.withColumns({name: F.get("quantiles", index) for index, name in enumerate(fractions)}).drop("quantiles")
+    return products.withColumns(
+        {name: F.get("quantiles", index) for index, name in enumerate(fractions)}
+    ).drop("quantiles")
 
 
 def approx_caps(weekly: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
@@ -60,7 +62,9 @@ def approx_store_reach(daily: DataFrame, spans: Sequence[int] = (1, 4, 12)) -> D
     )
     calendar = Window.partitionBy("sku_id").orderBy(F.unix_date("week"))
     reach = {
-        f"stores_{span}w": F.hll_sketch_estimate(F.hll_union_agg("stores").over(calendar.rangeBetween(7 * (1 - span), 0)))
+        f"stores_{span}w": F.hll_sketch_estimate(
+            F.hll_union_agg("stores").over(calendar.rangeBetween(7 * (1 - span), 0))
+        )
         for span in spans
     }
     return weeks.withColumns(reach).drop("stores")

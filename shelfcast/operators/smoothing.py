@@ -1,15 +1,16 @@
-"""Exponential smoothing: one fold over each pair's series."""
+"""Exponential smoothing along each pair's series."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON
 from shelfcast.functions.arrays import once
 from shelfcast.functions.calendar import add_weeks
-from shelfcast.functions.numeric import non_negative
 from shelfcast.operators.frames import for_each_variant
 from shelfcast.schemas import PAIR
 
@@ -25,7 +26,9 @@ def damped_trend_forecast(
     def observe(state: Column, units: Column) -> Column:
         trend = state["trend"] * damping
         correction = (units - state["level"] - trend) * level_weight
-        return F.struct((state["level"] + trend + correction).alias("level"), (trend + correction * trend_weight).alias("trend"))
+        return F.struct(
+            (state["level"] + trend + correction).alias("level"), (trend + correction * trend_weight).alias("trend")
+        )
 
     # The first week equals the starting level, so observing it changes nothing.
     start = F.struct(F.get("units", 0).alias("level"), F.lit(0.0).alias("trend"))
@@ -70,22 +73,26 @@ def intermittent_forecast(series: DataFrame, weight: float = 0.1) -> DataFrame:
 
 
 def tuned_smoothing(series: DataFrame, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
-    """Each pair's smoothing weight with the least squared one-week error, and its next forecast."""
-
-    def fit(alpha: Column) -> Column:
-        def state(squared_error: Column, level: Column) -> Column:
-            return F.struct(squared_error.alias("squared_error"), alpha.alias("alpha"), level.alias("level"))
-
-        def observe(before: Column, units: Column) -> Column:
-            error = units - before["level"]
-            return state(before["squared_error"] + error * error, before["level"] + error * alpha)
-
-        return F.aggregate("units", state(F.lit(0.0), F.get("units", 0)), observe)
+    """Each pair's smoothing weight with the least squared one-week error, and its next forecast.
+
+    This takes thousands of steps per pair, which NumPy does for a whole batch of pairs at once.
+    """
+
+    @F.pandas_udf("alpha double, squared_error double, next_forecast double")
+    def tune(units: pd.Series) -> pd.DataFrame:
+        # Repeating a series' first week in front of it adds no error, and gives all series one length.
+        longest = units.map(len).max()
+        weeks = np.stack([np.concatenate([np.full(longest - len(row), row[0]), row]) for row in units], axis=1)
+        alphas = np.array(weights)
+        levels, errors = np.tile(weeks[0], (len(alphas), 1)), np.zeros((len(alphas), len(units)))
+        for sold in weeks:
+            misses = sold - levels
+            errors += misses**2
+            levels += alphas[:, None] * misses
+        best = errors.argmin(axis=0), np.arange(len(units))
+        return pd.DataFrame(
+            {"alpha": alphas[best[0]], "squared_error": errors[best], "next_forecast": levels[best].clip(0)}
+        )
 
-    return series.withColumn("best", once(F.array_min(F.transform(F.lit(list(weights)), fit)))).select(
-        *PAIR,
-        F.size("units").cast("bigint").alias("series_weeks"),
-        "best.alpha",
-        "best.squared_error",
-        non_negative("best.level").alias("next_forecast"),
-    )
+    tuned = series.select(*PAIR, F.size("units").cast("bigint").alias("series_weeks"), tune("units").alias("best"))
+    return tuned.select(*PAIR, "series_weeks", "best.*")

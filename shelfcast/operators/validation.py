@@ -47,7 +47,9 @@ def _unit_rules(key: tuple[str, ...], units: str) -> dict[str, Column]:
 
 def _product_rules() -> dict[str, Column]:
     columns = {"price": "price", "cost": "cost", "shelf_life": "shelf_life_days", "pack_size": "pack_size"}
-    rules = {f"bad_{name}": fill_missing(F.col(column).cast("double"), -math.inf) <= 0 for name, column in columns.items()}
+    rules = {
+        f"bad_{name}": fill_missing(F.col(column).cast("double"), -math.inf) <= 0 for name, column in columns.items()
+    }
     return {**rules, "no_margin": finite_or_null(F.col("cost")) >= finite_or_null(F.col("price"))}
 
 

@@ -1,35 +1,63 @@
-"""Daily sales rolled up to weeks."""
+"""Daily sales rolled up to weeks.
 
-from pyspark.sql import Column, DataFrame
+Repeated rows and returns count, null units add 0, and a null store, product or date forms a group
+of its own. A week without sales rows has no weekly row.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import defaults
-from shelfcast.functions.calendar import week_monday, week_prior_sunday
-from shelfcast.functions.numeric import present, total
+from shelfcast.functions.calendar import add_weeks, week_monday, week_prior_sunday
+from shelfcast.functions.numeric import present
 from shelfcast.operators.ranking import top_rows
 from shelfcast.schemas import PAIR, PAIR_WEEK
 
 WEEK_LABELS = {"monday": week_monday, "prior_sunday": week_prior_sunday}
+BLOCK_WEEKS = 8
+
 
+def label_weeks(daily: DataFrame, label: str = "monday") -> DataFrame:
+    """Each daily row as a part of ``weekly_units``. ``label`` picks the date that names its ``week``."""
+    week = WEEK_LABELS[label]("sale_date").alias("week")
+    return daily.select(*PAIR, week, F.zeroifnull("units").alias("weekly_units"))
 
-def weekly_tallies(daily: DataFrame, label: str = "monday") -> DataFrame:
-    """``weekly_units`` and ``source_rows`` per store, product and Monday-to-Sunday week.
 
-    Repeated rows and returns count, null units add 0 and a null key forms a group of its own.
-    ``label`` picks the date that names a week, from ``WEEK_LABELS``.
+def week_blocks(rows: DataFrame) -> DataFrame:
+    """Sum labelled rows into blocks of successive weeks: one row per pair and block.
+
+    ``week`` is the block's first week and ``weekly_units`` an array of totals, null where a week has
+    no rows. Hashing and shuffling cost far more per row than per byte, so summing several weeks
+    side by side takes about half the time of a row per week.
     """
-    week = WEEK_LABELS[label]("sale_date").alias("week")
-    return daily.groupBy(*PAIR, week).agg(total("units").alias("weekly_units"), F.count("*").alias("source_rows"))
+    slot = F.col("slot")
+    placed = rows.withColumn("slot", F.pmod(F.floor(F.unix_date("week") / 7), F.lit(BLOCK_WEEKS)).cast("int"))
+    totals = [F.sum(F.when(slot == number, F.col("weekly_units"))) for number in range(BLOCK_WEEKS)]
+    blocks = placed.fillna({"slot": 0}).groupBy(*PAIR, add_weeks("week", -slot).alias("week"))
+    return blocks.agg(F.array(*totals).alias("weekly_units"))
 
 
-def add_tallies(tallies: DataFrame) -> DataFrame:
-    """Combine the ``weekly_tallies`` of several parts of the sales into those of the whole."""
-    return tallies.groupBy(*PAIR_WEEK).agg(*[F.sum(name).alias(name) for name in ("weekly_units", "source_rows")])
+def block_rows(blocks: DataFrame) -> DataFrame:
+    """``week_blocks`` as one row per week with sales, in the same order and with the same columns."""
+    weeks = blocks.select("*", F.posexplode("weekly_units").alias("slot", "total")).where(present("total"))
+    return weeks.withColumns(
+        {"week": add_weeks("week", F.col("slot")), "weekly_units": F.col("total")}
+    ).drop("slot", "total")
 
 
 def weekly_sales(daily: DataFrame, label: str = "monday") -> DataFrame:
-    """The weekly table: ``weekly_tallies`` without the row counts."""
-    return weekly_tallies(daily, label).drop("source_rows")
+    """The weekly table: ``weekly_units`` per store, product and Monday-to-Sunday week."""
+    return block_rows(week_blocks(label_weeks(daily, label)))
+
+
+def weekly_tallies(daily: DataFrame) -> DataFrame:
+    """The weekly table with the number of ``source_rows`` behind each total."""
+    return add_tallies(label_weeks(daily).withColumn("source_rows", F.lit(1)))
+
+
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """Combine the ``weekly_tallies`` of several parts of the sales into those of the whole."""
+    return tallies.groupBy(*PAIR_WEEK).agg(*[F.sum(name).alias(name) for name in ("weekly_units", "source_rows")])
 
 
 def sort_series(weekly: DataFrame) -> DataFrame:
@@ -53,8 +81,3 @@ def last_weeks(weekly: DataFrame, count: int = defaults.HORIZON) -> DataFrame:
 def filter_horizon(weekly: DataFrame, weeks: DataFrame) -> DataFrame:
     """The rows whose ``week`` is among ``weeks``."""
     return weekly.join(weeks, "week", "left_semi").select(*weekly.columns)
-
-
-def latest_week(weekly: DataFrame) -> Column:
-    """The last week that has a row with both ids, as a scalar subquery."""
-    return weekly.where(present(*PAIR)).agg(F.max("week")).scalar()

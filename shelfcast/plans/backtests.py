@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import bootstrap, diagnosis, grids, hindsight, ledger, scenarios, service_level
-from shelfcast.operators.series import pair_histories
 from shelfcast.operators.weekly import distinct_pairs
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import PAIR
@@ -59,14 +58,13 @@ def safety_stock_for_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals under forecast windows of 2, 4 and 8 weeks with 0 to 2 safety units."""
-    chain = Chain(spark, data_dir)
-    return scenarios.policy_sensitivity(chain.with_parameters(chain.histories), chain.replay_weeks)
+    return scenarios.policy_sensitivity(Chain(spark, data_dir).baseline_grid)
 
 
 def cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals when outliers are capped at the 95th, 99th or 99.5th percentile, or not at all."""
     chain = Chain(spark, data_dir)
-    return scenarios.cap_sensitivity(chain.with_parameters(pair_histories(chain.weekly)), chain.weekly, chain.replay_weeks)
+    return scenarios.cap_sensitivity(chain.with_parameters(chain.histories), chain.replay_weeks)
 
 
 def pack_and_life_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +80,11 @@ def leak_free_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_expiry_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-sample ledger with shelf life in days, showing what rounding it up to weeks hides."""
     chain = Chain(spark, data_dir)
-    replayed_days = chain.daily.where(F.col("sale_date") >= grids.first_replay_week(chain.weekly))
+    replayed_days = chain.daily.where(F.col("sale_date") >= grids.first_replay_week(chain.histories))
     demand = grids.demand_around_expiry(replayed_days, chain.skus)
-    return ledger.fifo_ledger(grids.attach_weekly(chain.leak_free_grid, demand, demands="early_units", late_demands="late_units"))
+    return ledger.fifo_ledger(
+        grids.attach_weekly(chain.leak_free_grid, demand, demands="early_units", late_demands="late_units")
+    )
 
 
 def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

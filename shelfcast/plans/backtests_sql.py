@@ -30,7 +30,8 @@ placed AS (
     FROM ledger
 ),
 lots AS (
-    SELECT shelf, week AS arrival_week, 'order' AS lot_source, received - order_units AS low, received AS high FROM placed
+    SELECT shelf, week AS arrival_week, 'order' AS lot_source, received - order_units AS low, received AS high
+    FROM placed
     UNION ALL SELECT shelf, week, 'opening', 0, opening_units FROM placed WHERE step = 1
 ),
 shares AS (
@@ -46,49 +47,70 @@ FROM shares GROUP BY store_id, sku_id, arrival_week, lot_source, low, high"""
 LOSS_MAKING_PAIRS = f"""
 WITH RECURSIVE {BASELINE_LEDGER},
 pairs AS (
-    SELECT store_id, sku_id, sum(order_units) AS order_units, sum(sold_units) AS sold_units, sum(waste_units) AS waste_units,
+    SELECT store_id, sku_id, sum(order_units) AS order_units, sum(sold_units) AS sold_units,
+           sum(waste_units) AS waste_units,
            round(sum(profit), 2) AS profit, (count(*) FILTER (demand_units <= 0))::INTEGER AS idle_weeks
     FROM ledger GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY profit, store_id NULLS LAST) AS loss_rank FROM pairs WHERE profit < 0"""
+SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY profit, store_id NULLS LAST) AS loss_rank FROM pairs
+WHERE profit < 0"""
 
 STOCKOUT_RUNS = f"""
 WITH RECURSIVE {BASELINE_LEDGER},
-runs AS (SELECT *, count(*) FILTER (demand_units <= sold_units) OVER (PARTITION BY shelf ORDER BY step) AS run FROM ledger)
+runs AS (
+    SELECT *, count(*) FILTER (demand_units <= sold_units) OVER (PARTITION BY shelf ORDER BY step) AS run FROM ledger
+)
 SELECT store_id, sku_id, min(week) AS first_week, max(week) AS last_week, count(*)::INTEGER AS short_weeks,
        sum(demand_units - sold_units) AS lost_units, round(lost_units * (price - cost), 2) AS lost_margin
 FROM runs WHERE demand_units > sold_units GROUP BY store_id, sku_id, run, price, cost"""
 
 POLICY_SENSITIVITY = f"""
 WITH RECURSIVE {CLEAN}, {PARAMETERS},
-variants AS (SELECT range AS variant, [2, 4, 8][variant // 3 + 1] AS width, (variant % 3)::INTEGER AS safety FROM range(9)),
-{recorded_grid("(SELECT *, unnest(range(9)) AS variant FROM clean) JOIN variants USING (variant)")}, {ledger("recorded")}
-SELECT width AS window_weeks, safety AS safety_units, {KPIS} FROM variants LEFT JOIN ledger USING (variant) GROUP BY ALL"""
+variants AS (
+    SELECT range AS variant, [2, 4, 8][variant // 3 + 1] AS width, (variant % 3)::INTEGER AS safety FROM range(9)
+),
+{recorded_grid("(SELECT *, unnest(range(9)) AS variant FROM clean) JOIN variants USING (variant)")},
+    {ledger("recorded")}
+SELECT width AS window_weeks, safety AS safety_units, {KPIS} FROM variants LEFT JOIN ledger USING (variant)
+GROUP BY ALL"""
 
 CAP_SENSITIVITY = f"""
 WITH RECURSIVE {WEEKLY}, {PARAMETERS},
 variants AS (SELECT unnest([950, 990, 995, 1000]) AS variant),
 repeated AS (SELECT *, unnest((SELECT list(variant) FROM variants)) AS variant FROM weekly),
-caps AS (SELECT variant, sku_id, {nearest("weekly_units", "variant / 1000")} AS cap FROM repeated GROUP BY variant, sku_id),
+caps AS (
+    SELECT variant, sku_id, {nearest("weekly_units", "variant / 1000")} AS cap FROM repeated GROUP BY variant, sku_id
+),
 capped AS (
     SELECT * REPLACE (least(weekly_units, cap) AS weekly_units), weekly_units > cap AS lowered, 4 AS width, 1 AS safety
     FROM repeated LEFT JOIN caps USING (variant, sku_id)
 ),
 {recorded_grid("capped")}, {ledger("recorded")}
-SELECT variant AS cap_permille, (SELECT count(*) FROM capped c WHERE lowered AND c.variant = v.variant) AS capped_rows, {KPIS}
+SELECT variant AS cap_permille, (SELECT count(*) FROM capped c WHERE lowered AND c.variant = v.variant) AS capped_rows,
+       {KPIS}
 FROM variants v LEFT JOIN ledger USING (variant) GROUP BY v.variant"""
 
-_SCENARIOS = ledger(
-    "(SELECT * EXCLUDE (variant), unnest(['current', 'single_units', 'half_pack', 'extra_week']) AS variant FROM recorded)",
-    pack="CASE variant WHEN 'single_units' THEN 1 WHEN 'half_pack' THEN greatest(1, ceil(pack_size / 2)) ELSE pack_size END",
+_SUPPLY_CHANGES = ["current", "single_units", "half_pack", "extra_week"]
+
+_SCENARIO_LEDGER = ledger(
+    "scenarios",
+    pack="""CASE variant WHEN 'single_units' THEN 1 WHEN 'half_pack' THEN greatest(1, ceil(pack_size / 2))
+            ELSE pack_size END""",
     life="life_weeks + if(variant = 'extra_week', 1, 0)",
 )
 
+_SCENARIO_GAINS = f"""{_SCENARIO_LEDGER},
+totals AS (SELECT variant AS scenario, sku_id, {KPIS} FROM ledger GROUP BY ALL),
+gains AS (
+    SELECT a.*, round(a.profit - b.profit, 2) AS profit_gain
+    FROM totals a JOIN totals b ON a.sku_id IS NOT DISTINCT FROM b.sku_id AND b.scenario = 'current'
+)"""
+
 PACK_AND_LIFE_WHAT_IF = f"""
-WITH RECURSIVE {CLEAN}, {PARAMETERS}, {recorded_grid()}, {_SCENARIOS},
-totals AS (SELECT variant AS scenario, sku_id, {KPIS} FROM ledger GROUP BY ALL)
-SELECT a.*, round(a.profit - b.profit, 2) AS profit_gain
-FROM totals a JOIN totals b ON a.sku_id IS NOT DISTINCT FROM b.sku_id AND b.scenario = 'current'"""
+WITH RECURSIVE {CLEAN}, {PARAMETERS}, {recorded_grid()},
+scenarios AS (SELECT * EXCLUDE (variant), unnest({_SUPPLY_CHANGES}) AS variant FROM recorded),
+{_SCENARIO_GAINS}
+FROM gains"""
 
 _LEAK_FREE = f"""{WEEKLY}, {PARAMETERS},
 past AS (FROM keyed_weekly WHERE week < (SELECT max(week) - 77 FROM keyed_weekly)),
@@ -111,7 +133,8 @@ DAILY_EXPIRY_BACKTEST = f"""
 WITH RECURSIVE {_LEAK_FREE},
 day_totals AS (SELECT store_id, sku_id, sale_date, sum(units) AS units FROM daily_sales GROUP BY ALL),
 days AS (
-    SELECT variant, store_id, sku_id, a.week AS monday, sale_date AS week, if(sale_date = a.week, forecast, 0) AS forecast,
+    SELECT variant, store_id, sku_id, a.week AS monday, sale_date AS week,
+           if(sale_date = a.week, forecast, 0) AS forecast,
            greatest(units, 0) AS demand_units
     FROM (SELECT *, week + unnest(range(7))::INTEGER AS sale_date FROM leak_free) a
     LEFT JOIN day_totals USING (store_id, sku_id, sale_date)
@@ -119,9 +142,13 @@ days AS (
 {ledger("days", life="life_days")}
 SELECT store_id, sku_id, monday AS week, sum(forecast) AS forecast, sum(order_units) AS order_units,
        sum(demand_units) AS demand_units, sum(sold_units) AS sold_units, sum(waste_units) AS waste_units,
-       arg_max(closing_units, step) AS closing_units, round(sum(sold_units * (price - cost) - waste_units * cost), 2) AS profit
+       arg_max(closing_units, step) AS closing_units,
+       round(sum(sold_units * (price - cost) - waste_units * cost), 2) AS profit
 FROM ledger GROUP BY store_id, sku_id, monday"""
 
+_MARGIN_SHARE = "if(price > 0, least(greatest((price - cost) / price, 0), 1), 0)"
+_PROPOSAL = f"list_sort(lookback)[floor(12 * {_MARGIN_SHARE} + 0.5)::BIGINT + 1]"
+
 
 def _policy_comparison(by: str) -> str:
     return f"""
@@ -129,15 +156,13 @@ WITH RECURSIVE {_LEAK_FREE},
 policies AS (
     FROM leak_free
     UNION ALL BY NAME
-    SELECT a.* REPLACE (
-        'proposal' AS variant,
-        list_sort(lookback)[floor(12 * if(price > 0, least(greatest((price - cost) / price, 0), 1), 0) + 0.5)::BIGINT + 1] AS forecast
-    )
+    SELECT a.* REPLACE ('proposal' AS variant, {_PROPOSAL} AS forecast)
     FROM leak_free a JOIN parameters USING (store_id, sku_id)
 ),
 {ledger("policies")},
 totals AS (SELECT variant, {by}, {KPIS} FROM ledger GROUP BY ALL)
-SELECT {by}, a.demand_units, a.sold_units AS baseline_sold, a.waste_units AS baseline_waste, a.profit AS baseline_profit,
+SELECT {by}, a.demand_units, a.sold_units AS baseline_sold, a.waste_units AS baseline_waste,
+       a.profit AS baseline_profit,
        b.sold_units AS proposal_sold, b.waste_units AS proposal_waste, b.profit AS proposal_profit,
        round(b.profit - a.profit, 2) AS profit_gain
 FROM totals a JOIN totals b USING ({by}) WHERE a.variant = 'baseline' AND b.variant = 'proposal'"""
@@ -145,3 +170,15 @@ FROM totals a JOIN totals b USING ({by}) WHERE a.variant = 'baseline' AND b.vari
 
 POLICY_COMPARISON = _policy_comparison("sku_id")
 POLICY_COMPARISON_BY_STORE = _policy_comparison("store_id")
+
+PROFIT_LEVERS = f"""
+WITH RECURSIVE {_LEAK_FREE},
+scenarios AS (
+    SELECT store_id, sku_id, week, demand_units,
+           unnest({_SUPPLY_CHANGES} || ['no_safety_unit', 'pause_when_idle', 'stock_by_margin']) AS variant,
+           unnest(repeat([forecast], 4) || [forecast - 1, if(forecast > 1, forecast, 0), {_PROPOSAL}]) AS forecast
+    FROM leak_free JOIN parameters USING (store_id, sku_id)
+),
+{_SCENARIO_GAINS}
+SELECT *, (row_number() OVER by_gain)::INTEGER AS lever_rank FROM gains
+WINDOW by_gain AS (PARTITION BY sku_id ORDER BY profit_gain DESC, scenario <> 'current', scenario)"""

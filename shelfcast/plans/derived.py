@@ -6,37 +6,48 @@ from pyspark.sql import DataFrame
 
 from shelfcast.operators import grids
 from shelfcast.operators.catalogs import pair_parameters
-from shelfcast.operators.series import capped_histories, dense_series
-from shelfcast.operators.weekly import last_weeks, weekly_sales
+from shelfcast.operators.deliveries import latest_figures
+from shelfcast.operators.series import capped_histories, dense_series, history_rows, pair_histories
+from shelfcast.operators.weekly import label_weeks, last_weeks, weekly_sales
+from shelfcast.scratch import checkpoint
 from shelfcast.sources.inputs import Inputs
 
 
 class Chain(Inputs):
-    """The store chain's inputs, and lazy tables derived from them with the default parameters."""
+    """The store chain's inputs, and the tables derived from them with the default parameters."""
 
     @cached_property
     def weekly(self) -> DataFrame:
         return weekly_sales(self.daily)
 
+    @cached_property
+    def feed_weekly(self) -> DataFrame:
+        return weekly_sales(latest_figures(self.feed))
+
     @cached_property
     def histories(self) -> DataFrame:
-        return capped_histories(self.weekly)
+        """Stored on first use. This is the only pass over the daily sales that the tables below need."""
+        return checkpoint(pair_histories(label_weeks(self.daily)), "histories")
+
+    @cached_property
+    def clean_histories(self) -> DataFrame:
+        return capped_histories(self.histories)
 
     @cached_property
     def series(self) -> DataFrame:
-        return dense_series(self.weekly)
+        return dense_series(self.histories)
 
     @cached_property
     def replay_weeks(self) -> DataFrame:
-        return last_weeks(self.weekly)
+        return last_weeks(history_rows(self.histories))
 
     @cached_property
     def baseline_grid(self) -> DataFrame:
-        return self.with_parameters(grids.demand_grid(self.histories, self.replay_weeks))
+        return self.with_parameters(grids.demand_grid(self.clean_histories, self.replay_weeks))
 
     @cached_property
     def leak_free_grid(self) -> DataFrame:
-        return self.with_parameters(grids.leak_free_grid(self.weekly))
+        return self.with_parameters(grids.leak_free_grid(self.histories))
 
     def with_parameters(self, pairs: DataFrame) -> DataFrame:
         return pair_parameters(pairs, self.skus, self.inventory)

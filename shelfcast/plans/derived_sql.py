@@ -59,7 +59,9 @@ figures AS (
     SELECT * REPLACE (coalesce(units, 0) AS units) FROM sales_feed WHERE {KEYED}
     QUALIFY row_number() OVER (PARTITION BY store_id, sku_id, sale_date ORDER BY received_at DESC, message_id DESC) = 1
 ),
-feed_weekly AS (SELECT store_id, sku_id, {MONDAY} AS week, sum(units)::BIGINT AS weekly_units FROM figures GROUP BY ALL)"""
+feed_weekly AS (
+    SELECT store_id, sku_id, {MONDAY} AS week, sum(units)::BIGINT AS weekly_units FROM figures GROUP BY ALL
+)"""
 
 PARAMETERS = f"""{SHEETS},
 parameters AS (
@@ -109,7 +111,8 @@ steps AS MATERIALIZED (
     FROM {grid} a JOIN parameters b ON {SAME_PAIR}
 ),
 flow(shelf, step, receipts, order_units, sold_units, unsold, closing_units) AS (
-    SELECT shelf, 0::BIGINT, []::DOUBLE[], 0::DOUBLE, 0::DOUBLE, 0::DOUBLE, opening_units::DOUBLE FROM steps WHERE step = 1
+    SELECT shelf, 0::BIGINT, []::DOUBLE[], 0::DOUBLE, 0::DOUBLE, 0::DOUBLE, opening_units::DOUBLE FROM steps
+    WHERE step = 1
     UNION ALL
     SELECT shelf, step, received, ordered, served, available - served,
            least(available - served, coalesce(list_sum(received[1:life - 1]), 0))
@@ -121,14 +124,17 @@ flow(shelf, step, receipts, order_units, sold_units, unsold, closing_units) AS (
     )
 ),
 ledger AS (
-    SELECT *, unsold - closing_units AS waste_units, round(sold_units * (price - cost) - waste_units * cost, 2) AS profit
+    SELECT *, unsold - closing_units AS waste_units,
+           round(sold_units * (price - cost) - waste_units * cost, 2) AS profit
     FROM steps JOIN flow USING (shelf, step)
 )"""
 
 
 BASELINE_LEDGER = f"{CLEAN}, {PARAMETERS}, {recorded_grid()}, {ledger('recorded')}"
 
-LEDGER_COLUMNS = "store_id, sku_id, week, forecast, order_units, demand_units, sold_units, waste_units, closing_units, profit"
+LEDGER_COLUMNS = (
+    "store_id, sku_id, week, forecast, order_units, demand_units, sold_units, waste_units, closing_units, profit"
+)
 
 KPIS = """
     coalesce(sum(demand_units), 0) AS demand_units, coalesce(sum(sold_units), 0) AS sold_units,

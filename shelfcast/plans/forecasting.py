@@ -31,7 +31,7 @@ def pair_trend_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded week forecast as one plus the mean of the pair's four recorded weeks before it."""
-    return forecast.baseline_forecast(Chain(spark, data_dir).histories)
+    return forecast.baseline_forecast(Chain(spark, data_dir).clean_histories)
 
 
 def calendar_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def calendar_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_error_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's error of the baseline forecast over the weeks of the backtest."""
     chain = Chain(spark, data_dir)
-    return forecast.forecast_errors(grid_rows(demand_grid(chain.histories, chain.replay_weeks)), "sku_id")
+    return forecast.forecast_errors(grid_rows(demand_grid(chain.clean_histories, chain.replay_weeks)), "sku_id")
 
 
 def forecast_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

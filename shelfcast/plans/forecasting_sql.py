@@ -64,7 +64,8 @@ ROLLING_ORIGIN_ERRORS = f"""
 WITH {SERIES},
 origins AS (SELECT *, 1 + avg(units) OVER {_FOUR_BEFORE} AS forecast FROM series QUALIFY earlier >= 4),
 leads AS (SELECT *, unnest(range(1, 13))::INTEGER AS lead_weeks FROM origins)
-SELECT a.sku_id, lead_weeks, count(*) AS comparisons, avg(abs(forecast - b.units)) AS mae, avg(forecast - b.units) AS bias
+SELECT a.sku_id, lead_weeks, count(*) AS comparisons, avg(abs(forecast - b.units)) AS mae,
+       avg(forecast - b.units) AS bias
 FROM leads a JOIN series b ON a.store_id = b.store_id AND a.sku_id = b.sku_id AND b.week = a.week + 7 * (lead_weeks - 1)
 GROUP BY ALL"""
 

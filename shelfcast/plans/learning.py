@@ -14,7 +14,9 @@ from shelfcast.models.expected_rates import expected_rates
 from shelfcast.models.hidden_demand import hidden_demand
 from shelfcast.operators.catalogs import enrich_store, product_parameters
 from shelfcast.operators.frames import literal_rows, stack
+from shelfcast.operators.grids import attach_weekly, future_grid
 from shelfcast.operators.ledger import backtest_kpis, fifo_ledger
+from shelfcast.operators.planning import forward_test
 from shelfcast.operators.profiling import stock_without_sales
 from shelfcast.plans.derived import Chain
 from shelfcast.reporting import report
@@ -43,7 +45,7 @@ def learned_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str
     outputs = Outputs(spark, output_dir)
     training, held_out = _one_week_predictions(Chain(spark, data_dir), outputs)
     both = stack([training.withColumn("weeks", F.lit("training")), held_out.withColumn("weeks", F.lit("held out"))])
-    report("forecast errors", compare_with_baseline(both, "predicted_units", "weeks"))
+    report(forecast_errors=compare_with_baseline(both, "predicted_units", "weeks"))
     return held_out.select(*PAIR_WEEK, "actual_units", "baseline", "predicted_units")
 
 
@@ -53,7 +55,7 @@ def learned_demand_quantiles(spark: SparkSession, data_dir: str, output_dir: str
     training, held_out = _one_week_predictions(Chain(spark, data_dir), outputs)
     errors = outputs.store("error_quantiles", uncertainty.fit_error_quantiles(training))
     predicted = uncertainty.predict_quantiles(held_out, errors)
-    report("held-out quantiles", uncertainty.quantile_scores(predicted))
+    report(held_out_quantiles=uncertainty.quantile_scores(predicted))
     return predicted.select(*PAIR_WEEK, "actual_units", *uncertainty.QUANTILES)
 
 
@@ -78,26 +80,45 @@ def learned_target_stock(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     chain, outputs = Chain(spark, data_dir), Outputs(spark, output_dir)
     _, held_out, plan = _learn_targets(chain, outputs)
-    held_out = outputs.store("target_rehearsal", held_out.select(*PAIR_WEEK, "actual_units", "baseline", "expected_units", "target_units"))
-    report("held-out errors", compare_with_baseline(held_out, "expected_units"))
+    held_out = outputs.store(
+        "target_rehearsal", held_out.select(*PAIR_WEEK, "actual_units", "baseline", "expected_units", "target_units")
+    )
     rehearsal = fifo_ledger(chain.with_parameters(targets.rehearsal_grid(held_out)), "policy")
-    report("held-out profit", backtest_kpis(rehearsal, "policy"))
+    report(
+        held_out_errors=compare_with_baseline(held_out, "expected_units"),
+        held_out_profit=backtest_kpis(rehearsal, "policy"),
+    )
     return outputs.store("learned_targets", plan).select(*PAIR_WEEK, "expected_units", "target_units")
 
 
+def _stored_or_new_plan(chain: Chain, outputs: Outputs) -> tuple[DemandModel, DataFrame]:
+    stored = outputs.table("learned_targets")
+    if stored.exists():
+        return DemandModel.load(outputs.table("target_model")), stored.read()
+    model, _, plan = _learn_targets(chain, outputs)
+    return model, plan
+
+
 def explain_learned_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every learned target as the sum of units owed to recent sales, season, margin, shelf life and pack size.
 
     It explains the plan that ``learned_target_stock`` left in ``output_dir``, or learns one if there is none.
     """
-    outputs = Outputs(spark, output_dir)
-    stored = outputs.table("learned_targets")
-    if stored.exists():
-        return targets.explain_targets(stored.read(), DemandModel.load(outputs.table("target_model")))
-    model, _, plan = _learn_targets(Chain(spark, data_dir), outputs)
+    model, plan = _stored_or_new_plan(Chain(spark, data_dir), Outputs(spark, output_dir))
     return targets.explain_targets(plan, model)
 
 
+def learned_forward_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The learned targets against the baseline rule per product, on the sales that the feed reported afterwards.
+
+    It judges the plan that ``learned_target_stock`` left in ``output_dir``, or learns one if there is none.
+    """
+    chain = Chain(spark, data_dir)
+    _, plan = _stored_or_new_plan(chain, Outputs(spark, output_dir))
+    grid = attach_weekly(chain.with_parameters(future_grid(chain.series)), plan, targets="target_units")
+    return forward_test(grid, chain.feed_weekly, learned=F.col("targets"))
+
+
 def cold_start_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly rate for the stocked pairs that never sold ('new'), and for a held-out fifth of the active ones.
 
@@ -106,7 +127,9 @@ def cold_start_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     chain = Chain(spark, data_dir)
     held_out = F.pmod("store_id", F.lit(HOLDOUT_FOLDS)) == F.pmod("sku_id", F.lit(HOLDOUT_FOLDS))
-    active = cold_start.active_rates(chain.series).withColumn("pair_kind", F.when(held_out, "holdout").otherwise("training"))
+    active = cold_start.active_rates(chain.series).withColumn(
+        "pair_kind", F.when(held_out, "holdout").otherwise("training")
+    )
     new = stock_without_sales(chain.inventory, chain.daily).where(present(*PAIR)).withColumn("pair_kind", F.lit("new"))
     pairs = checkpoint(enrich_store(stack([active, new]), chain.stores), "pair-rates")
     training = F.col("pair_kind") == "training"
@@ -126,7 +149,7 @@ def waste_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None
     outputs.store("waste_model", literal_rows(spark, [{"path": model_path}]))
     model = LogisticRegressionModel.load(model_path)
     predictions = outputs.store("waste_risk", waste_risk.predict_waste(examples.where("held_out"), model))
-    report("held-out waste risk", waste_risk.waste_scores(predictions))
+    report(held_out_waste_risk=waste_risk.waste_scores(predictions))
     return predictions
 
 

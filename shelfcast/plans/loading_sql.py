@@ -51,12 +51,14 @@ FROM headers LEFT JOIN judged USING (file_name) GROUP BY file_name, header_ok"""
 def _census(sheet: str, key: str, values: str) -> str:
     keyed = f"FROM {sheet} WHERE list_count([{key}]) = len([{key}])"
     return f"""
-SELECT sheet, source_rows, source_rows - keyed_rows AS null_key_rows, kept_rows, keyed_rows - kept_rows AS superseded_rows,
+SELECT sheet, source_rows, source_rows - keyed_rows AS null_key_rows, kept_rows,
+       keyed_rows - kept_rows AS superseded_rows,
        conflicting_keys
 FROM (
     SELECT '{sheet}' AS sheet, (SELECT count(*) FROM {sheet}) AS source_rows, count(*) AS keyed_rows,
            count(DISTINCT [{key}]) AS kept_rows,
-           (SELECT count(*) FROM (SELECT 1 {keyed} GROUP BY {key} HAVING count(DISTINCT row({values})) > 1)) AS conflicting_keys
+           (SELECT count(*) FROM (SELECT 1 {keyed} GROUP BY {key} HAVING count(DISTINCT row({values})) > 1))
+           AS conflicting_keys
     {keyed}
 )
 """

@@ -121,7 +121,9 @@ class ChunkedRebuild:
         """Store the pending chunks, stopping after ``max_chunks`` of them."""
         for year in self.pending()[:max_chunks]:
             day, start = F.col("sale_date"), F.lit(year).try_cast("date")
-            rows = self.daily.where(F.when(start.isNull(), day.isNull()).otherwise((day >= start) & (day < F.add_months(start, 12))))
+            rows = self.daily.where(
+                F.when(start.isNull(), day.isNull()).otherwise((day >= start) & (day < F.add_months(start, 12)))
+            )
             self.chunks.append(weekly_tallies(rows), label=year)
             log.info("chunk %s: stored", year)
 

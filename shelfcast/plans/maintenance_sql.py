@@ -5,14 +5,19 @@ from shelfcast.plans.loading_sql import JUDGED_LINES
 
 UPSERT_DAILY_SALES = f"""
 WITH {FIGURES},
-history AS (SELECT store_id, sku_id, sale_date, coalesce(sum(units), 0) AS stored FROM daily_sales WHERE {KEYED} GROUP BY ALL)
+history AS (
+    SELECT store_id, sku_id, sale_date, coalesce(sum(units), 0) AS stored FROM daily_sales WHERE {KEYED} GROUP BY ALL
+)
 SELECT store_id, sku_id, sale_date, coalesce(units, stored)::BIGINT AS units,
-       CASE WHEN message_id IS NULL THEN 'history' WHEN stored IS NULL THEN 'inserted' ELSE 'updated' END AS origin, message_id
+       CASE WHEN message_id IS NULL THEN 'history' WHEN stored IS NULL THEN 'inserted' ELSE 'updated' END AS origin,
+       message_id
 FROM history FULL JOIN figures USING (store_id, sku_id, sale_date)"""
 
 REFRESH_WEEKLY_SALES = f"""
 WITH {WEEKLY},
-rebuilt AS (SELECT store_id, sku_id, {MONDAY} AS week, sum(units)::BIGINT AS new_units FROM ({UPSERT_DAILY_SALES}) GROUP BY ALL)
+rebuilt AS (
+    SELECT store_id, sku_id, {MONDAY} AS week, sum(units)::BIGINT AS new_units FROM ({UPSERT_DAILY_SALES}) GROUP BY ALL
+)
 SELECT store_id, sku_id, week, weekly_units AS old_units, new_units
 FROM rebuilt LEFT JOIN weekly USING (store_id, sku_id, week) WHERE weekly_units IS DISTINCT FROM new_units"""
 
@@ -24,7 +29,8 @@ added AS (
     FROM (SELECT DISTINCT store_id, sku_id, sale_date, units FROM judged WHERE {KEYED})
     ANTI JOIN daily_sales USING (store_id, sku_id, sale_date) GROUP BY ALL
 )
-SELECT added.*, added_units + coalesce(weekly_units, 0) AS weekly_units FROM added LEFT JOIN weekly USING (store_id, sku_id, week)"""
+SELECT added.*, added_units + coalesce(weekly_units, 0) AS weekly_units FROM added
+LEFT JOIN weekly USING (store_id, sku_id, week)"""
 
 CHUNKED_WEEKLY_REBUILD = f"""
 SELECT store_id, sku_id, {MONDAY} AS week, coalesce(sum(units), 0)::BIGINT AS weekly_units, count(*) AS source_rows

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast import defaults
 from shelfcast.functions.calendar import WEEKS_PER_YEAR
 from shelfcast.operators import planning
-from shelfcast.operators.deliveries import latest_figures
 from shelfcast.operators.frames import literal_rows
-from shelfcast.operators.weekly import weekly_sales
 from shelfcast.plans.derived import Chain
 from shelfcast.sources.tables import Outputs, Spreadsheet, schema_of
 
@@ -64,4 +62,4 @@ def forward_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target stock plan against the baseline rule, on the sales that the feed reported afterwards."""
     chain = Chain(spark, data_dir)
     planned = chain.with_parameters(planning.seasonal_targets(chain.series))
-    return planning.forward_test(planned, weekly_sales(latest_figures(chain.feed)))
+    return planning.forward_test(planned, chain.feed_weekly, plan=F.col("targets.target_units"))

@@ -4,14 +4,16 @@ from shelfcast.plans.derived_sql import FIGURES, KPIS, NEXT_FORECAST, PARAMETERS
 
 MONDAY_ORDER_PLAN = f"""
 WITH {NEXT_FORECAST}, {PARAMETERS}
-SELECT store_id, sku_id, week, forecast, opening_units AS on_hand, pack_size, greatest(forecast - on_hand, 0) AS net_units,
+SELECT store_id, sku_id, week, forecast, opening_units AS on_hand, pack_size,
+       greatest(forecast - on_hand, 0) AS net_units,
        (ceil(net_units / pack_size) * pack_size)::BIGINT AS order_units
 FROM next_forecast JOIN parameters USING (store_id, sku_id)"""
 
 OPENING_STOCK_AT_RISK = f"""
 WITH {NEXT_FORECAST}, {SHEETS}
 SELECT store_id, sku_id, opening_units, greatest(forecast - 1, 0) AS weekly_rate,
-       greatest(1, ceil(shelf_life_days / 7))::INTEGER AS life_weeks, opening_units / nullif(weekly_rate, 0) AS cover_weeks,
+       greatest(1, ceil(shelf_life_days / 7))::INTEGER AS life_weeks,
+       opening_units / nullif(weekly_rate, 0) AS cover_weeks,
        greatest(opening_units - weekly_rate * life_weeks, 0) AS at_risk_units,
        at_risk_units * if(isfinite(cost), cost, 0) AS at_risk_cost
 FROM stock LEFT JOIN next_forecast USING (store_id, sku_id) LEFT JOIN skus USING (sku_id)

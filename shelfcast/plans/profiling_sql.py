@@ -2,7 +2,9 @@
 
 from shelfcast.plans.derived_sql import AREA_LEVEL, MONDAY, SHEETS, WEEKLY, nearest
 
-STOCK_WITHOUT_SALES = "SELECT DISTINCT store_id, sku_id FROM opening_inventory ANTI JOIN daily_sales USING (store_id, sku_id)"
+STOCK_WITHOUT_SALES = (
+    "SELECT DISTINCT store_id, sku_id FROM opening_inventory ANTI JOIN daily_sales USING (store_id, sku_id)"
+)
 
 PROFILE_INPUTS = f"""
 WITH sections(section, numbers) AS (
@@ -25,7 +27,8 @@ WITH sections(section, numbers) AS (
         'pairs_without_sales': (SELECT count(*) FROM ({STOCK_WITHOUT_SALES})), 'possible_pairs': 1000000
     }} FROM opening_inventory
 )
-SELECT section, unnest(map_keys(numbers)) AS metric, unnest(map_values(numbers)) AS number_value, NULL::DATE AS date_value
+SELECT section, unnest(map_keys(numbers)) AS metric, unnest(map_values(numbers)) AS number_value,
+       NULL::DATE AS date_value
 FROM sections
 UNION ALL SELECT 'daily_sales', 'first_date', NULL, min(sale_date) FROM daily_sales
 UNION ALL SELECT 'daily_sales', 'last_date', NULL, max(sale_date) FROM daily_sales"""
@@ -43,7 +46,8 @@ FROM weekly QUALIFY row_no <= 10"""
 
 WEEKLY_UNITS_SUMMARY = f"""
 WITH {WEEKLY}
-SELECT count(*) AS row_count, count(*) - count(weekly_units) AS null_count, min(week) AS first_week, max(week) AS last_week,
+SELECT count(*) AS row_count, count(*) - count(weekly_units) AS null_count, min(week) AS first_week,
+       max(week) AS last_week,
        count(DISTINCT [week]) AS weeks, count(DISTINCT [store_id]) AS stores, count(DISTINCT [sku_id]) AS skus,
        avg(weekly_units) AS mean_units, stddev_samp(weekly_units) AS std_units, min(weekly_units) AS min_units,
        {nearest("weekly_units", 0.25)} AS p25, {nearest("weekly_units", 0.5)} AS p50,
@@ -52,14 +56,16 @@ FROM weekly"""
 
 TOP_MARGIN_SKUS = """
 WITH margins AS (
-    SELECT *, if(isfinite((price - cost) / price * 100), (price - cost) / price * 100, NULL) AS margin_pct FROM sku_catalog
+    SELECT *, if(isfinite((price - cost) / price * 100), (price - cost) / price * 100, NULL) AS margin_pct
+    FROM sku_catalog
 )
 SELECT (row_number() OVER (ORDER BY margin_pct DESC NULLS LAST, sku_id NULLS LAST, sheet_row))::INTEGER AS margin_rank,
        * EXCLUDE (sheet_row)
 FROM margins QUALIFY margin_rank <= 5"""
 
 CATALOG_VALUE_COUNTS = """
-SELECT 'shelf_life_days' AS attribute, shelf_life_days AS attribute_value, count(*) AS row_count FROM sku_catalog GROUP BY 2
+SELECT 'shelf_life_days' AS attribute, shelf_life_days AS attribute_value, count(*) AS row_count FROM sku_catalog
+GROUP BY 2
 UNION ALL SELECT 'pack_size', pack_size, count(*) FROM sku_catalog GROUP BY 2"""
 
 REGION_MARKET_ROLLUP = f"""
@@ -83,7 +89,8 @@ pairs AS (
     GROUP BY store_id, sku_id
 ),
 ranked AS (
-    SELECT *, row_number() OVER ranking AS revenue_rank, sum(cents) OVER ranking AS running, sum(cents) OVER () AS overall
+    SELECT *, row_number() OVER ranking AS revenue_rank, sum(cents) OVER ranking AS running,
+           sum(cents) OVER () AS overall
     FROM pairs WHERE cents > 0 WINDOW ranking AS (ORDER BY cents DESC, store_id, sku_id)
 )
 SELECT store_id, sku_id, cents / 100 AS revenue, revenue_rank, 100 * running / overall AS cumulative_pct,

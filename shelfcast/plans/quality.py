@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import total
+from shelfcast.functions.numeric import present, total
 from shelfcast.operators import coverage, outliers, validation
 from shelfcast.operators.frames import side_by_side
 from shelfcast.plans.derived import Chain
 from shelfcast.reporting import report
 from shelfcast.schemas import PAIR_WEEK
+from shelfcast.scratch import checkpoint
 from shelfcast.sources.tables import Outputs
 
 
@@ -24,7 +25,7 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outlier_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly rows outside their product's interquartile fences, among rows with a full key."""
-    return outliers.iqr_outliers(Chain(spark, data_dir).weekly.dropna(subset=PAIR_WEEK))
+    return outliers.iqr_outliers(checkpoint(Chain(spark, data_dir).weekly.where(present(*PAIR_WEEK)), "weekly"))
 
 
 def pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_week_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of weeks missing from a pair's history, including one that has not ended."""
-    return coverage.missing_week_gaps(Chain(spark, data_dir).weekly)
+    return coverage.missing_week_gaps(Chain(spark, data_dir).histories)
 
 
 def silent_store_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def validate_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | N
         days.agg(F.count("*").alias("kept"), total(F.col("source_rows") - 1).alias("merged")),
         incomplete.agg(F.count("*").alias("quarantined")),
     )
-    report("sales rows", counts.withColumn("read", F.col("kept") + F.col("merged") + F.col("quarantined")))
+    report(sales_rows=counts.withColumn("read", F.col("kept") + F.col("merged") + F.col("quarantined")))
     return days
 
 

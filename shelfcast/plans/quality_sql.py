@@ -33,7 +33,8 @@ pairs AS (
 SELECT *, 100 * weeks_present / total_weeks AS coverage_pct FROM pairs"""
 
 COVERAGE_REPORT = f"""
-SELECT count(*) AS pairs, avg(coverage_pct) AS mean_pct, stddev_samp(coverage_pct) AS std_pct, min(coverage_pct) AS min_pct,
+SELECT count(*) AS pairs, avg(coverage_pct) AS mean_pct, stddev_samp(coverage_pct) AS std_pct,
+       min(coverage_pct) AS min_pct,
        {nearest("coverage_pct", 0.25)} AS p25, {nearest("coverage_pct", 0.5)} AS p50,
        {nearest("coverage_pct", 0.75)} AS p75, max(coverage_pct) AS max_pct,
        count(*) FILTER (10 * weeks_present < total_weeks) AS low_pairs
@@ -41,7 +42,9 @@ FROM ({PAIR_COVERAGE})"""
 
 MISSING_WEEK_GAPS = f"""
 WITH {SERIES},
-absent AS (SELECT *, earlier - row_number() OVER (PARTITION BY store_id, sku_id ORDER BY week) AS run FROM series WHERE filled)
+absent AS (
+    SELECT *, earlier - row_number() OVER (PARTITION BY store_id, sku_id ORDER BY week) AS run FROM series WHERE filled
+)
 SELECT store_id, sku_id, min(week) AS gap_start, max(week) AS gap_end, count(*)::INTEGER AS gap_weeks,
        min(later) = 0 AS still_open
 FROM absent GROUP BY store_id, sku_id, run"""

@@ -20,7 +20,7 @@ from shelfcast.operators.outliers import outlier_report, quantile_caps, winsoriz
 from shelfcast.operators.profiling import table_shapes
 from shelfcast.operators.quantiles import describe_column
 from shelfcast.operators.series import pair_histories
-from shelfcast.operators.weekly import last_weeks, sort_series, weekly_sales
+from shelfcast.operators.weekly import block_rows, label_weeks, last_weeks, sort_series, week_blocks
 from shelfcast.reporting import log, report
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import MissingTableError, Outputs, Table
@@ -50,8 +50,9 @@ def _extent(weekly: DataFrame) -> DataFrame:
     )
 
 
-def _enriched_weekly(inputs: Inputs, week_label: str = "monday") -> DataFrame:
-    return enrich_store(enrich_sku(weekly_sales(inputs.daily, week_label), inputs.skus), inputs.stores)
+def _enriched_blocks(inputs: Inputs, week_label: str = "monday") -> DataFrame:
+    """Weekly totals with both catalogs. As blocks they take a fraction of the rows to join and to sort."""
+    return enrich_store(enrich_sku(week_blocks(label_weeks(inputs.daily, week_label)), inputs.skus), inputs.stores)
 
 
 class StagedRun:
@@ -63,7 +64,6 @@ class StagedRun:
 
     def __init__(self, inputs: Inputs, outputs: Outputs, settings: Settings | None = None, force: bool = False):
         self.inputs = inputs
-        self.outputs = outputs
         self.settings = settings or Settings()
         self.force = force
         self.tables: dict[str, Table] = {stage: outputs.table(name) for stage, name in STAGE_TABLES.items()}
@@ -91,10 +91,14 @@ class StagedRun:
 
     def prepare(self) -> str:
         """Roll the daily sales up to weeks and attach the product and store catalogs."""
-        if not self._materialize("prepare", lambda: sort_series(_enriched_weekly(self.inputs, self.settings.week_label))):
+
+        def build() -> DataFrame:
+            return block_rows(sort_series(_enriched_blocks(self.inputs, self.settings.week_label)))
+
+        if not self._materialize("prepare", build):
             return "skipped"
-        report("catalog", table_shapes({"sku_catalog": self.inputs.skus, "store_catalog": self.inputs.stores}))
-        report("weekly sales", _extent(self.read("prepare")))
+        catalogs = {"sku_catalog": self.inputs.skus, "store_catalog": self.inputs.stores}
+        report(catalog=table_shapes(catalogs), weekly_sales=_extent(self.read("prepare")))
         return "built"
 
     def clean(self) -> str:
@@ -103,15 +107,17 @@ class StagedRun:
 
         def build() -> DataFrame:
             weekly = self.read("prepare")
-            return winsorize(weekly, self.outputs.store("outlier_caps", quantile_caps(weekly, cap_quantile)))
+            return winsorize(weekly, quantile_caps(weekly, cap_quantile))
 
         if not self._materialize("clean", build, upstream="prepare"):
             return "skipped"
         weekly = self.read("prepare")
-        report("weekly units before capping", describe_column(weekly, "weekly_units"))
-        report("outliers", outlier_report(weekly, cap_quantile))
-        report("weekly coverage", coverage_report(pair_coverage(weekly)))
-        report("rows", side_by_side(_row_count(weekly, "before"), _row_count(self.read("clean"), "after")))
+        report(
+            units_before_capping=describe_column(weekly, "weekly_units"),
+            outliers=outlier_report(weekly, cap_quantile),
+            weekly_coverage=coverage_report(pair_coverage(weekly)),
+            rows=side_by_side(_row_count(weekly, "before"), _row_count(self.read("clean"), "after")),
+        )
         return "built"
 
     def backtest(self) -> str:
@@ -125,7 +131,7 @@ class StagedRun:
 
         if not self._materialize("backtest", build, upstream="clean"):
             return "skipped"
-        report("backtest", self.read("backtest").agg(*kpis()))
+        report(backtest=self.read("backtest").agg(*kpis()))
         return "built"
 
     def run_all(self) -> dict[str, str]:
@@ -177,6 +183,7 @@ def run_all_stages(
 def prepare_weekly_with_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the weekly table for analysts: that of stage 1 plus each pair's opening stock. Always rebuilt."""
     inputs = Inputs(spark, data_dir)
-    weekly = Outputs(spark, output_dir).store("weekly_with_stock", enrich_inventory(_enriched_weekly(inputs), inputs.inventory))
-    report("weekly sales with stock", _extent(weekly))
+    blocks = enrich_inventory(_enriched_blocks(inputs), inputs.inventory)
+    weekly = Outputs(spark, output_dir).store("weekly_with_stock", block_rows(blocks))
+    report(weekly_sales_with_stock=_extent(weekly))
     return weekly

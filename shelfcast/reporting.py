@@ -3,11 +3,20 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.operators.frames import stack
 
 log = logging.getLogger("shelfcast")
 
 
-def report(title: str, summary: DataFrame) -> None:
-    """Log every row of ``summary``, which must be an aggregate with a fixed number of rows."""
-    for row in summary.collect():
-        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+def report(**summaries: DataFrame) -> None:
+    """Log the rows of the named summaries, which must be aggregates with a fixed number of rows.
+
+    They are computed as one query, so their stages run side by side.
+    """
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("figures")
+    for title, figures in stack(
+        rows.select(F.lit(name).alias("title"), as_json) for name, rows in summaries.items()
+    ).collect():
+        log.info("%s: %s", title.replace("_", " "), figures)

@@ -6,10 +6,17 @@ They outlive any executor, so a job that reads one never has to repeat the work
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources import files
+
+_handed_out: ContextVar[list[str]] = ContextVar("scratch_paths")
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -27,7 +34,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet."""
-    return f"{_shared_folder(spark)}/shelfcast-{purpose}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark)}/shelfcast-{purpose}-{uuid.uuid4().hex}"
+    _handed_out.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends; frames that read them end with it."""
+    paths: list[str] = []
+    token = _handed_out.set(paths)
+    try:
+        yield
+    finally:
+        _handed_out.reset(token)
+        for path in paths:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:

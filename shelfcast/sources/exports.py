@@ -50,7 +50,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     names = _fields(F.regexp_replace("header", "\\A\ufeff", ""))
     required = F.lit(list(DAILY_SALES.headers))
-    first = lines.groupBy("file_name").agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
+    first = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
+    )
     headers = first.select(
         "file_name",
         "header_no",
@@ -67,7 +69,9 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     The reason is the first that applies of 'bad_header', 'field_count' and 'bad_value'. An empty
     field is null and acceptable.
     """
-    data = lookup(lines.where(~F.col("line").isin("", "\r")), headers, "file_name").where(F.col("line_no") > F.col("header_no"))
+    data = lookup(lines.where(~F.col("line").isin("", "\r")), headers, "file_name").where(
+        F.col("line_no") > F.col("header_no")
+    )
     values, unreadable = {}, F.lit(False)
     for index, column in enumerate(DAILY_SALES.headers.values()):
         text, kind = F.get("fields", F.get("positions", index)), DAILY_SALES.types[column]

@@ -77,7 +77,9 @@ class Table:
 
     def _folders_of(self, write: str) -> dict[str, str]:
         folder, entries = f"{self.path}/{write}", self._contents[write]
-        periods = {entry.removeprefix("period="): f"{folder}/{entry}" for entry in entries if entry.startswith("period=")}
+        periods = {
+            entry.removeprefix("period="): f"{folder}/{entry}" for entry in entries if entry.startswith("period=")
+        }
         return periods or ({"": folder} if entries else {})
 
     def _current(self) -> dict[str, list[str]]:
@@ -144,7 +146,11 @@ class Table:
             writer = rows.write
         else:
             # Rebalancing gives a small period one file and spreads a large one over several tasks.
-            writer = rows.withColumn("period", _period_name(self.period)).hint("rebalance", "period").write.partitionBy("period")
+            writer = (
+                rows.withColumn("period", _period_name(self.period))
+                .hint("rebalance", "period")
+                .write.partitionBy("period")
+            )
         number = 1 + max((int(name.split(".")[0]) for name in files.list_names(self.spark, self.path)), default=0)
         name = ".".join(filter(None, [f"{number:08d}", mode, label]))
         self._save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), f"{self.path}/{name}")

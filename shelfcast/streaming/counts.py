@@ -7,11 +7,9 @@ from shelfcast.functions.calendar import add_weeks, utc_date, week_monday
 from shelfcast.operators import deliveries
 from shelfcast.operators.frames import stack
 from shelfcast.operators.planning import next_forecast
-from shelfcast.operators.series import dense_series
 from shelfcast.operators.validation import incomplete_rows
-from shelfcast.operators.weekly import weekly_sales
+from shelfcast.plans.derived import Chain
 from shelfcast.schemas import SALES_FEED, STOCK_COUNTS
-from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Outputs, periods_of
 from shelfcast.streaming.feed import figures_table
 from shelfcast.streaming.job import StreamJob
@@ -24,8 +22,8 @@ class CountOrders(StreamJob):
 
     streams = (STOCK_COUNTS,)
 
-    def __init__(self, inputs: Inputs, outputs: Outputs):
-        super().__init__(inputs, outputs)
+    def __init__(self, chain: Chain, outputs: Outputs):
+        super().__init__(chain, outputs)
         self.orders = outputs.table(
             "count_orders",
             f"{_COUNT_KEYS}, week date, on_hand int, forecast double, pack_size int, order_units bigint",
@@ -34,11 +32,11 @@ class CountOrders(StreamJob):
         self.quarantine = outputs.table("incomplete_counts")
         self.forecasts = outputs.table("forecasts", "store_id bigint, sku_id bigint, forecast double")
         if not self.forecasts.exists():
-            self.forecasts.overwrite(next_forecast(dense_series(weekly_sales(inputs.daily))))
+            self.forecasts.overwrite(next_forecast(chain.series))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.quarantine.append(incomplete_rows(batch, *deliveries.COUNT_FIELDS), label)
-        orders = deliveries.count_orders(batch.distinct(), self.forecasts.read(), self.inputs.skus)
+        orders = deliveries.count_orders(batch.distinct(), self.forecasts.read(), self.chain.skus)
         self.orders.append_new(orders, "count_id")
 
     def result(self) -> DataFrame:
@@ -54,8 +52,8 @@ class CountSellThrough(StreamJob):
 
     streams = (STOCK_COUNTS, SALES_FEED)
 
-    def __init__(self, inputs: Inputs, outputs: Outputs):
-        super().__init__(inputs, outputs)
+    def __init__(self, chain: Chain, outputs: Outputs):
+        super().__init__(chain, outputs)
         self.figures = figures_table(outputs)
         self.counts = outputs.table("shelf_counts", STOCK_COUNTS.schema, period=week_monday(utc_date("counted_at")))
         self.matches = outputs.table(

@@ -7,11 +7,11 @@ from shelfcast.functions.calendar import utc_date, utc_hour, week_monday
 from shelfcast.functions.numeric import present, total
 from shelfcast.operators.deliveries import MESSAGE_ORDER, latest_figures, usable_messages
 from shelfcast.operators.frames import lookup, stack, without
-from shelfcast.operators.outliers import attach_caps, quantile_caps
+from shelfcast.operators.outliers import quantile_caps
 from shelfcast.operators.validation import incomplete_rows
 from shelfcast.operators.weekly import weekly_sales
+from shelfcast.plans.derived import Chain
 from shelfcast.schemas import DAILY_SALES, PAIR_DAY, PAIR_WEEK, SALES_FEED, WEEKLY_SCHEMA
-from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Outputs, Table, periods_of
 from shelfcast.streaming.job import StreamJob
 
@@ -28,8 +28,8 @@ class FeedUpsert(StreamJob):
 
     streams = (SALES_FEED,)
 
-    def __init__(self, inputs: Inputs, outputs: Outputs):
-        super().__init__(inputs, outputs)
+    def __init__(self, chain: Chain, outputs: Outputs):
+        super().__init__(chain, outputs)
         week = week_monday("sale_date")
         self.seen = outputs.table("seen_messages", "message_id bigint, sale_date date", period=week)
         self.figures = outputs.table(
@@ -62,8 +62,8 @@ class FeedHealth(StreamJob):
     streams = (SALES_FEED,)
     _COUNTS = ("deliveries", "messages", "incomplete_messages", "late_messages")
 
-    def __init__(self, inputs: Inputs, outputs: Outputs):
-        super().__init__(inputs, outputs)
+    def __init__(self, chain: Chain, outputs: Outputs):
+        super().__init__(chain, outputs)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         self.hours = outputs.table("feed_hours", f"hour_start timestamp, {counts}, max_delay_days int")
         self.seen = outputs.table(
@@ -99,21 +99,23 @@ class CapAlerts(StreamJob):
 
     streams = (SALES_FEED,)
 
-    def __init__(self, inputs: Inputs, outputs: Outputs):
-        super().__init__(inputs, outputs)
+    def __init__(self, chain: Chain, outputs: Outputs):
+        super().__init__(chain, outputs)
         self.figures = figures_table(outputs)
         self.alerts = outputs.table("cap_alerts", f"{WEEKLY_SCHEMA}, cap bigint, is_open boolean", period=F.col("week"))
         self.caps = outputs.table("outlier_caps", "sku_id bigint, cap bigint")
         if not self.caps.exists():
-            self.caps.overwrite(quantile_caps(weekly_sales(inputs.daily)))
+            self.caps.overwrite(quantile_caps(chain.weekly))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         messages = usable_messages(batch)
         weeks = periods_of(messages, self.figures.period)
         weekly = weekly_sales(self.figures.merge(messages, latest_figures, label).read(weeks))
         raised = self.alerts.read(weeks).select(*PAIR_WEEK, F.lit(True).alias("raised"))
-        judged = attach_caps(lookup(weekly, raised, *PAIR_WEEK), self.caps.read())
-        alerts = judged.withColumn("is_open", F.col("weekly_units") > F.col("cap")).where(F.col("is_open") | F.col("raised"))
+        judged = lookup(lookup(weekly, raised, *PAIR_WEEK), self.caps.read(), "sku_id")
+        alerts = judged.withColumn("is_open", F.col("weekly_units") > F.col("cap")).where(
+            F.col("is_open") | F.col("raised")
+        )
         self.alerts.replace_periods(alerts, label)
 
     def result(self) -> DataFrame:

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import FORECAST_WINDOW, HORIZON
 from shelfcast.functions.arrays import last_values, moving_forecast, once
 from shelfcast.functions.calendar import add_weeks, utc_date, week_monday, weeks_from
-from shelfcast.operators.catalogs import pair_parameters
 from shelfcast.operators.deliveries import latest_figures, usable_messages
 from shelfcast.operators.frames import lookup
 from shelfcast.operators.grids import attach_weekly
 from shelfcast.operators.ledger import LEDGER_COLUMNS, ledger_rows, opening_marks, replay
-from shelfcast.operators.series import dense_series
 from shelfcast.operators.weekly import weekly_sales
+from shelfcast.plans.derived import Chain
 from shelfcast.schemas import PAIR, PAIR_WEEK, SALES_FEED
-from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Outputs, periods_of
 from shelfcast.streaming.feed import figures_table
 from shelfcast.streaming.job import StreamJob
@@ -45,8 +43,8 @@ class LiveLedger(StreamJob):
 
     streams = (SALES_FEED,)
 
-    def __init__(self, inputs: Inputs, outputs: Outputs, horizon: int = HORIZON):
-        super().__init__(inputs, outputs)
+    def __init__(self, chain: Chain, outputs: Outputs, horizon: int = HORIZON):
+        super().__init__(chain, outputs)
         self.horizon = horizon
         self.figures = figures_table(outputs)
         self.late = outputs.table("late_messages", SALES_FEED.schema)
@@ -58,8 +56,10 @@ class LiveLedger(StreamJob):
             f"store_id bigint, sku_id bigint, last_week date, pack_size int, life_weeks int, price double, cost double, {_CARRIED}",
         )
         if not self.pairs.exists():
-            pairs = pair_parameters(dense_series(weekly_sales(inputs.daily)), inputs.skus, inputs.inventory)
-            self.pairs.overwrite(pairs.withColumns({"recent": last_values("units", FORECAST_WINDOW), "marks": opening_marks()}))
+            pairs = chain.with_parameters(chain.series)
+            self.pairs.overwrite(
+                pairs.withColumns({"recent": last_values("units", FORECAST_WINDOW), "marks": opening_marks()})
+            )
 
     @cached_property
     def weeks(self) -> list[str]:
@@ -85,7 +85,9 @@ class LiveLedger(StreamJob):
         stored = self.ledger.periods()
         outdated = (due - stored) | (changed & stored)
         if outdated:
-            self.ledger.replace_periods(self._replay(sorted(week for week in due | stored if week >= min(outdated))), label)
+            self.ledger.replace_periods(
+                self._replay(sorted(week for week in due | stored if week >= min(outdated))), label
+            )
 
     def _replay(self, weeks: list[str]) -> DataFrame:
         pairs, position = self.pairs.read(), self.weeks.index(weeks[0])

@@ -29,7 +29,9 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal columns, types and rows, in any row order and up to floating-point noise."""
-    got, wanted = _in_order(actual.toArrow()), _in_order(expected if isinstance(expected, pa.Table) else expected.toArrow())
+    got, wanted = _in_order(actual.toArrow()), _in_order(
+        expected if isinstance(expected, pa.Table) else expected.toArrow()
+    )
     assert got.schema == wanted.schema, f"{got.schema}\n!=\n{wanted.schema}"
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     for field in got.schema:

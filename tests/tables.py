@@ -22,17 +22,50 @@ ARROW_TYPES = {
 AWKWARD_WEEKS = 70
 
 # Made-up place names that are hard on a CSV round trip.
-PLACE_NAMES = ["Ñorte", "ñorte", " Ñorte ", "", "  ", None, 'a "b", c|d', "two\nlines", "cr\rlf\r\n", "back\\slash", "#1", "null"]
+PLACE_NAMES = [
+    "Ñorte",
+    "ñorte",
+    " Ñorte ",
+    "",
+    "  ",
+    None,
+    'a "b", c|d',
+    "two\nlines",
+    "cr\rlf\r\n",
+    "back\\slash",
+    "#1",
+    "null",
+]
 
 # Made-up exports, corrupted on purpose.
 EXPORT_FILES = {
-    "plain.txt": ["Loc|Sku|Fecha|Uni", "1|10|2019-12-30|3", "1|10|2019-12-30|3", "", "1|10|2019-12-31|", "|||", "2|11|2020-01-06|4"],
+    "plain.txt": [
+        "Loc|Sku|Fecha|Uni",
+        "1|10|2019-12-30|3",
+        "1|10|2019-12-30|3",
+        "",
+        "1|10|2019-12-31|",
+        "|||",
+        "2|11|2020-01-06|4",
+    ],
     "resent.txt": ["Loc|Sku|Fecha|Uni", "1|10|2019-12-30|3", "1|10|2019-12-30|5", "-0|007|0001-01-01|-2147483648"],
-    "windows.txt": ["﻿Uni|Caja|Fecha|Sku|Loc\r", "2|x|2020-01-07|10|1\r", "\r", "2|x|2020-01-03|10|1\r\r", "9||2020-01-02|12|3\r"],
+    "windows.txt": [
+        "﻿Uni|Caja|Fecha|Sku|Loc\r",
+        "2|x|2020-01-07|10|1\r",
+        "\r",
+        "2|x|2020-01-03|10|1\r\r",
+        "9||2020-01-02|12|3\r",
+    ],
     "values.txt": [
         "Loc|Sku|Fecha|Uni",
-        *[f"1|10|2019-12-01|{units}" for units in ("+1", " 1", "1 ", "1.0", "1e3", "-", "٣", "2147483648", "2147483647")],
-        *[f"1|10|{day}|1" for day in ("2019-02-29", "2020-02-29", "0000-01-01", "2019-1-01", "2019-13-01", "2019-12-01T00")],
+        *[
+            f"1|10|2019-12-01|{units}"
+            for units in ("+1", " 1", "1 ", "1.0", "1e3", "-", "٣", "2147483648", "2147483647")
+        ],
+        *[
+            f"1|10|{day}|1"
+            for day in ("2019-02-29", "2020-02-29", "0000-01-01", "2019-1-01", "2019-13-01", "2019-12-01T00")
+        ],
         "9223372036854775808|10|2019-12-01|1",
         "9223372036854775807|10|2019-12-01|1",
         "Loc|Sku|Fecha|Uni",
@@ -116,17 +149,28 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         (99, 5.0, 3.0, 7, 1),
         (None, 6.0, 2.0, 21, 2),
     ]
-    places = [(store, rng.choice(PLACE_NAMES), rng.choice(PLACE_NAMES)) for store in [-4, 0, 1, 1, 2, 2, 2**40, 77, None, None]]
-    stock = [(rng.choice([*stores, 77]), rng.choice([*skus, 99]), rng.choice([None, -5, 0, 3, 17, 400])) for _ in range(110)]
+    places = [
+        (store, rng.choice(PLACE_NAMES), rng.choice(PLACE_NAMES))
+        for store in [-4, 0, 1, 1, 2, 2, 2**40, 77, None, None]
+    ]
+    stock = [
+        (rng.choice([*stores, 77]), rng.choice([*skus, 99]), rng.choice([None, -5, 0, 3, 17, 400])) for _ in range(110)
+    ]
 
     after = monday(AWKWARD_WEEKS)
     feed = []
     for message_id in rng.sample(range(10_000), 2500):
         day = after + timedelta(rng.randrange(-20, 90))
         received_at = instant(day, rng.choice([20, 23.9, 30, 30, 47.9, 48, 24 * (7 - day.weekday()) + 12, 700]))
-        feed.append((message_id, received_at, *blanked(rng.choice([*stores, 88]), rng.choice(skus), day, rng.randrange(-2, 30))))
+        feed.append(
+            (message_id, received_at, *blanked(rng.choice([*stores, 88]), rng.choice(skus), day, rng.randrange(-2, 30)))
+        )
     counts = [
-        (count_id, instant(after, 12 * rng.randrange(170) + rng.choice([0, 11])), *blanked(rng.choice(stores), rng.choice(skus), rng.randrange(-3, 30)))
+        (
+            count_id,
+            instant(after, 12 * rng.randrange(170) + rng.choice([0, 11])),
+            *blanked(rng.choice(stores), rng.choice(skus), rng.randrange(-3, 30)),
+        )
         for count_id in rng.sample(range(10_000), 500)
     ]
 
@@ -138,7 +182,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "sku_catalog": sheet(products),
         "store_catalog": sheet(places),
         "opening_inventory": sheet(stock),
-        "sales_text": [(name, 5 + 2 * number, line) for name, lines in EXPORT_FILES.items() for number, line in enumerate(lines)][::-1],
+        "sales_text": [
+            (name, 5 + 2 * number, line) for name, lines in EXPORT_FILES.items() for number, line in enumerate(lines)
+        ][::-1],
         "sales_feed": repeated(feed),
         "stock_counts": repeated(counts),
     }

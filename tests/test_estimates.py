@@ -66,7 +66,8 @@ def test_store_reach(spark, data_dir):
     )
     sql = f"""
         SELECT DISTINCT sku_id, week, sum(sales) OVER (PARTITION BY sku_id, week) AS sales_rows, {reach}
-        FROM (SELECT store_id, sku_id, {MONDAY} AS week, count(*) AS sales FROM daily_sales WHERE {KEYED} AND units > 0 GROUP BY ALL)"""
+        FROM (SELECT store_id, sku_id, {MONDAY} AS week, count(*) AS sales FROM daily_sales WHERE {KEYED} AND units > 0
+            GROUP BY ALL)"""
     exact = {(row["sku_id"], row["week"]): row for row in run_sql(sql, data_dir).to_pylist()}
     estimates = records(profiling.approx_store_reach(spark, data_dir))
     assert len(estimates) == len(exact)

@@ -16,15 +16,22 @@ def test_baseline_counts_recorded_weeks_and_the_calendar_forecast_counts_all(spa
 def test_a_constant_series_forecasts_and_fits_its_constant(spark, tmp_path):
     folder = write_tables(tmp_path, daily_sales=weekly_rows([7] * 60))
     assert values(forecasting.damped_trend_forecast(spark, folder), "forecast") == [7] * 12
-    assert values(forecasting.best_window_per_pair(spark, folder), "window_weeks", "mae", "next_forecast") == [(2, 0, 7)]
+    assert values(
+        forecasting.best_window_per_pair(spark, folder), "window_weeks", "mae", "next_forecast"
+    ) == [(2, 0, 7)]
     assert values(forecasting.pair_trend_season_fit(spark, folder), *FIT_COLUMNS) == [(pytest.approx(7), 0, 0, 0, 0)]
 
 
 def test_a_measure_exactly_on_its_limit_is_not_below_it(spark, tmp_path):
     on_interval_limit = weekly_rows([5] * 25 + [0] * 8, sku_id=1)
     on_variation_limit = weekly_rows([None] * 31 + [3, 17], sku_id=2)
-    classes = forecasting.demand_pattern_classes(spark, write_tables(tmp_path, daily_sales=on_interval_limit + on_variation_limit))
-    assert values(classes, "sku_id", "mean_interval", "size_cv2", "pattern") == [(1, 1.32, 0, "intermittent"), (2, 1, 0.49, "erratic")]
+    classes = forecasting.demand_pattern_classes(
+        spark, write_tables(tmp_path, daily_sales=on_interval_limit + on_variation_limit)
+    )
+    assert values(classes, "sku_id", "mean_interval", "size_cv2", "pattern") == [
+        (1, 1.32, 0, "intermittent"),
+        (2, 1, 0.49, "erratic"),
+    ]
 
 
 def test_trend_and_season_are_the_least_squares_fit(spark, data_dir):

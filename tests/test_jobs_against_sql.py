@@ -17,7 +17,11 @@ WITHOUT_SQL = {
     "safety_stock_for_fill_rate",
     "tuned_smoothing",
 }
-JOBS = {name: job for name, job in batch_jobs().items() if name not in WITHOUT_SQL and not job.__module__.endswith("learning")}
+JOBS = {
+    name: job
+    for name, job in batch_jobs().items()
+    if name not in WITHOUT_SQL and not job.__module__.endswith("learning")
+}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -11,7 +11,7 @@ from shelfcast.operators.service_level import safety_stock_for_fill_rate
 from shelfcast.plans import backtests
 from tests.brute_force import Shelf, grid_of
 from tests.compare import by_week, records, values
-from tests.tables import monday, weekly_rows, write_tables
+from tests.tables import weekly_rows, write_tables
 
 MOVEMENTS = ("order_units", "sold_units", "waste_units", "closing_units")
 TWO_WEEK_LIFE = Shelf([5, 5, 5, 7.25, 9, 1], [3, 2, 8, 4, 9, 0], pack_size=6, life_weeks=2, opening_units=10)
@@ -34,9 +34,19 @@ def shelves(draw):
     [
         (
             TWO_WEEK_LIFE,
-            [(0, 3, 0, 7, 12), (0, 2, 5, 0, -22), (6, 6, 0, 0, 24), (12, 4, 0, 8, 16), (6, 9, 0, 5, 36), (0, 0, 5, 0, -30)],
+            [
+                (0, 3, 0, 7, 12),
+                (0, 2, 5, 0, -22),
+                (6, 6, 0, 0, 24),
+                (12, 4, 0, 8, 16),
+                (6, 9, 0, 5, 36),
+                (0, 0, 5, 0, -30),
+            ],
+        ),
+        (
+            Shelf([5, 1, 4], [2, 0, 9], pack_size=4, opening_units=3),
+            [(4, 2, 5, 0, -22), (4, 0, 4, 0, -24), (4, 4, 0, 0, 16)],
         ),
-        (Shelf([5, 1, 4], [2, 0, 9], pack_size=4, opening_units=3), [(4, 2, 5, 0, -22), (4, 0, 4, 0, -24), (4, 4, 0, 0, 16)]),
         (
             Shelf([6, 10, 3, 3], [1, 2, 1, 4], pack_size=5, life_weeks=3, opening_units=4),
             [(5, 1, 0, 8, 4), (5, 2, 0, 11, 8), (0, 1, 5, 5, -26), (0, 4, 1, 0, 10)],
@@ -64,7 +74,9 @@ def test_ledger_and_lots_agree_with_tracking_every_unit(spark, cases):
         assert [row[2:] for row in ledger if row[0] == number] == weeks
         ordered, sold, waste, _ = map(sum, zip(*weeks, strict=True))
         own = [lot for lot in lots if lot["store_id"] == number]
-        totals = [sum(lot[name] for lot in own) for name in ("received_units", "sold_units", "waste_units", "left_units")]
+        totals = [
+            sum(lot[name] for lot in own) for name in ("received_units", "sold_units", "waste_units", "left_units")
+        ]
         assert totals == [shelf.opening_units + ordered, sold, waste, weeks[-1][-1]]
 
 
@@ -82,7 +94,9 @@ def test_hindsight_finds_the_best_of_all_order_sequences(spark):
         )
         for _ in range(300)
     ]
-    cases += [Shelf([3] * 7, [rng.randint(0, 4) for _ in range(7)], pack_size=6, life_weeks=life) for life in (2, 2, 3, 3, 4)]
+    cases += [
+        Shelf([3] * 7, [rng.randint(0, 4) for _ in range(7)], pack_size=6, life_weeks=life) for life in (2, 2, 3, 3, 4)
+    ]
     found = values(hindsight_best_profit(grid_of(spark, cases)), "store_id", "baseline_profit", "best_profit")
     assert found == [(number, shelf.profit(), shelf.best_profit()) for number, shelf in enumerate(cases)]
 
@@ -102,13 +116,21 @@ def test_safety_units_suffice_and_one_fewer_does_not(spark):
     rng = random.Random(2)
     scales = [0, 1, 3, 9, 20, 50, 200, 12_000]
     cases = [
-        Shelf([rng.randint(1, 4) for _ in range(6)], [rng.randint(-1, scale) for _ in range(6)], rng.choice([-2, 1, 6]), rng.randint(1, 3))
+        Shelf(
+            [rng.randint(1, 4) for _ in range(6)],
+            [rng.randint(-1, scale) for _ in range(6)],
+            rng.choice([-2, 1, 6]),
+            rng.randint(1, 3),
+        )
         for _ in range(3)
         for scale in scales
     ]
 
     def sold(sku_id, safety_units):
-        shifted = [replace(shelf, forecasts=[units + safety_units - 1 for units in shelf.forecasts]) for shelf in cases[sku_id :: len(scales)]]
+        shifted = [
+            replace(shelf, forecasts=[units + safety_units - 1 for units in shelf.forecasts])
+            for shelf in cases[sku_id :: len(scales)]
+        ]
         return sum(week[1] for shelf in shifted for week in shelf.weeks())
 
     found = records(safety_stock_for_fill_rate(grid_of(spark, cases, products=len(scales))))

@@ -20,7 +20,9 @@ def message(message_id: int, day: date, units: int | None, hours: int = 30, stor
 
 def test_upsert_survives_a_stop_a_repeat_and_an_older_message(spark, tmp_path):
     feed = [message(1, monday(1), 60, hours=50), message(2, monday(9), None), message(3, monday(1), 4, store_id=None)]
-    folder, out = write_tables(tmp_path / "in", daily_sales=[*HISTORY, (1, None, monday(0), 9)], sales_feed=feed), tmp_path / "out"
+    folder, out = write_tables(
+        tmp_path / "in", daily_sales=[*HISTORY, (1, None, monday(0), 9)], sales_feed=feed
+    ), tmp_path / "out"
     with stop_while_writing("keyless_messages"), pytest.raises(Stopped):
         maintenance.upsert_daily_sales(spark, folder, out)
     with stop_while_writing("sales_history"), pytest.raises(Stopped):
@@ -31,7 +33,9 @@ def test_upsert_survives_a_stop_a_repeat_and_an_older_message(spark, tmp_path):
     older = write_tables(tmp_path / "older", sales_feed=[message(9, monday(1), 1)])
     for delivery in (folder, folder, older):
         assert values(maintenance.upsert_daily_sales(spark, delivery, out), "units", "origin") == merged
-    assert values(Outputs(spark, out).table("keyless_messages").read(), "message_id", "null_columns") == [(3, ["store_id"])]
+    assert values(
+        Outputs(spark, out).table("keyless_messages").read(), "message_id", "null_columns"
+    ) == [(3, ["store_id"])]
     assert values(Outputs(spark, out).table("keyless_sales").read(), "null_columns") == [["sku_id"]]
 
 
@@ -42,7 +46,9 @@ def test_refresh_rewrites_only_touched_weeks_and_remembers_earlier_corrections(s
     assert [path.name for path in out.glob("weekly_totals/*.replace/period=*")] == [f"period={monday(1)}"]
     assert maintenance.refresh_weekly_sales(spark, first, out).isEmpty()
 
-    second = write_tables(tmp_path / "second", daily_sales=HISTORY, sales_feed=[message(2, monday(1) + timedelta(3), 2)])
+    second = write_tables(
+        tmp_path / "second", daily_sales=HISTORY, sales_feed=[message(2, monday(1) + timedelta(3), 2)]
+    )
     assert values(maintenance.refresh_weekly_sales(spark, second, out), "old_units", "new_units") == [(60, 62)]
     assert by_week(Outputs(spark, out).table("weekly_totals").read(), "weekly_units") == [5, 62, 7]
 
@@ -51,7 +57,9 @@ def test_backfill_counts_resent_files_and_known_days_once(spark, tmp_path):
     lines = ["Loc|Sku|Fecha|Uni", f"1|10|{monday(-1)}|3", f"1|10|{monday(0)}|99", f"1|10|{monday(0) + timedelta(1)}|2"]
     for name in ("sent", "sent", "resent"):
         text = [(name, number, line) for number, line in enumerate(lines)]
-        added = maintenance.backfill_weekly_from_text(spark, write_tables(tmp_path / name, daily_sales=HISTORY, sales_text=text), tmp_path / "out")
+        added = maintenance.backfill_weekly_from_text(
+            spark, write_tables(tmp_path / name, daily_sales=HISTORY, sales_text=text), tmp_path / "out"
+        )
         assert values(added, "week", "added_units", "weekly_units") == [(monday(-1), 3, 3), (monday(0), 2, 7)]
     assert by_week(Outputs(spark, tmp_path / "out").table("weekly_totals").read(), "weekly_units") == [3, 7, 6, 7]
 
@@ -68,14 +76,24 @@ def test_rebuild_resumes_after_a_chunk_and_joins_the_new_year_week(spark, tmp_pa
 
 
 def test_an_older_count_never_replaces_a_newer_one(spark, tmp_path):
-    newer, older, blank = (1, instant(monday(6)), 1, 10, 8), (2, instant(monday(0)), 1, 10, 3), (3, instant(monday(9)), 1, 10, None)
+    newer, older, blank = (1, instant(monday(6)), 1, 10, 8), (2, instant(monday(0)), 1, 10, 3), (
+        3,
+        instant(monday(9)),
+        1,
+        10,
+        None,
+    )
     for number, counts in enumerate([[newer, blank], [older, blank]]):
         folder = write_tables(tmp_path / str(number), opening_inventory=[(2, 1, 10, 50)], stock_counts=counts)
-        assert values(maintenance.merge_stock_counts(spark, folder, tmp_path / "out"), "units_on_hand", "origin") == [(8, "updated")]
+        assert values(
+            maintenance.merge_stock_counts(spark, folder, tmp_path / "out"), "units_on_hand", "origin"
+        ) == [(8, "updated")]
     assert values(Outputs(spark, tmp_path / "out").table("incomplete_counts").read(), "count_id") == [3]
 
 
 def test_a_rerun_replaces_that_weeks_orders_only(spark, tmp_path):
     for number, units in enumerate([[4], [4, 4], [4, 8]]):
-        orders = planning.monday_order_plan(spark, write_tables(tmp_path / str(number), daily_sales=weekly_rows(units)), tmp_path / "out")
+        orders = planning.monday_order_plan(
+            spark, write_tables(tmp_path / str(number), daily_sales=weekly_rows(units)), tmp_path / "out"
+        )
     assert values(orders, "week", "order_units") == [(monday(1), 2), (monday(2), 4)]

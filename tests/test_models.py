@@ -7,12 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.deliveries import latest_figures
-from shelfcast.operators.grids import attach_weekly, future_grid
-from shelfcast.operators.ledger import backtest_kpis, fifo_ledger
-from shelfcast.operators.weekly import weekly_sales
 from shelfcast.plans import learning
-from shelfcast.plans.derived import Chain
 from shelfcast.plans.derived_sql import SERIES
 from shelfcast.plans.maintenance_sql import UPSERT_DAILY_SALES
 from shelfcast.plans.planning_sql import FORWARD_TEST
@@ -24,7 +19,8 @@ from tests.tables import instant, monday, weekly_rows, write_tables
 HELD_OUT_WEEKS = f"""
 WITH {SERIES}
 SELECT store_id, sku_id, week, units AS actual_units,
-       1 + sum(units) OVER (PARTITION BY store_id, sku_id ORDER BY week ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) / 4 AS baseline
+       1 + sum(units) OVER (PARTITION BY store_id, sku_id ORDER BY week ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) / 4
+       AS baseline
 FROM series QUALIFY later < 12 AND earlier + later >= 12"""
 
 PARTS = ["recent_sales_units", "season_units", "margin_units", "shelf_life_units", "pack_units"]
@@ -78,7 +74,9 @@ def test_demand_quantiles(spark, data_dir, sample_dir):
 
 def test_targets_cover_every_pair_and_are_fully_explained(spark, data_dir, tmp_path):
     targets = as_pandas(learning.learned_target_stock(spark, data_dir, tmp_path))
-    assert len(targets) == len(targets.drop_duplicates(["store_id", "sku_id", "week"])) == 12 * len(series_by_pair(data_dir))
+    assert len(targets) == len(targets.drop_duplicates(["store_id", "sku_id", "week"])) == 12 * len(
+        series_by_pair(data_dir)
+    )
     assert_usable(targets.expected_units)
     assert_usable(targets.target_units)
     explained = as_pandas(learning.explain_learned_targets(spark, data_dir, tmp_path)).merge(targets)
@@ -86,15 +84,12 @@ def test_targets_cover_every_pair_and_are_fully_explained(spark, data_dir, tmp_p
     np.testing.assert_allclose(explained[PARTS].sum(axis=1), explained.target_units, atol=1e-6)
 
 
-def test_targets_earn_more_than_the_baseline_and_are_repeatable(spark, sample_dir):
-    chain, targets = Chain(spark, sample_dir), learning.learned_target_stock(spark, sample_dir)
-    grid = (
-        chain.with_parameters(future_grid(chain.series))
-        .transform(attach_weekly, targets, forecasts="target_units")
-        .transform(attach_weekly, weekly_sales(latest_figures(chain.feed)), demands="weekly_units")
-    )
-    (profit,) = values(backtest_kpis(fifo_ledger(grid)), "profit")
-    assert profit > 1.1 * run_sql(FORWARD_TEST, sample_dir).to_pandas().query("policy == 'baseline'").profit.sum()
+def test_targets_earn_more_than_the_baseline_and_are_repeatable(spark, sample_dir, tmp_path):
+    targets = learning.learned_target_stock(spark, sample_dir, tmp_path)
+    profits = as_pandas(learning.learned_forward_test(spark, sample_dir, tmp_path)).groupby("policy").profit.sum()
+    by_rule = run_sql(FORWARD_TEST, sample_dir).to_pandas().groupby("policy").profit.sum()
+    assert profits.baseline == pytest.approx(by_rule.baseline)
+    assert profits.learned > max(1.1 * by_rule.baseline, by_rule.plan)
     assert_same_table(learning.explain_learned_targets(spark, sample_dir).drop(*PARTS), targets)
 
 
@@ -122,17 +117,21 @@ def test_targets_respond_to_margin_shelf_life_and_pack(spark, tmp_path):
 def test_cold_start(spark, data_dir, sample_dir):
     active = f"""
         WITH {SERIES}
-        SELECT store_id, sku_id, if((store_id - sku_id) % 5 = 0, 'holdout', 'training') AS pair_kind, sum(units) / 12 AS actual_rate
+        SELECT store_id, sku_id, if((store_id - sku_id) % 5 = 0, 'holdout', 'training') AS pair_kind,
+               sum(units) / 12 AS actual_rate
         FROM series WHERE later < 12 GROUP BY ALL HAVING NOT bool_and(filled)"""
     wanted = f"""
         FROM ({active}) WHERE pair_kind = 'holdout'
-        UNION ALL SELECT *, 'new', NULL FROM ({STOCK_WITHOUT_SALES}) WHERE store_id IS NOT NULL AND sku_id IS NOT NULL"""
+        UNION ALL SELECT *, 'new', NULL FROM ({STOCK_WITHOUT_SALES})
+        WHERE store_id IS NOT NULL AND sku_id IS NOT NULL"""
     result = learning.cold_start_demand(spark, data_dir)
     assert_same_table(result.drop("predicted_rate"), run_sql(wanted, data_dir))
     rows = as_pandas(result)
     assert_usable(rows.predicted_rate)
     if data_dir == sample_dir:
-        means = run_sql(active, data_dir).to_pandas().query("pair_kind == 'training'").groupby("sku_id").actual_rate.mean()
+        means = (
+            run_sql(active, data_dir).to_pandas().query("pair_kind == 'training'").groupby("sku_id").actual_rate.mean()
+        )
         naive_error = (rows.sku_id.map(means).fillna(0) - rows.actual_rate).abs().sum()
         assert (rows.predicted_rate - rows.actual_rate).abs().sum() < 0.85 * naive_error
 
@@ -157,7 +156,9 @@ def test_waste_risk_when_training_shows_no_waste(spark, tmp_path):
 
 
 def test_clusters(spark, data_dir, sample_dir):
-    sold = run_sql("FROM daily_sales WHERE store_id IS NOT NULL AND sku_id IS NOT NULL AND units > 0", data_dir).to_pandas()
+    sold = run_sql(
+        "FROM daily_sales WHERE store_id IS NOT NULL AND sku_id IS NOT NULL AND units > 0", data_dir
+    ).to_pandas()
     units = sold.astype({"units": "int64"}).pivot_table("units", "store_id", "sku_id", "sum", fill_value=0)
     rows = as_pandas(learning.store_demand_clusters(spark, data_dir)).set_index("store_id").sort_index()
     assert rows.total_units.to_dict() == units.sum(axis=1).to_dict()
@@ -171,7 +172,9 @@ def test_clusters(spark, data_dir, sample_dir):
     np.testing.assert_allclose(rows.squared_distance, distances.min(axis=1), atol=1e-12)
     if data_dir == sample_dir:
         assert rows.squared_distance.sum() < 0.8 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
-        assert values(learning.store_demand_clusters(spark, data_dir), "store_id", "cluster_id") == list(rows.cluster_id.items())
+        assert values(
+            learning.store_demand_clusters(spark, data_dir), "store_id", "cluster_id"
+        ) == list(rows.cluster_id.items())
 
 
 def test_stores_with_equal_mixes_share_a_cluster(spark, tmp_path):
@@ -199,8 +202,12 @@ def test_expected_rates_are_a_product_of_factors_that_matches_all_totals(spark,
 
 
 def test_expected_rates_settle_on_a_barely_connected_assortment(spark, tmp_path):
-    chain = [(store, sku, monday(0), 1 + (store * 7 + sku * sku) % 30) for store in range(8) for sku in (store, store + 1)]
-    rows = as_pandas(learning.store_sku_expected_rates(spark, write_tables(tmp_path, daily_sales=[*chain, (50, 50, monday(0), 3)])))
+    chain = [
+        (store, sku, monday(0), 1 + (store * 7 + sku * sku) % 30) for store in range(8) for sku in (store, store + 1)
+    ]
+    rows = as_pandas(
+        learning.store_sku_expected_rates(spark, write_tables(tmp_path, daily_sales=[*chain, (50, 50, monday(0), 3)]))
+    )
     np.testing.assert_allclose(rows.performance, 1, rtol=1e-7)
 
 
@@ -229,5 +236,7 @@ def test_hidden_demand_restores_silent_and_sold_out_days(spark, tmp_path):
 def test_hidden_demand_keeps_the_recorded_units(spark, data_dir):
     rows = learning.hidden_demand_estimate(spark, data_dir)
     recorded = f"SELECT store_id, sku_id, sum(units)::BIGINT AS units FROM ({UPSERT_DAILY_SALES}) GROUP BY ALL"
-    assert_same_table(rows.groupBy("store_id", "sku_id").agg(F.sum("recorded_units").alias("units")), run_sql(recorded, data_dir))
+    assert_same_table(
+        rows.groupBy("store_id", "sku_id").agg(F.sum("recorded_units").alias("units")), run_sql(recorded, data_dir)
+    )
     assert rows.where("hidden_units < 0 OR (hidden_units > 0 AND silent_days + empty_days = 0)").isEmpty()

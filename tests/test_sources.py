@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.plans import loading
 from shelfcast.schemas import SKU_CATALOG, STORE_CATALOG
-from shelfcast.scratch import scratch_path
+from shelfcast.scratch import checkpoint, scratch_path, scratch_scope
 from shelfcast.sources.delimited import read_sales, read_sheet
 from shelfcast.sources.exports import number_lines, scan_export_files
 from shelfcast.sources.tables import MissingTableError, Outputs, Spreadsheet, Table
@@ -34,7 +34,9 @@ def test_sales_without_a_column_are_refused(spark, tmp_path):
 
 
 # Made-up lines, corrupted on purpose.
-@pytest.mark.parametrize("line", ["1|10|2017-01-01|s/d", "1|10|2017-02-30|1", "1|10|2017|1", "1|10|2017-01-01", "1|10|2017-01-01|1.5"])
+@pytest.mark.parametrize(
+    "line", ["1|10|2017-01-01|s/d", "1|10|2017-02-30|1", "1|10|2017|1", "1|10|2017-01-01", "1|10|2017-01-01|1.5"]
+)
 def test_an_unreadable_sales_value_fails_the_read(spark, tmp_path, line):
     with pytest.raises(Exception, match="MALFORMED"):
         read_sales(spark, text_file(tmp_path, f"Loc|Sku|Fecha|Uni\n{line}\n")).collect()
@@ -42,7 +44,10 @@ def test_an_unreadable_sales_value_fails_the_read(spark, tmp_path, line):
 
 def test_a_sheet_without_row_numbers_is_numbered_in_file_order(spark, tmp_path):
     text = "﻿Sku,Precio,Costo,TiempoVida,TamañoSurtido\r\n10,2.5,1,7,6\r\n10,3,1,,6\r\n"
-    assert values(read_sheet(spark, text_file(tmp_path, text), SKU_CATALOG)) == [(2, 10, 2.5, 1, 7, 6), (3, 10, 3, 1, None, 6)]
+    assert values(read_sheet(spark, text_file(tmp_path, text), SKU_CATALOG)) == [
+        (2, 10, 2.5, 1, 7, 6),
+        (3, 10, 3, 1, None, 6),
+    ]
 
 
 def test_a_sheet_without_a_header_is_refused(spark, tmp_path):
@@ -56,7 +61,9 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, c
     text_file(tmp_path, "1\r\n2\r", "small.txt")
     scanned = scan_export_files(spark.read, str(tmp_path))
     assert scanned.select("split").distinct().count() > 5
-    assert values(number_lines(scanned), "line_no", "line") == [(number, f"{number}\r") for number in [1, 1, 2, *range(2, 2001)]]
+    assert values(number_lines(scanned), "line_no", "line") == [
+        (number, f"{number}\r") for number in [1, 1, 2, *range(2, 2001)]
+    ]
 
 
 def test_ingesting_again_adds_only_new_files(spark, tmp_path):
@@ -66,14 +73,19 @@ def test_ingesting_again_adds_only_new_files(spark, tmp_path):
     first = loading.ingest_sales_text(spark, tmp_path / "in", tmp_path / "out").count()
     text_file(landing, "Loc|Sku|Fecha|Uni\n1|10|2020-01-01|1\nbroken\n", "new.txt")
     assert loading.ingest_sales_text(spark, tmp_path / "in", tmp_path / "out").count() == first + 2
-    quarantine = Outputs(spark, tmp_path / "out").table("rejected_lines").read().where(F.col("file_name").endswith("new.txt"))
+    quarantine = (
+        Outputs(spark, tmp_path / "out").table("rejected_lines").read().where(F.col("file_name").endswith("new.txt"))
+    )
     assert values(quarantine, "line_no", "line", "reject_reason") == [(3, "broken", "field_count")]
 
 
 def test_strict_load_stores_no_row_of_a_failed_file(spark, awkward_dir, tmp_path):
     verdicts = loading.load_sales_files_strict(spark, awkward_dir, tmp_path)
     assert values(verdicts.where("loaded"), "file_name") == ["header only.txt", "plain.txt", "resent.txt"]
-    assert set(values(Outputs(spark, tmp_path).table("strict_export_sales").read(), "file_name")) == {"plain.txt", "resent.txt"}
+    assert set(values(Outputs(spark, tmp_path).table("strict_export_sales").read(), "file_name")) == {
+        "plain.txt",
+        "resent.txt",
+    }
 
 
 def test_catalog_load_keeps_the_last_row_and_quarantines_the_others(spark, awkward_dir, tmp_path):
@@ -130,6 +142,15 @@ def test_scratch_files_go_to_the_shared_folder(spark):
     assert scratch_path(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    checkpoint(spark.range(1), "outer")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch_scope(spark):
+        assert checkpoint(spark.range(3), "inner").count() == 3
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

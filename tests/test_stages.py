@@ -1,5 +1,6 @@
 """The three stages, from raw files to the stored ledger, through the command line."""
 
+import json
 import logging
 
 import pyarrow.parquet as pq
@@ -31,8 +32,13 @@ def test_run_goes_from_raw_files_to_the_ledger_and_reports(spark, folders, tmp_p
     caplog.set_level(logging.INFO, "shelfcast")
     assert main(["run", *folders]) == 0
     assert by_week(Outputs(spark, tmp_path / "out").table("ledger").read(), "profit") == [8, 4, 4, 4, 24, -18]
-    for expected in (f"last_week={monday(5)}", "p75=8", "outlier_pct=0.0", "low_pairs=0", "before=6, after=6", "profit=26.0"):
-        assert expected in caplog.text
+    reports = {
+        title: json.loads(text) for title, text in (line.split(": ", 1) for line in caplog.messages) if text[0] == "{"
+    }
+    assert reports["weekly sales"] == {"rows": 6, "weeks": 6, "first_week": str(monday(0)), "last_week": str(monday(5))}
+    assert (reports["units before capping"]["p75"], reports["outliers"]["outlier_pct"]) == (8, 0)
+    assert (reports["weekly coverage"]["low_pairs"], reports["rows"]) == (0, {"before": 6, "after": 6})
+    assert reports["backtest"]["profit"] == reports["totals"]["profit"] == 26
 
 
 def test_stages_run_alone_and_follow_a_rebuilt_upstream_table(spark, folders, tmp_path):
@@ -69,7 +75,9 @@ def test_jobs_can_be_listed_and_run_by_name(spark, folders, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "job monday_order_plan: Store next Monday's order" in capsys.readouterr().out
     assert main(["job", "baseline_forecast", *folders]) == 0
-    assert by_week(Outputs(spark, tmp_path / "out").table("reports/baseline_forecast").read(), "forecast") == [1, 1, 1, 1, 6, 8]
+    assert by_week(
+        Outputs(spark, tmp_path / "out").table("reports/baseline_forecast").read(), "forecast"
+    ) == [1, 1, 1, 1, 6, 8]
 
 
 def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, awkward_dir, tmp_path):

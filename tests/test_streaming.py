@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.cli import main
+from shelfcast.plans.derived import Chain
 from shelfcast.schemas import DAILY_SALES, SALES_FEED, STOCK_COUNTS, Layout
-from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Outputs
 from shelfcast.streaming.counts import CountOrders, CountSellThrough
 from shelfcast.streaming.feed import CapAlerts, FeedHealth, FeedUpsert
@@ -30,7 +30,7 @@ class Site:
 
     def __init__(self, spark, folder: Path, job_type: type[StreamJob], **tables):
         self.landing, self.job_type = folder / "landing", job_type
-        self.inputs, self.outputs = Inputs(spark, write_tables(folder / "in", **tables)), Outputs(spark, folder / "out")
+        self.chain, self.outputs = Chain(spark, write_tables(folder / "in", **tables)), Outputs(spark, folder / "out")
         for layout in job_type.streams:
             (self.landing / layout.name).mkdir(parents=True)
 
@@ -42,7 +42,7 @@ class Site:
         if stopping_first_at:
             with stop_while_writing(stopping_first_at), pytest.raises(StreamingQueryException, match="Stopped"):
                 self.run()
-        job = self.job_type(self.inputs, self.outputs)
+        job = self.job_type(self.chain, self.outputs)
         job.catch_up(str(self.landing))
         return job
 
@@ -62,7 +62,7 @@ def test_weekly_totals_take_rows_however_late(spark, tmp_path):
 
 def test_a_stream_runs_from_the_command_line(spark, tmp_path):
     site = Site(spark, tmp_path, WeeklySales).land(DAILY_SALES, *weekly_rows([1])).land(DAILY_SALES, *weekly_rows([2]))
-    folders = ["--input", site.inputs.folder, "--output", site.outputs.folder, "--landing", str(site.landing)]
+    folders = ["--input", site.chain.folder, "--output", site.outputs.folder, "--landing", str(site.landing)]
     assert main(["stream", "weekly_sales", *folders, "--files-per-batch", "1"]) == 0
     stored = site.outputs.table("streams/weekly_sales/weekly_tallies")
     assert (values(stored.read(), "weekly_units"), len(stored.writes())) == ([3], 2)
@@ -119,13 +119,22 @@ def test_sell_through_is_revised_by_late_and_corrected_sales(spark, tmp_path):
     site.land(SALES_FEED, message(1, 4, 50), message(2, 5, 4), message(3, 12, 50)).run()
     job = site.land(STOCK_COUNTS, (1, instant(monday(0), 5 * 24 + 23), 1, 10, 9)).run()
     assert values(job.result(), *shown) == [(1, 4, None)]
-    job = site.land(SALES_FEED, message(4, 8, 1), message(5, 8, 5, hours=40), message(6, 11, -2)).run(stopping_first_at="sell_through")
+    job = site.land(SALES_FEED, message(4, 8, 1), message(5, 8, 5, hours=40), message(6, 11, -2)).run(
+        stopping_first_at="sell_through"
+    )
     assert values(job.result(), *shown) == [(3, 7, monday(0) + timedelta(8))]
 
 
 def test_live_ledger_closes_weeks_and_carries_lots_over_restarts(spark, tmp_path):
     history = [8, 4, 12]
-    site = Site(spark, tmp_path, LiveLedger, daily_sales=weekly_rows(history), sku_catalog=CATALOG, opening_inventory=[(2, 1, 10, 20)])
+    site = Site(
+        spark,
+        tmp_path,
+        LiveLedger,
+        daily_sales=weekly_rows(history),
+        sku_catalog=CATALOG,
+        opening_inventory=[(2, 1, 10, 20)],
+    )
     just_in_time, too_late = message(2, 27, 2, hours=35.99), message(3, 27, 70, hours=36)
     assert site.land(SALES_FEED, message(1, 21, 3), just_in_time).run().result().isEmpty()
 
@@ -139,6 +148,8 @@ def test_live_ledger_closes_weeks_and_carries_lots_over_restarts(spark, tmp_path
 
     job.close_remaining_weeks()
     units = [0, *history, 5, 7, 0, 9, 0, 30, *[0] * 6]
-    shelf = Shelf([1 + sum(units[week : week + 4]) / 4 for week in range(12)], units[4:], 6, life_weeks=3, opening_units=20)
+    shelf = Shelf(
+        [1 + sum(units[week : week + 4]) / 4 for week in range(12)], units[4:], 6, life_weeks=3, opening_units=20
+    )
     ledger = values(job.result(), "week", "order_units", "sold_units", "waste_units", "closing_units")
     assert [row[1:] for row in ledger] == shelf.weeks()

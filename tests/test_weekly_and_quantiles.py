@@ -11,7 +11,7 @@ from shelfcast.operators.coverage import coverage_report, pair_coverage
 from shelfcast.operators.grids import demand_grid
 from shelfcast.operators.ledger import fifo_ledger
 from shelfcast.operators.ranking import running_totals
-from shelfcast.operators.series import capped_histories
+from shelfcast.operators.series import capped_histories, pair_histories
 from shelfcast.operators.weekly import filter_horizon, last_weeks, weekly_sales
 from shelfcast.plans import profiling as profiling_jobs
 from shelfcast.schemas import DAILY_SALES
@@ -43,7 +43,9 @@ def test_winsorize_leaves_nulls_and_rows_without_a_product(spark):
 
 def test_quartiles_are_observed_but_the_median_is_interpolated(spark):
     daily = frame(spark, DAILY_SALES, [(1, 10, monday(0), units) for units in (4, 1, None, 3, 2)])
-    assert values(quantiles.describe_column(daily, "units"), "count", "null_count", "p25", "p50", "p75") == [(4, 1, 2, 3, 3)]
+    assert values(
+        quantiles.describe_column(daily, "units"), "count", "null_count", "p25", "p50", "p75"
+    ) == [(4, 1, 2, 3, 3)]
     assert values(profiling.units_stats(daily), "median") == [2.5]
 
 
@@ -63,7 +65,10 @@ def test_horizon_skips_weeks_that_nobody_has(spark):
 
 
 def test_fill_missing_replaces_null_nan_and_infinity(spark):
-    filled = [fill_missing(F.lit(value).cast("double"), 1.0).alias(f"c{n}") for n, value in enumerate([None, math.nan, -math.inf, 0])]
+    filled = [
+        fill_missing(F.lit(value).cast("double"), 1.0).alias(f"c{n}")
+        for n, value in enumerate([None, math.nan, -math.inf, 0])
+    ]
     assert values(spark.range(1).select(*filled)) == [(1, 1, 1, 0)]
 
 
@@ -87,8 +92,10 @@ def test_running_totals_continue_across_blocks(spark, configured):
 
 def test_operators_accept_text_ids(spark):
     daily = spark.sql("FROM VALUES ('T-1', 'milk', DATE'2020-01-06', 3) AS rows(store_id, sku_id, sale_date, units)")
-    skus = spark.sql("SELECT 2 AS sheet_row, 'milk' AS sku_id, 5D AS price, 2D AS cost, 7 AS shelf_life_days, 6 AS pack_size")
+    skus = spark.sql(
+        "SELECT 2 AS sheet_row, 'milk' AS sku_id, 5D AS price, 2D AS cost, 7 AS shelf_life_days, 6 AS pack_size"
+    )
     stock = spark.sql("SELECT 2 AS sheet_row, 'T-1' AS store_id, 'milk' AS sku_id, 4 AS opening_units")
     weekly = weekly_sales(daily)
-    grid = pair_parameters(demand_grid(capped_histories(weekly), last_weeks(weekly)), skus, stock)
+    grid = pair_parameters(demand_grid(capped_histories(pair_histories(weekly)), last_weeks(weekly)), skus, stock)
     assert values(fifo_ledger(grid)) == [("T-1", "milk", monday(0), 1, 0, 3, 3, 1, 0, 7)]
