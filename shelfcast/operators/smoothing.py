@@ -19,7 +19,11 @@ SMOOTHING_WEIGHTS = tuple(step / 20 for step in range(1, 20))
 
 
 def damped_trend_forecast(
-    series: DataFrame, level_weight: float = 0.3, trend_weight: float = 0.1, damping: float = 0.9, horizon: int = HORIZON
+    series: DataFrame,
+    level_weight: float = 0.3,
+    trend_weight: float = 0.1,
+    damping: float = 0.9,
+    horizon: int = HORIZON,
 ) -> DataFrame:
     """Forecast the next ``horizon`` weeks with Holt's method and a damped trend (Gardner and McKenzie, 1985)."""
 

@@ -95,3 +95,8 @@ def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the gain of ``policy_comparison`` over all stores, with a 95 percent bootstrap interval."""
     return bootstrap.gain_interval(scenarios.policy_comparison(Chain(spark, data_dir).leak_free_grid, by="store_id"))
+
+
+def profit_levers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations: each product's changes to packs, shelf life and ordering, ranked by out-of-sample gain."""
+    return scenarios.profit_levers(Chain(spark, data_dir).leak_free_grid)

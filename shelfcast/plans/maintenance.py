@@ -11,14 +11,21 @@ from shelfcast.operators.validation import incomplete_rows
 from shelfcast.operators.weekly import add_tallies, weekly_sales, weekly_tallies
 from shelfcast.plans.loading import ExportTables
 from shelfcast.reporting import log
-from shelfcast.schemas import DAILY_SALES, PAIR, PAIR_DAY, PAIR_WEEK, SALES_FEED, WEEKLY_SCHEMA, WEEKLY_TALLY_SCHEMA
+from shelfcast.schemas import (
+    DAILY_SALES,
+    PAIR,
+    PAIR_DAY,
+    PAIR_SCHEMA,
+    PAIR_WEEK,
+    SALES_FEED,
+    WEEKLY_SCHEMA,
+    WEEKLY_TALLY_SCHEMA,
+)
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Outputs, periods_of, schema_of
 
-HISTORY_SCHEMA = (
-    "store_id bigint, sku_id bigint, sale_date date, units bigint, origin string, message_id bigint, received_at timestamp"
-)
-STOCK_SCHEMA = "store_id bigint, sku_id bigint, units_on_hand int, counted_at timestamp, origin string, count_id bigint"
+HISTORY_SCHEMA = f"{PAIR_SCHEMA}, sale_date date, units bigint, origin string, message_id bigint, received_at timestamp"
+STOCK_SCHEMA = f"{PAIR_SCHEMA}, units_on_hand int, counted_at timestamp, origin string, count_id bigint"
 
 
 def _quarantine(outputs: Outputs, name: str, rows: DataFrame, identifier: str) -> None:

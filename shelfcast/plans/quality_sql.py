@@ -106,7 +106,8 @@ CONSISTENCY_CHECKS = "UNION ALL".join(
     ]
 )
 
-_SALES = "count(*) AS sales_rows, coalesce(sum(units), 0)::BIGINT AS units, min(sale_date) AS first_date, max(sale_date) AS last_date"
+_SALES = """count(*) AS sales_rows, coalesce(sum(units), 0)::BIGINT AS units,
+       min(sale_date) AS first_date, max(sale_date) AS last_date"""
 
 UNCATALOGUED_SALES = f"""
 SELECT 'sku' AS id_kind, sku_id AS missing_id, {_SALES}

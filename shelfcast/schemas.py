@@ -84,5 +84,6 @@ STOCK_COUNTS = Layout(
 SHEETS = (SKU_CATALOG, STORE_CATALOG, OPENING_INVENTORY)
 LAYOUTS = (DAILY_SALES, *SHEETS, SALES_TEXT, SALES_FEED, STOCK_COUNTS)
 
-WEEKLY_SCHEMA = "store_id bigint, sku_id bigint, week date, weekly_units bigint"
+PAIR_SCHEMA = "store_id bigint, sku_id bigint"
+WEEKLY_SCHEMA = f"{PAIR_SCHEMA}, week date, weekly_units bigint"
 WEEKLY_TALLY_SCHEMA = f"{WEEKLY_SCHEMA}, source_rows bigint"

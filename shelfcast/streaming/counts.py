@@ -9,12 +9,12 @@ from shelfcast.operators.frames import stack
 from shelfcast.operators.planning import next_forecast
 from shelfcast.operators.validation import incomplete_rows
 from shelfcast.plans.derived import Chain
-from shelfcast.schemas import SALES_FEED, STOCK_COUNTS
+from shelfcast.schemas import PAIR_SCHEMA, SALES_FEED, STOCK_COUNTS
 from shelfcast.sources.tables import Outputs, periods_of
 from shelfcast.streaming.feed import figures_table
 from shelfcast.streaming.job import StreamJob
 
-_COUNT_KEYS = "count_id bigint, store_id bigint, sku_id bigint"
+_COUNT_KEYS = f"count_id bigint, {PAIR_SCHEMA}"
 
 
 class CountOrders(StreamJob):
@@ -30,7 +30,7 @@ class CountOrders(StreamJob):
             period=F.col("week"),
         )
         self.quarantine = outputs.table("incomplete_counts")
-        self.forecasts = outputs.table("forecasts", "store_id bigint, sku_id bigint, forecast double")
+        self.forecasts = outputs.table("forecasts", f"{PAIR_SCHEMA}, forecast double")
         if not self.forecasts.exists():
             self.forecasts.overwrite(next_forecast(chain.series))
 
@@ -58,7 +58,8 @@ class CountSellThrough(StreamJob):
         self.counts = outputs.table("shelf_counts", STOCK_COUNTS.schema, period=week_monday(utc_date("counted_at")))
         self.matches = outputs.table(
             "sell_through",
-            f"{_COUNT_KEYS}, units_on_hand int, counted_on date, reported_days int, sold_units bigint, sold_out_on date",
+            f"{_COUNT_KEYS}, units_on_hand int, counted_on date, "
+            "reported_days int, sold_units bigint, sold_out_on date",
             period=week_monday("counted_on"),
         )
 

@@ -33,7 +33,9 @@ class FeedUpsert(StreamJob):
         week = week_monday("sale_date")
         self.seen = outputs.table("seen_messages", "message_id bigint, sale_date date", period=week)
         self.figures = outputs.table(
-            "day_figures", f"{DAILY_SALES.schema}, message_id bigint, received_at timestamp, versions bigint", period=week
+            "day_figures",
+            f"{DAILY_SALES.schema}, message_id bigint, received_at timestamp, versions bigint",
+            period=week,
         )
         self.quarantine = outputs.table("keyless_messages")
 

@@ -14,7 +14,7 @@ from shelfcast.operators.grids import attach_weekly
 from shelfcast.operators.ledger import LEDGER_COLUMNS, ledger_rows, opening_marks, replay
 from shelfcast.operators.weekly import weekly_sales
 from shelfcast.plans.derived import Chain
-from shelfcast.schemas import PAIR, PAIR_WEEK, SALES_FEED
+from shelfcast.schemas import PAIR, PAIR_SCHEMA, PAIR_WEEK, SALES_FEED
 from shelfcast.sources.tables import Outputs, periods_of
 from shelfcast.streaming.feed import figures_table
 from shelfcast.streaming.job import StreamJob
@@ -49,11 +49,11 @@ class LiveLedger(StreamJob):
         self.figures = figures_table(outputs)
         self.late = outputs.table("late_messages", SALES_FEED.schema)
         self.ledger = outputs.table(
-            "live_ledger", f"store_id bigint, sku_id bigint, week date, {_MEASURES}, {_CARRIED}", period=F.col("week")
+            "live_ledger", f"{PAIR_SCHEMA}, week date, {_MEASURES}, {_CARRIED}", period=F.col("week")
         )
         self.pairs = outputs.table(
             "live_pairs",
-            f"store_id bigint, sku_id bigint, last_week date, pack_size int, life_weeks int, price double, cost double, {_CARRIED}",
+            f"{PAIR_SCHEMA}, last_week date, pack_size int, life_weeks int, price double, cost double, {_CARRIED}",
         )
         if not self.pairs.exists():
             pairs = chain.with_parameters(chain.series)

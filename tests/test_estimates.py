@@ -49,7 +49,9 @@ def test_sales_profile(spark, data_dir):
 
 
 def test_caps(spark, data_dir):
-    sql = f"WITH {WEEKLY} SELECT sku_id, list_sort(list(weekly_units)) AS units FROM weekly WHERE sku_id IS NOT NULL GROUP BY 1"
+    sql = f"""
+        WITH {WEEKLY}
+        SELECT sku_id, list_sort(list(weekly_units)) AS units FROM weekly WHERE sku_id IS NOT NULL GROUP BY sku_id"""
     exact = {row["sku_id"]: row["units"] for row in run_sql(sql, data_dir).to_pylist()}
     estimates = records(profiling.approx_sku_caps(spark, data_dir))
     assert len(estimates) == len(exact)
@@ -60,10 +62,8 @@ def test_caps(spark, data_dir):
 
 
 def test_store_reach(spark, data_dir):
-    reach = ", ".join(
-        f"count(DISTINCT store_id) OVER (PARTITION BY sku_id ORDER BY week RANGE INTERVAL {span - 1} WEEK PRECEDING) AS stores_{span}w"
-        for span in (1, 4, 12)
-    )
+    stores = "count(DISTINCT store_id) OVER (PARTITION BY sku_id ORDER BY week RANGE INTERVAL {} WEEK PRECEDING)"
+    reach = ", ".join(f"{stores.format(span - 1)} AS stores_{span}w" for span in (1, 4, 12))
     sql = f"""
         SELECT DISTINCT sku_id, week, sum(sales) OVER (PARTITION BY sku_id, week) AS sales_rows, {reach}
         FROM (SELECT store_id, sku_id, {MONDAY} AS week, count(*) AS sales FROM daily_sales WHERE {KEYED} AND units > 0
