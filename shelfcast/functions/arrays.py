@@ -32,6 +32,11 @@ def last_values(values: Column | str, count: int) -> Column:
     return F.slice(F.concat(F.array_repeat(F.lit(0.0), count), values), -count, count)
 
 
+def last_indexes(values: Column | str, count: int) -> Column:
+    """The indexes of the last ``count`` values; negative where there are fewer."""
+    return F.sequence(F.size(values) - count, F.size(values) - 1)
+
+
 def value_at(values: Column | str, index: Column) -> Column:
     """The value at ``index``; 0 where it is null or outside the array."""
     return F.zeroifnull(F.get(values, index))

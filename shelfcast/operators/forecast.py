@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FORECAST_WINDOW, HORIZON, SAFETY_UNITS
-from shelfcast.functions.arrays import moving_forecast, sums_before, value_at
+from shelfcast.functions.arrays import last_indexes, moving_forecast, sums_before, value_at
 from shelfcast.functions.calendar import add_weeks
 from shelfcast.functions.numeric import non_negative, percent
 from shelfcast.operators.frames import aggregate_variants
@@ -53,8 +53,8 @@ def forecast_errors(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(*error_measures(error), wape.alias("wape_pct"))
 
 
-def _last_indexes(series: DataFrame, horizon: int) -> DataFrame:
-    return series.withColumn("index", F.explode(F.sequence(F.size("units") - horizon, F.size("units") - 1)))
+def _scored_weeks(series: DataFrame, horizon: int) -> DataFrame:
+    return series.withColumn("index", F.explode(last_indexes("units", horizon)))
 
 
 def forecast_sensitivity(
@@ -72,7 +72,7 @@ def forecast_sensitivity(
         F.struct(F.lit(window).alias("window_weeks"), (sold / window - value_at(units, index)).alias("miss"))
         for window, sold in sums_before(units, index, windows).items()
     ]
-    scored = _last_indexes(series, horizon).where(index >= max(windows)).select(F.inline(F.array(*misses)))
+    scored = _scored_weeks(series, horizon).where(index >= max(windows)).select(F.inline(F.array(*misses)))
     errors = scored.withColumn("safety_units", F.explode(F.lit(list(safety_units))))
     variants = [{"window_weeks": window, "safety_units": added} for window in windows for added in safety_units]
     return aggregate_variants(errors, variants, *error_measures(F.col("miss") + F.col("safety_units")))
@@ -110,5 +110,5 @@ def best_window_per_pair(
         )
         for window, sold in sums_before(units, index, windows).items()
     ]
-    best = _last_indexes(series, horizon).groupBy(*PAIR).agg(F.array_min(F.array(*scores)).alias("best"))
+    best = _scored_weeks(series, horizon).groupBy(*PAIR).agg(F.array_min(F.array(*scores)).alias("best"))
     return best.select(*PAIR, "best.window_weeks", "best.mae", "best.next_forecast")

@@ -10,18 +10,21 @@ from shelfcast.functions.numeric import present
 from shelfcast.scratch import checkpoint
 
 
-def lookup(rows: DataFrame, table: DataFrame, *key: str, match_nulls: bool = False) -> DataFrame:
-    """Left-join the columns of ``table``, which must have at most one row per key.
+def _join_on(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A join that survives a hot key in ``rows``.
 
     There is no broadcast hint: Spark broadcasts the table when its size is under the session's
     threshold. Beyond that, the null-safe condition gives the join shuffles of its own on both
-    sides, which is what adaptive execution needs in order to split a hot key.
+    sides, which is what adaptive execution needs in order to split a skewed partition.
     """
-    if not match_nulls:
-        table = table.where(present(*key))
-    aliases = {name: f"lookup_{name}" for name in key}
+    aliases = {name: f"joined_{name}" for name in key}
     matches = [F.equal_null(name, alias) for name, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def lookup(rows: DataFrame, table: DataFrame, *key: str, match_nulls: bool = False) -> DataFrame:
+    """Left-join the columns of ``table``, which must have at most one row per key."""
+    return _join_on(rows, table if match_nulls else table.where(present(*key)), key, "left")
 
 
 def lookup_summary(rows: DataFrame, summary: DataFrame, *key: str) -> DataFrame:
@@ -34,9 +37,8 @@ def lookup_summary(rows: DataFrame, summary: DataFrame, *key: str) -> DataFrame:
 
 
 def without(rows: DataFrame, known: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key is not in ``known``: an anti-join that copes with hot keys as ``lookup`` does."""
-    marked = known.select(*key).distinct().withColumn("known", F.lit(True))
-    return lookup(rows, marked, *key).where(F.isnull("known")).drop("known")
+    """The rows whose key is not in ``known``, which should have at most one row per key."""
+    return _join_on(rows, known.select(*key), key, "left_anti")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

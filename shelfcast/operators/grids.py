@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import CAP_QUANTILE, FORECAST_WINDOW, HORIZON, SAFETY_UNITS
-from shelfcast.functions.arrays import mean_before, moving_forecast, once, value_at
+from shelfcast.functions.arrays import last_indexes, mean_before, moving_forecast, once, value_at
 from shelfcast.functions.calendar import add_weeks, week_monday, weeks_from
 from shelfcast.functions.numeric import non_negative, present, total
 from shelfcast.operators.catalogs import product_parameters
@@ -58,9 +58,8 @@ def leak_free_grid(histories: DataFrame, horizon: int = HORIZON, cap_quantile: f
     before_replay = F.col("week") < first_replay_week(histories, horizon)
     caps = quantile_caps(history_rows(histories).where(present(*PAIR) & before_replay), cap_quantile)
     series = dense_series(histories, caps).where(F.size("units") > horizon)
-    placed = series.withColumn("weeks", once(weeks_from(add_weeks("last_week", 1 - horizon), horizon))).withColumn(
-        "positions", F.sequence(F.size("units") - horizon, F.size("units") - 1)
-    )
+    weeks = weeks_from(add_weeks("last_week", 1 - horizon), horizon)
+    placed = series.withColumn("weeks", once(weeks)).withColumn("positions", last_indexes("units", horizon))
     grid = _fill_positions(placed, "recorded", lambda index: mean_before(F.col("units"), index) + SAFETY_UNITS)
     return grid.drop("recorded", "first_week", "last_week")
 
@@ -112,14 +111,20 @@ def shift_forecasts(grid: DataFrame, units: Column) -> DataFrame:
     return grid.withColumn("forecasts", once(F.transform("forecasts", lambda forecast: forecast + units)))
 
 
+def for_each_scenario(grid: DataFrame, name: str, scenarios: dict[str | int, dict[str, Column]]) -> DataFrame:
+    """Repeat the grid once per scenario, whose key goes in a new column ``name``.
+
+    A scenario maps grid columns to the values that they take in it; the others stay as they are.
+    """
+    changed = sorted({column for changes in scenarios.values() for column in changes})
+    variants = [
+        F.struct(F.lit(key).alias(name), *[changes.get(column, F.col(column)).alias(column) for column in changed])
+        for key, changes in scenarios.items()
+    ]
+    return grid.select(*[column for column in grid.columns if column not in changed], F.inline(F.array(*variants)))
+
+
 def for_each_policy(grid: DataFrame, **forecasts: Column) -> DataFrame:
     """Repeat the grid once per named ``policy``, each with its own array of forecasts."""
-    policies = [
-        F.struct(F.lit(name).alias("policy"), values.cast("array<double>").alias("policy_forecasts"))
-        for name, values in forecasts.items()
-    ]
-    return (
-        grid.select("*", F.inline(F.array(*policies)))
-        .drop("forecasts")
-        .withColumnRenamed("policy_forecasts", "forecasts")
-    )
+    policies = {policy: {"forecasts": values.cast("array<double>")} for policy, values in forecasts.items()}
+    return for_each_scenario(grid, "policy", policies)

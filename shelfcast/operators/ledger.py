@@ -103,6 +103,12 @@ def ledger_rows(replayed: DataFrame) -> DataFrame:
     )
 
 
+def carried_marks() -> Column:
+    """The marks with which a replay continues after one of the ``ledger_rows``: those of a shelf life."""
+    count = F.least(F.col("mark_index") + 1, "life_weeks")
+    return F.slice("marks", F.col("mark_index") + 2 - count, count)
+
+
 def fifo_ledger(grid: DataFrame, *carried: str) -> DataFrame:
     """The ledger: ``LEDGER_COLUMNS`` per pair and week, and any further columns named in ``carried``."""
     return ledger_rows(replay(grid)).select(*LEDGER_COLUMNS, *carried)

@@ -12,7 +12,7 @@ from shelfcast.defaults import SAFETY_UNITS
 from shelfcast.functions.arrays import moving_forecast, value_at
 from shelfcast.functions.numeric import clamp, round_to_cents, total
 from shelfcast.operators.frames import aggregate_variants, for_each_variant, lookup, stack
-from shelfcast.operators.grids import demand_grid, for_each_policy, shift_forecasts
+from shelfcast.operators.grids import demand_grid, for_each_policy, for_each_scenario, shift_forecasts
 from shelfcast.operators.ledger import backtest_kpis, fifo_ledger, kpis
 from shelfcast.operators.outliers import product_statistics
 from shelfcast.operators.quantiles import quantile, total_above
@@ -26,13 +26,11 @@ def policy_sensitivity(
     """Totals of a baseline grid for every forecast window and number of safety units."""
 
     def means(window: int) -> Column:
-        forecasts = F.transform("positions", lambda index: moving_forecast(F.col("units"), index, window, 0.0))
-        return F.struct(F.lit(window).alias("window_weeks"), forecasts.alias("forecasts"))
+        return F.transform("positions", lambda index: moving_forecast(F.col("units"), index, window, 0.0))
 
-    by_window = grid.drop("forecasts").select("*", F.inline(F.array(*map(means, windows))))
-    grid = shift_forecasts(
-        by_window.withColumn("safety_units", F.explode(F.lit(list(safety_units)))), F.col("safety_units")
-    )
+    by_window = for_each_scenario(grid, "window_weeks", {window: {"forecasts": means(window)} for window in windows})
+    by_both = by_window.withColumn("safety_units", F.explode(F.lit(list(safety_units))))
+    grid = shift_forecasts(by_both, F.col("safety_units"))
     variants = [{"window_weeks": window, "safety_units": added} for window in windows for added in safety_units]
     return aggregate_variants(fifo_ledger(grid, "window_weeks", "safety_units"), variants, *kpis())
 
@@ -59,21 +57,8 @@ def cap_sensitivity(
 
 
 def what_if(grid: DataFrame, scenarios: dict[str, dict[str, Column]]) -> DataFrame:
-    """Each product's totals per ``scenario``, and its gain over the unchanged grid, which is 'current'.
-
-    A scenario maps grid columns to the values that they take in it.
-    """
-    types = dict(grid.dtypes)
-    changed = sorted({column for changes in scenarios.values() for column in changes})
-    variants = [
-        F.struct(
-            F.lit(name).alias("scenario"),
-            *[changes.get(column, F.col(column)).cast(types[column]).alias(f"new_{column}") for column in changed],
-        )
-        for name, changes in {"current": {}, **scenarios}.items()
-    ]
-    repeated = grid.select("*", F.inline(F.array(*variants)))
-    ledger = fifo_ledger(repeated.withColumns({column: F.col(f"new_{column}") for column in changed}), "scenario")
+    """Each product's totals in each scenario of ``for_each_scenario``, and its gain over the 'current' grid."""
+    ledger = fifo_ledger(for_each_scenario(grid, "scenario", {"current": {}, **scenarios}), "scenario")
     current = F.max(F.when(F.col("scenario") == "current", F.col("profit"))).over(Window.partitionBy("sku_id"))
     totals = backtest_kpis(ledger, "scenario", "sku_id")
     return totals.withColumn("profit_gain", round_to_cents(F.col("profit") - current))

@@ -50,13 +50,13 @@ def weekly_sales(daily: DataFrame, label: str = "monday") -> DataFrame:
     return block_rows(week_blocks(label_weeks(daily, label)))
 
 
-def weekly_tallies(daily: DataFrame) -> DataFrame:
-    """The weekly table with the number of ``source_rows`` behind each total."""
-    return add_tallies(label_weeks(daily).withColumn("source_rows", F.lit(1)))
+def row_tallies(daily: DataFrame) -> DataFrame:
+    """Each daily row as a tally: its week's units, and ``source_rows`` of 1."""
+    return label_weeks(daily).withColumn("source_rows", F.lit(1))
 
 
 def add_tallies(tallies: DataFrame) -> DataFrame:
-    """Combine the ``weekly_tallies`` of several parts of the sales into those of the whole."""
+    """One tally per store, product and week. Tallies of parts of the sales add up to those of the whole."""
     return tallies.groupBy(*PAIR_WEEK).agg(*[F.sum(name).alias(name) for name in ("weekly_units", "source_rows")])
 
 

@@ -8,7 +8,7 @@ from shelfcast.functions.numeric import present, total
 from shelfcast.operators import deliveries
 from shelfcast.operators.frames import lookup, stack, without
 from shelfcast.operators.validation import incomplete_rows
-from shelfcast.operators.weekly import add_tallies, weekly_sales, weekly_tallies
+from shelfcast.operators.weekly import add_tallies, row_tallies, weekly_sales
 from shelfcast.plans.loading import ExportTables
 from shelfcast.reporting import log
 from shelfcast.schemas import (
@@ -131,7 +131,7 @@ class ChunkedRebuild:
             rows = self.daily.where(
                 F.when(start.isNull(), day.isNull()).otherwise((day >= start) & (day < F.add_months(start, 12)))
             )
-            self.chunks.append(weekly_tallies(rows), label=year)
+            self.chunks.append(add_tallies(row_tallies(rows)), label=year)
             log.info("chunk %s: stored", year)
 
     def finish(self) -> DataFrame:

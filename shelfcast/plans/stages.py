@@ -30,12 +30,18 @@ STAGE_TABLES = {"prepare": "weekly_sales", "clean": "clean_sales", "backtest": "
 
 @dataclass(frozen=True)
 class Settings:
+    """The parameters of a run; ``defaults`` explains them."""
+
     week_label: str = "monday"
     cap_quantile: float = defaults.CAP_QUANTILE
     window: int = defaults.FORECAST_WINDOW
     safety_units: float = defaults.SAFETY_UNITS
     horizon: int = defaults.HORIZON
 
+    def __post_init__(self) -> None:
+        if min(self.window, self.horizon) < 1 or not 0 <= self.cap_quantile <= 1:
+            raise ValueError(f"The window and horizon must be positive and the quantile between 0 and 1: {self}")
+
 
 def _row_count(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count("*").alias(name))

@@ -10,6 +10,7 @@ to a new numbered subfolder instead, and counts once Spark has put its ``_SUCCES
 Nothing is ever deleted; ``Table.obsolete_folders`` lists what may be. A table takes one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
@@ -59,10 +60,14 @@ class Table:
     schema: str | None = None
     period: Column | None = None
     _contents: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
+    _written_schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False)
+
+    def _attempts(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, self.path) if re.match(r"\d+\.", name)]
 
     def writes(self) -> list[str]:
         """The names of the finished writes, oldest first."""
-        names = files.list_names(self.spark, self.path)
+        names = self._attempts()
         for name in set(names) - set(self._contents):
             entries = files.list_names(self.spark, f"{self.path}/{name}")
             if "_SUCCESS" in entries:
@@ -108,7 +113,8 @@ class Table:
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         folders = self.folders(periods)
         if folders:
-            return self._load(self.spark.read.schema(self.schema) if self.schema else self.spark.read, folders)
+            schema = self.schema or self._written_schemas.get(folders[0])
+            return self._load(self.spark.read.schema(schema) if schema else self.spark.read, folders)
         if self.schema:
             return self.spark.range(0).select().to(StructType.fromDDL(self.schema)).limit(0)
         raise MissingTableError(f"{self.path} holds no finished table.")
@@ -125,7 +131,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, *key: str) -> "Table":
         """Append the rows whose key is not stored yet. Rows with equal keys must share a period."""
-        return self.append(without(rows, self.read_around(rows), *key))
+        return self.append(without(rows, self.read_around(rows).select(*key).distinct(), *key))
 
     def replace_periods(self, rows: DataFrame, label: str | None = None) -> "Table":
         """Replace the periods that ``rows`` fall in and keep the others."""
@@ -151,9 +157,10 @@ class Table:
                 .hint("rebalance", "period")
                 .write.partitionBy("period")
             )
-        number = 1 + max((int(name.split(".")[0]) for name in files.list_names(self.spark, self.path)), default=0)
-        name = ".".join(filter(None, [f"{number:08d}", mode, label]))
-        self._save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), f"{self.path}/{name}")
+        number = 1 + max((int(name.split(".")[0]) for name in self._attempts()), default=0)
+        folder = f"{self.path}/{number:08d}.{mode}" + (f".{label}" if label else "")
+        self._save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), folder)
+        self._written_schemas[folder] = rows.schema
         return self
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:

@@ -12,6 +12,7 @@ from shelfcast.operators.validation import incomplete_rows
 from shelfcast.operators.weekly import weekly_sales
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import DAILY_SALES, PAIR_DAY, PAIR_WEEK, SALES_FEED, WEEKLY_SCHEMA
+from shelfcast.scratch import checkpoint
 from shelfcast.sources.tables import Outputs, Table, periods_of
 from shelfcast.streaming.job import StreamJob
 
@@ -23,6 +24,11 @@ def figures_table(outputs: Outputs) -> Table:
     return outputs.table("feed_figures", SALES_FEED.schema, period=week_monday("sale_date"))
 
 
+def _unseen(messages: DataFrame, seen: Table) -> DataFrame:
+    """Each message once, unless an earlier batch had it. Copies are equal, so they share a period."""
+    return checkpoint(without(messages.distinct(), seen.read_around(messages), "message_id"), "unseen-messages")
+
+
 class FeedUpsert(StreamJob):
     """The latest figure per store, product and day, and in how many ``versions`` it was reported."""
 
@@ -48,8 +54,7 @@ class FeedUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.quarantine.append(incomplete_rows(batch, *PAIR_DAY), label)
-        messages = usable_messages(batch)
-        fresh = without(messages.distinct(), self.seen.read_around(messages), "message_id")
+        fresh = _unseen(usable_messages(batch), self.seen)
         # Ids are recorded last, so that a repeated batch still finds its own messages fresh.
         self.figures.merge(fresh.withColumn("versions", F.lit(1)), self._combine, label)
         self.seen.append(fresh, label)
@@ -78,7 +83,7 @@ class FeedHealth(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         hour, delay = utc_hour("received_at").alias("hour_start"), F.datediff(utc_date("received_at"), "sale_date")
-        fresh = without(batch.distinct(), self.seen.read_around(batch), "message_id")
+        fresh = _unseen(batch, self.seen)
         messages = fresh.select(
             hour,
             F.lit(1).alias("messages"),

@@ -11,7 +11,7 @@ from shelfcast.functions.calendar import add_weeks, utc_date, week_monday, weeks
 from shelfcast.operators.deliveries import latest_figures, usable_messages
 from shelfcast.operators.frames import lookup
 from shelfcast.operators.grids import attach_weekly
-from shelfcast.operators.ledger import LEDGER_COLUMNS, ledger_rows, opening_marks, replay
+from shelfcast.operators.ledger import LEDGER_COLUMNS, carried_marks, ledger_rows, opening_marks, replay
 from shelfcast.operators.weekly import weekly_sales
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import PAIR, PAIR_SCHEMA, PAIR_WEEK, SALES_FEED
@@ -104,7 +104,7 @@ class LiveLedger(StreamJob):
         return ledger_rows(replay(grid, start=F.col("marks"))).withColumns(
             {
                 "recent": F.slice("units", F.col("step") + 2, FORECAST_WINDOW),
-                "marks": F.slice("marks", 1, F.col("mark_index") + 1),
+                "marks": carried_marks(),
             }
         )
 

@@ -50,7 +50,7 @@ EXPORT_FILES = {
     ],
     "resent.txt": ["Loc|Sku|Fecha|Uni", "1|10|2019-12-30|3", "1|10|2019-12-30|5", "-0|007|0001-01-01|-2147483648"],
     "windows.txt": [
-        "﻿Uni|Caja|Fecha|Sku|Loc\r",
+        "\ufeffUni|Caja|Fecha|Sku|Loc\r",
         "2|x|2020-01-07|10|1\r",
         "\r",
         "2|x|2020-01-03|10|1\r\r",

@@ -43,7 +43,7 @@ def test_an_unreadable_sales_value_fails_the_read(spark, tmp_path, line):
 
 
 def test_a_sheet_without_row_numbers_is_numbered_in_file_order(spark, tmp_path):
-    text = "﻿Sku,Precio,Costo,TiempoVida,TamañoSurtido\r\n10,2.5,1,7,6\r\n10,3,1,,6\r\n"
+    text = "\ufeffSku,Precio,Costo,TiempoVida,TamañoSurtido\r\n10,2.5,1,7,6\r\n10,3,1,,6\r\n"
     assert values(read_sheet(spark, text_file(tmp_path, text), SKU_CATALOG)) == [
         (2, 10, 2.5, 1, 7, 6),
         (3, 10, 3, 1, None, 6),
