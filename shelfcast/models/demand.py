@@ -27,14 +27,18 @@ SEASON_FEATURES = (*[f"season_{weeks}" for weeks in LEVEL_WINDOWS], "season_peak
 # Added to both sides of a seasonal ratio, so that a product with few sales gets little season.
 SEASON_PRIOR_UNITS = 50.0
 
+# Beyond this many units a week an error counts relative to the sales, so no giant pair decides the fit.
+GIANT_UNITS = 200.0
+
+
+def _span_totals(span: tuple[Column, Column]) -> list[Column]:
+    return [F.sum(F.when(F.col("offset").between(*span), F.col(name))) for name in ("units", "series")]
+
 
 def _lift(new: tuple[Column, Column], old: tuple[Column, Column]) -> Column:
     """The relative change of a product's units per series between two spans of offsets; 0 if unknown."""
-    (new_units, new_series), (old_units, old_series) = (
-        [
-            F.sum(F.when(F.col("offset").between(*span), F.col(name))) for name in ("units", "series")
-        ] for span in (new, old)
-    )
+    new_units, new_series = _span_totals(new)
+    old_units, old_series = _span_totals(old)
     ratio = (new_units + SEASON_PRIOR_UNITS) / (old_units * new_series / old_series + SEASON_PRIOR_UNITS)
     return clamp(F.coalesce(ratio, F.lit(1.0)), 0.25, 4.0) - 1
 
@@ -70,9 +74,8 @@ def demand_features(series: DataFrame, origins: Sequence[int], leads: int = 1) -
     started = at_origin.withColumn("seen", F.col("length") + F.col("origin")).where(seen > 0)
     sums = sums_before(units, seen, (1, FORECAST_WINDOW, *LEVEL_WINDOWS))
     levels = started.withColumns({f"sum_{weeks}": sold for weeks, sold in sums.items()})
-    rows = lookup_summary(
-        levels, _product_seasons(series, origins, leads), "sku_id", "origin"
-    ).select("*", F.inline("leads"))
+    seasons = _product_seasons(series, origins, leads)
+    rows = lookup_summary(levels, seasons, "sku_id", "origin").select("*", F.inline("leads"))
 
     means = {weeks: F.col(f"sum_{weeks}") / F.least(seen, F.lit(weeks)) for weeks in (1, *LEVEL_WINDOWS)}
     selling = (means[4] > 0).cast("double")
@@ -105,6 +108,11 @@ def compare_with_baseline(rows: DataFrame, prediction: str, *by: str) -> DataFra
     return forecasts.groupBy(*by, "method").agg(*error_measures(F.col("forecast") - F.col("actual_units")))
 
 
+def _excess_size() -> Column:
+    sizes = [F.abs("mean_4"), F.abs("mean_26"), F.abs("actual_units") / 4]
+    return F.greatest(F.greatest(*sizes) / GIANT_UNITS, F.lit(1.0))
+
+
 @dataclass(frozen=True)
 class DemandModel:
     """Feature weights, and demand's variance around a forecast m: ``linear * m + quadratic * m ** 2``."""
@@ -116,18 +124,19 @@ class DemandModel:
     @classmethod
     def fit(cls, training: DataFrame) -> "DemandModel":
         features = {name: F.col(name) for name in (*SALES_FEATURES, *SEASON_FEATURES)}
-        return cls(fit_ridge(training, features, F.col("actual_units"), prior={"mean_4": 0.5, "mean_13": 0.5}))
+        prior = {"mean_4": 0.5, "mean_13": 0.5}
+        return cls(fit_ridge(training, features, F.col("actual_units"), _excess_size(), prior))
 
     def fit_variance(self, training: DataFrame) -> "DemandModel":
-        mean = self.predict()
-        # Scaling the rows keeps the best sellers from deciding the fit alone.
-        features = {"linear": mean / (1 + mean), "quadratic": mean * mean / (1 + mean)}
+        mean = F.col("mean")
         fitted = fit_ridge(
-            training, features, F.pow(F.col("actual_units") - mean, 2) / (1 + mean), prior={"linear": 1.0}
-        )
-        return replace(
-            self, variance_linear=max(fitted["linear"], 0.0), variance_quadratic=max(fitted["quadratic"], 0.0)
+            training.withColumn("mean", self.predict()),
+            features={"variance_linear": mean, "variance_quadratic": mean * mean},
+            target=F.pow(F.col("actual_units") - mean, 2),
+            scale=(1 + mean) * F.pow(_excess_size(), 2),
+            prior={"variance_linear": 1.0},
         )
+        return replace(self, **{name: max(weight, 0.0) for name, weight in fitted.items()})
 
     def contribution(self, features: Sequence[str]) -> Column:
         return weighted_sum({name: self.weights[name] for name in features})

@@ -20,14 +20,20 @@ def cross_products(rows: DataFrame, columns: Sequence[Column]) -> np.ndarray:
 
 
 def fit_ridge(
-    rows: DataFrame, features: dict[str, Column], target: Column, prior: dict[str, float], strength: float = 100.0
+    rows: DataFrame,
+    features: dict[str, Column],
+    target: Column,
+    scale: Column,
+    prior: dict[str, float],
+    strength: float = 100.0,
 ) -> dict[str, float]:
     """Weights of a linear model without intercept, pulled towards ``prior`` (0 where it is silent).
 
+    Each row's error is divided by its ``scale`` before it is squared.
     The pull matters only when there are few rows, and gives a usable model when there are none.
     Weights are rounded, so that the order in which partial sums arrive does not show in them.
     """
-    products = cross_products(rows, [*features.values(), target])
+    products = cross_products(rows, [column / scale for column in (*features.values(), target)])
     start = np.array([prior.get(name, 0.0) for name in features])
     penalized = products[:-1, :-1] + strength * np.eye(len(features))
     change = np.linalg.lstsq(penalized, products[:-1, -1] - products[:-1, :-1] @ start, rcond=None)[0]

@@ -81,22 +81,27 @@ def tuned_smoothing(series: DataFrame, weights: Sequence[float] = SMOOTHING_WEIG
 
     This takes thousands of steps per pair, which NumPy does for a whole batch of pairs at once.
     """
+    alphas, columns = np.array(weights), ["alpha", "squared_error", "next_forecast"]
 
-    @F.pandas_udf("alpha double, squared_error double, next_forecast double")
-    def tune(units: pd.Series) -> pd.DataFrame:
+    def tune_together(rows: pd.Series) -> np.ndarray:
         # Repeating a series' first week in front of it adds no error, and gives all series one length.
-        longest = units.map(len).max()
-        weeks = np.stack([np.concatenate([np.full(longest - len(row), row[0]), row]) for row in units], axis=1)
-        alphas = np.array(weights)
-        levels, errors = np.tile(weeks[0], (len(alphas), 1)), np.zeros((len(alphas), len(units)))
+        longest = max(map(len, rows))
+        weeks = np.stack([np.concatenate([np.full(longest - len(row), row[0]), row]) for row in rows], axis=1)
+        levels, errors = np.tile(weeks[0], (len(alphas), 1)), np.zeros((len(alphas), len(rows)))
         for sold in weeks:
             misses = sold - levels
             errors += misses**2
             levels += alphas[:, None] * misses
-        best = errors.argmin(axis=0), np.arange(len(units))
-        return pd.DataFrame(
-            {"alpha": alphas[best[0]], "squared_error": errors[best], "next_forecast": levels[best].clip(0)}
-        )
+        best, pairs = errors.argmin(axis=0), np.arange(len(rows))
+        return np.column_stack([alphas[best], errors[best, pairs], levels[best, pairs].clip(0)])
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in columns))
+    def tune(units: pd.Series) -> pd.DataFrame:
+        tuned = np.zeros((len(units), len(columns)))
+        # Only series of similar length go together, so that one mistyped year cannot inflate a batch.
+        for members in units.groupby(units.map(lambda row: len(row).bit_length())).indices.values():
+            tuned[members] = tune_together(units.iloc[members])
+        return pd.DataFrame(tuned, columns=columns)
 
     tuned = series.select(*PAIR, F.size("units").cast("bigint").alias("series_weeks"), tune("units").alias("best"))
     return tuned.select(*PAIR, "series_weeks", "best.*")

@@ -55,7 +55,8 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
 def read_sheet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read a sheet exported as CSV, as strictly as ``read_sales``.
 
-    A sheet without a ``sheet_row`` column must be a single file, whose rows are numbered in order.
+    Names may span lines, so each file is read by one task; a spreadsheet's row limit bounds it.
+    Several files need a ``sheet_row`` column. In a single file without one, rows are numbered in order.
     """
     sheet = _read_strictly(spark, path, layout, SHEET_READ_FORMAT)
     if "sheet_row" not in sheet.columns:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.numeric import present, total
-from shelfcast.operators.frames import lookup
+from shelfcast.operators.frames import lookup, lookup_summary
 from shelfcast.schemas import DAILY_SALES
 from shelfcast.scratch import checkpoint
 
@@ -35,7 +35,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     placed = checkpoint(scanned.withColumn("position", F.monotonically_increasing_id()), "export-lines")
     lines_through = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("split"))
     splits = placed.groupBy("file_name", "split").agg((lines_through - F.max("position")).alias("shift"))
-    numbered = lookup(placed, checkpoint(splits, "export-splits"), "file_name", "split")
+    numbered = lookup_summary(placed, splits, "file_name", "split")
     return numbered.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 
@@ -44,34 +44,30 @@ def _fields(line: Column) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its first line's number and field count, and where the required fields are.
-
-    The result is stored, so that Spark knows its size and can broadcast it instead of shuffling the lines.
-    """
+    """One row per file: its first line's number and field count, and where the required fields are."""
     names = _fields(F.regexp_replace("header", "\\A\ufeff", ""))
     required = F.lit(list(DAILY_SALES.headers))
     first = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
     )
-    headers = first.select(
+    return first.select(
         "file_name",
         "header_no",
         F.size(names).alias("field_count"),
         F.transform(required, lambda name: F.array_position(names, name).cast("int") - 1).alias("positions"),
         F.forall(required, lambda name: F.size(F.array_remove(names, name)) == F.size(names) - 1).alias("header_ok"),
     )
-    return checkpoint(headers, "export-headers")
 
 
 def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per non-empty data line: its typed values, or its raw ``line`` and a ``reject_reason``.
 
     The reason is the first that applies of 'bad_header', 'field_count' and 'bad_value'. An empty
-    field is null and acceptable.
+    field is null and acceptable. Files that ``headers`` lacks are left out. Store the headers first,
+    so that Spark knows their size and can broadcast them instead of shuffling the lines.
     """
-    data = lookup(lines.where(~F.col("line").isin("", "\r")), headers, "file_name").where(
-        F.col("line_no") > F.col("header_no")
-    )
+    filled = lines.where(~F.col("line").isin("", "\r"))
+    data = lookup(filled, headers, "file_name").where(F.col("line_no") > F.col("header_no"))
     values, unreadable = {}, F.lit(False)
     for index, column in enumerate(DAILY_SALES.headers.values()):
         text, kind = F.get("fields", F.get("positions", index)), DAILY_SALES.types[column]

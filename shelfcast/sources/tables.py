@@ -116,7 +116,7 @@ class Table:
             schema = self.schema or self._written_schemas.get(folders[0])
             return self._load(self.spark.read.schema(schema) if schema else self.spark.read, folders)
         if self.schema:
-            return self.spark.range(0).select().to(StructType.fromDDL(self.schema)).limit(0)
+            return self.spark.range(0).select().to(StructType.fromDDL(self.schema)).where(F.lit(False))
         raise MissingTableError(f"{self.path} holds no finished table.")
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -143,6 +143,10 @@ class Table:
             return self
         return self.replace_periods(combine(stack([self.read_around(changes), changes])), label)
 
+    def compact(self) -> "Table":
+        """Gather the current rows into one write, which makes all earlier folders obsolete."""
+        return self.overwrite(self.read())
+
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> "Table":
         if self.has(label):
             return self

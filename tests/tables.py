@@ -131,6 +131,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             units = [-3, -1] if sku == 20 else [-9, -1, 0, 1, 1, 2, 2, 3, 5, 8, 13]
             daily += [blanked(store, sku, day, 9999 if rng.random() < 0.002 else rng.choice(units)) for day in days]
     daily += [(None, 10, monday(AWKWARD_WEEKS + 1), 5), (5, 10, None, 7), (1, 21, monday(3), None)]
+    daily += [(2, 13, date(2002, 3, 4), 6), (2, None, date(2002, 3, 5), 1)]
     daily += [(1, 12, monday(66), 2**31 - 1)] * 2
 
     products = [

@@ -5,7 +5,9 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from shelfcast.operators.catalogs import enrich_sku
 from shelfcast.operators.weekly import label_weeks, week_blocks
 from shelfcast.plans import backtests, backtests_sql, loading, loading_sql, planning, planning_sql, profiling
 from shelfcast.plans.derived import Chain
@@ -68,3 +70,20 @@ def test_sales_are_summed_before_their_first_shuffle(plans_of):
     plan = plans_of(lambda spark, folder: week_blocks(label_weeks(Chain(spark, folder).daily)))
     assert plan.count("Exchange") == 1
     assert "partial_sum" in plan.split("Exchange")[1]
+
+
+def test_a_hot_product_is_split_when_the_catalog_is_too_large_to_broadcast(spark, awkward_dir, configured, capsys):
+    configured(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    sales = spark.range(30_000, numPartitions=8).withColumn(
+        "sku_id", F.when(F.col("id") % 9 > 0, 10).otherwise(F.col("id"))
+    )
+    enriched = enrich_sku(sales, Chain(spark, awkward_dir).skus)
+    assert len(enriched.collect()) == 30_000
+    enriched.explain()
+    assert "skew=true" in capsys.readouterr().out

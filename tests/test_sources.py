@@ -122,6 +122,8 @@ def test_table_applies_a_labelled_write_once(spark, table):
     for label in ("batch-1", "batch-1", "batch-11"):
         table.append(spark.range(1), label)
     assert table.read().count() == 2
+    assert table.compact().append(spark.range(1), "batch-1").read().count() == 2
+    assert len(table.folders()) == 1
 
 
 def test_table_ignores_an_unfinished_write(spark, table):
