@@ -20,19 +20,21 @@ MAX_STARTS = 20
 
 
 def store_mixes(daily: DataFrame) -> DataFrame:
-    """Per store: its ``total_units``, and as ``mix`` the ``share`` of each numbered ``product`` that it sold."""
+    """Per store: its ``total_units``, and as ``mix`` the ``share`` of each numbered ``product`` that it sold.
+
+    Sales are summed per pair first, so a store's mix is bounded by the assortment, not by its rows.
+    """
     sold = daily.where(present(*PAIR) & (F.col("units") > 0)).groupBy(*PAIR).agg(F.sum("units").alias("units"))
     sold = checkpoint(sold, "pair-units")
     numbers = running_totals(sold.select("sku_id").distinct(), [F.asc("sku_id")], {"number": F.lit(1)})
     items = F.struct((F.col("number") - 1).cast("int").alias("product"), "units")
     stores = lookup_summary(sold, numbers, "sku_id").groupBy("store_id")
     baskets = stores.agg(F.sum("units").alias("total_units"), F.sort_array(F.collect_list(items)).alias("items"))
-    mix = F.transform(
-        "items", lambda item: F.struct(
-            item["product"].alias("product"), (item["units"] / F.col("total_units")).alias("share")
-        )
-    )
-    return baskets.select("store_id", "total_units", mix.alias("mix"))
+
+    def share(item: Column) -> Column:
+        return F.struct(item["product"].alias("product"), (item["units"] / F.col("total_units")).alias("share"))
+
+    return baskets.select("store_id", "total_units", F.transform("items", share).alias("mix"))
 
 
 def _sparse_vector(size: int) -> Column:
@@ -85,8 +87,6 @@ def store_clusters(daily: DataFrame, clusters: int = 5, starts: int = 3, seed: i
     empty = centres.groupBy("cluster_id").agg(F.sum(F.pow("centre", 2)).alias("empty_distance"))
     correction = F.sum(F.col("share") * (F.col("share") - 2 * F.col("centre")))
     corrected = lookup(shares, centres, "cluster_id", "product").groupBy("store_id", "total_units", "cluster_id")
-    return lookup(corrected.agg(correction.alias("correction")), empty, "cluster_id").select(
-        "store_id", "total_units", "cluster_id", non_negative(
-            F.col("empty_distance") + F.col("correction")
-        ).alias("squared_distance")
-    )
+    stores = lookup(corrected.agg(correction.alias("correction")), empty, "cluster_id")
+    distance = non_negative(F.col("empty_distance") + F.col("correction"))
+    return stores.select("store_id", "total_units", "cluster_id", distance.alias("squared_distance"))

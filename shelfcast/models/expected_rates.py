@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_sum, once
+from shelfcast.functions.numeric import clamp
 from shelfcast.models.regression import cross_products
 from shelfcast.operators.frames import lookup
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import checkpoint
 
-REMEMBERED_SWEEPS = 8
+REMEMBERED_SWEEPS = 16
+
+# The furthest that mixing may move a factor's logarithm from the plain sweep's result.
+MAX_LEAP = 2.0
 
 
 def _store_factors(pairs: DataFrame, products: DataFrame) -> DataFrame:
@@ -51,9 +55,8 @@ def _product_factors(pairs: DataFrame, tolerance: float, max_sweeps: int) -> Dat
             # The last extrapolation overshot, so the earlier sweeps are no guide any more.
             remembered = 1
         weights = _mixing_weights(changes[:remembered, :remembered]).tolist()
-        products = products.withColumn(
-            "log_factor", sum(sweeps[age]["refit"] * weight for age, weight in enumerate(weights))
-        )
+        plain, mixed = sweeps[0]["refit"], sum(sweeps[age]["refit"] * weight for age, weight in enumerate(weights))
+        products = products.withColumn("log_factor", plain + clamp(mixed - plain, -MAX_LEAP, MAX_LEAP))
     raise RuntimeError(f"Store and product factors did not settle in {max_sweeps} sweeps.")
 
 

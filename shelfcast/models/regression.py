@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 def cross_products(rows: DataFrame, columns: Sequence[Column]) -> np.ndarray:
     """The symmetric matrix of the summed products of every two columns."""
     terms = rows.select(*[column.cast("double").alias(f"term_{index}") for index, column in enumerate(columns)])
-    pairs = combinations_with_replacement(terms.columns, 2)
+    sums = terms.selectExpr(*[f"sum({a} * {b})" for a, b in combinations_with_replacement(terms.columns, 2)]).first()
     matrix = np.zeros((len(columns), len(columns)))
-    matrix[np.triu_indices(len(columns))] = [
-        value or 0.0 for value in terms.selectExpr(*[f"sum({a} * {b})" for a, b in pairs]).first()
-    ]
+    matrix[np.triu_indices(len(columns))] = [value or 0.0 for value in sums]
     return matrix + np.triu(matrix, 1).T
 
 

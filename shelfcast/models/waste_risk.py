@@ -57,9 +57,8 @@ def predict_waste(examples: DataFrame, model: LogisticRegressionModel) -> DataFr
 def waste_scores(predictions: DataFrame) -> DataFrame:
     """One row: the rows, those that wasted, the Brier score and the area under the ROC curve."""
     labelled = predictions.withColumn("label", F.col("wasted").cast("double"))
-    area = None if labelled.isEmpty() else BinaryClassificationEvaluator(
-        rawPredictionCol="waste_probability"
-    ).evaluate(labelled)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="waste_probability")
+    area = None if labelled.isEmpty() else evaluator.evaluate(labelled)
     return labelled.agg(
         F.count("*").alias("rows"),
         F.count_if("wasted").alias("wasted_rows"),

@@ -89,13 +89,13 @@ def sell_through(counts: DataFrame, figures: DataFrame, span_days: int = 7) -> D
     ``counts`` and ``figures`` must be free of repeats. A count is spread over the days of its span,
     so the range match is an equi-join that finds at most one figure per row.
     """
-    stocked = counts.where(present(*PAIR) & (F.col("units_on_hand") > 0)).withColumn(
-        "counted_on", utc_date("counted_at")
-    )
-    days = stocked.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(span_days - 1))))
-    matched = lookup(
-        days.withColumn("sale_date", F.date_add("counted_on", "offset")), figures.select(*PAIR_DAY, "units"), *PAIR_DAY
+    days = (
+        counts.where(present(*PAIR) & (F.col("units_on_hand") > 0))
+        .withColumn("counted_on", utc_date("counted_at"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(span_days - 1))))
+        .withColumn("sale_date", F.date_add("counted_on", "offset"))
     )
+    matched = lookup(days, figures.select(*PAIR_DAY, "units"), *PAIR_DAY)
     running = [F.sum(F.when(F.col("offset") <= day, F.col("units"))) for day in range(span_days)]
     sold_out = [
         F.when(sold >= F.col("units_on_hand"), F.date_add("counted_on", day)) for day, sold in enumerate(running)

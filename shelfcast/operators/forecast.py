@@ -99,16 +99,14 @@ def best_window_per_pair(
     """
     units, index = F.col("units"), F.col("index")
     actual = value_at(units, index)
-    # Whole numbers are summed and divided once, so that equal errors compare equal.
-    scores = [
-        F.struct(
-            (F.sum(F.abs(sold - actual * window)) / (window * horizon)).alias("mae"),
-            F.lit(window).alias("window_weeks"),
-            non_negative(
-                F.max_by(sold + actual - value_at(units, index - window), index) / window
-            ).alias("next_forecast"),
-        )
-        for window, sold in sums_before(units, index, windows).items()
-    ]
+
+    def score(window: int, sold: Column) -> Column:
+        # Whole numbers are summed and divided once, so that equal errors compare equal.
+        mae = F.sum(F.abs(sold - actual * window)) / (window * horizon)
+        last_window = F.max_by(sold + actual - value_at(units, index - window), index)
+        forecast = non_negative(last_window / window)
+        return F.struct(mae.alias("mae"), F.lit(window).alias("window_weeks"), forecast.alias("next_forecast"))
+
+    scores = [score(window, sold) for window, sold in sums_before(units, index, windows).items()]
     best = _scored_weeks(series, horizon).groupBy(*PAIR).agg(F.array_min(F.array(*scores)).alias("best"))
     return best.select(*PAIR, "best.window_weeks", "best.mae", "best.next_forecast")

@@ -97,11 +97,10 @@ def seasonal_targets(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """
     units, a_year_ago = F.col("units"), F.size("units") - WEEKS_PER_YEAR
     series = checkpoint(series.drop("recorded"), "series")
+    planned_weeks = [total(F.get(units, a_year_ago + step)) for step in range(horizon)]
     seasons = series.groupBy("sku_id").agg(
         total(sum_before(units, a_year_ago, LEVEL_WEEKS).cast("bigint")).alias("base_units"),
-        F.array(
-            *[total(F.get(units, a_year_ago + step)) for step in range(horizon)]
-        ).cast("array<bigint>").alias("seasons"),
+        F.array(*planned_weeks).cast("array<bigint>").alias("seasons"),
     )
     recent = non_negative(array_sum(last_values(units, LEVEL_WEEKS))).cast("bigint")
     levels = lookup_summary(future_grid(series, horizon), seasons, "sku_id").withColumn("recent_units", once(recent))

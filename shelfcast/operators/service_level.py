@@ -33,9 +33,8 @@ def _trials(grid: DataFrame, target_pct: float) -> DataFrame:
 def _next_probes(trials: DataFrame) -> DataFrame:
     """Values to try for the products whose least sufficient value is not yet next to a failed one."""
     tried = trials.groupBy("sku_id").agg(
-        F.min(
-            F.when(F.col("suffices"), F.col("safety_units"))
-        ).alias("high"), F.collect_list("safety_units").alias("tried")
+        F.min(F.when(F.col("suffices"), F.col("safety_units"))).alias("high"),
+        F.collect_list("safety_units").alias("tried"),
     )
     high, low = F.col("high"), F.col("low")
     failed = F.array_max(F.filter("tried", lambda units: high.isNull() | (units < high)))

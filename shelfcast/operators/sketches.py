@@ -33,9 +33,8 @@ def approx_sales_profile(daily: DataFrame) -> DataFrame:
         _approx_distinct(store_day).alias("store_days"),
         F.percentile_approx("units", list(fractions.values()), RANK_ACCURACY).alias("quantiles"),
     )
-    return products.withColumns(
-        {name: F.get("quantiles", index) for index, name in enumerate(fractions)}
-    ).drop("quantiles")
+    named = {name: F.get("quantiles", index) for index, name in enumerate(fractions)}
+    return products.withColumns(named).drop("quantiles")
 
 
 def approx_caps(weekly: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:

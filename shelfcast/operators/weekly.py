@@ -40,9 +40,8 @@ def week_blocks(rows: DataFrame) -> DataFrame:
 def block_rows(blocks: DataFrame) -> DataFrame:
     """``week_blocks`` as one row per week with sales, in the same order and with the same columns."""
     weeks = blocks.select("*", F.posexplode("weekly_units").alias("slot", "total")).where(present("total"))
-    return weeks.withColumns(
-        {"week": add_weeks("week", F.col("slot")), "weekly_units": F.col("total")}
-    ).drop("slot", "total")
+    dated = weeks.withColumns({"week": add_weeks("week", F.col("slot")), "weekly_units": F.col("total")})
+    return dated.drop("slot", "total")
 
 
 def weekly_sales(daily: DataFrame, label: str = "monday") -> DataFrame:

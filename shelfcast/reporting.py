@@ -16,7 +16,6 @@ def report(**summaries: DataFrame) -> None:
     They are computed as one query, so their stages run side by side.
     """
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("figures")
-    for title, figures in stack(
-        rows.select(F.lit(name).alias("title"), as_json) for name, rows in summaries.items()
-    ).collect():
+    lines = stack(rows.select(F.lit(name).alias("title"), as_json) for name, rows in summaries.items())
+    for title, figures in lines.collect():
         log.info("%s: %s", title.replace("_", " "), figures)

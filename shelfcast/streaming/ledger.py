@@ -74,8 +74,9 @@ class LiveLedger(StreamJob):
         self.late.append(messages.where(~in_time), label)
         self.figures.merge(counted, latest_figures, label)
 
-        still_open = batch.agg(_oldest_open_week(F.max("received_at")).cast("string")).first()[0] or ""
-        self._close({week for week in self.weeks if week < still_open}, periods_of(counted, week), label)
+        still_open = batch.agg(_oldest_open_week(F.max("received_at")).cast("string")).first()[0]
+        due = {name for name in self.weeks if still_open and name < still_open}
+        self._close(due, periods_of(counted, week), label)
 
     def close_remaining_weeks(self) -> None:
         """Close every week without waiting for a later message, as when the feed has ended."""
@@ -85,9 +86,8 @@ class LiveLedger(StreamJob):
         stored = self.ledger.periods()
         outdated = (due - stored) | (changed & stored)
         if outdated:
-            self.ledger.replace_periods(
-                self._replay(sorted(week for week in due | stored if week >= min(outdated))), label
-            )
+            weeks = sorted(week for week in due | stored if week >= min(outdated))
+            self.ledger.replace_periods(self._replay(weeks), label)
 
     def _replay(self, weeks: list[str]) -> DataFrame:
         pairs, position = self.pairs.read(), self.weeks.index(weeks[0])

@@ -156,9 +156,7 @@ def test_waste_risk_when_training_shows_no_waste(spark, tmp_path):
 
 
 def test_clusters(spark, data_dir, sample_dir):
-    sold = run_sql(
-        "FROM daily_sales WHERE store_id IS NOT NULL AND sku_id IS NOT NULL AND units > 0", data_dir
-    ).to_pandas()
+    sold = run_sql("FROM daily_sales WHERE units > 0", data_dir).to_pandas().dropna(subset=["store_id", "sku_id"])
     units = sold.astype({"units": "int64"}).pivot_table("units", "store_id", "sku_id", "sum", fill_value=0)
     rows = as_pandas(learning.store_demand_clusters(spark, data_dir)).set_index("store_id").sort_index()
     assert rows.total_units.to_dict() == units.sum(axis=1).to_dict()
@@ -172,9 +170,8 @@ def test_clusters(spark, data_dir, sample_dir):
     np.testing.assert_allclose(rows.squared_distance, distances.min(axis=1), atol=1e-12)
     if data_dir == sample_dir:
         assert rows.squared_distance.sum() < 0.8 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
-        assert values(
-            learning.store_demand_clusters(spark, data_dir), "store_id", "cluster_id"
-        ) == list(rows.cluster_id.items())
+        rerun = learning.store_demand_clusters(spark, data_dir)
+        assert values(rerun, "store_id", "cluster_id") == list(rows.cluster_id.items())
 
 
 def test_stores_with_equal_mixes_share_a_cluster(spark, tmp_path):
@@ -233,6 +230,15 @@ def test_hidden_demand_restores_silent_and_sold_out_days(spark, tmp_path):
     np.testing.assert_allclose(rows.demand_units, 90, rtol=0.02)
 
 
+def test_a_keying_error_does_not_inflate_hidden_demand(spark, tmp_path):
+    sales = [(1, 10, monday(0) + timedelta(day), 1) for day in range(91) if day // 7 != 6]
+    rows = learning.hidden_demand_estimate(
+        spark, write_tables(tmp_path, daily_sales=[*sales, (1, 10, monday(5), 9999)])
+    )
+    (hidden,) = values(rows.where("silent_days > 0"), "hidden_units")
+    assert 7 <= hidden < 21
+
+
 def test_hidden_demand_keeps_the_recorded_units(spark, data_dir):
     rows = learning.hidden_demand_estimate(spark, data_dir)
     recorded = f"SELECT store_id, sku_id, sum(units)::BIGINT AS units FROM ({UPSERT_DAILY_SALES}) GROUP BY ALL"
