@@ -63,15 +63,14 @@ def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
         getattr(run, options.command)()
 
 
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = batch_jobs()[options.name]
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, options.input, options.output)
-    else:
-        result = job(spark, options.input)
-        if options.output:
-            result = Outputs(spark, options.output).store(f"reports/{options.name}", result)
-    result.show(options.show, truncate=False)
+def _run_jobs(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name in options.names:
+        job = batch_jobs()[name]
+        stores_tables = "output_dir" in inspect.signature(job).parameters
+        result = job(spark, options.input, options.output) if stores_tables else job(spark, options.input)
+        if options.output and not stores_tables:
+            result = Outputs(spark, options.output).store(f"reports/{name}", result)
+        result.show(options.show, truncate=False)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,8 +107,10 @@ def _parser() -> argparse.ArgumentParser:
         stage.add_argument("--safety-units", type=float, default=usual.safety_units, help="units added to the forecast")
         stage.add_argument("--horizon", type=int, default=usual.horizon, help="weeks replayed")
 
-    job = add_command("job", "Run one batch job.", _run_job, needs_output=False)
-    job.add_argument("name", choices=batch_jobs(), metavar="NAME")
+    job = add_command(
+        "job", "Run batch jobs in order, sharing their passes over the sales.", _run_jobs, needs_output=False
+    )
+    job.add_argument("names", nargs="+", choices=batch_jobs(), metavar="NAME")
     stream = add_command("stream", "Run one streaming job.", _run_stream)
     stream.add_argument("name", choices=STREAM_JOBS, metavar="NAME")
     stream.add_argument("--landing", required=True, help="folder with a subfolder of arriving files per table")

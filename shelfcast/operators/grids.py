@@ -17,6 +17,7 @@ from shelfcast.operators.catalogs import product_parameters
 from shelfcast.operators.frames import lookup
 from shelfcast.operators.outliers import quantile_caps
 from shelfcast.operators.series import dense_series, history_rows, latest_week
+from shelfcast.operators.weekly import week_list
 from shelfcast.schemas import PAIR, PAIR_DAY
 
 
@@ -36,7 +37,7 @@ def demand_grid(
     """
     positions = F.transform("horizon", lambda week: F.array_position("weeks", week).cast("int") - 1)
     placed = (
-        histories.withColumn("horizon", weeks.agg(F.sort_array(F.collect_list("week"))).scalar())
+        histories.withColumn("horizon", week_list(weeks))
         .withColumn("positions", once(positions))
         .withColumn("weeks", F.col("horizon"))
     )

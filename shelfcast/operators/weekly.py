@@ -4,7 +4,7 @@ Repeated rows and returns count, null units add 0, and a null store, product or
 of its own. A week without sales rows has no weekly row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import defaults
@@ -77,6 +77,11 @@ def last_weeks(weekly: DataFrame, count: int = defaults.HORIZON) -> DataFrame:
     return weekly.where(present("week")).select("week").distinct().orderBy(F.desc("week")).limit(count)
 
 
+def week_list(weeks: DataFrame) -> Column:
+    """Distinct weeks as a sorted array, in a scalar subquery."""
+    return weeks.agg(F.sort_array(F.collect_list("week"))).scalar()
+
+
 def filter_horizon(weekly: DataFrame, weeks: DataFrame) -> DataFrame:
     """The rows whose ``week`` is among ``weeks``."""
-    return weekly.join(weeks, "week", "left_semi").select(*weekly.columns)
+    return weekly.where(F.array_contains(week_list(weeks), F.col("week")))

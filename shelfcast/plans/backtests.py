@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import bootstrap, diagnosis, grids, hindsight, ledger, scenarios, service_level
-from shelfcast.operators.weekly import distinct_pairs
+from shelfcast.operators.series import history_rows
+from shelfcast.operators.weekly import distinct_pairs, filter_horizon
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import PAIR
 
@@ -20,6 +21,12 @@ def pair_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand behind the backtest: the capped weekly rows of the last 12 weeks that have any."""
+    chain = Chain(spark, data_dir)
+    return filter_horizon(history_rows(chain.clean_histories), chain.replay_weeks)
+
+
 def backtest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the baseline rule's demand, sales, waste, profit and fill rate."""
     return ledger.backtest_kpis(ledger.fifo_ledger(Chain(spark, data_dir).baseline_grid))

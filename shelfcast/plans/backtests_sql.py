@@ -15,6 +15,8 @@ from shelfcast.plans.derived_sql import (
 
 PAIR_PARAMETERS = f"WITH {PARAMETERS} SELECT * EXCLUDE (life_days) FROM parameters"
 
+REPLAY_WEEK_SALES = f"WITH {CLEAN}, {recorded_grid()} FROM clean SEMI JOIN replay_weeks USING (week)"
+
 BACKTEST_KPIS = f"WITH RECURSIVE {BASELINE_LEDGER} SELECT {KPIS} FROM ledger"
 
 BACKTEST_KPIS_BY_MARKET = f"""

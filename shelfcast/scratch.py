@@ -9,13 +9,21 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import files
 
-_handed_out: ContextVar[list[str]] = ContextVar("scratch_paths")
+
+@dataclass
+class _Scope:
+    paths: list[str] = field(default_factory=list)
+    checkpoints: list[tuple[DataFrame, DataFrame]] = field(default_factory=list)
+
+
+_scope: ContextVar[_Scope] = ContextVar("scratch_scope")
 
 
 @cache
@@ -35,30 +43,40 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet."""
     path = f"{_shared_folder(spark)}/shelfcast-{purpose}-{uuid.uuid4().hex}"
-    _handed_out.get([]).append(path)
+    _scope.get(_Scope()).paths.append(path)
     return path
 
 
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside this block when it ends; frames that read them end with it."""
-    paths: list[str] = []
-    token = _handed_out.set(paths)
-    try:
-        yield
-    finally:
-        _handed_out.reset(token)
-        for path in paths:
-            file_system, location = files.locate(spark, path)
-            file_system.delete(location, True)
-
-
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now and return them read back from Parquet.
 
     Unlike ``DataFrame.checkpoint`` this lets later steps prune columns, and gives Spark the true
     size of the rows when it decides whether to broadcast them.
     """
+    earlier = _scope.get(_Scope()).checkpoints
+    for computed, stored in earlier:
+        if computed.columns == rows.columns and computed.sameSemantics(rows):
+            return stored
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    earlier.append((rows, stored))
+    return stored
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Share intermediate tables within a block, and remove them when it ends.
+
+    Jobs in the block that need the same table compute it once, so their inputs must not change
+    meanwhile. Only the folders made in the block are removed; frames that read them end with it.
+    """
+    scope = _Scope()
+    token = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for path in scope.paths:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)

@@ -1,9 +1,12 @@
 """Comparing Spark results with DuckDB and with plain Python values."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.plans.derived_sql import SERIES
 from shelfcast.schemas import LAYOUTS
@@ -43,6 +46,20 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
             np.testing.assert_array_equal(left.drop_null(), right.drop_null(), err_msg=field.name)
 
 
+def assert_job_equals_sql(spark: SparkSession, job: Callable, sql: str, data_dirs: list[str]) -> None:
+    """Compare a job with its statement on each folder. Small jobs leave most cores idle, so they run side by side."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_same_table(job(spark, data_dir), run_sql(sql, data_dir))
+        except Exception as error:
+            error.add_note(f"on {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, data_dirs))
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

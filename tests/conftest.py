@@ -46,6 +46,11 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, awkward_dir, empty_dir) -> list[str]:
+    return [sample_dir, awkward_dir, empty_dir]
+
+
 @pytest.fixture
 def configured(spark):
     """A function that changes session settings until the end of the test."""

@@ -5,7 +5,7 @@ from importlib import import_module
 import pytest
 
 from shelfcast.cli import batch_jobs
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_job_equals_sql
 
 WITHOUT_SQL = {
     "approx_sales_profile",
@@ -25,8 +25,6 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_equals_its_sql(spark, data_dir, name):
+def test_job_equals_its_sql(spark, data_dirs, name):
     job = JOBS[name]
-    sql = getattr(import_module(f"{job.__module__}_sql"), name.upper())
-    expected = run_sql(sql, data_dir)
-    assert_same_table(job(spark, data_dir), expected)
+    assert_job_equals_sql(spark, job, getattr(import_module(f"{job.__module__}_sql"), name.upper()), data_dirs)

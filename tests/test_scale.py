@@ -12,6 +12,7 @@ from shelfcast.operators.weekly import label_weeks, week_blocks
 from shelfcast.plans import backtests, backtests_sql, loading, loading_sql, planning, planning_sql, profiling
 from shelfcast.plans.derived import Chain
 from shelfcast.plans.profiling_sql import PAIR_ABC_CLASSES
+from shelfcast.scratch import scratch_scope
 from tests.compare import assert_same_table, run_sql
 
 JOBS = [
@@ -21,6 +22,7 @@ JOBS = [
     (profiling.pair_abc_classes, PAIR_ABC_CLASSES),
     (loading.ingest_sales_text, loading_sql.INGEST_SALES_TEXT),
 ]
+SALES_SCAN = r"FileScan parquet \[[^]]*sale_date"
 JOB_NAMES = [job.__name__ for job, _ in JOBS]
 
 
@@ -62,10 +64,18 @@ def test_plans_force_no_broadcast_and_have_no_cross_join_or_python(configured, p
 
 def test_a_backtest_scans_the_sales_once_and_never_shuffles_pairs_by_product(plans_of):
     plans = plans_of(backtests.policy_sensitivity)
-    assert len(re.findall(r"FileScan parquet \[[^]]*sale_date", plans)) == 1
+    assert len(re.findall(SALES_SCAN, plans)) == 1
     assert "SortMergeJoin" not in plans
 
 
+def test_jobs_in_one_scope_share_their_pass_over_the_sales(spark, awkward_dir, plans_of):
+    with scratch_scope(spark):
+        plans = plans_of(backtests.backtest_kpis) + plans_of(backtests.leak_free_backtest)
+        assert len(re.findall(SALES_SCAN, plans)) == 1
+        for job, sql in [(backtests.leak_free_backtest, backtests_sql.LEAK_FREE_BACKTEST), JOBS[0]]:
+            assert_same_table(job(spark, awkward_dir), run_sql(sql, awkward_dir))
+
+
 def test_sales_are_summed_before_their_first_shuffle(plans_of):
     plan = plans_of(lambda spark, folder: week_blocks(label_weeks(Chain(spark, folder).daily)))
     assert plan.count("Exchange") == 1
