@@ -68,8 +68,8 @@ def _run_jobs(spark: SparkSession, options: argparse.Namespace) -> None:
         job = batch_jobs()[name]
         stores_tables = "output_dir" in inspect.signature(job).parameters
         result = job(spark, options.input, options.output) if stores_tables else job(spark, options.input)
-        if options.output and not stores_tables:
-            result = Outputs(spark, options.output).store(f"reports/{name}", result)
+        if options.results:
+            result = Outputs(spark, options.results).store(name, result)
         result.show(options.show, truncate=False)
 
 
@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(action=action)
         command.add_argument("--input", required=True, help="folder of the input tables")
-        command.add_argument("--output", required=needs_output, help="folder for the stored tables")
+        command.add_argument("--output", required=needs_output, help="folder for the tables that the command keeps")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark property")
         return command
 
@@ -111,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         "job", "Run batch jobs in order, sharing their passes over the sales.", _run_jobs, needs_output=False
     )
     job.add_argument("names", nargs="+", choices=batch_jobs(), metavar="NAME")
+    job.add_argument("--results", help="folder in which to store each result, as a table named after its job")
     stream = add_command("stream", "Run one streaming job.", _run_stream)
     stream.add_argument("name", choices=STREAM_JOBS, metavar="NAME")
     stream.add_argument("--landing", required=True, help="folder with a subfolder of arriving files per table")

@@ -5,7 +5,7 @@ first week after it. A forecast made at an *origin* sees only earlier weeks; lea
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ from shelfcast.sources.tables import Table
 LEVEL_WINDOWS = (4, 13, 26)
 SALES_FEATURES = ("mean_1", *[f"mean_{weeks}" for weeks in LEVEL_WINDOWS], "dormant")
 SEASON_FEATURES = (*[f"season_{weeks}" for weeks in LEVEL_WINDOWS], "season_peak")
+FEATURES = (*SALES_FEATURES, *SEASON_FEATURES)
+
+# The one-week model learns from the half year before the held-out weeks.
+ONE_WEEK_ORIGINS = range(-HORIZON - WEEKS_PER_YEAR // 2, -HORIZON)
 
 # Added to both sides of a seasonal ratio, so that a product with few sales gets little season.
 SEASON_PRIOR_UNITS = 50.0
@@ -93,13 +97,11 @@ def demand_features(series: DataFrame, origins: Sequence[int], leads: int = 1) -
     )
 
 
-def one_week_split(
-    series: DataFrame, training_weeks: int = 26, held_out_weeks: int = HORIZON
-) -> tuple[DataFrame, DataFrame]:
+def one_week_split(series: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Features one week ahead: for training, and for the last weeks of the series that start before them."""
-    rows = demand_features(series, range(-held_out_weeks - training_weeks, 0))
-    held_out = F.col("origin") >= -held_out_weeks
-    return rows.where(~held_out), rows.where(held_out & (F.col("length") > held_out_weeks))
+    rows = demand_features(series, range(ONE_WEEK_ORIGINS.start, 0))
+    training = F.col("origin") < ONE_WEEK_ORIGINS.stop
+    return rows.where(training), rows.where(~training & (F.col("length") > HORIZON))
 
 
 def compare_with_baseline(rows: DataFrame, prediction: str, *by: str) -> DataFrame:
@@ -123,7 +125,7 @@ class DemandModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> "DemandModel":
-        features = {name: F.col(name) for name in (*SALES_FEATURES, *SEASON_FEATURES)}
+        features = {name: F.col(name) for name in FEATURES}
         prior = {"mean_4": 0.5, "mean_13": 0.5}
         return cls(fit_ridge(training, features, F.col("actual_units"), _excess_size(), prior))
 
@@ -145,11 +147,20 @@ class DemandModel:
         """The expected units of a ``demand_features`` row."""
         return non_negative(weighted_sum(self.weights))
 
-    def save(self, table: Table) -> None:
-        parameters = asdict(self)
-        table.overwrite(literal_rows(table.spark, [{**parameters.pop("weights"), **parameters}]))
+    def save(self, table: Table, training_origins: Sequence[int], leads: int) -> None:
+        """Store the model as one row, along with how it was trained."""
+        row = {
+            **self.weights,
+            "variance_linear": self.variance_linear,
+            "variance_quadratic": self.variance_quadratic,
+            "training_origins": list(training_origins),
+            "leads": leads,
+            "season_prior_units": SEASON_PRIOR_UNITS,
+            "giant_units": GIANT_UNITS,
+        }
+        table.overwrite(literal_rows(table.spark, [row]))
 
     @classmethod
     def load(cls, table: Table) -> "DemandModel":
-        parameters = table.read().first().asDict()
-        return cls({name: parameters.pop(name) for name in (*SALES_FEATURES, *SEASON_FEATURES)}, **parameters)
+        row = table.read().first()
+        return cls({name: row[name] for name in FEATURES}, row["variance_linear"], row["variance_quadratic"])

@@ -1,4 +1,4 @@
-"""Jobs that learn from all pairs at once. Each is judged on data that it did not learn from."""
+"""Jobs that learn from all pairs at once. Predictions are judged on data that was held out."""
 
 import uuid
 
@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON
-from shelfcast.functions.numeric import present
 from shelfcast.models import clusters, cold_start, targets, uncertainty, waste_risk
-from shelfcast.models.demand import DemandModel, compare_with_baseline, demand_features, one_week_split
+from shelfcast.models.demand import (
+    ONE_WEEK_ORIGINS,
+    DemandModel,
+    compare_with_baseline,
+    demand_features,
+    one_week_split,
+)
 from shelfcast.models.expected_rates import expected_rates
 from shelfcast.models.hidden_demand import hidden_demand
 from shelfcast.operators.catalogs import enrich_store, product_parameters
@@ -27,16 +32,12 @@ from shelfcast.sources.tables import Outputs
 HOLDOUT_FOLDS = 5
 
 
-def _stored(model: DemandModel, outputs: Outputs, name: str) -> DemandModel:
-    """Store a model and load it back, so that predictions come from exactly what was kept."""
-    table = outputs.table(name)
-    model.save(table)
-    return DemandModel.load(table)
-
-
 def _one_week_predictions(chain: Chain, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
+    """The training and the held-out rows, with the ``predicted_units`` of the model as it was stored."""
     training, held_out = one_week_split(checkpoint(chain.series, "series"))
-    predicted = _stored(DemandModel.fit(training), outputs, "demand_model").predict()
+    table = outputs.table("demand_model")
+    DemandModel.fit(training).save(table, ONE_WEEK_ORIGINS, leads=1)
+    predicted = DemandModel.load(table).predict()
     return training.withColumn("predicted_units", predicted), held_out.withColumn("predicted_units", predicted)
 
 
@@ -64,7 +65,9 @@ def _learn_targets(chain: Chain, outputs: Outputs) -> tuple[DemandModel, DataFra
     origins = (*targets.TRAINING_ORIGINS, targets.VALIDATION_ORIGIN, targets.PLAN_ORIGIN)
     rows, origin = demand_features(checkpoint(chain.series, "series"), origins, HORIZON), F.col("origin")
     training = rows.where(origin.isin(*targets.TRAINING_ORIGINS))
-    model = _stored(DemandModel.fit(training).fit_variance(training), outputs, "target_model")
+    table = outputs.table("target_model")
+    DemandModel.fit(training).fit_variance(training).save(table, targets.TRAINING_ORIGINS, HORIZON)
+    model = DemandModel.load(table)
     held_out, plan = (
         targets.choose_targets(product_parameters(rows.where(origin == chosen), chain.skus), model)
         for chosen in (targets.VALIDATION_ORIGIN, targets.PLAN_ORIGIN)
@@ -127,10 +130,9 @@ def cold_start_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     chain = Chain(spark, data_dir)
     held_out = F.pmod("store_id", F.lit(HOLDOUT_FOLDS)) == F.pmod("sku_id", F.lit(HOLDOUT_FOLDS))
-    active = cold_start.active_rates(chain.series).withColumn(
-        "pair_kind", F.when(held_out, "holdout").otherwise("training")
-    )
-    new = stock_without_sales(chain.inventory, chain.daily).where(present(*PAIR)).withColumn("pair_kind", F.lit("new"))
+    kind = F.when(held_out, "holdout").otherwise("training")
+    active = cold_start.active_rates(chain.series).withColumn("pair_kind", kind)
+    new = stock_without_sales(chain.inventory, chain.histories).dropna().withColumn("pair_kind", F.lit("new"))
     pairs = checkpoint(enrich_store(stack([active, new]), chain.stores), "pair-rates")
     training = F.col("pair_kind") == "training"
     predicted = cold_start.predict_rates(pairs.where(training), pairs.where(~training))

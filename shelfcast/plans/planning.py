@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfcast import defaults
 from shelfcast.functions.calendar import WEEKS_PER_YEAR
 from shelfcast.operators import planning
-from shelfcast.operators.frames import literal_rows
 from shelfcast.plans.derived import Chain
 from shelfcast.sources.tables import Outputs, Spreadsheet, schema_of
 
@@ -37,17 +36,15 @@ def projected_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_stock_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each pair's target stock for the next 12 Mondays, from its recent level and last year's season.
 
-    Every row carries the figures from which its target follows, and the parameters are stored beside it.
+    Every stored row carries the figures and the parameters from which its target follows.
     """
-    outputs = Outputs(spark, output_dir)
     parameters = {
-        "cap_quantile": defaults.CAP_QUANTILE,
-        "level_weeks": planning.LEVEL_WEEKS,
-        "season_lag_weeks": WEEKS_PER_YEAR,
-        "horizon": defaults.HORIZON,
+        "cap_quantile": F.lit(defaults.CAP_QUANTILE),
+        "level_weeks": F.lit(planning.LEVEL_WEEKS),
+        "season_lag_weeks": F.lit(WEEKS_PER_YEAR),
     }
-    outputs.store("target_stock_parameters", literal_rows(spark, [parameters]))
-    return outputs.store("target_stock", planning.target_rows(planning.seasonal_targets(Chain(spark, data_dir).series)))
+    plan = planning.target_rows(planning.seasonal_targets(Chain(spark, data_dir).series))
+    return Outputs(spark, output_dir).store("target_stock", plan.withColumns(parameters)).drop(*parameters)
 
 
 def target_stock_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from shelfcast.sources import files
 from shelfcast.sources.delimited import read_sales, read_sheet, require_columns
 from shelfcast.sources.exports import number_lines, scan_export_files
 
+RAW_SUFFIXES = {"daily_sales": ".txt", "sales_text": "", **{sheet.name: ".csv" for sheet in schemas.SHEETS}}
+
 
 class Inputs:
     """Typed, lazy access to the input tables in one folder.
@@ -32,13 +34,14 @@ class Inputs:
             return read_sales(self.spark, self.sales_file)
         if files.exists(self.spark, self._path(layout)):
             return self.spark.read.schema(layout.schema).parquet(self._path(layout))
+        raw = self._path(layout, RAW_SUFFIXES.get(layout.name, ".parquet"))
+        if not files.exists(self.spark, raw):
+            raise FileNotFoundError(f"{self.folder} holds no {layout.name} table, neither as Parquet nor in raw form.")
         if layout is schemas.DAILY_SALES:
-            return read_sales(self.spark, self._path(layout, ".txt"))
+            return read_sales(self.spark, raw)
         if layout is schemas.SALES_TEXT:
-            return number_lines(scan_export_files(self.spark.read, self._path(layout, "")))
-        if layout in schemas.SHEETS:
-            return read_sheet(self.spark, self._path(layout, ".csv"), layout)
-        raise FileNotFoundError(f"{self._path(layout)} does not exist.")
+            return number_lines(scan_export_files(self.spark.read, raw))
+        return read_sheet(self.spark, raw, layout)
 
     def check_columns(self, *layouts: Layout) -> None:
         """Fail if a Parquet table lacks a declared column, which would otherwise be read as nulls."""

@@ -64,6 +64,11 @@ def test_a_failed_stage_stops_the_run(spark, folders, tmp_path):
     assert not list(tmp_path.glob("out/*/*/_SUCCESS"))
 
 
+def test_a_missing_input_table_is_named(spark, tmp_path, caplog):
+    assert main(["job", "weekly_sales", "--input", str(tmp_path)]) == 1
+    assert "holds no daily_sales table" in caplog.text
+
+
 def test_a_parquet_input_without_a_column_is_refused(spark, tmp_path, caplog):
     path = f"{write_tables(tmp_path)}/daily_sales.parquet"
     pq.write_table(pq.read_table(path).drop_columns("units"), path)
@@ -74,7 +79,7 @@ def test_a_parquet_input_without_a_column_is_refused(spark, tmp_path, caplog):
 def test_jobs_can_be_listed_and_run_by_name(spark, folders, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "job monday_order_plan: Store next Monday's order" in capsys.readouterr().out
-    assert main(["job", "baseline_forecast", *folders]) == 0
+    assert main(["job", "baseline_forecast", *folders, "--results", str(tmp_path / "out" / "reports")]) == 0
     assert by_week(
         Outputs(spark, tmp_path / "out").table("reports/baseline_forecast").read(), "forecast"
     ) == [1, 1, 1, 1, 6, 8]
