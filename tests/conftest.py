@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from shelfcast.schemas import SHEETS
 from shelfcast.session import build_session
-from tests.tables import awkward_tables, write_tables
+from tests.tables import AWKWARD_WEEKS, awkward_tables, monday, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,8 +48,12 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dirs(sample_dir, awkward_dir, empty_dir) -> list[str]:
-    return [sample_dir, awkward_dir, empty_dir]
+def data_dirs(sample_dir, awkward_dir, empty_dir, tmp_path_factory) -> list[str]:
+    """The three folders of ``data_dir``, and a young chain: three weeks of sales and no sheets."""
+    tables = awkward_tables(seed=3)
+    tables["daily_sales"] = [row for row in tables["daily_sales"] if row[2] and row[2] >= monday(AWKWARD_WEEKS - 3)]
+    young_dir = write_tables(tmp_path_factory.mktemp("young"), **tables | {sheet.name: [] for sheet in SHEETS})
+    return [sample_dir, awkward_dir, empty_dir, young_dir]
 
 
 @pytest.fixture
