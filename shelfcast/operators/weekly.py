@@ -27,8 +27,8 @@ def week_blocks(rows: DataFrame) -> DataFrame:
     """Sum labelled rows into blocks of successive weeks: one row per pair and block.
 
     ``week`` is the block's first week and ``weekly_units`` an array of totals, null where a week has
-    no rows. Hashing and shuffling cost far more per row than per byte, so summing several weeks
-    side by side takes about half the time of a row per week.
+    no rows. Hashing, shuffling and sorting cost far more per row than per byte, so a few wide rows
+    are cheaper to work on than a row per week.
     """
     slot = F.col("slot")
     placed = rows.withColumn("slot", F.pmod(F.floor(F.unix_date("week") / 7), F.lit(BLOCK_WEEKS)).cast("int"))

@@ -113,6 +113,7 @@ class ChunkedRebuild:
     """A rebuild of the weekly table in chunks: one per calendar year, and one for undated rows.
 
     A chunk's tallies are stored under its name, which is also the record that it is finished.
+    To rebuild from changed sales, start in a new output folder.
     """
 
     def __init__(self, daily: DataFrame, outputs: Outputs):

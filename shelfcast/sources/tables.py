@@ -7,7 +7,7 @@ to a new numbered subfolder instead, and counts once Spark has put its ``_SUCCES
     weekly_sales/00000001.overwrite/period=2019-06-17/part-...
     weekly_sales/00000002.replace.batch-7/period=2019-06-17/part-...
 
-Nothing is ever deleted; ``Table.obsolete_folders`` lists what may be. A table takes one writer at a time.
+Nothing is ever deleted; ``Table.obsolete_paths`` lists what may be. A table takes one writer at a time.
 """
 
 import re
@@ -25,6 +25,9 @@ from shelfcast.sources.delimited import SHEET_FORMAT, SHEET_READ_FORMAT
 
 SPREADSHEET_LINES = 1_048_576
 
+# The name of the only period of a table that is not kept by period.
+WHOLE_TABLE = ""
+
 
 class MissingTableError(FileNotFoundError):
     """A table has no finished write."""
@@ -85,7 +88,7 @@ class Table:
         periods = {
             entry.removeprefix("period="): f"{folder}/{entry}" for entry in entries if entry.startswith("period=")
         }
-        return periods or ({"": folder} if entries else {})
+        return periods or ({WHOLE_TABLE: folder} if entries else {})
 
     def _current(self) -> dict[str, list[str]]:
         current: dict[str, list[str]] = {}
@@ -105,10 +108,11 @@ class Table:
         wanted = [folders for period, folders in self._current().items() if periods is None or period in periods]
         return [folder for folders in wanted for folder in folders]
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders whose rows later writes have replaced."""
-        written = {folder for write in self.writes() for folder in self._folders_of(write).values()}
-        return sorted(written - set(self.folders()))
+    def obsolete_paths(self) -> list[str]:
+        """The data that later writes have replaced. The ``_SUCCESS`` files must stay: they record the labels."""
+        current = set(self.folders())
+        entries = [(f"{self.path}/{write}", entry) for write in self.writes() for entry in self._contents[write]]
+        return [f"{folder}/{entry}" for folder, entry in entries if not {folder, f"{folder}/{entry}"} & current]
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         folders = self.folders(periods)
@@ -144,7 +148,9 @@ class Table:
         return self.replace_periods(combine(stack([self.read_around(changes), changes])), label)
 
     def compact(self) -> "Table":
-        """Gather the current rows into one write, which makes all earlier folders obsolete."""
+        """Gather the current rows into one write, which makes all earlier data obsolete."""
+        if self.period is None and self.periods() - {WHOLE_TABLE}:
+            raise ValueError(f"{self.path} is kept by period; compact it through the job's own Table object.")
         return self.overwrite(self.read())
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> "Table":
@@ -156,11 +162,8 @@ class Table:
             writer = rows.write
         else:
             # Rebalancing gives a small period one file and spreads a large one over several tasks.
-            writer = (
-                rows.withColumn("period", _period_name(self.period))
-                .hint("rebalance", "period")
-                .write.partitionBy("period")
-            )
+            grouped = rows.withColumn("period", _period_name(self.period)).hint("rebalance", "period")
+            writer = grouped.write.partitionBy("period")
         number = 1 + max((int(name.split(".")[0]) for name in self._attempts()), default=0)
         folder = f"{self.path}/{number:08d}.{mode}" + (f".{label}" if label else "")
         self._save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), folder)

@@ -115,7 +115,16 @@ def test_table_replaces_only_the_periods_written(spark, table):
     table.overwrite(spark.range(0, 30, 5)).replace_periods(spark.range(11, 13)).append(spark.range(1, 30, 20))
     assert values(table.read(), "id") == [0, 1, 5, 11, 12, 20, 21, 25]
     assert values(table.read(["undated", "1"]), "id") == [0, 1, 5, 11, 12]
-    assert table.obsolete_folders() == [f"{table.path}/00000001.overwrite/period=1"]
+    assert table.obsolete_paths() == [f"{table.path}/00000001.overwrite/period=1"]
+    with pytest.raises(ValueError, match="kept by period"):
+        Table(spark, table.path).compact()
+
+
+def test_labels_outlive_the_removal_of_obsolete_data(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).append(spark.range(3), "first").append(spark.range(2), "second").compact()
+    for path in table.obsolete_paths():
+        Path(path).unlink()
+    assert Table(spark, str(tmp_path)).append(spark.range(3), "first").read().count() == 5
 
 
 def test_table_applies_a_labelled_write_once(spark, table):

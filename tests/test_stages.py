@@ -2,11 +2,13 @@
 
 import json
 import logging
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.cli import main
+from shelfcast.cli import STREAM_JOBS, batch_jobs, main
 from shelfcast.plans.stages import StagedRun
 from shelfcast.plans.stages_sql import BASELINE_BACKTEST
 from shelfcast.sources.inputs import Inputs
@@ -85,6 +87,11 @@ def test_jobs_can_be_listed_and_run_by_name(spark, folders, tmp_path, capsys):
     ) == [1, 1, 1, 1, 6, 8]
 
 
+def test_every_job_is_in_the_catalog_of_jobs():
+    catalog = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^- \*\*(\w+)", catalog, re.MULTILINE)) == sorted([*batch_jobs(), *STREAM_JOBS])
+
+
 def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, awkward_dir, tmp_path):
     def attempt() -> StagedRun:
         return StagedRun(Inputs(spark, awkward_dir), Outputs(spark, tmp_path))
