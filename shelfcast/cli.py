@@ -102,6 +102,9 @@ def _parser() -> argparse.ArgumentParser:
         stage.add_argument(
             "--week-label", choices=WEEK_LABELS, default=usual.week_label, help="the date that names a week"
         )
+        stage.add_argument(
+            "--no-catalogs", dest="attach_catalogs", action="store_false", help="store bare weekly tables"
+        )
         stage.add_argument("--cap-quantile", type=float, default=usual.cap_quantile, help="where outliers are capped")
         stage.add_argument("--window", type=int, default=usual.window, help="weeks that the forecast averages")
         stage.add_argument("--safety-units", type=float, default=usual.safety_units, help="units added to the forecast")

@@ -104,10 +104,10 @@ def one_week_split(series: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(training), rows.where(~training & (F.col("length") > HORIZON))
 
 
-def compare_with_baseline(rows: DataFrame, prediction: str, *by: str) -> DataFrame:
-    """Per group: the errors of the ``prediction`` column and of the baseline."""
-    forecasts = rows.unpivot([*by, "actual_units"], [prediction, "baseline"], "method", "forecast")
-    return forecasts.groupBy(*by, "method").agg(*error_measures(F.col("forecast") - F.col("actual_units")))
+def compare_with_baseline(rows: DataFrame, prediction: str) -> DataFrame:
+    """Two rows: the errors of the ``prediction`` column and those of the baseline."""
+    forecasts = rows.unpivot("actual_units", [prediction, "baseline"], "method", "forecast")
+    return forecasts.groupBy("method").agg(*error_measures(F.col("forecast") - F.col("actual_units")))
 
 
 def _excess_size() -> Column:

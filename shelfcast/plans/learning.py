@@ -45,8 +45,10 @@ def learned_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str
     """One-week forecasts of the last 12 weeks, from a model trained before them, beside the baseline's."""
     outputs = Outputs(spark, output_dir)
     training, held_out = _one_week_predictions(Chain(spark, data_dir), outputs)
-    both = stack([training.withColumn("weeks", F.lit("training")), held_out.withColumn("weeks", F.lit("held out"))])
-    report(forecast_errors=compare_with_baseline(both, "predicted_units", "weeks"))
+    report(
+        training_errors=compare_with_baseline(training, "predicted_units"),
+        held_out_errors=compare_with_baseline(held_out, "predicted_units"),
+    )
     return held_out.select(*PAIR_WEEK, "actual_units", "baseline", "predicted_units")
 
 

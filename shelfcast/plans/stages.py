@@ -30,9 +30,10 @@ STAGE_TABLES = {"prepare": "weekly_sales", "clean": "clean_sales", "backtest": "
 
 @dataclass(frozen=True)
 class Settings:
-    """The parameters of a run; ``defaults`` explains them."""
+    """The parameters of a run. Attached catalogs serve readers of the weekly tables; no stage needs them."""
 
     week_label: str = "monday"
+    attach_catalogs: bool = True
     cap_quantile: float = defaults.CAP_QUANTILE
     window: int = defaults.FORECAST_WINDOW
     safety_units: float = defaults.SAFETY_UNITS
@@ -56,9 +57,8 @@ def _extent(weekly: DataFrame) -> DataFrame:
     )
 
 
-def _enriched_blocks(inputs: Inputs, week_label: str = "monday") -> DataFrame:
-    """Weekly totals with both catalogs. As blocks they take a fraction of the rows to join and to sort."""
-    return enrich_store(enrich_sku(week_blocks(label_weeks(inputs.daily, week_label)), inputs.skus), inputs.stores)
+def _with_catalogs(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    return enrich_store(enrich_sku(rows, inputs.skus), inputs.stores)
 
 
 class StagedRun:
@@ -99,12 +99,16 @@ class StagedRun:
         """Roll the daily sales up to weeks and attach the product and store catalogs."""
 
         def build() -> DataFrame:
-            return block_rows(sort_series(_enriched_blocks(self.inputs, self.settings.week_label)))
+            # As blocks, the weeks take a fraction of the rows to join and to sort.
+            blocks = week_blocks(label_weeks(self.inputs.daily, self.settings.week_label))
+            if self.settings.attach_catalogs:
+                report(catalog=table_shapes({"sku_catalog": self.inputs.skus, "store_catalog": self.inputs.stores}))
+                blocks = _with_catalogs(blocks, self.inputs)
+            return block_rows(sort_series(blocks))
 
         if not self._materialize("prepare", build):
             return "skipped"
-        catalogs = {"sku_catalog": self.inputs.skus, "store_catalog": self.inputs.stores}
-        report(catalog=table_shapes(catalogs), weekly_sales=_extent(self.read("prepare")))
+        report(weekly_sales=_extent(self.read("prepare")))
         return "built"
 
     def clean(self) -> str:
@@ -171,8 +175,12 @@ def clean_weekly_sales(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stages 1 to 3: store each pair's orders, sales, waste and profit over the last 12 weeks."""
-    run = StagedRun(Inputs(spark, data_dir), Outputs(spark, output_dir))
+    """Stages 1 to 3: store each pair's orders, sales, waste and profit over the last 12 weeks.
+
+    Without ``output_dir`` nobody will read the weekly tables, so the catalogs are not attached to them.
+    """
+    settings = Settings(attach_catalogs=output_dir is not None)
+    run = StagedRun(Inputs(spark, data_dir), Outputs(spark, output_dir), settings)
     run.run_all()
     return run.read("backtest")
 
@@ -189,7 +197,7 @@ def run_all_stages(
 def prepare_weekly_with_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the weekly table for analysts: that of stage 1 plus each pair's opening stock. Always rebuilt."""
     inputs = Inputs(spark, data_dir)
-    blocks = enrich_inventory(_enriched_blocks(inputs), inputs.inventory)
+    blocks = enrich_inventory(_with_catalogs(week_blocks(label_weeks(inputs.daily)), inputs), inputs.inventory)
     weekly = Outputs(spark, output_dir).store("weekly_with_stock", block_rows(blocks))
     report(weekly_sales_with_stock=_extent(weekly))
     return weekly
