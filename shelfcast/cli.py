@@ -78,6 +78,8 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         Chain(spark, options.input), Outputs(spark, f"{options.output}/streams/{options.name}")
     )
     job.start(job.source(options.landing, options.files_per_batch), options.every).awaitTermination()
+    if options.feed_ended and isinstance(job, LiveLedger):
+        job.close_remaining_weeks()
     job.result().show(options.show, truncate=False)
 
 
@@ -122,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
         "--every", help="batch interval, such as '5 minutes'; without it the job stops once it has caught up"
     )
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+    stream.add_argument("--feed-ended", action="store_true", help="have the ledger close its open weeks at the end")
     for command in (job, stream):
         command.add_argument("--show", type=int, default=20, help="result rows to print")
     return parser

@@ -38,6 +38,9 @@ class Site:
         pq.write_table(arrow_table(layout, list(rows)), self.landing / layout.name / f"{uuid.uuid4()}.parquet")
         return self
 
+    def options(self) -> list[str]:
+        return ["--input", self.chain.folder, "--output", self.outputs.folder, "--landing", str(self.landing)]
+
     def run(self, stopping_first_at: str | None = None) -> StreamJob:
         if stopping_first_at:
             with stop_while_writing(stopping_first_at), pytest.raises(StreamingQueryException, match="Stopped"):
@@ -62,12 +65,17 @@ def test_weekly_totals_take_rows_however_late(spark, tmp_path):
 
 def test_a_stream_runs_from_the_command_line(spark, tmp_path):
     site = Site(spark, tmp_path, WeeklySales).land(DAILY_SALES, *weekly_rows([1])).land(DAILY_SALES, *weekly_rows([2]))
-    folders = ["--input", site.chain.folder, "--output", site.outputs.folder, "--landing", str(site.landing)]
-    assert main(["stream", "weekly_sales", *folders, "--files-per-batch", "1"]) == 0
+    assert main(["stream", "weekly_sales", *site.options(), "--files-per-batch", "1"]) == 0
     stored = site.outputs.table("streams/weekly_sales/weekly_tallies")
     assert (values(stored.read(), "weekly_units"), len(stored.writes())) == ([3], 2)
 
 
+def test_an_ended_feed_closes_all_weeks_even_without_messages(spark, tmp_path):
+    site = Site(spark, tmp_path, LiveLedger, daily_sales=weekly_rows([4]))
+    assert main(["stream", "fifo_ledger", *site.options(), "--feed-ended"]) == 0
+    assert by_week(site.outputs.table("streams/fifo_ledger/live_ledger").read(), "forecast") == [2] * 4 + [1] * 8
+
+
 def test_export_files_load_exactly_once(spark, tmp_path):
     site = Site(spark, tmp_path, SalesFiles)
     # Made-up exports, each with one line corrupted on purpose.
