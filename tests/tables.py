@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +21,24 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 AWKWARD_WEEKS = 70
+STORES = [-4, 0, 1, 2, 3, 2**40, None]
+SKUS = [0, *range(10, 21), None]
+PRODUCTS = [
+    (0, 4.0, 1.0, 1, 1),
+    (10, 1.0, 9.0, 3, 50),
+    (10, 10.0, 6.0, 14, 6),
+    (11, 10.0, 6.0, 15, -4),
+    (12, math.nan, 2.5, 0, 0),
+    (12, math.nan, 2.5, 0, 0),
+    (13, 8.25, math.inf, None, None),
+    (14, 3.0, 4.5, 10, 3),
+    (15, 0.0, 1.0, -5, 2),
+    (16, 19.99, -1.5, 2**31 - 1, 12),
+    (17, -2.0, None, 28, 24),
+    (18, 7.5, 0.0, 84, 5),
+    (99, 5.0, 3.0, 7, 1),
+    (None, 6.0, 2.0, 21, 2),
+]
 
 # Made-up place names that are hard on a CSV round trip.
 PLACE_NAMES = [
@@ -111,81 +130,62 @@ def weekly_rows(units: list[int | None], store_id: int = 1, sku_id: int = 10) ->
     return [(store_id, sku_id, monday(week), sold) for week, sold in enumerate(units) if sold is not None]
 
 
-def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """A small chain with every kind of dirt: nulls, repeats, returns, gaps, ties and impossible values."""
-    rng = random.Random(seed)
-    stores, skus = [-4, 0, 1, 2, 3, 2**40, None], [0, *range(10, 21), None]
+def _blanked(rng: random.Random, *values) -> tuple:
+    return tuple(None if rng.random() < 0.03 else value for value in values)
 
-    def blanked(*values):
-        return tuple(None if rng.random() < 0.03 else value for value in values)
 
-    def repeated(rows):
-        return rng.sample(rows + rng.sample(rows, len(rows) // 8), len(rows) + len(rows) // 8)
+def _repeated_and_shuffled(rng: random.Random, rows: list[tuple]) -> list[tuple]:
+    rows = rows + rng.sample(rows, len(rows) // 8)
+    return rng.sample(rows, len(rows))
 
+
+def _sheet(rows: list[tuple]) -> list[tuple]:
+    return [(2 + 3 * number, *row) for number, row in enumerate(rows)]
+
+
+def _awkward_sales(rng: random.Random) -> list[tuple]:
     daily = []
-    for store in stores:
-        for sku in skus:
-            first, density = rng.choice([0, 0, 0, 15, 56, 59, 67]), rng.choice([0.02, 0.1, 0.4, 0.8])
-            weeks = [week for week in range(first, rng.choice([40, *[AWKWARD_WEEKS] * 4])) if week not in (30, 64)]
-            days = [monday(week) + timedelta(day) for week in weeks for day in range(7) if rng.random() < density]
-            units = [-3, -1] if sku == 20 else [-9, -1, 0, 1, 1, 2, 2, 3, 5, 8, 13]
-            daily += [blanked(store, sku, day, 9999 if rng.random() < 0.002 else rng.choice(units)) for day in days]
-    daily += [(None, 10, monday(AWKWARD_WEEKS + 1), 5), (5, 10, None, 7), (1, 21, monday(3), None)]
-    daily += [(2, 13, date(2002, 3, 4), 6), (2, None, date(2002, 3, 5), 1)]
-    daily += [(1, 12, monday(66), 2**31 - 1)] * 2
-
-    products = [
-        (0, 4.0, 1.0, 1, 1),
-        (10, 1.0, 9.0, 3, 50),
-        (10, 10.0, 6.0, 14, 6),
-        (11, 10.0, 6.0, 15, -4),
-        (12, math.nan, 2.5, 0, 0),
-        (12, math.nan, 2.5, 0, 0),
-        (13, 8.25, math.inf, None, None),
-        (14, 3.0, 4.5, 10, 3),
-        (15, 0.0, 1.0, -5, 2),
-        (16, 19.99, -1.5, 2**31 - 1, 12),
-        (17, -2.0, None, 28, 24),
-        (18, 7.5, 0.0, 84, 5),
-        (99, 5.0, 3.0, 7, 1),
-        (None, 6.0, 2.0, 21, 2),
-    ]
-    places = [
-        (store, rng.choice(PLACE_NAMES), rng.choice(PLACE_NAMES))
-        for store in [-4, 0, 1, 1, 2, 2, 2**40, 77, None, None]
-    ]
-    stock = [
-        (rng.choice([*stores, 77]), rng.choice([*skus, 99]), rng.choice([None, -5, 0, 3, 17, 400])) for _ in range(110)
-    ]
-
-    after = monday(AWKWARD_WEEKS)
-    feed = []
-    for message_id in rng.sample(range(10_000), 2500):
-        day = after + timedelta(rng.randrange(-20, 90))
-        received_at = instant(day, rng.choice([20, 23.9, 30, 30, 47.9, 48, 24 * (7 - day.weekday()) + 12, 700]))
-        feed.append(
-            (message_id, received_at, *blanked(rng.choice([*stores, 88]), rng.choice(skus), day, rng.randrange(-2, 30)))
-        )
-    counts = [
-        (
-            count_id,
-            instant(after, 12 * rng.randrange(170) + rng.choice([0, 11])),
-            *blanked(rng.choice(stores), rng.choice(skus), rng.randrange(-3, 30)),
-        )
-        for count_id in rng.sample(range(10_000), 500)
-    ]
-
-    def sheet(rows):
-        return [(2 + 3 * number, *row) for number, row in enumerate(rows)]
+    for store, sku in product(STORES, SKUS):
+        first, density = rng.choice([0, 0, 0, 15, 56, 59, 67]), rng.choice([0.02, 0.1, 0.4, 0.8])
+        weeks = [week for week in range(first, rng.choice([40, *[AWKWARD_WEEKS] * 4])) if week not in (30, 64)]
+        days = [monday(week) + timedelta(day) for week in weeks for day in range(7) if rng.random() < density]
+        units = [-3, -1] if sku == 20 else [-9, -1, 0, 1, 1, 2, 2, 3, 5, 8, 13]
+        daily += [_blanked(rng, store, sku, day, 9999 if rng.random() < 0.002 else rng.choice(units)) for day in days]
+    lone_rows = [(None, 10, monday(AWKWARD_WEEKS + 1), 5), (5, 10, None, 7), (1, 21, monday(3), None)]
+    mistyped_year = [(2, 13, date(2002, 3, 4), 6), (2, None, date(2002, 3, 5), 1)]
+    beyond_int_range = [(1, 12, monday(66), 2**31 - 1)] * 2
+    return daily + lone_rows + mistyped_year + beyond_int_range
+
 
+def _awkward_message(rng: random.Random, message_id: int) -> tuple:
+    day = monday(AWKWARD_WEEKS) + timedelta(rng.randrange(-20, 90))
+    as_the_week_closes = 24 * (7 - day.weekday()) + 12
+    received_at = instant(day, rng.choice([20, 23.9, 30, 30, 47.9, 48, as_the_week_closes, 700]))
+    figure = _blanked(rng, rng.choice([*STORES, 88]), rng.choice(SKUS), day, rng.randrange(-2, 30))
+    return (message_id, received_at, *figure)
+
+
+def _awkward_count(rng: random.Random, count_id: int) -> tuple:
+    counted_at = instant(monday(AWKWARD_WEEKS), 12 * rng.randrange(170) + rng.choice([0, 11]))
+    return (count_id, counted_at, *_blanked(rng, rng.choice(STORES), rng.choice(SKUS), rng.randrange(-3, 30)))
+
+
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    """A small chain with every kind of dirt: nulls, repeats, returns, gaps, ties and impossible values."""
+    rng = random.Random(seed)
+    daily = _awkward_sales(rng)
+    listed_stores, quantities = [-4, 0, 1, 1, 2, 2, 2**40, 77, None, None], [None, -5, 0, 3, 17, 400]
+    places = [(store, rng.choice(PLACE_NAMES), rng.choice(PLACE_NAMES)) for store in listed_stores]
+    stock = [(rng.choice([*STORES, 77]), rng.choice([*SKUS, 99]), rng.choice(quantities)) for _ in range(110)]
+    feed = [_awkward_message(rng, message_id) for message_id in rng.sample(range(10_000), 2500)]
+    counts = [_awkward_count(rng, count_id) for count_id in rng.sample(range(10_000), 500)]
+    text = [(name, 5 + 2 * number, line) for name, lines in EXPORT_FILES.items() for number, line in enumerate(lines)]
     return {
-        "daily_sales": repeated(daily),
-        "sku_catalog": sheet(products),
-        "store_catalog": sheet(places),
-        "opening_inventory": sheet(stock),
-        "sales_text": [
-            (name, 5 + 2 * number, line) for name, lines in EXPORT_FILES.items() for number, line in enumerate(lines)
-        ][::-1],
-        "sales_feed": repeated(feed),
-        "stock_counts": repeated(counts),
+        "daily_sales": _repeated_and_shuffled(rng, daily),
+        "sku_catalog": _sheet(PRODUCTS),
+        "store_catalog": _sheet(places),
+        "opening_inventory": _sheet(stock),
+        "sales_text": text[::-1],
+        "sales_feed": _repeated_and_shuffled(rng, feed),
+        "stock_counts": _repeated_and_shuffled(rng, counts),
     }

@@ -1,4 +1,4 @@
-"""Every job that SQL can state must equal that statement: on sample, awkward and empty tables."""
+"""Every job that SQL can state must equal that statement: on sample, awkward, young and empty tables."""
 
 from importlib import import_module
 
