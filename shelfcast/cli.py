@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable
-from dataclasses import fields
+from dataclasses import fields, replace
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast import schemas
 from shelfcast.operators.weekly import WEEK_LABELS
 from shelfcast.plans import backtests, forecasting, learning, loading, maintenance, planning, profiling, quality, stages
-from shelfcast.plans.derived import Chain
+from shelfcast.plans.derived import Chain, stored_settings
 from shelfcast.reporting import log, report
 from shelfcast.scratch import scratch_scope
 from shelfcast.session import build_session
+from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Outputs
 from shelfcast.streaming.counts import CountOrders, CountSellThrough
@@ -51,11 +54,20 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 
+def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
+    """The defaults, or the tuned settings, with whatever the command line changes."""
+    if options.tuned and not options.output:
+        raise ValueError("--tuned needs the --output folder in which tuned_order_plan ran.")
+    given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
+    base = stored_settings(Outputs(spark, options.output)) if options.tuned else DEFAULTS
+    return replace(base, **{name: value for name, value in given.items() if value is not None})
+
+
 def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = stages.Settings(**{field.name: getattr(options, field.name) for field in fields(stages.Settings)})
-    run = stages.StagedRun(
-        Inputs(spark, options.input, options.sales_file), Outputs(spark, options.output), settings, options.force
-    )
+    headers = json.loads(Path(options.header_map).read_text(encoding="utf-8")) if options.header_map else {}
+    source = schemas.SourceFormat(headers, options.id_type, options.sheet_separator)
+    inputs = Inputs(spark, options.input, options.sales_file, source)
+    run = stages.StagedRun(inputs, Outputs(spark, options.output), _settings(spark, options), options.force)
     if options.command == "run":
         run.run_all()
         report(totals=run.totals())
@@ -63,26 +75,41 @@ def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
         getattr(run, options.command)()
 
 
+def _show_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    runs = stages.StagedRun(Inputs(spark, options.input), Outputs(spark, options.output)).history()
+    runs.orderBy("run_no", ascending=False).show(options.show, truncate=False)
+
+
 def _run_jobs(spark: SparkSession, options: argparse.Namespace) -> None:
+    offered = {"output_dir": options.output, "settings": _settings(spark, options)}
     for name in options.names:
         job = batch_jobs()[name]
-        stores_tables = "output_dir" in inspect.signature(job).parameters
-        result = job(spark, options.input, options.output) if stores_tables else job(spark, options.input)
+        taken = {key: value for key, value in offered.items() if key in inspect.signature(job).parameters}
+        if "settings" not in taken and offered["settings"] != DEFAULTS:
+            log.warning("%s takes no settings.", name)
+        result = job(spark, options.input, **taken)
         if options.results:
             result = Outputs(spark, options.results).store(name, result)
         result.show(options.show, truncate=False)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = STREAM_JOBS[options.name](
-        Chain(spark, options.input), Outputs(spark, f"{options.output}/streams/{options.name}")
-    )
+    chain = Chain(spark, options.input, _settings(spark, options))
+    job = STREAM_JOBS[options.name](chain, Outputs(spark, f"{options.output}/streams/{options.name}"))
     job.start(job.source(options.landing, options.files_per_batch), options.every).awaitTermination()
     if options.feed_ended and isinstance(job, LiveLedger):
         job.close_remaining_weeks()
     job.result().show(options.show, truncate=False)
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--tuned", action="store_true", help="start from the settings that tuned_order_plan stored")
+    command.add_argument("--cap-quantile", type=float, help=f"where outliers are capped ({DEFAULTS.cap_quantile})")
+    command.add_argument("--window", type=int, help=f"weeks that the forecast averages ({DEFAULTS.window})")
+    command.add_argument("--safety-units", type=float, help=f"units added to the forecast ({DEFAULTS.safety_units})")
+    command.add_argument("--horizon", type=int, help=f"weeks replayed or planned ({DEFAULTS.horizon})")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description="Restocking analytics for perishable goods.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -96,22 +123,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark property")
         return command
 
-    usual = stages.Settings()
     for name, method in [*[(stage, stage) for stage in stages.STAGE_TABLES], ("run", "run_all")]:
         stage = add_command(name, _summary(getattr(stages.StagedRun, method)), _run_stages)
         stage.add_argument("--sales-file", help="pipe-delimited sales text to read instead of the input folder's sales")
+        stage.add_argument("--header-map", help='JSON file such as {"daily_sales": {"Shop": "store_id", ...}, ...}')
+        stage.add_argument("--id-type", choices=("bigint", "string"), default="bigint", help="type of the ids")
+        stage.add_argument("--sheet-separator", default=",", help="what separates the fields of the sheet files")
         stage.add_argument("--force", action="store_true", help="rebuild finished stages")
-        stage.add_argument(
-            "--week-label", choices=WEEK_LABELS, default=usual.week_label, help="the date that names a week"
-        )
-        stage.add_argument(
-            "--no-catalogs", dest="attach_catalogs", action="store_false", help="store bare weekly tables"
-        )
-        stage.add_argument("--cap-quantile", type=float, default=usual.cap_quantile, help="where outliers are capped")
-        stage.add_argument("--window", type=int, default=usual.window, help="weeks that the forecast averages")
-        stage.add_argument("--safety-units", type=float, default=usual.safety_units, help="units added to the forecast")
-        stage.add_argument("--horizon", type=int, default=usual.horizon, help="weeks replayed")
+        stage.add_argument("--week-label", choices=WEEK_LABELS, help="the date that names a week")
+        _add_settings(stage)
 
+    history = add_command("history", "Show the settings and figures of earlier runs, newest first.", _show_history)
     job = add_command(
         "job", "Run batch jobs in order, sharing their passes over the sales.", _run_jobs, needs_output=False
     )
@@ -126,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
     stream.add_argument("--feed-ended", action="store_true", help="have the ledger close its open weeks at the end")
     for command in (job, stream):
+        _add_settings(command)
+    for command in (job, stream, history):
         command.add_argument("--show", type=int, default=20, help="result rows to print")
     return parser
 

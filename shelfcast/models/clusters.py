@@ -1,7 +1,5 @@
 """Groups of stores with a similar product mix."""
 
-from itertools import islice
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -16,7 +14,9 @@ from shelfcast.scratch import checkpoint
 
 MIN_TASKS = 4
 MIXES_PER_TASK = 100_000
-MAX_STARTS = 20
+
+# Every k-means step lowers the cost, so a run ends by itself; Spark merely insists on a number.
+_UNLIMITED = 2**31 - 1
 
 
 def store_mixes(daily: DataFrame) -> DataFrame:
@@ -48,34 +48,37 @@ def _sparse_vector(size: int) -> Column:
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _assign(stores: DataFrame, clusters: int, starts: int, seed: int) -> DataFrame:
+def _assign(stores: DataFrame, clusters: int, starts: int, max_starts: int, seed: int) -> DataFrame:
     mixes = stores.groupBy("mix").agg(F.count("*").alias("stores"))
-    count, last_product = mixes.agg(F.count("*"), F.max(F.array_max("mix.product"))).first()
-    clusters = min(clusters, count)
+    n_mixes, last_product = mixes.agg(F.count("*"), F.max(F.array_max("mix.product"))).first()
+    clusters = min(clusters, n_mixes)
     if clusters < 2:
         return stores.withColumn("cluster_id", F.lit(0))
     features = _sparse_vector(last_product + 1)
     # The starting centres are drawn partition by partition, so a fixed layout makes them repeatable.
-    spread = mixes.repartition(max(MIN_TASKS, count // MIXES_PER_TASK), "mix").sortWithinPartitions("mix")
+    spread = mixes.repartition(max(MIN_TASKS, n_mixes // MIXES_PER_TASK), "mix").sortWithinPartitions("mix")
     training = spread.withColumn("features", features)
     estimator = KMeans(
-        k=clusters, weightCol="stores", predictionCol="cluster_id", initSteps=clusters, tol=1e-7, maxIter=300
+        k=clusters, weightCol="stores", predictionCol="cluster_id", initSteps=clusters, tol=1e-7, maxIter=_UNLIMITED
     )
-    models = (estimator.setSeed(seed + start).fit(training) for start in range(MAX_STARTS))
-    complete = list(islice((model for model in models if all(model.summary.clusterSizes)), starts))
-    if not complete:
-        raise RuntimeError(f"None of {MAX_STARTS} starts gave {clusters} groups that all have a store.")
+    complete, incomplete = [], []
+    while len(complete) < starts and (tried := len(complete) + len(incomplete)) < max_starts:
+        model = estimator.setSeed(seed + tried).fit(training)
+        (complete if all(model.summary.clusterSizes) else incomplete).append(model)
     # Costs are compared without their last digits, which depend on the order of summation.
-    tightest = min(complete, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    tightest = min(complete or incomplete, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return tightest.transform(stores.withColumn("features", features)).drop("features")
 
 
-def store_clusters(daily: DataFrame, clusters: int = 5, starts: int = 3, seed: int = 0) -> DataFrame:
+def store_clusters(
+    daily: DataFrame, clusters: int = 5, starts: int = 3, max_starts: int = 20, seed: int = 0
+) -> DataFrame:
     """Put each store in one of ``clusters`` groups by k-means, with its squared distance from the group's mean mix.
 
-    The tightest of ``starts`` runs is kept. There are fewer groups only if there are fewer distinct mixes.
+    The tightest of ``starts`` runs is kept. A run that leaves a group empty is replaced, up to
+    ``max_starts`` runs in all. There are fewer groups only if all did, or if there are fewer distinct mixes.
     """
-    assigned = _assign(checkpoint(store_mixes(daily), "store-mixes"), clusters, starts, seed)
+    assigned = _assign(checkpoint(store_mixes(daily), "store-mixes"), clusters, starts, max_starts, seed)
     assigned = checkpoint(assigned, "store-clusters")
     shares = assigned.select("store_id", "total_units", "cluster_id", F.inline("mix"))
     sums = shares.groupBy("cluster_id", "product").agg(F.sum("share").alias("share"))

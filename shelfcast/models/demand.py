@@ -5,9 +5,9 @@ first week after it. A forecast made at an *origin* sees only earlier weeks; lea
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FORECAST_WINDOW, HORIZON, SAFETY_UNITS
@@ -16,92 +16,130 @@ from shelfcast.functions.calendar import WEEKS_PER_YEAR, add_weeks
 from shelfcast.functions.numeric import clamp, non_negative
 from shelfcast.models.regression import fit_ridge, weighted_sum
 from shelfcast.operators.forecast import error_measures
-from shelfcast.operators.frames import literal_rows, lookup_summary
+from shelfcast.operators.frames import lookup
 from shelfcast.schemas import PAIR
-from shelfcast.sources.tables import Table
+from shelfcast.scratch import checkpoint
 
 LEVEL_WINDOWS = (4, 13, 26)
 SALES_FEATURES = ("mean_1", *[f"mean_{weeks}" for weeks in LEVEL_WINDOWS], "dormant")
 SEASON_FEATURES = (*[f"season_{weeks}" for weeks in LEVEL_WINDOWS], "season_peak")
 FEATURES = (*SALES_FEATURES, *SEASON_FEATURES)
 
-# The one-week model learns from the half year before the held-out weeks.
-ONE_WEEK_ORIGINS = range(-HORIZON - WEEKS_PER_YEAR // 2, -HORIZON)
-
-# Added to both sides of a seasonal ratio, so that a product with few sales gets little season.
-SEASON_PRIOR_UNITS = 50.0
-
-# Beyond this many units a week an error counts relative to the sales, so no giant pair decides the fit.
-GIANT_UNITS = 200.0
 
+@dataclass(frozen=True)
+class Tuning:
+    """The model's parameters. They are stored with it.
+
+    Every week of the history trains the model, and counts half for each ``half_life_weeks`` of its
+    age. Beyond ``giant_units`` a week, an error counts relative to the sales, so that no giant pair
+    decides the fit. ``season_prior_units`` are added to both sides of a seasonal ratio, so that a
+    product with few sales gets little season, and a ratio beyond ``max_season_ratio`` is taken for
+    a launch or a delisting. Infinity turns off the half life and either limit.
+    """
 
-def _span_totals(span: tuple[Column, Column]) -> list[Column]:
-    return [F.sum(F.when(F.col("offset").between(*span), F.col(name))) for name in ("units", "series")]
+    half_life_weeks: float = 26.0
+    giant_units: float = 200.0
+    season_prior_units: float = 50.0
+    max_season_ratio: float = 4.0
 
 
-def _lift(new: tuple[Column, Column], old: tuple[Column, Column]) -> Column:
-    """The relative change of a product's units per series between two spans of offsets; 0 if unknown."""
-    new_units, new_series = _span_totals(new)
-    old_units, old_series = _span_totals(old)
-    ratio = (new_units + SEASON_PRIOR_UNITS) / (old_units * new_series / old_series + SEASON_PRIOR_UNITS)
-    return clamp(F.coalesce(ratio, F.lit(1.0)), 0.25, 4.0) - 1
+USUAL_TUNING = Tuning()
 
 
-def _product_seasons(series: DataFrame, origins: Sequence[int], leads: int) -> DataFrame:
+def _product_seasons(series: DataFrame, leads: int, tuning: Tuning) -> DataFrame:
     """Per product and origin: how each lead week compared with the weeks before the origin a year ago."""
     weeks = series.select("sku_id", F.size("units").alias("length"), F.posexplode("units").alias("index", "units"))
-    chain = weeks.groupBy("sku_id", (F.col("index") - F.col("length")).alias("offset")).agg(
-        non_negative(F.sum("units")).alias("units"), F.count("*").alias("series")
+    origin = (F.col("index") - F.col("length") + WEEKS_PER_YEAR).alias("origin")
+    sold = non_negative(F.sum("units")).alias("units")
+    chain = weeks.groupBy("sku_id", origin).agg(sold, F.count("*").alias("series"))
+    reach = Window.partitionBy("sku_id").orderBy("origin").rangeBetween(-max(LEVEL_WINDOWS), leads + 1)
+    nearby = chain.withColumn("nearby", F.collect_list(F.struct("origin", "units", "series")).over(reach))
+    spread = (
+        nearby.where(F.col("origin") <= 0)
+        .select("sku_id", "origin", F.explode("nearby").alias("other"))
+        .withColumn("lead", F.explode(F.sequence(F.lit(1), F.lit(leads))))
     )
-    origin = F.col("origin") - WEEKS_PER_YEAR
-    target = origin + F.col("lead") - 1
+
+    def lift(new: tuple, old: tuple) -> Column:
+        """The relative change of the units per series between two spans of weeks after the origin; 0 if unknown."""
+        later = F.col("other.origin") - F.col("origin")
+        new_units, new_series, old_units, old_series = (
+            F.sum(F.when(later.between(*span), F.col("other")[name]))
+            for span in (new, old)
+            for name in ("units", "series")
+        )
+        prior, limit = tuning.season_prior_units, tuning.max_season_ratio
+        ratio = (new_units + prior) / (old_units * new_series / old_series + prior)
+        return clamp(F.coalesce(ratio, F.lit(1.0)), 1 / limit, limit) - 1
+
+    target = F.col("lead") - 1
     around_target = (target - 2, target + 2)
-    lifts = [_lift(around_target, (origin - weeks, origin - 1)).alias(f"lift_{weeks}") for weeks in LEVEL_WINDOWS]
+    lifts = [lift(around_target, (-weeks, -1)).alias(f"lift_{weeks}") for weeks in LEVEL_WINDOWS]
     return (
-        chain.withColumn("origin", F.explode(F.lit(list(origins))))
-        .withColumn("lead", F.explode(F.sequence(F.lit(1), F.lit(leads))))
-        .groupBy("sku_id", "origin", "lead")
-        .agg(F.struct("lead", *lifts, _lift((target, target), around_target).alias("lift_peak")).alias("lifts"))
+        spread.groupBy("sku_id", "origin", "lead")
+        .agg(F.struct("lead", *lifts, lift((target, target), around_target).alias("lift_peak")).alias("lifts"))
         .groupBy("sku_id", "origin")
-        .agg(F.collect_list("lifts").alias("leads"))
+        .agg(F.sort_array(F.collect_list("lifts")).alias("lifts"))
     )
 
 
-def demand_features(series: DataFrame, origins: Sequence[int], leads: int = 1) -> DataFrame:
-    """One row per pair, origin and lead, for series that start before the origin.
+class DemandFeatures:
+    """Rows to learn from or to predict: one per pair, origin and lead, for series that start before the origin.
 
-    Beside the features it has the ``week`` forecast, its ``actual_units`` (null after the series),
-    the ``baseline`` forecast and the series' ``length``. ``series`` is read twice.
+    Beside the features a row has the ``week`` forecast and its ``offset``, its ``actual_units`` (null
+    after the series), the ``baseline`` forecast and the series' ``length``.
     """
-    at_origin = series.withColumn("origin", F.explode(F.lit(list(origins)))).withColumn("length", F.size("units"))
-    units, seen = F.col("units"), F.col("seen")
-    started = at_origin.withColumn("seen", F.col("length") + F.col("origin")).where(seen > 0)
-    sums = sums_before(units, seen, (1, FORECAST_WINDOW, *LEVEL_WINDOWS))
-    levels = started.withColumns({f"sum_{weeks}": sold for weeks, sold in sums.items()})
-    seasons = _product_seasons(series, origins, leads)
-    rows = lookup_summary(levels, seasons, "sku_id", "origin").select("*", F.inline("leads"))
-
-    means = {weeks: F.col(f"sum_{weeks}") / F.least(seen, F.lit(weeks)) for weeks in (1, *LEVEL_WINDOWS)}
-    selling = (means[4] > 0).cast("double")
-    return rows.select(
-        *PAIR,
-        "origin",
-        "length",
-        add_weeks("last_week", F.col("origin") + F.col("lead")).alias("week"),
-        F.get(units, seen + F.col("lead") - 1).alias("actual_units"),
-        (F.col(f"sum_{FORECAST_WINDOW}") / FORECAST_WINDOW + SAFETY_UNITS).alias("baseline"),
-        *[mean.alias(f"mean_{weeks}") for weeks, mean in means.items()],
-        (means[26] * (1 - selling)).alias("dormant"),
-        *[(means[weeks] * selling * F.col(f"lift_{weeks}")).alias(f"season_{weeks}") for weeks in LEVEL_WINDOWS],
-        (means[13] * selling * F.col("lift_peak")).alias("season_peak"),
-    )
 
+    def __init__(self, series: DataFrame, leads: int = 1, tuning: Tuning = USUAL_TUNING):
+        self.series = checkpoint(series.select(*PAIR, "last_week", "units"), "series")
+        self.leads = leads
+        self.seasons = checkpoint(_product_seasons(self.series, leads, tuning), "seasons")
+
+    def before(self, offset: int) -> DataFrame:
+        """Every forecast of a week before ``offset``, from every origin in the history."""
+        return self.between(1 - F.size("units"), offset - 1).where(F.col("offset") < offset)
+
+    def at(self, origin: int) -> DataFrame:
+        return self.between(origin, origin)
+
+    def between(self, first_origin: Column | int, last_origin: int) -> DataFrame:
+        units, seen = F.col("units"), F.col("seen")
+        first = F.greatest(F.lit(first_origin), 1 - F.size(units))
+        # A pair becomes a thousand rows, so the pairs are spread over all cores however few bytes they take.
+        tasks = self.series.sparkSession.sparkContext.defaultParallelism
+        started = self.series.where(first <= last_origin).repartition(tasks, *PAIR).withColumn("length", F.size(units))
+        at_origin = started.withColumn("origin", F.explode(F.sequence(first, F.lit(last_origin))))
+        at_origin = at_origin.withColumn("seen", F.col("length") + F.col("origin"))
+        sums = sums_before(units, seen, (1, FORECAST_WINDOW, *LEVEL_WINDOWS))
+        levels = at_origin.withColumns({f"sum_{weeks}": sold for weeks, sold in sums.items()})
+        levels = levels.withColumn("units", F.slice(units, seen + 1, self.leads))
+        rows = lookup(levels, self.seasons, "sku_id", "origin")
+        rows = rows.withColumn("step", F.explode(F.lit(list(range(self.leads)))))
+
+        means = {weeks: F.col(f"sum_{weeks}") / F.least(seen, F.lit(weeks)) for weeks in (1, *LEVEL_WINDOWS)}
+        selling, lifts = (means[4] > 0).cast("double"), F.get("lifts", "step")
+        seasonal = {**{weeks: means[weeks] for weeks in LEVEL_WINDOWS}, "peak": means[13]}
+        offset = F.col("origin") + F.col("step")
+        return rows.select(
+            *PAIR,
+            "length",
+            offset.alias("offset"),
+            add_weeks("last_week", offset + 1).alias("week"),
+            F.get(units, "step").alias("actual_units"),
+            (F.col(f"sum_{FORECAST_WINDOW}") / FORECAST_WINDOW + SAFETY_UNITS).alias("baseline"),
+            *[mean.alias(f"mean_{weeks}") for weeks, mean in means.items()],
+            (means[26] * (1 - selling)).alias("dormant"),
+            *[
+                (mean * selling * F.zeroifnull(lifts[f"lift_{span}"])).alias(f"season_{span}")
+                for span, mean in seasonal.items()
+            ],
+        )
 
-def one_week_split(series: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Features one week ahead: for training, and for the last weeks of the series that start before them."""
-    rows = demand_features(series, range(ONE_WEEK_ORIGINS.start, 0))
-    training = F.col("origin") < ONE_WEEK_ORIGINS.stop
-    return rows.where(training), rows.where(~training & (F.col("length") > HORIZON))
+
+def one_week_split(features: DemandFeatures, held_out_weeks: int = HORIZON) -> tuple[DataFrame, DataFrame]:
+    """All weeks before the last ones, for training; and those last weeks of the series that start before them."""
+    held_out = features.between(-held_out_weeks, -1).where(F.col("length") > held_out_weeks)
+    return features.before(-held_out_weeks), held_out
 
 
 def compare_with_baseline(rows: DataFrame, prediction: str) -> DataFrame:
@@ -110,9 +148,14 @@ def compare_with_baseline(rows: DataFrame, prediction: str) -> DataFrame:
     return forecasts.groupBy("method").agg(*error_measures(F.col("forecast") - F.col("actual_units")))
 
 
-def _excess_size() -> Column:
+def _excess_size(tuning: Tuning) -> Column:
     sizes = [F.abs("mean_4"), F.abs("mean_26"), F.abs("actual_units") / 4]
-    return F.greatest(F.greatest(*sizes) / GIANT_UNITS, F.lit(1.0))
+    return F.greatest(F.greatest(*sizes) / tuning.giant_units, F.lit(1.0))
+
+
+def _age_discount(tuning: Tuning) -> Column:
+    """What a row's error is divided by, so that its square halves with each half life."""
+    return F.pow(F.lit(2.0), -F.col("offset") / (2 * tuning.half_life_weeks))
 
 
 @dataclass(frozen=True)
@@ -120,14 +163,15 @@ class DemandModel:
     """Feature weights, and demand's variance around a forecast m: ``linear * m + quadratic * m ** 2``."""
 
     weights: dict[str, float]
+    tuning: Tuning = USUAL_TUNING
     variance_linear: float = 1.0
     variance_quadratic: float = 0.0
 
     @classmethod
-    def fit(cls, training: DataFrame) -> "DemandModel":
+    def fit(cls, training: DataFrame, tuning: Tuning = USUAL_TUNING) -> "DemandModel":
         features = {name: F.col(name) for name in FEATURES}
-        prior = {"mean_4": 0.5, "mean_13": 0.5}
-        return cls(fit_ridge(training, features, F.col("actual_units"), _excess_size(), prior))
+        scale, prior = _excess_size(tuning) * _age_discount(tuning), {"mean_4": 0.5, "mean_13": 0.5}
+        return cls(fit_ridge(training, features, F.col("actual_units"), scale, prior), tuning)
 
     def fit_variance(self, training: DataFrame) -> "DemandModel":
         mean = F.col("mean")
@@ -135,7 +179,7 @@ class DemandModel:
             training.withColumn("mean", self.predict()),
             features={"variance_linear": mean, "variance_quadratic": mean * mean},
             target=F.pow(F.col("actual_units") - mean, 2),
-            scale=(1 + mean) * F.pow(_excess_size(), 2),
+            scale=(1 + mean) * F.pow(_excess_size(self.tuning), 2) * _age_discount(self.tuning),
             prior={"variance_linear": 1.0},
         )
         return replace(self, **{name: max(weight, 0.0) for name, weight in fitted.items()})
@@ -144,23 +188,15 @@ class DemandModel:
         return weighted_sum({name: self.weights[name] for name in features})
 
     def predict(self) -> Column:
-        """The expected units of a ``demand_features`` row."""
+        """The expected units of a ``DemandFeatures`` row."""
         return non_negative(weighted_sum(self.weights))
 
-    def save(self, table: Table, training_origins: Sequence[int], leads: int) -> None:
-        """Store the model as one row, along with how it was trained."""
-        row = {
-            **self.weights,
-            "variance_linear": self.variance_linear,
-            "variance_quadratic": self.variance_quadratic,
-            "training_origins": list(training_origins),
-            "leads": leads,
-            "season_prior_units": SEASON_PRIOR_UNITS,
-            "giant_units": GIANT_UNITS,
-        }
-        table.overwrite(literal_rows(table.spark, [row]))
+    def as_row(self) -> dict[str, float]:
+        """The weights, variances and parameters, to be stored."""
+        variances = {"variance_linear": self.variance_linear, "variance_quadratic": self.variance_quadratic}
+        return {name: float(value) for name, value in (self.weights | variances | asdict(self.tuning)).items()}
 
     @classmethod
-    def load(cls, table: Table) -> "DemandModel":
-        row = table.read().first()
-        return cls({name: row[name] for name in FEATURES}, row["variance_linear"], row["variance_quadratic"])
+    def from_row(cls, row: Row) -> "DemandModel":
+        tuning = Tuning(**{parameter.name: row[parameter.name] for parameter in fields(Tuning)})
+        return cls({name: row[name] for name in FEATURES}, tuning, row["variance_linear"], row["variance_quadratic"])

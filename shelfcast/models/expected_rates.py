@@ -1,79 +1,99 @@
-"""What a pair should sell, given the size of its store and the popularity of its product."""
+"""What a pair should sell, given the size of its store and the popularity of its product.
+
+The factors that match every store's and every product's units are those of a Poisson regression.
+Each store's follows from the products', which leaves a convex function of one number per product.
+Newton steps find its minimum. Their length comes from the function's generalised self-concordance
+(Bach, 2010), which guarantees that every step is an improvement, so they cannot diverge.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_sum, once
-from shelfcast.functions.numeric import clamp
-from shelfcast.models.regression import cross_products
 from shelfcast.operators.frames import lookup
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import checkpoint
 
-REMEMBERED_SWEEPS = 16
+# The curvature between products is kept within blocks of this many, which bounds its size.
+BLOCK_PRODUCTS = 256
 
-# The furthest that mixing may move a factor's logarithm from the plain sweep's result.
-MAX_LEAP = 2.0
+# Curvature that is added in proportion to the gradient. It tames the first steps and fades near the minimum.
+_DAMPING = 0.1
 
 
-def _store_factors(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    weighted = lookup(pairs, products.select("sku_id", "log_factor"), "sku_id").groupBy("store_id")
-    return weighted.agg((F.sum("units") / F.sum(F.col("series_weeks") * F.exp("log_factor"))).alias("store_factor"))
+def _derivatives(stores: DataFrame, log_factors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per product, its fitted units, and its row of the curvature within its block."""
 
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            store = batch["products"].value_parent_indices().to_numpy()
+            product, weeks = (batch[name].flatten().to_numpy() for name in ("products", "weeks"))
+            units, weights = batch["units"].to_numpy()[store], weeks * np.exp(log_factors[product])
+            shares = weights / np.bincount(store, weights)[store]
+            for block in np.unique(product // width):
+                inside = product // width == block
+                spread = np.zeros((len(batch), width))
+                spread[store[inside], product[inside] % width] = (shares * np.sqrt(units))[inside]
+                fitted = np.bincount(product[inside] % width, (shares * units)[inside], width)
+                sums = np.column_stack([fitted, np.diag(fitted) - spread.T @ spread])
+                rows, columns = sums.nonzero()
+                yield pa.record_batch({"row": block * width + rows, "column": columns, "value": sums[rows, columns]})
 
-def _sweep(pairs: DataFrame, products: DataFrame, remembered: int) -> DataFrame:
-    """Fit the stores to the products, then the products to the stores, and remember the outcome."""
-    weighted = lookup(pairs, _store_factors(pairs, products), "store_id").groupBy("sku_id")
-    refitted = weighted.agg(F.log(F.sum("units") / F.sum(F.col("series_weeks") * F.col("store_factor"))).alias("refit"))
-    outcome = F.struct("refit", (F.col("refit") - F.col("log_factor")).alias("change"))
-    sweeps = F.slice(F.array_prepend("sweeps", outcome), 1, remembered)
-    return checkpoint(lookup(refitted, products, "sku_id").select("sku_id", sweeps.alias("sweeps")), "product-factors")
+    parts = stores.mapInArrow(of_batches, "row bigint, column bigint, value double")
+    rows, columns, values = (part.to_numpy() for part in parts.groupBy("row", "column").sum("value").toArrow().columns)
+    sums = np.zeros((len(log_factors), 1 + width))
+    sums[rows, columns] = values
+    return sums[:, 0], sums[:, 1:]
 
 
-def _mixing_weights(changes: np.ndarray) -> np.ndarray:
-    """Weights with sum 1 under which the remembered changes, given by their cross products, cancel best."""
-    scale = 1 / np.sqrt(np.diag(changes))
-    weights = scale * np.linalg.solve(changes * np.outer(scale, scale) + 1e-10 * np.eye(len(scale)), scale)
-    return weights / weights.sum()
+def _log_factors(stores: DataFrame, units: np.ndarray, weeks: np.ndarray, tolerance: float) -> np.ndarray:
+    log_factors, width = np.log(units / weeks), min(len(units), BLOCK_PRODUCTS)
+    while len(units):
+        fitted, curvature = _derivatives(stores, log_factors, width)
+        shortfall = units - fitted
+        if (np.abs(shortfall) <= tolerance * units).all():
+            break
+        step, damping = np.empty(len(units)), _DAMPING * np.abs(shortfall) + 1e-13 * units
+        for block in (slice(start, start + width) for start in range(0, len(units), width)):
+            damped = curvature[block, : len(units[block])] + np.diag(damping[block])
+            step[block] = np.linalg.solve(damped, shortfall[block])
+        reach = max(np.ptp(step), 1e-12)
+        log_factors = log_factors + step * np.log1p(reach) / reach
+    return log_factors
 
 
-def _product_factors(pairs: DataFrame, tolerance: float, max_sweeps: int) -> DataFrame:
-    products = pairs.groupBy("sku_id").agg(
-        F.log(F.sum("units") / F.sum("series_weeks")).alias("log_factor"),
-        F.array().cast("array<struct<refit: double, change: double>>").alias("sweeps"),
-    )
-    products, remembered = checkpoint(products, "product-factors"), 0
-    for _ in range(max_sweeps):
-        remembered = min(remembered + 1, REMEMBERED_SWEEPS)
-        products = _sweep(pairs, products, remembered)
-        sweeps = [F.col("sweeps")[age] for age in range(remembered)]
-        changes = cross_products(products, [sweep["change"] for sweep in sweeps])
-        if changes[0, 0] <= tolerance**2:
-            return products.withColumn("log_factor", sweeps[0]["refit"])
-        if changes[0, 0] > 4 * np.diag(changes).min():
-            # The last extrapolation overshot, so the earlier sweeps are no guide any more.
-            remembered = 1
-        weights = _mixing_weights(changes[:remembered, :remembered]).tolist()
-        plain, mixed = sweeps[0]["refit"], sum(sweeps[age]["refit"] * weight for age, weight in enumerate(weights))
-        products = products.withColumn("log_factor", plain + clamp(mixed - plain, -MAX_LEAP, MAX_LEAP))
-    raise RuntimeError(f"Store and product factors did not settle in {max_sweeps} sweeps.")
-
-
-def expected_rates(series: DataFrame, tolerance: float = 1e-10, max_sweeps: int = 500) -> DataFrame:
+def expected_rates(series: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Each selling pair's observed weekly rate, its expected rate, and their ratio as ``performance``.
 
-    The expected rate is a store factor times a product factor, chosen so that every store's and
-    every product's units are matched. They come from iterative proportional fitting (Deming and
-    Stephan, 1940), sped up by mixing the last sweeps (Anderson, 1965). Both stay in tables.
+    The expected rate is a store factor times a product factor, chosen so that every store's units
+    are matched, and every product's up to a relative ``tolerance``. Each step is one pass over the
+    stores; only figures per product leave the cluster.
     """
     totals = series.select(
         *PAIR, F.size("units").cast("bigint").alias("series_weeks"), once(array_sum("units")).alias("units")
     )
     pairs = checkpoint(totals.where(F.col("units") > 0), "pair-totals")
-    products = _product_factors(pairs, tolerance, max_sweeps)
-    observed, expected = F.col("units") / F.col("series_weeks"), F.col("store_factor") * F.exp("log_factor")
-    return lookup(lookup(pairs, products, "sku_id"), _store_factors(pairs, products), "store_id").select(
+    sku_ids, units, weeks = pairs.groupBy("sku_id").sum("units", "series_weeks").toArrow().sort_by("sku_id").columns
+
+    def per_product(name: str, values: np.ndarray) -> DataFrame:
+        return lookup(pairs, series.sparkSession.createDataFrame(pa.table({"sku_id": sku_ids, name: values})), "sku_id")
+
+    items = F.collect_list(F.struct("product", "series_weeks"))
+    numbered = per_product("product", np.arange(len(sku_ids))).groupBy("store_id")
+    stores = numbered.agg(
+        F.sum("units").alias("units"), items["product"].alias("products"), items["series_weeks"].alias("weeks")
+    )
+    log_factors = _log_factors(checkpoint(stores, "store-ranges"), units.to_numpy(), weeks.to_numpy(), tolerance)
+
+    rated = per_product("factor", np.exp(log_factors))
+    size = F.sum("units") / F.sum(F.col("series_weeks") * F.col("factor"))
+    sizes = rated.groupBy("store_id").agg(size.alias("size"))
+    observed, expected = F.col("units") / F.col("series_weeks"), F.col("size") * F.col("factor")
+    return lookup(rated, sizes, "store_id").select(
         *PAIR,
         "series_weeks",
         observed.alias("observed_rate"),

@@ -31,7 +31,8 @@ def fit_ridge(
     The pull matters only when there are few rows, and gives a usable model when there are none.
     Weights are rounded, so that the order in which partial sums arrive does not show in them.
     """
-    products = cross_products(rows, [column / scale for column in (*features.values(), target)])
+    weighted = rows.withColumn("row_weight", 1 / scale)
+    products = cross_products(weighted, [column * F.col("row_weight") for column in (*features.values(), target)])
     start = np.array([prior.get(name, 0.0) for name in features])
     penalized = products[:-1, :-1] + strength * np.eye(len(features))
     change = np.linalg.lstsq(penalized, products[:-1, -1] - products[:-1, :-1] @ start, rcond=None)[0]

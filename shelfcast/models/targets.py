@@ -5,16 +5,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import HORIZON
 from shelfcast.functions.numeric import non_negative
 from shelfcast.models.demand import SALES_FEATURES, DemandModel
 from shelfcast.operators.grids import for_each_policy
 from shelfcast.schemas import PAIR, PAIR_WEEK
 
-# Whole plans are rehearsed from each of these origins: four to learn from, one to validate on, and the real one.
-TRAINING_ORIGINS = tuple(-HORIZON * plans_back for plans_back in range(2, 6))
-VALIDATION_ORIGIN = -HORIZON
-PLAN_ORIGIN = 0
+# Profit is counted in cents, so a unit that adds less than half of one is not worth stocking.
+_LEAST_GAIN = 0.005
 
 
 def _best_target(model: DemandModel, life_weeks: Column, pack_size: Column) -> Column:
@@ -22,7 +19,8 @@ def _best_target(model: DemandModel, life_weeks: Column, pack_size: Column) -> C
 
     Demand is taken as logistic with the learned mean and variance. Stock earns its margin on what
     this week's demand takes, and is wasted only as far as a whole shelf life of demand leaves it
-    over. Packs put more on the shelf than the target asks for. Stocking nothing is a candidate too.
+    over. Packs put more on the shelf than the target asks for. That profit is concave in the stock,
+    so bisection finds its peak, and the best target is one of the two around it, or nothing.
     """
     linear, quadratic = model.variance_linear, model.variance_quadratic
 
@@ -30,15 +28,27 @@ def _best_target(model: DemandModel, life_weeks: Column, pack_size: Column) -> C
     def choose(mean: pd.Series, price: pd.Series, cost: pd.Series, life: pd.Series, pack: pd.Series) -> pd.Series:
         mean, price, cost, life, pack = (column.to_numpy(float)[:, None] for column in (mean, price, cost, life, pack))
 
-        def deviation(expected: np.ndarray) -> np.ndarray:
-            return np.sqrt(linear * expected + quadratic * expected**2 + 1e-6)
+        def spread(expected: np.ndarray) -> np.ndarray:
+            return np.sqrt(3 * (linear * expected + quadratic * expected**2 + 1e-6)) / np.pi
 
         def left_over(stock: np.ndarray, expected: np.ndarray) -> np.ndarray:
-            scale = deviation(expected) * np.sqrt(3) / np.pi
-            return scale * np.logaddexp(0, (stock - expected) / scale)
-
-        targets = np.maximum(np.rint(mean + np.linspace(-1, 3, 17) * deviation(mean)), 1)
-        stock = np.where(life == 1, np.ceil(targets / pack) * pack, np.maximum(targets + (pack - 1) / 2, pack))
+            return spread(expected) * np.logaddexp(0, (stock - expected) / spread(expected))
+
+        def stays(stock: np.ndarray, expected: np.ndarray) -> np.ndarray:
+            return (1 + np.tanh((stock - expected) / spread(expected) / 2)) / 2
+
+        peak = np.zeros_like(mean)
+        step = mean + spread(mean) * np.log1p(np.maximum(price - cost, 0) / _LEAST_GAIN)
+        while (step := step / 2).max() > 0.01:
+            stock = peak + step
+            gain = (price - cost) * (1 - stays(stock, mean)) - cost * stays(stock, mean * life) / life
+            peak = np.where((gain > _LEAST_GAIN) & (step > 0.01), stock, peak)
+
+        packs = np.maximum(np.floor(peak / pack) + [0, 1], 1)
+        refilled = np.clip(np.rint(peak), (packs - 1) * pack + 1, packs * pack)
+        topped_up = np.maximum(np.floor(peak - (pack - 1) / 2) + [0, 1], 1)
+        targets = np.where(life == 1, refilled, topped_up)
+        stock = np.where(life == 1, packs * pack, np.maximum(topped_up + (pack - 1) / 2, pack))
         profit = (price - cost) * (stock - left_over(stock, mean)) - cost * left_over(stock, mean * life) / life
         best = np.take_along_axis(targets, profit.argmax(axis=1)[:, None], axis=1)
         worthwhile = (profit.max(axis=1, keepdims=True) > 0) & (price > cost)

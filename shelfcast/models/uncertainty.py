@@ -10,12 +10,11 @@ from shelfcast.operators.frames import lookup
 from shelfcast.operators.quantiles import histogram, quantile, summarize
 
 QUANTILES = {"q50": 0.5, "q90": 0.9}
-TOP_BAND = 12
 
 
 def _band() -> Column:
     """Forecasts of similar size share a band, since slow sellers miss very differently from fast ones."""
-    return F.least(F.floor(2 * F.log2(1 + F.col("predicted_units"))), F.lit(TOP_BAND))
+    return F.floor(2 * F.log2(1 + F.col("predicted_units")))
 
 
 def _scale() -> Column:

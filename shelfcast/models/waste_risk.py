@@ -11,6 +11,7 @@ from shelfcast.functions.arrays import sum_before
 from shelfcast.functions.numeric import clamp, non_negative, present
 from shelfcast.operators.frames import literal_rows, stack
 from shelfcast.operators.ledger import ledger_rows, replay
+from shelfcast.reporting import log
 from shelfcast.schemas import PAIR, PAIR_WEEK
 
 
@@ -41,12 +42,19 @@ def _with_features(examples: DataFrame) -> DataFrame:
     )
 
 
-def fit_waste_model(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression. One blank example of each outcome keeps it defined on any training set."""
+def fit_waste_model(examples: DataFrame, max_iterations: int = 1000) -> LogisticRegressionModel:
+    """Fit a logistic regression. One blank example of each outcome keeps it defined on any training set.
+
+    It runs until it has converged, and warns if ``max_iterations``, which the model stores, ended it first.
+    """
     blanks = literal_rows(
         examples.sparkSession, [{"wasted": outcome, "signals": [0.0] * len(_signals())} for outcome in (False, True)]
     )
-    return LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(_with_features(stack([examples, blanks])))
+    estimator = LogisticRegression(regParam=1e-4, maxIter=max_iterations, tol=1e-4)
+    model = estimator.fit(_with_features(stack([examples, blanks])))
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("The waste model had not converged after %d iterations.", max_iterations)
+    return model
 
 
 def predict_waste(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,29 +13,39 @@ from shelfcast.operators.quantiles import histogram, quantile, summarize
 from shelfcast.scratch import checkpoint
 
 
+def _draws_per_block(cents: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Per ``block``, how many of each replicate's ``draws`` fall in it."""
+    sizes = dict(sorted(cents.groupBy("block").count().collect())) or {0: 1}
+    stores = sum(sizes.values())
+    draws = np.random.default_rng(seed).multinomial(stores, np.array(list(sizes.values())) / stores, replicates)
+    return cents.sparkSession.createDataFrame(pa.table({"block": list(sizes), "draws": list(draws.T.astype(np.int32))}))
+
+
 def gain_interval(
     gains: DataFrame, confidence: float = 0.95, replicates: int = 2000, block_size: int = 1024, seed: int = 0
 ) -> DataFrame:
     """One row: the summed ``profit_gain`` of the stores in ``gains`` and a bootstrap interval around it.
 
-    Stores are hashed into blocks of about ``block_size``, and each replicate redraws every block
-    from itself, so no draw crosses a shuffle. Blocks are random, which makes the variance fall
-    short of the plain bootstrap's by only about one part in ``block_size``. Draws are hashes of
-    their position, so a rerun or a retried task repeats them.
+    Stores are hashed into blocks of about ``block_size``. A multinomial draw tells how many of a
+    replicate's stores come from each block, and the block draws that many from itself. This is
+    exactly the plain bootstrap, at any size, yet no draw crosses a shuffle. Draws are seeded or are
+    hashes of their position, so a rerun or a retried task repeats them.
     """
     cents = checkpoint(gains.select("store_id", F.rint(F.col("profit_gain") * 100).alias("cents")), "store-gains")
     block_count = max(1, math.ceil(cents.count() / block_size))
     tasks = min(block_count, 4 * cents.sparkSession.sparkContext.defaultParallelism)
+    cents = cents.withColumn("block", F.pmod(F.xxhash64("store_id"), F.lit(block_count)))
     blocks = (
-        cents.withColumn("block", F.pmod(F.xxhash64("store_id"), F.lit(block_count)))
-        .repartition(tasks, "block")
+        cents.repartition(tasks, "block")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list("cents")).alias("members"))
+        .join(_draws_per_block(cents, replicates, seed), "block")
     )
     drawn = F.pmod(F.xxhash64(F.lit(seed), "block", "replicate", "draw"), F.size("members")).cast("int")
     sums = (
-        blocks.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.size("members"))))
+        blocks.select("block", "members", F.posexplode("draws").alias("replicate", "count"))
+        .where(F.col("count") > 0)
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.col("count"))))
         .groupBy("replicate")
         .agg((F.sum(F.get("members", drawn)) / 100).alias("gain"))
     )

@@ -1,5 +1,7 @@
 """The product, store and stock sheets: current rows, lookups and defaults."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,30 @@ from shelfcast.functions.numeric import fill_missing, finite_or_null, non_negati
 from shelfcast.functions.stock import shelf_life_weeks
 from shelfcast.operators.frames import latest_per_key, lookup
 from shelfcast.operators.ranking import top_rows
-from shelfcast.schemas import PAIR
+from shelfcast.schemas import PAIR, SHEETS, SKU_CATALOG, STORE_CATALOG
+
+# The columns that the weekly tables have, or use while they are built, beside those of the sheets.
+_WEEKLY_COLUMNS = ("week", "weekly_units", "slot", "total", "cap", "latest")
+
+
+def rename_clashes(skus: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sheets with their further columns named so that all fit in one weekly table.
+
+    A name that is taken gets ``sku_`` or ``store_`` in front, and dots and backticks become underscores.
+    """
+    taken = {*_WEEKLY_COLUMNS, *[column for layout in SHEETS for column in layout.types]}
+
+    def free_name(name: str, prefix: str) -> str:
+        name = re.sub("[.`]", "_", name)
+        while name.lower() in taken:
+            name = prefix + name
+        taken.add(name.lower())
+        return name
+
+    return tuple(
+        sheet.toDF(*[name if name in layout.types else free_name(name, prefix) for name in sheet.columns])
+        for sheet, layout, prefix in ((skus, SKU_CATALOG, "sku_"), (stores, STORE_CATALOG, "store_"))
+    )
 
 
 def current_rows(sheet: DataFrame, *key: str) -> DataFrame:

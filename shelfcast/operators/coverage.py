@@ -1,6 +1,6 @@
 """Where the sales history has rows and where it has none."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import defaults
@@ -11,9 +11,13 @@ from shelfcast.operators.series import latest_week
 from shelfcast.schemas import PAIR
 
 
-def pair_coverage(weekly: DataFrame) -> DataFrame:
-    """The share of the table's distinct weeks in which each pair has a row; null counts as a week."""
-    total_weeks = weekly.select("week").distinct().agg(F.count("*")).scalar()
+def pair_coverage(weekly: DataFrame, total_weeks: Column | None = None) -> DataFrame:
+    """The share of the table's distinct weeks in which each pair has a row; null counts as a week.
+
+    Passing their number as ``total_weeks`` spares a second pass over the table.
+    """
+    if total_weeks is None:
+        total_weeks = weekly.select("week").distinct().agg(F.count("*")).scalar()
     return (
         weekly.groupBy(*PAIR)
         .agg(F.count("*").alias("weeks_present"))

@@ -78,9 +78,11 @@ def forecast_sensitivity(
     return aggregate_variants(errors, variants, *error_measures(F.col("miss") + F.col("safety_units")))
 
 
-def rolling_origin_errors(series: DataFrame, window: int = FORECAST_WINDOW, horizon: int = HORIZON) -> DataFrame:
+def rolling_origin_errors(
+    series: DataFrame, window: int = FORECAST_WINDOW, horizon: int = HORIZON, safety_units: float = SAFETY_UNITS
+) -> DataFrame:
     """Errors per product and lead when the forecast of every possible week is held for ``horizon`` weeks."""
-    origins = _forecast_every_week(series, window, SAFETY_UNITS).where(F.col("index") >= window)
+    origins = _forecast_every_week(series, window, safety_units).where(F.col("index") >= window)
     later = F.posexplode(F.slice("units", F.col("index") + 1, horizon)).alias("step", "later_units")
     return (
         origins.select("sku_id", "forecast", later)

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.numeric import present
 from shelfcast.scratch import checkpoint
@@ -41,6 +42,11 @@ def without(rows: DataFrame, known: DataFrame, *key: str) -> DataFrame:
     return _join_on(rows, known.select(*key), key, "left_anti")
 
 
+def among(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, which should have few rows per key."""
+    return _join_on(rows, wanted.select(*key), key, "left_semi")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the greatest ``order`` columns; null is the least.
 
@@ -68,6 +74,11 @@ def for_each_variant(rows: DataFrame, variants: Sequence[dict]) -> DataFrame:
     return rows.select("*", F.inline(F.array(*structs)))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.range(0).select().to(StructType.fromDDL(schema)).where(F.lit(False))
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
     """A few constant rows as a frame that needs no Python worker."""
     return for_each_variant(spark.range(1, numPartitions=1).select(), rows)

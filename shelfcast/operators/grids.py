@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import CAP_QUANTILE, FORECAST_WINDOW, HORIZON, SAFETY_UNITS
+from shelfcast.defaults import FORECAST_WINDOW, HORIZON, SAFETY_UNITS
 from shelfcast.functions.arrays import last_indexes, mean_before, moving_forecast, once, value_at
 from shelfcast.functions.calendar import add_weeks, week_monday, weeks_from
 from shelfcast.functions.numeric import non_negative, present, total
@@ -19,6 +19,7 @@ from shelfcast.operators.outliers import quantile_caps
 from shelfcast.operators.series import dense_series, history_rows, latest_week
 from shelfcast.operators.weekly import week_list
 from shelfcast.schemas import PAIR, PAIR_DAY
+from shelfcast.settings import DEFAULTS, Settings
 
 
 def _fill_positions(pairs: DataFrame, demand: str, forecast: Callable[[Column], Column]) -> DataFrame:
@@ -50,18 +51,25 @@ def first_replay_week(histories: DataFrame, horizon: int = HORIZON) -> Column:
     return add_weeks(latest_week(histories), 1 - horizon)
 
 
-def leak_free_grid(histories: DataFrame, horizon: int = HORIZON, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
+def rows_before_replay(histories: DataFrame, horizon: int) -> DataFrame:
+    """The weekly rows with both ids from before the last ``horizon`` calendar weeks."""
+    return history_rows(histories).where(present(*PAIR) & (F.col("week") < first_replay_week(histories, horizon)))
+
+
+def leak_free_grid(histories: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """A grid over the last calendar weeks in which no forecast depends on its own or a later week.
 
     It takes uncapped histories. Pairs and caps come from the weeks before the replay, and demand
     is not capped.
     """
-    before_replay = F.col("week") < first_replay_week(histories, horizon)
-    caps = quantile_caps(history_rows(histories).where(present(*PAIR) & before_replay), cap_quantile)
+    horizon = settings.horizon
+    caps = quantile_caps(rows_before_replay(histories, horizon), settings.cap_quantile)
     series = dense_series(histories, caps).where(F.size("units") > horizon)
     weeks = weeks_from(add_weeks("last_week", 1 - horizon), horizon)
     placed = series.withColumn("weeks", once(weeks)).withColumn("positions", last_indexes("units", horizon))
-    grid = _fill_positions(placed, "recorded", lambda index: mean_before(F.col("units"), index) + SAFETY_UNITS)
+    grid = _fill_positions(
+        placed, "recorded", lambda index: mean_before(F.col("units"), index, settings.window) + settings.safety_units
+    )
     return grid.drop("recorded", "first_week", "last_week")
 
 

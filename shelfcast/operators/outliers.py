@@ -48,9 +48,8 @@ def winsorize(weekly: DataFrame, caps: DataFrame | None = None) -> DataFrame:
     return attach_caps(weekly, caps).withColumn("weekly_units", capped(F.col("weekly_units"))).drop("cap")
 
 
-def outlier_report(weekly: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
-    """One row: how many weekly rows lie above their product's cap, and their share of all rows."""
-    counted = histogram(weekly, "weekly_units", ["sku_id"])
+def outlier_share(counted: DataFrame, cap_quantile: float) -> DataFrame:
+    """``outlier_report`` from a histogram of the weekly units per product."""
     products = summarize(counted, ["sku_id"], rows=total("frequency"), above=total_above(cap_quantile))
     rows, outliers = total("rows"), total(F.when(present("sku_id"), F.col("above")))
     return products.agg(
@@ -58,6 +57,11 @@ def outlier_report(weekly: DataFrame, cap_quantile: float = CAP_QUANTILE) -> Dat
     )
 
 
+def outlier_report(weekly: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
+    """One row: how many weekly rows lie above their product's cap, and their share of all rows."""
+    return outlier_share(histogram(weekly, "weekly_units", ["sku_id"]), cap_quantile)
+
+
 def iqr_outliers(weekly: DataFrame, reach: float = 1.5) -> DataFrame:
     """The rows more than ``reach`` interquartile ranges outside their product's quartiles."""
     first, third = quantile(0.25), quantile(0.75)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import HORIZON, SAFETY_UNITS
+from shelfcast.defaults import FORECAST_WINDOW, HORIZON
 from shelfcast.functions.arrays import array_sum, last_values, mean_before, once, sum_before
 from shelfcast.functions.calendar import WEEKS_PER_YEAR, add_weeks
 from shelfcast.functions.numeric import non_negative, present, total
@@ -14,24 +14,25 @@ from shelfcast.operators.grids import attach_weekly, every_week, for_each_policy
 from shelfcast.operators.ledger import backtest_kpis, fifo_ledger
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import checkpoint
+from shelfcast.settings import DEFAULTS, Settings
 
 LEVEL_WEEKS = 13
 
 
-def weekly_rate() -> Column:
+def weekly_rate(window: int = FORECAST_WINDOW) -> Column:
     """A series' mean units over the last forecast window; weeks before its start count as 0."""
-    return mean_before(F.col("units"), F.size("units"))
+    return mean_before(F.col("units"), F.size("units"), window)
 
 
-def next_forecast(series: DataFrame) -> DataFrame:
+def next_forecast(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``forecast``: the baseline for the week after the series."""
-    return series.withColumn("forecast", once(weekly_rate() + SAFETY_UNITS))
+    return series.withColumn("forecast", once(weekly_rate(settings.window) + settings.safety_units))
 
 
-def monday_orders(pairs: DataFrame) -> DataFrame:
+def monday_orders(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Next Monday's order, for series with their parameters."""
     needed = net_requirement(F.col("forecast"), F.col("opening_units"))
-    return next_forecast(pairs).select(
+    return next_forecast(pairs, settings).select(
         *PAIR,
         add_weeks("last_week", 1).alias("week"),
         "forecast",
@@ -42,12 +43,12 @@ def monday_orders(pairs: DataFrame) -> DataFrame:
     )
 
 
-def projected_market_orders(pairs: DataFrame, stores: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def projected_market_orders(pairs: DataFrame, stores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Orders per market, product and week if every pair keeps selling at its current rate."""
     grid = (
-        future_grid(next_forecast(enrich_store(pairs, stores)), horizon)
+        future_grid(next_forecast(enrich_store(pairs, stores), settings), settings.horizon)
         .withColumn("forecasts", every_week(F.col("forecast")))
-        .withColumn("demands", every_week(non_negative(F.col("forecast") - SAFETY_UNITS)))
+        .withColumn("demands", every_week(non_negative(F.col("forecast") - settings.safety_units)))
     )
     return (
         fifo_ledger(grid, "region", "market")
@@ -60,11 +61,13 @@ def projected_market_orders(pairs: DataFrame, stores: DataFrame, horizon: int =
     )
 
 
-def opening_stock_at_risk(inventory: DataFrame, series: DataFrame, skus: DataFrame) -> DataFrame:
+def opening_stock_at_risk(
+    inventory: DataFrame, series: DataFrame, skus: DataFrame, window: int = FORECAST_WINDOW
+) -> DataFrame:
     """The part of each pair's stock that will expire before it sells at the current rate."""
     stock, rate = F.col("opening_units"), F.col("weekly_rate")
     stocked = current_rows(inventory, *PAIR).where(present(*PAIR) & (stock > 0))
-    rated = lookup(stocked, series.select(*PAIR, weekly_rate().alias("weekly_rate")), *PAIR)
+    rated = lookup(stocked, series.select(*PAIR, weekly_rate(window).alias("weekly_rate")), *PAIR)
     at_risk = non_negative(stock - rate * F.col("life_weeks"))
     return product_parameters(rated.withColumn("weekly_rate", non_negative(rate)), skus).select(
         *PAIR,
@@ -114,17 +117,17 @@ def target_rows(planned: DataFrame) -> DataFrame:
 
 
 def target_sheet(planned: DataFrame, stores: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """``seasonal_targets`` as one row per pair, with the store's area and a column per week."""
+    """Each pair's ``weeks`` and ``targets`` laid out with the store's area and a column per week."""
     weeks = [F.col("targets")[step]["target_units"].alias(f"week_{step + 1:02d}") for step in range(horizon)]
     sheet = enrich_store(planned, stores)
     return sheet.select(*PAIR, "region", "market", F.get("weeks", 0).alias("first_week"), *weeks)
 
 
-def forward_test(grid: DataFrame, actual: DataFrame, **targets: Column) -> DataFrame:
+def forward_test(grid: DataFrame, actual: DataFrame, settings: Settings = DEFAULTS, **targets: Column) -> DataFrame:
     """Per product, the totals of the 'baseline' rule and of each named array of targets against later sales.
 
     ``grid`` holds series with their parameters and future ``weeks``; ``actual`` is a weekly table.
     """
-    demanded = attach_weekly(next_forecast(grid), actual, demands="weekly_units")
+    demanded = attach_weekly(next_forecast(grid, settings), actual, demands="weekly_units")
     policies = for_each_policy(demanded, baseline=F.array_repeat("forecast", F.size("weeks")), **targets)
     return backtest_kpis(fifo_ledger(policies, "policy"), "policy", "sku_id")

@@ -9,32 +9,37 @@ from shelfcast.operators import quantiles
 from shelfcast.operators.frames import side_by_side, stack
 from shelfcast.operators.weekly import distinct_pairs
 from shelfcast.schemas import PAIR
+from shelfcast.scratch import checkpoint
 
 
-def sales_overview(daily: DataFrame) -> DataFrame:
-    """One row: the rows, distinct stores, products and pairs, and the first and last date."""
-    pairs = daily.groupBy(*PAIR).agg(
-        F.count("*").alias("rows"), F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date")
-    )
-    return pairs.agg(
-        total("rows").alias("rows"),
-        count_values("store_id").alias("stores"),
-        count_values("sku_id").alias("skus"),
-        F.count("*").alias("pairs"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+def sales_tallies(daily: DataFrame) -> DataFrame:
+    """The sales counted per pair and value of ``units``: all that the profile needs, in far fewer rows."""
+    return daily.groupBy(*PAIR, "units").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull("sale_date")).alias("undated_rows"),
+        F.min("sale_date").alias("first_date"),
+        F.max("sale_date").alias("last_date"),
     )
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
-    """One row with the number of nulls in every column, as ``null_<column>``."""
-    return rows.agg(*[F.count_if(F.isnull(name)).alias(f"null_{name}") for name in rows.columns])
+def sales_overview(tallies: DataFrame) -> DataFrame:
+    """One row from ``sales_tallies``: the rows, distinct stores, products and pairs, and the first and last date."""
+    dates = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    extent = [total("rows").alias("rows"), *dates]
+    distinct = [count_values("store_id").alias("stores"), count_values("sku_id").alias("skus")]
+    return tallies.groupBy(*PAIR).agg(*extent).agg(*distinct, F.count("*").alias("pairs"), *extent)
+
 
+def null_counts(tallies: DataFrame) -> DataFrame:
+    """One row from ``sales_tallies`` with the number of nulls in every sales column, as ``null_<column>``."""
+    nulls = {name: F.when(F.isnull(name), F.col("rows")) for name in (*PAIR, "units")} | {"sale_date": "undated_rows"}
+    return tallies.agg(*[total(rows).alias(f"null_{name}") for name, rows in nulls.items()])
 
-def units_stats(daily: DataFrame) -> DataFrame:
-    """One row with the exact distribution of the daily units that are not null."""
+
+def units_stats(tallies: DataFrame) -> DataFrame:
+    """One row from ``sales_tallies`` with the exact distribution of the daily units that are not null."""
     return quantiles.summarize(
-        quantiles.histogram(daily, "units"),
+        tallies.groupBy(F.col("units").alias("value")).agg(F.sum("rows").alias("frequency")),
         mean=quantiles.mean(),
         median=quantiles.median(),
         std=quantiles.standard_deviation(),
@@ -89,11 +94,6 @@ def table_shape(sheet: DataFrame) -> DataFrame:
     return sheet.agg(F.count("*").alias("rows"), F.lit(len(sheet.drop("sheet_row").columns)).alias("columns"))
 
 
-def table_shapes(sheets: dict[str, DataFrame]) -> DataFrame:
-    """One ``table_shape`` row per named sheet."""
-    return stack(table_shape(sheet).select(F.lit(name).alias("sheet"), "*") for name, sheet in sheets.items())
-
-
 def _metrics(section: str, summary: DataFrame) -> DataFrame:
     cells = [
         F.struct(
@@ -107,12 +107,13 @@ def _metrics(section: str, summary: DataFrame) -> DataFrame:
 
 
 def profile(daily: DataFrame, sheets: dict[str, DataFrame], possible_pairs: int = defaults.POSSIBLE_PAIRS) -> DataFrame:
-    """All summaries of the raw inputs, as one row per ``section`` and ``metric``."""
+    """All summaries of the raw inputs, as one row per ``section`` and ``metric``. The sales are read once."""
+    tallies = checkpoint(sales_tallies(daily), "sales-tallies")
     summaries = [
-        ("daily_sales", sales_overview(daily)),
-        ("daily_sales", null_counts(daily)),
-        ("units", units_stats(daily)),
+        ("daily_sales", sales_overview(tallies)),
+        ("daily_sales", null_counts(tallies)),
+        ("units", units_stats(tallies)),
         *[(name, table_shape(sheet)) for name, sheet in sheets.items()],
-        ("opening_inventory", pair_census(daily, sheets["opening_inventory"], possible_pairs)),
+        ("opening_inventory", pair_census(tallies, sheets["opening_inventory"], possible_pairs)),
     ]
     return stack(_metrics(section, summary) for section, summary in summaries)

@@ -1,5 +1,6 @@
 """Sales in money: by area and by pair."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from shelfcast.operators.ranking import running_totals
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import checkpoint
 
+# With prices of up to this many digits, a whole chain's revenue in cents fits Spark's widest decimal.
+_PRICE_DIGITS = 18
+
 
 def area_rollup(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate each ``by`` group per market, per region and in total, told apart by ``area_level``."""
@@ -40,18 +44,26 @@ def region_market_rollup(daily: DataFrame, skus: DataFrame, stores: DataFrame) -
 
 
 def pair_abc_classes(daily: DataFrame, skus: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
-    """Rank the pairs with positive revenue and class them by the share held by those before them."""
+    """Rank the pairs with positive revenue and class them by the share held by those before them.
+
+    Money is exact to the cent. Only beside an absurd price is it counted in a larger unit, so that sums fit.
+    """
     sold = daily.where(present(*PAIR)).groupBy(*PAIR).agg(total("units").alias("units"))
-    price = finite_or_null(F.col("price")).cast("decimal(17, 2)")
-    earning = enrich_sku(sold, skus).where((price > 0) & (F.col("units") > 0))
-    pairs = checkpoint(earning.select(*PAIR, (F.col("units") * price).alias("revenue")), "pair-revenue")
-
-    order = [F.desc("revenue"), F.asc("store_id"), F.asc("sku_id")]
-    ranked = running_totals(pairs, order, {"revenue_rank": F.lit(1), "cumulative": F.col("revenue")})
-    before, overall = (F.col("cumulative") - F.col("revenue")) * 100, F.col("overall")
-    return ranked.withColumn("overall", pairs.agg(F.sum("revenue")).scalar()).select(
+    price, units = F.col("price"), F.col("units")
+    priced = enrich_sku(sold, skus).select(*PAIR, units, F.round(finite_or_null(price), 2).alias("price"))
+    earning = checkpoint(priced.where((price > 0) & (units > 0)), "pair-revenue")
+    digits = math.ceil(math.log10(earning.agg(F.max(price)).first()[0] or 1))
+    money_unit = 10.0 ** max(digits - _PRICE_DIGITS, 0)
+    amount = units * (price / money_unit).cast(f"decimal({_PRICE_DIGITS + 3}, 2)")
+    revenue = amount.cast("double") if money_unit == 1 else units * price
+    pairs = earning.select(*PAIR, amount.alias("amount"), revenue.alias("revenue"))
+
+    order = [F.desc("amount"), F.desc("revenue"), F.asc("store_id"), F.asc("sku_id")]
+    ranked = running_totals(pairs, order, {"revenue_rank": F.lit(1), "cumulative": F.col("amount")})
+    before, overall = (F.col("cumulative") - F.col("amount")) * 100, F.col("overall")
+    return ranked.withColumn("overall", pairs.agg(F.sum("amount")).scalar()).select(
         *PAIR,
-        F.col("revenue").cast("double"),
+        "revenue",
         "revenue_rank",
         (F.col("cumulative").cast("double") / overall.cast("double") * 100).alias("cumulative_pct"),
         F.when(before < overall * a_pct, "A").when(before < overall * b_pct, "B").otherwise("C").alias("abc_class"),

@@ -18,6 +18,7 @@ from shelfcast.operators.outliers import product_statistics
 from shelfcast.operators.quantiles import quantile, total_above
 from shelfcast.operators.series import apply_cap, history_rows
 from shelfcast.scratch import checkpoint
+from shelfcast.settings import DEFAULTS, Settings
 
 
 def policy_sensitivity(
@@ -36,7 +37,7 @@ def policy_sensitivity(
 
 
 def cap_sensitivity(
-    pairs: DataFrame, weeks: DataFrame, permilles: Sequence[int] = (950, 990, 995, 1000)
+    pairs: DataFrame, weeks: DataFrame, permilles: Sequence[int] = (950, 990, 995, 1000), settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Totals for every cap quantile, given in thousandths, and the weekly rows that it lowers.
 
@@ -50,7 +51,7 @@ def cap_sensitivity(
     caps = checkpoint(caps, "caps")
     variants = [{"cap_permille": permille, "variant": index} for index, permille in enumerate(permilles)]
     capped = for_each_variant(lookup(pairs, caps, "sku_id"), variants).withColumn("cap", F.get("caps", "variant"))
-    ledger = fifo_ledger(demand_grid(apply_cap(capped), weeks), *variants[0])
+    ledger = fifo_ledger(demand_grid(apply_cap(capped), weeks, settings.window, settings.safety_units), *variants[0])
     lowered = for_each_variant(caps, variants).select(*variants[0], F.get("lowered", "variant").alias("capped_rows"))
     totals = aggregate_variants(stack([ledger, lowered]), variants, total("capped_rows").alias("capped_rows"), *kpis())
     return totals.drop("variant")
@@ -107,7 +108,7 @@ def policy_comparison(grid: DataFrame, by: str = "sku_id", lookback: int = 13) -
     return compared.withColumn("profit_gain", round_to_cents(F.col("proposal_profit") - F.col("baseline_profit")))
 
 
-def profit_levers(grid: DataFrame, lookback: int = 13) -> DataFrame:
+def profit_levers(grid: DataFrame, lookback: int = 13, safety_units: float = SAFETY_UNITS) -> DataFrame:
     """Per product, the totals and the gain of each single change to the baseline rule, on a leak-free grid.
 
     ``lever_rank`` orders a product's changes from the greatest gain; 'current' changes nothing.
@@ -115,9 +116,9 @@ def profit_levers(grid: DataFrame, lookback: int = 13) -> DataFrame:
     forecasts = F.col("forecasts")
     levers = {
         **_supply_changes(),
-        "no_safety_unit": {"forecasts": F.transform(forecasts, lambda units: units - SAFETY_UNITS)},
+        "no_safety_unit": {"forecasts": F.transform(forecasts, lambda units: units - safety_units)},
         "pause_when_idle": {
-            "forecasts": F.transform(forecasts, lambda units: F.when(units > SAFETY_UNITS, units).otherwise(0.0))
+            "forecasts": F.transform(forecasts, lambda units: F.when(units > safety_units, units).otherwise(0.0))
         },
         "stock_by_margin": {"forecasts": _newsvendor_forecasts(lookback)},
     }

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import CAP_QUANTILE
-from shelfcast.functions.arrays import once
-from shelfcast.functions.calendar import add_weeks, weeks_between
+from shelfcast.functions.arrays import once, value_at
+from shelfcast.functions.calendar import add_weeks, weeks_between, weeks_from
 from shelfcast.functions.numeric import present
 from shelfcast.operators.outliers import attach_caps, capped, quantile_caps
 from shelfcast.operators.weekly import BLOCK_WEEKS, week_blocks
@@ -84,6 +84,23 @@ def dense_series(histories: DataFrame, caps: DataFrame | None = None) -> DataFra
     )
 
 
+def recent_weeks(histories: DataFrame, count: int) -> DataFrame:
+    """The pairs of ``dense_series`` with only their last ``count`` weeks, as uncapped ``units``.
+
+    Weeks without sales rows are 0, also before a pair's first. The rest of the history is not touched.
+    """
+    dated = histories.withColumns({"first_week": F.array_min("weeks"), "last_week": latest_week(histories)})
+    start = F.greatest(F.size("weeks") - count + 1, F.lit(1))
+    tails = dated.where(present(*PAIR, "first_week")).withColumn("weeks", once(F.slice("weeks", start, count)))
+
+    def sold(week: Column) -> Column:
+        position = F.nullifzero(F.array_position("weeks", week)).cast("int")
+        return value_at("units", F.size("units") - F.size("weeks") + position - 1)
+
+    units = F.transform(weeks_from(add_weeks("last_week", 1 - count), count), sold)
+    return tails.withColumn("units", once(units)).drop("weeks")
+
+
 def series_rows(series: DataFrame) -> DataFrame:
     """One row per pair and series week, with its ``units`` and whether the week was ``filled`` in."""
     weeks = series.select(*PAIR, "first_week", "recorded", F.posexplode("units").alias("index", "units"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import CAP_QUANTILE
 from shelfcast.functions.calendar import week_monday
 from shelfcast.functions.numeric import present, total
-from shelfcast.operators.frames import lookup
-from shelfcast.operators.quantiles import histogram
+from shelfcast.operators.outliers import product_statistics
+from shelfcast.operators.quantiles import quantile, total_above
 from shelfcast.schemas import PAIR_DAY
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8 percent, so 5 percent is six of them.
@@ -38,17 +38,13 @@ def approx_sales_profile(daily: DataFrame) -> DataFrame:
 
 
 def approx_caps(weekly: DataFrame, cap_quantile: float = CAP_QUANTILE) -> DataFrame:
-    """Per product: an estimated cap, and the exact number of weekly rows in all and above it."""
-    weekly = weekly.where(present("sku_id"))
-    caps = weekly.groupBy("sku_id").agg(F.percentile_approx("weekly_units", cap_quantile, RANK_ACCURACY).alias("cap"))
-    return (
-        lookup(histogram(weekly, "weekly_units", ["sku_id"]), caps, "sku_id")
-        .groupBy("sku_id")
-        .agg(
-            total("frequency").alias("weekly_rows"),
-            F.max("cap").alias("cap"),
-            total(F.when(F.col("value") > F.col("cap"), F.col("frequency"))).alias("rows_above"),
-        )
+    """Per product: the cap, and the number of weekly rows in all and above it.
+
+    Whole units take so few values that their histogram is smaller than a quantile sketch. It merges
+    as well, has no rank error, and gives the counts too.
+    """
+    return product_statistics(
+        weekly, weekly_rows=total("frequency"), cap=quantile(cap_quantile), rows_above=total_above(cap_quantile)
     )
 
 

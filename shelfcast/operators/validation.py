@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import fill_missing, finite_or_null, present, total
 from shelfcast.operators.frames import lookup, stack
-from shelfcast.schemas import PAIR, PAIR_DAY
+from shelfcast.schemas import PAIR, PAIR_DAY, Layout
+from shelfcast.scratch import checkpoint
+
+
+def quarantine_schema(layout: Layout) -> str:
+    """The columns of a table's ``incomplete_rows``."""
+    return f"{layout.schema}, null_columns array<string>"
 
 
 def incomplete_rows(rows: DataFrame, *required: str) -> DataFrame:
@@ -75,23 +81,26 @@ def _rule_rows(table: str, counts: DataFrame, sales_rows: dict[str, Column]) ->
     return counts.agg(F.array(*results).alias("rules")).select(F.lit(table).alias("source_table"), F.inline("rules"))
 
 
-def _check_rows(table: str, rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    return _rule_rows(table, rows.agg(*_failure_counts(rules)), dict.fromkeys(rules, F.lit(None)))
+def _check_rows(table: str, counts: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    return _rule_rows(table, counts, dict.fromkeys(rules, F.lit(None)))
 
 
-def _check_catalog(table: str, catalog: DataFrame, key: str, rules: dict[str, Column], daily: DataFrame) -> DataFrame:
-    counts = lookup(catalog.groupBy(key).agg(*_failure_counts(rules)), daily.groupBy(key).count(), key)
+def _check_catalog(table: str, catalog: DataFrame, key: str, rules: dict[str, Column], sold: DataFrame) -> DataFrame:
+    reach = sold.groupBy(key).agg(F.sum("checked_rows").alias("count"))
+    counts = lookup(catalog.groupBy(key).agg(*_failure_counts(rules)), reach, key)
     return _rule_rows(table, counts, {rule: total(F.when(F.col(rule) > 0, F.col("count"))) for rule in rules})
 
 
 def consistency_checks(daily: DataFrame, skus: DataFrame, stores: DataFrame, inventory: DataFrame) -> DataFrame:
-    """One row per table and rule, with the sales rows that each catalog fault reaches."""
+    """One row per table and rule, with the sales rows that each catalog fault reaches. The sales are read once."""
+    sales_rules, stock_rules = _unit_rules(PAIR_DAY, "units"), _unit_rules(PAIR, "opening_units")
+    sold = checkpoint(daily.groupBy(*PAIR).agg(*_failure_counts(sales_rules)), "pair-faults")
     return stack(
         [
-            _check_rows("daily_sales", daily, _unit_rules(PAIR_DAY, "units")),
-            _check_rows("opening_inventory", inventory, _unit_rules(PAIR, "opening_units")),
-            _check_catalog("sku_catalog", skus, "sku_id", _product_rules(), daily),
-            _check_catalog("store_catalog", stores, "store_id", _store_rules(), daily),
+            _check_rows("daily_sales", sold, sales_rules),
+            _check_rows("opening_inventory", inventory.agg(*_failure_counts(stock_rules)), stock_rules),
+            _check_catalog("sku_catalog", skus, "sku_id", _product_rules(), sold),
+            _check_catalog("store_catalog", stores, "store_id", _store_rules(), sold),
         ]
     )
 

@@ -72,6 +72,11 @@ def distinct_pairs(rows: DataFrame) -> DataFrame:
     return rows.select(*PAIR).distinct()
 
 
+def pair_weeks(daily: DataFrame) -> DataFrame:
+    """The distinct pairs and weeks that rows with a ``sale_date`` fall in."""
+    return daily.select(*PAIR, week_monday("sale_date").alias("week")).distinct()
+
+
 def last_weeks(weekly: DataFrame, count: int = defaults.HORIZON) -> DataFrame:
     """The last ``count`` weeks in which anything has a row; they need not be successive."""
     return weekly.where(present("week")).select("week").distinct().orderBy(F.desc("week")).limit(count)

@@ -3,6 +3,8 @@
 These jobs compute the ledger of the backtest stage straight from the inputs and store no table.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from shelfcast.operators.series import history_rows
 from shelfcast.operators.weekly import distinct_pairs, filter_horizon
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import PAIR
+from shelfcast.settings import DEFAULTS, Settings
 
 
 def pair_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,89 +24,91 @@ def pair_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replay_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_week_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The demand behind the backtest: the capped weekly rows of the last 12 weeks that have any."""
-    chain = Chain(spark, data_dir)
+    chain = Chain(spark, data_dir, settings)
     return filter_horizon(history_rows(chain.clean_histories), chain.replay_weeks)
 
 
-def backtest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: the baseline rule's demand, sales, waste, profit and fill rate."""
-    return ledger.backtest_kpis(ledger.fifo_ledger(Chain(spark, data_dir).baseline_grid))
+    return ledger.backtest_kpis(ledger.fifo_ledger(Chain(spark, data_dir, settings).baseline_grid))
 
 
-def backtest_kpis_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_kpis_by_market(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The baseline rule's totals per market, per region and for the chain."""
-    chain = Chain(spark, data_dir)
+    chain = Chain(spark, data_dir, settings)
     return diagnosis.kpis_by_market(ledger.fifo_ledger(chain.baseline_grid), chain.stores)
 
 
-def fifo_lot_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def fifo_lot_trace(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every opening stock and order of the baseline rule, followed until it is sold, wasted or left."""
-    return ledger.lot_trace(Chain(spark, data_dir).baseline_grid)
+    return ledger.lot_trace(Chain(spark, data_dir, settings).baseline_grid)
 
 
-def loss_making_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_making_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The pairs that lose money under the baseline rule, as candidates for delisting."""
-    return diagnosis.loss_making_pairs(ledger.fifo_ledger(Chain(spark, data_dir).baseline_grid))
+    return diagnosis.loss_making_pairs(ledger.fifo_ledger(Chain(spark, data_dir, settings).baseline_grid))
 
 
-def stockout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each run of weeks in which the baseline rule left demand unserved, and the margin lost."""
-    return diagnosis.stockout_runs(Chain(spark, data_dir).baseline_grid)
+    return diagnosis.stockout_runs(Chain(spark, data_dir, settings).baseline_grid)
 
 
-def hindsight_best_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def hindsight_best_profit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The most each pair could have earned with demand known: the ceiling for any better forecast."""
-    return hindsight.hindsight_best_profit(Chain(spark, data_dir).baseline_grid)
+    return hindsight.hindsight_best_profit(Chain(spark, data_dir, settings).baseline_grid)
 
 
-def safety_stock_for_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def safety_stock_for_fill_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The safety units with which each product serves 95 percent of its demand, and what that costs."""
-    return service_level.safety_stock_for_fill_rate(Chain(spark, data_dir).baseline_grid)
+    settings = replace(settings, safety_units=DEFAULTS.safety_units)
+    return service_level.safety_stock_for_fill_rate(Chain(spark, data_dir, settings).baseline_grid)
 
 
-def policy_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The totals under forecast windows of 2, 4 and 8 weeks with 0 to 2 safety units."""
-    return scenarios.policy_sensitivity(Chain(spark, data_dir).baseline_grid)
+    return scenarios.policy_sensitivity(Chain(spark, data_dir, settings).baseline_grid)
 
 
-def cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The totals when outliers are capped at the 95th, 99th or 99.5th percentile, or not at all."""
-    chain = Chain(spark, data_dir)
-    return scenarios.cap_sensitivity(chain.with_parameters(chain.histories), chain.replay_weeks)
+    chain = Chain(spark, data_dir, settings)
+    return scenarios.cap_sensitivity(chain.with_parameters(chain.histories), chain.replay_weeks, settings=settings)
 
 
-def pack_and_life_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_and_life_what_if(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What single units, half packs or another week of shelf life would be worth for each product."""
-    return scenarios.pack_and_life_what_if(Chain(spark, data_dir).baseline_grid)
+    return scenarios.pack_and_life_what_if(Chain(spark, data_dir, settings).baseline_grid)
 
 
-def leak_free_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def leak_free_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The baseline ledger out of sample: forecasts and caps see only the past, and demand is not capped."""
-    return ledger.fifo_ledger(Chain(spark, data_dir).leak_free_grid)
+    return ledger.fifo_ledger(Chain(spark, data_dir, settings).leak_free_grid)
 
 
-def daily_expiry_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_expiry_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The out-of-sample ledger with shelf life in days, showing what rounding it up to weeks hides."""
-    chain = Chain(spark, data_dir)
-    replayed_days = chain.daily.where(F.col("sale_date") >= grids.first_replay_week(chain.histories))
+    chain = Chain(spark, data_dir, settings)
+    replayed_days = chain.daily.where(F.col("sale_date") >= grids.first_replay_week(chain.histories, settings.horizon))
     demand = grids.demand_around_expiry(replayed_days, chain.skus)
     return ledger.fifo_ledger(
         grids.attach_weekly(chain.leak_free_grid, demand, demands="early_units", late_demands="late_units")
     )
 
 
-def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per product, the baseline rule beside one that stocks deeper where the margin outweighs waste."""
-    return scenarios.policy_comparison(Chain(spark, data_dir).leak_free_grid)
+    return scenarios.policy_comparison(Chain(spark, data_dir, settings).leak_free_grid)
 
 
-def profit_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_gain_interval(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: the gain of ``policy_comparison`` over all stores, with a 95 percent bootstrap interval."""
-    return bootstrap.gain_interval(scenarios.policy_comparison(Chain(spark, data_dir).leak_free_grid, by="store_id"))
+    grid = Chain(spark, data_dir, settings).leak_free_grid
+    return bootstrap.gain_interval(scenarios.policy_comparison(grid, by="store_id"))
 
 
-def profit_levers(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_levers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recommendations: each product's changes to packs, shelf life and ordering, ranked by out-of-sample gain."""
-    return scenarios.profit_levers(Chain(spark, data_dir).leak_free_grid)
+    return scenarios.profit_levers(Chain(spark, data_dir, settings).leak_free_grid, safety_units=settings.safety_units)

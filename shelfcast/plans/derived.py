@@ -2,19 +2,26 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import grids
 from shelfcast.operators.catalogs import pair_parameters
 from shelfcast.operators.deliveries import latest_figures
-from shelfcast.operators.series import capped_histories, dense_series, history_rows, pair_histories
+from shelfcast.operators.outliers import attach_caps, quantile_caps
+from shelfcast.operators.series import apply_cap, dense_series, history_rows, pair_histories, recent_weeks
 from shelfcast.operators.weekly import label_weeks, last_weeks, weekly_sales
 from shelfcast.scratch import checkpoint
+from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.tables import Outputs
 
 
 class Chain(Inputs):
-    """The store chain's inputs, and the tables derived from them with the default parameters."""
+    """The store chain's inputs, and the tables derived from them under some settings."""
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
+        super().__init__(spark, folder)
+        self.settings = settings
 
     @cached_property
     def weekly(self) -> DataFrame:
@@ -29,25 +36,53 @@ class Chain(Inputs):
         """Stored on first use. This is the only pass over the daily sales that the tables below need."""
         return checkpoint(pair_histories(label_weeks(self.daily)), "histories")
 
+    @cached_property
+    def caps(self) -> DataFrame:
+        return quantile_caps(history_rows(self.histories), self.settings.cap_quantile)
+
     @cached_property
     def clean_histories(self) -> DataFrame:
-        return capped_histories(self.histories)
+        return apply_cap(attach_caps(self.histories, self.caps))
 
     @cached_property
     def series(self) -> DataFrame:
-        return dense_series(self.histories)
+        return dense_series(self.histories, self.caps)
+
+    @cached_property
+    def recent_series(self) -> DataFrame:
+        """The ends of the series: just the weeks that the next forecast needs."""
+        return self.series_ends(self.settings.window)
+
+    def series_ends(self, weeks: int) -> DataFrame:
+        return apply_cap(attach_caps(recent_weeks(self.histories, weeks), self.caps))
 
     @cached_property
     def replay_weeks(self) -> DataFrame:
-        return last_weeks(history_rows(self.histories))
+        return last_weeks(history_rows(self.histories), self.settings.horizon)
+
+    @cached_property
+    def forecast_grid(self) -> DataFrame:
+        window, safety_units = self.settings.window, self.settings.safety_units
+        return grids.demand_grid(self.clean_histories, self.replay_weeks, window, safety_units)
 
     @cached_property
     def baseline_grid(self) -> DataFrame:
-        return self.with_parameters(grids.demand_grid(self.clean_histories, self.replay_weeks))
+        return self.with_parameters(self.forecast_grid)
 
     @cached_property
     def leak_free_grid(self) -> DataFrame:
-        return self.with_parameters(grids.leak_free_grid(self.histories))
+        return self.with_parameters(grids.leak_free_grid(self.histories, self.settings))
 
     def with_parameters(self, pairs: DataFrame) -> DataFrame:
         return pair_parameters(pairs, self.skus, self.inventory)
+
+    def under(self, settings: Settings) -> "Chain":
+        """The same chain under other settings. It shares the pass over the sales."""
+        other = Chain(self.spark, self.folder, settings)
+        other.histories = self.histories
+        return other
+
+
+def stored_settings(outputs: Outputs) -> Settings:
+    """The settings that ``planning.tuned_order_plan`` left in an output folder."""
+    return Settings(**outputs.table("chain_settings").read().first().asDict())

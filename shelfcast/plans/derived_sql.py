@@ -28,13 +28,21 @@ weekly AS (
 ),
 keyed_weekly AS (FROM weekly WHERE store_id IS NOT NULL AND sku_id IS NOT NULL AND week IS NOT NULL)"""
 
-CLEAN = f"""{WEEKLY},
-caps AS (SELECT sku_id, {nearest("weekly_units", 0.995)} AS cap FROM weekly WHERE sku_id IS NOT NULL GROUP BY sku_id),
+
+def capped_at(fraction: float) -> str:
+    """``weekly``, and ``clean``: its rows capped at a quantile of their product."""
+    return f"""{WEEKLY},
+caps AS (
+    SELECT sku_id, {nearest("weekly_units", fraction)} AS cap FROM weekly WHERE sku_id IS NOT NULL GROUP BY sku_id
+),
 clean AS (
     SELECT store_id, sku_id, week, least(weekly_units, cap)::DOUBLE AS weekly_units
     FROM weekly LEFT JOIN caps USING (sku_id)
 )"""
 
+
+CLEAN = capped_at(0.995)
+
 SERIES = f"""{CLEAN},
 series_weeks AS (
     SELECT store_id, sku_id,
@@ -77,10 +85,10 @@ parameters AS (
 )"""
 
 
-def recorded_grid(rows: str = "(SELECT *, 0 AS variant, 4 AS width, 1 AS safety FROM clean)") -> str:
+def recorded_grid(rows: str = "(SELECT *, 0 AS variant, 4 AS width, 1 AS safety FROM clean)", weeks: int = 12) -> str:
     """``recorded``: the baseline grid of weekly rows that name their variant, window width and safety units."""
     return f"""
-replay_weeks AS (SELECT DISTINCT week FROM weekly WHERE week IS NOT NULL ORDER BY week DESC LIMIT 12),
+replay_weeks AS (SELECT DISTINCT week FROM weekly WHERE week IS NOT NULL ORDER BY week DESC LIMIT {weeks}),
 recorded_rows AS (
     SELECT *, if(count(*) OVER earlier = width, avg(weekly_units) OVER earlier, 0) AS mean FROM {rows}
     WINDOW earlier AS (

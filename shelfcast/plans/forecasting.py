@@ -3,73 +3,74 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import forecast, patterns, smoothing
-from shelfcast.operators.grids import demand_grid
 from shelfcast.operators.ledger import grid_rows
 from shelfcast.operators.series import series_rows
 from shelfcast.plans.derived import Chain
+from shelfcast.settings import DEFAULTS, Settings
 
 
-def dense_weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_weekly_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every pair's units in every week from its first to the end of the history, gaps filled with 0."""
-    return series_rows(Chain(spark, data_dir).series)
+    return series_rows(Chain(spark, data_dir, settings).series)
 
 
-def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_pattern_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each pair classed as smooth, erratic, intermittent or lumpy, as a guide to its forecasting method."""
-    return patterns.demand_pattern_classes(Chain(spark, data_dir).series)
+    return patterns.demand_pattern_classes(Chain(spark, data_dir, settings).series)
 
 
-def seasonal_week_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_week_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each product's units per store rise and fall over the weeks of the year."""
-    return patterns.seasonal_week_index(Chain(spark, data_dir).series)
+    return patterns.seasonal_week_index(Chain(spark, data_dir, settings).series)
 
 
-def pair_trend_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_trend_season_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A trend and a yearly wave fitted to every pair with at least a year of history."""
-    return patterns.trend_season_fit(Chain(spark, data_dir).series)
+    return patterns.trend_season_fit(Chain(spark, data_dir, settings).series)
 
 
-def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every recorded week forecast as one plus the mean of the pair's four recorded weeks before it."""
-    return forecast.baseline_forecast(Chain(spark, data_dir).clean_histories)
+    histories = Chain(spark, data_dir, settings).clean_histories
+    return forecast.baseline_forecast(histories, settings.window, settings.safety_units)
 
 
-def calendar_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_week_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every week forecast as one plus the mean of the four calendar weeks before it, gaps counting as 0."""
-    return forecast.calendar_forecast(Chain(spark, data_dir).series)
+    return forecast.calendar_forecast(Chain(spark, data_dir, settings).series, settings.window, settings.safety_units)
 
 
-def forecast_error_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_by_sku(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's error of the baseline forecast over the weeks of the backtest."""
-    chain = Chain(spark, data_dir)
-    return forecast.forecast_errors(grid_rows(demand_grid(chain.clean_histories, chain.replay_weeks)), "sku_id")
+    return forecast.forecast_errors(grid_rows(Chain(spark, data_dir, settings).forecast_grid), "sku_id")
 
 
-def forecast_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The error over the last 12 weeks for windows of 2, 4, 8 and 13 weeks and 0 to 2 safety units."""
-    return forecast.forecast_sensitivity(Chain(spark, data_dir).series)
+    return forecast.forecast_sensitivity(Chain(spark, data_dir, settings).series, horizon=settings.horizon)
 
 
-def rolling_origin_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_origin_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each product's four-week forecast degrades from 1 to 12 weeks ahead, over all starting weeks."""
-    return forecast.rolling_origin_errors(Chain(spark, data_dir).series)
+    series = Chain(spark, data_dir, settings).series
+    return forecast.rolling_origin_errors(series, settings.window, settings.horizon, settings.safety_units)
 
 
-def best_window_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_window_per_pair(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The averaging window that forecast each pair best in the last 12 weeks, and its next forecast."""
-    return forecast.best_window_per_pair(Chain(spark, data_dir).series)
+    return forecast.best_window_per_pair(Chain(spark, data_dir, settings).series, horizon=settings.horizon)
 
 
-def damped_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def damped_trend_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each pair's next 12 weeks by exponential smoothing with a damped trend."""
-    return smoothing.damped_trend_forecast(Chain(spark, data_dir).series)
+    return smoothing.damped_trend_forecast(Chain(spark, data_dir, settings).series, horizon=settings.horizon)
 
 
-def intermittent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def intermittent_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each pair's weekly rate from the smoothed size and spacing of its sales, which suits slow sellers."""
-    return smoothing.intermittent_forecast(Chain(spark, data_dir).series)
+    return smoothing.intermittent_forecast(Chain(spark, data_dir, settings).series)
 
 
-def tuned_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuned_smoothing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The smoothing weight that fits each pair's own history best, and its next forecast."""
-    return smoothing.tuned_smoothing(Chain(spark, data_dir).series)
+    return smoothing.tuned_smoothing(Chain(spark, data_dir, settings).series)

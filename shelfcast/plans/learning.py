@@ -6,27 +6,25 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import HORIZON
-from shelfcast.models import clusters, cold_start, targets, uncertainty, waste_risk
-from shelfcast.models.demand import (
-    ONE_WEEK_ORIGINS,
-    DemandModel,
-    compare_with_baseline,
-    demand_features,
-    one_week_split,
-)
+from shelfcast.functions.numeric import present
+from shelfcast.models import clusters, cold_start, offer_demand, targets, uncertainty, waste_risk
+from shelfcast.models.demand import DemandFeatures, DemandModel, compare_with_baseline, one_week_split
 from shelfcast.models.expected_rates import expected_rates
 from shelfcast.models.hidden_demand import hidden_demand
-from shelfcast.operators.catalogs import enrich_store, product_parameters
-from shelfcast.operators.frames import literal_rows, stack
+from shelfcast.operators.catalogs import enrich_store
+from shelfcast.operators.frames import literal_rows, no_rows, stack
 from shelfcast.operators.grids import attach_weekly, future_grid
 from shelfcast.operators.ledger import backtest_kpis, fifo_ledger
-from shelfcast.operators.planning import forward_test
+from shelfcast.operators.offers import attach_offers
+from shelfcast.operators.planning import forward_test, monday_orders, target_sheet
 from shelfcast.operators.profiling import stock_without_sales
+from shelfcast.operators.series import pair_histories
 from shelfcast.plans.derived import Chain
+from shelfcast.plans.learned_plan import LearnedPlan
 from shelfcast.reporting import report
-from shelfcast.schemas import PAIR, PAIR_WEEK
+from shelfcast.schemas import PAIR, PAIR_WEEK, SALES_FEED, SHELF_AUDITS, STOCK_COUNTS
 from shelfcast.scratch import checkpoint
+from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.tables import Outputs
 
 HOLDOUT_FOLDS = 5
@@ -34,103 +32,135 @@ HOLDOUT_FOLDS = 5
 
 def _one_week_predictions(chain: Chain, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
     """The training and the held-out rows, with the ``predicted_units`` of the model as it was stored."""
-    training, held_out = one_week_split(checkpoint(chain.series, "series"))
-    table = outputs.table("demand_model")
-    DemandModel.fit(training).save(table, ONE_WEEK_ORIGINS, leads=1)
-    predicted = DemandModel.load(table).predict()
+    training, held_out = one_week_split(DemandFeatures(chain.series), chain.settings.horizon)
+    settings = {"cap_quantile": chain.settings.cap_quantile, "held_out_weeks": chain.settings.horizon}
+    stored = outputs.store("demand_model", literal_rows(chain.spark, [DemandModel.fit(training).as_row() | settings]))
+    predicted = DemandModel.from_row(stored.first()).predict()
     return training.withColumn("predicted_units", predicted), held_out.withColumn("predicted_units", predicted)
 
 
-def learned_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learned_demand_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One-week forecasts of the last 12 weeks, from a model trained before them, beside the baseline's."""
     outputs = Outputs(spark, output_dir)
-    training, held_out = _one_week_predictions(Chain(spark, data_dir), outputs)
+    training, held_out = _one_week_predictions(Chain(spark, data_dir, settings), outputs)
     report(
+        outputs,
         training_errors=compare_with_baseline(training, "predicted_units"),
         held_out_errors=compare_with_baseline(held_out, "predicted_units"),
     )
     return held_out.select(*PAIR_WEEK, "actual_units", "baseline", "predicted_units")
 
 
-def learned_demand_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learned_demand_quantiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The median and 90th percentile of demand one week ahead for the last 12 weeks, learned before them."""
     outputs = Outputs(spark, output_dir)
-    training, held_out = _one_week_predictions(Chain(spark, data_dir), outputs)
+    training, held_out = _one_week_predictions(Chain(spark, data_dir, settings), outputs)
     errors = outputs.store("error_quantiles", uncertainty.fit_error_quantiles(training))
     predicted = uncertainty.predict_quantiles(held_out, errors)
-    report(held_out_quantiles=uncertainty.quantile_scores(predicted))
+    report(outputs, held_out_quantiles=uncertainty.quantile_scores(predicted))
     return predicted.select(*PAIR_WEEK, "actual_units", *uncertainty.QUANTILES)
 
 
-def _learn_targets(chain: Chain, outputs: Outputs) -> tuple[DemandModel, DataFrame, DataFrame]:
-    """The stored model, its targets for the held-out last weeks, and its targets for the coming ones."""
-    origins = (*targets.TRAINING_ORIGINS, targets.VALIDATION_ORIGIN, targets.PLAN_ORIGIN)
-    rows, origin = demand_features(checkpoint(chain.series, "series"), origins, HORIZON), F.col("origin")
-    training = rows.where(origin.isin(*targets.TRAINING_ORIGINS))
-    table = outputs.table("target_model")
-    DemandModel.fit(training).fit_variance(training).save(table, targets.TRAINING_ORIGINS, HORIZON)
-    model = DemandModel.load(table)
-    held_out, plan = (
-        targets.choose_targets(product_parameters(rows.where(origin == chosen), chain.skus), model)
-        for chosen in (targets.VALIDATION_ORIGIN, targets.PLAN_ORIGIN)
-    )
-    return model, held_out, plan.drop("origin", "actual_units")
-
-
-def learned_target_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learned_target_stock(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store each pair's expected demand and most profitable target stock for the next 12 Mondays.
 
     The method is first rehearsed on the last 12 weeks, which the model has not seen, and its errors
-    and profit are reported beside the baseline's. The stored plan holds every input of each target.
+    and profit are reported beside the baseline's. The model is then fitted again, on every week.
+    The stored plan holds every input of each target.
     """
-    chain, outputs = Chain(spark, data_dir), Outputs(spark, output_dir)
-    _, held_out, plan = _learn_targets(chain, outputs)
-    held_out = outputs.store(
-        "target_rehearsal", held_out.select(*PAIR_WEEK, "actual_units", "baseline", "expected_units", "target_units")
-    )
+    chain, outputs = Chain(spark, data_dir, settings), Outputs(spark, output_dir)
+    plan = LearnedPlan(chain, outputs)
+    held_out = plan.rehearse().select(*PAIR_WEEK, "actual_units", "baseline", "expected_units", "target_units")
+    held_out = outputs.store("target_rehearsal", held_out)
     rehearsal = fifo_ledger(chain.with_parameters(targets.rehearsal_grid(held_out)), "policy")
     report(
+        outputs,
         held_out_errors=compare_with_baseline(held_out, "expected_units"),
         held_out_profit=backtest_kpis(rehearsal, "policy"),
     )
-    return outputs.store("learned_targets", plan).select(*PAIR_WEEK, "expected_units", "target_units")
-
+    return plan.learn().select(*PAIR_WEEK, "expected_units", "target_units")
 
-def _stored_or_new_plan(chain: Chain, outputs: Outputs) -> tuple[DemandModel, DataFrame]:
-    stored = outputs.table("learned_targets")
-    if stored.exists():
-        return DemandModel.load(outputs.table("target_model")), stored.read()
-    model, _, plan = _learn_targets(chain, outputs)
-    return model, plan
 
-
-def explain_learned_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def explain_learned_targets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every learned target as the sum of units owed to recent sales, season, margin, shelf life and pack size.
 
-    It explains the plan that ``learned_target_stock`` left in ``output_dir``, or learns one if there is none.
+    It explains the plan that ``learned_target_stock`` left in ``output_dir``, or learns one if
+    there is none for this history.
     """
-    model, plan = _stored_or_new_plan(Chain(spark, data_dir), Outputs(spark, output_dir))
-    return targets.explain_targets(plan, model)
+    learned = LearnedPlan(Chain(spark, data_dir, settings), Outputs(spark, output_dir))
+    plan = learned.current()
+    # An empty plan names no model, and any will do for it.
+    model = learned.model_of(plan).first() or learned.models.read().first()
+    return targets.explain_targets(plan, DemandModel.from_row(model))
+
 
+def learned_target_sheet(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the learned target stock as CSV files for planners, with a column per week, and return them read back.
 
-def learned_forward_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    It takes the plan that ``learned_target_stock`` left in ``output_dir``, or learns one if there is
+    none for this history. The table ``learned_sheet_model`` records the model and settings behind the sheet.
+    """
+    chain, outputs = Chain(spark, data_dir, settings), Outputs(spark, output_dir)
+    learned = LearnedPlan(chain, outputs)
+    plan = learned.current()
+    pairs = plan.groupBy(*PAIR).agg(F.sort_array(F.collect_list(F.struct("week", "target_units"))).alias("targets"))
+    sheet = target_sheet(pairs.withColumn("weeks", F.col("targets.week")), chain.stores, settings.horizon)
+    outputs.store("learned_sheet_model", learned.model_of(plan))
+    return outputs.store_sheet("learned_target_sheet", sheet)
+
+
+def learned_forward_test(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The learned targets against the baseline rule per product, on the sales that the feed reported afterwards.
 
-    It judges the plan that ``learned_target_stock`` left in ``output_dir``, or learns one if there is none.
+    It judges the plan that ``learned_target_stock`` left in ``output_dir``, or learns one if
+    there is none for this history.
     """
-    chain = Chain(spark, data_dir)
-    _, plan = _stored_or_new_plan(chain, Outputs(spark, output_dir))
-    grid = attach_weekly(chain.with_parameters(future_grid(chain.series)), plan, targets="target_units")
-    return forward_test(grid, chain.feed_weekly, learned=F.col("targets"))
+    chain = Chain(spark, data_dir, settings)
+    plan = LearnedPlan(chain, Outputs(spark, output_dir)).current()
+    pairs = chain.with_parameters(future_grid(chain.recent_series, settings.horizon))
+    grid = attach_weekly(pairs, plan, targets="target_units")
+    return forward_test(grid, chain.feed_weekly, settings, learned=F.col("targets"))
+
 
+def offer_demand_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each pair's demand in the offers planned for the next 12 weeks, and what it would be without them.
 
-def cold_start_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    The method is first tried on the offers of the last 12 weeks, and its errors are reported beside
+    the baseline's. The uplifts and the model, both learned from the whole history, are stored.
+    """
+    chain, outputs = Chain(spark, data_dir, settings), Outputs(spark, output_dir)
+    series = attach_offers(chain.series, chain.stores, chain.offers).select(*PAIR, "last_week", "units", "offers")
+    series = checkpoint(series, "offer-series")
+    rehearsal = offer_demand.forecast_offers(series, -settings.horizon, settings.horizon)
+    report(outputs, held_out_offers=compare_with_baseline(rehearsal.rows, "offer_units"))
+    forecast = offer_demand.forecast_offers(series, 0, settings.horizon)
+    parameters = {"prior_units": offer_demand.PRIOR_UNITS, "cap_quantile": settings.cap_quantile}
+    outputs.store("offer_model", literal_rows(spark, [forecast.model.as_row() | parameters]))
+    outputs.store("offer_uplifts", forecast.uplifts)
+    return outputs.store("offer_forecast", forecast.rows.select(*PAIR_WEEK, "usual_units", "offer_units"))
+
+
+def cold_start_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A weekly rate for the stocked pairs that never sold ('new'), and for a held-out fifth of the active ones.
 
     The held-out pairs show how good the estimates are. They form diagonals of the store-product
     table, so every store and product keeps most of its pairs for training.
     """
-    chain = Chain(spark, data_dir)
+    chain = Chain(spark, data_dir, settings)
     held_out = F.pmod("store_id", F.lit(HOLDOUT_FOLDS)) == F.pmod("sku_id", F.lit(HOLDOUT_FOLDS))
     kind = F.when(held_out, "holdout").otherwise("training")
     active = cold_start.active_rates(chain.series).withColumn("pair_kind", kind)
@@ -141,19 +171,21 @@ def cold_start_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select(*PAIR, "pair_kind", "actual_rate", "predicted_rate")
 
 
-def waste_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def waste_risk_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The chance of waste in each of the backtest's last four weeks, from a model of the weeks before.
 
     The table ``waste_model`` names the folder of the latest model, for ``LogisticRegressionModel.load``.
     """
     outputs = Outputs(spark, output_dir)
-    examples = checkpoint(waste_risk.waste_examples(Chain(spark, data_dir).baseline_grid), "waste-examples")
+    examples = checkpoint(waste_risk.waste_examples(Chain(spark, data_dir, settings).baseline_grid), "waste-examples")
     model_path = outputs.path(f"waste_models/{uuid.uuid4().hex}")
     waste_risk.fit_waste_model(examples.where(~F.col("held_out"))).save(model_path)
     outputs.store("waste_model", literal_rows(spark, [{"path": model_path}]))
     model = LogisticRegressionModel.load(model_path)
     predictions = outputs.store("waste_risk", waste_risk.predict_waste(examples.where("held_out"), model))
-    report(held_out_waste_risk=waste_risk.waste_scores(predictions))
+    report(outputs, held_out_waste_risk=waste_risk.waste_scores(predictions))
     return predictions
 
 
@@ -162,12 +194,33 @@ def store_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.store_clusters(Chain(spark, data_dir).daily)
 
 
-def store_sku_expected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sku_expected_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each pair's weekly rate against what its store's size and its product's popularity would suggest."""
-    return expected_rates(Chain(spark, data_dir).series)
+    return expected_rates(Chain(spark, data_dir, settings).series)
+
+
+def _hidden_demand(chain: Chain, feed: DataFrame) -> DataFrame:
+    audits = chain.read_if_present(SHELF_AUDITS).withColumnRenamed("audit_id", "count_id")
+    return hidden_demand(chain.daily, feed, stack([audits, chain.read_if_present(STOCK_COUNTS)]))
 
 
 def hidden_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's weekly sales plus the demand that empty shelves and silent stores kept out of them."""
+    """Each pair's weekly sales plus the demand that empty shelves and silent stores kept out of them.
+
+    Shelves are known from the stock counts and from the audits of the history, where the folder has them.
+    """
     chain = Chain(spark, data_dir)
-    return hidden_demand(chain.daily, chain.feed, chain.counts)
+    return _hidden_demand(chain, chain.feed)
+
+
+def restored_order_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Next Monday's orders, forecast from the history's whole demand instead of its recorded sales.
+
+    A pair whose shelf has been empty for weeks is thus ordered at its true rate, and not at zero.
+    """
+    chain = Chain(spark, data_dir, settings)
+    last_day = chain.daily.where(present(*PAIR)).agg(F.max("sale_date")).scalar()
+    demand = _hidden_demand(chain, no_rows(spark, SALES_FEED.schema)).where(F.col("week") <= last_day)
+    weekly = demand.select(*PAIR_WEEK, F.rint("demand_units").alias("weekly_units"))
+    chain.histories = checkpoint(pair_histories(weekly), "restored-histories")
+    return monday_orders(chain.with_parameters(chain.recent_series), settings)

@@ -1,14 +1,19 @@
-"""Keeping stored sales and stock current. Every job here can be stopped, and repeated without effect."""
+"""Keeping stored sales and stock current.
 
-from pyspark.sql import DataFrame, SparkSession
+Every job here can be stopped. Only rows that really change are written, so a repeat writes none.
+"""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import utc_date, week_monday
 from shelfcast.functions.numeric import present, total
 from shelfcast.operators import deliveries
-from shelfcast.operators.frames import lookup, stack, without
+from shelfcast.operators.frames import among, lookup, stack, without
 from shelfcast.operators.validation import incomplete_rows
-from shelfcast.operators.weekly import add_tallies, row_tallies, weekly_sales
+from shelfcast.operators.weekly import add_tallies, pair_weeks, row_tallies, weekly_sales
 from shelfcast.plans.loading import ExportTables
 from shelfcast.reporting import log
 from shelfcast.schemas import (
@@ -21,7 +26,9 @@ from shelfcast.schemas import (
     WEEKLY_SCHEMA,
     WEEKLY_TALLY_SCHEMA,
 )
+from shelfcast.scratch import checkpoint
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.keyed import keyed_table
 from shelfcast.sources.tables import Outputs, periods_of, schema_of
 
 HISTORY_SCHEMA = f"{PAIR_SCHEMA}, sale_date date, units bigint, origin string, message_id bigint, received_at timestamp"
@@ -35,10 +42,10 @@ def _quarantine(outputs: Outputs, name: str, rows: DataFrame, identifier: str) -
 def upsert_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's new and corrected day figures into the stored history, and return that history.
 
-    The history is stored on the first run and kept by month; a merge rewrites only the months it touches.
+    The history is stored on the first run and kept by month; a merge reads only the months it touches.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    history = outputs.table("sales_history", HISTORY_SCHEMA, period=F.trunc("sale_date", "month"))
+    history = keyed_table(outputs, "sales_history", HISTORY_SCHEMA, PAIR_DAY, F.trunc("sale_date", "month"))
     if not history.exists():
         outputs.store("keyless_sales", incomplete_rows(inputs.daily, *PAIR_DAY))
         history.overwrite(deliveries.history_days(inputs.daily))
@@ -50,15 +57,16 @@ class WeeklyTotals:
     """A stored weekly table that follows corrections from the feed and backfills from exports.
 
     A day's units come from the feed if it has the day, else from the sales history, else from the
-    exports. Feed figures and backfilled days are stored too, so that a week can be rebuilt from
-    all three whenever one of them changes.
+    exports. Feed figures and backfilled days are stored too, so that a pair's week can be rebuilt
+    from all three whenever one of them changes. They are stored after the totals: a run that stops
+    in between then finds the same changes again.
     """
 
     def __init__(self, daily: DataFrame, outputs: Outputs):
         self.daily = daily.where(present(*PAIR_DAY))
         self.week = week_monday("sale_date")
-        self.table = outputs.table("weekly_totals", WEEKLY_SCHEMA, period=F.col("week"))
-        self.figures = outputs.table("feed_figures", SALES_FEED.schema, period=self.week)
+        self.table = keyed_table(outputs, "weekly_totals", WEEKLY_SCHEMA, PAIR_WEEK, F.col("week"))
+        self.figures = keyed_table(outputs, "feed_figures", SALES_FEED.schema, PAIR_DAY, self.week)
         self.backfilled = outputs.table("backfilled_days", DAILY_SALES.schema, period=self.week)
         if not self.table.exists():
             self.table.overwrite(weekly_sales(self.daily))
@@ -70,30 +78,41 @@ class WeeklyTotals:
         in_range = F.col("sale_date").between(F.to_date(F.lit(min(weeks))), F.date_add(F.lit(max(weeks)), 6))
         return self.daily.where(in_range & self.week.isin(sorted(weeks)))
 
-    def _rebuild(self, weeks: set[str]) -> DataFrame:
-        figures = self.figures.read(weeks)
-        uncorrected = without(stack([self._history(weeks), self.backfilled.read(weeks)]), figures, *PAIR_DAY)
-        return self.table.replace_periods(weekly_sales(stack([uncorrected, figures]))).read(weeks)
+    def _rebuild(self, new_figures: DataFrame, new_days: DataFrame) -> DataFrame:
+        """Store the totals that new feed figures and backfilled days alter, and return them with their old units."""
+        touched = checkpoint(pair_weeks(stack([new_figures, new_days])), "touched-weeks")
+        weeks = periods_of(touched, F.col("week"))
+
+        def in_touched(*days: DataFrame) -> DataFrame:
+            return among(stack(days).withColumn("week", self.week), touched, *PAIR_WEEK)
+
+        figures = deliveries.latest_figures(in_touched(self.figures.read(weeks), new_figures))
+        days = without(in_touched(self._history(weeks), self.backfilled.read(weeks), new_days), figures, *PAIR_DAY)
+        before = among(self.table.read(weeks), touched, *PAIR_WEEK).withColumnRenamed("weekly_units", "old_units")
+        compared = lookup(weekly_sales(stack([days, figures])), before, *PAIR_WEEK)
+        altered = checkpoint(compared.where(~F.equal_null("old_units", "weekly_units")), "altered-weeks")
+        self.table.revise(altered)
+        return altered
 
     def apply_feed(self, feed: DataFrame) -> DataFrame:
-        """Rewrite the weeks that the feed touches. Returns the rows that are new or changed."""
-        messages = deliveries.usable_messages(feed)
-        weeks = periods_of(messages, self.week)
-        self.figures.merge(messages, deliveries.latest_figures)
-        before = self.table.read(weeks).withColumnRenamed("weekly_units", "old_units")
-        after = self._rebuild(weeks).withColumnRenamed("weekly_units", "new_units")
-        compared = lookup(after, before, *PAIR_WEEK).select(*PAIR_WEEK, "old_units", "new_units")
-        return compared.where(~F.equal_null("old_units", "new_units"))
+        """Take in the feed's new and corrected figures. Returns the weekly rows that are new or changed."""
+        figures = checkpoint(self.figures.changes(feed, deliveries.latest_figures), "new-figures")
+        altered = self._rebuild(figures, self.backfilled.read([]))
+        self.figures.revise(figures)
+        return altered.select(*PAIR_WEEK, "old_units", F.col("weekly_units").alias("new_units"))
 
     def backfill(self, exported: DataFrame) -> DataFrame:
         """Add the exported days that the history lacks, equal rows once. Returns the weeks they fall in."""
         days = exported.where(present(*PAIR_DAY)).select(*DAILY_SALES.types)
         weeks = periods_of(days, self.week)
-        added = self.backfilled.overwrite(without(days.distinct(), self._history(weeks), *PAIR_DAY)).read()
+        unseen = without(days.distinct(), self.backfilled.read(weeks), *DAILY_SALES.types)
+        new_days = checkpoint(without(unseen, self._history(weeks), *PAIR_DAY), "new-days")
+        self._rebuild(self.figures.read([]), new_days)
+        added = self.backfilled.append(new_days).read(weeks)
         additions = added.groupBy(*PAIR, self.week.alias("week")).agg(
             F.count_distinct("sale_date").cast("int").alias("added_days"), total("units").alias("added_units")
         )
-        return lookup(additions, self._rebuild(weeks), *PAIR_WEEK)
+        return lookup(additions, self.table.read(weeks), *PAIR_WEEK)
 
 
 def refresh_weekly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -151,6 +170,14 @@ def chunked_weekly_rebuild(spark: SparkSession, data_dir: str, output_dir: str |
     return rebuild.finish()
 
 
+def _counted_in(month: str) -> Column:
+    """A plain range of instants, which reaches the Parquet scan."""
+    if month == "undated":
+        return F.isnull("counted_at")
+    start = datetime.fromisoformat(month).replace(tzinfo=UTC)
+    return (F.col("counted_at") >= start) & (F.col("counted_at") < (start + timedelta(31)).replace(day=1))
+
+
 def merge_stock_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored stock up to each pair's latest shelf count, and return that stock.
 
@@ -158,11 +185,11 @@ def merge_stock_counts(spark: SparkSession, data_dir: str, output_dir: str | Non
     that the table is nearly current early on; an older count never replaces a newer one.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    stock = outputs.table("stock_on_hand", STOCK_SCHEMA)
+    stock = keyed_table(outputs, "stock_on_hand", STOCK_SCHEMA, PAIR)
     if not stock.exists():
         stock.overwrite(deliveries.opening_stock(inputs.inventory))
     _quarantine(outputs, "incomplete_counts", incomplete_rows(inputs.counts, *deliveries.COUNT_FIELDS), "count_id")
     counts, month = deliveries.usable_counts(inputs.counts), F.trunc(utc_date("counted_at"), "month")
     for delivery in sorted(periods_of(counts, month), reverse=True):
-        stock.merge(counts.where(month == delivery), deliveries.merge_stock)
+        stock.merge(counts.where(_counted_in(delivery)), deliveries.merge_stock)
     return stock.read().drop("count_id")

@@ -1,62 +1,128 @@
 """Orders and target stock for the weeks after the history."""
 
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast import defaults
 from shelfcast.functions.calendar import WEEKS_PER_YEAR
-from shelfcast.operators import planning
-from shelfcast.plans.derived import Chain
-from shelfcast.sources.tables import Outputs, Spreadsheet, schema_of
+from shelfcast.operators import offers, planning, risk, transfers, tuning
+from shelfcast.operators.frames import literal_rows
+from shelfcast.plans.derived import Chain, stored_settings
+from shelfcast.schemas import PAIR_WEEK
+from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.tables import Outputs, Table, schema_of
+
+
+def _orders(chain: Chain) -> DataFrame:
+    return planning.monday_orders(chain.with_parameters(chain.recent_series), chain.settings)
 
 
-def monday_order_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _stock_at_risk(chain: Chain) -> DataFrame:
+    return planning.opening_stock_at_risk(chain.inventory, chain.recent_series, chain.skus, chain.settings.window)
+
+
+def _store_by_week(orders: DataFrame, outputs: Outputs, name: str) -> DataFrame:
+    table = Table(outputs.spark, outputs.path(name), schema_of(orders), F.col("week"), gather=False)
+    return table.replace_periods(orders).read()
+
+
+def monday_order_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store next Monday's order for every pair, in whole packs, and return the table of orders.
 
     The table is kept by week: a rerun replaces that week's orders and leaves other weeks alone.
     """
-    chain = Chain(spark, data_dir)
-    orders = planning.monday_orders(chain.with_parameters(chain.series))
-    table = Outputs(spark, output_dir).table("monday_orders", schema_of(orders), period=F.col("week"))
-    return table.replace_periods(orders).read()
+    return _store_by_week(_orders(Chain(spark, data_dir, settings)), Outputs(spark, output_dir), "monday_orders")
+
 
+def tuned_order_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cap_permilles: Sequence[int] = (950, 995, 1000),
+    windows: Sequence[int] = (2, 4, 8, 16),
+    horizon: int = 8,
+) -> DataFrame:
+    """Find the cap and window that earned most out of sample, store them, and place Monday's orders with them.
 
-def opening_stock_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    Caps are given in thousandths. Ties go to the shorter window, then to the lower cap. Every candidate's
+    totals are stored in ``setting_trials``, the winner in ``chain_settings``, and the orders by week.
+    """
+    chain, outputs = Chain(spark, data_dir, Settings(horizon=horizon)), Outputs(spark, output_dir)
+    trials = tuning.try_settings(chain.with_parameters(chain.histories), cap_permilles, windows, chain.settings)
+    best = outputs.store("setting_trials", trials).orderBy(F.desc("profit"), "window_weeks", "cap_permille").first()
+    winner = replace(DEFAULTS, cap_quantile=best.cap_permille / 1000, window=best.window_weeks)
+    outputs.store("chain_settings", literal_rows(spark, [asdict(winner)]))
+
+    choice = {"cap_permille": best.cap_permille, "window_weeks": best.window_weeks, "backtest_profit": best.profit}
+    orders = _orders(chain.under(stored_settings(outputs))).select(
+        *PAIR_WEEK,
+        *[F.lit(value).alias(name) for name, value in choice.items()],
+        *("forecast", "on_hand", "pack_size", "order_units"),
+    )
+    return _store_by_week(orders, outputs, "tuned_orders")
+
+
+def opening_stock_at_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of each pair's stock will expire before it sells at the rate of the last four weeks."""
+    return _stock_at_risk(Chain(spark, data_dir, settings))
+
+
+def store_transfer_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Moves of stock that would expire to stores of the same market that would otherwise order it."""
+    chain = Chain(spark, data_dir, settings)
+    return transfers.transfer_plan(_stock_at_risk(chain), _orders(chain), chain.stores)
+
+
+def forward_profit_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's expected profit and waste over the next 12 weeks, and its good and bad cases."""
+    chain = Chain(spark, data_dir, settings)
+    return risk.profit_risk(chain.with_parameters(chain.series_ends(max(risk.SOURCE_WEEKS, settings.window))), settings)
+
+
+def offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each product sold in its offer weeks than in the ordinary weeks around them."""
     chain = Chain(spark, data_dir)
-    return planning.opening_stock_at_risk(chain.inventory, chain.series, chain.skus)
+    return offers.offer_uplift(offers.attach_offers(chain.series, chain.stores, chain.offers))
 
 
-def projected_market_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def projected_market_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For suppliers: what each market will order of each product in the next 12 weeks under the baseline rule."""
-    chain = Chain(spark, data_dir)
-    return planning.projected_market_orders(chain.with_parameters(chain.series), chain.stores)
+    chain = Chain(spark, data_dir, settings)
+    return planning.projected_market_orders(chain.with_parameters(chain.series), chain.stores, settings)
 
 
-def target_stock_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def target_stock_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store each pair's target stock for the next 12 Mondays, from its recent level and last year's season.
 
     Every stored row carries the figures and the parameters from which its target follows.
     """
     parameters = {
-        "cap_quantile": F.lit(defaults.CAP_QUANTILE),
+        "cap_quantile": F.lit(settings.cap_quantile),
         "level_weeks": F.lit(planning.LEVEL_WEEKS),
         "season_lag_weeks": F.lit(WEEKS_PER_YEAR),
     }
-    plan = planning.target_rows(planning.seasonal_targets(Chain(spark, data_dir).series))
+    plan = planning.target_rows(planning.seasonal_targets(Chain(spark, data_dir, settings).series, settings.horizon))
     return Outputs(spark, output_dir).store("target_stock", plan.withColumns(parameters)).drop(*parameters)
 
 
-def target_stock_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def target_stock_sheet(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the target stock as CSV files for planners, with a column per week, and return them read back."""
-    chain = Chain(spark, data_dir)
-    sheet = planning.target_sheet(planning.seasonal_targets(chain.series), chain.stores)
-    files = Spreadsheet(spark, Outputs(spark, output_dir).path("target_stock_sheet"), schema_of(sheet))
-    return files.overwrite(sheet.hint("rebalance", "store_id").sortWithinPartitions("store_id", "sku_id")).read()
+    chain = Chain(spark, data_dir, settings)
+    planned = planning.seasonal_targets(chain.series, settings.horizon)
+    sheet = planning.target_sheet(planned, chain.stores, settings.horizon)
+    return Outputs(spark, output_dir).store_sheet("target_stock_sheet", sheet)
 
 
-def forward_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The target stock plan against the baseline rule, on the sales that the feed reported afterwards."""
-    chain = Chain(spark, data_dir)
-    planned = chain.with_parameters(planning.seasonal_targets(chain.series))
-    return planning.forward_test(planned, chain.feed_weekly, plan=F.col("targets.target_units"))
+    chain = Chain(spark, data_dir, settings)
+    planned = chain.with_parameters(planning.seasonal_targets(chain.series, settings.horizon))
+    return planning.forward_test(planned, chain.feed_weekly, settings, plan=F.col("targets.target_units"))

@@ -1,6 +1,16 @@
 """The results of ``planning`` in DuckDB SQL."""
 
-from shelfcast.plans.derived_sql import FIGURES, KPIS, NEXT_FORECAST, PARAMETERS, SHEETS, ledger
+from shelfcast.plans.derived_sql import (
+    FIGURES,
+    KPIS,
+    NEXT_FORECAST,
+    PARAMETERS,
+    SERIES,
+    SHEETS,
+    WEEKLY,
+    ledger,
+    nearest,
+)
 
 MONDAY_ORDER_PLAN = f"""
 WITH {NEXT_FORECAST}, {PARAMETERS}
@@ -64,3 +74,70 @@ policies AS (
 ),
 {ledger("policies")}
 SELECT variant AS policy, sku_id, {KPIS} FROM ledger GROUP BY ALL"""
+
+STORE_TRANSFER_PLAN = f"""
+WITH {SHEETS},
+amounts AS (
+    SELECT store_id, sku_id, true AS gives, floor(at_risk_units)::BIGINT AS amount FROM ({OPENING_STOCK_AT_RISK})
+    UNION ALL SELECT store_id, sku_id, false, floor(net_units)::BIGINT FROM ({MONDAY_ORDER_PLAN})
+),
+queues AS (
+    SELECT *, sum(amount) OVER (PARTITION BY region, market, sku_id, gives ORDER BY amount DESC, store_id) AS stop
+    FROM amounts JOIN stores USING (store_id) WHERE amount > 0 AND region <> '' AND market <> ''
+)
+SELECT sku_id, a.store_id AS from_store_id, b.store_id AS to_store_id, region, market,
+       (least(a.stop, b.stop) - greatest(a.stop - a.amount, b.stop - b.amount))::BIGINT AS units
+FROM queues a JOIN queues b USING (region, market, sku_id) WHERE a.gives AND NOT b.gives AND units > 0"""
+
+OFFER_UPLIFT = f"""
+WITH {SERIES}, {SHEETS},
+offers AS (
+    SELECT DISTINCT sku_id, market, date_trunc('week', offer_date)::DATE AS week, 1 AS offer FROM offer_calendar
+),
+compared AS (
+    SELECT sku_id, offer, coalesce(weekly_units, 0) AS sold, avg(coalesce(weekly_units, 0)) FILTER (offer IS NULL)
+           OVER (PARTITION BY store_id, sku_id ORDER BY week ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING) AS usual
+    FROM series LEFT JOIN weekly USING (store_id, sku_id, week) LEFT JOIN stores USING (store_id)
+    LEFT JOIN offers USING (sku_id, market, week)
+)
+SELECT sku_id, count(*) AS offer_weeks, sum(sold)::BIGINT AS offer_units, sum(usual) AS usual_units,
+       if(usual_units >= 0.001, 100 * (offer_units / usual_units - 1), NULL) AS uplift_pct
+FROM compared WHERE offer = 1 AND usual IS NOT NULL GROUP BY sku_id"""
+
+TUNED_ORDER_PLAN = f"""
+WITH RECURSIVE {WEEKLY}, {PARAMETERS},
+aged AS (SELECT *, ((SELECT max(week) FROM keyed_weekly) - week) // 7 AS age FROM keyed_weekly),
+candidates AS (
+    SELECT *, 100 * cap_permille + window_weeks AS variant
+    FROM (SELECT *, unnest([2, 4, 8, 16]) AS window_weeks FROM (SELECT unnest([950, 995, 1000]) AS cap_permille))
+),
+tried AS (SELECT *, unnest((SELECT list(variant) FROM candidates)) AS variant FROM aged),
+caps AS (
+    SELECT variant, sku_id, {nearest("weekly_units", "(variant // 100 / 1000)")} AS cap
+    FROM tried WHERE age >= 8 GROUP BY variant, sku_id
+),
+trials AS (
+    SELECT variant, store_id, sku_id, -replayed AS week, sum(if(age = replayed, weekly_units, 0)) AS demand_units,
+           1 + sum(if(age - replayed BETWEEN 1 AND variant % 100, least(weekly_units, cap), 0)) / (variant % 100)
+           AS forecast
+    FROM (SELECT *, unnest(range(8)) AS replayed FROM tried JOIN caps USING (variant, sku_id))
+    GROUP BY variant, store_id, sku_id, replayed HAVING max(age) >= 8
+),
+{ledger("trials")},
+winner AS (
+    SELECT variant, cap_permille, window_weeks, round(coalesce(sum(profit), 0), 2) AS backtest_profit
+    FROM candidates LEFT JOIN ledger USING (variant) GROUP BY variant, cap_permille, window_weeks
+    ORDER BY backtest_profit DESC, window_weeks, cap_permille LIMIT 1
+),
+chosen AS (FROM tried JOIN winner USING (variant)),
+final_caps AS (
+    SELECT sku_id, {nearest("weekly_units", "(cap_permille / 1000)")} AS cap FROM chosen GROUP BY sku_id, cap_permille
+),
+forecasts AS (
+    SELECT store_id, sku_id, max(week + 7 * (age + 1)::INTEGER) AS week, cap_permille, window_weeks, backtest_profit,
+           1 + sum(if(age < window_weeks, least(weekly_units, cap), 0)) / window_weeks AS forecast
+    FROM chosen JOIN final_caps USING (sku_id) GROUP BY store_id, sku_id, cap_permille, window_weeks, backtest_profit
+)
+SELECT forecasts.*, opening_units AS on_hand, pack_size,
+       (ceil(greatest(forecast - on_hand, 0) / pack_size) * pack_size)::BIGINT AS order_units
+FROM forecasts JOIN parameters USING (store_id, sku_id)"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import catalogs, profiling, revenue, sketches, weekly
 from shelfcast.plans.derived import Chain
+from shelfcast.settings import DEFAULTS, Settings
 
 
 def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +66,9 @@ def approx_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_sales_profile(Chain(spark, data_dir).daily)
 
 
-def approx_sku_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's outlier cap from a quantile sketch, and the weekly rows above it."""
-    return sketches.approx_caps(Chain(spark, data_dir).weekly)
+def approx_sku_caps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's outlier cap and the weekly rows above it, from one mergeable summary."""
+    return sketches.approx_caps(Chain(spark, data_dir).weekly, settings.cap_quantile)
 
 
 def approx_store_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,17 +10,18 @@ from shelfcast.plans.derived import Chain
 from shelfcast.reporting import report
 from shelfcast.schemas import PAIR_WEEK
 from shelfcast.scratch import checkpoint
+from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.tables import Outputs
 
 
-def sku_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_outlier_caps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's 99.5th percentile of weekly units, and what capping at it removes."""
-    return outliers.cap_effects(Chain(spark, data_dir).weekly)
+    return outliers.cap_effects(Chain(spark, data_dir).weekly, settings.cap_quantile)
 
 
-def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row: the weekly rows above their product's cap, and their share of all rows."""
-    return outliers.outlier_report(Chain(spark, data_dir).weekly)
+    return outliers.outlier_report(Chain(spark, data_dir).weekly, settings.cap_quantile)
 
 
 def iqr_outlier_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def validate_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | N
         days.agg(F.count("*").alias("kept"), total(F.col("source_rows") - 1).alias("merged")),
         incomplete.agg(F.count("*").alias("quarantined")),
     )
-    report(sales_rows=counts.withColumn("read", F.col("kept") + F.col("merged") + F.col("quarantined")))
+    report(outputs, sales_rows=counts.withColumn("read", F.col("kept") + F.col("merged") + F.col("quarantined")))
     return days
 
 

@@ -1,47 +1,46 @@
 """The weekly batch run: prepare, clean and backtest.
 
-Each stage stores one table and reads the table of the stage before. A stage whose table is finished
-and was built from the current upstream table is skipped, so a stopped run is resumed by starting it again.
+Each stage stores one table and reads the table of the stage before. A stage whose table is finished,
+and was built from the current upstream table with the current settings, is skipped. So a stopped run
+is resumed by starting it again. Every build also adds a row with its settings and its figures to the
+stage's report table, where those of earlier builds stay.
 """
 
+import zlib
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast import defaults
-from shelfcast.operators.catalogs import enrich_inventory, enrich_sku, enrich_store, pair_parameters
+from shelfcast.functions.numeric import count_values, total
+from shelfcast.operators.catalogs import enrich_inventory, enrich_sku, enrich_store, pair_parameters, rename_clashes
 from shelfcast.operators.coverage import coverage_report, pair_coverage
-from shelfcast.operators.frames import side_by_side
+from shelfcast.operators.frames import lookup, side_by_side
 from shelfcast.operators.grids import demand_grid
 from shelfcast.operators.ledger import fifo_ledger, kpis
-from shelfcast.operators.outliers import outlier_report, quantile_caps, winsorize
-from shelfcast.operators.profiling import table_shapes
-from shelfcast.operators.quantiles import describe_column
+from shelfcast.operators.outliers import outlier_share, winsorize
+from shelfcast.operators.profiling import table_shape
+from shelfcast.operators.quantiles import describe, histogram, quantile, summarize
 from shelfcast.operators.series import pair_histories
 from shelfcast.operators.weekly import block_rows, label_weeks, last_weeks, sort_series, week_blocks
 from shelfcast.reporting import log, report
+from shelfcast.schemas import SKU_CATALOG, STORE_CATALOG, USUAL_FORMAT, SourceFormat
+from shelfcast.scratch import checkpoint
+from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import MissingTableError, Outputs, Table
 
 STAGE_TABLES = {"prepare": "weekly_sales", "clean": "clean_sales", "backtest": "ledger"}
 
+# The settings on which each stage's own work depends.
+STAGE_SETTINGS = {
+    "prepare": ("week_label",),
+    "clean": ("cap_quantile",),
+    "backtest": ("window", "safety_units", "horizon"),
+}
 
-@dataclass(frozen=True)
-class Settings:
-    """The parameters of a run. Attached catalogs serve readers of the weekly tables; no stage needs them."""
-
-    week_label: str = "monday"
-    attach_catalogs: bool = True
-    cap_quantile: float = defaults.CAP_QUANTILE
-    window: int = defaults.FORECAST_WINDOW
-    safety_units: float = defaults.SAFETY_UNITS
-    horizon: int = defaults.HORIZON
-
-    def __post_init__(self) -> None:
-        if min(self.window, self.horizon) < 1 or not 0 <= self.cap_quantile <= 1:
-            raise ValueError(f"The window and horizon must be positive and the quantile between 0 and 1: {self}")
+Summaries = dict[str, DataFrame]
 
 
 def _row_count(rows: DataFrame, name: str) -> DataFrame:
@@ -51,28 +50,35 @@ def _row_count(rows: DataFrame, name: str) -> DataFrame:
 def _extent(weekly: DataFrame) -> DataFrame:
     return weekly.agg(
         F.count("*").alias("rows"),
-        F.count_distinct("week").alias("weeks"),
+        count_values("week").alias("weeks"),
         F.min("week").alias("first_week"),
         F.max("week").alias("last_week"),
     )
 
 
-def _with_catalogs(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    return enrich_store(enrich_sku(rows, inputs.skus), inputs.stores)
+def _whole_catalogs(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The product and store sheets with all their columns. Without a store sheet, stores are unlisted."""
+    skus = inputs.read(SKU_CATALOG, further_columns=True)
+    return rename_clashes(skus, inputs.read_if_present(STORE_CATALOG, further_columns=True))
+
+
+def _with_catalogs(rows: DataFrame, skus: DataFrame, stores: DataFrame) -> DataFrame:
+    return enrich_store(enrich_sku(rows, skus), stores)
 
 
 class StagedRun:
     """The three stages over one input and one output folder.
 
     A stage returns what it did, 'built' or 'skipped'. ``force`` rebuilds finished stages, which is
-    needed after the inputs or the settings have changed.
+    needed after the inputs have changed.
     """
 
-    def __init__(self, inputs: Inputs, outputs: Outputs, settings: Settings | None = None, force: bool = False):
+    def __init__(self, inputs: Inputs, outputs: Outputs, settings: Settings = DEFAULTS, force: bool = False):
         self.inputs = inputs
-        self.settings = settings or Settings()
+        self.settings = settings
         self.force = force
         self.tables: dict[str, Table] = {stage: outputs.table(name) for stage, name in STAGE_TABLES.items()}
+        self.reports: dict[str, Table] = {stage: outputs.table(f"{stage}_reports") for stage in STAGE_TABLES}
 
     def read(self, stage: str) -> DataFrame:
         """A stage's stored table. Unfinished output is never read."""
@@ -84,51 +90,75 @@ class StagedRun:
             raise MissingTableError(f"{table.path} is missing or unfinished. Run the {stage} stage first.")
         return table
 
-    def _materialize(self, stage: str, build: Callable[[], DataFrame], upstream: str | None = None) -> bool:
-        """Build and store a stage's table unless it is up to date. Tells whether it did."""
-        table = self.tables[stage]
-        source = f"from-{self._finished(upstream).writes()[-1].split('.')[0]}" if upstream else "from-inputs"
-        if table.exists() and table.writes()[-1].endswith(source) and not self.force:
+    def _build_number(self, stage: str) -> int:
+        return int(self._finished(stage).writes()[-1].split(".")[0])
+
+    def _materialize(
+        self, stage: str, build: Callable[[], DataFrame], measure: Callable[[], Summaries], upstream: str | None = None
+    ) -> str:
+        """Store a stage's table unless it is up to date, and then its report unless that is stored."""
+        table, source = self.tables[stage], self._build_number(upstream) if upstream else 0
+        used = {name: getattr(self.settings, name) for name in STAGE_SETTINGS[stage]}
+        recipe = f"from-{source}-with-{zlib.crc32(repr(used).encode()):08x}"
+        skipped = table.exists() and table.writes()[-1].endswith(recipe) and not self.force
+        if skipped:
             log.info("%s: skipped, %s is finished", stage, table.path)
-            return False
-        table.overwrite(build(), label=f"build-{len(table.writes()) + 1}-{source}")
-        log.info("%s: stored %s", stage, *table.folders())
-        return True
+        else:
+            table.overwrite(build(), label=f"build-{len(table.writes()) + 1}-{recipe}")
+            log.info("%s: stored %s", stage, *table.folders())
+
+        number = self._build_number(stage)
+        if not self.reports[stage].has(label := f"build-{number}"):
+            summaries = measure()
+            figures = side_by_side(*[rows.select(F.struct("*").alias(title)) for title, rows in summaries.items()])
+            origin = {f"{stage}_build": number, **({f"{upstream}_build": source} if upstream else {}), **used}
+            self.reports[stage].append(figures.withColumns({name: F.lit(origin[name]) for name in origin}), label)
+            report(**{title: self._latest_report(stage).select(f"{title}.*") for title in summaries})
+        return "skipped" if skipped else "built"
+
+    def _latest_report(self, stage: str) -> DataFrame:
+        return self.reports[stage].read().where(F.col(f"{stage}_build") == self._build_number(stage))
 
     def prepare(self) -> str:
-        """Roll the daily sales up to weeks and attach the product and store catalogs."""
+        """Roll the daily sales up to weeks and attach every column of the product and store sheets."""
+        catalogs = cache(lambda: _whole_catalogs(self.inputs))
 
         def build() -> DataFrame:
             # As blocks, the weeks take a fraction of the rows to join and to sort.
             blocks = week_blocks(label_weeks(self.inputs.daily, self.settings.week_label))
-            if self.settings.attach_catalogs:
-                report(catalog=table_shapes({"sku_catalog": self.inputs.skus, "store_catalog": self.inputs.stores}))
-                blocks = _with_catalogs(blocks, self.inputs)
-            return block_rows(sort_series(blocks))
+            return block_rows(sort_series(_with_catalogs(blocks, *catalogs())))
+
+        def measure() -> Summaries:
+            skus, stores = map(table_shape, catalogs())
+            return {"sku_catalog": skus, "store_catalog": stores, "weekly_sales": _extent(self.read("prepare"))}
 
-        if not self._materialize("prepare", build):
-            return "skipped"
-        report(weekly_sales=_extent(self.read("prepare")))
-        return "built"
+        return self._materialize("prepare", build, measure)
 
     def clean(self) -> str:
         """Cap each product's outliers, and report the quality of the weekly table."""
         cap_quantile = self.settings.cap_quantile
 
+        @cache
+        def counted() -> DataFrame:
+            return checkpoint(histogram(self.read("prepare"), "weekly_units", ["sku_id"]), "units-histogram")
+
         def build() -> DataFrame:
-            weekly = self.read("prepare")
-            return winsorize(weekly, quantile_caps(weekly, cap_quantile))
-
-        if not self._materialize("clean", build, upstream="prepare"):
-            return "skipped"
-        weekly = self.read("prepare")
-        report(
-            units_before_capping=describe_column(weekly, "weekly_units"),
-            outliers=outlier_report(weekly, cap_quantile),
-            weekly_coverage=coverage_report(pair_coverage(weekly)),
-            rows=side_by_side(_row_count(weekly, "before"), _row_count(self.read("clean"), "after")),
-        )
-        return "built"
+            return winsorize(self.read("prepare"), summarize(counted(), ["sku_id"], cap=quantile(cap_quantile)))
+
+        def measure() -> Summaries:
+            total_weeks = None
+            if self.reports["prepare"].has(f"build-{self._build_number('prepare')}"):
+                total_weeks = self._latest_report("prepare").agg(F.max("weekly_sales.weeks")).scalar()
+            coverage = checkpoint(pair_coverage(self.read("clean"), total_weeks), "pair-coverage")
+            before, after = total("frequency").alias("before"), total("weeks_present").alias("after")
+            return {
+                "units_before_capping": describe(counted().groupBy("value").agg(F.sum("frequency").alias("frequency"))),
+                "outliers": outlier_share(counted(), cap_quantile),
+                "weekly_coverage": coverage_report(coverage),
+                "rows": side_by_side(counted().agg(before), coverage.agg(after)),
+            }
+
+        return self._materialize("clean", build, measure, upstream="prepare")
 
     def backtest(self) -> str:
         """Replay the baseline ordering rule over the last weeks of the clean table."""
@@ -139,21 +169,39 @@ class StagedRun:
             grid = demand_grid(pair_histories(clean), weeks, settings.window, settings.safety_units)
             return fifo_ledger(pair_parameters(grid, self.inputs.skus, self.inputs.inventory))
 
-        if not self._materialize("backtest", build, upstream="clean"):
-            return "skipped"
-        report(backtest=self.read("backtest").agg(*kpis()))
-        return "built"
+        return self._materialize("backtest", build, lambda: {"backtest": self._ledger_totals()}, upstream="clean")
 
     def run_all(self) -> dict[str, str]:
         """Run the stages in order; one that fails stops the rest. Returns what each did."""
         return {"prepare": self.prepare(), "clean": self.clean(), "backtest": self.backtest()}
 
+    def _ledger_totals(self) -> DataFrame:
+        return self.read("backtest").agg(F.count("*").alias("ledger_rows"), *kpis())
+
     def totals(self) -> DataFrame:
         """One row: the row counts of the three stored tables and the ledger's business totals."""
-        return side_by_side(
-            _row_count(self.read("prepare"), "weekly_rows"),
-            _row_count(self.read("clean"), "clean_rows"),
-            self.read("backtest").agg(F.count("*").alias("ledger_rows"), *kpis()),
+        weekly, clean = _row_count(self.read("prepare"), "weekly_rows"), _row_count(self.read("clean"), "clean_rows")
+        return side_by_side(weekly, clean, self._ledger_totals())
+
+    def history(self) -> DataFrame:
+        """One row per ledger ever built, with the settings and figures of the builds behind it, from the reports."""
+        runs = self.reports["backtest"].read().withColumn("run_no", F.rank().over(Window.orderBy("backtest_build")))
+        for stage in ("clean", "prepare"):
+            runs = lookup(runs, self.reports[stage].read(), f"{stage}_build")
+        return runs.select(
+            "run_no",
+            "cap_quantile",
+            F.col("window").alias("window_weeks"),
+            F.col("horizon").alias("horizon_weeks"),
+            "outliers.weekly_rows",
+            "weekly_sales.first_week",
+            "weekly_sales.last_week",
+            F.col("units_before_capping.mean").alias("mean_units"),
+            "outliers.outlier_rows",
+            "outliers.outlier_pct",
+            "weekly_coverage.pairs",
+            "weekly_coverage.low_pairs",
+            "backtest.*",
         )
 
 
@@ -166,38 +214,64 @@ def prepare_weekly_sales(
     return run.read("prepare")
 
 
-def clean_weekly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_weekly_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stages 1 and 2: store the weekly table with each product's outliers capped."""
-    run = StagedRun(Inputs(spark, data_dir), Outputs(spark, output_dir))
+    run = StagedRun(Inputs(spark, data_dir), Outputs(spark, output_dir), settings)
     run.prepare()
     run.clean()
     return run.read("clean")
 
 
-def baseline_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _run_all(inputs: Inputs, output_dir: str | None, settings: Settings) -> StagedRun:
+    run = StagedRun(inputs, Outputs(inputs.spark, output_dir), settings)
+    run.run_all()
+    return run
+
+
+def baseline_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    source: SourceFormat = USUAL_FORMAT,
+) -> DataFrame:
     """Stages 1 to 3: store each pair's orders, sales, waste and profit over the last 12 weeks.
 
-    Without ``output_dir`` nobody will read the weekly tables, so the catalogs are not attached to them.
+    For another chain's files, give their headers and id type as ``source``.
     """
-    settings = Settings(attach_catalogs=output_dir is not None)
-    run = StagedRun(Inputs(spark, data_dir), Outputs(spark, output_dir), settings)
-    run.run_all()
-    return run.read("backtest")
+    return _run_all(Inputs(spark, data_dir, source=source), output_dir, settings).read("backtest")
 
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sales_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sales_file: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Stages 1 to 3, summed up in one row: table sizes, demand, sales, waste, profit and fill rate."""
-    run = StagedRun(Inputs(spark, data_dir, sales_file), Outputs(spark, output_dir))
-    run.run_all()
-    return run.totals()
+    return _run_all(Inputs(spark, data_dir, sales_file), output_dir, settings).totals()
+
+
+def run_history_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: tuple[Settings, ...] = (DEFAULTS, Settings(cap_quantile=0.99, window=8, horizon=6)),
+) -> DataFrame:
+    """Run the stages under each of several settings, and compare all runs that the output folder has seen."""
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    for settings in runs:
+        StagedRun(inputs, outputs, settings).run_all()
+    return StagedRun(inputs, outputs).history()
 
 
 def prepare_weekly_with_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the weekly table for analysts: that of stage 1 plus each pair's opening stock. Always rebuilt."""
-    inputs = Inputs(spark, data_dir)
-    blocks = enrich_inventory(_with_catalogs(week_blocks(label_weeks(inputs.daily)), inputs), inputs.inventory)
-    weekly = Outputs(spark, output_dir).store("weekly_with_stock", block_rows(blocks))
-    report(weekly_sales_with_stock=_extent(weekly))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    blocks = _with_catalogs(week_blocks(label_weeks(inputs.daily)), *_whole_catalogs(inputs))
+    weekly = outputs.store("weekly_with_stock", block_rows(enrich_inventory(blocks, inputs.inventory)))
+    report(outputs, weekly_sales_with_stock=_extent(weekly))
     return weekly

@@ -1,6 +1,17 @@
 """The results of ``stages`` in DuckDB SQL."""
 
-from shelfcast.plans.derived_sql import BASELINE_LEDGER, CLEAN, KPIS, LEDGER_COLUMNS, SHEETS, WEEKLY
+from shelfcast.plans.derived_sql import (
+    BASELINE_LEDGER,
+    CLEAN,
+    KPIS,
+    LEDGER_COLUMNS,
+    PARAMETERS,
+    SHEETS,
+    WEEKLY,
+    capped_at,
+    ledger,
+    recorded_grid,
+)
 
 _COLUMNS = "store_id, sku_id, week, weekly_units, price, cost, shelf_life_days, pack_size, region, market"
 _CATALOGS = "LEFT JOIN skus USING (sku_id) LEFT JOIN stores USING (store_id)"
@@ -20,3 +31,25 @@ WITH RECURSIVE {BASELINE_LEDGER}
 SELECT (SELECT count(*) FROM weekly) AS weekly_rows, (SELECT count(*) FROM clean) AS clean_rows,
        count(*) AS ledger_rows, {KPIS}
 FROM ledger"""
+
+
+def _run(number: int, cap_quantile: float, window: int, horizon: int) -> str:
+    grid = recorded_grid(f"(SELECT *, 0 AS variant, {window} AS width, 1 AS safety FROM clean)", horizon)
+    return f"""
+WITH RECURSIVE {capped_at(cap_quantile)}, {PARAMETERS}, {grid}, {ledger("recorded")},
+extent AS (
+    SELECT count(*) AS weekly_rows, min(week) AS first_week, max(week) AS last_week, avg(weekly_units) AS mean_units,
+           count(*) FILTER (weekly_units > cap) AS outlier_rows, 100 * outlier_rows / nullif(count(*), 0) AS outlier_pct
+    FROM weekly LEFT JOIN caps USING (sku_id)
+),
+coverage AS (
+    SELECT count(*) AS pairs,
+           count(*) FILTER (10 * weeks < (SELECT count(*) FROM (SELECT DISTINCT week FROM weekly))) AS low_pairs
+    FROM (SELECT count(*) AS weeks FROM weekly GROUP BY store_id, sku_id)
+)
+SELECT {number} AS run_no, {cap_quantile}::DOUBLE AS cap_quantile, {window} AS window_weeks,
+       {horizon} AS horizon_weeks, *
+FROM extent POSITIONAL JOIN coverage POSITIONAL JOIN (SELECT count(*) AS ledger_rows, {KPIS} FROM ledger)"""
+
+
+RUN_HISTORY_REPORT = f"({_run(1, 0.995, 4, 12)}) UNION ALL ({_run(2, 0.99, 8, 6)})"

@@ -1,21 +1,26 @@
-"""Run reports: a few aggregated rows, written to the ``shelfcast`` log."""
+"""Run reports: a few aggregated rows, written to the ``shelfcast`` log and kept as a table."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.frames import stack
+from shelfcast.operators.frames import literal_rows, stack
+from shelfcast.sources.tables import Outputs
 
 log = logging.getLogger("shelfcast")
 
 
-def report(**summaries: DataFrame) -> None:
+def report(outputs: Outputs | None = None, /, **summaries: DataFrame) -> None:
     """Log the rows of the named summaries, which must be aggregates with a fixed number of rows.
 
-    They are computed as one query, so their stages run side by side.
+    They are computed as one query, so their stages run side by side. With ``outputs`` they are also
+    added to its table ``reports``, as ``title``, ``figures`` in JSON, and ``reported_at``.
     """
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("figures")
-    lines = stack(rows.select(F.lit(name).alias("title"), as_json) for name, rows in summaries.items())
-    for title, figures in lines.collect():
+    lines = stack(rows.select(F.lit(name).alias("title"), as_json) for name, rows in summaries.items()).collect()
+    for title, figures in lines:
         log.info("%s: %s", title.replace("_", " "), figures)
+    if outputs and lines:
+        rows = literal_rows(outputs.spark, [line.asDict() for line in lines])
+        outputs.table("reports").append(rows.withColumn("reported_at", F.now()))

@@ -1,6 +1,6 @@
 """Keys, column types and source headers of the input tables."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 PAIR = ("store_id", "sku_id")
 PAIR_DAY = (*PAIR, "sale_date")
@@ -21,6 +21,29 @@ class Layout:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
 
+@dataclass(frozen=True)
+class SourceFormat:
+    """How a chain's inputs differ from the usual ones.
+
+    ``headers`` maps, for some tables, each header of the raw file to its column. ``id_type`` is the
+    type of store and product ids; as ``string`` they compare exactly, so 007 is not 7.
+    """
+
+    headers: dict[str, dict[str, str]] = field(default_factory=dict)
+    id_type: str = "bigint"
+    sheet_separator: str = ","
+
+    def __post_init__(self) -> None:
+        columns = {layout.name: layout.types for layout in LAYOUTS}
+        for table, mapping in self.headers.items():
+            if unknown := [column for column in mapping.values() if column not in columns.get(table, ())]:
+                raise ValueError(f"The header map names columns that {table} does not have: {unknown}.")
+
+    def adapt(self, layout: Layout) -> Layout:
+        types = {column: self.id_type if column in PAIR else kind for column, kind in layout.types.items()}
+        return replace(layout, types=types, headers=self.headers.get(layout.name, layout.headers))
+
+
 # The headers are those of the chain's sales export and of its product, store and stock sheets.
 DAILY_SALES = Layout(
     "daily_sales",
@@ -80,9 +103,26 @@ STOCK_COUNTS = Layout(
     },
     key=("count_id",),
 )
+SHELF_AUDITS = Layout(
+    "shelf_audits",
+    {
+        "audit_id": "bigint",
+        "counted_at": "timestamp",
+        "store_id": "bigint",
+        "sku_id": "bigint",
+        "units_on_hand": "int",
+    },
+    key=("audit_id",),
+)
+OFFER_CALENDAR = Layout(
+    "offer_calendar",
+    {"offer_id": "bigint", "sku_id": "bigint", "market": "string", "offer_date": "date"},
+    key=("offer_id",),
+)
 
 SHEETS = (SKU_CATALOG, STORE_CATALOG, OPENING_INVENTORY)
-LAYOUTS = (DAILY_SALES, *SHEETS, SALES_TEXT, SALES_FEED, STOCK_COUNTS)
+LAYOUTS = (DAILY_SALES, *SHEETS, SALES_TEXT, SALES_FEED, STOCK_COUNTS, SHELF_AUDITS, OFFER_CALENDAR)
+USUAL_FORMAT = SourceFormat()
 
 PAIR_SCHEMA = "store_id bigint, sku_id bigint"
 WEEKLY_SCHEMA = f"{PAIR_SCHEMA}, week date, weekly_units bigint"

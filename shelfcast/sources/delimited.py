@@ -22,6 +22,11 @@ SHEET_FORMAT = {
 SHEET_READ_FORMAT = {**SHEET_FORMAT, "nullValue": "\uffff"}
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it, if it may hold dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(found: list[str], required: list[str], source: str) -> None:
     missing = [name for name in required if name not in found]
     if missing:
@@ -43,24 +48,24 @@ def _read_strictly(spark: SparkSession, path: str, layout: Layout, options: dict
     return normalize_columns(reader.csv(path, schema), layout.headers, path)
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
+def read_sales(spark: SparkSession, path: str, layout: Layout = DAILY_SALES) -> DataFrame:
     """Read pipe-delimited sales, binding columns by name.
 
     A missing column fails at once. An unreadable value, or a file whose header differs from the
     first, fails the job that reads it. See ``exports`` for a reader that sets bad lines aside.
     """
-    return _read_strictly(spark, path, DAILY_SALES, SALES_FORMAT).select(*DAILY_SALES.types)
+    return _read_strictly(spark, path, layout, SALES_FORMAT).select(*layout.types)
 
 
-def read_sheet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a sheet exported as CSV, as strictly as ``read_sales``.
+def read_sheet(spark: SparkSession, path: str, layout: Layout, separator: str = ",") -> DataFrame:
+    """Read a sheet exported as CSV, as strictly as ``read_sales``. Further columns follow the known ones, as text.
 
     Names may span lines, so each file is read by one task; a spreadsheet's row limit bounds it.
     Several files need a ``sheet_row`` column. In a single file without one, rows are numbered in order.
     """
-    sheet = _read_strictly(spark, path, layout, SHEET_READ_FORMAT)
+    sheet = _read_strictly(spark, path, layout, {**SHEET_READ_FORMAT, "sep": separator})
     if "sheet_row" not in sheet.columns:
         if len(sheet.inputFiles()) > 1:
             raise ValueError(f"{path} has several files and no sheet_row column to order their rows.")
         sheet = sheet.withColumn("sheet_row", F.monotonically_increasing_id() + 2)
-    return sheet.select(*layout.types)
+    return sheet.select(*layout.types, *[sheet[quoted(name)] for name in sheet.columns if name not in layout.types])

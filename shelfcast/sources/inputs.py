@@ -3,9 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcast import schemas
-from shelfcast.schemas import Layout
+from shelfcast.operators.frames import no_rows
+from shelfcast.schemas import USUAL_FORMAT, Layout, SourceFormat
 from shelfcast.sources import files
 from shelfcast.sources.delimited import read_sales, read_sheet, require_columns
 from shelfcast.sources.exports import number_lines, scan_export_files
@@ -18,30 +20,49 @@ class Inputs:
 
     A table is ``<name>.parquet``. Where that is absent its raw form is read: ``daily_sales.txt``,
     ``<sheet>.csv``, or the export files in ``sales_text/``. Each may be a file or a folder of files.
-    ``sales_file`` names sales text that lies elsewhere.
+    ``sales_file`` names sales text that lies elsewhere, and ``source`` tells of other headers or id types.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sales_file: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, sales_file: str | None = None, source: SourceFormat = USUAL_FORMAT
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.sales_file = sales_file
+        self.source = source
 
     def _path(self, layout: Layout, suffix: str = ".parquet") -> str:
         return f"{self.folder}/{layout.name}{suffix}"
 
-    def read(self, layout: Layout) -> DataFrame:
+    def _raw_path(self, layout: Layout) -> str:
+        return self._path(layout, RAW_SUFFIXES.get(layout.name, ".parquet"))
+
+    def has(self, layout: Layout) -> bool:
+        return files.exists(self.spark, self._path(layout)) or files.exists(self.spark, self._raw_path(layout))
+
+    def read(self, layout: Layout, further_columns: bool = False) -> DataFrame:
+        """A table's declared columns, and with ``further_columns`` any others that a sheet has."""
+        adapted, path = self.source.adapt(layout), self._path(layout)
         if layout is schemas.DAILY_SALES and self.sales_file:
-            return read_sales(self.spark, self.sales_file)
-        if files.exists(self.spark, self._path(layout)):
-            return self.spark.read.schema(layout.schema).parquet(self._path(layout))
-        raw = self._path(layout, RAW_SUFFIXES.get(layout.name, ".parquet"))
-        if not files.exists(self.spark, raw):
+            return read_sales(self.spark, self.sales_file, adapted)
+        if files.exists(self.spark, path):
+            found = self.spark.read.parquet(path).schema if further_columns else []
+            further = [column for column in found if column.name.lower() not in layout.types]
+            return self.spark.read.schema(StructType([*StructType.fromDDL(adapted.schema), *further])).parquet(path)
+        if not self.has(layout):
             raise FileNotFoundError(f"{self.folder} holds no {layout.name} table, neither as Parquet nor in raw form.")
         if layout is schemas.DAILY_SALES:
-            return read_sales(self.spark, raw)
+            return read_sales(self.spark, self._raw_path(layout), adapted)
         if layout is schemas.SALES_TEXT:
-            return number_lines(scan_export_files(self.spark.read, raw))
-        return read_sheet(self.spark, raw, layout)
+            return number_lines(scan_export_files(self.spark.read, self._raw_path(layout)))
+        sheet = read_sheet(self.spark, self._raw_path(layout), adapted, self.source.sheet_separator)
+        return sheet if further_columns else sheet.select(*layout.types)
+
+    def read_if_present(self, layout: Layout, further_columns: bool = False) -> DataFrame:
+        """Like ``read``, but a table that the folder lacks is empty."""
+        if self.has(layout):
+            return self.read(layout, further_columns)
+        return no_rows(self.spark, self.source.adapt(layout).schema)
 
     def check_columns(self, *layouts: Layout) -> None:
         """Fail if a Parquet table lacks a declared column, which would otherwise be read as nulls."""
@@ -78,6 +99,10 @@ class Inputs:
     def counts(self) -> DataFrame:
         return self.read(schemas.STOCK_COUNTS)
 
+    @cached_property
+    def offers(self) -> DataFrame:
+        return self.read(schemas.OFFER_CALENDAR)
+
     @property
     def sheets(self) -> dict[str, DataFrame]:
         return {"sku_catalog": self.skus, "store_catalog": self.stores, "opening_inventory": self.inventory}

@@ -11,14 +11,14 @@ Nothing is ever deleted; ``Table.obsolete_paths`` lists what may be. A table tak
 """
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.frames import stack, without
+from shelfcast.operators.frames import latest_per_key, no_rows, stack, without
 from shelfcast.scratch import scratch_path
 from shelfcast.sources import files
 from shelfcast.sources.delimited import SHEET_FORMAT, SHEET_READ_FORMAT
@@ -28,6 +28,9 @@ SPREADSHEET_LINES = 1_048_576
 # The name of the only period of a table that is not kept by period.
 WHOLE_TABLE = ""
 
+# In a table of ``sources.keyed``, the column with the number of a row's write. Its metadata names the key.
+REVISION = "revision"
+
 
 class MissingTableError(FileNotFoundError):
     """A table has no finished write."""
@@ -52,7 +55,8 @@ class Table:
 
     With a ``schema``, rows are conformed to it and a table that was never written reads as empty.
     With a ``period`` as well, an expression such as the row's week, files are grouped by it so that
-    a change reads and rewrites only the periods it touches.
+    a change reads and rewrites only the periods it touches. Turn ``gather`` off if every write falls
+    in a single period, which spares it a shuffle.
 
     A write that carries a ``label`` is skipped if one with that label has finished, which makes it
     safe to repeat a batch or a chunk.
@@ -62,6 +66,7 @@ class Table:
     path: str
     schema: str | None = None
     period: Column | None = None
+    gather: bool = True
     _contents: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
     _written_schemas: dict[str, StructType] = field(default_factory=dict, init=False, repr=False)
 
@@ -104,7 +109,10 @@ class Table:
         return set(self._current())
 
     def folders(self, periods: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the current rows, of all periods or of some. Any tool can read them."""
+        """The folders that hold the current rows, of all periods or of some.
+
+        Any tool can read them. Where rows have a ``revision``, only each key's highest counts.
+        """
         wanted = [folders for period, folders in self._current().items() if periods is None or period in periods]
         return [folder for folders in wanted for folder in folders]
 
@@ -115,13 +123,22 @@ class Table:
         return [f"{folder}/{entry}" for folder, entry in entries if not {folder, f"{folder}/{entry}"} & current]
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        folders = self.folders(periods)
-        if folders:
-            schema = self.schema or self._written_schemas.get(folders[0])
-            return self._load(self.spark.read.schema(schema) if schema else self.spark.read, folders)
-        if self.schema:
-            return self.spark.range(0).select().to(StructType.fromDDL(self.schema)).where(F.lit(False))
-        raise MissingTableError(f"{self.path} holds no finished table.")
+        writes = [folders for period, folders in self._current().items() if periods is None or period in periods]
+        if not writes and self.schema:
+            return no_rows(self.spark, self.schema)
+        if not writes:
+            raise MissingTableError(f"{self.path} holds no finished table.")
+        first, later = [folders[0] for folders in writes], [folder for folders in writes for folder in folders[1:]]
+        schema = self._file_schema() or self._written_schemas.get(first[0]) or self._load(self.spark.read, first).schema
+        reader = self.spark.read.schema(schema)
+        if not (key := REVISION in schema.names and schema[REVISION].metadata.get("key")):
+            return self._load(reader, first + later)
+        # A write holds each key once, so the bulk of the rows, in each period's first write, need no grouping.
+        rows = self._load(reader, first)
+        if later:
+            revised = latest_per_key(self._load(reader, later), key, [REVISION])
+            rows = stack([without(rows, revised, *key), revised])
+        return rows.drop(REVISION)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods that ``rows`` fall in."""
@@ -134,19 +151,15 @@ class Table:
         return self._write(rows, "append", label)
 
     def append_new(self, rows: DataFrame, *key: str) -> "Table":
-        """Append the rows whose key is not stored yet. Rows with equal keys must share a period."""
-        return self.append(without(rows, self.read_around(rows).select(*key).distinct(), *key))
+        """Append the rows whose key is not stored yet, if any. Rows with equal keys must share a period."""
+        new = without(rows, self.read_around(rows).select(*key).distinct(), *key)
+        # Spark would write a file even for no rows, unless they are grouped by period.
+        return self if self.period is None and self.exists() and new.isEmpty() else self.append(new)
 
     def replace_periods(self, rows: DataFrame, label: str | None = None) -> "Table":
         """Replace the periods that ``rows`` fall in and keep the others."""
         return self._write(rows, "replace", label)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> "Table":
-        """Upsert: ``combine`` reduces the changes and the stored rows around them to one row per key."""
-        if self.has(label):
-            return self
-        return self.replace_periods(combine(stack([self.read_around(changes), changes])), label)
-
     def compact(self) -> "Table":
         """Gather the current rows into one write, which makes all earlier data obsolete."""
         if self.period is None and self.periods() - {WHOLE_TABLE}:
@@ -156,20 +169,26 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> "Table":
         if self.has(label):
             return self
+        number = 1 + max((int(name.split(".")[0]) for name in self._attempts()), default=0)
         if self.schema:
-            rows = rows.to(StructType.fromDDL(self.schema))
+            rows = self._stamp(rows.to(StructType.fromDDL(self.schema)), number)
         if self.period is None:
             writer = rows.write
         else:
+            grouped = rows.withColumn("period", _period_name(self.period))
             # Rebalancing gives a small period one file and spreads a large one over several tasks.
-            grouped = rows.withColumn("period", _period_name(self.period)).hint("rebalance", "period")
-            writer = grouped.write.partitionBy("period")
-        number = 1 + max((int(name.split(".")[0]) for name in self._attempts()), default=0)
+            writer = (grouped.hint("rebalance", "period") if self.gather else grouped).write.partitionBy("period")
         folder = f"{self.path}/{number:08d}.{mode}" + (f".{label}" if label else "")
         self._save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), folder)
         self._written_schemas[folder] = rows.schema
         return self
 
+    def _file_schema(self) -> StructType | None:
+        return StructType.fromDDL(self.schema) if self.schema else None
+
+    def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows
+
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder, compression="zstd")
 
@@ -206,3 +225,8 @@ class Outputs:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table and return them as stored."""
         return self.table(name, schema_of(rows)).overwrite(rows).read()
+
+    def store_sheet(self, name: str, pairs: DataFrame) -> DataFrame:
+        """Like ``store``, as CSV files for planners, with a store's products together and in order."""
+        ordered = pairs.hint("rebalance", "store_id").sortWithinPartitions("store_id", "sku_id")
+        return Spreadsheet(self.spark, self.path(name), schema_of(pairs)).overwrite(ordered).read()

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import add_weeks, utc_date, week_monday
 from shelfcast.operators import deliveries
-from shelfcast.operators.frames import stack
+from shelfcast.operators.frames import among, stack
 from shelfcast.operators.planning import next_forecast
-from shelfcast.operators.validation import incomplete_rows
+from shelfcast.operators.validation import incomplete_rows, quarantine_schema
 from shelfcast.plans.derived import Chain
-from shelfcast.schemas import PAIR_SCHEMA, SALES_FEED, STOCK_COUNTS
+from shelfcast.schemas import PAIR, PAIR_SCHEMA, SALES_FEED, STOCK_COUNTS
+from shelfcast.scratch import checkpoint
+from shelfcast.sources.keyed import keyed_table
 from shelfcast.sources.tables import Outputs, periods_of
 from shelfcast.streaming.feed import figures_table
 from shelfcast.streaming.job import StreamJob
@@ -29,13 +31,13 @@ class CountOrders(StreamJob):
             f"{_COUNT_KEYS}, week date, on_hand int, forecast double, pack_size int, order_units bigint",
             period=F.col("week"),
         )
-        self.quarantine = outputs.table("incomplete_counts")
+        self.quarantine = outputs.table("incomplete_counts", quarantine_schema(STOCK_COUNTS))
         self.forecasts = outputs.table("forecasts", f"{PAIR_SCHEMA}, forecast double")
         if not self.forecasts.exists():
-            self.forecasts.overwrite(next_forecast(chain.series))
+            self.forecasts.overwrite(next_forecast(chain.recent_series, chain.settings))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.append(incomplete_rows(batch, *deliveries.COUNT_FIELDS), label)
+        self.quarantine.append_new(incomplete_rows(batch, *deliveries.COUNT_FIELDS).distinct(), "count_id")
         orders = deliveries.count_orders(batch.distinct(), self.forecasts.read(), self.chain.skus)
         self.orders.append_new(orders, "count_id")
 
@@ -46,8 +48,8 @@ class CountOrders(StreamJob):
 class CountSellThrough(StreamJob):
     """For every count of a stocked shelf, the sales of the next seven days and the day they used it up.
 
-    Either stream may be ahead of the other: both are stored, and a batch revises the weeks of
-    counts that its rows can affect.
+    Either stream may be ahead of the other: both are stored, and a batch revises only the counts of
+    the pairs and weeks that its rows can affect.
     """
 
     streams = (STOCK_COUNTS, SALES_FEED)
@@ -56,10 +58,12 @@ class CountSellThrough(StreamJob):
         super().__init__(chain, outputs)
         self.figures = figures_table(outputs)
         self.counts = outputs.table("shelf_counts", STOCK_COUNTS.schema, period=week_monday(utc_date("counted_at")))
-        self.matches = outputs.table(
+        self.matches = keyed_table(
+            outputs,
             "sell_through",
             f"{_COUNT_KEYS}, units_on_hand int, counted_on date, "
             "reported_days int, sold_units bigint, sold_out_on date",
+            key=("count_id",),
             period=week_monday("counted_on"),
         )
 
@@ -70,10 +74,11 @@ class CountSellThrough(StreamJob):
 
         # A count's seven days reach into the next week, so a sale also concerns the week before its own.
         sale_weeks = F.explode(F.array(self.figures.period, add_weeks(self.figures.period, -1)))
-        touched = stack([counts.select(self.counts.period.alias("week")), messages.select(sale_weeks.alias("week"))])
+        counted = counts.select(*PAIR, self.counts.period.alias("week"))
+        touched = checkpoint(stack([counted, messages.select(*PAIR, sale_weeks.alias("week"))]).distinct(), "touched")
         weeks = periods_of(touched, F.col("week"))
-        figures = self.figures.read(weeks | periods_of(touched, add_weeks("week", 1)))
-        self.matches.replace_periods(deliveries.sell_through(self.counts.read(weeks), figures), label)
+        figures = among(self.figures.read(weeks | periods_of(touched, add_weeks("week", 1))), touched, *PAIR)
+        self.matches.upsert(deliveries.sell_through(among(self.counts.read(weeks), touched, *PAIR), figures))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("counted_on")

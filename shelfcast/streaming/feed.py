@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import utc_date, utc_hour, week_monday
 from shelfcast.functions.numeric import present, total
 from shelfcast.operators.deliveries import MESSAGE_ORDER, latest_figures, usable_messages
-from shelfcast.operators.frames import lookup, stack, without
+from shelfcast.operators.frames import among, lookup, stack, without
 from shelfcast.operators.outliers import quantile_caps
-from shelfcast.operators.validation import incomplete_rows
-from shelfcast.operators.weekly import weekly_sales
+from shelfcast.operators.validation import incomplete_rows, quarantine_schema
+from shelfcast.operators.weekly import pair_weeks, weekly_sales
 from shelfcast.plans.derived import Chain
-from shelfcast.schemas import DAILY_SALES, PAIR_DAY, PAIR_WEEK, SALES_FEED, WEEKLY_SCHEMA
+from shelfcast.schemas import DAILY_SALES, PAIR, PAIR_DAY, PAIR_WEEK, SALES_FEED, WEEKLY_SCHEMA
 from shelfcast.scratch import checkpoint
+from shelfcast.sources.keyed import KeyedTable, keyed_table
 from shelfcast.sources.tables import Outputs, Table, periods_of
 from shelfcast.streaming.job import StreamJob
 
 ON_TIME_DAYS = 1
 
 
-def figures_table(outputs: Outputs) -> Table:
+def figures_table(outputs: Outputs) -> KeyedTable:
     """The latest message per store, product and day, kept by week of sale."""
-    return outputs.table("feed_figures", SALES_FEED.schema, period=week_monday("sale_date"))
+    return keyed_table(outputs, "feed_figures", SALES_FEED.schema, PAIR_DAY, week_monday("sale_date"))
 
 
 def _unseen(messages: DataFrame, seen: Table) -> DataFrame:
@@ -38,12 +39,9 @@ class FeedUpsert(StreamJob):
         super().__init__(chain, outputs)
         week = week_monday("sale_date")
         self.seen = outputs.table("seen_messages", "message_id bigint, sale_date date", period=week)
-        self.figures = outputs.table(
-            "day_figures",
-            f"{DAILY_SALES.schema}, message_id bigint, received_at timestamp, versions bigint",
-            period=week,
-        )
-        self.quarantine = outputs.table("keyless_messages")
+        columns = f"{DAILY_SALES.schema}, message_id bigint, received_at timestamp, versions bigint"
+        self.figures = keyed_table(outputs, "day_figures", columns, PAIR_DAY, week)
+        self.quarantine = outputs.table("keyless_messages", quarantine_schema(SALES_FEED))
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -53,7 +51,7 @@ class FeedUpsert(StreamJob):
         return days.select(*PAIR_DAY, "latest.*", "versions")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.append(incomplete_rows(batch, *PAIR_DAY), label)
+        self.quarantine.append_new(incomplete_rows(batch, *PAIR_DAY).distinct(), "message_id")
         fresh = _unseen(usable_messages(batch), self.seen)
         # Ids are recorded last, so that a repeated batch still finds its own messages fresh.
         self.figures.merge(fresh.withColumn("versions", F.lit(1)), self._combine, label)
@@ -72,7 +70,8 @@ class FeedHealth(StreamJob):
     def __init__(self, chain: Chain, outputs: Outputs):
         super().__init__(chain, outputs)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.hours = outputs.table("feed_hours", f"hour_start timestamp, {counts}, max_delay_days int")
+        columns = f"hour_start timestamp, {counts}, max_delay_days int"
+        self.hours = keyed_table(outputs, "feed_hours", columns, ("hour_start",))
         self.seen = outputs.table(
             "seen_messages", "message_id bigint, received_at timestamp", period=week_monday(utc_date("received_at"))
         )
@@ -109,21 +108,22 @@ class CapAlerts(StreamJob):
     def __init__(self, chain: Chain, outputs: Outputs):
         super().__init__(chain, outputs)
         self.figures = figures_table(outputs)
-        self.alerts = outputs.table("cap_alerts", f"{WEEKLY_SCHEMA}, cap bigint, is_open boolean", period=F.col("week"))
+        columns = f"{WEEKLY_SCHEMA}, cap bigint, is_open boolean"
+        self.alerts = keyed_table(outputs, "cap_alerts", columns, PAIR_WEEK, F.col("week"))
         self.caps = outputs.table("outlier_caps", "sku_id bigint, cap bigint")
         if not self.caps.exists():
-            self.caps.overwrite(quantile_caps(chain.weekly))
+            self.caps.overwrite(quantile_caps(chain.weekly, chain.settings.cap_quantile))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         messages = usable_messages(batch)
-        weeks = periods_of(messages, self.figures.period)
-        weekly = weekly_sales(self.figures.merge(messages, latest_figures, label).read(weeks))
+        self.figures.merge(messages, latest_figures, label)
+        touched = checkpoint(pair_weeks(messages), "touched-weeks")
+        weeks = periods_of(touched, F.col("week"))
+        weekly = weekly_sales(among(self.figures.read(weeks), touched, *PAIR))
         raised = self.alerts.read(weeks).select(*PAIR_WEEK, F.lit(True).alias("raised"))
         judged = lookup(lookup(weekly, raised, *PAIR_WEEK), self.caps.read(), "sku_id")
-        alerts = judged.withColumn("is_open", F.col("weekly_units") > F.col("cap")).where(
-            F.col("is_open") | F.col("raised")
-        )
-        self.alerts.replace_periods(alerts, label)
+        judged = judged.withColumn("is_open", F.col("weekly_units") > F.col("cap"))
+        self.alerts.upsert(judged.where(F.col("is_open") | F.col("raised")))
 
     def result(self) -> DataFrame:
         open_alerts = self.alerts.read().where("is_open").drop("is_open")

@@ -5,16 +5,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.defaults import FORECAST_WINDOW, HORIZON
 from shelfcast.functions.arrays import last_values, moving_forecast, once
 from shelfcast.functions.calendar import add_weeks, utc_date, week_monday, weeks_from
 from shelfcast.operators.deliveries import latest_figures, usable_messages
-from shelfcast.operators.frames import lookup
+from shelfcast.operators.frames import among, lookup
 from shelfcast.operators.grids import attach_weekly
 from shelfcast.operators.ledger import LEDGER_COLUMNS, carried_marks, ledger_rows, opening_marks, replay
-from shelfcast.operators.weekly import weekly_sales
+from shelfcast.operators.weekly import pair_weeks, weekly_sales
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import PAIR, PAIR_SCHEMA, PAIR_WEEK, SALES_FEED
+from shelfcast.scratch import checkpoint
+from shelfcast.sources.keyed import keyed_table
 from shelfcast.sources.tables import Outputs, periods_of
 from shelfcast.streaming.feed import figures_table
 from shelfcast.streaming.job import StreamJob
@@ -35,7 +36,7 @@ class LiveLedger(StreamJob):
 
     A week closes once the feed's own clock, ``received_at``, passes noon UTC on the next Monday.
     Messages received after that are set aside. One that was received in time but reaches the job
-    later still counts: its week and those after it are replayed.
+    later still counts: its pair alone is replayed from that week on.
 
     Every stored row carries what the next week starts from: the pair's ``recent`` demand, and its
     lots as the ``marks`` of ``operators.ledger``.
@@ -43,70 +44,69 @@ class LiveLedger(StreamJob):
 
     streams = (SALES_FEED,)
 
-    def __init__(self, chain: Chain, outputs: Outputs, horizon: int = HORIZON):
+    def __init__(self, chain: Chain, outputs: Outputs):
         super().__init__(chain, outputs)
-        self.horizon = horizon
         self.figures = figures_table(outputs)
         self.late = outputs.table("late_messages", SALES_FEED.schema)
-        self.ledger = outputs.table(
-            "live_ledger", f"{PAIR_SCHEMA}, week date, {_MEASURES}, {_CARRIED}", period=F.col("week")
+        self.ledger = keyed_table(
+            outputs, "live_ledger", f"{PAIR_SCHEMA}, week date, {_MEASURES}, {_CARRIED}", PAIR_WEEK, F.col("week")
         )
         self.pairs = outputs.table(
             "live_pairs",
             f"{PAIR_SCHEMA}, last_week date, pack_size int, life_weeks int, price double, cost double, {_CARRIED}",
         )
         if not self.pairs.exists():
-            pairs = chain.with_parameters(chain.series)
-            self.pairs.overwrite(
-                pairs.withColumns({"recent": last_values("units", FORECAST_WINDOW), "marks": opening_marks()})
-            )
+            pairs = chain.with_parameters(chain.recent_series)
+            self.pairs.overwrite(pairs.withColumns({"recent": F.col("units"), "marks": opening_marks()}))
 
     @cached_property
     def weeks(self) -> list[str]:
         ends = self.pairs.read().select("last_week").distinct()
-        weeks = ends.select(F.explode(weeks_from(add_weeks("last_week", 1), self.horizon)).alias("week"))
-        return sorted(periods_of(weeks, F.col("week")))
+        weeks = F.explode(weeks_from(add_weeks("last_week", 1), self.chain.settings.horizon))
+        return sorted(periods_of(ends.select(weeks.alias("week")), F.col("week")))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         messages, week = usable_messages(batch), self.figures.period
         in_time = week >= _oldest_open_week(F.col("received_at"))
         counted = messages.where(in_time & week.isin(self.weeks))
-        self.late.append(messages.where(~in_time), label)
+        self.late.append_new(messages.where(~in_time).distinct(), "message_id")
         self.figures.merge(counted, latest_figures, label)
 
+        if closed := self.ledger.periods():
+            revised = checkpoint(pair_weeks(counted.where(week.isin(sorted(closed)))), "revised-weeks")
+            if first := min(periods_of(revised, F.col("week")), default=None):
+                self._replay(among(self.pairs.read(), revised, *PAIR), {name for name in closed if name >= first})
+
         still_open = batch.agg(_oldest_open_week(F.max("received_at")).cast("string")).first()[0]
-        due = {name for name in self.weeks if still_open and name < still_open}
-        self._close(due, periods_of(counted, week), label)
+        self._close({name for name in self.weeks if still_open and name < still_open})
 
     def close_remaining_weeks(self) -> None:
         """Close every week without waiting for a later message, as when the feed has ended."""
-        self._close(set(self.weeks), changed=set())
+        self._close(set(self.weeks))
 
-    def _close(self, due: set[str], changed: set[str], label: str | None = None) -> None:
-        stored = self.ledger.periods()
-        outdated = (due - stored) | (changed & stored)
-        if outdated:
-            weeks = sorted(week for week in due | stored if week >= min(outdated))
-            self.ledger.replace_periods(self._replay(weeks), label)
+    def _close(self, due: set[str]) -> None:
+        if unclosed := due - self.ledger.periods():
+            self._replay(self.pairs.read(), unclosed)
 
-    def _replay(self, weeks: list[str]) -> DataFrame:
-        pairs, position = self.pairs.read(), self.weeks.index(weeks[0])
+    def _replay(self, pairs: DataFrame, weeks: set[str]) -> None:
+        """Store successive ``weeks`` for some pairs, starting from what the week before them left."""
+        settings, position = self.chain.settings, self.weeks.index(min(weeks))
+        demands = weekly_sales(among(self.figures.read(weeks), pairs, *PAIR))
         if position > 0:
-            carried = self.ledger.read([self.weeks[position - 1]]).select(*PAIR, "recent", "marks")
-            pairs = lookup(pairs.drop("recent", "marks"), carried, *PAIR)
-        forecasts = F.transform("weeks", lambda _, step: moving_forecast(F.col("units"), step + FORECAST_WINDOW))
+            carried = among(self.ledger.read([self.weeks[position - 1]]), pairs, *PAIR)
+            pairs = lookup(pairs.drop("recent", "marks"), carried.select(*PAIR, "recent", "marks"), *PAIR)
+
+        def forecast(_: Column, step: Column) -> Column:
+            return moving_forecast(F.col("units"), step + settings.window, settings.window, settings.safety_units)
+
         grid = (
-            pairs.withColumn("weeks", F.lit(weeks).cast("array<date>"))
-            .transform(attach_weekly, weekly_sales(self.figures.read(weeks)), demands="weekly_units")
-            .withColumn("units", once(F.concat("recent", "demands")))
-            .withColumn("forecasts", once(forecasts))
-        )
-        return ledger_rows(replay(grid, start=F.col("marks"))).withColumns(
-            {
-                "recent": F.slice("units", F.col("step") + 2, FORECAST_WINDOW),
-                "marks": carried_marks(),
-            }
+            pairs.withColumn("weeks", F.lit(sorted(weeks)).cast("array<date>"))
+            .transform(attach_weekly, demands, demands="weekly_units")
+            .withColumn("units", once(F.concat(last_values("recent", settings.window), "demands")))
+            .withColumn("forecasts", once(F.transform("weeks", forecast)))
         )
+        carried = {"recent": F.slice("units", F.col("step") + 2, settings.window), "marks": carried_marks()}
+        self.ledger.upsert(ledger_rows(replay(grid, start=F.col("marks"))).withColumns(carried))
 
     def result(self) -> DataFrame:
         return self.ledger.read().select(*LEDGER_COLUMNS)
