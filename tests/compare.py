@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB and with plain Python values."""
 
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.plans.derived_sql import SERIES
 from shelfcast.schemas import LAYOUTS
+from shelfcast.sources.tables import Outputs
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -87,3 +89,9 @@ def by_pair(rows: DataFrame) -> dict[tuple[int, int], dict]:
     keyed = {(row["store_id"], row["sku_id"]): row for row in found}
     assert len(keyed) == len(found), "a pair has several rows"
     return keyed
+
+
+def stored_reports(spark: SparkSession, output_dir: str, title: str) -> list[dict]:
+    """The rows that jobs reported under a title into an output folder."""
+    reports = Outputs(spark, output_dir).table("reports").read()
+    return [json.loads(figures) for found, figures in values(reports, "title", "figures") if found == title]

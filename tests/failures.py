@@ -4,6 +4,8 @@ from contextlib import AbstractContextManager
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
+
 from shelfcast.sources.tables import Table
 
 
@@ -26,3 +28,8 @@ def stop_while_writing(name: str) -> AbstractContextManager:
 
 def file_times(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def stored_rows(folder: Path | str) -> dict[Path, int]:
+    """The number of rows in each data file below a folder."""
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")}

@@ -170,6 +170,16 @@ def _awkward_count(rng: random.Random, count_id: int) -> tuple:
     return (count_id, counted_at, *_blanked(rng, rng.choice(STORES), rng.choice(SKUS), rng.randrange(-3, 30)))
 
 
+def _awkward_audit(rng: random.Random, audit_id: int) -> tuple:
+    counted_at = instant(monday(rng.randrange(-2, AWKWARD_WEEKS)), 7)
+    return (audit_id, counted_at, *_blanked(rng, rng.choice(STORES), rng.choice(SKUS), rng.randrange(-3, 9)))
+
+
+def _awkward_offer(rng: random.Random, offer_id: int) -> tuple:
+    day = monday(0) + timedelta(rng.randrange(-30, 7 * AWKWARD_WEEKS + 100))
+    return (offer_id, *_blanked(rng, rng.choice(SKUS), rng.choice(PLACE_NAMES), day))
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """A small chain with every kind of dirt: nulls, repeats, returns, gaps, ties and impossible values."""
     rng = random.Random(seed)
@@ -188,4 +198,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "sales_text": text[::-1],
         "sales_feed": _repeated_and_shuffled(rng, feed),
         "stock_counts": _repeated_and_shuffled(rng, counts),
+        "shelf_audits": _repeated_and_shuffled(rng, [_awkward_audit(rng, audit_id) for audit_id in range(400)]),
+        "offer_calendar": [_awkward_offer(rng, offer_id) for offer_id in range(3000)],
     }

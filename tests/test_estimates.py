@@ -96,3 +96,9 @@ def test_gain_interval_is_repeatable_and_holds_across_blocks(spark, stores):
     interval = records(gain_interval(rows, block_size=256))
     assert records(gain_interval(rows.repartition(3), block_size=256)) == interval
     assert_near_plain_bootstrap(interval[0], gains)
+
+
+def test_gain_interval_does_not_narrow_with_tiny_blocks(spark):
+    gains = np.round(np.random.default_rng(0).normal(0, 50, 60), 2)
+    rows = spark.createDataFrame(pa.table({"store_id": np.arange(60), "profit_gain": gains}))
+    assert_near_plain_bootstrap(*records(gain_interval(rows, block_size=1)), gains)

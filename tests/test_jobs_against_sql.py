@@ -11,6 +11,7 @@ WITHOUT_SQL = {
     "approx_sales_profile",
     "approx_sku_caps",
     "approx_store_reach",
+    "forward_profit_risk",
     "hindsight_best_profit",
     "pair_trend_season_fit",
     "profit_gain_interval",

@@ -8,7 +8,7 @@ from shelfcast.plans import maintenance, planning
 from shelfcast.schemas import DAILY_SALES
 from shelfcast.sources.tables import Outputs
 from tests.compare import by_week, values
-from tests.failures import Stopped, file_times, stop_while_writing
+from tests.failures import Stopped, file_times, stop_while_writing, stored_rows
 from tests.tables import frame, instant, monday, weekly_rows, write_tables
 
 HISTORY = weekly_rows([5, 6, 7])
@@ -43,7 +43,7 @@ def test_refresh_rewrites_only_touched_weeks_and_remembers_earlier_corrections(s
     out = tmp_path / "out"
     first = write_tables(tmp_path / "first", daily_sales=HISTORY, sales_feed=[message(1, monday(1), 60)])
     assert values(maintenance.refresh_weekly_sales(spark, first, out), "old_units", "new_units") == [(6, 60)]
-    assert [path.name for path in out.glob("weekly_totals/*.replace/period=*")] == [f"period={monday(1)}"]
+    assert [path.name for path in out.glob("weekly_totals/*.append/period=*")] == [f"period={monday(1)}"]
     assert maintenance.refresh_weekly_sales(spark, first, out).isEmpty()
 
     second = write_tables(
@@ -97,3 +97,29 @@ def test_a_rerun_replaces_that_weeks_orders_only(spark, tmp_path):
             spark, write_tables(tmp_path / str(number), daily_sales=weekly_rows(units)), tmp_path / "out"
         )
     assert values(orders, "week", "order_units") == [(monday(1), 2), (monday(2), 4)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        maintenance.upsert_daily_sales,
+        maintenance.refresh_weekly_sales,
+        maintenance.backfill_weekly_from_text,
+        maintenance.merge_stock_counts,
+    ],
+)
+def test_a_repeated_delivery_writes_no_data_file(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, tmp_path)
+    before = stored_rows(tmp_path)
+    job(spark, awkward_dir, tmp_path)
+    assert stored_rows(tmp_path) == before
+
+
+def test_refresh_survives_a_stop_between_totals_and_figures(spark, tmp_path):
+    feed = [message(1, monday(1), 60), message(2, monday(1) + timedelta(1), 1)]
+    out = tmp_path / "out"
+    with stop_while_writing("feed_figures"), pytest.raises(Stopped):
+        first = write_tables(tmp_path / "first", daily_sales=HISTORY, sales_feed=feed[:1])
+        maintenance.refresh_weekly_sales(spark, first, out)
+    maintenance.refresh_weekly_sales(spark, write_tables(tmp_path / "all", daily_sales=HISTORY, sales_feed=feed), out)
+    assert by_week(Outputs(spark, out).table("weekly_totals").read(), "weekly_units") == [5, 61, 7]

@@ -7,13 +7,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models.demand import FEATURES, DemandModel
+from shelfcast.models.targets import choose_targets
+from shelfcast.operators.frames import literal_rows
 from shelfcast.plans import learning
-from shelfcast.plans.derived_sql import SERIES
+from shelfcast.plans.derived_sql import FIGURES, NEXT_FORECAST, SERIES, SHEETS
 from shelfcast.plans.maintenance_sql import UPSERT_DAILY_SALES
 from shelfcast.plans.planning_sql import FORWARD_TEST
 from shelfcast.plans.profiling_sql import STOCK_WITHOUT_SALES
 from shelfcast.plans.stages_sql import BASELINE_BACKTEST
-from tests.compare import assert_same_table, run_sql, series_by_pair, values
+from shelfcast.sources.tables import Outputs
+from tests.compare import assert_same_table, by_week, records, run_sql, series_by_pair, stored_reports, values
+from tests.failures import Stopped, stop_while_writing
 from tests.tables import instant, monday, weekly_rows, write_tables
 
 HELD_OUT_WEEKS = f"""
@@ -246,3 +251,143 @@ def test_hidden_demand_keeps_the_recorded_units(spark, data_dir):
         rows.groupBy("store_id", "sku_id").agg(F.sum("recorded_units").alias("units")), run_sql(recorded, data_dir)
     )
     assert rows.where("hidden_units < 0 OR (hidden_units > 0 AND silent_days + empty_days = 0)").isEmpty()
+
+
+def test_the_earliest_weeks_train_the_model_and_its_parameters_are_stored(spark, tmp_path):
+    units, models = np.random.default_rng(0).integers(0, 10, (6, 110)), []
+    for name, sales in [("usual", units), ("changed", np.hstack([9 - units[:, :3], units[:, 3:]]))]:
+        daily = [row for store, series in enumerate(sales) for row in weekly_rows(series.tolist(), store)]
+        learning.learned_demand_forecast(spark, write_tables(tmp_path / name, daily_sales=daily), tmp_path / name)
+        models += records(Outputs(spark, tmp_path / name).table("demand_model").read())
+    assert [models[0][name] for name in FEATURES] != [models[1][name] for name in FEATURES]
+    assert {"half_life_weeks", "giant_units", "max_season_ratio", "cap_quantile"} <= models[0].keys()
+    for title in ("training_errors", "held_out_errors"):
+        methods = {row["method"] for row in stored_reports(spark, tmp_path / "usual", title)}
+        assert methods == {"predicted_units", "baseline"}
+
+
+@pytest.mark.parametrize("cost", [9.9, 9.0, 5.0, 0.01])
+def test_a_one_week_target_is_the_newsvendor_quantile_however_far_out(spark, cost):
+    product = {"mean_4": 10_000.0, "price": 10_000.0, "cost": 1000 * cost, "life_weeks": 1, "pack_size": 1}
+    (target,) = values(choose_targets(literal_rows(spark, [product]), DemandModel({"mean_4": 1.0})), "target_units")
+    assert target == pytest.approx(10_000 + 100 * np.sqrt(3) / np.pi * np.log((10 - cost) / cost), abs=0.6)
+
+
+def steady_chain(folder, weeks: int, units: int = 30) -> str:
+    """One pair that sells the same every week, in its history and for twelve weeks after it.
+
+    Its margin equals its cost, so the best target is the median demand.
+    """
+    later = [(week, instant(monday(week), 30), 1, 10, monday(week), units) for week in range(weeks, weeks + 12)]
+    catalogs = {"sku_catalog": [(2, 10, 10.0, 5.0, 7, 1)], "store_catalog": [(2, 1, 'Ñorte, "alto"', " a|b ")]}
+    return write_tables(folder, daily_sales=weekly_rows([units] * weeks), sales_feed=later, **catalogs)
+
+
+def test_a_plan_for_another_history_is_learned_again(spark, tmp_path):
+    out, grown = Outputs(spark, tmp_path / "out"), steady_chain(tmp_path / "grown", 46)
+    learning.learned_target_stock(spark, steady_chain(tmp_path / "first", 40), out.folder)
+    assert {row["policy"] for row in stored_reports(spark, out.folder, "held_out_profit")} == {"learned", "baseline"}
+    assert {*FEATURES, "price", "cost", "life_weeks", "pack_size"} <= set(out.table("learned_targets").read().columns)
+
+    profits = dict(values(learning.learned_forward_test(spark, grown, out.folder), "policy", "profit"))
+    assert profits["learned"] == 12 * 30 * 5
+    sheet = learning.learned_target_sheet(spark, grown, out.folder)
+    assert values(sheet) == [(1, 10, 'Ñorte, "alto"', " a|b ", monday(46), *[30] * 12)]
+    assert len(out.table("learned_targets").writes()) == 2
+    (model_id,) = values(out.table("learned_sheet_model").read(), "model_id")
+    assert set(values(out.table("learned_targets").read(), "model_id")) == {model_id}
+
+
+def test_a_stop_between_model_and_plan_leaves_the_old_plan_with_its_own_model(spark, tmp_path):
+    units = np.random.default_rng(0).poisson(40, (2, 70)).tolist()
+    first, other = (write_tables(tmp_path / str(at), daily_sales=weekly_rows(units[at])) for at in (0, 1))
+    explained = values(learning.explain_learned_targets(spark, first, tmp_path))
+    with stop_while_writing("learned_targets"), pytest.raises(Stopped):
+        learning.explain_learned_targets(spark, other, tmp_path)
+    assert Outputs(spark, tmp_path).table("target_models").read().count() == 2
+    assert values(learning.explain_learned_targets(spark, first, tmp_path)) == explained
+
+
+def test_offer_forecast(spark, data_dir, sample_dir, tmp_path):
+    planned = f"""
+        WITH {NEXT_FORECAST}, {SHEETS}, {FIGURES},
+        offers AS (
+            SELECT DISTINCT store_id, sku_id, date_trunc('week', offer_date)::DATE AS week, forecast
+            FROM next_forecast JOIN stores USING (store_id) JOIN offer_calendar USING (sku_id, market)
+            WHERE offer_date - next_forecast.week BETWEEN 0 AND 83
+        )
+        SELECT offers.*, coalesce(weekly_units, 0) AS demand
+        FROM offers LEFT JOIN feed_weekly USING (store_id, sku_id, week)"""
+    rows = as_pandas(learning.offer_demand_forecast(spark, data_dir, tmp_path))
+    wanted = run_sql(planned, data_dir).to_pandas()
+    assert len(rows) == len(wanted) == len(rows := rows.merge(wanted))
+    assert_usable(rows.usual_units)
+    assert_usable(rows.offer_units)
+    if data_dir == sample_dir:
+        assert rows.usual_units.sum() < rows.offer_units.sum() == pytest.approx(rows.demand.sum(), rel=0.2)
+        assert (rows.offer_units - rows.demand).abs().sum() < 0.95 * (rows.forecast - rows.demand).abs().sum()
+        assert len(stored_reports(spark, tmp_path, "held_out_offers")) == 2
+
+
+def test_cold_start_never_sees_a_held_out_pair(spark, tmp_path):
+    predictions = []
+    for held_out_units in (1, 6):
+        daily = [
+            (store, sku, monday(0), 1 + store if (store - sku) % 5 else held_out_units)
+            for store in range(9)
+            for sku in range(3)
+        ]
+        result = learning.cold_start_demand(spark, write_tables(tmp_path / str(held_out_units), daily_sales=daily))
+        predictions.append([rate for *_, rate in values(result, "store_id", "sku_id", "predicted_rate")])
+    assert len(predictions[0]) == 6 and predictions[0] == pytest.approx(predictions[1])
+
+
+def test_waste_risk_never_sees_the_weeks_own_demand(spark, tmp_path):
+    units, results = np.random.default_rng(0).integers(0, 10, (5, 24)), []
+    for last_units in (0, 9):
+        daily = [row for store, sold in enumerate(units) for row in weekly_rows([*sold.tolist(), last_units], store)]
+        result = learning.waste_risk_model(spark, write_tables(tmp_path / str(last_units), daily_sales=daily))
+        results.append(as_pandas(result.orderBy("week", "store_id")))
+    assert (results[0].wasted != results[1].wasted).any()
+    np.testing.assert_allclose(results[0].waste_probability, results[1].waste_probability, atol=1e-6)
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_expected_rates_settle_on_sparse_and_very_uneven_sales(spark, tmp_path, seed):
+    rng = np.random.default_rng(seed)
+    cells = {(int(store), int(sku)) for store, sku in rng.integers(40, size=(90, 2))}
+    daily = [(*cell, monday(int(rng.integers(100))), int(10 ** rng.uniform(0, 6))) for cell in sorted(cells)]
+    assert_margins_match(as_pandas(learning.store_sku_expected_rates(spark, write_tables(tmp_path, daily_sales=daily))))
+
+
+def test_empty_shelves_are_followed_across_weeks_until_a_refill(spark, tmp_path):
+    idle_days = {
+        "stops for good": range(140, 161),
+        "refilled on Friday": range(70, 74),
+        "sells out and stays empty": range(73, 91),
+        "sells out in the week after its count": range(80, 98),
+        "idle without a count": range(70, 84),
+        "trades on": (),
+    }
+    counts = [(20, 0, 0), (21, 0, 0), (22, 0, 0), (10, 1, 0), (10, 2, 30), (10, 3, 100), (10, 5, 100)]
+    sales = [
+        (1, sku, monday(0) + timedelta(day), 10)
+        for sku, idle in enumerate(idle_days.values())
+        for day in range(161)
+        if day not in idle
+    ]
+    counts = [(number, instant(monday(week), 7), 1, sku, units) for number, (week, sku, units) in enumerate(counts)]
+    folder = write_tables(tmp_path, daily_sales=sales, stock_counts=counts[:4], shelf_audits=counts[4:])
+    rows = as_pandas(learning.hidden_demand_estimate(spark, folder))
+    assert rows.groupby("sku_id").empty_days.sum().tolist() == [21, 4, 18, 18, 0, 0]
+    np.testing.assert_allclose(rows.groupby("sku_id").hidden_units.sum(), [210, 40, 180, 180, 0, 0], rtol=0.03)
+    forecasts = dict(values(learning.restored_order_plan(spark, folder), "sku_id", "forecast"))
+    assert forecasts[0] == forecasts[5] == 71
+
+
+def test_a_slow_seller_that_passes_its_count_is_not_taken_for_sold_out(spark, tmp_path):
+    busy = [(1, 11, monday(0) + timedelta(day), 5) for day in range(140)]
+    folder = write_tables(
+        tmp_path, daily_sales=[*busy, *weekly_rows([1] * 20)], shelf_audits=[(1, instant(monday(5), 7), 1, 10, 3)]
+    )
+    assert by_week(learning.hidden_demand_estimate(spark, folder).where("sku_id = 10"), "empty_days") == [0] * 20

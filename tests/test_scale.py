@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.catalogs import enrich_sku
 from shelfcast.operators.weekly import label_weeks, week_blocks
-from shelfcast.plans import backtests, backtests_sql, loading, loading_sql, planning, planning_sql, profiling
+from shelfcast.plans import (
+    backtests,
+    backtests_sql,
+    learning,
+    loading,
+    loading_sql,
+    planning,
+    planning_sql,
+    profiling,
+    quality,
+    stages,
+)
 from shelfcast.plans.derived import Chain
 from shelfcast.plans.profiling_sql import PAIR_ABC_CLASSES
 from shelfcast.scratch import scratch_scope
@@ -68,6 +79,24 @@ def test_a_backtest_scans_the_sales_once_and_never_shuffles_pairs_by_product(pla
     assert "SortMergeJoin" not in plans
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        profiling.profile_inputs,
+        profiling.approx_sku_caps,
+        quality.consistency_checks,
+        learning.hidden_demand_estimate,
+        planning.tuned_order_plan,
+    ],
+)
+def test_a_job_scans_the_sales_once(plans_of, job):
+    assert len(re.findall(r"FileScan parquet \[(?![^]]*message_id)[^]]*sale_date#\d+,units", plans_of(job))) == 1
+
+
+def test_cleaning_reads_the_weekly_units_twice(plans_of):
+    assert len(re.findall(r"FileScan parquet \[[^]]*weekly_units#\d+L", plans_of(stages.clean_weekly_sales))) == 2
+
+
 def test_jobs_in_one_scope_share_their_pass_over_the_sales(spark, awkward_dir, plans_of):
     with scratch_scope(spark):
         plans = plans_of(backtests.backtest_kpis) + plans_of(backtests.leak_free_backtest)

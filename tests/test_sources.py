@@ -12,6 +12,7 @@ from shelfcast.schemas import SKU_CATALOG, STORE_CATALOG
 from shelfcast.scratch import checkpoint, scratch_path, scratch_scope
 from shelfcast.sources.delimited import read_sales, read_sheet
 from shelfcast.sources.exports import number_lines, scan_export_files
+from shelfcast.sources.keyed import KeyedTable
 from shelfcast.sources.tables import MissingTableError, Outputs, Spreadsheet, Table
 from tests.compare import values
 from tests.failures import Stopped, stop_while_writing
@@ -167,3 +168,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(session, "test")
+
+
+def test_a_keyed_table_reads_each_keys_newest_row_and_gathers_crowded_periods(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, units bigint", F.col("id") % 2, key=("id",), max_writes=3)
+    table.overwrite(spark.sql("VALUES (1, 0), (2, 0), (3, 0), (NULL, 0) AS rows(id, units)"))
+    for units, n_folders in [(1, 5), (None, 7), (None, 7), (3, 3)]:
+        table.upsert(spark.sql("VALUES (1), (NULL) AS rows(id)").withColumn("units", F.lit(units).cast("int")))
+        assert values(Table(spark, table.path).read()) == [(None, units), (1, units), (2, 0), (3, 0)]
+        assert len(table.folders()) == n_folders

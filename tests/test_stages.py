@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.cli import STREAM_JOBS, batch_jobs, main
-from shelfcast.plans.stages import StagedRun
+from shelfcast.plans.stages import StagedRun, prepare_weekly_with_stock
 from shelfcast.plans.stages_sql import BASELINE_BACKTEST
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import MissingTableError, Outputs
-from tests.compare import assert_same_table, by_week, run_sql
+from tests.compare import assert_same_table, by_week, run_sql, values
 from tests.failures import Stopped, file_times, stop_while_writing
 from tests.tables import monday, weekly_rows, write_tables
 
@@ -120,3 +120,67 @@ def test_the_weekly_table_is_sorted_zstd_parquet(spark, awkward_dir, tmp_path, c
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
     keys = pq.read_table(files, columns=["store_id", "sku_id", "week"])
     assert keys == keys.sort_by([(name, "ascending") for name in keys.column_names], null_placement="at_start")
+
+
+def test_changed_settings_rebuild_only_what_depends_on_them_and_reports_stay(spark, folders, tmp_path, capsys):
+    for options in ([], ["--window", "2", "--horizon", "1"], ["--cap-quantile", "0.5"], ["--cap-quantile", "0.5"]):
+        assert main(["run", *folders, *options]) == 0
+    run = StagedRun(Inputs(spark, tmp_path / "in"), Outputs(spark, tmp_path / "out"))
+    assert [len(table.writes()) for table in run.tables.values()] == [1, 2, 3]
+    shown = ("run_no", "cap_quantile", "window_weeks", "outlier_rows", "ledger_rows", "demand_units")
+    assert values(run.history(), *shown) == [(1, 0.995, 4, 0, 6, 33), (2, 0.995, 2, 0, 1, 3), (3, 0.5, 4, 2, 6, 27)]
+    assert main(["history", *folders]) == 0
+    assert "fill_rate_pct" in capsys.readouterr().out
+
+
+def test_a_report_that_a_stop_lost_is_made_on_resuming(spark, folders, tmp_path):
+    with stop_while_writing("clean_reports"), pytest.raises(Stopped):
+        main(["run", *folders])
+    run = StagedRun(Inputs(spark, tmp_path / "in"), Outputs(spark, tmp_path / "out"))
+    assert run.run_all() == {"prepare": "skipped", "clean": "skipped", "backtest": "built"}
+    assert values(run.history(), "weekly_rows", "pairs") == [(6, 1)]
+
+
+def test_jobs_take_settings_and_tuned_ones_from_the_command_line(spark, folders, tmp_path):
+    orders = Outputs(spark, tmp_path / "out").table("monday_orders")
+    assert main(["job", "monday_order_plan", *folders, "--window", "3", "--cap-quantile", "0.5"]) == 0
+    assert values(orders.read(), "forecast") == [1 + (6 + 6 + 3) / 3]
+    assert main(["job", "monday_order_plan", *folders, "--tuned"]) == 1
+    # The history is too short for a trial, so the shortest window wins the tie.
+    assert main(["job", "tuned_order_plan", *folders]) == 0
+    assert main(["job", "monday_order_plan", *folders, "--tuned", "--safety-units", "0"]) == 0
+    assert values(orders.read(), "forecast") == [(10 + 3) / 2]
+
+
+def test_another_chains_headers_text_ids_and_further_columns(spark, tmp_path):
+    files = {
+        "daily_sales.txt": "Qty|Day|Item|Shop\n3|2020-01-06|007|T-1\n4|2020-01-06|7|T-1\n",
+        "sku_catalog.csv": "Sku;Precio;Costo;TiempoVida;TamañoSurtido;note;Week\n007;10;6;7;1;fresh;w\n",
+        "store_catalog.csv": "LOC;REGION;PLAZA;note;sq. m\nT-1;North;Harbour;corner;80\n",
+        "opening_inventory.csv": "Loc;Sku;Inventario\nT-1;007;2\n",
+        "map.json": '{"daily_sales": {"Shop": "store_id", "Item": "sku_id", "Day": "sale_date", "Qty": "units"}}',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    outputs = Outputs(spark, tmp_path / "out")
+    command = ["run", "--input", str(tmp_path), "--output", outputs.folder, "--sheet-separator", ";"]
+    mapped, text_ids = ["--header-map", str(tmp_path / "map.json")], ["--id-type", "string"]
+    assert [main([*command, *options]) for options in (text_ids, mapped, mapped + text_ids)] == [1, 1, 0]
+    assert values(outputs.table("clean_sales").read(), "sku_id", "note", "sku_Week", "store_note", "sq_ m") == [
+        ("007", "fresh", "w", "corner", "80"),
+        ("7", None, None, "corner", "80"),
+    ]
+    ledger = outputs.table("ledger").read()
+    assert values(ledger, "store_id", "sku_id", "profit") == [("T-1", "007", 8), ("T-1", "7", 0)]
+
+
+def test_the_stages_run_without_a_store_sheet(spark, folders, tmp_path):
+    (tmp_path / "in" / "store_catalog.csv").unlink()
+    assert main(["run", *folders]) == 0
+    assert set(values(Outputs(spark, tmp_path / "out").table("clean_sales").read(), "price", "region")) == {(10, None)}
+
+
+def test_the_analysts_table_replaces_its_earlier_output(spark, tmp_path):
+    for name, units in [("earlier", [1, 2, 3]), ("later", [7])]:
+        prepare_weekly_with_stock(spark, write_tables(tmp_path / name, daily_sales=weekly_rows(units)), tmp_path)
+    assert by_week(Outputs(spark, tmp_path).table("weekly_with_stock").read(), "weekly_units") == [7]

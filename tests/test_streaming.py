@@ -19,7 +19,7 @@ from shelfcast.streaming.ledger import LiveLedger
 from shelfcast.streaming.sales import SalesFiles, WeeklySales
 from tests.brute_force import Shelf
 from tests.compare import by_week, values
-from tests.failures import stop_while_writing
+from tests.failures import stop_while_writing, stored_rows
 from tests.tables import arrow_table, instant, monday, weekly_rows, write_tables
 
 CATALOG = [(2, 10, 10.0, 6.0, 21, 6)]
@@ -161,3 +161,42 @@ def test_live_ledger_closes_weeks_and_carries_lots_over_restarts(spark, tmp_path
     )
     ledger = values(job.result(), "week", "order_units", "sold_units", "waste_units", "closing_units")
     assert [row[1:] for row in ledger] == shelf.weeks()
+
+
+@pytest.mark.parametrize(
+    ("job_type", "rows_written"),
+    [(WeeklySales, 1), (FeedUpsert, 2), (CapAlerts, 2), (CountSellThrough, 2), (LiveLedger, 3)],
+)
+def test_one_row_on_a_busy_week_writes_only_its_pair(spark, tmp_path, job_type, rows_written):
+    stores = range(3000)
+    site = Site(spark, tmp_path, job_type, daily_sales=[(store, 10, monday(-1), 1) for store in stores])
+    if job_type is WeeklySales:
+        layout, busy, single = DAILY_SALES, [(store, 10, monday(0), 5) for store in stores], (7, 10, monday(0), 1)
+    else:
+        closing_two_weeks = message(-1, 14, 1)
+        layout, single = SALES_FEED, message(-2, 1, 4, store_id=7)
+        busy = [closing_two_weeks, *[message(store, 0, 5, store_id=store) for store in stores]]
+    if job_type is CountSellThrough:
+        site.land(STOCK_COUNTS, *[(store, instant(monday(0)), store, 10, 9) for store in stores])
+    site.land(layout, *busy).run()
+    before = stored_rows(site.outputs.folder)
+
+    site.land(layout, single).run()
+    written = {path: rows for path, rows in stored_rows(site.outputs.folder).items() if path not in before}
+    assert list(written.values()) == [1] * rows_written
+    assert all(row.get("store_id", 7) == 7 for path in written for row in pq.read_table(path).to_pylist())
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "layout", "row"),
+    [
+        (FeedUpsert, "keyless_messages", SALES_FEED, message(1, 0, 1, store_id=None)),
+        (LiveLedger, "late_messages", SALES_FEED, message(1, 7, 1, hours=400)),
+        (CountOrders, "incomplete_counts", STOCK_COUNTS, (1, instant(monday(5)), 1, 10, None)),
+    ],
+)
+def test_a_redelivered_bad_row_is_set_aside_once(spark, tmp_path, job_type, table, layout, row):
+    site = Site(spark, tmp_path, job_type, daily_sales=weekly_rows([4]))
+    site.land(layout, row, row).run()
+    site.land(layout, row).run()
+    assert site.outputs.table(table).read().count() == 1

@@ -46,7 +46,7 @@ def test_quartiles_are_observed_but_the_median_is_interpolated(spark):
     assert values(
         quantiles.describe_column(daily, "units"), "count", "null_count", "p25", "p50", "p75"
     ) == [(4, 1, 2, 3, 3)]
-    assert values(profiling.units_stats(daily), "median") == [2.5]
+    assert values(profiling.units_stats(profiling.sales_tallies(daily)), "median") == [2.5]
 
 
 def test_quantile_outside_the_unit_range_is_refused(spark):
