@@ -54,15 +54,15 @@ class InvertedLists:
         # All lists in one ascending array, so that a single binary search serves any list and set.
         self.entries = (np.cumsum(first) - 1) * len(sets) + self.members
 
-    def similar_to(self, query: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """The numbers of the sets whose Jaccard similarity with ``query`` reaches the threshold."""
+    def similar_to(self, query: np.ndarray, threshold: Fraction) -> dict[int, int]:
+        """The overlap with ``query`` of each set, by its number, whose Jaccard similarity reaches the threshold."""
         part, whole = threshold.as_integer_ratio()
         smallest = max(int(self.sizes.min()), -(-part * len(query) // whole))
         needed = -(-part * (len(query) + smallest) // (part + whole))
         lists = np.searchsorted(self.shingles, query)
         lists = lists[self.shingles.take(lists, mode="clip") == query]
         if len(lists) < needed:
-            return np.empty(0, int)
+            return {}
 
         lists = lists[np.argsort(self.bounds[lists] - self.bounds[lists + 1])]
         n_long = min(needed - 1, int(needed / (_PROBE_COST * math.log2(len(self.sizes)) + 1)))
@@ -74,7 +74,8 @@ class InvertedLists:
         found, overlaps, required = found[possible], overlaps[possible], required[possible]
         probes = np.sort(lists[:n_long])[:, None] * len(self.sizes) + found
         overlaps += (self.entries.take(np.searchsorted(self.entries, probes), mode="clip") == probes).sum(axis=0)
-        return found[(part + whole) * overlaps >= required]
+        similar = (part + whole) * overlaps >= required
+        return dict(zip(found[similar].tolist(), overlaps[similar].tolist(), strict=True))
 
 
 def link_groups(
@@ -102,7 +103,7 @@ def link_groups(
             if index is None or 2 * n_unreached <= len(indexed):
                 indexed = np.flatnonzero(unreached)
                 index = InvertedLists([sets[at] for at in indexed])
-            for partner in indexed[index.similar_to(sets[number], threshold)]:
+            for partner in indexed[list(index.similar_to(sets[number], threshold))]:
                 if unreached[partner]:
                     reached = members.pop(groups[partner])
                     unreached[reached] = False

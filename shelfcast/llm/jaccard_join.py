@@ -11,6 +11,8 @@ The steps before it decide which sets share a tile, and none of them can lose a
    connects a family of near copies of any size in time proportional to that size.
 5. Where a list still holds several groups, the sets outside its largest group are searched against
    everything on the list.
+
+``similar_pairs`` skips step 4 and searches every set in step 5, which gives the links themselves.
 """
 
 from fractions import Fraction
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.divide_skip import link_groups
+from shelfcast.llm.divide_skip import InvertedLists, link_groups
 from shelfcast.llm.rows import never_broadcast, row_key, spare_name, stored
 from shelfcast.llm.shingles import private_shingles, set_summary, shingles_of
 from shelfcast.llm.text import or_empty
@@ -34,6 +36,7 @@ TILE_SHINGLES = 100_000
 
 # The parts that a set can play in a tile, in the order in which they are searched.
 _LEADER, _QUERY, _CANDIDATE = range(3)
+_PAIR_TILE = ["home", "block", "slice"]
 
 
 def _spare(size: Column, threshold: Fraction) -> Column:
@@ -126,36 +129,41 @@ def _link_around_leaders(homes: DataFrame, nodes: DataFrame, threshold: Fraction
     return _search(seats, ["home", "block"], nodes, threshold)
 
 
-def _link_across_groups(postings: DataFrame, nodes: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
-    """The links that are still missing. Of any two groups on a list, one is not its largest.
+def _seat_together(asking: DataFrame, offered: DataFrame, tile_shingles: int) -> DataFrame:
+    """Tiles in which each set of the ``asking`` postings meets each one ``offered`` on its lists exactly once.
 
     The queries of one home form blocks, and a candidate is sent once to each block that wants it,
     however many queries and lists it has in common with the block.
     """
-    shares = postings.groupBy("shingle", "group").count().groupBy("shingle")
-    lists = shares.agg(F.count("*").alias("n_groups"), F.max(F.struct("count", "group")).group.alias("largest"))
-    mixed = lookup(postings, lists.where(F.col("n_groups") > 1), "shingle").where(F.isnotnull("largest"))
-    mixed = stored(mixed, "mixed-lists")
-
-    asking = mixed.where(F.col("group") != F.col("largest"))
     queries = _cut(asking.select("home", "node", "group", "size").distinct(), ["home"], "block", tile_shingles)
     queries = stored(queries, "query-blocks")
     wants = lookup(asking, queries.select("node", "block"), "node").groupBy("shingle", "home", "block")
     wants = wants.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
-    offered = wants.join(mixed.drop("home"), "shingle").where(_within_reach())
-    candidates = offered.select("home", "block", "node", "group", "size").distinct()
+    wanted = wants.join(offered.drop("home"), "shingle").where(_within_reach())
+    candidates = wanted.select("home", "block", "node", "group", "size").distinct()
     candidates = stored(_cut(candidates, ["home", "block"], "slice", tile_shingles), "candidate-sets")
+    queries = queries.join(candidates.select(*_PAIR_TILE).distinct(), ["home", "block"])
+    return stack([queries.withColumn("part", F.lit(_QUERY)), candidates.withColumn("part", F.lit(_CANDIDATE))])
+
+
+def _link_across_groups(postings: DataFrame, nodes: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """The links that are still missing. Of any two groups on a list, one is not its largest."""
+    shares = postings.groupBy("shingle", "group").count().groupBy("shingle")
+    lists = shares.agg(F.count("*").alias("n_groups"), F.max(F.struct("count", "group")).group.alias("largest"))
+    mixed = lookup(postings, lists.where(F.col("n_groups") > 1), "shingle").where(F.isnotnull("largest"))
+    mixed = stored(mixed, "mixed-lists")
+    seats = _seat_together(mixed.where(F.col("group") != F.col("largest")), mixed, tile_shingles)
+    return _search(seats, _PAIR_TILE, nodes, threshold)
+
 
-    tile = ["home", "block", "slice"]
-    queries = queries.join(candidates.select(*tile).distinct(), ["home", "block"])
-    seats = stack([queries.withColumn("part", F.lit(_QUERY)), candidates.withColumn("part", F.lit(_CANDIDATE))])
-    return _search(seats, tile, nodes, threshold)
+def _homes(postings: DataFrame) -> DataFrame:
+    return stored(postings.groupBy("node", "size").agg(F.min("leader").node.alias("home")), "set-homes")
 
 
 def _connect(nodes: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """``set_id, first`` for every node, with the first document of its whole component."""
     postings = _postings(nodes, threshold)
-    homes = stored(postings.groupBy("node", "size").agg(F.min("leader").node.alias("home")), "set-homes")
+    homes = _homes(postings)
     near = _link_around_leaders(homes, nodes, threshold, tile_shingles)
 
     groups = lookup(homes, near.withColumnRenamed("group", "node"), "node")
@@ -168,13 +176,18 @@ def _connect(nodes: DataFrame, threshold: Fraction, tile_shingles: int) -> DataF
     return lookup(rooted.select("set_id", "root"), firsts, "root").drop("root")
 
 
-def _group(
-    docs: DataFrame, width: int, threshold: float, tile_shingles: int, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame]:
-    """``doc_id, size, set_id`` per row, and per ``set_id`` the ``first`` document of its component."""
-    threshold = Fraction(threshold).limit_denominator(10_000)
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
+def _exactly(threshold: float) -> Fraction:
+    if not 0 < (fraction := Fraction(threshold).limit_denominator(10_000)) <= 1:
+        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
+    return fraction
+
+
+def _shingle(
+    docs: DataFrame, width: int, threshold: Fraction, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``doc_id, size, set_id`` per row, each distinct set with its ``first`` document, and the open sets."""
+    if width < 1:
+        raise ValueError("A shingle needs at least one word.")
     texts = docs.select(
         F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"), or_empty(text_col).alias("text")
     )
@@ -185,8 +198,16 @@ def _group(
 
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key")).alias("first")
     sets = stored(rows.groupBy("set_id", "tag", "size").agg(first, F.count("*").alias("n_rows")), "distinct-sets")
-    linked = _connect(_open_sets(texts, sets, width, threshold), threshold, tile_shingles)
-    return rows, sets.select("set_id", "first").union(linked).groupBy("set_id").agg(F.min("first").alias("first"))
+    return rows, sets, _open_sets(texts, sets, width, threshold)
+
+
+def _group(
+    docs: DataFrame, width: int, threshold: Fraction, tile_shingles: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, size, set_id`` per row, and per ``set_id`` the ``first`` document of its component."""
+    rows, sets, nodes = _shingle(docs, width, threshold, id_col, text_col)
+    firsts = sets.select("set_id", "first").union(_connect(nodes, threshold, tile_shingles))
+    return rows, firsts.groupBy("set_id").agg(F.min("first").alias("first"))
 
 
 def near_duplicate_groups(
@@ -207,7 +228,7 @@ def near_duplicate_groups(
     text and comes back, even if its id is repeated or null; ``component_id`` is null only where a
     whole component has no id. Other columns are not read.
     """
-    rows, components = _group(docs, width, threshold, tile_shingles, id_col, text_col)
+    rows, components = _group(docs, width, _exactly(threshold), tile_shingles, id_col, text_col)
     return lookup(rows, components, "set_id").select(
         "doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
     )
@@ -225,8 +246,59 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, null last. Of rows with the same id and text, any one stays.
     """
-    _, components = _group(docs, width, threshold, tile_shingles, id_col, text_col)
+    _, components = _group(docs, width, _exactly(threshold), tile_shingles, id_col, text_col)
     key = spare_name("row")
     keepers = stored(components.select(F.col("first.row_key").alias(key)).distinct(), "first-documents")
     kept = docs.withColumn(key, row_key(id_col, text_col)).join(never_broadcast(keepers), key, "left_semi")
     return kept.dropDuplicates([key]).drop(key)
+
+
+def similar_pairs(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    tile_shingles: int = TILE_SHINGLES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which document stands for each row's set.
+
+    The links are ``doc_id, other_id, overlap, jaccard``, each once, with the smaller id first. The
+    members are ``doc_id, representative_id``, so copies are never expanded into pairs. Odd rows are
+    treated as in ``near_duplicate_groups``. Prefer that where groups are enough: a family of n
+    different near copies has about n squared links, and this lists them all.
+    """
+    threshold = _exactly(threshold)
+    rows, sets, nodes = _shingle(docs, width, threshold, id_col, text_col)
+    postings = _postings(nodes, threshold)
+    postings = lookup(postings, _homes(postings).drop("size"), "node").withColumn("group", F.col("node"))
+
+    def search(tile: pa.Table) -> pa.Table:
+        numbers, shingles, parts = (tile[name].to_numpy() for name in ("node", "shingles", "part"))
+        asks = parts == _QUERY
+        index, candidates = InvertedLists(shingles[~asks]), numbers[~asks].tolist()
+        links = [
+            (node, candidates[at], overlap)
+            for node, query in zip(numbers[asks].tolist(), shingles[asks], strict=True)
+            for at, overlap in index.similar_to(query, threshold).items()
+            if node < candidates[at]
+        ]
+        fields = pa.struct(dict.fromkeys(("node", "other", "overlap"), pa.int64()))
+        return pa.Table.from_struct_array(pa.array(links, fields))
+
+    tiles = lookup(_seat_together(postings, postings, tile_shingles), nodes.select("node", "shingles"), "node")
+    links = tiles.groupBy(*_PAIR_TILE).applyInArrow(search, "node bigint, other bigint, overlap bigint")
+    ends = nodes.select("node", F.struct("first", "size"))
+    links = lookup(lookup(links, ends.toDF("node", "one"), "node"), ends.toDF("other", "another"), "other")
+    # A repeated row is several nodes, which link to each other and repeat each other's links.
+    links = links.where(F.col("one") != F.col("another")).select(
+        F.least("one", "another").alias("one"), F.greatest("one", "another").alias("another"), "overlap"
+    )
+    pairs = links.distinct().select(
+        F.col("one.first.doc_id"),
+        F.col("another.first.doc_id").alias("other_id"),
+        "overlap",
+        (F.col("overlap") / (F.col("one.size") + F.col("another.size") - F.col("overlap"))).alias("jaccard"),
+    )
+    representatives = sets.select("set_id", F.col("first.doc_id").alias("representative_id"))
+    return pairs, lookup(rows, representatives, "set_id").select("doc_id", "representative_id")

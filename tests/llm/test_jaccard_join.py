@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.divide_skip import InvertedLists, link_groups, merge_skip
-from shelfcast.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from shelfcast.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.compare import values
 from tests.llm.samples import documents, lower, odd_documents, ordered, prose, split_words, table
 
@@ -34,12 +34,14 @@ def least_reachable(count: int, links) -> list[int]:
     return least
 
 
+def shingle_set(text: str | None, width: int) -> frozenset:
+    words = split_words(lower(text))
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))) - {()}
+
+
 def brute_force(rows: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
-    sets = [
-        frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))) - {()}
-        for words in (split_words(lower(text)) for _, text in rows)
-    ]
+    sets = [shingle_set(text, width) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
     least = least_reachable(len(rows), [(a, b) for a, b in pairs if similar(sets[a], sets[b], threshold)])
     return ordered((row[0], len(own), rows[first][0]) for row, own, first in zip(rows, sets, least, strict=True))
@@ -73,8 +75,8 @@ def test_search_with_many_short_and_long_lists():
     sets = [np.flatnonzero(rng.random(3000) < np.linspace(0.88, 1, 3000)) for _ in range(60)]
     index, threshold, members = InvertedLists(sets), Fraction(89, 100), [frozenset(own.tolist()) for own in sets]
     for query, own in zip(sets[:10], members, strict=False):
-        expected = [at for at, other in enumerate(members) if similar(own, other, threshold)]
-        assert index.similar_to(query, threshold).tolist() == expected
+        expected = {at: len(own & other) for at, other in enumerate(members) if similar(own, other, threshold)}
+        assert index.similar_to(query, threshold) == expected
 
 
 @settings(deadline=None)
@@ -104,6 +106,19 @@ def test_groups_equal_brute_force(spark, width, threshold, tile_shingles):
     assert values(found) == brute_force(rows, width, Fraction(threshold))
 
 
+def test_pairs_equal_brute_force(spark):
+    rows = sorted([*families(1), (1, None), (2, "")] * 2)
+    sets = {doc_id: shingle_set(text, 4) for doc_id, text in rows}
+    firsts = {own or doc_id: doc_id for doc_id, own in reversed(sets.items())}
+    pairs, members = similar_pairs(documents(spark, rows), 4, 0.85, tile_shingles=3000)
+    assert values(members) == [(doc_id, firsts[sets[doc_id] or doc_id]) for doc_id, _ in rows]
+    assert values(pairs) == [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(firsts.values()), 2)
+        if similar(sets[a], sets[b], Fraction("0.85"))
+    ]
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words = prose(1, 104).split()
     at_threshold, below = " ".join(words[:84]), " ".join(words[21:])
