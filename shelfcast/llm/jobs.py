@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.chat import format_chats
 from shelfcast.llm.corpus import Corpus
 from shelfcast.llm.decontamination import benchmark_windows, mark_contamination
 from shelfcast.llm.fault_model import FaultModel, fit_fault_model
@@ -106,6 +107,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_rules(corpus.documents, rules).select("doc_id", *[f"quality.{name}" for name in reported])
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of the assistant's turns."""
+    return format_chats(Corpus(spark, data_dir).conversations)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix by ``SOURCE_WEIGHTS`` takes from each document, repeats counted."""
     documents = Corpus(spark, data_dir).documents

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from shelfcast.llm import jobs
-from shelfcast.llm.chat import format_chats
-from shelfcast.llm.corpus import Corpus
+from shelfcast.llm.__main__ import main
 from shelfcast.sources.tables import Outputs
 from tests.compare import values
 from tests.failures import Stopped, file_times, stop_while_writing
@@ -67,16 +66,7 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, name):
     assert STAGES[name](spark, documents(spark, []), sample_dir).isEmpty()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.repeated_lines,
-        jobs.quality_rules,
-        jobs.source_mix,
-        lambda spark, folder: format_chats(Corpus(spark, folder).conversations),
-    ],
-    ids=["lines", "rules", "mix", "chat"],
-)
+@pytest.mark.parametrize("job", [jobs.repeated_lines, jobs.quality_rules, jobs.source_mix, jobs.formatted_chats])
 def test_native_operators_run_no_python_and_no_cross_join(spark, sample_dir, capsys, job):
     write = DataFrameWriter.parquet
 
@@ -87,3 +77,10 @@ def test_native_operators_run_no_python_and_no_cross_join(spark, sample_dir, cap
     with patch.object(DataFrameWriter, "parquet", explain_and_write):
         job(spark, sample_dir).explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|ExistingRDD", capsys.readouterr().out)
+
+
+def test_jobs_run_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["formatted_chats", "token_counts", "--input", sample_dir, "--output", str(tmp_path)])
+    outputs = Outputs(spark, tmp_path)
+    assert outputs.table("results/token_counts").read().count() == len(read_rows(sample_dir, "documents"))
+    assert outputs.table("token_counts").exists()
