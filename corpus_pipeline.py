@@ -5,6 +5,8 @@ tables. All but the last return their input's columns unchanged, whatever those
 are read whole, and an empty table gives an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from shelfcast.llm.jobs import SOURCE_WEIGHTS, fit_quality_model, store_tokens
 from shelfcast.llm.mixing import cycled_weights, mix_sources
 from shelfcast.llm.quality_classifier import drop_low_quality
 from shelfcast.llm.text import word_count
+from shelfcast.scratch import scratch_scope
+from shelfcast.session import build_session
 from shelfcast.sources.tables import Outputs
 
 
@@ -68,8 +72,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result.
 
-    Each result is stored as Parquet under the stage's name and read back for the next. A run with
-    the same ``output_dir`` resumes after the last stage that finished; the records are in its ``tokens/``.
+    Each result is stored as Parquet under the stage's name and read back for the next, and the
+    stage's intermediate tables are then removed. A run with the same ``output_dir`` resumes after
+    the last stage that finished; the records are in its ``tokens/``.
     """
     outputs = Outputs(spark, output_dir)
     docs = Corpus(spark, sf_dir).documents
@@ -77,6 +82,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         table = outputs.table(name)
         if not table.exists():
             destination = [outputs.folder] if stage is encode else []
-            table.overwrite(stage(spark, docs, sf_dir, *destination))
+            with scratch_scope(spark):
+                table.overwrite(stage(spark, docs, sf_dir, *destination))
         docs = table.read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables and the token records")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output).agg(F.count("*"), F.sum("n_tokens")).show()
