@@ -1,7 +1,6 @@
 """Encoding texts with a published tokenizer file."""
 
 import hashlib
-import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -16,7 +15,7 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import binaries, bytes_of, slices
+from shelfcast.llm.batches import binaries, bytes_of
 from shelfcast.llm.text import or_empty
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -27,6 +26,12 @@ _LETTER_OR_DIGIT = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _OTHER_ASCII = ~_LETTER_OR_DIGIT & (np.arange(256) < 128)
 _ID_LISTS = pa.list_(pa.int32())
 
+# A run of common Latin, Greek or Cyrillic letters, which the byte-level split pattern leaves whole.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
+# A byte-level vocabulary spells visible bytes as in Latin-1, and the others in order from U+0100.
+_INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+
 Encoder = Callable[[pa.Array], pa.ListArray]
 
 
@@ -61,29 +66,41 @@ class _PieceEncoder:
         self._forget()
 
     @staticmethod
-    def suits(settings: dict) -> bool:
-        splitter = settings.get("pre_tokenizer") or {}
-        plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
-        return splitter.get("type") == "ByteLevel" and plain and not settings.get("normalizer")
+    def suits(tokenizer: tokenizers.Tokenizer) -> bool:
+        splitter = tokenizer.pre_tokenizer
+        byte_level = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        return byte_level and splitter.use_regex and not splitter.add_prefix_space and tokenizer.normalizer is None
 
     def _forget(self) -> None:
         self.pieces, self.ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
 
+    def _holds_special(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for special in self.special_strings:
+            found |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        return found
+
     def _learn(self, pieces: pa.Array) -> None:
-        learned, words = [self.ids], pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        for rows in slices(pc.binary_length(pieces).to_numpy(), 2048):
-            encoding = self.tokenizer.encode(words[rows], is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(rows.stop - rows.start + 1))
-            learned.append(pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.int32)))
-        self.pieces, self.ids = pa.concat_arrays([self.pieces, pieces]), pa.concat_arrays(learned)
+        """Plain words need no splitting, so they go straight to the library's model, which is three times quicker."""
+        texts, merge = pieces.cast(pa.string()), self.tokenizer.model.tokenize
+        plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain &= ~self._holds_special(texts)
+        ids, offsets = [], [0]
+        for piece, is_plain in zip(pieces.to_numpy(zero_copy_only=False), plain.tolist(), strict=True):
+            if is_plain:
+                ids += [token.id for token in merge(piece.decode("latin-1").translate(_BYTE_SPELLING))]
+            else:
+                ids += self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            offsets.append(len(ids))
+        learned = pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.int32))
+        self.pieces, self.ids = pa.concat_arrays([self.pieces, pieces]), pa.concat_arrays([self.ids, learned])
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = bytes_of(texts)
         starts = _piece_starts(data)
         # The library looks for special strings before it splits, so a text with one stays whole.
-        for special in self.special_strings:
-            for row in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
-                starts[text_offsets[row] : text_offsets[row + 1]] = False
+        for row in np.flatnonzero(self._holds_special(texts)):
+            starts[text_offsets[row] : text_offsets[row + 1]] = False
         starts[text_offsets] = True
         cuts = np.flatnonzero(starts)
         pieces = binaries(data, cuts).dictionary_encode()
@@ -136,7 +153,7 @@ class TokenizerFile:
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if _PieceEncoder.suits(json.loads(self.content)):
+        if _PieceEncoder.suits(tokenizer):
             return _PieceEncoder(tokenizer)
         return lambda texts: pa.array(
             [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _ID_LISTS

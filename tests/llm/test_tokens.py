@@ -59,6 +59,11 @@ def test_encoding_by_pieces_equals_the_library(encoder, ids_of, texts):
     assert encoder(pa.array(["skipped", *texts])[1:]).to_pylist() == [ids_of(text) for text in texts]
 
 
+def test_every_early_character_is_encoded_as_the_library_does(encoder, ids_of):
+    texts = [f"a{character}b {character} {character}{character}e\n" for character in map(chr, range(0x900))]
+    assert encoder(pa.array(texts)).to_pylist() == [ids_of(text) for text in texts]
+
+
 def test_encoding_survives_a_full_memo(encoder, ids_of, monkeypatch):
     monkeypatch.setattr("shelfcast.llm.tokenizer._MEMO_BYTES", 100)
     for text in (prose(seed, 50) for seed in range(3)):
