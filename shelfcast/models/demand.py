@@ -91,7 +91,9 @@ class DemandFeatures:
     """
 
     def __init__(self, series: DataFrame, leads: int = 1, tuning: Tuning = USUAL_TUNING):
-        self.series = checkpoint(series.select(*PAIR, "last_week", "units"), "series")
+        # A pair becomes a thousand rows, so the pairs are stored in a file per core however few bytes they take.
+        tasks = series.sparkSession.sparkContext.defaultParallelism
+        self.series = checkpoint(series.select(*PAIR, "last_week", "units").repartition(tasks, *PAIR), "series")
         self.leads = leads
         self.seasons = checkpoint(_product_seasons(self.series, leads, tuning), "seasons")
 
@@ -105,9 +107,7 @@ class DemandFeatures:
     def between(self, first_origin: Column | int, last_origin: int) -> DataFrame:
         units, seen = F.col("units"), F.col("seen")
         first = F.greatest(F.lit(first_origin), 1 - F.size(units))
-        # A pair becomes a thousand rows, so the pairs are spread over all cores however few bytes they take.
-        tasks = self.series.sparkSession.sparkContext.defaultParallelism
-        started = self.series.where(first <= last_origin).repartition(tasks, *PAIR).withColumn("length", F.size(units))
+        started = self.series.where(first <= last_origin).withColumn("length", F.size(units))
         at_origin = started.withColumn("origin", F.explode(F.sequence(first, F.lit(last_origin))))
         at_origin = at_origin.withColumn("seen", F.col("length") + F.col("origin"))
         sums = sums_before(units, seen, (1, FORECAST_WINDOW, *LEVEL_WINDOWS))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import CAP_QUANTILE
-from shelfcast.functions.arrays import once, value_at
+from shelfcast.functions.arrays import once
 from shelfcast.functions.calendar import add_weeks, weeks_between, weeks_from
 from shelfcast.functions.numeric import present
 from shelfcast.operators.outliers import attach_caps, capped, quantile_caps
@@ -67,6 +67,12 @@ def _followed_by_gap(units: Column, index: Column) -> Column:
     return F.array_prepend(F.array_repeat(F.lit(None).cast("double"), missing), units)
 
 
+def cap_and_fill(series: DataFrame) -> DataFrame:
+    """Add ``units``: the ``recorded`` totals lowered to the ``cap`` column, which is dropped, and 0 in the gaps."""
+    units = F.transform("recorded", lambda units: F.zeroifnull(capped(units)))
+    return series.withColumn("units", once(units)).drop("cap")
+
+
 def dense_series(histories: DataFrame, caps: DataFrame | None = None) -> DataFrame:
     """The series of every pair that has both ids and a dated row. All end in the same week.
 
@@ -76,18 +82,14 @@ def dense_series(histories: DataFrame, caps: DataFrame | None = None) -> DataFra
     dated = histories.withColumns({"first_week": F.array_min("weeks"), "last_week": latest_week(histories)})
     # The undated total has no distance to the next week, so its stretch is null and drops out.
     recorded = F.flatten(F.array_compact(F.transform("units", _followed_by_gap)))
-    return (
-        attach_caps(dated.where(present(*PAIR, "first_week")), caps)
-        .withColumn("recorded", once(recorded))
-        .withColumn("units", once(F.transform("recorded", lambda units: F.zeroifnull(capped(units)))))
-        .drop("weeks", "cap")
-    )
+    started = attach_caps(dated.where(present(*PAIR, "first_week")), caps)
+    return cap_and_fill(started.withColumn("recorded", once(recorded))).drop("weeks")
 
 
 def recent_weeks(histories: DataFrame, count: int) -> DataFrame:
-    """The pairs of ``dense_series`` with only their last ``count`` weeks, as uncapped ``units``.
+    """The pairs of ``dense_series`` with only their last ``count`` weeks ``recorded``, ready for ``cap_and_fill``.
 
-    Weeks without sales rows are 0, also before a pair's first. The rest of the history is not touched.
+    Weeks without sales rows are null, also before a pair's first. The rest of the history is not touched.
     """
     dated = histories.withColumns({"first_week": F.array_min("weeks"), "last_week": latest_week(histories)})
     start = F.greatest(F.size("weeks") - count + 1, F.lit(1))
@@ -95,10 +97,10 @@ def recent_weeks(histories: DataFrame, count: int) -> DataFrame:
 
     def sold(week: Column) -> Column:
         position = F.nullifzero(F.array_position("weeks", week)).cast("int")
-        return value_at("units", F.size("units") - F.size("weeks") + position - 1)
+        return F.get("units", F.size("units") - F.size("weeks") + position - 1)
 
-    units = F.transform(weeks_from(add_weeks("last_week", 1 - count), count), sold)
-    return tails.withColumn("units", once(units)).drop("weeks")
+    recorded = F.transform(weeks_from(add_weeks("last_week", 1 - count), count), sold)
+    return tails.withColumn("recorded", once(recorded)).drop("weeks", "units")
 
 
 def series_rows(series: DataFrame) -> DataFrame:

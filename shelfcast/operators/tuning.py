@@ -12,7 +12,7 @@ from shelfcast.operators.grids import rows_before_replay
 from shelfcast.operators.ledger import fifo_ledger, kpis
 from shelfcast.operators.outliers import product_statistics
 from shelfcast.operators.quantiles import quantile
-from shelfcast.operators.series import apply_cap, recent_weeks
+from shelfcast.operators.series import cap_and_fill, recent_weeks
 from shelfcast.settings import Settings
 
 
@@ -34,9 +34,9 @@ def try_settings(
         lookup_summary(recent_weeks(pairs, horizon + windows[-1]), caps, "sku_id")
         .where(F.col("first_week") < first_week)
         .withColumn("weeks", once(weeks_from(first_week, horizon)))
-        .withColumn("demands", once(F.slice("units", -horizon, horizon)))
+        .withColumn("demands", once(F.transform(F.slice("recorded", -horizon, horizon), F.zeroifnull)))
     )
-    capped = replayed.select("*", F.explode("caps").alias("cap_permille", "cap")).transform(apply_cap)
+    capped = replayed.select("*", F.explode("caps").alias("cap_permille", "cap")).transform(cap_and_fill)
     window = F.col("window_weeks")
 
     def forecast(index: Column) -> Column:

@@ -8,7 +8,7 @@ from shelfcast.operators import grids
 from shelfcast.operators.catalogs import pair_parameters
 from shelfcast.operators.deliveries import latest_figures
 from shelfcast.operators.outliers import attach_caps, quantile_caps
-from shelfcast.operators.series import apply_cap, dense_series, history_rows, pair_histories, recent_weeks
+from shelfcast.operators.series import apply_cap, cap_and_fill, dense_series, history_rows, pair_histories, recent_weeks
 from shelfcast.operators.weekly import label_weeks, last_weeks, weekly_sales
 from shelfcast.scratch import checkpoint
 from shelfcast.settings import DEFAULTS, Settings
@@ -54,7 +54,7 @@ class Chain(Inputs):
         return self.series_ends(self.settings.window)
 
     def series_ends(self, weeks: int) -> DataFrame:
-        return apply_cap(attach_caps(recent_weeks(self.histories, weeks), self.caps))
+        return cap_and_fill(attach_caps(recent_weeks(self.histories, weeks), self.caps)).drop("recorded")
 
     @cached_property
     def replay_weeks(self) -> DataFrame:

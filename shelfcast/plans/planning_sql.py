@@ -131,7 +131,8 @@ winner AS (
 ),
 chosen AS (FROM tried JOIN winner USING (variant)),
 final_caps AS (
-    SELECT sku_id, {nearest("weekly_units", "(cap_permille / 1000)")} AS cap FROM chosen GROUP BY sku_id, cap_permille
+    SELECT sku_id, {nearest("weekly_units", "(cap_permille / 1000)")} AS cap
+    FROM (SELECT *, (SELECT cap_permille FROM winner) AS cap_permille FROM weekly) GROUP BY sku_id, cap_permille
 ),
 forecasts AS (
     SELECT store_id, sku_id, max(week + 7 * (age + 1)::INTEGER) AS week, cap_permille, window_weeks, backtest_profit,
