@@ -116,11 +116,20 @@ class Table:
         wanted = [folders for period, folders in self._current().items() if periods is None or period in periods]
         return [folder for folders in wanted for folder in folders]
 
-    def obsolete_paths(self) -> list[str]:
-        """The data that later writes have replaced. The ``_SUCCESS`` files must stay: they record the labels."""
-        current = set(self.folders())
-        entries = [(f"{self.path}/{write}", entry) for write in self.writes() for entry in self._contents[write]]
-        return [f"{folder}/{entry}" for folder, entry in entries if not {folder, f"{folder}/{entry}"} & current]
+    def obsolete_paths(self, keep_labels: bool = True) -> list[str]:
+        """The data that later writes have replaced. The ``_SUCCESS`` files stay: they record the labels.
+
+        A stream only ever repeats its last batch. For its tables pass ``keep_labels=False``, which
+        names spent writes whole, so that their number stays small however long the stream runs.
+        """
+        current, writes, paths = set(self.folders()), self.writes(), []
+        needed = {*writes[-1:], *[write for write in writes if write.count(".") > 1][-1:]}
+        for write in writes:
+            folder = f"{self.path}/{write}"
+            entries = [f"{folder}/{entry}" for entry in self._contents[write]]
+            spent = [entry for entry in entries if not {folder, entry} & current]
+            paths += spent if keep_labels or spent != entries or write in needed else [folder]
+        return paths
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         writes = [folders for period, folders in self._current().items() if periods is None or period in periods]

@@ -12,7 +12,8 @@ from tests.tables import AWKWARD_WEEKS, awkward_tables, monday, write_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as it would be on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "8",

@@ -177,3 +177,10 @@ def test_a_keyed_table_reads_each_keys_newest_row_and_gathers_crowded_periods(sp
         table.upsert(spark.sql("VALUES (1), (NULL) AS rows(id)").withColumn("units", F.lit(units).cast("int")))
         assert values(Table(spark, table.path).read()) == [(None, units), (1, units), (2, 0), (3, 0)]
         assert len(table.folders()) == n_folders
+
+
+def test_a_streams_spent_writes_can_go_whole_except_its_last_batch(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).append(spark.range(3), "batch-0").append(spark.range(2), "batch-1").compact()
+    first, *rest = table.obsolete_paths(keep_labels=False)
+    assert first == f"{tmp_path}/00000001.append.batch-0"
+    assert rest and all(path.startswith(f"{tmp_path}/00000002.append.batch-1/part-") for path in rest)
