@@ -7,8 +7,8 @@ The steps before it decide which sets share a tile, and none of them can lose a
 2. A set with too many shingles that no other set has is similar to nothing. Most end here.
 3. With shingles ordered from rare to common, similar sets share one near the front of both. Only
    those shingles are posted to inverted lists, so boilerplate brings no strangers together.
-4. Each set is searched in a tile around the most typical set that it shares a list with. This
-   connects a family of near copies of any size in time proportional to that size.
+4. Each set is searched in a tile around the most typical set that it shares a list with. These
+   tiles overlap, so a family of near copies of any size is connected in time proportional to it.
 5. Where a list still holds several groups, the sets outside its largest group are searched against
    everything on the list.
 
@@ -34,6 +34,14 @@ THRESHOLD = 0.8
 # A tile holds about this many shingles of queries, and as many of candidates.
 TILE_SHINGLES = 100_000
 
+# Work within a tile can grow with the square of its sets, so short ones count as at least this many shingles.
+# Small tiles cost nothing around a leader, whereas in the last step they repeat more candidates.
+_LEAST_SIZE_AT_HOME = 1000
+_LEAST_SIZE = 100
+
+# One set in this many also sits in a second tile of its home.
+_BRIDGE_EVERY = 8
+
 # The parts that a set can play in a tile, in the order in which they are searched.
 _LEADER, _QUERY, _CANDIDATE = range(3)
 _PAIR_TILE = ["home", "block", "slice"]
@@ -98,10 +106,12 @@ def _postings(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return stored(postings.select("shingle", "node", "size", "reach", "leader"), "postings")
 
 
-def _cut(rows: DataFrame, key: list[str], into: str, tile_shingles: int) -> DataFrame:
-    """Add ``into``, which spreads the nodes of each key over as many tiles as their sizes need."""
-    totals = rows.groupBy(*key).agg(F.ceil(F.sum("size") / tile_shingles).alias("n_tiles"))
-    return lookup(rows, totals, *key).withColumn(into, F.pmod(F.xxhash64("node"), "n_tiles")).drop("n_tiles")
+def _cut(rows: DataFrame, key: list[str], into: str, tile_shingles: int, least_size: int = _LEAST_SIZE) -> DataFrame:
+    """Add ``into``, which spreads the nodes of each key over the ``n_tiles`` that their sizes need."""
+    # However small the tiles are, only its own size makes a set fill more than a twentieth of one.
+    weight = F.greatest("size", F.lit(min(least_size, tile_shingles // 20)))
+    totals = rows.groupBy(*key).agg(F.ceil(F.sum(weight) / tile_shingles).alias("n_tiles"))
+    return lookup(rows, totals, *key).withColumn(into, F.pmod(F.xxhash64("node"), "n_tiles"))
 
 
 def _search(seats: DataFrame, tile: list[str], nodes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -119,14 +129,20 @@ def _search(seats: DataFrame, tile: list[str], nodes: DataFrame, threshold: Frac
 
 
 def _link_around_leaders(homes: DataFrame, nodes: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
-    """A leader sits in every tile of its home and is searched first, so all that it reaches get it as root."""
-    followers = _cut(homes, ["home"], "block", tile_shingles)
-    seat, leader_seat = (
-        F.struct(F.col(node).alias("node"), F.col(node).alias("group"), F.lit(part).alias("part"))
-        for node, part in (("node", _QUERY), ("home", _LEADER))
-    )
-    seats = followers.select("home", "block", F.inline(F.array(seat, leader_seat)))
-    return _search(seats, ["home", "block"], nodes, threshold)
+    """The links within the tiles of each home.
+
+    The leader sits in all of them. It may be unlike its followers, as an excerpt of their text is,
+    so some followers sit in a second, random tile too, which joins the tiles of a family regardless.
+    """
+
+    def seat(block: Column, node: str, part: int) -> Column:
+        return F.struct(block.alias("block"), F.col(node).alias("node"), F.lit(part).alias("part"))
+
+    block, draw = F.col("block"), F.pmod(F.xxhash64("node", "home"), F.col("n_tiles") * _BRIDGE_EVERY)
+    second_block = F.when(draw < F.col("n_tiles"), draw).otherwise(block)
+    taken = F.array(seat(block, "home", _LEADER), seat(block, "node", _QUERY), seat(second_block, "node", _QUERY))
+    seats = _cut(homes, ["home"], "block", tile_shingles, _LEAST_SIZE_AT_HOME).select("home", F.inline(taken))
+    return _search(seats.withColumn("group", F.col("node")), ["home", "block"], nodes, threshold)
 
 
 def _seat_together(asking: DataFrame, offered: DataFrame, tile_shingles: int) -> DataFrame:
@@ -160,20 +176,24 @@ def _homes(postings: DataFrame) -> DataFrame:
     return stored(postings.groupBy("node", "size").agg(F.min("leader").node.alias("home")), "set-homes")
 
 
+def _merge_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace each row's ``group`` by the least one that the links connect it to."""
+    roots = connected_components(links).toDF("group", "root")
+    return lookup(members, roots, "group").withColumn("group", F.coalesce("root", "group")).drop("root")
+
+
 def _connect(nodes: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """``set_id, first`` for every node, with the first document of its whole component."""
     postings = _postings(nodes, threshold)
     homes = _homes(postings)
-    near = _link_around_leaders(homes, nodes, threshold, tile_shingles)
-
-    groups = lookup(homes, near.withColumnRenamed("group", "node"), "node")
-    groups = groups.select("node", "home", F.coalesce("root", "node").alias("group"))
-    far = _link_across_groups(lookup(postings.drop("leader"), groups, "node"), nodes, threshold, tile_shingles)
-
-    rooted = lookup(nodes.select("node", "set_id", "first"), connected_components(near.union(far)), "node")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    return lookup(rooted.select("set_id", "root"), firsts, "root").drop("root")
+    members = nodes.select("node", "set_id", "first", F.col("node").alias("group"))
+    members = _merge_groups(members, _link_around_leaders(homes, nodes, threshold, tile_shingles))
+
+    placed = lookup(homes.drop("size"), members.select("node", "group"), "node")
+    postings = lookup(postings.drop("leader"), placed, "node")
+    members = _merge_groups(members, _link_across_groups(postings, nodes, threshold, tile_shingles))
+    firsts = members.groupBy("group").agg(F.min("first").alias("first"))
+    return lookup(members.select("set_id", "group"), firsts, "group").drop("group")
 
 
 def _exactly(threshold: float) -> Fraction:

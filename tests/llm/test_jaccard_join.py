@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.llm import jaccard_join
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.divide_skip import InvertedLists, link_groups, merge_skip
 from shelfcast.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -106,6 +107,21 @@ def test_groups_equal_brute_force(spark, width, threshold, tile_shingles):
     assert values(found) == brute_force(rows, width, Fraction(threshold))
 
 
+def test_a_large_family_is_connected_without_comparing_all_pairs(spark, monkeypatch):
+    words, sizes, store = prose(1, 150).split(), {}, jaccard_join.stored
+
+    def store_and_count(rows, purpose):
+        sizes[purpose] = (rows := store(rows, purpose)).count()
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "stored", store_and_count)
+    family = [(at, " ".join([*words[: at % 150], f"x{at}", *words[at % 150 + 1 :]])) for at in range(6000)]
+    # The excerpt has no shingle of its own, so it leads the family, yet it is similar to none of it.
+    found = near_duplicate_groups(documents(spark, [*family, (-1, " ".join(words[:100]))]))
+    assert values(found.groupBy("component_id").count()) == [(-1, 1), (0, 6000)]
+    assert sizes["query-blocks"] <= 1 and sizes["candidate-sets"] <= 6001
+
+
 def test_pairs_equal_brute_force(spark):
     rows = sorted([*families(1), (1, None), (2, "")] * 2)
     sets = {doc_id: shingle_set(text, 4) for doc_id, text in rows}
