@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -146,6 +147,25 @@ def test_records_come_back_in_id_order_and_shuffled(spark, tokenizer, ids_of, tm
     assert sorted(first, key=lambda row: row["record"]) == found
 
 
+def test_a_task_that_dies_halfway_leaves_no_record_twice(spark, tokenizer, tmp_path, configured):
+    class DyingOnce(TokenizerFile):
+        def encoder(self):
+            encode = super().encoder()
+
+            def encode_or_die(texts):
+                if "30" in texts.to_pylist() and TaskContext.get().attemptNumber() == 0:
+                    raise OSError("stands for a lost executor")
+                return encode(texts)
+
+            return encode_or_die
+
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    docs = documents(spark, [(doc_id, str(doc_id)) for doc_id in range(40)])
+    manifest = write_token_records(docs, tmp_path, DyingOnce(**vars(tokenizer)), file_bytes=100)
+    assert len(list(tmp_path.glob("*.records"))) > manifest.count()
+    assert values(read_token_records(spark, tmp_path), "doc_id", "start") == [(at, 2 * at) for at in range(40)]
+
+
 def test_a_damaged_file_fails_the_read(spark, tokenizer, tmp_path):
     write_token_records(documents(spark, [(1, "first text"), (2, "second text")]), tmp_path, tokenizer)
     file = min(tmp_path.glob("*.records"))

@@ -6,6 +6,7 @@ import io
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
@@ -100,6 +101,17 @@ def test_partitions_pack_files_by_size_and_leave_out_unlisted_and_unwanted_ones(
     assert plan(datasource.EqualTo(("record_type",), "metadata")) == [3]
 
 
+def test_a_task_that_dies_halfway_leaves_no_record_twice(spark, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("stands for a lost executor")
+
+    rows = spark.range(30_000, numPartitions=1).selectExpr("string(id) AS record_id")
+    write_warc(rows.mapInArrow(dying_once, rows.schema), tmp_path, file_bytes=100_000, gzip_level=0)
+    assert values(read_warc(spark, tmp_path, columns=["record_id"])) == values(rows)
+
+
 def test_pages_round_trip_with_revisits(spark, tmp_path):
     large, small, long = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n" + prose(0, 300_000)
     pages = [(1, "http://example.com/é", large), (9, None, large), (9, None, large), (None, "", large)]
