@@ -57,6 +57,9 @@ def labelled_sample(docs: DataFrame, flags: DataFrame, limit: int, id_col: str,
     labels = flags.groupBy(F.col(id_col).alias("doc_id")).agg(verdicts.alias("flags"))
     texts = docs.select(F.col(id_col).alias("doc_id"), or_empty(text_col).alias("text"))
     usable = labels.where(F.size(F.array_compact("flags")) > 0).join(texts.select("doc_id"), "doc_id", "left_semi")
-    picked = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    usable = stored(usable, "usable-labels")
+    # Thinning comes first, or every task would hand in its own ``limit`` rows.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1)))
+    picked = usable.where(place < 1.1 * limit + 1000).orderBy(place, "doc_id").limit(limit)
     sample = texts.join(F.broadcast(picked), "doc_id")
     return sample.groupBy("doc_id", "flags").agg(F.max("text").alias("text"))
