@@ -153,6 +153,9 @@ class TokenizerFile:
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The library's word cache outlives its model, so a reused worker would grow with every task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         if _PieceEncoder.suits(tokenizer):
             return _PieceEncoder(tokenizer)
         return lambda texts: pa.array(
