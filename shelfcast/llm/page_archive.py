@@ -66,7 +66,6 @@ def archive_pages(
         "target_uri": F.make_valid_utf8("url"),
         "refers_to": F.when(revisit, F.col("original.record_id")),
         "payload_digest": F.concat(F.lit("sha1:"), "digest"),
-        "content_type": F.lit("application/http; msgtype=response"),
         "http_status": F.lit(200),
         "headers": _as_map(headers),
         "http_headers": _as_map(http_headers),

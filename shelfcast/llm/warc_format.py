@@ -10,6 +10,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from http.client import responses
 from typing import BinaryIO
 
@@ -24,11 +25,15 @@ HEADER_COLUMNS = {
     "content_type": "Content-Type",
 }
 
+# The content type by which a reader knows that a block starts with an HTTP head.
+_HTTP_RESPONSE = "application/http; msgtype=response"
+
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header with the extra field "sl", which tells the packed and unpacked size of the member.
 _SIZED_HEADER = _GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff" + b"\x0c\0sl\x08\0"
 _MEMBER_SIZE = re.compile(rb"\x1f\x8b\x08\x04.{6}\x0c\x00sl\x08\x00(.{4})", re.DOTALL)
 _MAX_HEADER_BYTES = 1 << 30
+_READ_BYTES = 1 << 18
 
 Wanted = Callable[[dict], bool]
 
@@ -37,6 +42,10 @@ class MalformedWarcError(ValueError):
     """A file is not a whole WARC file."""
 
 
+# What reading a damaged file can raise.
+DAMAGE = (MalformedWarcError, EOFError, zlib.error, gzip.BadGzipFile)
+
+
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
     """Header lines and the empty line after them. Line breaks in a field are percent-encoded."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
@@ -47,10 +56,11 @@ def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
 def format_record(record: Mapping) -> bytes:
     """A record from its columns. With an ``http_status`` the block is an HTTP response."""
     block = record.get("payload") or b""
+    fields = {header: record.get(column) for column, header in HEADER_COLUMNS.items()}
     if status := record.get("http_status"):
         status_line = f"HTTP/1.1 {status} {responses.get(status, '')}"
         block = _head(status_line, dict(record.get("http_headers") or ())) + block
-    fields = {header: record.get(column) for column, header in HEADER_COLUMNS.items()}
+        fields["Content-Type"] = fields["Content-Type"] or _HTTP_RESPONSE
     fields |= dict(record.get("headers") or ()) | {"Content-Length": len(block)}
     return b"".join([_head("WARC/1.1", fields), block, b"\r\n\r\n"])
 
@@ -169,3 +179,59 @@ def read_records(file: BinaryIO, wanted: Wanted, with_payload: bool) -> Iterator
             _read_payload(stream, 0)
         if keep:
             yield record
+
+
+class _Stretch(io.RawIOBase):
+    """A file that is read from ``start`` and seems to end at ``stop``."""
+
+    def __init__(self, file: BinaryIO, start: int, stop: int):
+        self.file, self.position, self.stop = file, start, stop
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self.position = offset + (0, self.position, self.stop)[whence]
+        return self.position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self.position >= self.stop:
+            return 0
+        self.file.seek(self.position)
+        if not (data := self.file.read(min(len(buffer), self.stop - self.position))):
+            raise MalformedWarcError("The file is shorter than it was listed.")
+        buffer[: len(data)] = data
+        self.position += len(data)
+        return len(data)
+
+
+def _first_record(file: BinaryIO, size: int, start: int, stop: int) -> int | None:
+    """Where the first readable record begins whose opening mark starts in a range of bytes."""
+    file.seek(0)
+    gap, opening = (b"", _GZIP_MAGIC + b"\x08") if file.read(2) == _GZIP_MAGIC else (b"\r\n\r\n", b"WARC/")
+    mark = gap + opening
+    for offset in range(start, stop, _READ_BYTES):
+        file.seek(offset)
+        for found in re.finditer(re.escape(mark), file.read(min(_READ_BYTES, stop - offset) + len(mark) - 1)):
+            position = offset + found.start() + len(gap)
+            with suppress(*DAMAGE):
+                if any(read_records(io.BufferedReader(_Stretch(file, position, size)), lambda _: True, False)):
+                    return position
+    return None
+
+
+def open_range(file: BinaryIO, size: int, start: int, stop: int) -> BinaryIO:
+    """The whole records that belong to a range of a file's ``size`` bytes, for ``read_records``.
+
+    Ranges that cover a file get every record once. Each ends just where the next one begins, so a
+    false start, inside a payload that is itself an archive, cuts a record short and fails the read.
+    A file that was gzipped as a whole has one start, and falls to its first range.
+    """
+    first = _first_record(file, size, start, stop) if start else 0
+    if first is None:
+        return io.BytesIO()
+    following = _first_record(file, size, stop, size) if stop < size else None
+    return io.BufferedReader(_Stretch(file, first, following or size), _READ_BYTES)

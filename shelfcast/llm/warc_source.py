@@ -1,16 +1,17 @@
 """A Spark data source for WARC files: one row per record.
 
-Files are packed into partitions by size. Conditions on header columns are pushed into the scan,
-which parses a record's headers first and passes over the payload unless the record is wanted.
+Files, or byte ranges of large ones, are packed into partitions by size. Conditions on header columns
+are pushed into the scan, which parses a record's headers first and passes over the payload unless
+the record is wanted.
 
 Each write adds files and then a manifest that names them with the record types they hold. In a
 folder with manifests only the named files count, so failed tasks and jobs leave nothing visible,
 and files without a wanted record type are not opened. Elsewhere all WARC files count.
 """
 
-import io
 import json
 import operator
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -26,7 +27,15 @@ from pyspark.sql.types import StructType
 
 from shelfcast.llm.batches import SLICE_BYTES, slices
 from shelfcast.llm.storage import attempt_name, full_uri, open_location
-from shelfcast.llm.warc_format import HEADER_COLUMNS, MalformedWarcError, format_record, gzip_member, read_records
+from shelfcast.llm.warc_format import (
+    DAMAGE,
+    HEADER_COLUMNS,
+    MalformedWarcError,
+    format_record,
+    gzip_member,
+    open_range,
+    read_records,
+)
 
 _SCALAR_COLUMNS = dict.fromkeys(HEADER_COLUMNS, "string") | {"http_status": "int", "payload_bytes": "bigint"}
 COLUMNS = _SCALAR_COLUMNS | {"headers": "map<string,string>", "http_headers": "map<string,string>", "payload": "binary"}
@@ -79,6 +88,13 @@ class _File:
     record_types: list[str | None] | None = None
 
 
+@dataclass
+class _Range:
+    file: _File
+    start: int
+    stop: int
+
+
 @dataclass
 class _Written(datasource.WriterCommitMessage):
     files: list[_File]
@@ -107,6 +123,7 @@ class WarcReader(datasource.DataSourceReader):
         self.uri = options["path"]
         self.partition_bytes = int(options.get("partitionBytes", FILE_BYTES))
         self.min_partitions = int(options.get("minPartitions", 1))
+        self.split_bytes = int(options.get("splitBytes", 0))
         self.schema = to_arrow_schema(schema)
         self.conditions: list[datasource.Filter] = []
 
@@ -120,22 +137,27 @@ class WarcReader(datasource.DataSourceReader):
             all(_holds(condition, {"record_type": kind}) for condition in on_type) for kind in file.record_types
         )
 
+    def _ranges(self, file: _File) -> list[_Range]:
+        step = self.split_bytes if self.split_bytes > 0 else file.size + 1
+        return [_Range(file, start, min(start + step, file.size)) for start in range(0, file.size, step)]
+
     def partitions(self) -> Sequence[datasource.InputPartition]:
-        files = [file for file in _list_files(self.uri) if self._may_match(file)]
-        sizes = np.array([file.size for file in files], np.int64)
+        ranges = [part for file in _list_files(self.uri) if self._may_match(file) for part in self._ranges(file)]
+        sizes = np.array([part.stop - part.start for part in ranges], np.int64)
         limit = min(self.partition_bytes, sizes.sum() // self.min_partitions + 1)
-        groups = [[file.name for file in files[group]] for group in slices(sizes, limit)]
-        return [datasource.InputPartition(paths) for paths in groups or [[]]]
+        groups = [ranges[group] for group in slices(sizes, limit)]
+        return [datasource.InputPartition(group) for group in groups or [[]]]
 
     def _wanted(self, record: dict) -> bool:
         return all(_holds(condition, record) for condition in self.conditions)
 
-    def _records(self, path: str) -> Iterator[dict]:
-        with open_location(self.uri)[0].open_input_file(path) as file:
+    def _records(self, part: _Range) -> Iterator[dict]:
+        with open_location(self.uri)[0].open_input_file(part.file.name) as file:
             try:
-                yield from read_records(io.BufferedReader(file, 1 << 18), self._wanted, "payload" in self.schema.names)
-            except (MalformedWarcError, EOFError) as error:
-                raise MalformedWarcError(f"{path}: {error}") from error
+                stream = open_range(file, part.file.size, part.start, part.stop)
+                yield from read_records(stream, self._wanted, "payload" in self.schema.names)
+            except DAMAGE as error:
+                raise MalformedWarcError(f"{part.file.name}, from byte {part.start}: {error}") from error
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -218,19 +240,26 @@ def read_warc(
     where: Column | str | None = None,
     columns: Sequence[str] = tuple(COLUMNS),
     partition_bytes: int = FILE_BYTES,
+    split_bytes: int = 0,
 ) -> DataFrame:
     """The records of a WARC file, or of all below a folder, that meet ``where``.
 
-    Payloads are read only if ``payload`` is among the ``columns``. A header that a record lacks is
-    null, and names in the header maps are lower-case. A damaged file fails the read.
+    Payloads are read only if ``columns`` or ``where`` names ``payload``. A header that a record lacks
+    is null, and names in the header maps are lower-case. A damaged file fails the read.
+
+    With ``split_bytes``, larger files are read by several tasks, in ranges of that size. Leave it at
+    0 if payloads may be WARC files themselves: a range that starts inside one fails the read.
 
     Only ``where`` reaches the scan, and later filters run in Spark. Spark 4.1 keeps one set of pushed
     conditions per loaded Python source, so a frame filtered in two ways would otherwise lose rows.
     """
     register_warc(spark)
-    reader = spark.read.format("warc").schema(", ".join(f"{column} {COLUMNS[column]}" for column in columns))
+    # Spark prunes no columns of a Python source, so the scan is given just those that are named.
+    mentioned = set(re.findall(r"\w+", str(where).lower()))
+    scanned = dict.fromkeys([*columns, *[column for column in COLUMNS if column in mentioned]])
+    reader = spark.read.format("warc").schema(", ".join(f"{column} {COLUMNS[column]}" for column in scanned))
     reader.options(partitionBytes=partition_bytes, minPartitions=spark.sparkContext.defaultParallelism)
-    records = reader.load(full_uri(spark, path))
+    records = reader.load(full_uri(spark, path), splitBytes=split_bytes)
     return (records if where is None else records.where(where)).select(F.inline(F.array(F.struct(*columns))))
 
 

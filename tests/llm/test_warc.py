@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import datasource
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.page_archive import archive_pages, list_archived_pages
-from shelfcast.llm.warc_format import MalformedWarcError, format_record, gzip_member, read_records
+from shelfcast.llm.warc_format import DAMAGE, MalformedWarcError, format_record, gzip_member, open_range, read_records
 from shelfcast.llm.warc_source import WarcReader, read_warc, write_warc
 from tests.compare import records, values
 from tests.llm.samples import ordered, prose, table, with_clashes
@@ -38,6 +39,12 @@ def parse(data: bytes, wanted=lambda record: True) -> list[dict]:
     return list(read_records(io.BytesIO(data), wanted, with_payload=True))
 
 
+def parse_ranges(data: bytes, step: int, wanted=lambda record: True) -> list[list[dict]]:
+    file, size = io.BytesIO(data), len(data)
+    streams = (open_range(file, size, start, min(start + step, size)) for start in range(0, size, step))
+    return [list(read_records(stream, wanted, with_payload=True)) for stream in streams]
+
+
 @pytest.mark.parametrize("packing", PACKINGS)
 def test_foreign_files_are_read_and_cut_ones_refused(packing):
     data = PACKINGS[packing](FOREIGN_RECORDS)
@@ -51,6 +58,42 @@ def test_foreign_files_are_read_and_cut_ones_refused(packing):
             parse(data[:-12], lambda record, wanted=wanted: wanted)
 
 
+@pytest.mark.parametrize("packing", PACKINGS)
+def test_ranges_of_any_size_get_every_record_once(packing):
+    payloads = [b"", b"\r\n\r\n", b"\x1f\x8b\x08" * 9, gzip.compress(prose(1, 200).encode()), b"WARC/1.1\r\n"]
+    parts = [*FOREIGN_RECORDS, *[format_record({"payload": payload}) for payload in payloads], *FOREIGN_RECORDS]
+    data = PACKINGS[packing](parts)
+    for step in (1, 2, 7, 64, 500, len(data) - 1, len(data)):
+        assert sum(parse_ranges(data, step), []) == parse(data)
+    assert max(map(len, parse_ranges(data, 7))) == (len(parts) if packing == "gzipped whole" else 1)
+
+
+@pytest.mark.parametrize("pack", [bytes, lambda part: gzip.compress(part, 0), lambda part: gzip_member(part, 0)])
+def test_a_range_that_starts_inside_an_archived_archive_fails(pack):
+    inner = b"".join(map(pack, FOREIGN_RECORDS))
+    data = pack(format_record({"record_type": "resource", "payload": inner}))
+    assert [record["payload"] for record in parse_ranges(data, len(data))[0]] == [inner]
+    for wanted in (True, False):
+        with pytest.raises(DAMAGE):
+            parse_ranges(data, 100, lambda record, wanted=wanted: wanted)
+
+
+def test_a_file_that_lost_whole_records_is_refused():
+    size = len(b"".join(FOREIGN_RECORDS))
+    with pytest.raises(MalformedWarcError, match="shorter"):
+        list(read_records(open_range(io.BytesIO(FOREIGN_RECORDS[0]), size, 0, size), lambda record: True, True))
+
+
+def test_a_large_file_is_read_by_several_tasks_and_filtered_on_other_columns(spark, tmp_path):
+    rows = [{"record_id": f"{at:03d}", "http_status": (200, 404)[at % 2], "payload": b"x" * at} for at in range(300)]
+    (tmp_path / "crawl.warc.gz").write_bytes(PACKINGS["gzipped by record"](map(format_record, rows)))
+    wanted = (F.col("http_status") == 200) & (F.length("payload") >= 10)
+    read = read_warc(spark, tmp_path, wanted, ["record_id"], partition_bytes=8000, split_bytes=4000)
+    found = values(read.withColumn("task", F.spark_partition_id()))
+    assert [record_id for record_id, _ in found] == [row["record_id"] for row in rows[10::2]]
+    assert len({task for _, task in found}) > 3
+
+
 def test_an_unwanted_payload_is_never_inflated():
     members = [
         gzip_member(format_record({"record_type": kind, "payload": prose(0, 50_000).encode()}), 6)
