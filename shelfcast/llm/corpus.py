@@ -1,6 +1,7 @@
 """The folder of text tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Corpus:
@@ -10,8 +11,17 @@ class Corpus:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self._path(name))
+
+    def version(self, *names: str) -> str:
+        """A value that changes when a file of the named tables comes, goes or is rewritten. None is opened."""
+        paths = [self._path(name) for name in names]
+        listed = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return str(listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
     @property
     def documents(self) -> DataFrame:
