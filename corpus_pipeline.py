@@ -6,6 +6,7 @@ are read whole, and an empty table gives an empty one.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,17 +75,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each result is stored as Parquet under the stage's name and read back for the next, and the
     stage's intermediate tables are then removed. A run with the same ``output_dir`` resumes after
-    the last stage that finished; the records are in its ``tokens/``.
+    the last stage that finished; the records are in its ``tokens/``. Each table names what it was
+    built from, so changed inputs, or a stage that is built again, rebuild all that follows.
     """
-    outputs = Outputs(spark, output_dir)
-    docs = Corpus(spark, sf_dir).documents
+    corpus, outputs = Corpus(spark, sf_dir), Outputs(spark, output_dir)
+    docs, origin = corpus.documents, corpus.version("documents", "labels", "benchmark")
     for name, stage in STAGES:
         table = outputs.table(name)
-        if not table.exists():
+        if not table.exists() or f".from-{origin}-as-" not in table.writes()[-1]:
             destination = [outputs.folder] if stage is encode else []
             with scratch_scope(spark):
-                table.overwrite(stage(spark, docs, sf_dir, *destination))
-        docs = table.read()
+                table.overwrite(stage(spark, docs, sf_dir, *destination), f"from-{origin}-as-{uuid.uuid4().hex}")
+        docs, origin = table.read(), table.writes()[-1].rpartition("-as-")[2]
     return docs
 
 
