@@ -54,6 +54,27 @@ def test_each_stage_removes_its_fault_and_a_stopped_run_resumes(spark, sample_di
     assert list(out.glob("tokens/*.records"))
 
 
+def test_changed_inputs_and_a_rebuilt_stage_rebuild_what_follows(spark, tmp_path, monkeypatch):
+    def land(name: str, *ids: int) -> None:
+        pq.write_table(pa.table({"doc_id": list(ids)}), tmp_path / f"{name}.parquet")
+
+    def run(*names: str) -> tuple[list[int], int]:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda _, docs, __: docs) for name in names])
+        result = corpus_pipeline.run(spark, tmp_path, tmp_path / "out")
+        return values(result, "doc_id"), len(Outputs(spark, tmp_path / "out").table("last").writes())
+
+    for name in ("documents", "labels", "benchmark"):
+        land(name, 1)
+    assert run("first", "last") == run("first", "last") == ([1], 1)
+    land("documents", 1, 2)
+    with stop_while_writing("last"), pytest.raises(Stopped):
+        run("first", "last")
+    assert run("first", "last") == ([1, 2], 2)
+    land("benchmark", 3, 4)
+    assert run("first", "last") == ([1, 2], 3)
+    assert run("first", "added", "last") == ([1, 2], 4)
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, name):
     docs = documents(spark, odd_documents())
