@@ -63,10 +63,15 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
     return replace(base, **{name: value for name, value in given.items() if value is not None})
 
 
+def _source_format(spark: SparkSession, options: argparse.Namespace) -> schemas.SourceFormat:
+    """The input folder's own format, with whatever the command line changes."""
+    headers = options.header_map and json.loads(Path(options.header_map).read_text(encoding="utf-8"))
+    given = {"headers": headers, "id_type": options.id_type, "sheet_separator": options.sheet_separator}
+    return replace(Inputs(spark, options.input).source, **{name: value for name, value in given.items() if value})
+
+
 def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
-    headers = json.loads(Path(options.header_map).read_text(encoding="utf-8")) if options.header_map else {}
-    source = schemas.SourceFormat(headers, options.id_type, options.sheet_separator)
-    inputs = Inputs(spark, options.input, options.sales_file, source)
+    inputs = Inputs(spark, options.input, options.sales_file, _source_format(spark, options))
     run = stages.StagedRun(inputs, Outputs(spark, options.output), _settings(spark, options), options.force)
     if options.command == "run":
         run.run_all()
@@ -127,8 +132,8 @@ def _parser() -> argparse.ArgumentParser:
         stage = add_command(name, _summary(getattr(stages.StagedRun, method)), _run_stages)
         stage.add_argument("--sales-file", help="pipe-delimited sales text to read instead of the input folder's sales")
         stage.add_argument("--header-map", help='JSON file such as {"daily_sales": {"Shop": "store_id", ...}, ...}')
-        stage.add_argument("--id-type", choices=("bigint", "string"), default="bigint", help="type of the ids")
-        stage.add_argument("--sheet-separator", default=",", help="what separates the fields of the sheet files")
+        stage.add_argument("--id-type", choices=schemas.ID_TYPES, help="type of the ids (bigint)")
+        stage.add_argument("--sheet-separator", help="what separates the fields of the sheet files (a comma)")
         stage.add_argument("--force", action="store_true", help="rebuild finished stages")
         stage.add_argument("--week-label", choices=WEEK_LABELS, help="the date that names a week")
         _add_settings(stage)

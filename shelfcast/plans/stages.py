@@ -6,6 +6,7 @@ is resumed by starting it again. Every build also adds a row with its settings a
 stage's report table, where those of earlier builds stay.
 """
 
+import logging
 import zlib
 from collections.abc import Callable
 from functools import cache
@@ -25,7 +26,7 @@ from shelfcast.operators.quantiles import describe, histogram, quantile, summari
 from shelfcast.operators.series import pair_histories
 from shelfcast.operators.weekly import block_rows, label_weeks, last_weeks, sort_series, week_blocks
 from shelfcast.reporting import log, report
-from shelfcast.schemas import SKU_CATALOG, STORE_CATALOG, USUAL_FORMAT, SourceFormat
+from shelfcast.schemas import SKU_CATALOG, STORE_CATALOG, SourceFormat
 from shelfcast.scratch import checkpoint
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
@@ -113,7 +114,9 @@ class StagedRun:
             figures = side_by_side(*[rows.select(F.struct("*").alias(title)) for title, rows in summaries.items()])
             origin = {f"{stage}_build": number, **({f"{upstream}_build": source} if upstream else {}), **used}
             self.reports[stage].append(figures.withColumns({name: F.lit(origin[name]) for name in origin}), label)
-            report(**{title: self._latest_report(stage).select(f"{title}.*") for title in summaries})
+            if log.isEnabledFor(logging.INFO):
+                stored = self._latest_report(stage)
+                report(**{title: stored.select(f"{title}.*") for title in summaries})
         return "skipped" if skipped else "built"
 
     def _latest_report(self, stage: str) -> DataFrame:
@@ -235,11 +238,11 @@ def baseline_backtest(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    source: SourceFormat = USUAL_FORMAT,
+    source: SourceFormat | None = None,
 ) -> DataFrame:
     """Stages 1 to 3: store each pair's orders, sales, waste and profit over the last 12 weeks.
 
-    For another chain's files, give their headers and id type as ``source``.
+    For another chain's files, give their headers and id type as ``source``, unless the folder states them.
     """
     return _run_all(Inputs(spark, data_dir, source=source), output_dir, settings).read("backtest")
 

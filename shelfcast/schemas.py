@@ -6,6 +6,8 @@ PAIR = ("store_id", "sku_id")
 PAIR_DAY = (*PAIR, "sale_date")
 PAIR_WEEK = (*PAIR, "week")
 
+ID_TYPES = ("bigint", "string")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,6 +36,8 @@ class SourceFormat:
     sheet_separator: str = ","
 
     def __post_init__(self) -> None:
+        if self.id_type not in ID_TYPES:
+            raise ValueError(f"The id type must be one of {ID_TYPES}, not {self.id_type!r}.")
         columns = {layout.name: layout.types for layout in LAYOUTS}
         for table, mapping in self.headers.items():
             if unknown := [column for column in mapping.values() if column not in columns.get(table, ())]:

@@ -1,4 +1,6 @@
-"""Folder listings through the session's Hadoop file systems."""
+"""Folder listings and small files, through the session's Hadoop file systems."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -21,3 +23,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, such as one of settings."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode("utf-8-sig")

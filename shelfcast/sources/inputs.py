@@ -1,5 +1,6 @@
 """The folder of input tables."""
 
+import json
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +15,35 @@ from shelfcast.sources.exports import number_lines, scan_export_files
 
 RAW_SUFFIXES = {"daily_sales": ".txt", "sales_text": "", **{sheet.name: ".csv" for sheet in schemas.SHEETS}}
 
+# The file in which an input folder may state its ``SourceFormat``.
+FORMAT_FILE = "source_format.json"
+
 
 class Inputs:
     """Typed, lazy access to the input tables in one folder.
 
     A table is ``<name>.parquet``. Where that is absent its raw form is read: ``daily_sales.txt``,
     ``<sheet>.csv``, or the export files in ``sales_text/``. Each may be a file or a folder of files.
-    ``sales_file`` names sales text that lies elsewhere, and ``source`` tells of other headers or id types.
+    ``sales_file`` names sales text that lies elsewhere. ``source`` tells of other headers or id types;
+    by default the folder's ``FORMAT_FILE`` does, if it has one.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, sales_file: str | None = None, source: SourceFormat = USUAL_FORMAT
+        self, spark: SparkSession, folder: str, sales_file: str | None = None, source: SourceFormat | None = None
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.sales_file = sales_file
-        self.source = source
+        self.source = source or self._stated_format()
+
+    def _stated_format(self) -> SourceFormat:
+        path = f"{self.folder}/{FORMAT_FILE}"
+        if not files.exists(self.spark, path):
+            return USUAL_FORMAT
+        try:
+            return SourceFormat(**json.loads(files.read_text(self.spark, path)))
+        except (AttributeError, TypeError, ValueError) as error:
+            raise ValueError(f"{path} does not state a source format: {error}") from error
 
     def _path(self, layout: Layout, suffix: str = ".parquet") -> str:
         return f"{self.folder}/{layout.name}{suffix}"

@@ -11,7 +11,7 @@ import pytest
 from shelfcast.cli import STREAM_JOBS, batch_jobs, main
 from shelfcast.plans.stages import StagedRun, prepare_weekly_with_stock
 from shelfcast.plans.stages_sql import BASELINE_BACKTEST
-from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.inputs import FORMAT_FILE, Inputs
 from shelfcast.sources.tables import MissingTableError, Outputs
 from tests.compare import assert_same_table, by_week, run_sql, values
 from tests.failures import Stopped, file_times, stop_while_writing
@@ -174,6 +174,33 @@ def test_another_chains_headers_text_ids_and_further_columns(spark, tmp_path):
     assert values(ledger, "store_id", "sku_id", "profit") == [("T-1", "007", 8), ("T-1", "7", 0)]
 
 
+def test_jobs_read_a_folder_that_states_its_own_format(spark, tmp_path):
+    sales = [f"{units}|{day}|{item}|T-1" for *_, day, units in weekly_rows([2, 4, 6, 8]) for item in ("007", "7")]
+    headers = {"daily_sales": {"Shop": "store_id", "Item": "sku_id", "Day": "sale_date", "Qty": "units"}}
+    files = {
+        "daily_sales.txt": "\n".join(["Qty|Day|Item|Shop", *sales]),
+        "sku_catalog.csv": "Sku;Precio;Costo;TiempoVida;TamañoSurtido\n007;10;6;7;5\n",
+        "store_catalog.csv": "LOC;REGION;PLAZA\nT-1;North;Harbour\n",
+        "opening_inventory.csv": "Loc;Sku;Inventario\nT-1;007;2\n",
+        FORMAT_FILE: json.dumps({"headers": headers, "id_type": "string", "sheet_separator": ";"}),
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    outputs = Outputs(spark, tmp_path / "out")
+    folders = ["--input", str(tmp_path), "--output", outputs.folder]
+    assert main(["job", "monday_order_plan", *folders]) == 0
+    orders = outputs.table("monday_orders").read()
+    assert values(orders, "store_id", "sku_id", "forecast", "order_units") == [("T-1", "007", 6, 5), ("T-1", "7", 6, 6)]
+    assert [main(["prepare", *folders, *options]) for options in (["--id-type", "bigint"], [])] == [1, 0]
+
+
+@pytest.mark.parametrize("stated", ["", "[]", '{"ids": "string"}', '{"id_type": "date"}', '{"headers": ["Shop"]}'])
+def test_an_unusable_format_file_is_named(folders, tmp_path, caplog, stated):
+    (tmp_path / "in" / FORMAT_FILE).write_text(stated)
+    assert main(["job", "weekly_sales", *folders]) == 1
+    assert f"{FORMAT_FILE} does not state a source format" in caplog.text
+
+
 def test_the_stages_run_without_a_store_sheet(spark, folders, tmp_path):
     (tmp_path / "in" / "store_catalog.csv").unlink()
     assert main(["run", *folders]) == 0
