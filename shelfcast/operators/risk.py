@@ -56,7 +56,8 @@ def _scenario_totals(pairs: DataFrame, draws: np.ndarray, settings: Settings) ->
             yield pa.record_batch(columns, ["sku_id", "scenario", "cents", "waste"])
 
     spread = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, *PAIR)
-    parts = spread.mapInArrow(add_up, "sku_id bigint, scenario bigint, cents double, waste double")
+    id_type = pairs.schema["sku_id"].dataType.simpleString()
+    parts = spread.mapInArrow(add_up, f"sku_id {id_type}, scenario bigint, cents double, waste double")
     return parts.groupBy("sku_id", "scenario").agg(F.sum("cents").alias("cents"), F.sum("waste").alias("waste"))
 
 

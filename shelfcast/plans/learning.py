@@ -3,7 +3,7 @@
 import uuid
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import present
@@ -154,6 +154,11 @@ def offer_demand_forecast(
     return outputs.store("offer_forecast", forecast.rows.select(*PAIR_WEEK, "usual_units", "offer_units"))
 
 
+def _fold(id_col: str) -> Column:
+    """The remainder of an id, or of its hash if it is no integer."""
+    return F.pmod(F.coalesce(F.col(id_col).try_cast("bigint"), F.xxhash64(id_col)), F.lit(HOLDOUT_FOLDS))
+
+
 def cold_start_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A weekly rate for the stocked pairs that never sold ('new'), and for a held-out fifth of the active ones.
 
@@ -161,7 +166,7 @@ def cold_start_demand(spark: SparkSession, data_dir: str, settings: Settings = D
     table, so every store and product keeps most of its pairs for training.
     """
     chain = Chain(spark, data_dir, settings)
-    held_out = F.pmod("store_id", F.lit(HOLDOUT_FOLDS)) == F.pmod("sku_id", F.lit(HOLDOUT_FOLDS))
+    held_out = _fold("store_id") == _fold("sku_id")
     kind = F.when(held_out, "holdout").otherwise("training")
     active = cold_start.active_rates(chain.series).withColumn("pair_kind", kind)
     new = stock_without_sales(chain.inventory, chain.histories).dropna().withColumn("pair_kind", F.lit("new"))

@@ -27,7 +27,7 @@ from shelfcast.schemas import (
     WEEKLY_TALLY_SCHEMA,
 )
 from shelfcast.scratch import checkpoint
-from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.inputs import open_folders
 from shelfcast.sources.keyed import keyed_table
 from shelfcast.sources.tables import Outputs, periods_of, schema_of
 
@@ -44,7 +44,7 @@ def upsert_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The history is stored on the first run and kept by month; a merge reads only the months it touches.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs, outputs = open_folders(spark, data_dir, output_dir)
     history = keyed_table(outputs, "sales_history", HISTORY_SCHEMA, PAIR_DAY, F.trunc("sale_date", "month"))
     if not history.exists():
         outputs.store("keyless_sales", incomplete_rows(inputs.daily, *PAIR_DAY))
@@ -117,13 +117,13 @@ class WeeklyTotals:
 
 def refresh_weekly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored weekly totals for only the weeks that the feed touches, and return what changed."""
-    inputs = Inputs(spark, data_dir)
-    return WeeklyTotals(inputs.daily, Outputs(spark, output_dir)).apply_feed(inputs.feed)
+    inputs, outputs = open_folders(spark, data_dir, output_dir)
+    return WeeklyTotals(inputs.daily, outputs).apply_feed(inputs.feed)
 
 
 def backfill_weekly_from_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add older exports to the stored weekly totals without counting resent files or known days twice."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs, outputs = open_folders(spark, data_dir, output_dir)
     exported = ExportTables(outputs).load(inputs.export_lines).accepted.read()
     return WeeklyTotals(inputs.daily, outputs).backfill(exported)
 
@@ -164,7 +164,8 @@ class ChunkedRebuild:
 
 def chunked_weekly_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the weekly table a year at a time, stopping after each and resuming from the finished ones."""
-    rebuild = ChunkedRebuild(Inputs(spark, data_dir).daily, Outputs(spark, output_dir))
+    inputs, outputs = open_folders(spark, data_dir, output_dir)
+    rebuild = ChunkedRebuild(inputs.daily, outputs)
     while rebuild.pending():
         rebuild.load(max_chunks=1)
     return rebuild.finish()
@@ -184,7 +185,7 @@ def merge_stock_counts(spark: SparkSession, data_dir: str, output_dir: str | Non
     The table starts from the stock sheet. Counts are merged a month at a time, the newest first, so
     that the table is nearly current early on; an older count never replaces a newer one.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    inputs, outputs = open_folders(spark, data_dir, output_dir)
     stock = keyed_table(outputs, "stock_on_hand", STOCK_SCHEMA, PAIR)
     if not stock.exists():
         stock.overwrite(deliveries.opening_stock(inputs.inventory))

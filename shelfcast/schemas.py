@@ -1,5 +1,6 @@
 """Keys, column types and source headers of the input tables."""
 
+import re
 from dataclasses import dataclass, field, replace
 
 PAIR = ("store_id", "sku_id")
@@ -22,6 +23,12 @@ class Layout:
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    @property
+    def column_headers(self) -> list[str]:
+        """The header of each column in source files. One that is not mapped goes by its own name."""
+        mapped = {column: header for header, column in self.headers.items()}
+        return [mapped.get(column, column) for column in self.types]
+
 
 @dataclass(frozen=True)
 class SourceFormat:
@@ -47,6 +54,10 @@ class SourceFormat:
         types = {column: self.id_type if column in PAIR else kind for column, kind in layout.types.items()}
         return replace(layout, types=types, headers=self.headers.get(layout.name, layout.headers))
 
+    def with_ids(self, schema: str) -> str:
+        """A schema that is declared with integer store and product ids, with this format's instead."""
+        return re.sub(r"\b(store_id|sku_id) bigint\b", rf"\1 {self.id_type}", schema)
+
 
 # The headers are those of the chain's sales export and of its product, store and stock sheets.
 DAILY_SALES = Layout(

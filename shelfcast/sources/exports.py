@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.numeric import present, total
 from shelfcast.operators.frames import lookup, lookup_summary
-from shelfcast.schemas import DAILY_SALES
+from shelfcast.schemas import DAILY_SALES, Layout
 from shelfcast.scratch import checkpoint
 
 _INTEGER = r"\A-?[0-9]+\z"
@@ -43,10 +43,17 @@ def _fields(line: Column) -> Column:
     return F.split(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), r"\|")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def _typed(text: Column, kind: str) -> Column:
+    """A field's value, or null if it is empty or not strictly of its kind."""
+    if kind == "string":
+        return F.nullif(text, F.lit(""))
+    return F.when(text.rlike(_DATE if kind == "date" else _INTEGER), text.try_cast(kind))
+
+
+def file_headers(lines: DataFrame, layout: Layout = DAILY_SALES) -> DataFrame:
     """One row per file: its first line's number and field count, and where the required fields are."""
     names = _fields(F.regexp_replace("header", "\\A\ufeff", ""))
-    required = F.lit(list(DAILY_SALES.headers))
+    required = F.lit(layout.column_headers)
     first = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header")
     )
@@ -59,7 +66,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, headers: DataFrame, layout: Layout = DAILY_SALES) -> DataFrame:
     """One row per non-empty data line: its typed values, or its raw ``line`` and a ``reject_reason``.
 
     The reason is the first that applies of 'bad_header', 'field_count' and 'bad_value'. An empty
@@ -69,9 +76,9 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     filled = lines.where(~F.col("line").isin("", "\r"))
     data = lookup(filled, headers, "file_name").where(F.col("line_no") > F.col("header_no"))
     values, unreadable = {}, F.lit(False)
-    for index, column in enumerate(DAILY_SALES.headers.values()):
-        text, kind = F.get("fields", F.get("positions", index)), DAILY_SALES.types[column]
-        values[column] = F.when(text.rlike(_DATE if kind == "date" else _INTEGER), text.try_cast(kind))
+    for index, (column, kind) in enumerate(layout.types.items()):
+        text = F.get("fields", F.get("positions", index))
+        values[column] = _typed(text, kind)
         unreadable |= (text != "") & F.isnull(column)
     reason = (
         F.when(~F.col("header_ok"), "bad_header")

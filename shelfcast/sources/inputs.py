@@ -12,6 +12,7 @@ from shelfcast.schemas import USUAL_FORMAT, Layout, SourceFormat
 from shelfcast.sources import files
 from shelfcast.sources.delimited import read_sales, read_sheet, require_columns
 from shelfcast.sources.exports import number_lines, scan_export_files
+from shelfcast.sources.tables import Outputs
 
 RAW_SUFFIXES = {"daily_sales": ".txt", "sales_text": "", **{sheet.name: ".csv" for sheet in schemas.SHEETS}}
 
@@ -120,3 +121,9 @@ class Inputs:
     @property
     def sheets(self) -> dict[str, DataFrame]:
         return {"sku_catalog": self.skus, "store_catalog": self.stores, "opening_inventory": self.inventory}
+
+
+def open_folders(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Inputs, Outputs]:
+    """A job's inputs, and its output folder with ids of the same type."""
+    inputs = Inputs(spark, data_dir)
+    return inputs, Outputs(spark, output_dir, inputs.source)

@@ -64,6 +64,7 @@ def keyed_table(
     outputs: Outputs, name: str, schema: str, key: tuple[str, ...], period: Column | None = None
 ) -> KeyedTable:
     """A keyed table in an output folder. Without a ``period`` all its rows lie in one."""
+    schema = outputs.source.with_ids(schema)
     if period is None:
         return KeyedTable(outputs.spark, outputs.path(name), schema, F.lit("all"), gather=False, key=key)
     return KeyedTable(outputs.spark, outputs.path(name), schema, period, key=key)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.frames import latest_per_key, no_rows, stack, without
+from shelfcast.schemas import USUAL_FORMAT, SourceFormat
 from shelfcast.scratch import scratch_path
 from shelfcast.sources import files
 from shelfcast.sources.delimited import SHEET_FORMAT, SHEET_READ_FORMAT
@@ -219,17 +220,21 @@ class Spreadsheet(Table):
 
 
 class Outputs:
-    """The folder in which a job keeps its tables; by default a new one in the shared scratch folder."""
+    """The folder in which a job keeps its tables; by default a new one in the shared scratch folder.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    Store and product ids in the tables' schemas take the type that they have in ``source``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, source: SourceFormat = USUAL_FORMAT):
         self.spark = spark
+        self.source = source
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark, "output")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, schema: str | None = None, period: Column | None = None) -> Table:
-        return Table(self.spark, self.path(name), schema, period)
+        return Table(self.spark, self.path(name), schema and self.source.with_ids(schema), period)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table and return them as stored."""

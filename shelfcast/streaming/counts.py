@@ -26,13 +26,13 @@ class CountOrders(StreamJob):
 
     def __init__(self, chain: Chain, outputs: Outputs):
         super().__init__(chain, outputs)
-        self.orders = outputs.table(
+        self.orders = self.outputs.table(
             "count_orders",
             f"{_COUNT_KEYS}, week date, on_hand int, forecast double, pack_size int, order_units bigint",
             period=F.col("week"),
         )
-        self.quarantine = outputs.table("incomplete_counts", quarantine_schema(STOCK_COUNTS))
-        self.forecasts = outputs.table("forecasts", f"{PAIR_SCHEMA}, forecast double")
+        self.quarantine = self.outputs.table("incomplete_counts", quarantine_schema(STOCK_COUNTS))
+        self.forecasts = self.outputs.table("forecasts", f"{PAIR_SCHEMA}, forecast double")
         if not self.forecasts.exists():
             self.forecasts.overwrite(next_forecast(chain.recent_series, chain.settings))
 
@@ -56,10 +56,10 @@ class CountSellThrough(StreamJob):
 
     def __init__(self, chain: Chain, outputs: Outputs):
         super().__init__(chain, outputs)
-        self.figures = figures_table(outputs)
-        self.counts = outputs.table("shelf_counts", STOCK_COUNTS.schema, period=week_monday(utc_date("counted_at")))
+        self.figures = figures_table(self.outputs)
+        self.counts = self.outputs.table("shelf_counts", STOCK_COUNTS.schema, week_monday(utc_date("counted_at")))
         self.matches = keyed_table(
-            outputs,
+            self.outputs,
             "sell_through",
             f"{_COUNT_KEYS}, units_on_hand int, counted_on date, "
             "reported_days int, sold_units bigint, sold_out_on date",

@@ -38,10 +38,10 @@ class FeedUpsert(StreamJob):
     def __init__(self, chain: Chain, outputs: Outputs):
         super().__init__(chain, outputs)
         week = week_monday("sale_date")
-        self.seen = outputs.table("seen_messages", "message_id bigint, sale_date date", period=week)
+        self.seen = self.outputs.table("seen_messages", "message_id bigint, sale_date date", period=week)
         columns = f"{DAILY_SALES.schema}, message_id bigint, received_at timestamp, versions bigint"
-        self.figures = keyed_table(outputs, "day_figures", columns, PAIR_DAY, week)
-        self.quarantine = outputs.table("keyless_messages", quarantine_schema(SALES_FEED))
+        self.figures = keyed_table(self.outputs, "day_figures", columns, PAIR_DAY, week)
+        self.quarantine = self.outputs.table("keyless_messages", quarantine_schema(SALES_FEED))
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
@@ -71,8 +71,8 @@ class FeedHealth(StreamJob):
         super().__init__(chain, outputs)
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         columns = f"hour_start timestamp, {counts}, max_delay_days int"
-        self.hours = keyed_table(outputs, "feed_hours", columns, ("hour_start",))
-        self.seen = outputs.table(
+        self.hours = keyed_table(self.outputs, "feed_hours", columns, ("hour_start",))
+        self.seen = self.outputs.table(
             "seen_messages", "message_id bigint, received_at timestamp", period=week_monday(utc_date("received_at"))
         )
 
@@ -107,10 +107,10 @@ class CapAlerts(StreamJob):
 
     def __init__(self, chain: Chain, outputs: Outputs):
         super().__init__(chain, outputs)
-        self.figures = figures_table(outputs)
+        self.figures = figures_table(self.outputs)
         columns = f"{WEEKLY_SCHEMA}, cap bigint, is_open boolean"
-        self.alerts = keyed_table(outputs, "cap_alerts", columns, PAIR_WEEK, F.col("week"))
-        self.caps = outputs.table("outlier_caps", "sku_id bigint, cap bigint")
+        self.alerts = keyed_table(self.outputs, "cap_alerts", columns, PAIR_WEEK, F.col("week"))
+        self.caps = self.outputs.table("outlier_caps", "sku_id bigint, cap bigint")
         if not self.caps.exists():
             self.caps.overwrite(quantile_caps(chain.weekly, chain.settings.cap_quantile))
 

@@ -46,12 +46,12 @@ class LiveLedger(StreamJob):
 
     def __init__(self, chain: Chain, outputs: Outputs):
         super().__init__(chain, outputs)
-        self.figures = figures_table(outputs)
-        self.late = outputs.table("late_messages", SALES_FEED.schema)
+        self.figures = figures_table(self.outputs)
+        self.late = self.outputs.table("late_messages", SALES_FEED.schema)
         self.ledger = keyed_table(
-            outputs, "live_ledger", f"{PAIR_SCHEMA}, week date, {_MEASURES}, {_CARRIED}", PAIR_WEEK, F.col("week")
+            self.outputs, "live_ledger", f"{PAIR_SCHEMA}, week date, {_MEASURES}, {_CARRIED}", PAIR_WEEK, F.col("week")
         )
-        self.pairs = outputs.table(
+        self.pairs = self.outputs.table(
             "live_pairs",
             f"{PAIR_SCHEMA}, last_week date, pack_size int, life_weeks int, price double, cost double, {_CARRIED}",
         )
