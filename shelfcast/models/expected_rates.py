@@ -4,9 +4,13 @@ The factors that match every store's and every product's units are those of a Po
 Each store's follows from the products', which leaves a convex function of one number per product.
 Newton steps find its minimum. Their length comes from the function's generalised self-concordance
 (Bach, 2010), which guarantees that every step is an improvement, so they cannot diverge.
+
+A step's equations are solved by conjugate gradients, with one pass over the stores per iteration,
+so the curvature between all products is used and never stored. Its blocks along the diagonal serve
+as the preconditioner; their size changes the number of passes and not the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +21,31 @@ from shelfcast.functions.arrays import array_sum, once
 from shelfcast.operators.frames import lookup
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import checkpoint
+from shelfcast.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-# The curvature between products is kept within blocks of this many, which bounds its size.
+# The preconditioner holds the curvature within blocks of this many products, which bounds its size.
 BLOCK_PRODUCTS = 256
 
 # Curvature that is added in proportion to the gradient. It tames the first steps and fades near the minimum.
 _DAMPING = 0.1
 
 
+def _shares(stores: pa.RecordBatch, log_factors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per pair: its store, its product, the store's units, and the share of them that the factors give it."""
+    store = stores["products"].value_parent_indices().to_numpy()
+    product, weeks = (stores[name].flatten().to_numpy() for name in ("products", "weeks"))
+    weights = weeks * np.exp(log_factors[product])
+    return store, product, stores["units"].to_numpy()[store], weights / np.bincount(store, weights)[store]
+
+
 def _derivatives(stores: DataFrame, log_factors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Per product, its fitted units, and its row of the curvature within its block."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            store = batch["products"].value_parent_indices().to_numpy()
-            product, weeks = (batch[name].flatten().to_numpy() for name in ("products", "weeks"))
-            units, weights = batch["units"].to_numpy()[store], weeks * np.exp(log_factors[product])
-            shares = weights / np.bincount(store, weights)[store]
+            store, product, units, shares = _shares(batch, log_factors)
             for block in np.unique(product // width):
                 inside = product // width == block
                 spread = np.zeros((len(batch), width))
@@ -50,17 +62,58 @@ def _derivatives(stores: DataFrame, log_factors: np.ndarray, width: int) -> tupl
     return sums[:, 0], sums[:, 1:]
 
 
+def _curvature_times(stores: DataFrame, log_factors: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    """How fast each product's fitted units change as the logarithms of the factors move along ``direction``."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            store, product, units, shares = _shares(batch, log_factors)
+            lead = direction[product] - np.bincount(store, shares * direction[product])[store]
+            changes = np.bincount(product, units * shares * lead)
+            yield pa.record_batch({"product": np.flatnonzero(changes), "change": changes[changes != 0]})
+
+    parts = stores.mapInArrow(of_batches, "product bigint, change double").groupBy("product").sum("change")
+    return np.bincount(*[part.to_numpy() for part in parts.toArrow().columns], len(direction))
+
+
+def _conjugate_gradients(times: Callable, precondition: Callable, target: np.ndarray, slack: np.ndarray) -> np.ndarray:
+    """A vector that ``times`` takes to within ``slack`` of ``target``, for a positive definite linear ``times``."""
+    solution, residual, direction, fit = np.zeros(len(target)), target, 0.0, 1.0
+    while (np.abs(residual) > slack).any():
+        guess, previous_fit = precondition(residual), fit
+        fit = residual @ guess
+        direction = guess + fit / previous_fit * direction
+        change = times(direction)
+        length = fit / (direction @ change)
+        solution, residual = solution + length * direction, residual - length * change
+    return solution
+
+
+def _newton_step(
+    stores: DataFrame, log_factors: np.ndarray, units: np.ndarray, shortfall: np.ndarray, curvature: np.ndarray
+) -> np.ndarray:
+    damping, width = _DAMPING * np.abs(shortfall) + 1e-13 * units, curvature.shape[1]
+    blocks = [slice(start, start + width) for start in range(0, len(units), width)]
+
+    def times(direction: np.ndarray) -> np.ndarray:
+        return _curvature_times(stores, log_factors, direction) + damping * direction
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        damped = (curvature[block, : len(units[block])] + np.diag(damping[block]) for block in blocks)
+        return np.concatenate(list(map(np.linalg.solve, damped, (residual[block] for block in blocks))))
+
+    # Far from the minimum a rough solution will do.
+    error = np.abs(shortfall / units).max()
+    return _conjugate_gradients(times, precondition, shortfall, min(error, 1) * min(0.1, error**0.5) * units)
+
+
 def _log_factors(stores: DataFrame, units: np.ndarray, weeks: np.ndarray, tolerance: float) -> np.ndarray:
-    log_factors, width = np.log(units / weeks), min(len(units), BLOCK_PRODUCTS)
+    log_factors = np.log(units / weeks)
     while len(units):
-        fitted, curvature = _derivatives(stores, log_factors, width)
-        shortfall = units - fitted
-        if (np.abs(shortfall) <= tolerance * units).all():
+        fitted, curvature = _derivatives(stores, log_factors, min(len(units), BLOCK_PRODUCTS))
+        if (np.abs(units - fitted) <= tolerance * units).all():
             break
-        step, damping = np.empty(len(units)), _DAMPING * np.abs(shortfall) + 1e-13 * units
-        for block in (slice(start, start + width) for start in range(0, len(units), width)):
-            damped = curvature[block, : len(units[block])] + np.diag(damping[block])
-            step[block] = np.linalg.solve(damped, shortfall[block])
+        step = _newton_step(stores, log_factors, units, units - fitted, curvature)
         reach = max(np.ptp(step), 1e-12)
         log_factors = log_factors + step * np.log1p(reach) / reach
     return log_factors
@@ -70,8 +123,8 @@ def expected_rates(series: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Each selling pair's observed weekly rate, its expected rate, and their ratio as ``performance``.
 
     The expected rate is a store factor times a product factor, chosen so that every store's units
-    are matched, and every product's up to a relative ``tolerance``. Each step is one pass over the
-    stores; only figures per product leave the cluster.
+    are matched, and every product's up to a relative ``tolerance``. Only figures per product
+    leave the cluster.
     """
     totals = series.select(
         *PAIR, F.size("units").cast("bigint").alias("series_weeks"), once(array_sum("units")).alias("units")
