@@ -1,10 +1,10 @@
 """Orders and target stock for the weeks after the history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import FORECAST_WINDOW, HORIZON
-from shelfcast.functions.arrays import array_sum, last_values, mean_before, once, sum_before
+from shelfcast.functions.arrays import mean_before, once, sum_before
 from shelfcast.functions.calendar import WEEKS_PER_YEAR, add_weeks
 from shelfcast.functions.numeric import non_negative, present, total
 from shelfcast.functions.stock import net_requirement, round_to_pack
@@ -29,8 +29,8 @@ def next_forecast(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return series.withColumn("forecast", once(weekly_rate(settings.window) + settings.safety_units))
 
 
-def monday_orders(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Next Monday's order, for series with their parameters."""
+def monday_orders(pairs: DataFrame, settings: Settings = DEFAULTS, *carried: str) -> DataFrame:
+    """Next Monday's order, for series with their parameters, and any further columns named in ``carried``."""
     needed = net_requirement(F.col("forecast"), F.col("opening_units"))
     return next_forecast(pairs, settings).select(
         *PAIR,
@@ -40,6 +40,7 @@ def monday_orders(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "pack_size",
         needed.alias("net_units"),
         round_to_pack(needed, F.col("pack_size")).alias("order_units"),
+        *carried,
     )
 
 
@@ -80,7 +81,34 @@ def opening_stock_at_risk(
     )
 
 
-def _target(season_units: Column) -> Column:
+def stock_cover(weekly: DataFrame, stock: DataFrame, window: int = FORECAST_WINDOW) -> DataFrame:
+    """Add the pair's ``opening_units``, its rate over the ``window`` up to each week, and how long they last at it.
+
+    Both tables have no null keys, and ``stock`` a row per pair. Tables that are bucketed alike are not shuffled.
+    """
+    recent = Window.partitionBy(*PAIR).orderBy(F.unix_date("week")).rangeBetween(7 - 7 * window, 0)
+    stocked = weekly.join(stock, list(PAIR), "left")
+    rated = stocked.withColumn("weekly_rate", F.sum("weekly_units").over(recent) / window)
+    return rated.withColumn("cover_weeks", F.try_divide(non_negative("opening_units"), non_negative("weekly_rate")))
+
+
+def recent_units() -> Column:
+    """A series' units in its last ``LEVEL_WEEKS``."""
+    return sum_before(F.col("units"), F.size("units"), LEVEL_WEEKS).cast("bigint")
+
+
+def season_sums(horizon: int) -> list[Column]:
+    """Sums over series of what sold a year before the recent weeks, ``base_units``, and the next ones, ``seasons``."""
+    units, a_year_ago = F.col("units"), F.size("units") - WEEKS_PER_YEAR
+    planned_weeks = [total(F.get(units, a_year_ago + step)) for step in range(horizon)]
+    return [
+        total(sum_before(units, a_year_ago, LEVEL_WEEKS).cast("bigint")).alias("base_units"),
+        F.array(*planned_weeks).cast("array<bigint>").alias("seasons"),
+    ]
+
+
+def seasonal_target(season_units: Column) -> Column:
+    """The ``forecast`` and ``target_units`` of one week, for a row with ``recent_units`` and ``base_units``."""
     seasonal = (season_units > 0) & (F.col("base_units") > 0)
     # Whole-number arithmetic, because rounding up would magnify the slightest floating-point error.
     numerator = F.col("recent_units").cast("decimal(38, 0)") * F.when(seasonal, season_units).otherwise(1)
@@ -98,16 +126,11 @@ def seasonal_targets(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     A target is the pair's ``recent_units``, scaled by what the product sold chain-wide in that week
     a year ago (``season_units``) against the recent weeks a year ago (``base_units``).
     """
-    units, a_year_ago = F.col("units"), F.size("units") - WEEKS_PER_YEAR
     series = checkpoint(series.drop("recorded"), "series")
-    planned_weeks = [total(F.get(units, a_year_ago + step)) for step in range(horizon)]
-    seasons = series.groupBy("sku_id").agg(
-        total(sum_before(units, a_year_ago, LEVEL_WEEKS).cast("bigint")).alias("base_units"),
-        F.array(*planned_weeks).cast("array<bigint>").alias("seasons"),
-    )
-    recent = non_negative(array_sum(last_values(units, LEVEL_WEEKS))).cast("bigint")
-    levels = lookup_summary(future_grid(series, horizon), seasons, "sku_id").withColumn("recent_units", once(recent))
-    return levels.withColumn("targets", once(F.transform("seasons", _target))).drop("seasons")
+    seasons = series.groupBy("sku_id").agg(*season_sums(horizon))
+    levels = lookup_summary(future_grid(series, horizon), seasons, "sku_id")
+    levels = levels.withColumn("recent_units", once(non_negative(recent_units())))
+    return levels.withColumn("targets", once(F.transform("seasons", seasonal_target))).drop("seasons")
 
 
 def target_rows(planned: DataFrame) -> DataFrame:
