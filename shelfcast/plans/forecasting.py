@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import forecast, patterns, smoothing
+from shelfcast.operators import forecast, level_shifts, patterns, reconciliation, smoothing
+from shelfcast.operators.grids import rows_before_replay
 from shelfcast.operators.ledger import grid_rows
-from shelfcast.operators.series import series_rows
+from shelfcast.operators.outliers import quantile_caps
+from shelfcast.operators.series import dense_series, series_rows
 from shelfcast.plans.derived import Chain
 from shelfcast.settings import DEFAULTS, Settings
 
@@ -29,6 +31,11 @@ def pair_trend_season_fit(spark: SparkSession, data_dir: str, settings: Settings
     return patterns.trend_season_fit(Chain(spark, data_dir, settings).series)
 
 
+def demand_level_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The lasting rises and falls of each pair's demand; its last segment is the history that still holds."""
+    return level_shifts.level_segments(Chain(spark, data_dir, settings).series)
+
+
 def baseline_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every recorded week forecast as one plus the mean of the pair's four recorded weeks before it."""
     histories = Chain(spark, data_dir, settings).clean_histories
@@ -74,3 +81,16 @@ def intermittent_forecast(spark: SparkSession, data_dir: str, settings: Settings
 def tuned_smoothing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The smoothing weight that fits each pair's own history best, and its next forecast."""
     return smoothing.tuned_smoothing(Chain(spark, data_dir, settings).series)
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each product's next 12 weeks for stores, markets, regions and the chain, made to add up."""
+    chain = Chain(spark, data_dir, settings)
+    return reconciliation.reconcile(*reconciliation.base_forecasts(chain.series, chain.stores, settings.horizon))
+
+
+def reconciliation_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What making the forecasts add up does to their error at each level, on the last 12 weeks held out."""
+    chain = Chain(spark, data_dir, settings)
+    caps = quantile_caps(rows_before_replay(chain.histories, settings.horizon), settings.cap_quantile)
+    return reconciliation.held_out_errors(dense_series(chain.histories, caps), chain.stores, settings.horizon)
