@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import present, total
-from shelfcast.operators import coverage, outliers, validation
+from shelfcast.operators import coverage, outliers, spelling, validation
 from shelfcast.operators.frames import side_by_side
 from shelfcast.plans.derived import Chain
 from shelfcast.reporting import report
@@ -77,3 +77,9 @@ def uncatalogued_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores and products that sell but are missing from their catalog."""
     chain = Chain(spark, data_dir)
     return validation.uncatalogued_sales(chain.daily, chain.skus, chain.stores)
+
+
+def market_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely spelling of each mistyped market name, which splits reports and hides a store's offers."""
+    chain = Chain(spark, data_dir)
+    return spelling.market_name_repairs(chain.stores, chain.offers)

@@ -115,3 +115,22 @@ FROM daily_sales ANTI JOIN sku_catalog USING (sku_id) WHERE sku_id IS NOT NULL G
 UNION ALL
 SELECT 'store', store_id, {_SALES}
 FROM daily_sales ANTI JOIN store_catalog USING (store_id) WHERE store_id IS NOT NULL GROUP BY store_id"""
+
+# DuckDB's own edit distance counts bytes, so the one edit is looked for at every place.
+MARKET_NAME_REPAIRS = """
+WITH names AS (
+    SELECT market, count(sheet_row) AS store_rows, count(offer_id) AS offer_rows, count(*) AS uses,
+           lower(trim(split_part(market, '(', 1), ' ')) AS plain
+    FROM (FROM store_catalog UNION ALL BY NAME FROM offer_calendar) WHERE market IS NOT NULL GROUP BY market
+),
+suggestions AS (
+    SELECT a.market, b.market AS suggested_market, (a.plain <> b.plain)::INTEGER AS edits
+    FROM names a JOIN names b ON b.uses > a.uses
+    WHERE a.plain <> '' AND b.plain <> '' AND list_bool_or([
+        left(a.plain, i) = left(b.plain, i) AND list_has_any(
+            [substr(a.plain, i + 1), substr(a.plain, i + 2)], [substr(b.plain, i + 1), substr(b.plain, i + 2)]
+        ) FOR i IN range(length(a.plain) + 1)
+    ])
+    QUALIFY row_number() OVER (PARTITION BY a.market ORDER BY b.uses DESC, b.market) = 1
+)
+SELECT market, store_rows, offer_rows, suggested_market, edits FROM names LEFT JOIN suggestions USING (market)"""
