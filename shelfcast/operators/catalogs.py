@@ -56,8 +56,10 @@ def enrich_inventory(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     return lookup(rows, current_rows(inventory, *PAIR), *PAIR)
 
 
-def _nonzero_or(column: str, default: int) -> Column:
-    return F.coalesce(F.nullifzero(column), F.lit(default))
+def usable_terms(price: Column, cost: Column, pack_size: Column) -> dict[str, Column]:
+    """Terms that can be ordered by: an unknown price or cost is 0, and a null or zero pack takes its default."""
+    pack_size = F.when(pack_size != 0, pack_size).otherwise(defaults.PACK_SIZE)
+    return {"price": fill_missing(price, 0.0), "cost": fill_missing(cost, 0.0), "pack_size": pack_size}
 
 
 def policy_defaults(rows: DataFrame) -> DataFrame:
@@ -65,14 +67,12 @@ def policy_defaults(rows: DataFrame) -> DataFrame:
 
     A null or zero pack size or shelf life takes its default; an unknown price or cost is 0.
     """
-    days = _nonzero_or("shelf_life_days", defaults.SHELF_LIFE_DAYS)
+    days = F.coalesce(F.nullifzero("shelf_life_days"), F.lit(defaults.SHELF_LIFE_DAYS))
     return rows.withColumns(
         {
-            "pack_size": _nonzero_or("pack_size", defaults.PACK_SIZE),
+            **usable_terms(F.col("price"), F.col("cost"), F.col("pack_size")),
             "shelf_life_days": F.greatest(days, F.lit(1)),
             "life_weeks": shelf_life_weeks(days),
-            "price": fill_missing(F.col("price"), 0.0),
-            "cost": fill_missing(F.col("cost"), 0.0),
         }
     )
 

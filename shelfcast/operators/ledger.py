@@ -2,7 +2,8 @@
 
 A *grid* has one row per pair, with arrays ``weeks``, ``forecasts`` and ``demands`` of equal length
 and the columns of ``catalogs.pair_parameters``. Each week depends on the one before, so the rule
-is a fold along the arrays; pairs are independent and need no shuffle.
+is a fold along the arrays; pairs are independent and need no shuffle. If the grid also has an array
+``terms``, each week's price, cost and pack size govern its order and its whole profit.
 
 The fold keeps no queue of lots. Number a pair's units in the order they arrive: they also leave in
 that order, whether sold or wasted. The shelf is then known from two running totals, the units
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import let, once
 from shelfcast.functions.numeric import clamp, money_total, non_negative, total
 from shelfcast.functions.stock import fill_rate_pct, net_requirement, profit, round_to_pack
-from shelfcast.schemas import PAIR, PAIR_WEEK
+from shelfcast.schemas import PAIR, PAIR_WEEK, TERMS
 
 LEDGER_COLUMNS = (
     *PAIR_WEEK,
@@ -65,7 +66,8 @@ def replay(grid: DataFrame, start: Column | None = None) -> DataFrame:
                 clamp(F.get("demands", step), 0.0, received - last["gone"]), lambda sold: close_week(received, sold)
             )
 
-        return F.array_append(marks, let(last["received"] + round_to_pack(needed, F.col("pack_size")), sell))
+        pack_size = F.get("terms", step).pack_size if "terms" in grid.columns else F.col("pack_size")
+        return F.array_append(marks, let(last["received"] + round_to_pack(needed, pack_size), sell))
 
     steps = F.transform("weeks", lambda _, step: step)
     return grid.withColumn("marks", once(F.aggregate(steps, opening_marks() if start is None else start, advance)))
@@ -77,6 +79,8 @@ def grid_rows(grid: DataFrame) -> DataFrame:
     demand = F.get("demands", "step")
     if "late_demands" in grid.columns:
         demand += F.get("late_demands", "step")
+    if "terms" in grid.columns:
+        rows = rows.withColumns({name: F.get("terms", "step")[name] for name in TERMS})
     return rows.withColumns({"forecast": F.get("forecasts", "step"), "demand_units": demand})
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import CAP_QUANTILE
 from shelfcast.functions.arrays import once
 from shelfcast.functions.calendar import add_weeks, weeks_between, weeks_from
-from shelfcast.functions.numeric import present
+from shelfcast.functions.numeric import present, total
 from shelfcast.operators.outliers import attach_caps, capped, quantile_caps
 from shelfcast.operators.weekly import BLOCK_WEEKS, week_blocks
 from shelfcast.schemas import PAIR
@@ -103,6 +103,15 @@ def recent_weeks(histories: DataFrame, count: int) -> DataFrame:
     return tails.withColumn("recorded", once(recorded)).drop("weeks", "units")
 
 
+def series_ends(clean: DataFrame, count: int) -> DataFrame:
+    """The last ``count`` weeks of every series, straight from a capped weekly table. Nothing is gathered."""
+    keyed = clean.where(present(*PAIR, "week"))
+    dated = keyed.withColumn("last_week", keyed.agg(F.max("week")).scalar())
+    age = weeks_between("week", "last_week")
+    units = [total(F.when(age == weeks_ago, F.col("weekly_units"))) for weeks_ago in reversed(range(count))]
+    return dated.groupBy(*PAIR, "last_week").agg(F.array(*units).alias("units"))
+
+
 def series_rows(series: DataFrame) -> DataFrame:
     """One row per pair and series week, with its ``units`` and whether the week was ``filled`` in."""
     weeks = series.select(*PAIR, "first_week", "recorded", F.posexplode("units").alias("index", "units"))

@@ -4,6 +4,8 @@ Repeated rows and returns count, null units add 0, and a null store, product or
 of its own. A week without sales rows has no weekly row.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,16 @@ def label_weeks(daily: DataFrame, label: str = "monday") -> DataFrame:
     return daily.select(*PAIR, week, F.zeroifnull("units").alias("weekly_units"))
 
 
+def with_monday_labels(weekly: DataFrame) -> DataFrame:
+    """A weekly table with any of the ``WEEK_LABELS``, labelled by Mondays."""
+    return weekly.withColumn("week", week_monday(F.date_add("week", 1)))
+
+
+def dated_after(as_of: date | None) -> Column:
+    """Whether a sale lies beyond the history's last day. An undated one does not, and none does without that day."""
+    return F.isnotnull("sale_date") & (F.col("sale_date") > as_of) if as_of else F.lit(False)
+
+
 def week_blocks(rows: DataFrame) -> DataFrame:
     """Sum labelled rows into blocks of successive weeks: one row per pair and block.
 

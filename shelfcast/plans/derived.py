@@ -1,5 +1,6 @@
 """The derived tables that most jobs start from."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from shelfcast.operators.catalogs import pair_parameters
 from shelfcast.operators.deliveries import latest_figures
 from shelfcast.operators.outliers import attach_caps, quantile_caps
 from shelfcast.operators.series import apply_cap, cap_and_fill, dense_series, history_rows, pair_histories, recent_weeks
-from shelfcast.operators.weekly import label_weeks, last_weeks, weekly_sales
+from shelfcast.operators.weekly import dated_after, label_weeks, last_weeks, weekly_sales
 from shelfcast.scratch import checkpoint
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
@@ -23,6 +24,11 @@ class Chain(Inputs):
         super().__init__(spark, folder)
         self.settings = settings
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The sales up to the history's last day."""
+        return self.read(self.source.sales).where(~dated_after(self.settings.as_of))
+
     @cached_property
     def weekly(self) -> DataFrame:
         return weekly_sales(self.daily)
@@ -77,8 +83,8 @@ class Chain(Inputs):
         return pair_parameters(pairs, self.skus, self.inventory)
 
     def under(self, settings: Settings) -> "Chain":
-        """The same chain under other settings. It shares the pass over the sales."""
-        other = Chain(self.spark, self.folder, settings)
+        """The same chain under other settings. It shares the pass over the sales, and so their last day."""
+        other = Chain(self.spark, self.folder, replace(settings, as_of=self.settings.as_of))
         other.histories = self.histories
         return other
 

@@ -105,7 +105,7 @@ recorded AS (
 )"""
 
 
-def ledger(grid: str, pack: str = "pack_size", life: str = "life_weeks") -> str:
+def ledger(grid: str, pack: str = "pack_size", life: str = "life_weeks", prices: str = "price, b.cost") -> str:
     """``ledger``: the replay of a grid with a variant, pair, week, forecast and demand per row.
 
     What is left after a step is the newest stock, so it cannot exceed the receipts that are still fresh.
@@ -113,7 +113,7 @@ def ledger(grid: str, pack: str = "pack_size", life: str = "life_weeks") -> str:
     return f"""
 steps AS MATERIALIZED (
     SELECT a.* REPLACE (forecast::DOUBLE AS forecast, demand_units::DOUBLE AS demand_units),
-           {pack} AS pack, {life} AS life, price, b.cost, opening_units,
+           {pack} AS pack, {life} AS life, {prices}, opening_units,
            dense_rank() OVER (ORDER BY variant, a.store_id, a.sku_id) AS shelf,
            row_number() OVER (PARTITION BY variant, a.store_id, a.sku_id ORDER BY week) AS step
     FROM {grid} a JOIN parameters b ON {SAME_PAIR}

@@ -2,10 +2,11 @@
 
 Each stage stores one table and reads the table of the stage before. A stage whose table is finished,
 and was built from the current upstream table with the current settings, is skipped. So a stopped run
-is resumed by starting it again. Every build also adds a row with its settings and its figures to the
-stage's report table, where those of earlier builds stay.
+is resumed by starting it again. Every build also adds a row with its settings, the versions of its
+input files and its figures to the stage's report table, where those of earlier builds stay.
 """
 
+import json
 import logging
 import zlib
 from collections.abc import Callable
@@ -17,16 +18,17 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import count_values, total
 from shelfcast.operators.catalogs import enrich_inventory, enrich_sku, enrich_store, pair_parameters, rename_clashes
 from shelfcast.operators.coverage import coverage_report, pair_coverage
-from shelfcast.operators.frames import lookup, side_by_side
+from shelfcast.operators.frames import lookup, no_rows, side_by_side, stack
 from shelfcast.operators.grids import demand_grid
-from shelfcast.operators.ledger import fifo_ledger, kpis
+from shelfcast.operators.ledger import LEDGER_COLUMNS, fifo_ledger, kpis
 from shelfcast.operators.outliers import outlier_share, winsorize
 from shelfcast.operators.profiling import table_shape
 from shelfcast.operators.quantiles import describe, histogram, quantile, summarize
 from shelfcast.operators.series import pair_histories
-from shelfcast.operators.weekly import block_rows, label_weeks, last_weeks, sort_series, week_blocks
+from shelfcast.operators.terms import attach_terms, priced_weekly_sales
+from shelfcast.operators.weekly import block_rows, dated_after, label_weeks, last_weeks, sort_series, week_blocks
 from shelfcast.reporting import log, report
-from shelfcast.schemas import SKU_CATALOG, STORE_CATALOG, SourceFormat
+from shelfcast.schemas import DAILY_SALES, OPENING_INVENTORY, PAIR_WEEK, SKU_CATALOG, STORE_CATALOG, TERMS, SourceFormat
 from shelfcast.scratch import checkpoint
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.inputs import Inputs
@@ -34,16 +36,27 @@ from shelfcast.sources.tables import MissingTableError, Outputs, Table
 
 STAGE_TABLES = {"prepare": "weekly_sales", "clean": "clean_sales", "backtest": "ledger"}
 
-# The settings on which each stage's own work depends.
+# The settings and the input tables on which each stage's own work depends. Orders are a stage of ``cycle``.
 STAGE_SETTINGS = {
-    "prepare": ("week_label",),
+    "prepare": ("week_label", "as_of"),
     "clean": ("cap_quantile",),
     "backtest": ("window", "safety_units", "horizon"),
+    "orders": ("window", "safety_units"),
+}
+STAGE_INPUTS = {
+    "prepare": (DAILY_SALES, SKU_CATALOG, STORE_CATALOG),
+    "clean": (),
+    "backtest": (SKU_CATALOG, OPENING_INVENTORY),
+    "orders": (SKU_CATALOG, OPENING_INVENTORY),
 }
 
 Summaries = dict[str, DataFrame]
 
 
+def _digest(values: dict) -> str:
+    return f"{zlib.crc32(repr({name: value for name, value in values.items() if value is not None}).encode()):08x}"
+
+
 def _row_count(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
@@ -59,7 +72,9 @@ def _extent(weekly: DataFrame) -> DataFrame:
 
 def _whole_catalogs(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The product and store sheets with all their columns. Without a store sheet, stores are unlisted."""
-    skus = inputs.read(SKU_CATALOG, further_columns=True)
+    skus = inputs.read(inputs.source.products, further_columns=True)
+    if inputs.source.priced_sales:
+        skus = skus.drop(*TERMS)
     return rename_clashes(skus, inputs.read_if_present(STORE_CATALOG, further_columns=True))
 
 
@@ -70,21 +85,29 @@ def _with_catalogs(rows: DataFrame, skus: DataFrame, stores: DataFrame) -> DataF
 class StagedRun:
     """The three stages over one input and one output folder.
 
-    A stage returns what it did, 'built' or 'skipped'. ``force`` rebuilds finished stages, which is
-    needed after the inputs have changed.
+    A stage returns what it did, 'built' or 'skipped'. A finished stage whose input files have changed
+    is skipped with a warning; ``force`` rebuilds finished stages, and ``cycle.MondayCycle`` just those.
+    Sales dated after ``settings.as_of`` wait in the table ``future_sales`` until a run reaches their day.
     """
 
+    follows_inputs = False
+
     def __init__(self, inputs: Inputs, outputs: Outputs, settings: Settings = DEFAULTS, force: bool = False):
         self.inputs = inputs
         self.settings = settings
         self.force = force
         self.tables: dict[str, Table] = {stage: outputs.table(name) for stage, name in STAGE_TABLES.items()}
         self.reports: dict[str, Table] = {stage: outputs.table(f"{stage}_reports") for stage in STAGE_TABLES}
+        self.future_sales = outputs.table("future_sales", inputs.source.adapt(inputs.source.sales).schema)
 
     def read(self, stage: str) -> DataFrame:
         """A stage's stored table. Unfinished output is never read."""
         return self._finished(stage).read()
 
+    def quarantined(self) -> DataFrame:
+        """The sales that the weekly table leaves out because of their date."""
+        return self.future_sales.read()
+
     def _finished(self, stage: str) -> Table:
         table = self.tables[stage]
         if not table.exists():
@@ -100,20 +123,30 @@ class StagedRun:
         """Store a stage's table unless it is up to date, and then its report unless that is stored."""
         table, source = self.tables[stage], self._build_number(upstream) if upstream else 0
         used = {name: getattr(self.settings, name) for name in STAGE_SETTINGS[stage]}
-        recipe = f"from-{source}-with-{zlib.crc32(repr(used).encode()):08x}"
-        skipped = table.exists() and table.writes()[-1].endswith(recipe) and not self.force
-        if skipped:
-            log.info("%s: skipped, %s is finished", stage, table.path)
+        versions = {layout.name: self.inputs.version(layout) for layout in STAGE_INPUTS[stage]}
+        read, recipe = f"on-{_digest(versions)}", f"from-{source}-with-{_digest(used)}"
+        writes = table.writes()
+        finished = bool(writes) and writes[-1].endswith(recipe) and not self.force
+        outdated = finished and not writes[-1].endswith(f"{read}-{recipe}")
+        skipped = finished and not (outdated and self.follows_inputs)
+        if not skipped:
+            write = table.overwrite if table.period is None else table.replace_periods
+            write(build(), label=f"build-{len(writes) + 1}-{read}-{recipe}")
+            log.info("%s: stored %s/%s", stage, table.path, table.writes()[-1])
+        elif outdated:
+            log.warning("%s: skipped, though its input files have changed since %s was built", stage, table.path)
         else:
-            table.overwrite(build(), label=f"build-{len(table.writes()) + 1}-{recipe}")
-            log.info("%s: stored %s", stage, *table.folders())
+            log.info("%s: skipped, %s is finished", stage, table.path)
 
         number = self._build_number(stage)
         if not self.reports[stage].has(label := f"build-{number}"):
             summaries = measure()
             figures = side_by_side(*[rows.select(F.struct("*").alias(title)) for title, rows in summaries.items()])
             origin = {f"{stage}_build": number, **({f"{upstream}_build": source} if upstream else {}), **used}
-            self.reports[stage].append(figures.withColumns({name: F.lit(origin[name]) for name in origin}), label)
+            origin[f"{stage}_inputs"] = json.dumps(versions)
+            # Only ``as_of`` can be absent.
+            noted = {key: F.lit(value).cast("date") if value is None else F.lit(value) for key, value in origin.items()}
+            self.reports[stage].append(figures.withColumns(noted), label)
             if log.isEnabledFor(logging.INFO):
                 stored = self._latest_report(stage)
                 report(**{title: stored.select(f"{title}.*") for title in summaries})
@@ -124,14 +157,19 @@ class StagedRun:
 
     def prepare(self) -> str:
         """Roll the daily sales up to weeks and attach every column of the product and store sheets."""
-        catalogs = cache(lambda: _whole_catalogs(self.inputs))
+        catalogs, too_late = cache(lambda: _whole_catalogs(self.inputs)), dated_after(self.settings.as_of)
 
         def build() -> DataFrame:
+            sales = self.inputs.sales.where(~too_late)
+            if self.inputs.source.priced_sales:
+                return _with_catalogs(priced_weekly_sales(sales, self.settings.week_label), *catalogs())
             # As blocks, the weeks take a fraction of the rows to join and to sort.
-            blocks = week_blocks(label_weeks(self.inputs.daily, self.settings.week_label))
+            blocks = week_blocks(label_weeks(sales, self.settings.week_label))
             return block_rows(sort_series(_with_catalogs(blocks, *catalogs())))
 
         def measure() -> Summaries:
+            if self.settings.as_of or self.future_sales.exists():
+                self.future_sales.overwrite(self.inputs.sales.where(too_late), f"build-{self._build_number('prepare')}")
             skus, stores = map(table_shape, catalogs())
             return {"sku_catalog": skus, "store_catalog": stores, "weekly_sales": _extent(self.read("prepare"))}
 
@@ -163,6 +201,12 @@ class StagedRun:
 
         return self._materialize("clean", build, measure, upstream="prepare")
 
+    def _with_parameters(self, pairs: DataFrame) -> DataFrame:
+        """``pair_parameters`` from the sheets alone; terms that the product sheet lacks take their defaults."""
+        source = self.inputs.source
+        skus = stack([self.inputs.read(source.products), no_rows(self.inputs.spark, source.adapt(SKU_CATALOG).schema)])
+        return pair_parameters(pairs, skus, self.inputs.inventory)
+
     def backtest(self) -> str:
         """Replay the baseline ordering rule over the last weeks of the clean table."""
 
@@ -170,7 +214,10 @@ class StagedRun:
             clean, settings = self.read("clean"), self.settings
             weeks = last_weeks(clean, settings.horizon)
             grid = demand_grid(pair_histories(clean), weeks, settings.window, settings.safety_units)
-            return fifo_ledger(pair_parameters(grid, self.inputs.skus, self.inputs.inventory))
+            if not self.inputs.source.priced_sales:
+                return fifo_ledger(self._with_parameters(grid))
+            grid = attach_terms(self._with_parameters(grid), clean, weeks.agg(F.min("week")).scalar())
+            return fifo_ledger(grid, *TERMS).select(*PAIR_WEEK, *TERMS, *LEDGER_COLUMNS[len(PAIR_WEEK) :])
 
         return self._materialize("backtest", build, lambda: {"backtest": self._ledger_totals()}, upstream="clean")
 
@@ -243,6 +290,7 @@ def baseline_backtest(
     """Stages 1 to 3: store each pair's orders, sales, waste and profit over the last 12 weeks.
 
     For another chain's files, give their headers and id type as ``source``, unless the folder states them.
+    If its sales carry price, cost and pack size, the ledger follows and shows each pair's own, week by week.
     """
     return _run_all(Inputs(spark, data_dir, source=source), output_dir, settings).read("backtest")
 

@@ -6,6 +6,7 @@ from shelfcast.plans.derived_sql import (
     KPIS,
     LEDGER_COLUMNS,
     PARAMETERS,
+    SAME_PAIR,
     SHEETS,
     WEEKLY,
     capped_at,
@@ -53,3 +54,23 @@ FROM extent POSITIONAL JOIN coverage POSITIONAL JOIN (SELECT count(*) AS ledger_
 
 
 RUN_HISTORY_REPORT = f"({_run(1, 0.995, 4, 12)}) UNION ALL ({_run(2, 0.99, 8, 6)})"
+
+
+def priced_backtest(sales: str) -> str:
+    """The ledger of a chain whose ``sales`` are the daily ones with their price, cost and pack size."""
+    latest = ", ".join(
+        f"max((sale_date, b.{term})) FILTER (isfinite(b.{term}))[2] AS own_{term}"
+        for term in ("price", "cost", "pack_size")
+    )
+    replay = ledger(
+        "priced",
+        pack="coalesce(nullif(own_pack_size, 0), 1)::BIGINT",
+        prices="coalesce(own_price, 0) AS price, coalesce(own_cost, 0) AS cost",
+    )
+    return f"""
+WITH RECURSIVE {CLEAN}, {PARAMETERS}, {recorded_grid()},
+priced AS (
+    SELECT a.*, {latest} FROM recorded a LEFT JOIN {sales} b ON {SAME_PAIR} AND sale_date < week + 7 GROUP BY ALL
+),
+{replay}
+SELECT {LEDGER_COLUMNS.replace("week,", "week, price, cost, pack AS pack_size,")} FROM ledger"""

@@ -9,6 +9,9 @@ PAIR_WEEK = (*PAIR, "week")
 
 ID_TYPES = ("bigint", "string")
 
+# What a product is sold and bought for, and in what packs.
+TERMS = ("price", "cost", "pack_size")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -35,21 +38,36 @@ class SourceFormat:
     """How a chain's inputs differ from the usual ones.
 
     ``headers`` maps, for some tables, each header of the raw file to its column. ``id_type`` is the
-    type of store and product ids; as ``string`` they compare exactly, so 007 is not 7.
+    type of store and product ids; as ``string`` they compare exactly, so 007 is not 7. With
+    ``priced_sales``, the ``TERMS`` are columns of the sales and not of the product sheet.
     """
 
     headers: dict[str, dict[str, str]] = field(default_factory=dict)
     id_type: str = "bigint"
     sheet_separator: str = ","
+    priced_sales: bool = False
 
     def __post_init__(self) -> None:
         if self.id_type not in ID_TYPES:
             raise ValueError(f"The id type must be one of {ID_TYPES}, not {self.id_type!r}.")
-        columns = {layout.name: layout.types for layout in LAYOUTS}
+        columns = {layout.name: layout.types for layout in self.layouts}
         for table, mapping in self.headers.items():
             if unknown := [column for column in mapping.values() if column not in columns.get(table, ())]:
                 raise ValueError(f"The header map names columns that {table} does not have: {unknown}.")
 
+    @property
+    def sales(self) -> Layout:
+        return PRICED_SALES if self.priced_sales else DAILY_SALES
+
+    @property
+    def products(self) -> Layout:
+        return SHELF_LIVES if self.priced_sales else SKU_CATALOG
+
+    @property
+    def layouts(self) -> list[Layout]:
+        """The layout of every input table."""
+        return list({layout.name: layout for layout in (*LAYOUTS, self.sales, self.products)}.values())
+
     def adapt(self, layout: Layout) -> Layout:
         types = {column: self.id_type if column in PAIR else kind for column, kind in layout.types.items()}
         return replace(layout, types=types, headers=self.headers.get(layout.name, layout.headers))
@@ -135,6 +153,18 @@ OFFER_CALENDAR = Layout(
     key=("offer_id",),
 )
 
+# The sales and the product sheet of a chain whose sales carry the terms.
+PRICED_SALES = replace(
+    DAILY_SALES,
+    types={**DAILY_SALES.types, "price": "double", "cost": "double", "pack_size": "bigint"},
+    headers={**DAILY_SALES.headers, "Precio": "price", "Costo": "cost", "TamañoSurtido": "pack_size"},
+)
+SHELF_LIVES = replace(
+    SKU_CATALOG,
+    types={"sheet_row": "bigint", "sku_id": "bigint", "shelf_life_days": "int"},
+    headers={"Sku": "sku_id", "TiempoVida": "shelf_life_days"},
+)
+
 SHEETS = (SKU_CATALOG, STORE_CATALOG, OPENING_INVENTORY)
 LAYOUTS = (DAILY_SALES, *SHEETS, SALES_TEXT, SALES_FEED, STOCK_COUNTS, SHELF_AUDITS, OFFER_CALENDAR)
 USUAL_FORMAT = SourceFormat()

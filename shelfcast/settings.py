@@ -1,6 +1,7 @@
 """The parameters of a run."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from shelfcast import defaults
 
@@ -10,6 +11,8 @@ class Settings:
     """How outliers are capped, how the baseline forecasts, and how many weeks are replayed or planned.
 
     ``week_label`` names the date that stands for a week in the stage tables; other jobs use the Monday.
+    ``as_of`` is the last day of the history. Sales dated later are left out, so that a mistyped year
+    cannot move the plans; without it, the latest sale decides.
     """
 
     week_label: str = "monday"
@@ -17,6 +20,7 @@ class Settings:
     window: int = defaults.FORECAST_WINDOW
     safety_units: float = defaults.SAFETY_UNITS
     horizon: int = defaults.HORIZON
+    as_of: date | None = None
 
     def __post_init__(self) -> None:
         if min(self.window, self.horizon) < 1 or not 0 <= self.cap_quantile <= 1:

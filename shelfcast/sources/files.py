@@ -1,5 +1,6 @@
 """Folder listings and small files, through the session's Hadoop file systems."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +13,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute one with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -25,6 +32,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def describe(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The name, size and time of change of every data file at or below a path or pattern. None is opened."""
+    file_system, location = locate(spark, path)
+    pending = list(file_system.globStatus(location) or [])
+    while pending:
+        entry = pending.pop()
+        if entry.isDirectory():
+            entries = file_system.listStatus(entry.getPath())
+            pending += [inner for inner in entries if not inner.getPath().getName().startswith(("_", "."))]
+        else:
+            yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as one of settings."""
     file_system, location = locate(spark, path)

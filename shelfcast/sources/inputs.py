@@ -1,5 +1,6 @@
 """The folder of input tables."""
 
+import hashlib
 import json
 from functools import cached_property
 
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast import schemas
-from shelfcast.operators.frames import no_rows
+from shelfcast.operators.frames import lookup_summary, no_rows
+from shelfcast.operators.terms import latest_terms
 from shelfcast.schemas import USUAL_FORMAT, Layout, SourceFormat
 from shelfcast.sources import files
 from shelfcast.sources.delimited import read_sales, read_sheet, require_columns
@@ -55,10 +57,19 @@ class Inputs:
     def has(self, layout: Layout) -> bool:
         return files.exists(self.spark, self._path(layout)) or files.exists(self.spark, self._raw_path(layout))
 
+    def _is_elsewhere(self, layout: Layout) -> bool:
+        return layout.name == schemas.DAILY_SALES.name and bool(self.sales_file)
+
+    def version(self, layout: Layout) -> str:
+        """A digest that changes when one of a table's files comes, goes or is rewritten, or is read otherwise."""
+        own = self._path(layout) if files.exists(self.spark, self._path(layout)) else self._raw_path(layout)
+        listed = sorted(files.describe(self.spark, str(self.sales_file) if self._is_elsewhere(layout) else own))
+        return hashlib.sha256(repr((listed, self.source)).encode()).hexdigest()[:16]
+
     def read(self, layout: Layout, further_columns: bool = False) -> DataFrame:
         """A table's declared columns, and with ``further_columns`` any others that a sheet has."""
         adapted, path = self.source.adapt(layout), self._path(layout)
-        if layout is schemas.DAILY_SALES and self.sales_file:
+        if self._is_elsewhere(layout):
             return read_sales(self.spark, self.sales_file, adapted)
         if files.exists(self.spark, path):
             found = self.spark.read.parquet(path).schema if further_columns else []
@@ -66,7 +77,7 @@ class Inputs:
             return self.spark.read.schema(StructType([*StructType.fromDDL(adapted.schema), *further])).parquet(path)
         if not self.has(layout):
             raise FileNotFoundError(f"{self.folder} holds no {layout.name} table, neither as Parquet nor in raw form.")
-        if layout is schemas.DAILY_SALES:
+        if layout.name == schemas.DAILY_SALES.name:
             return read_sales(self.spark, self._raw_path(layout), adapted)
         if layout is schemas.SALES_TEXT:
             return number_lines(scan_export_files(self.spark.read, self._raw_path(layout)))
@@ -86,13 +97,23 @@ class Inputs:
             if files.exists(self.spark, path):
                 require_columns(self.spark.read.parquet(path).columns, list(layout.types), path)
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The daily sales, with their terms if they carry any."""
+        return self.read(self.source.sales)
+
     @cached_property
     def daily(self) -> DataFrame:
-        return self.read(schemas.DAILY_SALES)
+        return self.sales.drop(*schemas.TERMS)
 
     @cached_property
     def skus(self) -> DataFrame:
-        return self.read(schemas.SKU_CATALOG)
+        """The product sheet. Where the sales carry the terms, a product has those last seen in any store."""
+        sheet = self.read(self.source.products)
+        if not self.source.priced_sales:
+            return sheet
+        completed = lookup_summary(sheet, latest_terms(self.sales, "sku_id"), "sku_id")
+        return completed.to(StructType.fromDDL(self.source.adapt(schemas.SKU_CATALOG).schema))
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -114,6 +135,10 @@ class Inputs:
     def counts(self) -> DataFrame:
         return self.read(schemas.STOCK_COUNTS)
 
+    @cached_property
+    def audits(self) -> DataFrame:
+        return self.read(schemas.SHELF_AUDITS)
+
     @cached_property
     def offers(self) -> DataFrame:
         return self.read(schemas.OFFER_CALENDAR)

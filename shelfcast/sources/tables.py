@@ -109,6 +109,9 @@ class Table:
     def periods(self) -> set[str]:
         return set(self._current())
 
+    def last_written_periods(self) -> set[str]:
+        return set(self._folders_of(self.writes()[-1]))
+
     def folders(self, periods: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, of all periods or of some.
 
