@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import WEEKS_PER_YEAR
-from shelfcast.operators import offers, planning, risk, transfers, tuning
+from shelfcast.functions.numeric import present
+from shelfcast.operators import budget, offers, planning, risk, transfers, tuning
+from shelfcast.operators.catalogs import current_rows
 from shelfcast.operators.frames import literal_rows
 from shelfcast.plans.derived import Chain, stored_settings
-from shelfcast.schemas import PAIR_WEEK
+from shelfcast.schemas import PAIR, PAIR_WEEK
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.bucketed import bucketed_table
 from shelfcast.sources.tables import Outputs, Table, schema_of
 
 
@@ -38,6 +41,30 @@ def monday_order_plan(
     return _store_by_week(_orders(Chain(spark, data_dir, settings)), Outputs(spark, output_dir), "monday_orders")
 
 
+def _store_offers(chain: Chain) -> DataFrame:
+    recent = chain.series_ends(max(budget.DEMAND_WEEKS, chain.settings.window))
+    return budget.store_offers(chain.with_parameters(recent), chain.settings)
+
+
+def budget_order_plan(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    budget_pct: int = budget.BUDGET_PCT,
+    budgets: DataFrame | None = None,
+) -> DataFrame:
+    """Next Monday's orders cut to each store's purchasing budget, keeping the packs that together earn most.
+
+    A budget is ``budget_pct`` of the planned cost, unless ``budgets`` states a ``store_budget`` for the store.
+    """
+    return budget.budget_orders(_store_offers(Chain(spark, data_dir, settings)), budget_pct, budgets)
+
+
+def budget_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the chain would spend and earn at budgets from 0 to 100 percent of the plan, against an even cut."""
+    return budget.budget_sensitivity(_store_offers(Chain(spark, data_dir, settings)))
+
+
 def tuned_order_plan(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +82,7 @@ def tuned_order_plan(
     trials = tuning.try_settings(chain.with_parameters(chain.histories), cap_permilles, windows, chain.settings)
     best = outputs.store("setting_trials", trials).orderBy(F.desc("profit"), "window_weeks", "cap_permille").first()
     winner = replace(DEFAULTS, cap_quantile=best.cap_permille / 1000, window=best.window_weeks)
-    outputs.store("chain_settings", literal_rows(spark, [asdict(winner)]))
+    outputs.store("chain_settings", literal_rows(spark, [asdict(winner)]).drop("as_of"))
 
     choice = {"cap_permille": best.cap_permille, "window_weeks": best.window_weeks, "backtest_profit": best.profit}
     orders = _orders(chain.under(stored_settings(outputs))).select(
@@ -71,6 +98,27 @@ def opening_stock_at_risk(spark: SparkSession, data_dir: str, settings: Settings
     return _stock_at_risk(Chain(spark, data_dir, settings))
 
 
+def bucketed_stock_cover(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store the weekly sales and the stock in buckets by pair, and tell how long the stock lasts at each week's rate.
+
+    Rows without a store, product or date are left out. The stored tables serve any later work per pair
+    without a shuffle, as they do here; read them through ``sources.bucketed.bucketed_table``.
+    """
+    chain, outputs = Chain(spark, data_dir, settings), Outputs(spark, output_dir)
+    tables = {
+        "weekly_by_pair": chain.weekly.where(present(*PAIR_WEEK)),
+        "stock_by_pair": current_rows(chain.inventory, *PAIR).where(present(*PAIR)),
+    }
+    weekly, stock = (bucketed_table(outputs, name, buckets).overwrite(rows).read() for name, rows in tables.items())
+    return planning.stock_cover(weekly, stock, settings.window)
+
+
 def store_transfer_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Moves of stock that would expire to stores of the same market that would otherwise order it."""
     chain = Chain(spark, data_dir, settings)

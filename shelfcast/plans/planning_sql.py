@@ -29,6 +29,16 @@ SELECT store_id, sku_id, opening_units, greatest(forecast - 1, 0) AS weekly_rate
 FROM stock LEFT JOIN next_forecast USING (store_id, sku_id) LEFT JOIN skus USING (sku_id)
 WHERE store_id IS NOT NULL AND sku_id IS NOT NULL AND opening_units > 0"""
 
+BUCKETED_STOCK_COVER = f"""
+WITH {WEEKLY}, {SHEETS},
+rated AS (
+    SELECT store_id, sku_id, a.week, a.weekly_units, sum(b.weekly_units) / 4 AS weekly_rate
+    FROM keyed_weekly a JOIN keyed_weekly b USING (store_id, sku_id) WHERE a.week - b.week BETWEEN 0 AND 21 GROUP BY ALL
+)
+SELECT store_id, sku_id, week, weekly_units, opening_units, weekly_rate,
+       greatest(opening_units, 0) / if(weekly_rate > 0, weekly_rate, NULL) AS cover_weeks
+FROM rated LEFT JOIN stock USING (store_id, sku_id)"""
+
 PROJECTED_MARKET_ORDERS = f"""
 WITH RECURSIVE {NEXT_FORECAST}, {PARAMETERS},
 projection AS (

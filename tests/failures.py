@@ -13,9 +13,9 @@ class Stopped(Exception):
     """Stands for the death of the job."""
 
 
-def stop_while_writing(name: str) -> AbstractContextManager:
+def stop_while_writing(name: str, kind: type[Table] = Table) -> AbstractContextManager:
     """Within this context, a write to the named table leaves its data files but never finishes."""
-    save = Table._save
+    save = kind._save
 
     def save_or_stop(table, writer, folder):
         if Path(table.path).name != name:
@@ -23,7 +23,7 @@ def stop_while_writing(name: str) -> AbstractContextManager:
         save(table, writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), folder)
         raise Stopped(folder)
 
-    return patch.object(Table, "_save", save_or_stop)
+    return patch.object(kind, "_save", save_or_stop)
 
 
 def file_times(folder: Path) -> dict[Path, int]:

@@ -6,7 +6,7 @@ from dataclasses import asdict
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.plans import learning, loading, maintenance, planning
+from shelfcast.plans import forecasting, learning, loading, maintenance, planning
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import DAILY_SALES, LAYOUTS, SALES_TEXT, SourceFormat
 from shelfcast.sources.inputs import FORMAT_FILE
@@ -83,6 +83,9 @@ def test_only_store_and_product_ids_change_their_type():
         (maintenance.chunked_weekly_rebuild, "weekly_units", WEEKS),
         (maintenance.merge_stock_counts, "units_on_hand", [("007", 5), ("7", 9)]),
         (planning.forward_profit_risk, "stores", [("007", 1), ("7", 1)]),
+        (planning.budget_order_plan, "planned_units", [("007", 3), ("7", 0)]),
+        (planning.bucketed_stock_cover, "weekly_units", WEEKS),
+        (forecasting.demand_level_shifts, "level_units", [("007", 4), ("7", 8)]),
     ],
 )
 def test_batch_jobs_keep_the_products_apart(spark, chain_dir, job, column, expected):
