@@ -3,5 +3,5 @@
 Stores report up to weeks late and no row may be dropped for it, so no watermark could ever clear
 Spark's state store. The jobs keep their state in their output tables instead, grouped by week: a
 batch reads only the weeks that it touches and writes only the rows that it changes, and executors
-hold nothing in between.
+hold nothing in between. Only ``silence``, whose state is small and needs timers, uses the state store.
 """

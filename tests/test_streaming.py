@@ -1,5 +1,6 @@
 """Streaming jobs under redeliveries, corrections, late rows, restarts and stops in mid-batch."""
 
+import random
 import uuid
 from datetime import timedelta
 from pathlib import Path
@@ -17,8 +18,10 @@ from shelfcast.streaming.feed import CapAlerts, FeedHealth, FeedUpsert
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.ledger import LiveLedger
 from shelfcast.streaming.sales import SalesFiles, WeeklySales
+from shelfcast.streaming.silence import SilentStoreAlarms
+from shelfcast.streaming.silence_sql import SILENT_STORE_ALARMS
 from tests.brute_force import Shelf
-from tests.compare import by_week, values
+from tests.compare import assert_same_table, by_week, run_sql, values
 from tests.failures import stop_while_writing, stored_rows
 from tests.tables import arrow_table, instant, monday, weekly_rows, write_tables
 
@@ -200,3 +203,38 @@ def test_a_redelivered_bad_row_is_set_aside_once(spark, tmp_path, job_type, tabl
     site.land(layout, row, row).run()
     site.land(layout, row).run()
     assert site.outputs.table(table).read().count() == 1
+
+
+def heard(store_id: int | None, hours: float, microseconds: int = 0) -> tuple:
+    return (0, instant(monday(0), hours) + timedelta(microseconds=microseconds), store_id, None, None, None)
+
+
+def written_changes(job: SilentStoreAlarms) -> list[tuple]:
+    rows = job.outputs.spark.read.parquet(*job.alarms.folders())
+    return [change[1:] for change in values(rows, "revision", "store_id", "change")]
+
+
+def test_an_alarm_fires_once_across_restarts_and_late_messages_revise_it(spark, tmp_path, configured):
+    configured({"spark.sql.shuffle.partitions": "2"})
+    site, start = Site(spark, tmp_path, SilentStoreAlarms), heard(1, 0, 500)
+    assert site.land(SALES_FEED, start, heard(None, 48, 500)).run().result().isEmpty()
+    job = site.land(SALES_FEED, heard(2, 48, 501), start).run(stopping_first_at="store_alarms")
+    assert values(job.result(), "store_id", "alarm_at", "resumed_at") == [(1, heard(1, 48, 500)[1], None)]
+    job = site.land(SALES_FEED, heard(1, 100)).run(stopping_first_at="feed_clock")
+    assert values(job.result(), "store_id", "resumed_at") == [(1, heard(1, 100)[1]), (2, None)]
+    job = site.land(SALES_FEED, heard(1, 60), heard(2, 70)).run()
+    assert values(job.result(), "store_id", "resumed_at") == [(1, heard(1, 60)[1])]
+    assert written_changes(job) == [(1, "raised"), (1, "closed"), (2, "raised"), (1, "revised"), (2, "withdrawn")]
+
+
+def test_alarms_do_not_depend_on_the_order_of_arrival(spark, tmp_path, configured):
+    configured({"spark.sql.shuffle.partitions": "2", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rng = random.Random(0)
+    feed = [heard(rng.choice([None, -4, 1, 2, 2**60 + 1]), 12 * rng.randrange(150)) for _ in range(160)]
+    feed += [*feed[:20], heard(7, 3), heard(7, -600_000), heard(8, -600_000)]
+    site = Site(spark, tmp_path, SilentStoreAlarms, sales_feed=feed)
+    for part in range(4):
+        site.land(SALES_FEED, *feed[part::4])
+    job = SilentStoreAlarms(site.chain, site.outputs)
+    job.catch_up(str(site.landing), files_per_batch=1)
+    assert_same_table(job.result(), run_sql(SILENT_STORE_ALARMS, site.chain.folder))
