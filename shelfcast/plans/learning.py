@@ -10,7 +10,7 @@ from shelfcast.functions.numeric import present
 from shelfcast.models import clusters, cold_start, offer_demand, targets, uncertainty, waste_risk
 from shelfcast.models.demand import DemandFeatures, DemandModel, compare_with_baseline, one_week_split
 from shelfcast.models.expected_rates import expected_rates
-from shelfcast.models.hidden_demand import hidden_demand
+from shelfcast.models.hidden_demand import hidden_demand, withheld_errors
 from shelfcast.operators.catalogs import enrich_store
 from shelfcast.operators.frames import literal_rows, no_rows, stack
 from shelfcast.operators.grids import attach_weekly, future_grid
@@ -209,8 +209,8 @@ def _hidden_demand(chain: Chain, feed: DataFrame) -> DataFrame:
     return hidden_demand(chain.daily, feed, stack([audits, chain.read_if_present(STOCK_COUNTS)]))
 
 
-def hidden_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's weekly sales plus the demand that empty shelves and silent stores kept out of them.
+def hidden_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's silent and empty days per week, the rate at which it would have sold, and the demand they hid.
 
     Shelves are known from the stock counts and from the audits of the history, where the folder has them.
     """
@@ -218,6 +218,16 @@ def hidden_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hidden_demand(chain, chain.feed)
 
 
+def hidden_demand_estimate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each pair's weekly sales plus the demand that empty shelves and silent stores kept out of them.
+
+    Reports the error on well-stocked weeks whose sales were withheld. ``hidden_demand_days`` shows the reasons.
+    """
+    demand = checkpoint(hidden_demand_days(spark, data_dir), "hidden-demand")
+    report(Outputs(spark, output_dir), withheld_weeks=withheld_errors(demand))
+    return demand.select(*PAIR_WEEK, F.col("recorded_units").cast("double"), "hidden_units", "demand_units")
+
+
 def restored_order_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Next Monday's orders, forecast from the history's whole demand instead of its recorded sales.
 

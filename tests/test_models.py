@@ -1,12 +1,14 @@
 """Learned models: accuracy on held-out data, no look-ahead, and sane output on any input."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models import expected_rates
 from shelfcast.models.demand import FEATURES, DemandModel
 from shelfcast.models.targets import choose_targets
 from shelfcast.operators.frames import literal_rows
@@ -15,6 +17,7 @@ from shelfcast.plans.derived_sql import FIGURES, NEXT_FORECAST, SERIES, SHEETS
 from shelfcast.plans.maintenance_sql import UPSERT_DAILY_SALES
 from shelfcast.plans.planning_sql import FORWARD_TEST
 from shelfcast.plans.profiling_sql import STOCK_WITHOUT_SALES
+from shelfcast.plans.quality_sql import SILENT_STORE_SPELLS
 from shelfcast.plans.stages_sql import BASELINE_BACKTEST
 from shelfcast.sources.tables import Outputs
 from tests.compare import assert_same_table, by_week, records, run_sql, series_by_pair, stored_reports, values
@@ -28,6 +31,21 @@ SELECT store_id, sku_id, week, units AS actual_units,
        AS baseline
 FROM series QUALIFY later < 12 AND earlier + later >= 12"""
 
+# Each series week with what was counted in it, whether its store was silent, and the pair's mean when stocked.
+COUNTED_WEEKS = f"""
+WITH {SERIES},
+counted AS (
+    SELECT store_id, sku_id, date_trunc('week', make_timestamp(epoch_us(counted_at)))::DATE AS week,
+           max((counted_at, audit_id, units_on_hand))[3] AS on_hand
+    FROM (FROM shelf_audits UNION ALL FROM stock_counts) WHERE units_on_hand IS NOT NULL GROUP BY ALL
+)
+SELECT store_id, sku_id, week, on_hand, avg(units) FILTER (on_hand > 0) OVER (PARTITION BY store_id, sku_id) AS level,
+       EXISTS (
+           FROM ({SILENT_STORE_SPELLS}) s
+           WHERE s.store_id = series.store_id AND series.week BETWEEN first_day AND last_day - 6
+       ) AS silent
+FROM series LEFT JOIN counted USING (store_id, sku_id, week)"""
+
 PARTS = ["recent_sales_units", "season_units", "margin_units", "shelf_life_units", "pack_units"]
 
 
@@ -229,7 +247,7 @@ def test_hidden_demand_restores_silent_and_sold_out_days(spark, tmp_path):
         sales_feed=[(number, instant(row[2], 30), *row) for number, row in enumerate(sales) if row[2] >= monday(25)],
         stock_counts=[(1, instant(monday(27), 7), 2, 10, 40), (2, instant(monday(27), 7), 3, 10, 40)],
     )
-    rows = as_pandas(learning.hidden_demand_estimate(spark, folder))
+    rows = as_pandas(learning.hidden_demand_days(spark, folder))
     assert len(rows) == 5 * 2 * 30
     assert (rows.silent_days.sum(), rows.empty_days.sum()) == (2 * len(silent), len(sold_out))
     np.testing.assert_allclose(rows.demand_units, 90, rtol=0.02)
@@ -237,7 +255,7 @@ def test_hidden_demand_restores_silent_and_sold_out_days(spark, tmp_path):
 
 def test_a_keying_error_does_not_inflate_hidden_demand(spark, tmp_path):
     sales = [(1, 10, monday(0) + timedelta(day), 1) for day in range(91) if day // 7 != 6]
-    rows = learning.hidden_demand_estimate(
+    rows = learning.hidden_demand_days(
         spark, write_tables(tmp_path, daily_sales=[*sales, (1, 10, monday(5), 9999)])
     )
     (hidden,) = values(rows.where("silent_days > 0"), "hidden_units")
@@ -245,7 +263,7 @@ def test_a_keying_error_does_not_inflate_hidden_demand(spark, tmp_path):
 
 
 def test_hidden_demand_keeps_the_recorded_units(spark, data_dir):
-    rows = learning.hidden_demand_estimate(spark, data_dir)
+    rows = learning.hidden_demand_days(spark, data_dir)
     recorded = f"SELECT store_id, sku_id, sum(units)::BIGINT AS units FROM ({UPSERT_DAILY_SALES}) GROUP BY ALL"
     assert_same_table(
         rows.groupBy("store_id", "sku_id").agg(F.sum("recorded_units").alias("units")), run_sql(recorded, data_dir)
@@ -378,7 +396,7 @@ def test_empty_shelves_are_followed_across_weeks_until_a_refill(spark, tmp_path)
     ]
     counts = [(number, instant(monday(week), 7), 1, sku, units) for number, (week, sku, units) in enumerate(counts)]
     folder = write_tables(tmp_path, daily_sales=sales, stock_counts=counts[:4], shelf_audits=counts[4:])
-    rows = as_pandas(learning.hidden_demand_estimate(spark, folder))
+    rows = as_pandas(learning.hidden_demand_days(spark, folder))
     assert rows.groupby("sku_id").empty_days.sum().tolist() == [21, 4, 18, 18, 0, 0]
     np.testing.assert_allclose(rows.groupby("sku_id").hidden_units.sum(), [210, 40, 180, 180, 0, 0], rtol=0.03)
     forecasts = dict(values(learning.restored_order_plan(spark, folder), "sku_id", "forecast"))
@@ -390,4 +408,41 @@ def test_a_slow_seller_that_passes_its_count_is_not_taken_for_sold_out(spark, tm
     folder = write_tables(
         tmp_path, daily_sales=[*busy, *weekly_rows([1] * 20)], shelf_audits=[(1, instant(monday(5), 7), 1, 10, 3)]
     )
-    assert by_week(learning.hidden_demand_estimate(spark, folder).where("sku_id = 10"), "empty_days") == [0] * 20
+    assert by_week(learning.hidden_demand_days(spark, folder).where("sku_id = 10"), "empty_days") == [0] * 20
+
+
+def test_hidden_demand_has_every_week_from_a_pairs_first_sale_to_the_last_of_all(spark, data_dir):
+    weeks = f"""
+    WITH sold AS (SELECT store_id, sku_id, date_trunc('week', sale_date) AS week FROM ({UPSERT_DAILY_SALES}))
+    SELECT store_id, sku_id,
+           unnest(generate_series(min(week), (SELECT max(week) FROM sold), INTERVAL 7 DAY))::DATE AS week
+    FROM sold GROUP BY store_id, sku_id"""
+    rows = learning.hidden_demand_estimate(spark, data_dir).where("demand_units = recorded_units + hidden_units")
+    assert_same_table(rows.select("store_id", "sku_id", "week"), run_sql(weeks, data_dir))
+
+
+def test_hidden_demand_is_near_what_a_pair_sells_when_stocked_and_its_error_is_reported(spark, sample_dir, tmp_path):
+    rows = as_pandas(learning.hidden_demand_estimate(spark, sample_dir, tmp_path))
+    rows = rows.merge(run_sql(COUNTED_WEEKS, sample_dir).to_pandas()).dropna(subset="level")
+    for blind in (rows[rows.on_hand <= 0], rows[rows.silent]):
+        assert blind.demand_units.sum() == pytest.approx(blind.level.sum(), rel=0.15)
+        assert (blind.demand_units - blind.level).abs().sum() <= blind.level.sum() / 2
+    stocked = rows[rows.on_hand > rows.recorded_units]
+    assert stocked.hidden_units.sum() <= 0.03 * stocked.recorded_units.sum()
+    (errors,) = stored_reports(spark, tmp_path, "withheld_weeks")
+    assert errors["weeks"] > 1000 and 0 < errors["mean_absolute_error"] < 0.7 * errors["mean_units"]
+
+
+@pytest.mark.parametrize(("n_products", "density"), [(257, 1.0), (300, 0.6), (1000, 0.1)])
+def test_expected_rates_settle_in_few_passes_on_a_large_assortment(spark, tmp_path, n_products, density):
+    rng = np.random.default_rng(n_products)
+    cells = np.argwhere(rng.random((40, n_products)) < density).tolist()
+    daily = [(*cell, monday(int(rng.integers(30))), int(10 ** rng.uniform(0, 3))) for cell in cells]
+    with (
+        patch.object(expected_rates, "_derivatives", wraps=expected_rates._derivatives) as steps,
+        patch.object(expected_rates, "_curvature_times", wraps=expected_rates._curvature_times) as iterations,
+    ):
+        rows = as_pandas(learning.store_sku_expected_rates(spark, write_tables(tmp_path, daily_sales=daily)))
+    assert len(rows) == len(cells)
+    assert_margins_match(rows)
+    assert steps.call_count + iterations.call_count <= 35
