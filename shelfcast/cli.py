@@ -1,4 +1,4 @@
-"""The command line: the three stages, any batch job, or a streaming job."""
+"""The command line: the three stages, the Monday routine, any batch job, or a streaming job."""
 
 import argparse
 import inspect
@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import fields, replace
+from datetime import date
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -14,7 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
 from shelfcast.operators.weekly import WEEK_LABELS
-from shelfcast.plans import backtests, forecasting, learning, loading, maintenance, planning, profiling, quality, stages
+from shelfcast.plans import (
+    backtests,
+    cycle,
+    forecasting,
+    learning,
+    loading,
+    maintenance,
+    planning,
+    profiling,
+    quality,
+    stages,
+    supply,
+)
 from shelfcast.plans.derived import Chain, stored_settings
 from shelfcast.reporting import log, report
 from shelfcast.scratch import scratch_scope
@@ -26,7 +39,21 @@ from shelfcast.streaming.counts import CountOrders, CountSellThrough
 from shelfcast.streaming.feed import CapAlerts, FeedHealth, FeedUpsert
 from shelfcast.streaming.ledger import LiveLedger
 from shelfcast.streaming.sales import SalesFiles, WeeklySales
-
+from shelfcast.streaming.silence import SilentStoreAlarms
+
+JOB_MODULES = (
+    stages,
+    cycle,
+    loading,
+    profiling,
+    quality,
+    supply,
+    forecasting,
+    backtests,
+    planning,
+    learning,
+    maintenance,
+)
 STREAM_JOBS = {
     "weekly_sales": WeeklySales,
     "sales_files": SalesFiles,
@@ -36,15 +63,15 @@ STREAM_JOBS = {
     "fifo_ledger": LiveLedger,
     "count_orders": CountOrders,
     "count_sell_through": CountSellThrough,
+    "silent_store_alarms": SilentStoreAlarms,
 }
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
-    modules = (stages, loading, profiling, quality, forecasting, backtests, planning, learning, maintenance)
     return {
         name: job
-        for module in modules
+        for module in JOB_MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -66,14 +93,18 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
 def _source_format(spark: SparkSession, options: argparse.Namespace) -> schemas.SourceFormat:
     """The input folder's own format, with whatever the command line changes."""
     headers = options.header_map and json.loads(Path(options.header_map).read_text(encoding="utf-8"))
-    given = {"headers": headers, "id_type": options.id_type, "sheet_separator": options.sheet_separator}
+    stated = {name: getattr(options, name) for name in ("id_type", "sheet_separator", "priced_sales")}
+    given = {"headers": headers, **stated}
     return replace(Inputs(spark, options.input).source, **{name: value for name, value in given.items() if value})
 
 
 def _run_stages(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs = Inputs(spark, options.input, options.sales_file, _source_format(spark, options))
-    run = stages.StagedRun(inputs, Outputs(spark, options.output), _settings(spark, options), options.force)
-    if options.command == "run":
+    kind = cycle.MondayCycle if options.command == "cycle" else stages.StagedRun
+    run = kind(inputs, Outputs(spark, options.output), _settings(spark, options), options.force)
+    if options.command == "cycle":
+        run.run_all()
+    elif options.command == "run":
         run.run_all()
         report(totals=run.totals())
     else:
@@ -113,6 +144,7 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--window", type=int, help=f"weeks that the forecast averages ({DEFAULTS.window})")
     command.add_argument("--safety-units", type=float, help=f"units added to the forecast ({DEFAULTS.safety_units})")
     command.add_argument("--horizon", type=int, help=f"weeks replayed or planned ({DEFAULTS.horizon})")
+    command.add_argument("--as-of", type=date.fromisoformat, help="last day of the history (that of the latest sale)")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -128,12 +160,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark property")
         return command
 
-    for name, method in [*[(stage, stage) for stage in stages.STAGE_TABLES], ("run", "run_all")]:
-        stage = add_command(name, _summary(getattr(stages.StagedRun, method)), _run_stages)
+    methods = {stage: getattr(stages.StagedRun, stage) for stage in stages.STAGE_TABLES}
+    for name, method in {**methods, "run": stages.StagedRun.run_all, "cycle": cycle.MondayCycle.run_all}.items():
+        stage = add_command(name, _summary(method), _run_stages)
         stage.add_argument("--sales-file", help="pipe-delimited sales text to read instead of the input folder's sales")
         stage.add_argument("--header-map", help='JSON file such as {"daily_sales": {"Shop": "store_id", ...}, ...}')
         stage.add_argument("--id-type", choices=schemas.ID_TYPES, help="type of the ids (bigint)")
         stage.add_argument("--sheet-separator", help="what separates the fields of the sheet files (a comma)")
+        stage.add_argument("--priced-sales", action="store_true", help="the sales carry price, cost and pack size")
         stage.add_argument("--force", action="store_true", help="rebuild finished stages")
         stage.add_argument("--week-label", choices=WEEK_LABELS, help="the date that names a week")
         _add_settings(stage)
@@ -172,7 +206,8 @@ def main(arguments: list[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(dict(setting.split("=", 1) for setting in options.conf))
     try:
-        Inputs(spark, options.input).check_columns(*schemas.LAYOUTS)
+        inputs = Inputs(spark, options.input, source=_source_format(spark, options) if "id_type" in options else None)
+        inputs.check_columns(*inputs.source.layouts)
         with scratch_scope(spark):
             options.action(spark, options)
     except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:

@@ -11,10 +11,15 @@ WITHOUT_SQL = {
     "approx_sales_profile",
     "approx_sku_caps",
     "approx_store_reach",
+    "budget_order_plan",
+    "budget_sensitivity",
+    "demand_level_shifts",
     "forward_profit_risk",
     "hindsight_best_profit",
     "pair_trend_season_fit",
     "profit_gain_interval",
+    "reconciled_forecast",
+    "reconciliation_errors",
     "safety_stock_for_fill_rate",
     "tuned_smoothing",
 }
