@@ -1,146 +1,150 @@
-"""Finding benchmark passages in training text, with an Aho-Corasick automaton.
+"""Finding benchmark passages in training text, with one Aho-Corasick automaton.
 
 Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased, so changes of
 punctuation, spacing and case hide nothing. The automaton holds every window of consecutive words
 of the benchmark's questions and answers. It reads a normalised text once, whatever the number of
-windows, and its matches are mapped back to positions in the original. No text is shuffled.
+windows, and its matches are mapped back to positions in the original. No text is shuffled or stored.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfcast.functions.arrays import once
-from shelfcast.llm.batches import BARE_WORDS, offsets_of
-from shelfcast.llm.rows import spare_name, stored
-from shelfcast.llm.text import ascii_lower, or_empty
+from shelfcast.llm.automaton import STATE_BYTES, Automaton
+from shelfcast.llm.batches import BARE_WORDS, binaries, bytes_of, offsets_of, sorted_distinct, text_slices
+from shelfcast.llm.rows import spare_name
+from shelfcast.llm.text import or_empty
 
 WINDOW_WORDS = 10
 
-# The most window text that one automaton holds. It takes up to 40 times as much memory in a worker.
-AUTOMATON_BYTES = 8 << 20
+# The most memory that the automaton may take in a worker. It is enough for three million words of benchmark.
+MAX_AUTOMATON_BYTES = 512 << 20
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _FINDING = pa.struct(
     {"n_words": pa.int64(), "n_hit": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": pa.list_(_SPAN)}
 )
 
 
-def benchmark_windows(
-    benchmark: DataFrame, width: int = WINDOW_WORDS, id_col: str = "item_id", text_cols: Sequence[str] = ("text",)
-) -> DataFrame:
-    """The distinct ``window, item_id`` of a benchmark: every ``width`` consecutive words of each text column.
+class _Words:
+    """The normalised words of some texts, end to end, with the bytes of the originals that each came from."""
+
+    def __init__(self, texts: pa.Array):
+        # A space after each text keeps its last word from the next one's first.
+        self.data, self.text_starts = bytes_of(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
+        bare = self.data.tobytes().translate(BARE_WORDS)
+        edges = np.flatnonzero(np.diff(np.frombuffer(bare, np.uint8) != ord(" "), prepend=False))
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.values = binaries(np.frombuffer(bare.translate(None, b" "), np.uint8), offsets_of(self.ends - self.starts))
+        self.offsets = self.starts.searchsorted(self.text_starts)
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        return self.offsets.searchsorted(words, "right") - 1
+
+    def spans(self, firsts: np.ndarray, lasts: np.ndarray) -> pa.Array:
+        """Ranges of words as code points from the start of their text."""
+        places = np.array([self.starts[firsts], self.ends[lasts], self.text_starts[self.text_of(firsts)]])
+        start, end, origin = places - np.flatnonzero(self.data & 0xC0 == 0x80).searchsorted(places)
+        return pa.StructArray.from_arrays([start - origin, end - origin], fields=list(_SPAN))
+
+
+def _lists(owners: np.ndarray, values: pa.Array | np.ndarray, n_owners: int) -> pa.Array:
+    """Values, which are in the order of their numbered owners, as a list per owner."""
+    return pa.ListArray.from_arrays(owners.searchsorted(np.arange(n_owners + 1)).astype(np.int32), values)
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(sorted_distinct(left.astype(np.int64) << 32 | right), 1 << 32)
+
 
-    A shorter text is one window; one that is null or has no words gives none.
+def benchmark_automaton(
+    benchmark: DataFrame,
+    width: int = WINDOW_WORDS,
+    id_col: str = "item_id",
+    text_cols: Sequence[str] = ("text",),
+    max_bytes: int = MAX_AUTOMATON_BYTES,
+) -> Broadcast:
+    """The automaton of every ``width`` consecutive words in each text column of a benchmark, broadcast.
+
+    A shorter text is one window; one that is null or has no words gives none. The benchmark is
+    measured before it is collected, and refused if its automaton could exceed ``max_bytes``. The
+    result serves any number of scans; ``destroy`` it after the last to free its memory at once.
     """
+    if width < 1:
+        raise ValueError("A window needs at least one word.")
     item_id = F.col(id_col).cast("string").alias("item_id")
-    texts = benchmark.select(item_id, F.explode(F.array(*text_cols)).alias("text"))
-    words = F.regexp_extract_all(ascii_lower(F.make_valid_utf8("text")), F.lit(_WORD), 0)
-    items = texts.select("item_id", once(words).alias("words")).where(F.size("words") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
-    return items.select(F.explode(windows).alias("window"), "item_id").distinct()
-
-
-def _padded(words: bytes) -> str:
-    """One character per byte, between spaces, so that only whole words match."""
-    return f" {words.decode('latin-1')} "
-
-
-def _build_automaton(windows: DataFrame) -> ahocorasick.Automaton:
-    items_of = defaultdict(list)
-    for window, item_id in windows.collect():
-        items_of[window].append(item_id)
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in items_of.items():
-        automaton.add_word(_padded(window.encode()), (window.count(" ") + 1, frozenset(item_ids) - {None}))
-    automaton.make_automaton()
-    return automaton
-
-
-def _edges(inside: np.ndarray) -> np.ndarray:
-    """The starts and the ends of the runs of true values, as two rows."""
-    return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).T
-
-
-def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
-    """The finding for one text, joined with what ``earlier`` automata found in it."""
-    bare = text.translate(BARE_WORDS)
-    words = bare.split()
-    finding = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
-    matches = list(automaton.iter(_padded(b" ".join(words)))) if len(automaton) else []
-    if not matches:
-        return finding
-
-    word_bytes = _edges(np.frombuffer(bare, np.uint8) != ord(" "))
-    characters_before = offsets_of(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
-    starts, ends = characters_before[word_bytes]
-    # A match ends on the space after its last word.
-    spaces = offsets_of(word_bytes[1] - word_bytes[0] + 1)
-    stops = np.searchsorted(spaces, [position for position, _ in matches])
-    firsts = stops - [n_words for _, (n_words, _) in matches]
-    depth = np.bincount(firsts, minlength=len(spaces)) - np.bincount(stops, minlength=len(spaces))
-    hit = np.cumsum(depth)[:-1] > 0
-    for span in finding["spans"]:
-        hit[slice(*np.searchsorted(starts, [span["start"], span["end"]]))] = True
-    return {
-        "n_words": len(words),
-        "n_hit": int(hit.sum()),
-        "item_ids": sorted(set(finding["item_ids"]).union(*{item_ids for _, (_, item_ids) in matches})),
-        "spans": [{"start": starts[first], "end": ends[stop - 1]} for first, stop in _edges(hit).T],
-    }
-
-
-def _scan_with(automaton: Broadcast, text: Column, earlier: Column) -> Column:
-    @F.arrow_udf(from_arrow_type(_FINDING))
-    def scan(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        pairs = zip(texts, findings.to_pylist(), strict=True)
-        return pa.array([_scan(automaton.value, text.as_py(), finding) for text, finding in pairs], _FINDING)
-
-    return scan(text.cast("binary"), earlier)
+    items = benchmark.select(item_id, F.explode(F.array(*text_cols)).alias("text")).dropna(subset="text").distinct()
+    states = F.regexp_count("text", F.lit(_WORD)).cast("bigint") * width
+    size = items.agg(F.sum(states * STATE_BYTES + F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
+    if (size or 0) > max_bytes:
+        raise ValueError(f"The benchmark's automaton may take {size} bytes in each worker; max_bytes is {max_bytes}.")
+
+    item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
+    words, names = _Words(texts), item_ids.drop_null().unique().sort()
+    numbered, n_words = words.values.dictionary_encode(), np.diff(words.offsets)
+    owners = np.repeat(np.arange(len(texts)), n_words)
+    lengths = np.minimum(n_words, width)[owners]
+    starts = np.flatnonzero(np.arange(len(owners)) + lengths <= words.offsets[owners + 1])
+    automaton, ends = Automaton.build(numbered.indices.to_numpy(), starts, lengths[starts], len(numbered.dictionary))
+
+    end_states, sources = sorted_distinct(ends), pc.index_in(item_ids, names).fill_null(-1).to_numpy()[owners[starts]]
+    named = sources >= 0
+    items_of = _lists(*_distinct_pairs(end_states.searchsorted(ends[named]), sources[named]), len(end_states))
+    # Plain arrays travel, since executors need not have this package's classes.
+    parts = (vars(automaton), numbered.dictionary, end_states, items_of, names.cast(pa.string()))
+    return benchmark.sparkSession.sparkContext.broadcast(parts)
+
+
+def _scan(
+    texts: pa.Array, arrays: dict, vocabulary: pa.Array, end_states: np.ndarray, items_of: pa.Array, names: pa.Array
+) -> pa.Array:
+    words = _Words(texts)
+    firsts, stops, ends = Automaton(**arrays).matches(pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy())
+    within_text = words.text_of(firsts) == words.text_of(stops - 1)
+    firsts, stops, ends = firsts[within_text], stops[within_text], ends[within_text]
+
+    rows, windows = _distinct_pairs(words.text_of(firsts), end_states.searchsorted(ends))
+    sources = items_of.take(windows)
+    rows, items = _distinct_pairs(rows[sources.value_parent_indices().to_numpy()], sources.flatten().to_numpy())
+
+    # With starts and stops each in order, a run of hit words ends wherever the next start lies beyond a stop.
+    firsts, stops = np.sort(firsts), np.sort(stops)
+    breaks = np.flatnonzero((firsts[1:] > stops[:-1]) | (words.text_of(firsts[1:]) != words.text_of(firsts[:-1])))
+    firsts, stops = np.append(firsts[:1], firsts[breaks + 1]), np.append(stops[breaks], stops[-1:])
+    n_hit = np.bincount(words.text_of(firsts), stops - firsts, len(texts)).astype(np.int64)
+    spans = _lists(words.text_of(firsts), words.spans(firsts, stops - 1), len(texts))
+    columns = [np.diff(words.offsets), n_hit, _lists(rows, names.take(items), len(texts)), spans]
+    return pa.StructArray.from_arrays(columns, fields=list(_FINDING))
 
 
 def mark_contamination(
-    docs: DataFrame,
-    windows: DataFrame,
-    into: str = "contamination",
-    text_col: str = "text",
-    automaton_bytes: int = AUTOMATON_BYTES,
+    docs: DataFrame, automaton: Broadcast, into: str = "contamination", text_col: str = "text"
 ) -> DataFrame:
-    """Add a struct ``into`` that tells where the ``benchmark_windows`` occur in each text.
+    """Add a struct ``into`` that tells where the windows of a ``benchmark_automaton`` occur in each text.
 
     Its fields are ``n_words``, ``n_hit`` (words inside any occurrence), ``item_ids`` (sorted
     strings) and ``spans``: the runs of hit words, in code points of the original text from 0, ends
-    excluded. Every row is judged alone and kept, repeated or not. A null text has no words. An item
-    without an id causes hits but is not listed, and an empty benchmark hits nothing. A column named
-    ``into`` is replaced; others stay.
-
-    The windows are measured before they are broadcast. If they exceed ``automaton_bytes`` they are
-    dealt to several automata, which scan one after the other with the same result.
+    excluded. Every row is judged alone and kept, repeated or not, and an empty table stays empty. A
+    null text has no words, and a text of any length is scanned whole. An item without an id causes
+    hits but is not listed, and an empty benchmark hits nothing. A column named ``into`` is replaced;
+    others stay.
     """
-    windows = stored(windows, "benchmark-windows")
-    size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0]
-    n_automata = math.ceil((size or 1) / automaton_bytes)
-    finding, earlier = spare_name("finding"), F.lit(None).cast(from_arrow_type(_FINDING))
-    for number in range(n_automata):
-        if number:
-            docs, earlier = stored(docs, "scanned-texts"), F.col(finding)
-        share = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(n_automata)) == number)
-        automaton = docs.sparkSession.sparkContext.broadcast(_build_automaton(share))
-        docs = docs.withColumn(finding, _scan_with(automaton, or_empty(text_col), earlier))
-    return docs.withColumn(into, F.col(finding)).drop(finding)
-
-
-def drop_contaminated(docs: DataFrame, windows: DataFrame, text_col: str = "text") -> DataFrame:
+
+    @F.arrow_udf(from_arrow_type(_FINDING))
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_scan(texts[rows], *automaton.value) for rows in text_slices(texts)])
+
+    return docs.withColumn(into, scan(or_empty(text_col).cast("binary")))
+
+
+def drop_contaminated(docs: DataFrame, automaton: Broadcast, text_col: str = "text") -> DataFrame:
     """The rows in whose text no window occurs, with all their columns. Null and empty texts stay."""
     finding = spare_name("contamination")
-    return mark_contamination(docs, windows, finding, text_col).where(F.col(finding)["n_hit"] == 0).drop(finding)
+    return mark_contamination(docs, automaton, finding, text_col).where(F.col(finding)["n_hit"] == 0).drop(finding)

@@ -1,5 +1,6 @@
 """Small text tables for the tests. Every text here is made up for them."""
 
+import hashlib
 import os
 import random
 from pathlib import Path
@@ -49,11 +50,19 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
     return [*rows, rows[-1], (rows[-1][0], prose(2, 70)), (None, prose(1, 80)), (None, prose(3, 90)), (None, None)]
 
 
+def _arrow_rows(schema: dict | pa.Schema, rows: list[tuple]) -> pa.Table:
+    schema = pa.schema(schema)
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
+
+
 def table(spark: SparkSession, schema: dict | pa.Schema, rows: list[tuple]) -> DataFrame:
     """A frame of ``rows``; columns that a row is too short for are null."""
-    schema = pa.schema(schema)
-    columns = [dict(zip(schema.names, row, strict=False)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(columns, schema))
+    return spark.createDataFrame(_arrow_rows(schema, rows))
+
+
+def write_table(folder: Path, name: str, schema: dict | pa.Schema, rows: list[tuple]) -> Path:
+    pq.write_table(_arrow_rows(schema, rows), folder / f"{name}.parquet")
+    return folder
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
@@ -90,3 +99,7 @@ def lower(text: str | None) -> str:
 
 def split_words(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

@@ -1,13 +1,20 @@
 """Benchmark passages against a search of every window at every position. The items are made up."""
 
 import re
+from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
-from shelfcast.llm.decontamination import benchmark_windows, drop_contaminated, mark_contamination
+from shelfcast.llm import jobs
+from shelfcast.llm.automaton import Automaton
+from shelfcast.llm.decontamination import benchmark_automaton, drop_contaminated, mark_contamination
 from tests.compare import records, values
-from tests.llm.samples import documents, lower, odd_documents, prose, table
+from tests.llm.samples import DOCUMENTS, documents, lower, odd_documents, ordered, prose, sha256, table, write_table
 
 ITEMS = {"item_id": pa.int64(), "text": pa.string(), "answer": pa.string()}
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -30,13 +37,12 @@ def brute_force(text: str | None, items: list[tuple]) -> dict:
     return {"n_words": len(words), "n_hit": len(hit), "item_ids": sorted(map(str, found - {None})), "spans": spans}
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 1200], ids=["one automaton", "several"])
-def test_findings_equal_brute_force(spark, automaton_bytes):
+def test_findings_equal_brute_force(spark):
     items = [(9, prose(4, 30, 2)), (10, prose(5, 40, 2)), (10, "ONE, two"), (None, "日本語 🙂"), (3, None), (4, "?!")]
     items += [(5, prose(0, 25)), (5, prose(0, 25)), (6, "éclair İstanbul")]
     rows = [*odd_documents(), *[(100 + seed, prose(seed, 60, 2).replace("a a", "A, a")) for seed in range(30)]]
-    docs, windows = documents(spark, rows), benchmark_windows(table(spark, ITEMS, items))
-    marked = mark_contamination(docs, windows, automaton_bytes=automaton_bytes)
+    docs, windows = documents(spark, rows), benchmark_automaton(table(spark, ITEMS, items))
+    marked = mark_contamination(docs, windows)
     assert marked.columns == docs.columns
     found = records(marked.select("text", "contamination"))
     assert len(found) == len(rows)
@@ -47,19 +53,59 @@ def test_findings_equal_brute_force(spark, automaton_bytes):
 def test_spans_point_into_the_original_text_and_answers_count_too(spark):
     benchmark = table(spark, ITEMS, [(1, "What colour is the café door?", "Deep sea-green")])
     text = "🙂🙂 WHAT   colour\nis the café door!? Not indeep sea green; but (deep, SEA green)."
-    windows = benchmark_windows(benchmark, text_cols=["text", "answer"])
+    windows = benchmark_automaton(benchmark, text_cols=["text", "answer"])
     (spans,) = values(mark_contamination(documents(spark, [(1, text)]), windows), "contamination.spans")
     passages = [text[span["start"] : span["end"]] for span in spans]
     assert passages == ["WHAT   colour\nis the café door", "deep, SEA green"]
 
 
 def test_nine_words_of_an_item_are_no_hit(spark):
-    windows = benchmark_windows(table(spark, ITEMS, [(1, prose(1, 30))]))
+    windows = benchmark_automaton(table(spark, ITEMS, [(1, prose(1, 30))]))
     docs = documents(spark, [(1, prose(1, 9)), (2, prose(1, 10)), (3, None)])
     assert values(drop_contaminated(docs, windows), "doc_id", "`a.b`") == [(1, "a.b"), (3, "a.b")]
 
 
 def test_empty_tables(spark):
-    no_windows = benchmark_windows(table(spark, ITEMS, []))
+    no_windows = benchmark_automaton(table(spark, ITEMS, []))
     assert values(drop_contaminated(documents(spark, [(1, "some words")]), no_windows), "doc_id") == [1]
     assert mark_contamination(documents(spark, []), no_windows).isEmpty()
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), max_size=12), st.integers(0, 500))
+def test_the_automaton_finds_every_occurrence_of_every_pattern(patterns, n_words):
+    lengths, words = np.array(list(map(len, patterns)), int), np.random.default_rng(n_words).integers(-1, 3, n_words)
+    automaton, ends = Automaton.build(np.array(sum(patterns, []), int), lengths.cumsum() - lengths, lengths, 3)
+    assert sorted(zip(*automaton.matches(words), strict=True)) == sorted(
+        {
+            (at, at + len(pattern), end)
+            for pattern, end in zip(patterns, ends, strict=True)
+            for at in range(n_words)
+            if words[at : at + len(pattern)].tolist() == pattern
+        }
+    )
+
+
+def test_a_large_benchmark_takes_one_scan_and_no_copy_of_the_corpus(spark, tmp_path, capsys):
+    items = [(item_id, prose(item_id, 60, 50_000)) for item_id in range(10_000)]
+    quoting = [(100 + at, f"{prose(at, 30)} {items[at * 997][1][40:]}. {items[at][1][:99]}") for at in range(10)]
+    rows = [row for row in odd_documents() if len(row[1] or "") < 1000] + quoting
+    write_table(tmp_path, "benchmark", ITEMS, items)
+    write_table(tmp_path, "documents", DOCUMENTS, rows)
+    with patch.object(DataFrameWriter, "parquet") as write:
+        (report := jobs.benchmark_contamination(spark, tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("EvalPython"), "Exchange" in plan, write.called) == (1, 1, False, False)
+
+    expected, vocabularies = [], [set(item.split()) for _, item in items]
+    for doc_id, text in rows:
+        words = set(WORD.findall(lower(text)))
+        found = brute_force(text, [item for item, own in zip(items, vocabularies, strict=True) if own & words])
+        listed = found["item_ids"]
+        expected.append((doc_id, found["n_words"], found["n_hit"], len(listed), sha256(",".join(listed)), bool(listed)))
+    assert values(report) == ordered(expected) and sum(row[-1] for row in expected) == len(quoting)
+
+
+def test_a_benchmark_is_measured_before_it_is_collected(spark):
+    with pytest.raises(ValueError, match="max_bytes"):
+        benchmark_automaton(table(spark, ITEMS, [(1, prose(1, 30))]), max_bytes=1000)
