@@ -47,8 +47,8 @@ def drop_repeated_lines(
     in the document with the smallest id, however often it occurs there. Positions count from 0.
 
     A null or empty text is one empty line. Rows that share an id count as one document, and each
-    comes back. Rows without an id count as one document that comes after all others. Other columns
-    are not read.
+    comes back. Rows without an id count as one document that comes after all others. Texts and
+    lines of any length are compared whole, and an empty table gives an empty one. Other columns are not read.
 
     Only hashes are counted, map-side first, and a very common line's rows are split by adaptive
     execution in the join. The texts are shuffled once, by id, to meet their dropped positions.

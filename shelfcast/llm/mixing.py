@@ -104,7 +104,8 @@ def allocate_copies(
     Null is a source like any other. A size, priority or weight that is missing or not positive
     counts as 0, and of a source's several weights the largest counts. The draw depends on the seed,
     the id and the size alone, so reruns agree, and rows that tie, such as repeated ones, are drawn
-    together. A column named ``into`` is replaced; others stay.
+    together. A very long document is taken whole or not at all, and an empty table gives an empty one.
+    A column named ``into`` is replaced; others stay.
 
     Ranks are summed in range blocks, so no source is sorted in one task. The rows themselves only
     meet one row per source, and are not shuffled while those are few enough to broadcast.

@@ -152,7 +152,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule], into: str = "quality", t
 
     The base rules come first, then ``rules`` in order. ``reason`` is the first that rejects the
     text, or null if it is kept. Every row is judged alone on its whole text, repeated or not. A null
-    or empty text has no words and fails. A column named ``into`` is replaced; others stay.
+    or empty text has no words and fails, and an empty table stays empty. A column named ``into`` is
+    replaced; others stay.
     """
     counts = F.col(into)
     figures = text_ratios(counts)

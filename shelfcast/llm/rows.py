@@ -11,8 +11,14 @@ from shelfcast.scratch import checkpoint
 # A model is fitted on at most this many labelled documents, unless the caller sets another bound.
 MAX_LABELLED = 20_000
 
+# A list of at most this many ``row_key`` values, of 16 bytes each, is broadcast.
+MAX_BROADCAST_KEYS = 500_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For a session that runs text jobs: executors free a query's shuffle files as soon as it ends.
+SESSION_SETTINGS = {_RELEASE_SHUFFLES: "true"}
+
 
 def spare_name(stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -22,16 +28,18 @@ def spare_name(stem: str) -> str:
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """``checkpoint``, after which executors free the shuffle files behind the table.
 
-    Nothing reads those files again, and a job of several steps would otherwise hold them all.
+    Nothing reads those files again, and a job of several steps would otherwise hold them all. A
+    session that states the setting in ``SESSION_SETTINGS``, either way, is left alone. Only in one that
+    does not is it switched on for the length of the write, since Spark offers no way to ask per query.
     """
     settings = rows.sparkSession.conf
-    if settings.get(_RELEASE_SHUFFLES) == "true":
+    if settings.get(_RELEASE_SHUFFLES, None) is not None:
         return checkpoint(rows, purpose)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return checkpoint(rows, purpose)
     finally:
-        settings.set(_RELEASE_SHUFFLES, "false")
+        settings.unset(_RELEASE_SHUFFLES)
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -40,11 +48,16 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
-    """Mark the narrow side of a join as one that grows with the corpus.
+    """Mark a side of a join as one that grows with the corpus. It is sorted and merged, and so can spill."""
+    return table.hint("merge")
+
+
+def keys_to_match(keys: DataFrame) -> DataFrame:
+    """A stored list of ``row_key`` values, ready to filter texts by a semi or anti join.
 
-    It is shuffled and hashed at every size, which also spares sorting the wide side.
+    It is counted, and broadcast if that allows, so that no text is shuffled. A longer one is merged.
     """
-    return table.hint("shuffle_hash")
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else never_broadcast(keys)
 
 
 def labelled_sample(docs: DataFrame, flags: DataFrame, limit: int, id_col: str, text_col: str) -> DataFrame:

@@ -37,7 +37,7 @@ def count_tokens(
     copies, and appended; a run that stops halfway appends nothing. Without misses no text is shuffled.
 
     A null text is empty and has no tokens, and a long one is counted whole. Repeated rows and null
-    ids come back as they are, and other columns are not read.
+    ids come back as they are, an empty table gives an empty one, and other columns are not read.
     """
     cache = Table(docs.sparkSession, str(cache_dir), CACHE_SCHEMA)
     ours = F.col("tokenizer") == tokenizer.version

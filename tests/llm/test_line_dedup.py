@@ -7,9 +7,10 @@ from collections import defaultdict
 
 import pytest
 
+from shelfcast.llm import jobs
 from shelfcast.llm.line_dedup import drop_repeated_lines
 from tests.compare import values
-from tests.llm.samples import documents, lower, odd_documents, ordered
+from tests.llm.samples import DOCUMENTS, documents, lower, odd_documents, ordered, sha256, write_table
 
 LINES = [
     "All rights reserved",
@@ -59,3 +60,13 @@ def test_the_first_document_keeps_every_occurrence(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
+
+
+def test_the_job_equals_brute_force_and_its_join_can_spill(spark, tmp_path, capsys):
+    rng = random.Random(1)
+    rows = [*odd_documents(), *[(100 + at, "\n".join(rng.choices(LINES, k=at % 6))) for at in range(40)]]
+    report = jobs.repeated_lines(spark, write_table(tmp_path, "documents", DOCUMENTS, rows))
+    expected = [(doc_id, n_lines, len(gone), sha256(text)) for doc_id, text, n_lines, gone in brute_force(rows, 2)]
+    assert values(report) == ordered(expected)
+    report.explain()
+    assert "HashJoin" not in capsys.readouterr().out
