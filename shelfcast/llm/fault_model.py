@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import BARE_WORDS, small_batches, sorted_distinct, text_slices, word_hashes
 from shelfcast.llm.rows import MAX_LABELLED, labelled_sample, stored
 from shelfcast.llm.text import or_empty
+from shelfcast.operators.frames import lookup
 
-# The most words that the model remembers for one fault.
-MAX_WORDS = 100_000
+# Labelled texts are copies if their sets of three-word runs have this Jaccard similarity.
+COPY_SIMILARITY = 0.8
 
 _TOP_WORDS = 3
 # A word's share of faulty documents is believed down to this many standard errors below the observed one.
@@ -37,11 +38,11 @@ _CHARACTER_KINDS = [
 _KIND_OF_BYTE = np.array([[byte in kind for kind in _CHARACTER_KINDS] for byte in range(256)], np.int64)
 
 
-def _describe(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Per text: figures of its shape, its distinct words' hashes, and a hash that near copies mostly share."""
+def _describe(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Per text: figures of its shape, and the sorted hashes of its distinct words and of its runs of three."""
     encoded = texts.cast(pa.binary()).to_pylist()
     hashes, bounds = word_hashes(pa.array([text.translate(BARE_WORDS) for text in encoded]).view(pa.string()))
-    shapes, vocabularies, likenesses = [], [], []
+    shapes, vocabularies, runs = [], [], []
     for text, (start, stop) in zip(encoded, pairwise(bounds), strict=True):
         words, n_words = hashes[start:stop], stop - start + 1
         vocabulary = sorted_distinct(words)
@@ -51,8 +52,8 @@ def _describe(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray
         variety = [(len(vocabulary) + 1) / n_words, (len(triples) + 1) / max(n_words - 2, 1)]
         shapes.append([*kinds, *sizes, *variety])
         vocabularies.append(vocabulary.view(np.int64))
-        likenesses.append(triples[0] if len(triples) else words.sum())
-    return np.array(shapes), vocabularies, np.array(likenesses, np.uint64).view(np.int64)
+        runs.append((triples if len(triples) else vocabulary).view(np.int64))
+    return np.array(shapes), vocabularies, runs
 
 
 def _cautious_share(faulty: np.ndarray | Column, seen: np.ndarray | Column) -> np.ndarray | Column:
@@ -63,7 +64,7 @@ def _cautious_share(faulty: np.ndarray | Column, seen: np.ndarray | Column) -> n
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The telling words of a fault, sorted, with the labelled documents that hold each."""
+    """The telling words of a fault, sorted, with the weight of the labelled documents that hold each."""
 
     words: np.ndarray
     faulty: np.ndarray
@@ -73,41 +74,47 @@ class _Lexicon:
     def evidence(self, vocabulary: np.ndarray, own_label: bool | None = None) -> np.ndarray:
         """How far a text's most telling words exceed the base rate, strongest first.
 
-        A training text passes its ``own_label`` to be taken out of the counts. Otherwise its rare
-        words would give its label away, and the regression would trust them too much.
+        A training text passes its ``own_label`` to be taken out of the counts, along with its copies.
+        Otherwise its rare words would give its label away, and the regression would trust them too much.
         """
         places = np.searchsorted(self.words, vocabulary)
         inside = places < len(self.words)
         places = places[inside][self.words[places[inside]] == vocabulary[inside]]
-        shares = _cautious_share(self.faulty[places] - bool(own_label), self.seen[places] - (own_label is not None))
+        faulty = np.maximum(self.faulty[places] - bool(own_label), 0)
+        shares = _cautious_share(faulty, np.maximum(self.seen[places] - (own_label is not None), faulty))
         return np.sort(np.concatenate([shares - self.base_rate, np.zeros(_TOP_WORDS)]))[: -_TOP_WORDS - 1 : -1]
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_words: int) -> _Lexicon:
-    words = examples.select(F.explode("vocabulary").alias("word"), "label").groupBy("word")
-    counts = words.agg(F.count_if("label").alias("faulty"), F.count("*").alias("seen"))
-    share = _cautious_share(F.col("faulty"), F.col("seen"))
-    telling = counts.where(share > base_rate).orderBy(share.desc(), "word").limit(max_words)
-    return _Lexicon(*np.array(sorted(telling.collect()), np.int64).reshape(-1, 3).T.copy(), base_rate)
+def _weighted_counts() -> tuple[Column, Column]:
+    """The weight of the faulty examples and of all. Rounding makes the sums the same in any order."""
+    return F.round(F.sum(F.col("weight") * F.col("label").cast("int")), 6), F.round(F.sum("weight"), 6)
+
+
+def _learn_lexicon(examples: DataFrame, base_rate: float) -> _Lexicon:
+    """Every telling word. They are among those of the labelled sample, which bounds their number."""
+    words = examples.select(F.explode("vocabulary").alias("word"), "label", "weight").groupBy("word")
+    counts = words.agg(*_weighted_counts()).toDF("word", "faulty", "seen")
+    telling = counts.where(_cautious_share(F.col("faulty"), F.col("seen")) > base_rate).toArrow().sort_by("word")
+    return _Lexicon(*[column.to_numpy() for column in telling.columns], base_rate)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and intercept of a ridge logistic regression, by Newton steps that are halved until they help."""
     mean, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
     design = np.column_stack([(features - mean) / scale, np.ones(len(features))])
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (design @ weights)).sum() + _RIDGE / 2 * weights @ weights
+        return counts @ np.logaddexp(0, (1 - 2 * labels) * (design @ weights)) + _RIDGE / 2 * weights @ weights
 
     weights, step = np.zeros(design.shape[1]), np.inf
     while np.abs(step).max() > 1e-7:
         chances = _sigmoid(design @ weights)
-        curvature = design.T * (chances * (1 - chances)) @ design + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (labels - chances) - _RIDGE * weights)
+        curvature = design.T * (counts * chances * (1 - chances)) @ design + _RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, design.T @ (counts * (labels - chances)) - _RIDGE * weights)
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step
@@ -125,20 +132,19 @@ class _Detector:
         return _sigmoid(features @ self.weights + self.intercept)
 
 
-def _learn_detector(examples: DataFrame, max_words: int) -> _Detector | None:
-    base_rate = examples.agg(F.avg(F.col("label").cast("int"))).first()[0]
+def _learn_detector(examples: DataFrame) -> _Detector | None:
+    base_rate = examples.agg(F.try_divide(*_weighted_counts())).first()[0]
     if base_rate in (None, 0, 1):
         return None
-    lexicon = _learn_lexicon(examples, base_rate, max_words)
+    lexicon = _learn_lexicon(examples, base_rate)
 
     @F.arrow_udf("array<double>")
     def evidence(vocabularies: pa.Array, labels: pa.Array) -> pa.Array:
         pairs = zip(vocabularies.to_numpy(zero_copy_only=False), labels.to_pylist(), strict=True)
         return pa.array([lexicon.evidence(*pair) for pair in pairs], pa.list_(pa.float64()))
 
-    rows = sorted(examples.select(F.concat("shape", evidence("vocabulary", "label")), "label").collect())
-    features, labels = (np.array(column, float) for column in zip(*rows, strict=True))
-    return _Detector(lexicon, *_fit_logistic(features, labels))
+    rows = sorted(examples.select(F.concat("shape", evidence("vocabulary", "label")), "label", "weight").collect())
+    return _Detector(lexicon, *_fit_logistic(*[np.array(column, float) for column in zip(*rows, strict=True)]))
 
 
 @dataclass(frozen=True)
@@ -163,31 +169,47 @@ class FaultModel:
 
 def _describe_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        shapes, vocabularies, likenesses = _describe(batch["text"])
-        yield pa.record_batch(
-            {"flags": batch["flags"], "likeness": likenesses, "shape": list(shapes), "vocabulary": vocabularies}
-        )
+        shapes, vocabularies, runs = _describe(batch["text"])
+        described = {"shape": list(shapes), "vocabulary": vocabularies, "runs": runs}
+        yield pa.record_batch({"example": batch["example"], "flags": batch["flags"], **described})
+
+
+def _weigh(examples: DataFrame) -> DataFrame:
+    """Add ``weight``: 1, shared among the copies of a text that have its labels.
+
+    Texts with the same least hash may be copies. Each is compared in full with the first of them, and
+    one that only shares a passage with it keeps its whole weight. The sample bounds what is broadcast.
+    """
+    alike = examples.groupBy("flags", "least_run").agg(F.min("example").alias("original"), F.count("*").alias("count"))
+    suspects = examples.join(F.broadcast(alike.where(F.col("count") > 1)), ["flags", "least_run"])
+    originals = suspects.where(F.col("example") == F.col("original")).select("original", F.col("runs").alias("theirs"))
+    overlap, sizes = F.size(F.array_intersect("runs", "theirs")), F.size("runs") + F.size("theirs")
+    copies = lookup(suspects, originals, "original").where(overlap * (1 + COPY_SIMILARITY) >= sizes * COPY_SIMILARITY)
+    copies = stored(copies.select("example", "original"), "labelled-copies")
+    weights = lookup(copies, copies.groupBy("original").agg((1 / F.count("*")).alias("weight")), "original")
+    return examples.join(F.broadcast(stored(weights, "example-weights")), "example", "left").fillna(1.0, "weight")
+
+
+def weighted_examples(docs: DataFrame, faults: DataFrame, max_labelled: int, id_col: str, text_col: str) -> DataFrame:
+    """``flags, shape, vocabulary, weight`` for every document of the labelled sample."""
+    sample = labelled_sample(docs, faults, max_labelled, id_col, text_col)
+    schema = "example bigint, flags array<boolean>, shape array<double>, vocabulary array<bigint>, runs array<bigint>"
+    numbered = sample.select(F.xxhash64("doc_id").alias("example"), "flags", "text")
+    described = numbered.mapInArrow(_describe_examples, schema)
+    examples = stored(described.withColumn("least_run", F.zeroifnull(F.get("runs", 0))), "labelled-examples")
+    return _weigh(examples).select("flags", "shape", "vocabulary", "weight")
 
 
 def fit_fault_model(
-    docs: DataFrame,
-    faults: DataFrame,
-    max_labelled: int = MAX_LABELLED,
-    max_words: int = MAX_WORDS,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    docs: DataFrame, faults: DataFrame, max_labelled: int = MAX_LABELLED, id_col: str = "doc_id", text_col: str = "text"
 ) -> FaultModel:
     """Fit on at most ``max_labelled`` documents. ``faults`` has the id and one Boolean column per fault.
 
     A null label teaches nothing about its fault. A fault without both faulty and sound examples has
-    probability 0 everywhere. Near copies with equal labels mostly count once, or every rare word of
-    a much-copied text would look telling.
+    probability 0 everywhere. Every sampled document is learned from, but verified copies share one
+    weight, or every rare word of a much-copied text would look telling.
     """
-    sample = labelled_sample(docs, faults, max_labelled, id_col, text_col).select("flags", "text")
-    schema = "flags array<boolean>, likeness bigint, shape array<double>, vocabulary array<bigint>"
-    alike = sample.mapInArrow(_describe_examples, schema).groupBy("flags", "likeness")
-    examples = alike.agg(F.min(F.struct("shape", "vocabulary")).alias("first")).select("flags", "first.*")
-    examples = stored(examples, "labelled-examples")
+    examples = weighted_examples(docs, faults, max_labelled, id_col, text_col)
     names = [name for name in faults.columns if name != id_col]
     labelled = (examples.withColumn("label", F.col("flags")[at]).dropna(subset="label") for at in range(len(names)))
-    return FaultModel({name: _learn_detector(rows, max_words) for name, rows in zip(names, labelled, strict=True)})
+    return FaultModel({name: _learn_detector(rows) for name, rows in zip(names, labelled, strict=True)})

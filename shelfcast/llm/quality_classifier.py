@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.fault_model import FaultModel
-from shelfcast.llm.rows import never_broadcast, row_key, spare_name, stored
+from shelfcast.llm.rows import keys_to_match, row_key, spare_name, stored
 from shelfcast.llm.text import or_empty
 from shelfcast.operators.frames import lookup
 
@@ -126,7 +126,8 @@ def score_quality(
     ``threshold`` up.
 
     A null text is judged as an empty one. Repeated rows and null ids come back as they are, and
-    each counts toward its site. Other columns are not read. Texts are read once and never shuffled.
+    each counts toward its site. An empty table gives an empty one. Other columns are not read.
+    Texts are read once and never shuffled.
     """
     scores = _score(docs, model, host, path, F.col(id_col).alias("doc_id"), text_col)
     return scores.withColumn("kept", F.col("quality") >= threshold)
@@ -147,5 +148,6 @@ def drop_low_quality(
     """
     key = spare_name("row")
     docs = docs.withColumn(key, row_key(id_col, text_col))
-    kept = _score(docs, model, host, path, F.col(key), text_col).where(F.col("quality") >= threshold)
-    return docs.join(never_broadcast(kept.select(key).distinct()), key, "left_semi").drop(key)
+    best = _score(docs, model, host, path, F.col(key), text_col).groupBy(key).agg(F.max("quality").alias("quality"))
+    rejected = stored(best.where(F.col("quality") < threshold).select(key), "rejected-documents")
+    return docs.join(keys_to_match(rejected), key, "left_anti").drop(key)

@@ -1,16 +1,21 @@
 """The classifier on held-out labels, and the site priors on sites of known quality. Hosts are made up."""
 
+import math
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm import jobs
 from shelfcast.llm.corpus import Corpus
-from shelfcast.llm.fault_model import fit_fault_model
+from shelfcast.llm.fault_model import fit_fault_model, weighted_examples
 from shelfcast.llm.quality_classifier import drop_low_quality, pool_by_site, score_quality, url_site
-from tests.compare import values
-from tests.llm.samples import documents, odd_documents, read_rows, table
+from shelfcast.llm.rows import labelled_sample
+from tests.compare import records, values
+from tests.llm.samples import DOCUMENTS, documents, odd_documents, prose, read_rows, table, write_table
 
 
 def site_columns() -> list:
@@ -84,3 +89,73 @@ def test_without_labels_everything_is_kept(spark, labels):
     untrained = fit_fault_model(documents(spark, []), labels.drop("held_out"))
     assert values(score_quality(documents(spark, [(1, None)]), untrained, *site_columns()), "kept") == [True]
     assert score_quality(documents(spark, []), untrained, *site_columns()).isEmpty()
+
+
+def test_a_shared_footer_costs_no_example_its_weight_and_copies_share_one(spark):
+    strangers = [f"{prose(seed, 40)} {prose(0, 60)}" for seed in range(1, 201)]
+    copies = [f"{prose(500, 200)} copy{number}" for number in range(8)]
+    docs = documents(spark, list(enumerate([*strangers, *copies])))
+    examples = weighted_examples(docs, docs.selectExpr("doc_id", "false AS junk"), 1000, "doc_id", "text")
+    assert values(examples, "weight") == [1 / 8] * 8 + [1] * 200
+
+
+def test_the_labelled_sample_stops_at_its_bound_and_is_spread_over_all_labels(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "string(id) AS text")
+    flags = spark.range(12_000).selectExpr("id AS doc_id", "if(id % 9 = 0, NULL, id % 2 = 0) AS junk")
+    picked = values(labelled_sample(docs, flags, 300, "doc_id", "text"), "doc_id")
+    assert len(set(picked)) == 300 and all(doc_id % 9 for doc_id in picked)
+    assert np.histogram(picked, 3, (0, 9000))[0].min() > 70
+    assert values(labelled_sample(docs.repartition(3), flags.repartition(5), 300, "doc_id", "text"), "doc_id") == picked
+    assert weighted_examples(docs, flags, 40, "doc_id", "text").count() == 40
+
+
+def posteriors(sites: list[tuple], chances: list[float]) -> list[tuple]:
+    """Each document's host, path and own quality, by the textbook nested analysis of variance."""
+    hosts, paths, n, mean = defaultdict(list), defaultdict(list), len(chances), np.mean(chances)
+    for site, chance in zip(sites, chances, strict=True):
+        hosts[site[0]].append(chance)
+        paths[site].append(chance)
+    within = sum(len(own) * np.var(own) for own in paths.values()) / (n - len(paths))
+    by_path = sum(len(own) * (np.mean(own) - np.mean(hosts[host])) ** 2 for (host, _), own in paths.items())
+    by_host = sum(len(own) * (np.mean(own) - mean) ** 2 for own in hosts.values())
+    nested = sum(len(own) ** 2 / len(hosts[host]) for (host, _), own in paths.items())
+    path_size, host_size = (sum(len(own) ** 2 for own in level.values()) / n for level in (paths, hosts))
+    path_spread = (by_path - (len(paths) - len(hosts)) * within) / (n - nested)
+    host_spread = (by_host - (len(hosts) - 1) * within - (nested - path_size) * path_spread) / (n - host_size)
+    strengths = max((within + path_spread) / host_spread, 1), max(within / path_spread, 1)
+
+    def odds(chance: float, doubt: float) -> float:
+        return min(max(chance, doubt), 1 - doubt) / (1 - min(max(chance, doubt), 1 - doubt))
+
+    found = []
+    for site, chance in zip(sites, chances, strict=True):
+        priors = [mean]
+        for own, strength in zip((hosts[site[0]], paths[site]), strengths, strict=True):
+            priors.append((math.fsum(own) - chance + strength * priors[-1]) / (len(own) - 1 + strength))
+        found.append((*priors[1:], 1 / (1 + odds(mean, 0.02) / odds(priors[2], 0.02) / odds(chance, 1e-9))))
+    return found
+
+
+def test_the_job_equals_posteriors_recomputed_in_plain_python(spark, sample_dir, tmp_path):
+    rng, labels = np.random.default_rng(0), read_rows(sample_dir, "labels")
+    junk = {row["doc_id"] for row in labels if not row["quality"]}
+    # Junk favours some of the made-up hosts, and one path of each.
+    rows = [
+        (row["doc_id"], row["text"], *map(str, rng.integers((1, 3) if row["doc_id"] in junk else (3, 14))))
+        for row in read_rows(sample_dir, "documents")
+    ]
+    write_table(tmp_path, "labels", dict.fromkeys(labels[0], pa.int64()), [tuple(row.values()) for row in labels])
+    scores = jobs.document_quality(spark, write_table(tmp_path, "documents", DOCUMENTS, rows))
+    found = sorted(records(scores), key=lambda row: row["doc_id"])
+    chances = [(1 - row["junk_chance"]) * (1 - row["toxic_chance"]) for row in found]
+    expected = posteriors([(source, lang) for _, _, lang, source in sorted(rows)], chances)
+    reported = [(row["host_quality"], row["path_quality"], row["quality"]) for row in found]
+    np.testing.assert_allclose(reported, expected, atol=1e-4)
+    assert [row["kept"] for row in found] == [own >= 0.5 for *_, own in expected] != [own >= 0.5 for own in chances]
+
+
+def test_pages_are_scored_under_the_hosts_and_folders_of_their_addresses(spark, sample_dir):
+    scores = jobs.page_quality(spark, sample_dir).where("quality BETWEEN 0 AND 1")
+    parts = sorted((row["page_id"], row["url"].split("/")) for row in read_rows(sample_dir, "pages"))
+    expected = [(page_id, url[2].lower().removeprefix("www."), url[3]) for page_id, url in parts]
+    assert values(scores, "page_id", "host", "path") == expected
