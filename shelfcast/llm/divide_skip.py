@@ -3,21 +3,28 @@
 A set can be similar to a query only if it occurs in at least T of the inverted lists of the query's
 shingles. The longest lists are set aside, the short ones are merged with a heap, and only the sets
 that occur there often enough are looked up in the long lists, by binary search.
+
+Texts from one template share most of their lists, and no split makes those short. So the sets are
+first sifted by a sketch (Sandes, Teodoro and Melo, 2020) in which each shingle flips one bit. Two
+sketches differ in no more bits than their sets do in shingles, so the sieve loses no link.
 """
 
-import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 
 from shelfcast.llm.batches import run_starts
 
-# The cost of a binary probe against a heap step. It is low because the probes are vectorised.
-_PROBE_COST = 0.001
+# A step of the heap costs about as much as this many binary probes, which are vectorised.
+_HEAP_STEP_COST = 16
+
+# Long lists are probed about this many times before the sets that have fallen behind are dropped.
+_PROBES_AT_ONCE = 4096
 
 
 def merge_skip(lists: Sequence[Sequence[int]], needed: int) -> Iterator[tuple[int, int]]:
@@ -45,37 +52,64 @@ class InvertedLists:
     """For each shingle of some sets, the sorted numbers of the sets that hold it."""
 
     def __init__(self, sets: Sequence[np.ndarray]):
-        self.sizes = np.array([len(shingles) for shingles in sets])
-        shingles = np.concatenate(sets)
+        self.n_sets, shingles = len(sets), np.concatenate(sets)
         order = np.argsort(shingles, kind="stable")
         first = run_starts(shingles[order])
         self.shingles, self.bounds = shingles[order[first]], np.append(np.flatnonzero(first), len(order))
-        self.members = np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.members = np.repeat(np.arange(len(sets)), [len(own) for own in sets])[order]
         # All lists in one ascending array, so that a single binary search serves any list and set.
         self.entries = (np.cumsum(first) - 1) * len(sets) + self.members
 
-    def similar_to(self, query: np.ndarray, threshold: Fraction) -> dict[int, int]:
-        """The overlap with ``query`` of each set, by its number, whose Jaccard similarity reaches the threshold."""
-        part, whole = threshold.as_integer_ratio()
-        smallest = max(int(self.sizes.min()), -(-part * len(query) // whole))
-        needed = -(-part * (len(query) + smallest) // (part + whole))
+    def divide_skip(self, query: np.ndarray, needed: np.ndarray, admitted: np.ndarray) -> dict[int, int]:
+        """The overlap with ``query`` of each ``admitted`` set that has as much as is ``needed`` of it."""
         lists = np.searchsorted(self.shingles, query)
         lists = lists[self.shingles.take(lists, mode="clip") == query]
-        if len(lists) < needed:
+        lengths = self.bounds[lists + 1] - self.bounds[lists]
+        if (may_miss := len(lists) - int(needed[admitted].min())) < 0:
             return {}
 
-        lists = lists[np.argsort(self.bounds[lists] - self.bounds[lists + 1])]
-        n_long = min(needed - 1, int(needed / (_PROBE_COST * math.log2(len(self.sizes)) + 1)))
-        short = [self.members[self.bounds[at] : self.bounds[at + 1]].tolist() for at in lists[n_long:].tolist()]
-        found, overlaps = np.array(list(merge_skip(short, needed - n_long)), int).reshape(-1, 2).T
+        # A set must lie in one of the shortest lists. Further ones are merged if that is cheaper than probing them.
+        lists = lists[np.argsort(lengths)]
+        done = max(may_miss + 1, np.count_nonzero(lengths * _HEAP_STEP_COST < np.count_nonzero(admitted)))
+        short = (self.members[self.bounds[at] : self.bounds[at + 1]] for at in lists[:done].tolist())
+        merged = merge_skip([members[admitted[members]].tolist() for members in short], done - may_miss)
+        found, overlaps = np.array(list(merged), int).reshape(-1, 2).T
+
+        # A list that holds every set needs no probe.
+        n_telling = np.count_nonzero(lengths < self.n_sets)
+        while True:
+            hopeful = overlaps + len(lists) - done >= needed[found]
+            found, overlaps = found[hopeful], overlaps[hopeful]
+            if done >= n_telling or not len(found):
+                return dict(zip(found.tolist(), (overlaps + len(lists) - done).tolist(), strict=True))
+            probes = lists[done : min(done + _PROBES_AT_ONCE // len(found) + 1, n_telling), None] * self.n_sets + found
+            overlaps += (self.entries.take(np.searchsorted(self.entries, probes), mode="clip") == probes).sum(axis=0)
+            done += len(probes)
+
+
+class SetIndex:
+    """Sets to search among. Their lists are built when the first query gets past the sketches."""
 
-        required = part * (len(query) + self.sizes[found])
-        possible = (part + whole) * np.minimum(overlaps + n_long, self.sizes[found]) >= required
-        found, overlaps, required = found[possible], overlaps[possible], required[possible]
-        probes = np.sort(lists[:n_long])[:, None] * len(self.sizes) + found
-        overlaps += (self.entries.take(np.searchsorted(self.entries, probes), mode="clip") == probes).sum(axis=0)
-        similar = (part + whole) * overlaps >= required
-        return dict(zip(found[similar].tolist(), overlaps[similar].tolist(), strict=True))
+    def __init__(self, sets: Sequence[np.ndarray]):
+        self.sets, self.sizes = sets, np.array([len(shingles) for shingles in sets])
+        self.n_bits = 64 << (int(self.sizes.mean()) // 64).bit_length()
+        self.sketches = np.column_stack([self._sketch(shingles) for shingles in sets])
+
+    def _sketch(self, shingles: np.ndarray) -> np.ndarray:
+        return np.packbits(np.bincount(shingles & (self.n_bits - 1), minlength=self.n_bits) & 1).view(np.uint64)
+
+    @cached_property
+    def lists(self) -> InvertedLists:
+        return InvertedLists(self.sets)
+
+    def similar_to(self, query: np.ndarray, threshold: Fraction, among: np.ndarray | bool = True) -> dict[int, int]:
+        """The overlap with ``query`` of each set, by its number, whose Jaccard similarity reaches the threshold."""
+        part, whole = threshold.as_integer_ratio()
+        together = self.sizes + len(query)
+        needed = (part * together + part + whole - 1) // (part + whole)
+        differing = np.bitwise_count(self.sketches ^ self._sketch(query)[:, None]).sum(axis=0, dtype=np.int32)
+        admitted = among & (np.maximum(differing, np.abs(self.sizes - len(query))) <= together - 2 * needed)
+        return self.lists.divide_skip(query, needed, admitted) if admitted.any() else {}
 
 
 def link_groups(
@@ -102,8 +136,8 @@ def link_groups(
                 continue
             if index is None or 2 * n_unreached <= len(indexed):
                 indexed = np.flatnonzero(unreached)
-                index = InvertedLists([sets[at] for at in indexed])
-            for partner in indexed[list(index.similar_to(sets[number], threshold))]:
+                index = SetIndex([sets[at] for at in indexed])
+            for partner in indexed[list(index.similar_to(sets[number], threshold, unreached[indexed]))]:
                 if unreached[partner]:
                     reached = members.pop(groups[partner])
                     unreached[reached] = False

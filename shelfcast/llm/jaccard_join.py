@@ -10,7 +10,7 @@ The steps before it decide which sets share a tile, and none of them can lose a
 4. Each set is searched in a tile around the most typical set that it shares a list with. These
    tiles overlap, so a family of near copies of any size is connected in time proportional to it.
 5. Where a list still holds several groups, the sets outside its largest group are searched against
-   everything on the list.
+   everything on the list. Two blocks of such sets meet once, not once in each direction.
 
 ``similar_pairs`` skips step 4 and searches every set in step 5, which gives the links themselves.
 """
@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.divide_skip import InvertedLists, link_groups
-from shelfcast.llm.rows import never_broadcast, row_key, spare_name, stored
-from shelfcast.llm.shingles import private_shingles, set_summary, shingles_of
+from shelfcast.llm.divide_skip import SetIndex, link_groups
+from shelfcast.llm.rows import keys_to_match, row_key, spare_name, stored
+from shelfcast.llm.shingles import private_shingles, set_summary, shingle_set
 from shelfcast.llm.text import or_empty
 from shelfcast.operators.frames import lookup, stack
 
@@ -32,7 +32,10 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 # A tile holds about this many shingles of queries, and as many of candidates.
-TILE_SHINGLES = 100_000
+TILE_SHINGLES = 1_000_000
+
+# Tiles are this many times smaller where that repeats few sets: around a leader, and for a few queries.
+_SMALL_TILE_RATIO = 10
 
 # Work within a tile can grow with the square of its sets, so short ones count as at least this many shingles.
 # Small tiles cost nothing around a leader, whereas in the last step they repeat more candidates.
@@ -52,6 +55,11 @@ def _spare(size: Column, threshold: Fraction) -> Column:
     return F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
 
 
+def _rank() -> Column:
+    """What orders the documents of a group, so that the least is its ``first``."""
+    return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key")
+
+
 def _within_reach() -> Column:
     """Whether a posting can pair with any of those whose ``least_size`` and ``most_reach`` are beside it."""
     return (F.col("size") <= F.col("most_reach")) & (F.col("reach") >= F.col("least_size"))
@@ -65,15 +73,10 @@ def _open_sets(texts: DataFrame, sets: DataFrame, width: int, threshold: Fractio
     n_private = F.when(F.count("*").over(Window.partitionBy("tag")) == 1, F.col("n_private"))
     counted = counted.withColumn("n_private", n_private).fillna(0, "n_private")
     hopeful = counted.where(F.col("n_private") <= _spare(F.col("size"), threshold))
-    hopeful = stored(hopeful.select("first.row_key", "set_id", "first", "size"), "open-sets")
-
-    nodes = texts.join(never_broadcast(hopeful), "row_key").select(
-        F.monotonically_increasing_id().alias("node"),
-        "set_id",
-        "first",
-        "size",
-        shingles_of("text", width).alias("shingles"),
-    )
+    hopeful = stored(hopeful.select("first.row_key"), "open-sets")
+
+    nodes = texts.join(keys_to_match(hopeful), "row_key", "left_semi").withColumn("set", shingle_set("text", width))
+    nodes = nodes.select(F.monotonically_increasing_id().alias("node"), _rank().alias("first"), "set.*")
     return stored(nodes, "shingle-sets")
 
 
@@ -106,12 +109,13 @@ def _postings(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return stored(postings.select("shingle", "node", "size", "reach", "leader"), "postings")
 
 
-def _cut(rows: DataFrame, key: list[str], into: str, tile_shingles: int, least_size: int = _LEAST_SIZE) -> DataFrame:
-    """Add ``into``, which spreads the nodes of each key over the ``n_tiles`` that their sizes need."""
+def _cut(rows: DataFrame, key: list[str], into: str, room: Column, least_size: int = _LEAST_SIZE) -> DataFrame:
+    """Add ``into``, which spreads the nodes of each key over ``n_tiles`` of ``room`` shingles, and their ``load``."""
     # However small the tiles are, only its own size makes a set fill more than a twentieth of one.
-    weight = F.greatest("size", F.lit(min(least_size, tile_shingles // 20)))
-    totals = rows.groupBy(*key).agg(F.ceil(F.sum(weight) / tile_shingles).alias("n_tiles"))
-    return lookup(rows, totals, *key).withColumn(into, F.pmod(F.xxhash64("node"), "n_tiles"))
+    weight = F.sum(F.greatest("size", F.least(F.lit(least_size), room / 20)))
+    n_tiles = F.ceil(weight / F.max(room))
+    totals = rows.groupBy(*key).agg(n_tiles.alias("n_tiles"), (weight / n_tiles).alias("load"))
+    return lookup(rows, totals, *key).withColumn(into, F.pmod(F.xxhash64("node", F.lit(into)), "n_tiles"))
 
 
 def _search(seats: DataFrame, tile: list[str], nodes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -141,25 +145,33 @@ def _link_around_leaders(homes: DataFrame, nodes: DataFrame, threshold: Fraction
     block, draw = F.col("block"), F.pmod(F.xxhash64("node", "home"), F.col("n_tiles") * _BRIDGE_EVERY)
     second_block = F.when(draw < F.col("n_tiles"), draw).otherwise(block)
     taken = F.array(seat(block, "home", _LEADER), seat(block, "node", _QUERY), seat(second_block, "node", _QUERY))
-    seats = _cut(homes, ["home"], "block", tile_shingles, _LEAST_SIZE_AT_HOME).select("home", F.inline(taken))
+    small = F.lit(tile_shingles / _SMALL_TILE_RATIO)
+    seats = _cut(homes, ["home"], "block", small, _LEAST_SIZE_AT_HOME).select("home", F.inline(taken))
     return _search(seats.withColumn("group", F.col("node")), ["home", "block"], nodes, threshold)
 
 
-def _seat_together(asking: DataFrame, offered: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles in which each set of the ``asking`` postings meets each one ``offered`` on its lists exactly once.
+def _seat_together(postings: DataFrame, asks: Column, tile_shingles: int) -> DataFrame:
+    """Tiles in which any two sets on a list meet, if at least one of them ``asks`` there.
 
     The queries of one home form blocks, and a candidate is sent once to each block that wants it,
-    however many queries and lists it has in common with the block.
+    however many queries and lists it has in common with the block. A set that asks is not sent to
+    the blocks after its own, since their queries come to it.
     """
-    queries = _cut(asking.select("home", "node", "group", "size").distinct(), ["home"], "block", tile_shingles)
-    queries = stored(queries, "query-blocks")
-    wants = lookup(asking, queries.select("node", "block"), "node").groupBy("shingle", "home", "block")
+    queries = postings.where(asks).select("home", "node", "group", "size").distinct()
+    queries = stored(_cut(queries, ["home"], "block", F.lit(tile_shingles)), "query-blocks")
+    placed = lookup(postings, queries.select("node", "block", "load"), "node")
+    turn = F.struct("home", "block")
+    wants = placed.where(asks).groupBy("shingle", "home", "block", F.col("load").alias("query_load"))
     wants = wants.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
-    wanted = wants.join(offered.drop("home"), "shingle").where(_within_reach())
-    candidates = wanted.select("home", "block", "node", "group", "size").distinct()
-    candidates = stored(_cut(candidates, ["home", "block"], "slice", tile_shingles), "candidate-sets")
+    offered = placed.select("shingle", "node", "group", "size", "reach", F.when(asks, turn).alias("own_turn"))
+    wanted = wants.join(offered, "shingle").where(_within_reach() & (turn <= F.coalesce("own_turn", turn)))
+
+    candidates = wanted.select("home", "block", "query_load", "node", "group", "size").distinct()
+    room = F.greatest("query_load", F.lit(tile_shingles / _SMALL_TILE_RATIO))
+    candidates = stored(_cut(candidates, ["home", "block"], "slice", room), "candidate-sets")
     queries = queries.join(candidates.select(*_PAIR_TILE).distinct(), ["home", "block"])
-    return stack([queries.withColumn("part", F.lit(_QUERY)), candidates.withColumn("part", F.lit(_CANDIDATE))])
+    seats = stack([queries.withColumn("part", F.lit(_QUERY)), candidates.withColumn("part", F.lit(_CANDIDATE))])
+    return seats.select(*_PAIR_TILE, "node", "group", "part")
 
 
 def _link_across_groups(postings: DataFrame, nodes: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
@@ -168,7 +180,7 @@ def _link_across_groups(postings: DataFrame, nodes: DataFrame, threshold: Fracti
     lists = shares.agg(F.count("*").alias("n_groups"), F.max(F.struct("count", "group")).group.alias("largest"))
     mixed = lookup(postings, lists.where(F.col("n_groups") > 1), "shingle").where(F.isnotnull("largest"))
     mixed = stored(mixed, "mixed-lists")
-    seats = _seat_together(mixed.where(F.col("group") != F.col("largest")), mixed, tile_shingles)
+    seats = _seat_together(mixed, F.col("group") != F.col("largest"), tile_shingles)
     return _search(seats, _PAIR_TILE, nodes, threshold)
 
 
@@ -216,7 +228,7 @@ def _shingle(
     set_id = F.when(F.col("size") > 0, F.col("set_id")).otherwise(F.to_json("row_key").cast("binary"))
     rows = stored(rows.withColumn("set_id", set_id), "document-sets")
 
-    first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key")).alias("first")
+    first = F.min(_rank()).alias("first")
     sets = stored(rows.groupBy("set_id", "tag", "size").agg(first, F.count("*").alias("n_rows")), "distinct-sets")
     return rows, sets, _open_sets(texts, sets, width, threshold)
 
@@ -246,7 +258,7 @@ def near_duplicate_groups(
 
     A text that is null or has no words has no shingles and no links. Every row is placed by its
     text and comes back, even if its id is repeated or null; ``component_id`` is null only where a
-    whole component has no id. Other columns are not read.
+    whole component has no id. An empty table gives an empty one. Other columns are not read.
     """
     rows, components = _group(docs, width, _exactly(threshold), tile_shingles, id_col, text_col)
     return lookup(rows, components, "set_id").select(
@@ -266,11 +278,16 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, null last. Of rows with the same id and text, any one stays.
     """
-    _, components = _group(docs, width, _exactly(threshold), tile_shingles, id_col, text_col)
-    key = spare_name("row")
-    keepers = stored(components.select(F.col("first.row_key").alias(key)).distinct(), "first-documents")
-    kept = docs.withColumn(key, row_key(id_col, text_col)).join(never_broadcast(keepers), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    rows, components = _group(docs, width, _exactly(threshold), tile_shingles, id_col, text_col)
+    key, is_first = spare_name("row"), (F.col("row_key") == F.col("first.row_key")).alias("is_first")
+    fates = lookup(rows, components, "set_id").groupBy(F.col("row_key").alias(key), is_first).count()
+    surplus = stored(fates.where(~F.col("is_first") | (F.col("count") > 1)), "surplus-documents")
+
+    docs = docs.withColumn(key, row_key(id_col, text_col))
+    kept = docs.join(keys_to_match(surplus.select(key)), key, "left_anti")
+    if not (repeated := surplus.where("is_first").select(key)).isEmpty():
+        kept = kept.union(docs.join(keys_to_match(repeated), key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def similar_pairs(
@@ -296,21 +313,21 @@ def similar_pairs(
     def search(tile: pa.Table) -> pa.Table:
         numbers, shingles, parts = (tile[name].to_numpy() for name in ("node", "shingles", "part"))
         asks = parts == _QUERY
-        index, candidates = InvertedLists(shingles[~asks]), numbers[~asks].tolist()
+        index, candidates = SetIndex(shingles[~asks]), numbers[~asks].tolist()
         links = [
             (node, candidates[at], overlap)
             for node, query in zip(numbers[asks].tolist(), shingles[asks], strict=True)
             for at, overlap in index.similar_to(query, threshold).items()
-            if node < candidates[at]
+            if node != candidates[at]
         ]
         fields = pa.struct(dict.fromkeys(("node", "other", "overlap"), pa.int64()))
         return pa.Table.from_struct_array(pa.array(links, fields))
 
-    tiles = lookup(_seat_together(postings, postings, tile_shingles), nodes.select("node", "shingles"), "node")
+    tiles = lookup(_seat_together(postings, F.lit(True), tile_shingles), nodes.select("node", "shingles"), "node")
     links = tiles.groupBy(*_PAIR_TILE).applyInArrow(search, "node bigint, other bigint, overlap bigint")
     ends = nodes.select("node", F.struct("first", "size"))
     links = lookup(lookup(links, ends.toDF("node", "one"), "node"), ends.toDF("other", "another"), "other")
-    # A repeated row is several nodes, which link to each other and repeat each other's links.
+    # A link within a block is found from both ends. A repeated row is several nodes, which link to each other.
     links = links.where(F.col("one") != F.col("another")).select(
         F.least("one", "another").alias("one"), F.greatest("one", "another").alias("another"), "overlap"
     )

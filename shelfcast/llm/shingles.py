@@ -55,14 +55,16 @@ def _tag(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles) - (1 << 63)
 
 
-def shingles_of(text: Column | str, width: int) -> Column:
-    """The sorted array of the distinct shingles of a text that is not null."""
+def shingle_set(text: Column | str, width: int) -> Column:
+    """A struct of the sorted distinct ``shingles`` of a text that is not null, with their ``size`` and ``set_id``."""
+    fields = pa.struct({"size": pa.int64(), "set_id": pa.binary(), "shingles": pa.list_(pa.int64())})
 
-    @F.arrow_udf("array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_shingle_sets(texts, width)), pa.list_(pa.int64()))
+    @F.arrow_udf("size bigint, set_id binary, shingles array<bigint>")
+    def shingle(texts: pa.Array) -> pa.Array:
+        sets = _shingle_sets(texts, width)
+        return pa.array([(len(members), xxhash.xxh3_128_digest(members), members) for members in sets], fields)
 
-    return shingles(text)
+    return shingle(text)
 
 
 def set_summary(text: Column | str, width: int) -> Column:

@@ -11,12 +11,22 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import jaccard_join
+from shelfcast.llm import jaccard_join, jobs
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.divide_skip import InvertedLists, link_groups, merge_skip
+from shelfcast.llm.divide_skip import SetIndex, link_groups, merge_skip
 from shelfcast.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.compare import values
-from tests.llm.samples import documents, lower, odd_documents, ordered, prose, split_words, table
+from tests.llm.samples import (
+    DOCUMENTS,
+    documents,
+    lower,
+    odd_documents,
+    ordered,
+    prose,
+    split_words,
+    table,
+    write_table,
+)
 
 SETS = st.lists(st.frozensets(st.integers(-4, 4), min_size=1), min_size=1, max_size=25)
 THRESHOLDS = st.sampled_from([Fraction(1, 3), Fraction(1, 2), Fraction(4, 5), Fraction(1)])
@@ -74,12 +84,21 @@ def test_merge_skip_counts_like_a_counter(lists, needed):
 def test_search_with_many_short_and_long_lists():
     rng = np.random.default_rng(0)
     sets = [np.flatnonzero(rng.random(3000) < np.linspace(0.88, 1, 3000)) for _ in range(60)]
-    index, threshold, members = InvertedLists(sets), Fraction(89, 100), [frozenset(own.tolist()) for own in sets]
+    index, threshold, members = SetIndex(sets), Fraction(89, 100), [frozenset(own.tolist()) for own in sets]
     for query, own in zip(sets[:10], members, strict=False):
         expected = {at: len(own & other) for at, other in enumerate(members) if similar(own, other, threshold)}
         assert index.similar_to(query, threshold) == expected
 
 
+@settings(deadline=None)
+@given(SETS, THRESHOLDS, st.sampled_from([1, 64]))
+def test_a_search_is_exact_even_if_all_shingles_fall_on_one_bit_of_the_sketch(sets, threshold, spacing):
+    index = SetIndex([np.array(sorted(own)) * spacing for own in sets])
+    for own, query in zip(sets, index.sets, strict=True):
+        expected = {at: len(own & other) for at, other in enumerate(sets) if similar(own, other, threshold)}
+        assert index.similar_to(query, threshold) == expected
+
+
 @settings(deadline=None)
 @given(SETS, THRESHOLDS, st.data())
 def test_flooding_loses_no_link_of_a_query_and_invents_none(sets, threshold, data):
@@ -107,6 +126,15 @@ def test_groups_equal_brute_force(spark, width, threshold, tile_shingles):
     assert values(found) == brute_force(rows, width, Fraction(threshold))
 
 
+def test_the_job_equals_brute_force_on_texts_from_one_template(spark, tmp_path):
+    rng, words = random.Random(0), prose(1, 160).split()
+    texts = [[word + rng.choice("12") * (at % 10 == 5) for at, word in enumerate(words)] for _ in range(500)]
+    rows = [*odd_documents(), *enumerate(map(" ".join, texts), 100)]
+    expected = brute_force(rows, 3, Fraction(9, 10))
+    assert 100 < len({component for *_, component in expected}) < 400
+    assert values(jobs.near_duplicates(spark, write_table(tmp_path, "documents", DOCUMENTS, rows))) == expected
+
+
 def test_a_large_family_is_connected_without_comparing_all_pairs(spark, monkeypatch):
     words, sizes, store = prose(1, 150).split(), {}, jaccard_join.stored
 
@@ -135,7 +163,9 @@ def test_pairs_equal_brute_force(spark):
     ]
 
 
-def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
+@pytest.mark.parametrize("max_broadcast_keys", [1000, 0], ids=["keys broadcast", "keys merged"])
+def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr("shelfcast.llm.rows.MAX_BROADCAST_KEYS", max_broadcast_keys)
     words = prose(1, 104).split()
     at_threshold, below = " ".join(words[:84]), " ".join(words[21:])
     rows = [(5, " ".join(words)), (3, at_threshold), (3, at_threshold), (None, at_threshold), (7, below)]
