@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.rows import stored
 from shelfcast.llm.text import or_empty
 from shelfcast.llm.warc_source import read_warc, write_warc
-from shelfcast.operators.frames import lookup
+from shelfcast.operators.frames import lookup, stack, without
+from shelfcast.sources import files
 
 # A revisit record has more headers than a response, so it saves little on a smaller payload.
 MIN_REVISIT_BYTES = 1000
@@ -29,6 +30,18 @@ def _as_map(fields: dict[str, Column]) -> Column:
     return F.map_from_arrays(F.lit(list(fields)), F.array(*values))
 
 
+def _page_id() -> Column:
+    return F.try_element_at("headers", F.lit(_PAGE_ID.lower())).cast("bigint").alias("page_id")
+
+
+def _archived(spark: SparkSession, folder: str) -> DataFrame:
+    """What the headers of a folder's records say. No payload is decoded."""
+    described = ["record_id", "record_type", "date"]
+    records = read_warc(spark, folder, columns=[*described, "target_uri", "payload_digest", "headers"])
+    digest = F.substring_index("payload_digest", ":", -1).alias("digest")
+    return stored(records.select(*described, _page_id(), F.col("target_uri").alias("url"), digest), "archived-records")
+
+
 def archive_pages(
     pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, captured_at: datetime | None = None
 ) -> None:
@@ -37,9 +50,12 @@ def archive_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     a response and the others are revisits that point to it. Smaller pages are all responses.
 
-    Null html is an empty payload, and a null url or id is a missing header. A null id is less than
-    any other. Rows that tie for the largest id are all responses. An empty table adds no file.
-    Other columns are not read.
+    A page that the folder already holds, with the same id, url and payload, is passed over, so a rerun
+    adds nothing. A new page may revisit a response of an earlier run, and a changed one is a new capture.
+
+    Null html is an empty payload, a long one is stored whole, and a null url or id is a missing header.
+    A null id is less than any other. Rows that tie for the largest id are all responses. An empty
+    table adds no file. Other columns are not read.
 
     Copies are found among digests. Payloads are shuffled only if the list of repeated digests is
     too large to broadcast, and adaptive execution then splits a much-copied one.
@@ -47,22 +63,28 @@ def archive_pages(
     payloads = pages.select(F.col("page_id").cast("bigint"), "url", or_empty("html").cast("binary").alias("payload"))
     payloads = payloads.withColumn("digest", F.sha1("payload"))
     payloads = payloads.withColumn("record_id", _record_id("page_id", "url", "digest"))
-    large = payloads.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
-    copies = large.agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("copies"))
+    date = F.lit((captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    payloads, responses = payloads.withColumn("date", date), []
+    if files.exists(pages.sparkSession, str(folder)):
+        archived = _archived(pages.sparkSession, folder)
+        payloads = without(payloads, archived, "record_id")
+        responses.append(archived.where(F.col("record_type") == "response"))
+
+    is_large = F.octet_length("payload") >= min_revisit_bytes
+    original = F.max(F.struct("page_id", "record_id", "url", "date")).alias("original")
+    copies = stack([payloads.where(is_large), *responses]).groupBy("digest").agg(original, F.count("*").alias("copies"))
     originals = stored(copies.where(F.col("copies") > 1).drop("copies"), "repeated-payloads")
 
-    date = F.lit((captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    revisit = F.col("original").isNotNull() & ~F.equal_null("page_id", "original.page_id")
+    revisit = is_large & F.col("original").isNotNull() & ~F.equal_null("page_id", "original.page_id")
     headers = {
         _PAGE_ID: F.col("page_id"),
         "WARC-Profile": F.when(revisit, _IDENTICAL_PAYLOAD),
         "WARC-Refers-To-Target-URI": F.when(revisit, F.col("original.url")),
-        "WARC-Refers-To-Date": F.when(revisit, date),
+        "WARC-Refers-To-Date": F.when(revisit, F.col("original.date")),
     }
     http_headers = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length("payload")}
     columns = {
         "record_type": F.when(revisit, "revisit").otherwise("response"),
-        "date": date,
         "target_uri": F.make_valid_utf8("url"),
         "refers_to": F.when(revisit, F.col("original.record_id")),
         "payload_digest": F.concat(F.lit("sha1:"), "digest"),
@@ -81,8 +103,7 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive. A revisit gets those of its response, whose page is ``refers_to``, or nulls if that is lost.
     """
     described = ["record_type", "record_id", "refers_to", "target_uri", "headers"]
-    page_id = F.try_element_at("headers", F.lit(_PAGE_ID.lower())).cast("bigint")
-    page = [page_id.alias("page_id"), F.col("target_uri").alias("url"), "record_type"]
+    page = [_page_id(), F.col("target_uri").alias("url"), "record_type"]
     responses = read_warc(spark, folder, "record_type = 'response'", [*described, "payload"]).select(
         *page,
         "record_id",

@@ -11,11 +11,12 @@ from pyspark.sql import datasource
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.llm import jobs
 from shelfcast.llm.page_archive import archive_pages, list_archived_pages
 from shelfcast.llm.warc_format import DAMAGE, MalformedWarcError, format_record, gzip_member, open_range, read_records
 from shelfcast.llm.warc_source import WarcReader, read_warc, write_warc
 from tests.compare import records, values
-from tests.llm.samples import ordered, prose, table, with_clashes
+from tests.llm.samples import ordered, prose, table, with_clashes, write_table
 
 PAGES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
 RECORDS = {"record_type": pa.string(), "target_uri": pa.string(), "payload": pa.binary()}
@@ -175,6 +176,21 @@ def test_pages_round_trip_with_revisits(spark, tmp_path):
         assert dict(revisit["headers"])["warc-profile"].endswith("identical-payload-digest")
 
 
+def test_a_rerun_adds_no_record_and_new_pages_revisit_old_ones(spark, tmp_path):
+    def run(pages: list[tuple]) -> list[tuple]:
+        listed = jobs.page_archive(spark, write_table(tmp_path, "pages", PAGES, pages), tmp_path / "out")
+        return values(listed, "page_id", "record_type", "refers_to", "payload_bytes")
+
+    large = "x" * 1000
+    pages = [(2, "u", large), (5, "u", large), (7, None, None), (7, None, None)]
+    first = [(2, "revisit", 5, 1000), (5, "response", None, 1000), *[(7, "response", None, 0)] * 2]
+    assert run(pages) == first
+    files = set(tmp_path.glob("out/pages/*.gz"))
+    assert run(pages) == first and set(tmp_path.glob("out/pages/*.gz")) == files
+    later = run([(1, "u", large), (2, "u", large), (8, "u", "")])
+    assert later == [(1, "revisit", 5, 1000), *first, (8, "response", None, 0)]
+
+
 def test_empty_table(spark, tmp_path):
     archive_pages(table(spark, PAGES, []), tmp_path)
     assert list_archived_pages(spark, tmp_path).isEmpty()
