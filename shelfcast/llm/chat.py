@@ -105,8 +105,8 @@ def format_chats(
     as ``start, end`` in code points and ``start_byte, end_byte`` in UTF-8, from 0, ends excluded.
 
     Turns are ordered by number, null last, and ties by role and text. Repeated rows are repeated
-    turns. A null role or text is empty. Rows without a conversation id form one conversation. Other
-    columns are not read.
+    turns. A null role or text is empty. Rows without a conversation id form one conversation. Texts
+    of any length stay whole, and an empty table gives an empty one. Other columns are not read.
 
     A conversation becomes one value, in one shuffle. For logs in which one may outgrow a task, set
     ``turns_per_record``: each range of that many turn numbers is then a ``part`` of its own.
@@ -141,3 +141,23 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
         return unescape(F.substr(data, span.start_byte + 1, span.end_byte - span.start_byte).cast("string"))
 
     return let(text.cast("binary"), lambda data: F.transform(loss_spans, lambda span: cut(data, span)))
+
+
+def read_back_chats(chats: DataFrame) -> DataFrame:
+    """An audit of the rows of ``format_chats``, taken from their text and spans alone.
+
+    ``n_turns`` and ``turns_sha256`` describe the parsed turns, each spelled as its role and its text on
+    lines of their own. ``loss_chars`` and ``loss_sha256`` describe all that lies under the loss mask,
+    unescaped. ``formatted_chars`` is the length of the text.
+    """
+    learned = F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "")
+    chats = chats.withColumn("learned", once(learned)).withColumn("turns", once(parse_chat("text")))
+    spelled = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(spelled, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+    )

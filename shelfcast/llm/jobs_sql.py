@@ -70,3 +70,24 @@ WITH RECURSIVE split AS (
 SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id
 """
+
+
+def chats_read_back(conversations: str = "conversations") -> str:
+    """``chat.read_back_chats``. A block costs 24 characters beside its role, a further turn 10, and an escape 1."""
+    return rf"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM {conversations}
+), ordered AS (
+    SELECT *, row_number() OVER chat AS place, role IS DISTINCT FROM lag(role) OVER chat AS opens
+    FROM turns WINDOW chat AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+), chats AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS spelled,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY place) AS learned,
+        sum(if(opens, 24 + length(role), 10) + length(text) + len(regexp_extract_all(text, '<[|\\]'))) AS chars
+    FROM ordered GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(spelled) AS turns_sha256, length(learned) AS loss_chars,
+    sha256(learned) AS loss_sha256, chars::BIGINT AS formatted_chars
+FROM chats
+"""
