@@ -6,6 +6,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from shelfcast.llm import jobs
+from shelfcast.llm.rows import SESSION_SETTINGS
 from shelfcast.scratch import scratch_scope
 from shelfcast.session import build_session
 from shelfcast.sources.tables import Outputs
@@ -23,10 +24,17 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="folder for results, archives, records and the count cache")
     parser.add_argument("--tokenizer", help="a .json or .model file; by default the usual one in TOKENIZER_DIR")
+    parser.add_argument("--other-tokenizer", help="the tokenizer that token_alignment aligns the first one with")
+    parser.add_argument("--block-list", help="text files of further domains and addresses for url_verdicts to block")
     options = parser.parse_args(arguments)
 
-    spark = SparkSession.getActiveSession() or build_session()
-    offered = {"output_dir": options.output, "tokenizer_path": options.tokenizer}
+    spark = SparkSession.getActiveSession() or build_session(SESSION_SETTINGS)
+    offered = {
+        "output_dir": options.output,
+        "tokenizer_path": options.tokenizer,
+        "other_tokenizer_path": options.other_tokenizer,
+        "block_list": options.block_list,
+    }
     for name in options.names:
         taken = {key: value for key, value in offered.items() if key in inspect.signature(JOBS[name]).parameters}
         with scratch_scope(spark):

@@ -47,6 +47,12 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def unpack(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that binaries hold, end to end, and their offsets: the inverse of ``binaries``."""
+    data, offsets = bytes_of(packed)
+    return data.view(kind), offsets // kind.itemsize
+
+
 def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary for each range of ``values`` between two offsets."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]

@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.alignment import TokenizerPair, align_tokens
 from shelfcast.llm.chat import format_chats
 from shelfcast.llm.corpus import Corpus
-from shelfcast.llm.decontamination import benchmark_windows, mark_contamination
+from shelfcast.llm.decontamination import benchmark_automaton, mark_contamination
 from shelfcast.llm.fault_model import FaultModel, fit_fault_model
 from shelfcast.llm.jaccard_join import near_duplicate_groups
 from shelfcast.llm.line_dedup import drop_repeated_lines
 from shelfcast.llm.mixing import allocate_copies, cycled_weights
 from shelfcast.llm.page_archive import archive_pages, list_archived_pages
-from shelfcast.llm.quality_classifier import score_quality
+from shelfcast.llm.prefix_trie import prefix_trie
+from shelfcast.llm.quality_classifier import score_quality, url_site
 from shelfcast.llm.quality_rules import apply_rules, learn_rules
-from shelfcast.llm.rows import stored
+from shelfcast.llm.rows import MAX_LABELLED, stored
 from shelfcast.llm.text import word_count
 from shelfcast.llm.token_counts import count_tokens
+from shelfcast.llm.token_links import alignment_report
 from shelfcast.llm.token_records import read_token_records, write_token_records
 from shelfcast.llm.tokenizer import TokenizerFile
+from shelfcast.llm.url_filter import build_url_index, judge_urls, read_rule_lists
+from shelfcast.operators.frames import literal_rows
 from shelfcast.sources.tables import Outputs
 
 # Documents with more tokens than this do not fit one training sequence.
@@ -26,11 +31,25 @@ CONTEXT_TOKENS = 1024
 # The sources, in order of their names, take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The host, the start of the path and the verdict of the rules by which pages are judged.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+# The tokenizer with which the default one is aligned.
+OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
+
+_MARKUP = r"(?is)<(script|style)\b.*?(</\1>|\z)|<[^<>]*>"
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     corpus = Corpus(spark, data_dir)
-    marked = mark_contamination(corpus.documents, benchmark_windows(corpus.benchmark))
+    marked = mark_contamination(corpus.documents, benchmark_automaton(corpus.benchmark))
     return marked.select("doc_id", "contamination.*").select(
         "doc_id",
         "n_words",
@@ -41,10 +60,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_quality_model(corpus: Corpus) -> FaultModel:
+def fit_quality_model(corpus: Corpus, max_labelled: int = MAX_LABELLED) -> FaultModel:
     """The classifier for the two faults that the corpus has labels for."""
     faults = corpus.labels.select("doc_id", (F.col("quality") == 0).alias("junk"), (F.col("toxic") == 1).alias("toxic"))
-    return fit_fault_model(corpus.documents, faults)
+    return fit_fault_model(corpus.documents, faults, max_labelled)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +77,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", *chances, "host_quality", "path_quality", "quality", "kept")
 
 
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same chance for the text of each page, given the host and the first folder of its address."""
+    corpus = Corpus(spark, data_dir)
+    pages = corpus.pages.withColumn("text", F.regexp_replace(F.regexp_replace("html", _MARKUP, " "), " +", " "))
+    scores = score_quality(pages, fit_quality_model(corpus), *url_site("url"), id_col="page_id")
+    return scores.drop("faults").withColumnRenamed("doc_id", "page_id")
+
+
 def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the pages to the WARC files in ``pages/`` of the output folder, and list what those hold."""
+    """Add the pages that they lack to the WARC files in ``pages/`` of the output folder, and list what those hold."""
     folder = Outputs(spark, output_dir).path("pages")
     archive_pages(Corpus(spark, data_dir).pages, folder)
     return list_archived_pages(spark, folder)
@@ -124,3 +151,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of close copies: documents linked by a Jaccard similarity of 0.9 on three-word shingles."""
     return near_duplicate_groups(Corpus(spark, data_dir).documents, width=3, threshold=0.9)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with the words that sharing it and its continuations saves."""
+    nodes, _ = prefix_trie(Corpus(spark, data_dir).conversations)
+    return nodes
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, block_list: str | None = None
+) -> DataFrame:
+    """Whether ``URL_RULES`` and any block list allow each page, and by which rule. Other pages are allowed."""
+    rules = literal_rows(spark, [dict(zip(("host", "path", "verdict"), rule, strict=True)) for rule in URL_RULES])
+    if block_list:
+        rules = rules.union(read_rule_lists(spark, block_list))
+    index = build_url_index(rules, Outputs(spark, output_dir).path("url_index"))
+    return judge_urls(Corpus(spark, data_dir).pages, index).select("page_id", "url_filter.*")
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, other_tokenizer_path: str | None = None
+) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are in the corpus."""
+    files = TokenizerFile.load(tokenizer_path), TokenizerFile.load(other_tokenizer_path, OTHER_TOKENIZER_FILE)
+    pair = TokenizerPair.of(*files)
+    return alignment_report(align_tokens(Corpus(spark, data_dir).documents, pair), pair)

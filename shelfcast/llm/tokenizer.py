@@ -30,7 +30,7 @@ _ID_LISTS = pa.list_(pa.int32())
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
 # A byte-level vocabulary spells visible bytes as in Latin-1, and the others in order from U+0100.
 _INVISIBLE_BYTES = [*range(33), *range(127, 161), 173]
-_BYTE_SPELLING = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+BYTE_SPELLING = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -88,7 +88,7 @@ class _PieceEncoder:
         ids, offsets = [], [0]
         for piece, is_plain in zip(pieces.to_numpy(zero_copy_only=False), plain.tolist(), strict=True):
             if is_plain:
-                ids += [token.id for token in merge(piece.decode("latin-1").translate(_BYTE_SPELLING))]
+                ids += [token.id for token in merge(piece.decode("latin-1").translate(BYTE_SPELLING))]
             else:
                 ids += self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
             offsets.append(len(ids))
@@ -124,14 +124,14 @@ class TokenizerFile:
     content: bytes = field(repr=False)
 
     @classmethod
-    def load(cls, path: str | None = None) -> "TokenizerFile":
+    def load(cls, path: str | None = None, default_file: str = DEFAULT_FILE) -> "TokenizerFile":
         """Read a ``.json`` file of tokenizers or a ``.model`` file of sentencepiece.
 
-        The default is ``DEFAULT_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+        Without a path it is ``default_file`` in the folder that ``TOKENIZER_DIR`` names.
         """
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("Pass the path of a tokenizer file, or set TOKENIZER_DIR.")
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_file)
         libraries = {".json": "tokenizers", ".model": "sentencepiece"}
         if file.suffix not in libraries:
             raise ValueError(f"{file} is neither a .json nor a .model tokenizer file.")

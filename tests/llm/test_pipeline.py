@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from collections import Counter
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrameWriter
 import corpus_pipeline
 from shelfcast.llm import jobs
 from shelfcast.llm.__main__ import main
+from shelfcast.llm.tokenizer import DEFAULT_FILE
 from shelfcast.sources.tables import Outputs
 from tests.compare import values
 from tests.failures import Stopped, file_times, stop_while_writing
-from tests.llm.samples import DOCUMENTS, documents, odd_documents, read_rows
+from tests.llm.samples import DOCUMENTS, documents, odd_documents, ordered, prose, read_rows, tokenizer_path
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -75,6 +77,45 @@ def test_changed_inputs_and_a_rebuilt_stage_rebuild_what_follows(spark, tmp_path
     assert run("first", "added", "last") == ([1, 2], 4)
 
 
+def test_another_tokenizer_or_parameter_rebuilds_only_from_its_own_stage(spark, tmp_path, monkeypatch):
+    def run(tokenizer: str) -> tuple[list[int], list[int]]:
+        shutil.copyfile(tokenizer, tmp_path / DEFAULT_FILE)
+        n_tokens = values(corpus_pipeline.run(spark, tmp_path, tmp_path / "out"), "n_tokens")
+        return n_tokens, [len(Outputs(spark, tmp_path / "out").table(name).writes()) for name, _ in stages]
+
+    for name in ("documents", "labels", "benchmark"):
+        pq.write_table(pa.table({"doc_id": [1], "text": ["a\n\n\nb"]}), tmp_path / f"{name}.parquet")
+    stages = [*[(name, lambda _, docs, __: docs) for name in ("quality", "mixing")], corpus_pipeline.STAGES[-1]]
+    by_bytes, by_words = tokenizer_path(), tokenizer_path("word_bpe_49k.json")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    assert run(by_bytes) == run(by_bytes) == ([5], [1, 1, 1])
+    assert run(by_words) == ([3], [1, 1, 2])
+    monkeypatch.setitem(corpus_pipeline.PARAMETERS, "mixing", {"weights": (1, 1)})
+    assert run(by_words) == ([3], [1, 2, 3])
+
+
+def test_the_rows_that_each_stage_keeps_of_odd_ones(spark, sample_dir):
+    def kept(name: str, rows: list[tuple]) -> list[tuple]:
+        return values(STAGES[name](spark, documents(spark, rows), sample_dir), "doc_id", "text")
+
+    good = {row["doc_id"] for row in read_rows(sample_dir, "labels") if row["quality"] and not row["toxic"]}
+    texts = [row["text"] for row in read_rows(sample_dir, "documents") if row["doc_id"] in good]
+    sound, junk = [text for text in texts if len(text) > 2000], "### $$$ %%% buy " * 80
+    clean = [(None, sound[0]), (1, sound[1]), (1, sound[1])]
+    assert kept("quality", [*clean, (None, junk), (1, junk), (2, junk), (2, junk)]) == clean
+
+    odd = odd_documents()
+    copies = [(3, " one two\n"), (11, prose(1, 80)), (None, prose(1, 80))]
+    assert kept("near_duplicates", odd) == ordered(row for row in odd if row not in copies)
+    leaked = read_rows(sample_dir, "benchmark")[0]["text"].upper()
+    assert kept("decontamination", [*odd, (None, leaked), (odd[0][0], leaked)]) == ordered(odd)
+
+    # A single source is taken one and a half times: every row once, and some twice.
+    given, mixed = Counter(odd), Counter(kept("mixing", odd))
+    assert mixed.keys() == given.keys() and {mixed[row] / given[row] for row in given} == {1, 2}
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, sample_dir, name):
     docs = documents(spark, odd_documents())
