@@ -6,22 +6,33 @@ are read whole, and an empty table gives an empty one.
 """
 
 import argparse
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import Corpus
-from shelfcast.llm.decontamination import benchmark_windows, drop_contaminated
-from shelfcast.llm.jaccard_join import drop_near_duplicates
+from shelfcast.llm.decontamination import WINDOW_WORDS, benchmark_automaton, drop_contaminated
+from shelfcast.llm.jaccard_join import SHINGLE_WORDS, THRESHOLD, drop_near_duplicates
 from shelfcast.llm.jobs import SOURCE_WEIGHTS, fit_quality_model, store_tokens
 from shelfcast.llm.mixing import cycled_weights, mix_sources
-from shelfcast.llm.quality_classifier import drop_low_quality
+from shelfcast.llm.quality_classifier import KEEP_THRESHOLD, drop_low_quality
+from shelfcast.llm.rows import MAX_LABELLED, SESSION_SETTINGS
 from shelfcast.llm.text import word_count
+from shelfcast.llm.tokenizer import TokenizerFile
 from shelfcast.scratch import scratch_scope
 from shelfcast.session import build_session
 from shelfcast.sources.tables import Outputs
 
+# What each stage runs with. A stored stage is built again when its entry changes.
+PARAMETERS = {
+    "quality": {"max_labelled": MAX_LABELLED, "threshold": KEEP_THRESHOLD},
+    "near_duplicates": {"width": SHINGLE_WORDS, "threshold": THRESHOLD},
+    "decontamination": {"width": WINDOW_WORDS},
+    "mixing": {"weights": SOURCE_WEIGHTS},
+}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk and toxic documents, by a classifier fitted on the folder's labelled documents.
@@ -29,7 +40,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text is judged as an empty one, and a document without a source by its text alone.
     Repeated rows stay or go together.
     """
-    return drop_low_quality(docs, fit_quality_model(Corpus(spark, sf_dir)), F.col("source"), F.col("lang"))
+    model = fit_quality_model(Corpus(spark, sf_dir), PARAMETERS["quality"]["max_labelled"])
+    return drop_low_quality(docs, model, F.col("source"), F.col("lang"), PARAMETERS["quality"]["threshold"])
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +49,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null id comes last, a repeated row stays once, and texts without words are no group.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, **PARAMETERS["near_duplicates"])
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds ten consecutive words of a benchmark item. Null and empty texts stay."""
-    return drop_contaminated(docs, benchmark_windows(Corpus(spark, sf_dir).benchmark))
+    automaton = benchmark_automaton(Corpus(spark, sf_dir).benchmark, **PARAMETERS["decontamination"])
+    return drop_contaminated(docs, automaton)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Copies keep their id. Null is a source of its own, and repeated rows are drawn together.
     """
-    return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHTS), word_count("text"))
+    return mix_sources(docs, cycled_weights(docs, PARAMETERS["mixing"]["weights"]), word_count("text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,22 +83,29 @@ STAGES = [
 ]
 
 
+def _recipe(name: str, origin: str) -> str:
+    """A digest of all that a stage's table depends on: what came before it, its parameters and any tokenizer."""
+    tokenizer = TokenizerFile.load().version if name == "token_records" else None
+    return hashlib.sha256(repr((origin, PARAMETERS.get(name), tokenizer)).encode()).hexdigest()[:32]
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result.
 
     Each result is stored as Parquet under the stage's name and read back for the next, and the
     stage's intermediate tables are then removed. A run with the same ``output_dir`` resumes after
     the last stage that finished; the records are in its ``tokens/``. Each table names what it was
-    built from, so changed inputs, or a stage that is built again, rebuild all that follows.
+    built from, so changed inputs start the run over, and changed parameters or another tokenizer
+    rebuild their stage and all that follow.
     """
     corpus, outputs = Corpus(spark, sf_dir), Outputs(spark, output_dir)
     docs, origin = corpus.documents, corpus.version("documents", "labels", "benchmark")
     for name, stage in STAGES:
-        table = outputs.table(name)
-        if not table.exists() or f".from-{origin}-as-" not in table.writes()[-1]:
+        table, recipe = outputs.table(name), _recipe(name, origin)
+        if not table.exists() or f".from-{recipe}-as-" not in table.writes()[-1]:
             destination = [outputs.folder] if stage is encode else []
             with scratch_scope(spark):
-                table.overwrite(stage(spark, docs, sf_dir, *destination), f"from-{origin}-as-{uuid.uuid4().hex}")
+                table.overwrite(stage(spark, docs, sf_dir, *destination), f"from-{recipe}-as-{uuid.uuid4().hex}")
         docs, origin = table.read(), table.writes()[-1].rpartition("-as-")[2]
     return docs
 
@@ -95,4 +115,4 @@ if __name__ == "__main__":
     parser.add_argument("--input", required=True, help="folder of the documents, labels and benchmark tables")
     parser.add_argument("--output", required=True, help="folder for the stages' tables and the token records")
     options = parser.parse_args()
-    run(build_session(), options.input, options.output).agg(F.count("*"), F.sum("n_tokens")).show()
+    run(build_session(SESSION_SETTINGS), options.input, options.output).agg(F.count("*"), F.sum("n_tokens")).show()
