@@ -9,7 +9,7 @@ fragments add up to that of their joint range. A text of one chunk is finished w
 The chunks of longer ones are spread over all tasks, and their fragments are added up in a tree.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
 from typing import NamedTuple
@@ -34,12 +34,22 @@ FAN_IN = 16
 SIZE_TYPE = np.dtype("<u4")
 PACKED = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
+# Encoding twice takes many times the memory of the text, so tasks take it in small slices.
+_SLICE_BYTES = 1 << 20
+
 _CHUNK = pa.struct({"a_ids": pa.binary(), "b_ids": pa.binary(), "a_start": pa.int64(), "b_start": pa.int64()})
 _FRAGMENT = pa.struct(dict.fromkeys(PACKED, pa.binary()))
 # What tells a long text from others, and which of its parts a row is.
 _TEXT, _PLACE = ("doc_id", "text_digest", "copies"), ("part", "n_parts")
 
 
+class Step(NamedTuple):
+    """The arguments of a ``mapInArrow``."""
+
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    schema: str
+
+
 class Chunk(NamedTuple):
     """The packed ids that end in a range of bytes, and the offsets at which the first ones start."""
 
@@ -102,7 +112,7 @@ class TokenizerPair:
     def encoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
         """Slices of batches, with the ids of each ``text`` by A and by B; none unless both spell it exactly."""
         encoders = cache(lambda: (self.a.encoder(), self.b.encoder()))
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _SLICE_BYTES):
             rows = np.flatnonzero(pc.binary_length(batch["text"]).to_numpy())
             spaced = pc.binary_join_element_wise("", batch["text"].take(rows).cast(pa.string()), " ")
             a_ids, b_ids = (encode(spaced) for encode in encoders())
@@ -143,12 +153,14 @@ def _schema(rows: DataFrame, *further: str) -> str:
     return ", ".join([rows.schema.toNullable().toDDL(), *further])
 
 
-def _align_short(texts: DataFrame, pair: TokenizerPair) -> DataFrame:
+def _align_short(texts: DataFrame, pair: TokenizerPair, then: Step | None) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, ids in pair.encoded(batches):
             chunks = (Chunk(pair.a.pack(a_ids), pair.b.pack(b_ids), 0, 0) for a_ids, b_ids in ids)
             yield _beside(batch.select(["doc_id"]), [pair.fragment(chunk).packed(True) for chunk in chunks], _FRAGMENT)
 
+    if then:
+        return texts.mapInArrow(lambda batches: then.function(align(batches)), then.schema)
     return texts.mapInArrow(align, _schema(texts.select("doc_id"), *[f"{name} binary" for name in PACKED]))
 
 
@@ -194,11 +206,13 @@ def align_tokens(
     fan_in: int = FAN_IN,
     id_col: str = "doc_id",
     text_col: str = "text",
+    then: Step | None = None,
 ) -> DataFrame:
     """``doc_id, a_ids, b_ids, a_sizes, b_sizes`` per row: the ids, and how many of them each group takes.
 
     The four lists are packed, as the tokenizers' ``id_type`` and as ``SIZE_TYPE``; see ``as_arrays``.
-    ``chunk_bytes`` and ``fan_in`` do not change the result.
+    ``chunk_bytes`` and ``fan_in`` do not change the result. A ``mapInArrow`` that is to follow may be
+    given as ``then``; it runs in the same Python worker, which halves the workers that a task needs.
 
     Texts of any length are aligned whole, and special strings in them are plain text. A text has no
     tokens if it is null or empty, or if either tokenizer does not spell it byte for byte. Every row
@@ -209,7 +223,8 @@ def align_tokens(
         raise ValueError("A chunk needs at least one byte, and a node of the tree at least two fragments.")
     texts = docs.select(F.col(id_col).alias("doc_id"), encodable(text_col).alias("text"))
     short = F.octet_length("text") < chunk_bytes
-    return stack([_align_short(texts.where(short), pair), _align_long(texts.where(~short), pair, chunk_bytes, fan_in)])
+    long = _align_long(texts.where(~short), pair, chunk_bytes, fan_in)
+    return stack([_align_short(texts.where(short), pair, then), long.mapInArrow(*then) if then else long])
 
 
 def as_arrays(alignments: DataFrame, pair: TokenizerPair) -> DataFrame:

@@ -28,14 +28,14 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*starts, len(sizes)])]
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    return slices(pc.binary_length(texts).to_numpy())
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
+    return slices(pc.binary_length(texts).to_numpy(), limit)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut by the size of their ``text`` column, which must not be null."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
+        for rows in text_slices(batch["text"], limit):
             yield batch[rows]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.alignment import TokenizerPair, align_tokens
+from shelfcast.llm.alignment import TokenizerPair
 from shelfcast.llm.chat import format_chats
 from shelfcast.llm.corpus import Corpus
 from shelfcast.llm.decontamination import benchmark_automaton, mark_contamination
@@ -175,5 +175,4 @@ def token_alignment(
 ) -> DataFrame:
     """How each document's tokens under two tokenizers line up, and how usual their links are in the corpus."""
     files = TokenizerFile.load(tokenizer_path), TokenizerFile.load(other_tokenizer_path, OTHER_TOKENIZER_FILE)
-    pair = TokenizerPair.of(*files)
-    return alignment_report(align_tokens(Corpus(spark, data_dir).documents, pair), pair)
+    return alignment_report(Corpus(spark, data_dir).documents, TokenizerPair.of(*files))

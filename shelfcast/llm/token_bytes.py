@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import sentencepiece
 
 from shelfcast.llm.batches import binaries, bytes_of
-from shelfcast.llm.tokenizer import BYTE_SPELLING, Encoder, TokenizerFile
+from shelfcast.llm.tokenizer import BYTE_SPELLING, Encoder, PieceMemo, TokenizerFile
 
 # How sentencepiece writes a space.
 _SPACE = "▁"
@@ -22,7 +22,8 @@ def _piece_bytes(processor: sentencepiece.SentencePieceProcessor, token: int) ->
 
 
 def _by_words(encode: Encoder) -> Encoder:
-    """``encode`` called once per distinct word of a batch, for a vocabulary in which no token runs into a space."""
+    """``encode`` called once per distinct word, for a vocabulary in which no token runs into a space."""
+    memo = PieceMemo(lambda words: encode(words.cast(pa.string())))
 
     def encode_words(texts: pa.Array) -> pa.ListArray:
         data, text_offsets = bytes_of(texts)
@@ -30,11 +31,7 @@ def _by_words(encode: Encoder) -> Encoder:
         starts[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
         # A final space alone would be taken for an empty text.
         starts[text_offsets[1:] - 1] = False
-        starts[text_offsets] = True
-        cuts = np.flatnonzero(starts)
-        words = binaries(data, cuts).dictionary_encode()
-        ids = encode(words.dictionary.cast(pa.string())).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
+        return memo(data, text_offsets, starts)
 
     return encode_words
 

@@ -13,11 +13,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.alignment import PACKED, SIZE_TYPE, TokenizerPair
-from shelfcast.llm.batches import bytes_of, offsets_of, run_starts, slices, sorted_distinct, unpack
+from shelfcast.llm.alignment import PACKED, SIZE_TYPE, Step, TokenizerPair, align_tokens
+from shelfcast.llm.batches import bytes_of, offsets_of, run_starts, sorted_distinct, text_slices, unpack
 from shelfcast.llm.rows import spare_name, stored
 from shelfcast.operators.frames import lookup
 
@@ -27,9 +27,11 @@ MAX_BROADCAST_PAIRS = 2_000_000
 # Tasks work on about this many bytes of packed A ids at a time.
 _SLICE_BYTES = 1 << 19
 
+_KEPT, _COUNTS = ("doc_id", "a_ids", "b_ids"), ("n_a", "n_b", "n_groups")
+
 
 def _slices(a_ids: pa.Array) -> list[slice]:
-    return slices(pc.binary_length(a_ids).to_numpy(), _SLICE_BYTES)
+    return text_slices(a_ids, _SLICE_BYTES)
 
 
 class _Linker:
@@ -124,40 +126,46 @@ def score_links(
     return lookup(scored, rare, row).withColumns({"n_links": F.col(own).n_links, **totals}).drop(row, own, rest)
 
 
-def groups_digest(pair: TokenizerPair) -> Column:
-    """The SHA-256 of a row's groups spelled as ``a1,a2|b1;a3|b2,b3`` in decimal ids; empty without tokens."""
-    kinds = (pair.a.id_type, pair.b.id_type, SIZE_TYPE, SIZE_TYPE)
+def _spell_groups(ids: tuple[np.ndarray, np.ndarray], sizes: tuple[np.ndarray, np.ndarray], n_ids: int) -> np.ndarray:
+    """All ids by group, A before B. A group's last A id has ``n_ids`` added, and its last B id twice that."""
+    a_before, b_before = map(offsets_of, sizes)
+    codes = np.empty(a_before[-1] + b_before[-1], np.int32)
+    codes[np.arange(a_before[-1]) + np.repeat(b_before[:-1], sizes[0])] = ids[0]
+    codes[np.arange(b_before[-1]) + np.repeat(a_before[1:], sizes[1])] = ids[1]
+    codes[a_before[1:] + b_before[:-1] - 1] += n_ids
+    codes[a_before[1:] + b_before[1:] - 1] += 2 * n_ids
+    return codes
+
+
+def _digest_groups(pair: TokenizerPair, id_type: str) -> Step:
+    """Replace the sizes by their counts and by the SHA-256 of the groups, spelled as ``a1,a2|b1;a3|b2,b3``."""
+    kinds = dict(zip(PACKED, (pair.a.id_type, pair.b.id_type, SIZE_TYPE, SIZE_TYPE), strict=True))
     n_ids = max(len(pair.a.lengths), len(pair.b.lengths))
 
-    @F.arrow_udf("string")
-    def digest(*packed: pa.Array) -> pa.Array:
-        # Every id is spelled three times over: followed by a comma, by a bar, and by a semicolon.
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decimals = pa.array(np.arange(n_ids)).cast(pa.string())
-        spellings, digests = pa.concat_arrays([pc.binary_join_element_wise(decimals, mark, "") for mark in ",|;"]), []
-        for rows in _slices(packed[0]):
-            lists = (unpack(column[rows], kind) for column, kind in zip(packed, kinds, strict=True))
-            (a_ids, a_offsets), (b_ids, b_offsets), (a_sizes, _), (b_sizes, _) = lists
-            a_before, b_before = offsets_of(a_sizes), offsets_of(b_sizes)
-            codes = np.empty(len(a_ids) + len(b_ids), np.int32)
-            codes[np.arange(len(a_ids)) + np.repeat(b_before[:-1], a_sizes)] = a_ids
-            codes[np.arange(len(b_ids)) + np.repeat(a_before[1:], b_sizes)] = b_ids
-            codes[a_before[1:] + b_before[:-1] - 1] += n_ids
-            codes[a_before[1:] + b_before[1:] - 1] += 2 * n_ids
-            text, offsets = bytes_of(spellings.take(codes))
-            spans = pairwise(offsets[a_offsets + b_offsets].tolist())
-            digests += [hashlib.sha256(text[at : end - 1]).hexdigest() if end > at else "" for at, end in spans]
-        return pa.array(digests, pa.string())
-
-    return digest(*PACKED)
+        spellings = pa.concat_arrays([pc.binary_join_element_wise(decimals, mark, "") for mark in ",|;"])
+        for rows in (batch[part] for batch in batches for part in _slices(batch["a_ids"])):
+            lists, offsets = zip(*[unpack(rows[name], kind) for name, kind in kinds.items()], strict=True)
+            text, places = bytes_of(spellings.take(_spell_groups(lists[:2], lists[2:], n_ids)))
+            spans = pairwise(places[offsets[0] + offsets[1]].tolist())
+            digests = [hashlib.sha256(text[start : end - 1]).hexdigest() if end > start else "" for start, end in spans]
+            counts = dict(zip(_COUNTS, map(np.diff, offsets), strict=False))
+            yield pa.record_batch({**{name: rows[name] for name in _KEPT}, **counts, "groups_sha256": digests})
+
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    return Step(digest, f"doc_id {id_type}, a_ids binary, b_ids binary, {counts}, groups_sha256 string")
 
 
 def alignment_report(
-    alignments: DataFrame, pair: TokenizerPair, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS
+    docs: DataFrame, pair: TokenizerPair, max_broadcast_pairs: int = MAX_BROADCAST_PAIRS, **sizes: int
 ) -> DataFrame:
-    """``doc_id, n_a, n_b, n_groups``, the ``score_links`` against these same rows, and ``groups_sha256`` per row."""
-    lists = {"n_a": ("a_ids", pair.a.id_type), "n_b": ("b_ids", pair.b.id_type), "n_groups": ("a_sizes", SIZE_TYPE)}
-    sizes = {name: (F.length(column) / kind.itemsize).cast("bigint") for name, (column, kind) in lists.items()}
-    described = alignments.withColumns({**sizes, "groups_sha256": groups_digest(pair)})
-    described = stored(described.drop("a_sizes", "b_sizes"), "aligned-ids")
-    scored = score_links(described, link_counts(described, pair), pair, max_broadcast_pairs)
-    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+    """Align rows of ``doc_id, text``, and score their links against the counts of these same rows.
+
+    A row gets ``n_a, n_b, n_groups``, the figures of ``score_links``, and ``groups_sha256``. A text without
+    tokens has zeros and an empty digest. ``sizes`` go to ``align_tokens``.
+    """
+    digested = _digest_groups(pair, docs.schema["doc_id"].dataType.simpleString())
+    aligned = stored(align_tokens(docs, pair, then=digested, **sizes), "aligned-ids")
+    scored = score_links(aligned, link_counts(aligned, pair), pair, max_broadcast_pairs)
+    return scored.select("doc_id", *_COUNTS, "n_links", "n_best", "count_sum", "groups_sha256")

@@ -53,17 +53,47 @@ def _piece_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-class _PieceEncoder:
-    """Byte-level BPE that gives the library each distinct word only once.
+class PieceMemo:
+    """Encoding for a tokenizer that never merges across certain cuts, so that a text's ids are its pieces' in a row.
 
-    Such a tokenizer never merges across the cuts of its split pattern, so a text's ids are those
-    of its pieces in a row. Most pieces recur, and looking them up is many times quicker.
+    ``encode`` gets each distinct piece only once. Most recur, and looking them up is many times quicker.
     """
 
+    def __init__(self, encode: Encoder):
+        self.encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.pieces, self.ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
+
+    def __call__(self, data: np.ndarray, text_offsets: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+        """The ids of the texts in ``data``, given for each byte and for the end whether a piece ``starts`` there."""
+        starts[text_offsets] = True
+        cuts = np.flatnonzero(starts)
+        pieces = binaries(data, cuts).dictionary_encode()
+
+        if self.pieces.nbytes > _MEMO_BYTES:
+            self._forget()
+        # The batch's pieces are the fewer, so they make the hash table. The spare last place takes all others.
+        places = np.full(len(pieces.dictionary) + 1, -1)
+        places[pc.index_in(self.pieces, pieces.dictionary).fill_null(-1).to_numpy()] = np.arange(len(self.pieces))
+        places = places[:-1]
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.pieces) + np.arange(len(new))
+        unknown = pieces.dictionary.take(new)
+        self.pieces = pa.concat_arrays([self.pieces, unknown])
+        self.ids = pa.concat_arrays([self.ids, self.encode(unknown)])
+
+        ids = self.ids.take(places).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
+
+
+class _PieceEncoder:
+    """Byte-level BPE, which never merges across the cuts of its split pattern."""
+
     def __init__(self, tokenizer: tokenizers.Tokenizer):
         self.tokenizer = tokenizer
         self.special_strings = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
 
     @staticmethod
     def suits(tokenizer: tokenizers.Tokenizer) -> bool:
@@ -71,16 +101,13 @@ class _PieceEncoder:
         byte_level = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
         return byte_level and splitter.use_regex and not splitter.add_prefix_space and tokenizer.normalizer is None
 
-    def _forget(self) -> None:
-        self.pieces, self.ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
-
     def _holds_special(self, texts: pa.Array) -> np.ndarray:
         found = np.zeros(len(texts), bool)
         for special in self.special_strings:
             found |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
         return found
 
-    def _learn(self, pieces: pa.Array) -> None:
+    def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Plain words need no splitting, so they go straight to the library's model, which is three times quicker."""
         texts, merge = pieces.cast(pa.string()), self.tokenizer.model.tokenize
         plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
@@ -92,28 +119,15 @@ class _PieceEncoder:
             else:
                 ids += self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
             offsets.append(len(ids))
-        learned = pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.int32))
-        self.pieces, self.ids = pa.concat_arrays([self.pieces, pieces]), pa.concat_arrays([self.ids, learned])
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.int32))
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
+    def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, text_offsets = bytes_of(texts)
         starts = _piece_starts(data)
         # The library looks for special strings before it splits, so a text with one stays whole.
         for row in np.flatnonzero(self._holds_special(texts)):
             starts[text_offsets[row] : text_offsets[row + 1]] = False
-        starts[text_offsets] = True
-        cuts = np.flatnonzero(starts)
-        pieces = binaries(data, cuts).dictionary_encode()
-
-        if self.pieces.nbytes > _MEMO_BYTES:
-            self._forget()
-        places = pc.index_in(pieces.dictionary, self.pieces).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self.pieces) + np.arange(len(new))
-        self._learn(pieces.dictionary.take(new))
-
-        ids = self.ids.take(places).take(pieces.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
+        return data, text_offsets, starts
 
 
 @dataclass(frozen=True)
@@ -157,7 +171,9 @@ class TokenizerFile:
         if hasattr(tokenizer.model, "_resize_cache"):
             tokenizer.model._resize_cache(0)
         if _PieceEncoder.suits(tokenizer):
-            return _PieceEncoder(tokenizer)
+            by_pieces = _PieceEncoder(tokenizer)
+            memo = PieceMemo(by_pieces.encode_pieces)
+            return lambda texts: memo(*by_pieces.cut(texts))
         return lambda texts: pa.array(
             [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _ID_LISTS
         )

@@ -120,10 +120,11 @@ def test_the_job_equals_brute_force(spark, sample_dir, tmp_path):
 
 def test_a_deep_tree_and_joined_counts_change_nothing(spark):
     rows = [row for row in [*odd_documents(), *enumerate(HARD_TEXTS, 100)] if len(row[1] or "") < 1000]
-    aligned = align_tokens(documents(spark, rows), tokenizer_pair(), chunk_bytes=9, fan_in=4)
-    assert values(alignment_report(aligned, tokenizer_pair(), max_broadcast_pairs=300)) == brute_force(rows)
+    docs = documents(spark, rows)
+    report = alignment_report(docs, tokenizer_pair(), max_broadcast_pairs=300, chunk_bytes=9, fan_in=4)
+    assert values(report) == brute_force(rows)
 
-    expected = []
+    aligned, expected = align_tokens(docs, tokenizer_pair(), chunk_bytes=100), []
     for doc_id, text in rows:
         sides = [[group[side] for group in groups_and_links(text)[0]] for side in (0, 1)]
         expected.append((doc_id, *[sum(side, []) for side in sides], *[list(map(len, side)) for side in sides]))
