@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
+from shelfcast.operators.budget import BUDGET_PCT
 from shelfcast.operators.weekly import WEEK_LABELS
 from shelfcast.plans import (
     backtests,
@@ -33,6 +34,7 @@ from shelfcast.reporting import log, report
 from shelfcast.scratch import scratch_scope
 from shelfcast.session import build_session
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.delimited import read_sheet
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.tables import Outputs
 from shelfcast.streaming.counts import CountOrders, CountSellThrough
@@ -117,7 +119,11 @@ def _show_history(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_jobs(spark: SparkSession, options: argparse.Namespace) -> None:
-    offered = {"output_dir": options.output, "settings": _settings(spark, options)}
+    offered = {"output_dir": options.output, "settings": _settings(spark, options), "budget_pct": options.budget_pct}
+    if options.budgets:
+        source = Inputs(spark, options.input).source
+        layout = source.adapt(schemas.STORE_BUDGETS)
+        offered["budgets"] = read_sheet(spark, options.budgets, layout, source.sheet_separator)
     for name in options.names:
         job = batch_jobs()[name]
         taken = {key: value for key, value in offered.items() if key in inspect.signature(job).parameters}
@@ -178,6 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     job.add_argument("names", nargs="+", choices=batch_jobs(), metavar="NAME")
     job.add_argument("--results", help="folder in which to store each result, as a table named after its job")
+    job.add_argument("--budget-pct", type=int, default=BUDGET_PCT, help="a store's budget, in percent of its plan")
+    job.add_argument("--budgets", help="CSV sheet of store_id and store_budget, for stores with a budget of their own")
     stream = add_command("stream", "Run one streaming job.", _run_stream)
     stream.add_argument("name", choices=STREAM_JOBS, metavar="NAME")
     stream.add_argument("--landing", required=True, help="folder with a subfolder of arriving files per table")

@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_sum, once
+from shelfcast.defaults import FORECAST_WINDOW, HORIZON
+from shelfcast.functions.arrays import array_sum, let, mean_before, once
 from shelfcast.functions.calendar import add_weeks
+from shelfcast.operators.series import hold_out
 from shelfcast.schemas import PAIR
 from shelfcast.tasks import ship_with_tasks
 
@@ -82,15 +84,8 @@ def _penalty(weight: float) -> Column:
     return weight * F.log(F.size("units")) * F.greatest(noise, F.lit(1.0))
 
 
-def level_segments(
-    series: DataFrame, min_weeks: int = MIN_SEGMENT_WEEKS, penalty_weight: float = PENALTY_WEIGHT
-) -> DataFrame:
-    """One row per pair and segment: its weeks, its mean ``level_units``, and its shift from the one before.
-
-    Segments cover every week once and have at least ``min_weeks``, unless the whole series is shorter.
-    Each costs ``penalty_weight`` times the logarithm of the series' length times its noise, which is
-    half the mean squared change between weeks, and at least 1.
-    """
+def _with_segments(series: DataFrame, min_weeks: int, penalty_weight: float) -> DataFrame:
+    """Add the array ``segments`` of ``start, weeks, level_units``."""
     if min_weeks < 1:
         raise ValueError("A segment needs at least one week.")
 
@@ -107,7 +102,19 @@ def level_segments(
         return F.struct(start.alias("start"), weeks.alias("weeks"), level.alias("level_units"))
 
     started = series.withColumn("starts", split("units", _penalty(penalty_weight)))
-    described = started.select(*PAIR, "first_week", once(F.transform("starts", segment)).alias("segments"))
+    return started.withColumn("segments", once(F.transform("starts", segment)))
+
+
+def level_segments(
+    series: DataFrame, min_weeks: int = MIN_SEGMENT_WEEKS, penalty_weight: float = PENALTY_WEIGHT
+) -> DataFrame:
+    """One row per pair and segment: its weeks, its mean ``level_units``, and its shift from the one before.
+
+    Segments cover every week once and have at least ``min_weeks``, unless the whole series is shorter.
+    Each costs ``penalty_weight`` times the logarithm of the series' length times its noise, which is
+    half the mean squared change between weeks, and at least 1.
+    """
+    described = _with_segments(series, min_weeks, penalty_weight)
     own, previous = F.col("segment"), F.get("segments", F.col("number") - 1)
     return described.select("*", F.posexplode("segments").alias("number", "segment")).select(
         *PAIR,
@@ -117,3 +124,25 @@ def level_segments(
         "segment.level_units",
         (own.level_units - previous.level_units).alias("shift_units"),
     )
+
+
+def held_out_errors(series: DataFrame, horizon: int = HORIZON, window: int = FORECAST_WINDOW) -> DataFrame:
+    """Per product, the mean absolute error on the last ``horizon`` weeks of three levels found without them.
+
+    They are the mean of the last segment, of the last ``window`` weeks, and of the whole history.
+    """
+    known, units = _with_segments(hold_out(series, horizon), MIN_SEGMENT_WEEKS, PENALTY_WEIGHT), F.col("units")
+    levels = {
+        "segment": F.element_at("segments", -1).level_units,
+        "window": mean_before(units, F.size(units), window),
+        "history": array_sum(units) / F.size(units),
+    }
+
+    def error(level: Column) -> Column:
+        return array_sum(F.transform("held_out", lambda sold: F.abs(sold - level))) / horizon
+
+    return known.groupBy("sku_id").agg(
+        F.count("*").alias("pairs"),
+        F.count_if(F.size("segments") > 1).alias("shifted_pairs"),
+        *[F.avg(let(level, error)).alias(f"{name}_error") for name, level in levels.items()],
+    )

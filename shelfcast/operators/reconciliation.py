@@ -21,7 +21,7 @@ from shelfcast.functions.numeric import non_negative, present
 from shelfcast.operators.catalogs import enrich_store
 from shelfcast.operators.frames import lookup, stack
 from shelfcast.operators.planning import recent_units, season_sums, seasonal_target
-from shelfcast.operators.series import series_rows
+from shelfcast.operators.series import hold_out, series_rows
 from shelfcast.operators.smoothing import damped_trend_forecast
 from shelfcast.schemas import PAIR_WEEK
 from shelfcast.scratch import checkpoint
@@ -156,8 +156,7 @@ def held_out_errors(series: DataFrame, stores: DataFrame, horizon: int = HORIZON
 
     It is given for the base forecasts, for the plain sums of the stores' own, and for the reconciled ones.
     """
-    cut = {"units": F.slice("units", 1, F.size("units") - horizon), "last_week": add_weeks("last_week", -horizon)}
-    own, areas = base_forecasts(series.where(F.size("units") > horizon).withColumns(cut), stores, horizon)
+    own, areas = base_forecasts(hold_out(series, horizon), stores, horizon)
     areas = checkpoint(areas, "area-forecasts")
     judged = lookup(_reconciled_stores(own, areas), series_rows(series).drop("filled"), *PAIR_WEEK)
     nodes = _with_area_sums(judged.withColumn("summed", F.col("base_forecast")), areas, "summed", "forecast", "units")

@@ -112,6 +112,14 @@ def series_ends(clean: DataFrame, count: int) -> DataFrame:
     return dated.groupBy(*PAIR, "last_week").agg(F.array(*units).alias("units"))
 
 
+def hold_out(series: DataFrame, count: int) -> DataFrame:
+    """The series as they stood ``count`` weeks ago, with the units since then as ``held_out``. Younger pairs go."""
+    known = F.size("units") - count
+    earlier = {"units": F.slice("units", 1, known), "last_week": add_weeks("last_week", -count)}
+    old_enough = series.where(known > 0).drop("recorded")
+    return old_enough.withColumns({**earlier, "held_out": F.slice("units", -count, count)})
+
+
 def series_rows(series: DataFrame) -> DataFrame:
     """One row per pair and series week, with its ``units`` and whether the week was ``filled`` in."""
     weeks = series.select(*PAIR, "first_week", "recorded", F.posexplode("units").alias("index", "units"))

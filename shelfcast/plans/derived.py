@@ -54,6 +54,12 @@ class Chain(Inputs):
     def series(self) -> DataFrame:
         return dense_series(self.histories, self.caps)
 
+    @cached_property
+    def leak_free_series(self) -> DataFrame:
+        """The series under caps that have not seen the last weeks, for forecasts that hold those out."""
+        earlier = grids.rows_before_replay(self.histories, self.settings.horizon)
+        return dense_series(self.histories, quantile_caps(earlier, self.settings.cap_quantile))
+
     @cached_property
     def recent_series(self) -> DataFrame:
         """The ends of the series: just the weeks that the next forecast needs."""

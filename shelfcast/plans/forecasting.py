@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import forecast, level_shifts, patterns, reconciliation, smoothing
-from shelfcast.operators.grids import rows_before_replay
 from shelfcast.operators.ledger import grid_rows
-from shelfcast.operators.outliers import quantile_caps
-from shelfcast.operators.series import dense_series, series_rows
+from shelfcast.operators.series import series_rows
 from shelfcast.plans.derived import Chain
 from shelfcast.settings import DEFAULTS, Settings
 
@@ -36,6 +34,12 @@ def demand_level_shifts(spark: SparkSession, data_dir: str, settings: Settings =
     return level_shifts.level_segments(Chain(spark, data_dir, settings).series)
 
 
+def level_forecast_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether the level since a pair's last shift forecasts 12 held-out weeks better than four weeks or all do."""
+    series = Chain(spark, data_dir, settings).leak_free_series
+    return level_shifts.held_out_errors(series, settings.horizon, settings.window)
+
+
 def baseline_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every recorded week forecast as one plus the mean of the pair's four recorded weeks before it."""
     histories = Chain(spark, data_dir, settings).clean_histories
@@ -92,5 +96,4 @@ def reconciled_forecast(spark: SparkSession, data_dir: str, settings: Settings =
 def reconciliation_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What making the forecasts add up does to their error at each level, on the last 12 weeks held out."""
     chain = Chain(spark, data_dir, settings)
-    caps = quantile_caps(rows_before_replay(chain.histories, settings.horizon), settings.cap_quantile)
-    return reconciliation.held_out_errors(dense_series(chain.histories, caps), chain.stores, settings.horizon)
+    return reconciliation.held_out_errors(chain.leak_free_series, chain.stores, settings.horizon)

@@ -7,10 +7,15 @@ from shelfcast.operators.itemsets import recurring_sets
 from shelfcast.sources.inputs import Inputs
 
 
+def supply_failure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failure of supply: which shelf was empty from when and for how long, and whether it was seen to end."""
+    inputs = Inputs(spark, data_dir)
+    return outages.supply_failures(inputs.audits, inputs.daily)
+
+
 def supply_failure_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long shelves stay empty once supply fails, per product and overall, allowing for unseen ends."""
-    inputs = Inputs(spark, data_dir)
-    curves = outages.survival_curves(outages.supply_failures(inputs.audits, inputs.daily), "sku_id")
+    curves = outages.survival_curves(supply_failure_spells(spark, data_dir), "sku_id")
     return curves.withColumnRenamed("share", "still_empty_share")
 
 

@@ -12,7 +12,7 @@ audits AS (
 )"""
 
 
-SUPPLY_FAILURE_DURATIONS = f"""
+SUPPLY_FAILURE_SPELLS = f"""
 WITH {_latest_audits("day")},
 known AS (
     SELECT store_id, sku_id, day, max(units) > 0 AS stocked FROM (
@@ -21,16 +21,19 @@ known AS (
     ) GROUP BY ALL
 ),
 starts AS (
-    SELECT sku_id, day, min(day) FILTER (stocked) OVER onward AS refill, max(day) OVER onward AS last_known FROM known
+    SELECT *, min(day) FILTER (stocked) OVER onward AS refill, max(day) OVER onward AS last_known FROM known
     WINDOW pair AS (PARTITION BY store_id, sku_id ORDER BY day),
            onward AS (PARTITION BY store_id, sku_id ORDER BY day DESC)
     QUALIFY NOT stocked AND lag(stocked, 1, true) OVER pair
-),
-lengths AS (
-    SELECT sku_id, days, count(refill) AS ended, count(*) - count(refill) AS censored
-    FROM (
-        SELECT unnest([sku_id, NULL]) AS sku_id, refill, (coalesce(refill, last_known) - day)::INT AS days FROM starts
-    )
+)
+SELECT store_id, sku_id, day AS first_day, (coalesce(refill, last_known) - day)::INT AS days,
+       refill IS NOT NULL AS ended
+FROM starts"""
+
+SUPPLY_FAILURE_DURATIONS = f"""
+WITH lengths AS (
+    SELECT sku_id, days, count(*) FILTER (refilled) AS ended, count(*) FILTER (NOT refilled) AS censored
+    FROM (SELECT unnest([sku_id, NULL]) AS sku_id, days, ended AS refilled FROM ({SUPPLY_FAILURE_SPELLS}))
     GROUP BY ALL
 ),
 risks AS (

@@ -165,6 +165,9 @@ SHELF_LIVES = replace(
     headers={"Sku": "sku_id", "TiempoVida": "shelf_life_days"},
 )
 
+# A planner's own sheet, which does not lie in the input folder.
+STORE_BUDGETS = Layout("store_budgets", {"store_id": "bigint", "store_budget": "double"}, key=("store_id",))
+
 SHEETS = (SKU_CATALOG, STORE_CATALOG, OPENING_INVENTORY)
 LAYOUTS = (DAILY_SALES, *SHEETS, SALES_TEXT, SALES_FEED, STOCK_COUNTS, SHELF_AUDITS, OFFER_CALENDAR)
 USUAL_FORMAT = SourceFormat()

@@ -39,8 +39,10 @@ class BucketedTable(Table):
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer = writer.bucketBy(self.buckets, *PAIR).sortBy(*PAIR)
-        location = files.qualified(self.spark, folder)
-        writer.saveAsTable(_catalog_name(folder), "parquet", path=location, compression="zstd")
+        name, location = _catalog_name(folder), files.qualified(self.spark, folder)
+        # The catalog may remember a folder of this name that is gone. Dropping the entry touches no file.
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        writer.saveAsTable(name, "parquet", path=location, compression="zstd")
 
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         (folder,) = folders

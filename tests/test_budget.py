@@ -9,11 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.cli import main
 from shelfcast.operators.frames import literal_rows
 from shelfcast.operators.knapsack import best_counts
 from shelfcast.plans.backtests_sql import PAIR_PARAMETERS
 from shelfcast.plans.planning import budget_order_plan, budget_sensitivity
 from shelfcast.plans.planning_sql import MONDAY_ORDER_PLAN
+from shelfcast.sources.tables import Outputs
 from tests.compare import by_pair, records, run_sql, series_by_pair, values
 from tests.tables import weekly_rows, write_tables
 
@@ -112,6 +114,14 @@ def test_a_stated_budget_buys_two_lesser_packs_where_greed_would_buy_one(spark,
     ]
 
 
+def test_budgets_come_from_the_command_line(spark, three_products, tmp_path):
+    (tmp_path / "budgets.csv").write_text("store_id,store_budget\n1,-5\n2,\n")
+    options = ["--results", str(tmp_path / "out"), "--budgets", str(tmp_path / "budgets.csv"), "--budget-pct", "70"]
+    assert main(["job", "budget_order_plan", "--input", three_products, *options]) == 0
+    orders = Outputs(spark, tmp_path / "out").table("budget_order_plan").read()
+    assert values(orders.groupBy("store_id", "store_budget").sum("order_cost")) == [(1, 0, 0), (2, 112, 110)]
+
+
 def test_a_larger_budget_never_earns_less_nor_less_than_an_even_cut(spark, three_products, empty_dir):
     rows = records(budget_sensitivity(spark, three_products).orderBy("budget_pct"))
     assert [row["order_cost"] for row in rows] == [0, 0, 120, 120, 220, 320]

@@ -16,6 +16,7 @@ WITHOUT_SQL = {
     "demand_level_shifts",
     "forward_profit_risk",
     "hindsight_best_profit",
+    "level_forecast_errors",
     "pair_trend_season_fit",
     "profit_gain_interval",
     "reconciled_forecast",

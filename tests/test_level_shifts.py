@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.operators.level_shifts import best_splits
-from shelfcast.plans.forecasting import demand_level_shifts
+from shelfcast.plans.forecasting import demand_level_shifts, level_forecast_errors
 from tests.compare import records, series_by_pair, values
 from tests.tables import monday, weekly_rows, write_tables
 
@@ -76,3 +76,8 @@ def test_a_rise_and_a_delisting_are_dated_and_a_spike_is_not(spark, tmp_path):
         (2, monday(0), monday(23), None),
         (3, monday(17), monday(23), None),
     ]
+
+
+def test_the_level_since_the_last_shift_is_judged_on_weeks_that_it_did_not_see(spark, tmp_path):
+    daily = weekly_rows([30] * 10 + [9] * 9 + [19] + [10] * 12) + weekly_rows([None] * 25 + [5], 2)
+    assert values(level_forecast_errors(spark, write_tables(tmp_path, daily_sales=daily))) == [(10, 1, 1, 0, 1.5, 10)]
