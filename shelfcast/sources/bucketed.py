@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfcast.operators.frames import no_rows
 from shelfcast.schemas import PAIR
 from shelfcast.sources import files
-from shelfcast.sources.tables import Outputs, Table
+from shelfcast.sources.tables import Outputs, Table, schema_of
 
 
 def _catalog_name(folder: str) -> str:
@@ -35,7 +36,10 @@ class BucketedTable(Table):
         noted = rows.withMetadata(PAIR[0], {"buckets": self.buckets})
         # This is the bucket that Spark will put each row in, so every task writes a single file.
         bucket = F.pmod(F.hash(*PAIR), F.lit(self.buckets))
-        return super()._write(noted.repartitionById(self.buckets, bucket), mode, label)
+        if not super()._write(noted.repartitionById(self.buckets, bucket), mode, label).folders():
+            # Empty buckets get no file, so a plain one keeps the columns of a table without rows.
+            Table(self.spark, self.path).overwrite(no_rows(self.spark, schema_of(rows)))
+        return self
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer = writer.bucketBy(self.buckets, *PAIR).sortBy(*PAIR)
@@ -47,10 +51,12 @@ class BucketedTable(Table):
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         (folder,) = folders
         if not self.spark.catalog.tableExists(name := _catalog_name(folder)):
-            schema, key = reader.parquet(folder).schema, ", ".join(PAIR)
+            plain, key = reader.parquet(folder), ", ".join(PAIR)
+            if not (buckets := plain.schema[PAIR[0]].metadata.get("buckets")):
+                return plain
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet CLUSTERED BY ({key})"
-                f" SORTED BY ({key}) INTO {schema[PAIR[0]].metadata['buckets']} BUCKETS LOCATION :folder",
+                f"CREATE TABLE IF NOT EXISTS {name} ({plain.schema.toDDL()}) USING parquet CLUSTERED BY ({key})"
+                f" SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION :folder",
                 {"folder": files.qualified(self.spark, folder)},
             )
         return self.spark.table(name)
