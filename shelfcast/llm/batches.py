@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Tasks work on about this much text at a time, which bounds their memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # A byte table that lower-cases A to Z and turns all ASCII but letters and digits into spaces.
 BARE_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()

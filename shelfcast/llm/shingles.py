@@ -25,7 +25,10 @@ from shelfcast.llm.batches import (
 )
 
 # About this many shingles meet in one task while they are counted.
-SHARD_SHINGLES = 3_000_000
+SHARD_SHINGLES = 2_000_000
+
+# The shingles of this much text are sent together, which makes for few rows per shard.
+_POSTED_BYTES = 4 << 20
 
 # An odd multiplier with well-mixed bits: 2 to the 64th over the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -112,7 +115,7 @@ def private_shingles(texts: DataFrame, width: int, n_shingles: int, shard_shingl
     n_shards = max(math.ceil(n_shingles / shard_shingles), texts.sparkSession.sparkContext.defaultParallelism)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _POSTED_BYTES):
             sets = {_tag(shingles): shingles for shingles in _shingle_sets(batch["text"], width)}
             shingles = np.concatenate(list(sets.values()))
             owners = np.repeat(np.array(list(sets), np.int64), [len(members) for members in sets.values()])

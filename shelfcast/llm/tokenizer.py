@@ -5,6 +5,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from importlib import metadata
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -112,12 +113,13 @@ class _PieceEncoder:
         texts, merge = pieces.cast(pa.string()), self.tokenizer.model.tokenize
         plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain &= ~self._holds_special(texts)
-        ids, offsets = [], [0]
-        for piece, is_plain in zip(pieces.to_numpy(zero_copy_only=False), plain.tolist(), strict=True):
+        data, bounds = bytes_of(pieces)
+        spelled, ids, offsets = np.array(BYTE_SPELLING, "<u2")[data].tobytes().decode("utf-16-le"), [], [0]
+        for (start, end), is_plain in zip(pairwise(bounds.tolist()), plain.tolist(), strict=True):
             if is_plain:
-                ids += [token.id for token in merge(piece.decode("latin-1").translate(BYTE_SPELLING))]
+                ids += [token.id for token in merge(spelled[start:end])]
             else:
-                ids += self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+                ids += self.tokenizer.encode(data[start:end].tobytes().decode(), add_special_tokens=False).ids
             offsets.append(len(ids))
         return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.int32))
 
