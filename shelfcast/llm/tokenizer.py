@@ -23,8 +23,6 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 # A task remembers the ids of about this much distinct text, then starts afresh.
 _MEMO_BYTES = 16 << 20
-_LETTER_OR_DIGIT = np.array([bytes([byte]).isalnum() for byte in range(256)])
-_OTHER_ASCII = ~_LETTER_OR_DIGIT & (np.arange(256) < 128)
 _ID_LISTS = pa.list_(pa.int32())
 
 # A run of common Latin, Greek or Cyrillic letters, which the byte-level split pattern leaves whole.
@@ -45,12 +43,17 @@ def _piece_starts(data: np.ndarray) -> np.ndarray:
     """For each byte and for the end, whether the byte-level split pattern is sure to cut before it.
 
     None of its matches runs from a letter or digit into other ASCII, or from a visible character into a space.
+    A line feed before a letter or digit is a match of its own.
     """
     starts = np.zeros(len(data) + 1, bool)
     visible = (data > 32) & (data < 127)
     # The two-byte characters from U+00C0 up hold no white space.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
-    starts[1:-1] = _LETTER_OR_DIGIT[data[:-1]] & _OTHER_ASCII[data[1:]] | visible[:-1] & (data[1:] == 32)
+    # Bytes below a range wrap around, so one comparison tests it.
+    alnum = ((data | 32) - ord("a") < 26) | (data - ord("0") < 10)
+    new_line = (data[:-1] == 10) & alnum[1:]
+    starts[1:-1] = alnum[:-1] & ~alnum[1:] & (data[1:] < 128) | visible[:-1] & (data[1:] == 32) | new_line
+    starts[:-2] |= new_line
     return starts
 
 
