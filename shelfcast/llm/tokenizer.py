@@ -129,6 +129,8 @@ class _PieceEncoder:
     def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, text_offsets = bytes_of(texts)
         starts = _piece_starts(data)
+        # A line feed that ends a text has no letter after it, whatever the next text starts with.
+        starts[text_offsets[1:] - 1] = False
         # The library looks for special strings before it splits, so a text with one stays whole.
         for row in np.flatnonzero(self._holds_special(texts)):
             starts[text_offsets[row] : text_offsets[row + 1]] = False

@@ -2,7 +2,7 @@
 
 import struct
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -191,3 +191,10 @@ def test_jobs_on_the_sample(spark, sample_dir, ids_of):
     assert values(jobs.token_records(spark, sample_dir)) == [
         (doc_id, next(starts), len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4"))) for doc_id, _, ids in rows
     ]
+
+
+def test_every_short_text_is_encoded_as_the_library_does_whatever_follows_it():
+    characters = ["\n", " ", "s", "'", "1", " ", "é", "\r"]
+    texts = ["".join(text) for length in range(6) for text in product(characters, repeat=length)]
+    expected = Tokenizer.from_file(tokenizer_path()).encode_batch(texts, add_special_tokens=False)
+    assert TokenizerFile.load().encoder()(pa.array(texts)).to_pylist() == [encoded.ids for encoded in expected]
