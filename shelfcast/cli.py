@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
 from shelfcast.operators.budget import BUDGET_PCT
+from shelfcast.operators.rationing import SUPPLY_PCT
 from shelfcast.operators.weekly import WEEK_LABELS
 from shelfcast.plans import (
     backtests,
@@ -119,11 +120,12 @@ def _show_history(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_jobs(spark: SparkSession, options: argparse.Namespace) -> None:
-    offered = {"output_dir": options.output, "settings": _settings(spark, options), "budget_pct": options.budget_pct}
-    if options.budgets:
-        source = Inputs(spark, options.input).source
-        layout = source.adapt(schemas.STORE_BUDGETS)
-        offered["budgets"] = read_sheet(spark, options.budgets, layout, source.sheet_separator)
+    shares = {"budget_pct": options.budget_pct, "supply_pct": options.supply_pct}
+    offered = {"output_dir": options.output, "settings": _settings(spark, options), **shares}
+    for sheet, layout in {"budgets": schemas.STORE_BUDGETS, "supplies": schemas.PRODUCT_SUPPLIES}.items():
+        if path := getattr(options, sheet):
+            source = Inputs(spark, options.input).source
+            offered[sheet] = read_sheet(spark, path, source.adapt(layout), source.sheet_separator)
     for name in options.names:
         job = batch_jobs()[name]
         taken = {key: value for key, value in offered.items() if key in inspect.signature(job).parameters}
@@ -186,6 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--results", help="folder in which to store each result, as a table named after its job")
     job.add_argument("--budget-pct", type=int, default=BUDGET_PCT, help="a store's budget, in percent of its plan")
     job.add_argument("--budgets", help="CSV sheet of store_id and store_budget, for stores with a budget of their own")
+    job.add_argument("--supply-pct", type=int, default=SUPPLY_PCT, help="a short delivery, in percent of the plan")
+    job.add_argument("--supplies", help="CSV sheet of sku_id and supply_units, for products whose supply is known")
     stream = add_command("stream", "Run one streaming job.", _run_stream)
     stream.add_argument("name", choices=STREAM_JOBS, metavar="NAME")
     stream.add_argument("--landing", required=True, help="folder with a subfolder of arriving files per table")

@@ -77,8 +77,8 @@ def _tiers(offers: DataFrame) -> DataFrame:
     return bounded.withColumn("tiers", F.filter(tiers, lambda run: run.gain > 0))
 
 
-def store_offers(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``store_id, planned_cents, offers`` per store, from series with their parameters.
+def pair_offers(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each pair's planned order and the ``tiers`` of what its packs earn, from series with their parameters.
 
     A pair with a negative pack size or cost cannot be ordered, and is left out.
     """
@@ -91,7 +91,12 @@ def store_offers(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         }
     )
     offers = offers.withColumn("demands", once(F.transform(last_values("units", DEMAND_WEEKS), non_negative)))
-    stores = _tiers(offers).select("store_id", *_OFFER, "tiers").repartition("store_id").groupBy("store_id")
+    return _tiers(offers).select("store_id", *_OFFER, "tiers")
+
+
+def store_offers(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``store_id, planned_cents, offers``: the ``pair_offers`` of each store."""
+    stores = pair_offers(pairs, settings).repartition("store_id").groupBy("store_id")
     return stores.agg(
         F.sum(F.col("planned_packs") * F.col("pack_size") * F.col("cost")).alias("planned_cents"),
         F.sort_array(F.collect_list(F.struct(*_OFFER, "tiers"))).alias("offers"),
@@ -115,7 +120,8 @@ def _choose(stores: DataFrame) -> DataFrame:
     return chosen.select(*kept, F.inline(F.arrays_zip("offers", "packs"))).select(*kept, "offers.*", "packs")
 
 
-def _expected_cents(packs: Column) -> Column:
+def expected_cents(packs: Column) -> Column:
+    """What a row of ``pair_offers`` earns in an average recent week with ``packs`` added to its stock."""
     return _earnings(F.lit(0), F.col("on_hand") + packs * F.col("pack_size")) / DEMAND_WEEKS
 
 
@@ -133,7 +139,7 @@ def budget_orders(stores: DataFrame, budget_pct: int = BUDGET_PCT, budgets: Data
         stores, budget = lookup(stores, stated, "store_id"), F.coalesce("stated", budget)
     orders = _choose(stores.withColumn("budget_cents", non_negative(budget)))
     units, expected = F.col("packs") * F.col("pack_size"), F.col("expected_cents")
-    return orders.withColumn("expected_cents", _expected_cents(F.col("packs"))).select(
+    return orders.withColumn("expected_cents", expected_cents(F.col("packs"))).select(
         *PAIR_WEEK,
         "on_hand",
         (F.col("planned_packs") * F.col("pack_size")).alias("planned_units"),
@@ -155,8 +161,8 @@ def budget_sensitivity(stores: DataFrame, budget_pcts: Sequence[int] = (0, 20, 4
     orders = _choose(for_each_variant(stores, variants).withColumn("budget_cents", budget))
     amounts = {
         "order_cost": F.col("packs") * F.col("pack_size") * F.col("cost"),
-        "expected_profit": _expected_cents(F.col("packs")),
-        "even_cut_profit": _expected_cents(F.floor(F.col("planned_packs") * F.col("budget_pct") / 100)),
+        "expected_profit": expected_cents(F.col("packs")),
+        "even_cut_profit": expected_cents(F.floor(F.col("planned_packs") * F.col("budget_pct") / 100)),
     }
     sums = [(F.rint(total(name)) / 100).alias(name) for name in amounts]
     return aggregate_variants(orders.withColumns(amounts).select("budget_pct", *amounts), variants, *sums)

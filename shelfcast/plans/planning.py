@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import WEEKS_PER_YEAR
 from shelfcast.functions.numeric import present
-from shelfcast.operators import budget, offers, planning, risk, transfers, tuning
+from shelfcast.operators import budget, offers, planning, rationing, risk, transfers, tuning
 from shelfcast.operators.catalogs import current_rows
 from shelfcast.operators.frames import literal_rows
 from shelfcast.plans.derived import Chain, stored_settings
@@ -41,9 +41,12 @@ def monday_order_plan(
     return _store_by_week(_orders(Chain(spark, data_dir, settings)), Outputs(spark, output_dir), "monday_orders")
 
 
+def _recent_demands(chain: Chain) -> DataFrame:
+    return chain.with_parameters(chain.series_ends(max(budget.DEMAND_WEEKS, chain.settings.window)))
+
+
 def _store_offers(chain: Chain) -> DataFrame:
-    recent = chain.series_ends(max(budget.DEMAND_WEEKS, chain.settings.window))
-    return budget.store_offers(chain.with_parameters(recent), chain.settings)
+    return budget.store_offers(_recent_demands(chain), chain.settings)
 
 
 def budget_order_plan(
@@ -65,6 +68,21 @@ def budget_sensitivity(spark: SparkSession, data_dir: str, settings: Settings =
     return budget.budget_sensitivity(_store_offers(Chain(spark, data_dir, settings)))
 
 
+def short_supply_allocation(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    supply_pct: int = rationing.SUPPLY_PCT,
+    supplies: DataFrame | None = None,
+) -> DataFrame:
+    """Next Monday's orders when suppliers deliver short: each product's packs go to the stores where they earn most.
+
+    A supply is ``supply_pct`` of the planned packs, unless ``supplies`` states ``supply_units`` for the product.
+    """
+    pairs = _recent_demands(Chain(spark, data_dir, settings))
+    return rationing.ration(budget.pair_offers(pairs, settings), supply_pct, supplies)
+
+
 def tuned_order_plan(
     spark: SparkSession,
     data_dir: str,

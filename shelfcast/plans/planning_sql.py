@@ -152,3 +152,41 @@ forecasts AS (
 SELECT forecasts.*, opening_units AS on_hand, pack_size,
        (ceil(greatest(forecast - on_hand, 0) / pack_size) * pack_size)::BIGINT AS order_units
 FROM forecasts JOIN parameters USING (store_id, sku_id)"""
+
+# This values and ranks every single pack.
+SHORT_SUPPLY_ALLOCATION = f"""
+WITH {NEXT_FORECAST}, {PARAMETERS},
+plans AS (
+    SELECT store_id, sku_id, week, opening_units AS on_hand, pack_size, life_weeks,
+           ceil(greatest(forecast - opening_units, 0) / pack_size)::BIGINT AS planned,
+           round(price::DECIMAL(30, 8) * 100)::DOUBLE AS price_cents,
+           round(p.cost::DECIMAL(30, 8) * 100)::DOUBLE AS cost_cents
+    FROM next_forecast JOIN parameters p USING (store_id, sku_id) WHERE pack_size > 0 AND p.cost >= 0
+),
+demands AS (
+    SELECT store_id, sku_id, greatest(units, 0) AS demand
+    FROM (SELECT store_id, sku_id, unnest(range(13)) AS later FROM plans)
+    LEFT JOIN series USING (store_id, sku_id, later)
+),
+earnings AS (
+    SELECT store_id, sku_id, packs, sum(
+        least(on_hand + packs * pack_size, demand) * (price_cents - cost_cents)
+        - greatest(on_hand + packs * pack_size - demand * life_weeks, 0) * cost_cents
+    ) AS cents
+    FROM (SELECT *, unnest(range(planned + 1)) AS packs FROM plans) JOIN demands USING (store_id, sku_id) GROUP BY ALL
+),
+gains AS (SELECT *, cents - lag(cents) OVER (PARTITION BY store_id, sku_id ORDER BY packs) AS gain FROM earnings),
+supplies AS (SELECT sku_id, (sum(planned) // 2)::BIGINT AS supply FROM plans GROUP BY sku_id),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY gain DESC, store_id, packs) <= supply AS filled
+    FROM gains JOIN supplies USING (sku_id) WHERE gain > 0
+),
+orders AS (
+    SELECT store_id, sku_id, count(*) FILTER (filled) AS packs FROM plans LEFT JOIN ranked USING (store_id, sku_id)
+    GROUP BY ALL
+),
+margins AS (SELECT sku_id, max(gain) AS gain FROM ranked WHERE NOT filled GROUP BY sku_id)
+SELECT store_id, sku_id, week, on_hand, planned * pack_size AS planned_units, packs * pack_size AS order_units,
+       cents / 1300 AS expected_profit, supply * pack_size AS supply_units, coalesce(gain, 0) / 1300 AS next_pack_profit
+FROM plans JOIN orders USING (store_id, sku_id) JOIN earnings USING (store_id, sku_id, packs)
+JOIN supplies USING (sku_id) LEFT JOIN margins USING (sku_id)"""

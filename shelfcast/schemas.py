@@ -167,6 +167,7 @@ SHELF_LIVES = replace(
 
 # A planner's own sheet, which does not lie in the input folder.
 STORE_BUDGETS = Layout("store_budgets", {"store_id": "bigint", "store_budget": "double"}, key=("store_id",))
+PRODUCT_SUPPLIES = Layout("product_supplies", {"sku_id": "bigint", "supply_units": "bigint"}, key=("sku_id",))
 
 SHEETS = (SKU_CATALOG, STORE_CATALOG, OPENING_INVENTORY)
 LAYOUTS = (DAILY_SALES, *SHEETS, SALES_TEXT, SALES_FEED, STOCK_COUNTS, SHELF_AUDITS, OFFER_CALENDAR)
