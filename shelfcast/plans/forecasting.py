@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import forecast, level_shifts, patterns, reconciliation, smoothing
 from shelfcast.operators.ledger import grid_rows
 from shelfcast.operators.series import series_rows
+from shelfcast.operators.shift_scopes import shift_scopes
 from shelfcast.plans.derived import Chain
 from shelfcast.settings import DEFAULTS, Settings
 
@@ -34,6 +35,11 @@ def demand_level_shifts(spark: SparkSession, data_dir: str, settings: Settings =
     return level_shifts.level_segments(Chain(spark, data_dir, settings).series)
 
 
+def level_shift_scopes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For every lasting rise or fall, whether the whole store moved with it, the whole product, or only the pair."""
+    return shift_scopes(demand_level_shifts(spark, data_dir, settings))
+
+
 def level_forecast_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the level since a pair's last shift forecasts 12 held-out weeks better than four weeks or all do."""
     series = Chain(spark, data_dir, settings).leak_free_series

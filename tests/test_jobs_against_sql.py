@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "forward_profit_risk",
     "hindsight_best_profit",
     "level_forecast_errors",
+    "level_shift_scopes",
     "pair_trend_season_fit",
     "profit_gain_interval",
     "reconciled_forecast",
