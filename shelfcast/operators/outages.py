@@ -4,12 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import utc_date, week_monday
-from shelfcast.functions.numeric import present
-from shelfcast.operators.frames import latest_per_key, stack
+from shelfcast.functions.numeric import non_negative, present
+from shelfcast.operators.frames import latest_per_key, lookup, stack
 from shelfcast.schemas import DAILY_SALES, PAIR, SHELF_AUDITS
+from shelfcast.scratch import checkpoint
 
 AUDIT_ORDER = ("counted_at", "audit_id")
 
+# An open failure is forecast this far ahead, from its own product if so many of its failures lasted longer.
+OUTLOOK_DAYS = 28
+MIN_PRECEDENTS = 20
+
 # A pair's days are kept as bits, this many to a number, which shrinks the sales before their shuffle.
 _BLOCK_DAYS = 60
 
@@ -80,6 +85,47 @@ def survival_curves(spells: DataFrame, by: str) -> DataFrame:
     return curves.select(by, "days", "at_risk", "ended", "censored", share.alias("share"))
 
 
+def _outlooks(curves: DataFrame, horizon_days: int) -> DataFrame:
+    """For each length on a curve that some failures outlasted, the ``outlook`` of one that has come so far."""
+    curve, days, share = Window.partitionBy("sku_id").orderBy("days"), F.col("days"), F.col("share")
+    steps = curves.withColumn("ending", F.lag(share, default=1.0).over(curve) - share)
+
+    def coming(amount: Column, reach: int) -> Column:
+        return F.try_divide(F.zeroifnull(F.sum(amount).over(curve.rangeBetween(1, reach))), share)
+
+    ending = F.col("ending")
+    # A shelf that is refilled on some day is stocked from then to the horizon's last day.
+    stocked_days = (days + horizon_days + 1) * coming(ending, horizon_days) - coming(ending * days, horizon_days)
+    outlook = F.struct(
+        F.when(present("sku_id"), "product").otherwise("all products").alias("basis"),
+        (F.col("at_risk") - F.col("ended") - F.col("censored")).alias("precedents"),
+        F.least(coming(ending, 7), F.lit(1.0)).alias("refill_week_chance"),
+        F.least(coming(ending, horizon_days), F.lit(1.0)).alias("refill_chance"),
+        non_negative(horizon_days - stocked_days).alias("expected_empty_days"),
+    )
+    return steps.select("sku_id", "days", outlook.alias("outlook")).where(F.col("outlook.precedents") > 0)
+
+
+def refill_outlook(
+    failures: DataFrame, horizon_days: int = OUTLOOK_DAYS, min_precedents: int = MIN_PRECEDENTS
+) -> DataFrame:
+    """One row per open failure among ``supply_failures``, with what became of others that had lasted as long.
+
+    Counted from its last empty day, ``refill_week_chance`` and ``refill_chance`` are the chances of
+    stock within 7 days and within ``horizon_days``, and ``expected_empty_days`` is how many of the
+    latter will be empty. Its ``precedents`` are the failures known to have lasted longer. The ``basis``
+    is its product's curve if that has ``min_precedents``, else the curve of all products. Beyond a
+    curve's end no refill is assumed. Without any precedent, all five columns are null.
+    """
+    failures = checkpoint(failures, "supply-failures")
+    outlooks = checkpoint(_outlooks(survival_curves(failures, "sku_id"), horizon_days), "refill-outlooks")
+    own = outlooks.where(F.col("outlook.precedents") >= min_precedents)
+    overall = outlooks.where(~present("sku_id")).select("days", F.col("outlook").alias("overall"))
+    judged = lookup(lookup(failures.where(~F.col("ended")), own, "sku_id", "days"), overall, "days")
+    judged = judged.withColumn("outlook", F.coalesce("outlook", "overall"))
+    return judged.select(*PAIR, "first_day", "days", "outlook.*")
+
+
 def empty_shelves(audits: DataFrame) -> DataFrame:
     """``store_id, sku_id, week`` wherever the last audit of a UTC week found no stock."""
     latest = _latest_audits(audits, week_monday(utc_date("counted_at")))

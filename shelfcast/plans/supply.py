@@ -19,6 +19,11 @@ def supply_failure_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.withColumnRenamed("share", "still_empty_share")
 
 
+def open_failure_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every shelf last seen empty, the chance of stock within one and four weeks, and the empty days to expect."""
+    return outages.refill_outlook(supply_failure_spells(spark, data_dir))
+
+
 def joint_stockout_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products that are repeatedly out of stock in the same store and week, as leads to a shared cause."""
     return recurring_sets(outages.empty_shelves(Inputs(spark, data_dir).audits))

@@ -43,6 +43,25 @@ SELECT sku_id, days, at_risk, ended, censored,
        product(1 - ended / at_risk) OVER (PARTITION BY sku_id ORDER BY days) AS still_empty_share
 FROM risks"""
 
+OPEN_FAILURE_OUTLOOK = f"""
+WITH curves AS (SELECT *, coalesce(sku_id::VARCHAR, '') AS curve FROM ({SUPPLY_FAILURE_DURATIONS})),
+coming_days AS (
+    SELECT a.sku_id, a.days, a.precedents, a.day - a.days AS ahead, b.still_empty_share / a.still_empty_share AS empty
+    FROM (
+        SELECT *, at_risk - ended - censored AS precedents, unnest(range(days + 1, days + 29)) AS day FROM curves
+        WHERE at_risk > ended + censored
+    ) a ASOF JOIN curves b ON a.curve = b.curve AND a.day >= b.days
+),
+outlooks AS (
+    SELECT sku_id, days, if(sku_id IS NULL, 'all products', 'product') AS basis, precedents,
+           1 - min(empty) FILTER (ahead <= 7) AS refill_week_chance, 1 - min(empty) AS refill_chance,
+           sum(empty) AS expected_empty_days
+    FROM coming_days WHERE sku_id IS NULL OR precedents >= 20 GROUP BY ALL
+)
+SELECT a.* EXCLUDE (ended), b.* EXCLUDE (sku_id, days)
+FROM ({SUPPLY_FAILURE_SPELLS}) a LEFT JOIN outlooks b ON a.days = b.days AND a.sku_id = coalesce(b.sku_id, a.sku_id)
+WHERE NOT ended QUALIFY row_number() OVER (PARTITION BY store_id, a.sku_id ORDER BY b.sku_id NULLS LAST) = 1"""
+
 # This lists every subset of every basket, so it suits only small baskets.
 JOINT_STOCKOUT_SETS = f"""
 WITH RECURSIVE {_latest_audits("week")},

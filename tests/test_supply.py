@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.operators.itemsets import recurring_sets
+from shelfcast.operators.outages import refill_outlook
 from shelfcast.plans.supply import joint_stockout_sets, supply_failure_durations
 from tests.compare import values
 from tests.tables import instant, monday, write_tables
@@ -46,6 +47,19 @@ def test_durations_equal_a_table_worked_by_hand(spark, tmp_path):
     assert values(curves) == [pytest.approx(row) for row in expected]
 
 
+def test_the_outlook_equals_a_table_worked_by_hand(spark):
+    spells = [(10, 1, True), (10, 2, False), (10, 4, True), (10, 12, True), (11, 2, False), (11, 40, False)]
+    rows = [(store, sku, monday(0), days, ended) for store, (sku, days, ended) in enumerate(spells)]
+    failures = spark.createDataFrame(rows, "store_id bigint, sku_id bigint, first_day date, days int, ended boolean")
+    found = values(refill_outlook(failures, horizon_days=10, min_precedents=2).drop("sku_id", "first_day", "days"))
+    # After their second day, the three longer failures were empty for 1, 9 and all of the next 10 days.
+    assert found == [
+        pytest.approx((1, "product", 2, 1 / 2, 1, (1 + 9) / 2)),
+        pytest.approx((4, "all products", 3, 1 / 3, 2 / 3, (1 + 9 + 10) / 3)),
+        (5, None, None, None, None, None),
+    ]
+
+
 def mined(spark, baskets: dict[tuple[int, int], set[int]], **limits) -> list[tuple]:
     cells = [(store, sku, monday(week)) for (store, week), own in baskets.items() for sku in own]
     rows = [{"store_id": store, "sku_id": sku, "week": week} for store, sku, week in cells]
