@@ -38,3 +38,8 @@ def utc_date(instant: Column | str) -> Column:
 def utc_hour(instant: Column | str) -> Column:
     """The start of a timestamp's UTC clock hour, whatever the session's time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
+
+
+def utc_week(instant: Column | str) -> Column:
+    """The Monday of a timestamp's UTC week."""
+    return week_monday(utc_date(instant))

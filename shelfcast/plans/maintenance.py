@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import utc_date, week_monday
+from shelfcast.functions.calendar import utc_date, utc_week, week_monday
 from shelfcast.functions.numeric import present, total
 from shelfcast.operators import deliveries
 from shelfcast.operators.frames import among, lookup, stack, without
@@ -35,8 +35,8 @@ HISTORY_SCHEMA = f"{PAIR_SCHEMA}, sale_date date, units bigint, origin string, m
 STOCK_SCHEMA = f"{PAIR_SCHEMA}, units_on_hand int, counted_at timestamp, origin string, count_id bigint"
 
 
-def _quarantine(outputs: Outputs, name: str, rows: DataFrame, identifier: str) -> None:
-    outputs.table(name, schema_of(rows)).append_new(rows.distinct(), identifier)
+def _quarantine(outputs: Outputs, name: str, rows: DataFrame, identifier: str, instant: str) -> None:
+    outputs.table(name, schema_of(rows), utc_week(instant)).append_new(rows.distinct(), identifier)
 
 
 def upsert_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def upsert_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | Non
     if not history.exists():
         outputs.store("keyless_sales", incomplete_rows(inputs.daily, *PAIR_DAY))
         history.overwrite(deliveries.history_days(inputs.daily))
-    _quarantine(outputs, "keyless_messages", incomplete_rows(inputs.feed, *PAIR_DAY), "message_id")
+    _quarantine(outputs, "keyless_messages", incomplete_rows(inputs.feed, *PAIR_DAY), "message_id", "received_at")
     return history.merge(deliveries.usable_messages(inputs.feed), deliveries.merge_days).read().drop("received_at")
 
 
@@ -189,7 +189,8 @@ def merge_stock_counts(spark: SparkSession, data_dir: str, output_dir: str | Non
     stock = keyed_table(outputs, "stock_on_hand", STOCK_SCHEMA, PAIR)
     if not stock.exists():
         stock.overwrite(deliveries.opening_stock(inputs.inventory))
-    _quarantine(outputs, "incomplete_counts", incomplete_rows(inputs.counts, *deliveries.COUNT_FIELDS), "count_id")
+    incomplete = incomplete_rows(inputs.counts, *deliveries.COUNT_FIELDS)
+    _quarantine(outputs, "incomplete_counts", incomplete, "count_id", "counted_at")
     counts, month = deliveries.usable_counts(inputs.counts), F.trunc(utc_date("counted_at"), "month")
     for delivery in sorted(periods_of(counts, month), reverse=True):
         stock.merge(counts.where(_counted_in(delivery)), deliveries.merge_stock)

@@ -154,8 +154,10 @@ class Table:
         return rows.drop(REVISION)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the periods that ``rows`` fall in."""
-        return self.read(periods_of(rows, self.period) if self.period is not None and self.exists() else None)
+        """The stored rows of the periods that ``rows`` fall in, and any that were stored without a period."""
+        if self.period is None or not self.exists():
+            return self.read()
+        return self.read(periods_of(rows, self.period) | {WHOLE_TABLE})
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> "Table":
         return self._write(rows, "overwrite", label)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import add_weeks, utc_date, week_monday
+from shelfcast.functions.calendar import add_weeks, utc_date, utc_week, week_monday
 from shelfcast.operators import deliveries
 from shelfcast.operators.frames import among, stack
 from shelfcast.operators.planning import next_forecast
@@ -31,7 +31,9 @@ class CountOrders(StreamJob):
             f"{_COUNT_KEYS}, week date, on_hand int, forecast double, pack_size int, order_units bigint",
             period=F.col("week"),
         )
-        self.quarantine = self.outputs.table("incomplete_counts", quarantine_schema(STOCK_COUNTS))
+        self.quarantine = self.outputs.table(
+            "incomplete_counts", quarantine_schema(STOCK_COUNTS), utc_week("counted_at")
+        )
         self.forecasts = self.outputs.table("forecasts", f"{PAIR_SCHEMA}, forecast double")
         if not self.forecasts.exists():
             self.forecasts.overwrite(next_forecast(chain.recent_series, chain.settings))

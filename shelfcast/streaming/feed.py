@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import utc_date, utc_hour, week_monday
+from shelfcast.functions.calendar import utc_date, utc_hour, utc_week, week_monday
 from shelfcast.functions.numeric import present, total
 from shelfcast.operators.deliveries import MESSAGE_ORDER, latest_figures, usable_messages
 from shelfcast.operators.frames import among, lookup, stack, without
@@ -41,7 +41,7 @@ class FeedUpsert(StreamJob):
         self.seen = self.outputs.table("seen_messages", "message_id bigint, sale_date date", period=week)
         columns = f"{DAILY_SALES.schema}, message_id bigint, received_at timestamp, versions bigint"
         self.figures = keyed_table(self.outputs, "day_figures", columns, PAIR_DAY, week)
-        self.quarantine = self.outputs.table("keyless_messages", quarantine_schema(SALES_FEED))
+        self.quarantine = self.outputs.table("keyless_messages", quarantine_schema(SALES_FEED), utc_week("received_at"))
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

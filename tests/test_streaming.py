@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.cli import main
+from shelfcast.operators.validation import incomplete_rows
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import DAILY_SALES, SALES_FEED, STOCK_COUNTS, Layout
 from shelfcast.sources.tables import Outputs
@@ -23,7 +24,7 @@ from shelfcast.streaming.silence_sql import SILENT_STORE_ALARMS
 from tests.brute_force import Shelf
 from tests.compare import assert_same_table, by_week, run_sql, values
 from tests.failures import stop_while_writing, stored_rows
-from tests.tables import arrow_table, instant, monday, weekly_rows, write_tables
+from tests.tables import arrow_table, frame, instant, monday, weekly_rows, write_tables
 
 CATALOG = [(2, 10, 10.0, 6.0, 21, 6)]
 
@@ -205,6 +206,20 @@ def test_a_redelivered_bad_row_is_set_aside_once(spark, tmp_path, job_type, tabl
     assert site.outputs.table(table).read().count() == 1
 
 
+def test_a_bad_row_is_sought_only_in_its_own_week_and_among_rows_kept_without_one(spark, tmp_path, empty_dir):
+    outputs = Outputs(spark, tmp_path)
+    quarantine = FeedUpsert(Chain(spark, empty_dir), outputs).quarantine
+
+    def keyless(*weeks: int):
+        messages = [(week, instant(monday(week)), None, 10, monday(0), 1) for week in weeks]
+        return incomplete_rows(frame(spark, SALES_FEED, messages), "store_id")
+
+    outputs.table("keyless_messages", quarantine.schema).append(keyless(0))
+    quarantine.append_new(keyless(0, 1, 2, 3), "message_id").append_new(keyless(2), "message_id")
+    assert values(quarantine.read_around(keyless(2)), "message_id") == [0, 2]
+    assert values(outputs.table("keyless_messages").read(), "message_id") == [0, 1, 2, 3]
+
+
 def heard(store_id: int | None, hours: float, microseconds: int = 0) -> tuple:
     return (0, instant(monday(0), hours) + timedelta(microseconds=microseconds), store_id, None, None, None)
 
