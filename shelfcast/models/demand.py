@@ -16,7 +16,7 @@ from shelfcast.functions.calendar import WEEKS_PER_YEAR, add_weeks
 from shelfcast.functions.numeric import clamp, non_negative
 from shelfcast.models.regression import fit_ridge, weighted_sum
 from shelfcast.operators.forecast import error_measures
-from shelfcast.operators.frames import lookup
+from shelfcast.operators.frames import lookup, spread
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import checkpoint
 
@@ -45,6 +45,9 @@ class Tuning:
 
 USUAL_TUNING = Tuning()
 
+# A pair becomes about a thousand rows of features.
+_PAIRS_PER_TASK = 10_000
+
 
 def _product_seasons(series: DataFrame, leads: int, tuning: Tuning) -> DataFrame:
     """Per product and origin: how each lead week compared with the weeks before the origin a year ago."""
@@ -54,7 +57,7 @@ def _product_seasons(series: DataFrame, leads: int, tuning: Tuning) -> DataFrame
     chain = weeks.groupBy("sku_id", origin).agg(sold, F.count("*").alias("series"))
     reach = Window.partitionBy("sku_id").orderBy("origin").rangeBetween(-max(LEVEL_WINDOWS), leads + 1)
     nearby = chain.withColumn("nearby", F.collect_list(F.struct("origin", "units", "series")).over(reach))
-    spread = (
+    by_lead = (
         nearby.where(F.col("origin") <= 0)
         .select("sku_id", "origin", F.explode("nearby").alias("other"))
         .withColumn("lead", F.explode(F.sequence(F.lit(1), F.lit(leads))))
@@ -76,7 +79,7 @@ def _product_seasons(series: DataFrame, leads: int, tuning: Tuning) -> DataFrame
     around_target = (target - 2, target + 2)
     lifts = [lift(around_target, (-weeks, -1)).alias(f"lift_{weeks}") for weeks in LEVEL_WINDOWS]
     return (
-        spread.groupBy("sku_id", "origin", "lead")
+        by_lead.groupBy("sku_id", "origin", "lead")
         .agg(F.struct("lead", *lifts, lift((target, target), around_target).alias("lift_peak")).alias("lifts"))
         .groupBy("sku_id", "origin")
         .agg(F.sort_array(F.collect_list("lifts")).alias("lifts"))
@@ -91,9 +94,9 @@ class DemandFeatures:
     """
 
     def __init__(self, series: DataFrame, leads: int = 1, tuning: Tuning = USUAL_TUNING):
-        # A pair becomes a thousand rows, so the pairs are stored in a file per core however few bytes they take.
-        tasks = series.sparkSession.sparkContext.defaultParallelism
-        self.series = checkpoint(series.select(*PAIR, "last_week", "units").repartition(tasks, *PAIR), "series")
+        self.series = checkpoint(series.select(*PAIR, "last_week", "units"), "series")
+        # A scan would size its tasks by bytes, so the pairs are dealt out after it.
+        self._dealt = spread(self.series, _PAIRS_PER_TASK, *PAIR)
         self.leads = leads
         self.seasons = checkpoint(_product_seasons(self.series, leads, tuning), "seasons")
 
@@ -107,7 +110,7 @@ class DemandFeatures:
     def between(self, first_origin: Column | int, last_origin: int) -> DataFrame:
         units, seen = F.col("units"), F.col("seen")
         first = F.greatest(F.lit(first_origin), 1 - F.size(units))
-        started = self.series.where(first <= last_origin).withColumn("length", F.size(units))
+        started = self._dealt.where(first <= last_origin).withColumn("length", F.size(units))
         at_origin = started.withColumn("origin", F.explode(F.sequence(first, F.lit(last_origin))))
         at_origin = at_origin.withColumn("seen", F.col("length") + F.col("origin"))
         sums = sums_before(units, seen, (1, FORECAST_WINDOW, *LEVEL_WINDOWS))

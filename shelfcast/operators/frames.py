@@ -1,5 +1,6 @@
 """General table operations that the other operators share."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -57,6 +58,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*[name if name in key else f"latest.{name}" for name in rows.columns])
 
 
+def spread(rows: DataFrame, rows_per_task: int, *key: str) -> DataFrame:
+    """Deal rows that are small but costly to tasks by their number, with at least one task per core."""
+    tasks = max(math.ceil(rows.count() / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

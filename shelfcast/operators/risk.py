@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.frames import lookup
+from shelfcast.operators.frames import lookup, spread
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import checkpoint
 from shelfcast.settings import DEFAULTS, Settings
@@ -17,6 +17,8 @@ SOURCE_WEEKS = 13
 
 # So many pairs are replayed at once that their arrays stay in the processor's cache.
 _PAIRS_AT_ONCE = 64
+# A lost task repeats the scenarios of about this many pairs at most.
+_PAIRS_PER_TASK = 100_000
 
 
 def _scenario_totals(pairs: DataFrame, draws: np.ndarray, settings: Settings) -> DataFrame:
@@ -55,9 +57,9 @@ def _scenario_totals(pairs: DataFrame, draws: np.ndarray, settings: Settings) ->
             columns = [products.dictionary.take(product), scenario, *totals.reshape(2, -1)]
             yield pa.record_batch(columns, ["sku_id", "scenario", "cents", "waste"])
 
-    spread = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, *PAIR)
+    dealt = spread(pairs, _PAIRS_PER_TASK, *PAIR)
     id_type = pairs.schema["sku_id"].dataType.simpleString()
-    parts = spread.mapInArrow(add_up, f"sku_id {id_type}, scenario bigint, cents double, waste double")
+    parts = dealt.mapInArrow(add_up, f"sku_id {id_type}, scenario bigint, cents double, waste double")
     return parts.groupBy("sku_id", "scenario").agg(F.sum("cents").alias("cents"), F.sum("waste").alias("waste"))
 
 

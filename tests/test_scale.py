@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.operators.catalogs import enrich_sku
+from shelfcast.operators.frames import spread
 from shelfcast.operators.weekly import label_weeks, week_blocks
 from shelfcast.plans import (
     backtests,
@@ -126,3 +127,9 @@ def test_a_hot_product_is_split_when_the_catalog_is_too_large_to_broadcast(spark
     assert len(enriched.collect()) == 30_000
     enriched.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_costly_rows_get_more_tasks_as_they_grow(spark):
+    cores = spark.sparkContext.defaultParallelism
+    dealt = [spread(spark.range(rows * cores), 100, "id") for rows in (50, 300)]
+    assert [rows.select(F.spark_partition_id()).distinct().count() for rows in dealt] == [cores, 3 * cores]
