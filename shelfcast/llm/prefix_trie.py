@@ -12,20 +12,21 @@ node. Texts are read once, and only their digests are shuffled.
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import run_starts
 from shelfcast.llm.perfect_hash import PerfectHash
 from shelfcast.llm.rows import stored
 from shelfcast.llm.text import or_empty, word_count
-from shelfcast.operators.frames import lookup, stack
+from shelfcast.operators.frames import among, lookup, stack
 
 # About this many marks meet in one task.
 SHARD_MARKS = 500_000
@@ -38,21 +39,29 @@ _ID_RANGE_BITS = 14
 
 _NODE, _PARENT, _STEP = ("high", "low"), ("parent_high", "parent_low"), ("step_high", "step_low")
 _SUMS = ("n_convs", "n_leaves", "saved_tokens")
+# A SHA-256 travels as four numbers, since Spark would sort the nodes in order to aggregate a string.
+_ENDS = tuple(f"ends_{word}" for word in range(4))
 _NO_TURN = -(1 << 63)
 
 
-def _along_conversations(
-    turns: DataFrame, aggregate: Callable, combine: Callable, values: dict[str, Column], *order: str
-) -> DataFrame:
-    """Add running aggregates of ``values`` in turn order. Only a ``block`` of a conversation is sorted in one task."""
+def _before_blocks(steps: DataFrame, halves: dict[str, Column]) -> DataFrame:
+    """For each ``block`` of a conversation but its first, the depth and the digest ``halves`` that it starts from."""
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.struct(*[aggregate(aggregate(value)).over(earlier).alias(name) for name, value in values.items()])
-    blocks = turns.groupBy("conv_id", "block").agg(before.alias("before"))
-    blocks = stored(blocks.where(F.isnotnull(F.col("before")[next(iter(values))])), "later-blocks")
-    so_far = Window.partitionBy("conv_id", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = turns.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
-    whole = {name: combine(F.col(name), F.zeroifnull(F.col("before")[name])) for name in values}
-    return lookup(running, blocks, "conv_id", "block", match_nulls=True).withColumns(whole).drop("before")
+    digest = [F.bit_xor(F.bit_xor(half)).over(earlier).alias(f"{name}_before") for name, half in halves.items()]
+    blocks = steps.groupBy("conv_id", "block").agg(F.sum(F.count("*")).over(earlier).alias("depth_before"), *digest)
+    return stored(blocks.dropna(subset="depth_before"), "later-blocks")
+
+
+def _so_far(*order: str) -> WindowSpec:
+    """Only a ``block`` of a conversation is sorted in one task."""
+    return Window.partitionBy("conv_id", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _numbered(steps: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add what each turn's block ``starts`` from, the turn's ``depth``, and its hashes at that depth."""
+    depth = F.row_number().over(_so_far("turn", "content")) + F.zeroifnull("depth_before")
+    numbered = lookup(steps, starts, "conv_id", "block", match_nulls=True).withColumn("depth", depth)
+    return numbered.withColumns({name: F.xxhash64(F.lit(name), "depth", "content") for name in _STEP})
 
 
 def _visits(turns: DataFrame, conversations: DataFrame | None, tokens: Column, band_turns: int) -> DataFrame:
@@ -61,18 +70,19 @@ def _visits(turns: DataFrame, conversations: DataFrame | None, tokens: Column, b
     block = F.coalesce(F.floor(F.col("turn") / band_turns), F.lit(_NO_TURN))
     steps = turns.select("conv_id", "turn", block, content, F.zeroifnull(tokens).cast("bigint"))
     steps = stored(steps.toDF("conv_id", "turn", "block", "content", "tokens"), "turn-digests")
-    steps = _along_conversations(steps, F.sum, lambda own, before: own + before, {"depth": F.lit(1)}, "turn", "content")
 
-    # A node's digest is the exclusive or of its turns' hashes, each taken with its depth.
-    hashes = [F.xxhash64(F.lit(name), "depth", "content").alias(name) for name in _STEP]
-    steps = stored(steps.select("conv_id", "block", "depth", "tokens", *hashes), "numbered-turns")
+    # A node's digest is the exclusive or of its turns' hashes. Only conversations of several blocks are sorted twice.
     halves = {node: F.col(step) for node, step in zip(_NODE, _STEP, strict=True)}
-    paths = _along_conversations(steps, F.bit_xor, lambda own, before: own.bitwiseXOR(before), halves, "depth")
+    depths = _before_blocks(steps, {})
+    long = among(steps, depths.select("conv_id").distinct(), "conv_id")
+    numbered = _numbered(steps, _before_blocks(_numbered(long, depths), halves))
+    within = {node: F.bit_xor(half).over(_so_far("depth")) for node, half in halves.items()}
+    paths = numbered.withColumns({node: own.bitwiseXOR(F.zeroifnull(f"{node}_before")) for node, own in within.items()})
     parents = {parent: F.col(node).bitwiseXOR(halves[node]) for parent, node in zip(_PARENT, _NODE, strict=True)}
 
     ids = stack(rows.select("conv_id") for rows in (steps, conversations) if rows is not None).distinct()
     roots = ids.withColumns({name: F.lit(0) for name in (*_NODE, *_PARENT, "depth", "tokens")})
-    return stored(stack([paths.withColumns(parents).drop("block", *_STEP), roots]), "node-visits")
+    return stored(stack([paths.withColumns(parents).select(*roots.columns), roots]), "node-visits")
 
 
 def _marks(visits: DataFrame, ends: DataFrame, nodes: DataFrame, band_turns: int) -> DataFrame:
@@ -114,28 +124,32 @@ def _sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _digest_ends(ends: DataFrame) -> DataFrame:
-    """``ends_sha256`` per node. A digest cannot be taken in parts, so ranges of ids stream through it in order."""
+    """``_ENDS`` per node. A digest cannot be taken in parts, so ranges of ids stream through it in order."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def of_node(node: tuple, ranges: Iterator[dict]) -> tuple:
             hasher = hashlib.sha256(next(ranges)["ids"].encode())
             for later in ranges:
                 hasher.update(f",{later['ids']}".encode())
-            return *node, hasher.hexdigest()
+            return *node, *struct.unpack(">4q", hasher.digest())
 
         rows = (row for batch in batches for row in batch.to_pylist())
         digests = (of_node(*group) for group in groupby(rows, itemgetter(*_NODE)))
         while some := list(islice(digests, 10_000)):
-            yield pa.record_batch(list(zip(*some, strict=True)), [*_NODE, "ends_sha256"])
+            yield pa.record_batch(list(zip(*some, strict=True)), [*_NODE, *_ENDS])
 
     ranges = ends.dropna(subset="conv_id").groupBy(*_NODE, F.shiftright("conv_id", _ID_RANGE_BITS).alias("range"))
     ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
     in_order = ranges.agg(ids.alias("ids")).repartition(*_NODE).sortWithinPartitions(*_NODE, "range")
-    return in_order.mapInArrow(digest, "high bigint, low bigint, ends_sha256 string")
+    return in_order.mapInArrow(digest, _numbers(*_NODE, *_ENDS))
+
+
+def _numbers(*names: str) -> str:
+    return ", ".join(f"{name} bigint" for name in names)
 
 
-def _node_id(halves: tuple[str, str]) -> Column:
-    return F.lower(F.concat(*[F.lpad(F.hex(half), 16, "0") for half in halves]))
+def _hex(words: tuple[str, ...]) -> Column:
+    return F.lower(F.concat(*[F.lpad(F.hex(word), 16, "0") for word in words]))
 
 
 def prefix_trie(
@@ -172,8 +186,8 @@ def prefix_trie(
 
     n_shards = max(math.ceil(2 * visits.count() / shard_marks), turns.sparkSession.sparkContext.defaultParallelism)
     shards = _marks(visits, ends, nodes, band_turns).repartition(n_shards, "conv_id", "band")
-    sums = shards.mapInArrow(_sum_shard, ", ".join(f"{name} bigint" for name in (*_NODE, *_SUMS)))
-    kept = [*facts, *[F.max(name).alias(name) for name in ("n_children", "ends_sha256")]]
+    sums = shards.mapInArrow(_sum_shard, _numbers(*_NODE, *_SUMS))
+    kept = [*facts, *[F.max(name).alias(name) for name in ("n_children", *_ENDS)]]
     whole = stack([nodes, sums, _digest_ends(ends)]).groupBy(*_NODE)
     whole = stored(whole.agg(*kept, *[F.sum(name).alias(name) for name in _SUMS]), "subtree-sums")
 
@@ -185,8 +199,8 @@ def prefix_trie(
         "depth",
         F.when(has_parent, F.coalesce("parent_conv_id", "conv_id")).alias("parent_conv_id"),
         *("n_convs", "n_children", "n_leaves", "saved_tokens"),
-        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
-        _node_id(_NODE).alias("node_id"),
-        F.when(has_parent, _node_id(_PARENT)).alias("parent_id"),
+        F.coalesce(_hex(_ENDS), F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+        _hex(_NODE).alias("node_id"),
+        F.when(has_parent, _hex(_PARENT)).alias("parent_id"),
     )
-    return trie, ends.select("conv_id", "depth", _node_id(_NODE).alias("node_id"))
+    return trie, ends.select("conv_id", "depth", _hex(_NODE).alias("node_id"))
