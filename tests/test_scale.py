@@ -28,6 +28,7 @@ from shelfcast.scratch import scratch_scope
 from tests.compare import assert_same_table, run_sql
 
 JOBS = [
+    (planning.short_supply_allocation, planning_sql.SHORT_SUPPLY_ALLOCATION),
     (backtests.backtest_kpis_by_market, backtests_sql.BACKTEST_KPIS_BY_MARKET),
     (backtests.loss_making_pairs, backtests_sql.LOSS_MAKING_PAIRS),
     (planning.forward_test, planning_sql.FORWARD_TEST),
