@@ -120,8 +120,8 @@ def _show_history(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_jobs(spark: SparkSession, options: argparse.Namespace) -> None:
-    shares = {"budget_pct": options.budget_pct, "supply_pct": options.supply_pct}
-    offered = {"output_dir": options.output, "settings": _settings(spark, options), **shares}
+    limits = {name: getattr(options, name) for name in ("budget_pct", "chain_budget", "supply_pct")}
+    offered = {"output_dir": options.output, "settings": _settings(spark, options), **limits}
     for sheet, layout in {"budgets": schemas.STORE_BUDGETS, "supplies": schemas.PRODUCT_SUPPLIES}.items():
         if path := getattr(options, sheet):
             source = Inputs(spark, options.input).source
@@ -186,7 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     job.add_argument("names", nargs="+", choices=batch_jobs(), metavar="NAME")
     job.add_argument("--results", help="folder in which to store each result, as a table named after its job")
-    job.add_argument("--budget-pct", type=int, default=BUDGET_PCT, help="a store's budget, in percent of its plan")
+    job.add_argument("--budget-pct", type=int, default=BUDGET_PCT, help="a budget, in percent of the plan")
+    job.add_argument("--chain-budget", type=float, help="the amount that pooled_budget_plan shares among all stores")
     job.add_argument("--budgets", help="CSV sheet of store_id and store_budget, for stores with a budget of their own")
     job.add_argument("--supply-pct", type=int, default=SUPPLY_PCT, help="a short delivery, in percent of the plan")
     job.add_argument("--supplies", help="CSV sheet of sku_id and supply_units, for products whose supply is known")

@@ -39,20 +39,27 @@ def _cents(amount: Column | str) -> Column:
     return F.rint(F.round(amount, 2) * 100)
 
 
-def _rounded_down(amount: Column) -> Column:
+def stated_cents(amount: Column | str) -> Column:
+    """A budget that the user gave, in cents; null unless it is finite."""
+    return finite_or_null(_cents(amount))
+
+
+def share_of(cents: Column, pct: Column | int) -> Column:
+    """That percentage of an amount, rounded down to cents."""
+    amount = cents * pct / 100
     # ``floor`` would give a 64-bit integer, which a mistyped price can overflow.
     return amount - amount % 1
 
 
-def _earnings(above: Column, units: Column) -> Column:
-    """The cents that ``units`` more on a stock of ``above`` earn, summed over the recent demands."""
+def _week_earnings(above: Column, units: Column, demand: Column) -> Column:
+    sold = clamp(demand - above, 0, units)
+    wasted = clamp(above + units - demand * F.col("life_weeks"), 0, units)
+    return sold * (F.col("price") - F.col("cost")) - wasted * F.col("cost")
 
-    def in_week(demand: Column) -> Column:
-        sold = clamp(demand - above, 0, units)
-        wasted = clamp(above + units - demand * F.col("life_weeks"), 0, units)
-        return sold * (F.col("price") - F.col("cost")) - wasted * F.col("cost")
 
-    return array_sum(F.transform("demands", in_week))
+def _earnings(above: Column, units: Column) -> Column:
+    """The cents that ``units`` more on a stock of ``above`` earn, summed over the recent demands."""
+    return array_sum(F.transform("demands", lambda demand: _week_earnings(above, units, demand)))
 
 
 def _tiers(offers: DataFrame) -> DataFrame:
@@ -98,12 +105,12 @@ def store_offers(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``store_id, planned_cents, offers``: the ``pair_offers`` of each store."""
     stores = pair_offers(pairs, settings).repartition("store_id").groupBy("store_id")
     return stores.agg(
-        F.sum(F.col("planned_packs") * F.col("pack_size") * F.col("cost")).alias("planned_cents"),
+        F.sum(order_cents(F.col("planned_packs"))).alias("planned_cents"),
         F.sort_array(F.collect_list(F.struct(*_OFFER, "tiers"))).alias("offers"),
     )
 
 
-def _choose(stores: DataFrame) -> DataFrame:
+def choose_packs(stores: DataFrame) -> DataFrame:
     """One row per pair of ``store_offers`` that have ``budget_cents``, with the ``packs`` to order."""
 
     @F.arrow_udf("array<bigint>")
@@ -125,6 +132,20 @@ def expected_cents(packs: Column) -> Column:
     return _earnings(F.lit(0), F.col("on_hand") + packs * F.col("pack_size")) / DEMAND_WEEKS
 
 
+def realized_cents(packs: Column, demand: Column) -> Column:
+    """What it earns in a week with that ``demand``."""
+    return _week_earnings(F.lit(0), F.col("on_hand") + packs * F.col("pack_size"), demand)
+
+
+def order_cents(packs: Column) -> Column:
+    return packs * F.col("pack_size") * F.col("cost")
+
+
+def evenly_cut(pct: Column | int) -> Column:
+    """That percentage of a pair's planned packs, rounded down."""
+    return F.floor(F.col("planned_packs") * pct / 100)
+
+
 def budget_orders(stores: DataFrame, budget_pct: int = BUDGET_PCT, budgets: DataFrame | None = None) -> DataFrame:
     """Each pair's order from ``store_offers``, such that no choice within its store's budget earns more.
 
@@ -133,11 +154,11 @@ def budget_orders(stores: DataFrame, budget_pct: int = BUDGET_PCT, budgets: Data
     one means 0. Orders never exceed the plan, a pack that earns nothing is not bought, and pairs
     that order nothing stay. Ties are settled the same way in every run.
     """
-    budget = _rounded_down(F.col("planned_cents") * budget_pct / 100)
+    budget = share_of(F.col("planned_cents"), budget_pct)
     if budgets is not None:
-        stated = budgets.groupBy("store_id").agg(F.min(finite_or_null(_cents("store_budget"))).alias("stated"))
+        stated = budgets.groupBy("store_id").agg(F.min(stated_cents("store_budget")).alias("stated"))
         stores, budget = lookup(stores, stated, "store_id"), F.coalesce("stated", budget)
-    orders = _choose(stores.withColumn("budget_cents", non_negative(budget)))
+    orders = choose_packs(stores.withColumn("budget_cents", non_negative(budget)))
     units, expected = F.col("packs") * F.col("pack_size"), F.col("expected_cents")
     return orders.withColumn("expected_cents", expected_cents(F.col("packs"))).select(
         *PAIR_WEEK,
@@ -157,12 +178,12 @@ def budget_sensitivity(stores: DataFrame, budget_pcts: Sequence[int] = (0, 20, 4
     ``even_cut_profit`` is what cutting every order by the same share, down to whole packs, would earn.
     """
     variants = [{"budget_pct": pct} for pct in budget_pcts]
-    budget = _rounded_down(F.col("planned_cents") * F.col("budget_pct") / 100)
-    orders = _choose(for_each_variant(stores, variants).withColumn("budget_cents", budget))
+    budget = share_of(F.col("planned_cents"), F.col("budget_pct"))
+    orders = choose_packs(for_each_variant(stores, variants).withColumn("budget_cents", budget))
     amounts = {
-        "order_cost": F.col("packs") * F.col("pack_size") * F.col("cost"),
+        "order_cost": order_cents(F.col("packs")),
         "expected_profit": expected_cents(F.col("packs")),
-        "even_cut_profit": expected_cents(F.floor(F.col("planned_packs") * F.col("budget_pct") / 100)),
+        "even_cut_profit": expected_cents(evenly_cut(F.col("budget_pct"))),
     }
     sums = [(F.rint(total(name)) / 100).alias(name) for name in amounts]
     return aggregate_variants(orders.withColumns(amounts).select("budget_pct", *amounts), variants, *sums)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import WEEKS_PER_YEAR
 from shelfcast.functions.numeric import present
-from shelfcast.operators import budget, offers, planning, rationing, risk, transfers, tuning
+from shelfcast.operators import budget, offers, planning, pooled_budget, rationing, risk, transfers, tuning
 from shelfcast.operators.catalogs import current_rows
 from shelfcast.operators.frames import literal_rows
 from shelfcast.plans.derived import Chain, stored_settings
@@ -68,6 +68,29 @@ def budget_sensitivity(spark: SparkSession, data_dir: str, settings: Settings =
     return budget.budget_sensitivity(_store_offers(Chain(spark, data_dir, settings)))
 
 
+def pooled_budget_plan(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    budget_pct: int = budget.BUDGET_PCT,
+    chain_budget: float | None = None,
+) -> DataFrame:
+    """Next Monday's orders under one budget for the whole chain, which goes to the stores where it earns most.
+
+    The budget is ``budget_pct`` of the planned cost, unless ``chain_budget`` states an amount.
+    """
+    pairs = _recent_demands(Chain(spark, data_dir, settings))
+    return pooled_budget.pooled_orders(budget.pair_offers(pairs, settings), budget_pct, chain_budget)
+
+
+def budget_forward_test(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, budget_pct: int = budget.BUDGET_PCT
+) -> DataFrame:
+    """An even cut, store budgets and a pooled budget against the full plan, on the sales that the feed reported."""
+    chain = Chain(spark, data_dir, settings)
+    return pooled_budget.forward_test(_store_offers(chain), chain.feed_weekly, budget_pct)
+
+
 def short_supply_allocation(
     spark: SparkSession,
     data_dir: str,

@@ -154,8 +154,9 @@ SELECT forecasts.*, opening_units AS on_hand, pack_size,
 FROM forecasts JOIN parameters USING (store_id, sku_id)"""
 
 # This values and ranks every single pack.
-SHORT_SUPPLY_ALLOCATION = f"""
-WITH {NEXT_FORECAST}, {PARAMETERS},
+# Every planned pack, with what it adds to its pair's earnings.
+_PACK_GAINS = f"""
+{NEXT_FORECAST}, {PARAMETERS},
 plans AS (
     SELECT store_id, sku_id, week, opening_units AS on_hand, pack_size, life_weeks,
            ceil(greatest(forecast - opening_units, 0) / pack_size)::BIGINT AS planned,
@@ -175,7 +176,30 @@ earnings AS (
     ) AS cents
     FROM (SELECT *, unnest(range(planned + 1)) AS packs FROM plans) JOIN demands USING (store_id, sku_id) GROUP BY ALL
 ),
-gains AS (SELECT *, cents - lag(cents) OVER (PARTITION BY store_id, sku_id ORDER BY packs) AS gain FROM earnings),
+gains AS (SELECT *, cents - lag(cents) OVER (PARTITION BY store_id, sku_id ORDER BY packs) AS gain FROM earnings)
+"""
+
+POOLED_BUDGET_PLAN = f"""
+WITH {_PACK_GAINS},
+ranked AS (
+    SELECT *, (SELECT floor(sum(planned * pack_size * cost_cents) * 40 / 100) FROM plans)
+              - sum(pack_cents) OVER (ORDER BY pack_cents / gain, store_id, sku_id, packs) AS money_left
+    FROM gains JOIN (SELECT store_id, sku_id, pack_size * cost_cents AS pack_cents FROM plans) USING (store_id, sku_id)
+    WHERE gain > 0
+),
+orders AS (
+    SELECT store_id, sku_id, count(*) FILTER (money_left >= 0) AS packs,
+           sum(gain * greatest(money_left + pack_cents, 0) / pack_cents) FILTER (money_left < 0) AS missed
+    FROM plans LEFT JOIN ranked USING (store_id, sku_id) GROUP BY ALL
+)
+SELECT store_id, sku_id, week, on_hand, planned * pack_size AS planned_units, packs * pack_size AS order_units,
+       packs * pack_size * cost_cents / 100 AS order_cost, cents / 1300 AS expected_profit,
+       sum(packs * pack_size * cost_cents) OVER (PARTITION BY store_id) / 100 AS store_budget,
+       coalesce(missed, 0) / 1300 AS missed_profit
+FROM plans JOIN orders USING (store_id, sku_id) JOIN earnings USING (store_id, sku_id, packs)"""
+
+SHORT_SUPPLY_ALLOCATION = f"""
+WITH {_PACK_GAINS},
 supplies AS (SELECT sku_id, (sum(planned) // 2)::BIGINT AS supply FROM plans GROUP BY sku_id),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY gain DESC, store_id, packs) <= supply AS filled

@@ -11,6 +11,7 @@ WITHOUT_SQL = {
     "approx_sales_profile",
     "approx_sku_caps",
     "approx_store_reach",
+    "budget_forward_test",
     "budget_order_plan",
     "budget_sensitivity",
     "demand_level_shifts",
