@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import utc_date, week_monday
 from shelfcast.functions.numeric import non_negative, present
-from shelfcast.operators.frames import latest_per_key, lookup, stack
+from shelfcast.operators.frames import aggregate_variants, for_each_variant, latest_per_key, lookup, stack
 from shelfcast.schemas import DAILY_SALES, PAIR, SHELF_AUDITS
 from shelfcast.scratch import checkpoint
 
@@ -15,6 +15,9 @@ AUDIT_ORDER = ("counted_at", "audit_id")
 OUTLOOK_DAYS = 28
 MIN_PRECEDENTS = 20
 
+# Such forecasts are scored on the failures that began in this many last days of the audits.
+HELD_OUT_DAYS = 182
+
 # A pair's days are kept as bits, this many to a number, which shrinks the sales before their shuffle.
 _BLOCK_DAYS = 60
 
@@ -106,6 +109,15 @@ def _outlooks(curves: DataFrame, horizon_days: int) -> DataFrame:
     return steps.select("sku_id", "days", outlook.alias("outlook")).where(F.col("outlook.precedents") > 0)
 
 
+def _with_outlook(rows: DataFrame, failures: DataFrame, horizon_days: int, min_precedents: int) -> DataFrame:
+    """Add to rows of ``sku_id, days`` the ``outlook`` that the curves of ``failures`` give them."""
+    outlooks = checkpoint(_outlooks(survival_curves(failures, "sku_id"), horizon_days), "refill-outlooks")
+    own = outlooks.where(F.col("outlook.precedents") >= min_precedents)
+    overall = outlooks.where(~present("sku_id")).select("days", F.col("outlook").alias("overall"))
+    judged = lookup(lookup(rows, own, "sku_id", "days"), overall, "days")
+    return judged.withColumn("outlook", F.coalesce("outlook", "overall"))
+
+
 def refill_outlook(
     failures: DataFrame, horizon_days: int = OUTLOOK_DAYS, min_precedents: int = MIN_PRECEDENTS
 ) -> DataFrame:
@@ -118,14 +130,45 @@ def refill_outlook(
     curve's end no refill is assumed. Without any precedent, all five columns are null.
     """
     failures = checkpoint(failures, "supply-failures")
-    outlooks = checkpoint(_outlooks(survival_curves(failures, "sku_id"), horizon_days), "refill-outlooks")
-    own = outlooks.where(F.col("outlook.precedents") >= min_precedents)
-    overall = outlooks.where(~present("sku_id")).select("days", F.col("outlook").alias("overall"))
-    judged = lookup(lookup(failures.where(~F.col("ended")), own, "sku_id", "days"), overall, "days")
-    judged = judged.withColumn("outlook", F.coalesce("outlook", "overall"))
+    judged = _with_outlook(failures.where(~F.col("ended")), failures, horizon_days, min_precedents)
     return judged.select(*PAIR, "first_day", "days", "outlook.*")
 
 
+def outlook_errors(audits: DataFrame, daily: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
+    """Per horizon, how the chances of ``refill_outlook`` fare on failures that its curves have not seen.
+
+    The curves know only the audits and sales up to ``held_out_days`` before the last audit. Every later
+    failure is forecast on its first day and after each whole week, while the horizon ends by that audit.
+    A forecast is ``scored`` if it has a chance and its outcome is known. ``squared_error`` is their mean
+    (Brier, 1950), and ``constant_error`` is that of the one chance for all which is best in hindsight.
+    """
+    audit_day, days, ended, horizon = utc_date("counted_at"), F.col("days"), F.col("ended"), F.col("horizon_days")
+    last_day = F.lit(audits.where(present(*SHELF_AUDITS.types)).agg(F.max(audit_day)).first()[0]).cast("date")
+    cut = F.date_sub(last_day, held_out_days)
+    earlier = supply_failures(audits.where(audit_day <= cut), daily.where(F.col("sale_date") <= cut))
+    later = supply_failures(audits, daily).where(F.col("first_day") > cut).withColumn("length", days)
+    ages = later.withColumn("days", F.explode(F.sequence(F.lit(0), days - ended.cast("int"), F.lit(7))))
+
+    variants = [{"horizon_days": reach} for reach in (7, OUTLOOK_DAYS)]
+    forecasts = for_each_variant(_with_outlook(ages, earlier, OUTLOOK_DAYS, MIN_PRECEDENTS), variants)
+    chance = F.when(horizon == 7, F.col("outlook.refill_week_chance")).otherwise(F.col("outlook.refill_chance"))
+    wait = F.col("length") - days
+    refilled = F.when(ended, wait <= horizon).when(wait >= horizon, False).cast("int")
+    forecasts = forecasts.where(F.date_add("first_day", days + horizon) <= last_day).withColumns(
+        {"chance": F.when(refilled.isNotNull(), chance), "refilled": F.when(chance.isNotNull(), refilled)}
+    )
+    return aggregate_variants(
+        forecasts,
+        variants,
+        F.count(days).alias("forecasts"),
+        F.count("chance").alias("scored"),
+        F.avg("chance").alias("mean_chance"),
+        F.avg("refilled").alias("refilled_share"),
+        F.avg((F.col("chance") - F.col("refilled")) ** 2).alias("squared_error"),
+        F.var_pop("refilled").alias("constant_error"),
+    )
+
+
 def empty_shelves(audits: DataFrame) -> DataFrame:
     """``store_id, sku_id, week`` wherever the last audit of a UTC week found no stock."""
     latest = _latest_audits(audits, week_monday(utc_date("counted_at")))

@@ -24,6 +24,12 @@ def open_failure_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.refill_outlook(supply_failure_spells(spark, data_dir))
 
 
+def refill_outlook_errors(spark: SparkSession, data_dir: str, held_out_days: int = outages.HELD_OUT_DAYS) -> DataFrame:
+    """How well the chances of a refill hold on the failures of the last half year, learned without them."""
+    inputs = Inputs(spark, data_dir)
+    return outages.outlook_errors(inputs.audits, inputs.daily, held_out_days)
+
+
 def joint_stockout_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products that are repeatedly out of stock in the same store and week, as leads to a shared cause."""
     return recurring_sets(outages.empty_shelves(Inputs(spark, data_dir).audits))

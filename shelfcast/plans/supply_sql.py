@@ -43,8 +43,8 @@ SELECT sku_id, days, at_risk, ended, censored,
        product(1 - ended / at_risk) OVER (PARTITION BY sku_id ORDER BY days) AS still_empty_share
 FROM risks"""
 
-OPEN_FAILURE_OUTLOOK = f"""
-WITH curves AS (SELECT *, coalesce(sku_id::VARCHAR, '') AS curve FROM ({SUPPLY_FAILURE_DURATIONS})),
+_OUTLOOKS = f"""
+curves AS (SELECT *, coalesce(sku_id::VARCHAR, '') AS curve FROM ({SUPPLY_FAILURE_DURATIONS})),
 coming_days AS (
     SELECT a.sku_id, a.days, a.precedents, a.day - a.days AS ahead, b.still_empty_share / a.still_empty_share AS empty
     FROM (
@@ -57,11 +57,44 @@ outlooks AS (
            1 - min(empty) FILTER (ahead <= 7) AS refill_week_chance, 1 - min(empty) AS refill_chance,
            sum(empty) AS expected_empty_days
     FROM coming_days WHERE sku_id IS NULL OR precedents >= 20 GROUP BY ALL
-)
+)"""
+
+OPEN_FAILURE_OUTLOOK = f"""
+WITH {_OUTLOOKS}
 SELECT a.* EXCLUDE (ended), b.* EXCLUDE (sku_id, days)
 FROM ({SUPPLY_FAILURE_SPELLS}) a LEFT JOIN outlooks b ON a.days = b.days AND a.sku_id = coalesce(b.sku_id, a.sku_id)
 WHERE NOT ended QUALIFY row_number() OVER (PARTITION BY store_id, a.sku_id ORDER BY b.sku_id NULLS LAST) = 1"""
 
+_AUDIT_DAY = "make_timestamp(epoch_us(counted_at))::DATE"
+_LAST_DAY = f"(SELECT max({_AUDIT_DAY}) FROM main.shelf_audits WHERE COLUMNS(*) IS NOT NULL)"
+
+REFILL_OUTLOOK_ERRORS = f"""
+WITH learned AS (
+    WITH shelf_audits AS (FROM main.shelf_audits WHERE {_AUDIT_DAY} <= {_LAST_DAY} - 182),
+         daily_sales AS (FROM main.daily_sales WHERE sale_date <= {_LAST_DAY} - 182), {_OUTLOOKS}
+    FROM outlooks
+),
+ages AS (
+    SELECT *, unnest(range(0, days + (NOT ended)::INT, 7))::INT AS age FROM ({SUPPLY_FAILURE_SPELLS})
+    WHERE first_day > {_LAST_DAY} - 182
+),
+judged AS (
+    SELECT {_LAST_DAY} - (first_day + age) AS room, a.days - age AS wait, ended, refill_week_chance, refill_chance
+    FROM ages a LEFT JOIN learned b ON age = b.days AND a.sku_id = coalesce(b.sku_id, a.sku_id)
+    QUALIFY row_number() OVER (PARTITION BY store_id, a.sku_id, first_day, age ORDER BY b.sku_id NULLS LAST) = 1
+),
+outcomes AS (
+    SELECT horizon_days, room, if(horizon_days = 7, refill_week_chance, refill_chance) AS chance,
+           (ended AND wait <= horizon_days)::INT AS refilled,
+           chance IS NOT NULL AND (ended OR wait >= horizon_days) AS known
+    FROM (VALUES (7), (28)) horizons(horizon_days) LEFT JOIN judged ON horizon_days <= room
+)
+SELECT horizon_days, count(room) AS forecasts, count(*) FILTER (known) AS scored,
+       avg(chance) FILTER (known) AS mean_chance, avg(refilled) FILTER (known) AS refilled_share,
+       avg((chance - refilled) ** 2) FILTER (known) AS squared_error,
+       refilled_share * (1 - refilled_share) AS constant_error
+FROM outcomes GROUP BY horizon_days"""
+
 # This lists every subset of every basket, so it suits only small baskets.
 JOINT_STOCKOUT_SETS = f"""
 WITH RECURSIVE {_latest_audits("week")},

@@ -10,7 +10,7 @@ import pytest
 
 from shelfcast.operators.itemsets import recurring_sets
 from shelfcast.operators.outages import refill_outlook
-from shelfcast.plans.supply import joint_stockout_sets, supply_failure_durations
+from shelfcast.plans.supply import joint_stockout_sets, refill_outlook_errors, supply_failure_durations
 from tests.compare import values
 from tests.tables import instant, monday, write_tables
 
@@ -60,6 +60,20 @@ def test_the_outlook_equals_a_table_worked_by_hand(spark):
     ]
 
 
+def test_held_out_failures_are_scored_by_curves_that_end_at_the_cut(spark, tmp_path):
+    counts = audits(
+        *[(1, 10, 0, 0), (1, 10, 3, 5), (2, 10, 0, 0), (2, 10, 20, 5)],  # Half end within a week, all within four.
+        *[(3, 10, 90, 0), (3, 10, 150, 5)],  # Its end comes after the cut on day 100, and must not be learned.
+        *[(4, 10, 110, 0), (4, 10, 112, 5)],
+        *[(5, 10, 110, 0), (5, 10, 140, 5)],  # The curves know no failure of its later ages.
+        *[(6, 10, 110, 0), (6, 10, 117, 0)],  # Known to outlast one week, but not four.
+        *[(7, 10, 190, 0), (7, 10, 200, 5)],  # Only its first week ends by the last audit.
+    )
+    found = values(refill_outlook_errors(spark, write_tables(tmp_path, shelf_audits=counts), held_out_days=100))
+    expected = [(7, 9, 4, 1 / 2, 1 / 4, 1 / 4, 3 / 16), (28, 8, 2, 1, 1 / 2, 1 / 2, 1 / 4)]
+    assert found == [pytest.approx(row) for row in expected]
+
+
 def mined(spark, baskets: dict[tuple[int, int], set[int]], **limits) -> list[tuple]:
     cells = [(store, sku, monday(week)) for (store, week), own in baskets.items() for sku in own]
     rows = [{"store_id": store, "sku_id": sku, "week": week} for store, sku, week in cells]
