@@ -153,7 +153,6 @@ SELECT forecasts.*, opening_units AS on_hand, pack_size,
        (ceil(greatest(forecast - on_hand, 0) / pack_size) * pack_size)::BIGINT AS order_units
 FROM forecasts JOIN parameters USING (store_id, sku_id)"""
 
-# This values and ranks every single pack.
 # Every planned pack, with what it adds to its pair's earnings.
 _PACK_GAINS = f"""
 {NEXT_FORECAST}, {PARAMETERS},
