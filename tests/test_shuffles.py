@@ -43,3 +43,10 @@ def test_hidden_demand_sorts_no_weeks_and_takes_pairs_of_any_age(spark, tmp_path
     assert rows[:2] == [(1, monday(0), 7, 6), (1, monday(1), 14, 0)]
     assert rows[2:4] == [(2, long_ago, 3, 0), (2, long_ago + timedelta(7), 4, 2)]
     assert len(rows) == 3 + (monday(1) - long_ago).days // 7
+
+
+def test_the_demand_estimate_stores_only_what_it_returns_or_reports(spark, tmp_path, written):
+    demand = learning.hidden_demand_estimate(spark, write_tables(tmp_path, daily_sales=weekly_rows([7])))
+    assert values(demand) == [(1, 10, monday(0), 7, 0, 7)]
+    [(columns, _)] = written("shelfcast-hidden-demand")
+    assert columns == ["store_id", "sku_id", "week", "recorded_units", "hidden_units", "blind_estimate"]
