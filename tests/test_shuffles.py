@@ -50,3 +50,11 @@ def test_the_demand_estimate_stores_only_what_it_returns_or_reports(spark, tmp_p
     assert values(demand) == [(1, 10, monday(0), 7, 0, 7)]
     [(columns, _)] = written("shelfcast-hidden-demand")
     assert columns == ["store_id", "sku_id", "week", "recorded_units", "hidden_units", "blind_estimate"]
+
+
+def test_restored_orders_sort_no_weeks(spark, tmp_path, written):
+    sales = [(1, 10, monday(0) + timedelta(day), 2) for day in range(28) if day != 16]
+    orders = learning.restored_order_plan(spark, write_tables(tmp_path, daily_sales=sales))
+    assert values(orders, "forecast") == [15]
+    [(_, plan)] = written("shelfcast-restored-histories")
+    assert "Window" not in plan
