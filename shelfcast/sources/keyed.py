@@ -7,17 +7,23 @@ each key's newest. A period is rewritten only once it has gathered many such wri
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from shelfcast.operators.frames import among, stack, without
+from shelfcast.operators.frames import among, stack, tasks_for, without
 from shelfcast.scratch import checkpoint
-from shelfcast.sources.tables import REVISION, Outputs, Table
+from shelfcast.sources.tables import REVISION, WHOLE_TABLE, Outputs, Table, period_sizes
 
 # A period that lies in more writes than this is gathered into one.
 MAX_WRITES_PER_PERIOD = 64
 
+# About this many new and stored rows meet in one task.
+ROWS_PER_TASK = 1_000_000
+
+# Where stored rows outnumber new ones by more than this, those of other keys are sifted out before they meet.
+_SIFT_RATIO = 10
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -37,6 +43,29 @@ class KeyedTable(Table):
     def _differing(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         return without(rows.to(StructType.fromDDL(self.schema)), stored, *stored.columns)
 
+    def _dates(self) -> list[str]:
+        columns = StructType.fromDDL(self.schema)
+        return [name for name in self.key if columns[name].dataType == DateType()]
+
+    def _meet(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals, whose ``revision`` is null, with at least all stored revisions of their keys.
+
+        One shuffle brings each key's rows together, in tasks of bounded size. Where the key has a date,
+        a task gets a range of dates, and so few periods that it can write them without another shuffle.
+        """
+        rows = stack([self.read([]), arrivals]).withColumn(REVISION, F.lit(None).cast("int"))
+        sizes = period_sizes(rows, self.period)
+        n_rows = sum(sizes.values())
+        if folders := self.folders({*sizes, WHOLE_TABLE}):
+            stored = self._load(self.spark.read.schema(self._file_schema()), folders)
+            if (n_stored := stored.count()) > _SIFT_RATIO * n_rows:
+                stored, n_stored = among(stored, rows.select(*self.key).distinct(), *self.key), _SIFT_RATIO * n_rows
+            rows, n_rows = stack([rows, stored]), n_rows + n_stored
+        tasks = tasks_for(rows, n_rows, ROWS_PER_TASK)
+        if dates := self._dates():
+            return rows.repartitionByRange(tasks, *dict.fromkeys([*dates, *self.key]))
+        return rows.repartition(tasks, *self.key)
+
     def changes(self, arrivals: DataFrame, combine: Combine) -> DataFrame:
         """The rows that ``merge`` would write: those that ``combine`` makes new or different."""
         arrivals = checkpoint(combine(stack([self.read([]), arrivals])), "arrivals")
@@ -47,14 +76,35 @@ class KeyedTable(Table):
         """Fold rows into the table. ``combine`` reduces any mix of them and of its own results to a row per key."""
         return self if self.has(label) else self.revise(self.changes(arrivals, combine), label)
 
+    def accumulate(self, arrivals: DataFrame, combine: Combine, label: str | None = None) -> "KeyedTable":
+        """``merge`` in one shuffle, where every arrival alters its key's row, as it does a count."""
+        if self.has(label):
+            return self
+        key, arrived = Window.partitionBy(*self.key), F.isnull(REVISION)
+        wanted = arrived | (F.bool_or(arrived).over(key) & (F.col(REVISION) == F.max(REVISION).over(key)))
+        rows = self._meet(arrivals).withColumn(REVISION, wanted).where(F.col(REVISION)).drop(REVISION)
+        return self.revise(combine(rows), label, gather=not self._dates())
+
+    def supersede(self, arrivals: DataFrame, pick: Combine, label: str | None = None) -> "KeyedTable":
+        """``merge`` in one shuffle, where ``pick`` keeps each key's greatest row whole, as ``latest_per_key`` does.
+
+        The ``revision`` is compared last and null is the least, so a stored row wins over its own copy.
+        """
+        if self.has(label):
+            return self
+        return self.revise(pick(self._meet(arrivals)).where(F.isnull(REVISION)), label, gather=not self._dates())
+
     def upsert(self, rows: DataFrame) -> "KeyedTable":
         """Make each of ``rows`` the current one of its key. Repeating this writes nothing."""
         rows = checkpoint(rows.to(StructType.fromDDL(self.schema)), "revised-rows")
-        return self.revise(self._differing(rows, among(self.read_around(rows), rows, *self.key)))
-
-    def revise(self, rows: DataFrame, label: str | None = None) -> "KeyedTable":
-        """Like ``upsert``, for rows that are known to be changes."""
-        self.append(rows, label)
+        row = F.struct(*rows.columns)
+        differs = F.isnull(REVISION) & ~F.equal_null(row, F.max_by(row, REVISION).over(Window.partitionBy(*self.key)))
+        changed = self._meet(rows).withColumn(REVISION, differs).where(F.col(REVISION))
+        return self.revise(changed, gather=not self._dates())
+
+    def revise(self, rows: DataFrame, label: str | None = None, gather: bool = True) -> "KeyedTable":
+        """Like ``upsert``, for rows that are known to be changes. Without ``gather``, each task writes its own."""
+        self._write(rows, "append", label, gather)
         if crowded := [period for period, folders in self._current().items() if len(folders) > self.max_writes]:
             self.replace_periods(self.read(crowded))
         return self

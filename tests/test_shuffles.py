@@ -1,13 +1,18 @@
 """What the heaviest jobs shuffle, sort and store on the way to their results."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from shelfcast.plans import learning
+from shelfcast.plans.derived import Chain
+from shelfcast.schemas import DAILY_SALES
+from shelfcast.sources.tables import Outputs
+from shelfcast.streaming.sales import WeeklySales
 from tests.compare import values
-from tests.tables import monday, weekly_rows, write_tables
+from tests.tables import frame, monday, weekly_rows, write_tables
 
 SHUFFLE = r"Exchange (?:hash|range)partitioning"
 
@@ -58,3 +63,13 @@ def test_restored_orders_sort_no_weeks(spark, tmp_path, written):
     assert values(orders, "forecast") == [15]
     [(_, plan)] = written("shelfcast-restored-histories")
     assert "Window" not in plan
+
+
+def test_a_batch_joins_the_weekly_totals_in_one_shuffle(spark, tmp_path, empty_dir, written, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.keyed.ROWS_PER_TASK", 2)
+    job = WeeklySales(Chain(spark, empty_dir), Outputs(spark, tmp_path))
+    for number, units in enumerate([[1, 2], [10], [100, 200]]):
+        sales = [*weekly_rows(units), (None, 10, None, 1), (2 + number, 10, monday(0), 5)]
+        job.apply(frame(spark, DAILY_SALES, sales), f"batch-{number}")
+    assert values(job.result(), "weekly_units", "source_rows") == [(3, 3), *[(5, 1)] * 3, (111, 3), (202, 2)]
+    assert [len(re.findall(SHUFFLE, plan)) for _, plan in written("weekly_tallies")] == [1, 1, 1]
