@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from shelfcast.operators.terms import priced_weekly_sales
 from shelfcast.plans import learning
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import DAILY_SALES
@@ -73,3 +74,13 @@ def test_a_batch_joins_the_weekly_totals_in_one_shuffle(spark, tmp_path, empty_d
         job.apply(frame(spark, DAILY_SALES, sales), f"batch-{number}")
     assert values(job.result(), "weekly_units", "source_rows") == [(3, 3), *[(5, 1)] * 3, (111, 3), (202, 2)]
     assert [len(re.findall(SHUFFLE, plan)) for _, plan in written("weekly_tallies")] == [1, 1, 1]
+
+
+def test_priced_sales_are_shuffled_in_blocks_and_keep_their_latest_terms(spark, plan_of):
+    prices = [(0, 5.0), (1, 9.0), (2, 5.0), (3, None), (7, 3.0), (7, 4.0), (70, None)]
+    rows = [(1, 10, monday(0) + timedelta(day), 2, price, 1.0, 6) for day, price in prices]
+    schema = f"{DAILY_SALES.schema}, price double, cost double, pack_size bigint"
+    weekly = priced_weekly_sales(spark.createDataFrame([*rows, (1, 10, None, None, 8.0, 1.0, 6)], schema))
+    assert len(re.findall(SHUFFLE, plan_of(weekly))) == 1
+    expected = [(None, 0, None), (monday(0), 8, 5), (monday(1), 4, 4), (monday(10), 2, 4)]
+    assert values(weekly, "week", "weekly_units", "price") == expected
