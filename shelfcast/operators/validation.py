@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import fill_missing, finite_or_null, present, total
-from shelfcast.operators.frames import lookup, stack
+from shelfcast.operators.frames import lookup, spread, stack
 from shelfcast.schemas import PAIR, PAIR_DAY, Layout
 from shelfcast.scratch import checkpoint
 
+# The days of about this many sales rows are compared in one task.
+_ROWS_PER_TASK = 500_000
+
 
 def quarantine_schema(layout: Layout) -> str:
     """The columns of a table's ``incomplete_rows``."""
@@ -23,7 +26,9 @@ def incomplete_rows(rows: DataFrame, *required: str) -> DataFrame:
 
 
 def _reported_days(daily: DataFrame) -> DataFrame:
-    copies = daily.where(present(*PAIR_DAY)).groupBy(*PAIR_DAY, "units").count()
+    # Nearly every day is reported once, so grouping before the shuffle would fill memory and save nothing.
+    dealt = spread(daily, _ROWS_PER_TASK, *PAIR_DAY)
+    copies = dealt.where(present(*PAIR_DAY)).groupBy(*PAIR_DAY, "units").count()
     return copies.groupBy(*PAIR_DAY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_values"),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from shelfcast.operators.terms import priced_weekly_sales
+from shelfcast.operators.validation import duplicate_days
 from shelfcast.plans import learning
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import DAILY_SALES
@@ -84,3 +85,9 @@ def test_priced_sales_are_shuffled_in_blocks_and_keep_their_latest_terms(spark,
     assert len(re.findall(SHUFFLE, plan_of(weekly))) == 1
     expected = [(None, 0, None), (monday(0), 8, 5), (monday(1), 4, 4), (monday(10), 2, 4)]
     assert values(weekly, "week", "weekly_units", "price") == expected
+
+
+def test_repeated_days_are_found_in_one_shuffle(spark, plan_of):
+    repeated = duplicate_days(frame(spark, DAILY_SALES, [*weekly_rows([1, 2, 3]), *weekly_rows([1, 5])]))
+    assert len(re.findall(SHUFFLE, plan_of(repeated))) == 1
+    assert values(repeated, "kind", "surplus_units") == [("conflicting", 0), ("identical", 1)]
