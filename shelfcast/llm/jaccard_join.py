@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.divide_skip import SetIndex, link_groups
 from shelfcast.llm.rows import keys_to_match, row_key, spare_name, stored
-from shelfcast.llm.shingles import private_shingles, set_summary, shingle_set
+from shelfcast.llm.shingles import set_summary, shared_shingles, shingle_set, tag_bits
 from shelfcast.llm.text import or_empty
 from shelfcast.operators.frames import lookup, stack
 
@@ -67,12 +67,14 @@ def _within_reach() -> Column:
 
 def _open_sets(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """``node, set_id, first, size, shingles`` of the sets that share enough to have a partner."""
-    n_shingles = sets.agg(F.sum(F.col("size") * F.col("n_rows"))).first()[0] or 0
-    counted = sets.where(F.col("size") > 0).join(private_shingles(texts, width, n_shingles), "tag", "left")
-    # Sets whose tags collide have their counts added, so those counts prove nothing.
-    n_private = F.when(F.count("*").over(Window.partitionBy("tag")) == 1, F.col("n_private"))
+    n_sets, n_shingles = sets.agg(F.count("*"), F.zeroifnull(F.sum(F.col("size") * F.col("n_rows")))).first()
+    size, bits = F.col("size"), tag_bits(n_sets)
+    tagged = sets.where(size > 0).withColumn("tag", F.shiftright("tag", 64 - bits))
+    counted = tagged.join(shared_shingles(texts, width, n_shingles, bits), "tag", "left")
+    # Sets whose tags collide look like one set, so their counts prove nothing.
+    n_private = F.when(F.count("*").over(Window.partitionBy("tag")) == 1, size - F.zeroifnull("n_shared"))
     counted = counted.withColumn("n_private", n_private).fillna(0, "n_private")
-    hopeful = counted.where(F.col("n_private") <= _spare(F.col("size"), threshold))
+    hopeful = counted.where(F.col("n_private") <= _spare(size, threshold))
     hopeful = stored(hopeful.select("first.row_key"), "open-sets")
 
     nodes = texts.join(keys_to_match(hopeful), "row_key", "left_semi").withColumn("set", shingle_set("text", width))
@@ -88,7 +90,9 @@ def _postings(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """
     members = nodes.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = members.groupBy("shingle").count().where(F.col("count") > 1)
-    counted = lookup(members, shared, "shingle").where(F.isnotnull("count")).groupBy("node", "size")
+    counted = lookup(members, shared, "shingle").where(F.isnotnull("count"))
+    # The join scatters a set over all its tasks, so lists begun there would hold about one shingle each.
+    counted = counted.repartition("node").groupBy("node", "size")
     ordered = counted.agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
 
     size, n_own = F.col("size"), F.col("size") - F.size("shared")

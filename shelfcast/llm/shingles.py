@@ -1,11 +1,11 @@
-"""Texts as sets of word shingles, and how many of its shingles each set shares with no other.
+"""Texts as sets of word shingles, and how many of its shingles each set shares with others.
 
 A shingle is a 64-bit hash of consecutive words, which are runs between ASCII white space with A to
 Z lower-cased. A text with too few words is one shingle, and a text without words has none.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,9 @@ SHARD_SHINGLES = 2_000_000
 # The shingles of this much text are sent together, which makes for few rows per shard.
 _POSTED_BYTES = 4 << 20
 
+# Among up to this many sets, tags are cut to 32 bits. At most one set in 64 then has the tag of another.
+_MAX_SETS_FOR_SHORT_TAGS = 1 << 26
+
 # An odd multiplier with well-mixed bits: 2 to the 64th over the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The owner of a shingle that is already known to lie in several sets.
@@ -82,64 +85,92 @@ def set_summary(text: Column | str, width: int) -> Column:
     return summarise(text)
 
 
-def _deal(shards: np.ndarray, tags: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """Pairs of a 64-bit tag and a 32-bit value, packed into one row for each shard that gets any."""
+def tag_bits(n_sets: int) -> int:
+    """How many leading bits of a ``tag`` tell nearly all of this many sets apart."""
+    return 32 if n_sets <= _MAX_SETS_FOR_SHORT_TAGS else 64
+
+
+def _deal(shards: np.ndarray, tags: np.ndarray, values: np.ndarray, counted: bool) -> pa.RecordBatch:
+    """Pairs of a tag and a 32-bit value, which is a shingle or a count, in one row for each shard that gets any."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     starts = np.flatnonzero(run_starts(shards[order]))
     bounds = np.append(starts, len(order))
     return pa.record_batch(
         {
             "shard": shards[order[starts]].astype(np.int32),
+            "counted": np.full(len(starts), counted),
             "tags": binaries(tags[order], bounds),
             "values": binaries(values.astype(np.uint32)[order], bounds),
         }
     )
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+def _gather(batches: Iterable[pa.RecordBatch], tag_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All tags and values that were dealt to a task."""
     tags, values = bytearray(), bytearray()
     for batch in batches:
         tags.extend(bytes_of(batch["tags"])[0])
         values.extend(bytes_of(batch["values"])[0])
-    return np.frombuffer(tags, np.int64), np.frombuffer(values, np.uint32)
+    return np.frombuffer(tags, tag_type), np.frombuffer(values, np.uint32)
 
 
-def private_shingles(texts: DataFrame, width: int, n_shingles: int, shard_shingles: int = SHARD_SHINGLES) -> DataFrame:
-    """``tag, n_private``: each set among the ``text`` column has at least this many shingles to itself.
+def shared_shingles(
+    texts: DataFrame, width: int, n_shingles: int, bits: int = 64, shard_shingles: int = SHARD_SHINGLES
+) -> DataFrame:
+    """``tag, n_shared``: each set among the ``text`` column shares at most this many shingles; none without a row.
 
     Every shingle of every text is counted; ``n_shingles`` is their number, which decides the number of
     shards. They travel packed, as 32 bits each within their shard. Two shingles that agree in those
-    bits look shared, so a count can only be too low. A batch sends each shingle once, however common.
+    bits look shared, so a count can only be too high. A batch sends each shingle once, however common.
+    Tags keep their leading ``bits``, and a count holds only for a set whose tag no other has.
+
+    Shards report what is shared, because that is rare. Once there are many shards, reporting what is
+    private would take an entry for nearly every shingle.
     """
     n_shards = max(math.ceil(n_shingles / shard_shingles), texts.sparkSession.sparkContext.defaultParallelism)
+    tag_type = np.dtype(f"int{bits}")
+
+    def tally(owners: np.ndarray) -> pa.RecordBatch:
+        tags, counts = np.unique(owners, return_counts=True)
+        return _deal(tags % n_shards, tags, counts, counted=True)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _POSTED_BYTES):
             sets = {_tag(shingles): shingles for shingles in _shingle_sets(batch["text"], width)}
             shingles = np.concatenate(list(sets.values()))
-            owners = np.repeat(np.array(list(sets), np.int64), [len(members) for members in sets.values()])
+            tags = (np.array(list(sets), np.int64) >> (64 - bits)).astype(tag_type)
+            owners = np.repeat(tags, [len(members) for members in sets.values()])
             order = np.argsort(shingles)
             repeats = np.flatnonzero(~run_starts(shingles[order]))
-            owners[order[repeats - 1]] = _SHARED
+            shared = owners == _SHARED
+            shared[order[repeats]] = shared[order[repeats - 1]] = True
+            yield tally(owners[shared])
+            owners[shared] = _SHARED
             shingles, owners = np.delete(shingles, order[repeats]), np.delete(owners, order[repeats])
-            yield _deal((shingles >> 32) % n_shards, owners, shingles)
+            yield _deal((shingles >> 32) % n_shards, owners, shingles, counted=False)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, shingles = _gather(batches)
+        posted = []
+        for batch in batches:
+            yield batch.filter(batch["counted"])
+            posted.append(batch.filter(pc.invert(batch["counted"])))
+        owners, shingles = _gather(posted, tag_type)
+        posted.clear()
         order = np.argsort(shingles)
-        owners, starts = owners[order], np.flatnonzero(run_starts(shingles[order]))
-        lowest = np.minimum.reduceat(owners, starts)
-        sole = lowest[(lowest == np.maximum.reduceat(owners, starts)) & (lowest != _SHARED)]
-        tags, counts = np.unique(sole, return_counts=True)
-        yield _deal(tags % n_shards, tags, counts)
+        owners, shingles = owners[order], shingles[order]
+        starts = np.flatnonzero(run_starts(shingles))
+        contested = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
+        shared = np.flatnonzero(np.repeat(contested, np.diff(starts, append=len(owners))) & (owners != _SHARED))
+        # Copies of a set in several batches have each sent its shingles.
+        shared = shared[np.argsort(owners[shared], kind="stable")]
+        yield tally(owners[shared[run_starts(owners[shared]) | run_starts(shingles[shared])]])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tags, counts = _gather(batches)
+        tags, counts = _gather(batches, tag_type)
         tags, codes = np.unique(tags, return_inverse=True)
-        yield pa.record_batch({"tag": tags, "n_private": np.bincount(codes, counts).astype(np.int64)})
+        yield pa.record_batch({"tag": tags.astype(np.int64), "n_shared": np.bincount(codes, counts).astype(np.int64)})
 
-    dealt = "shard int, tags binary, values binary"
+    dealt = "shard int, counted boolean, tags binary, values binary"
     postings = texts.select("text").mapInArrow(post, dealt).repartitionById(n_shards, "shard")
     counts = postings.mapInArrow(count, dealt).repartitionById(n_shards, "shard")
-    return counts.mapInArrow(add_up, "tag bigint, n_private bigint")
+    return counts.mapInArrow(add_up, "tag bigint, n_shared bigint")
