@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import last_values, moving_forecast, once
 from shelfcast.functions.calendar import add_weeks, utc_date, week_monday, weeks_from
 from shelfcast.operators.deliveries import latest_figures, usable_messages
-from shelfcast.operators.frames import among, lookup
+from shelfcast.operators.frames import among, lookup, tasks_for
 from shelfcast.operators.grids import attach_weekly
 from shelfcast.operators.ledger import LEDGER_COLUMNS, carried_marks, ledger_rows, opening_marks, replay
-from shelfcast.operators.weekly import pair_weeks, weekly_sales
+from shelfcast.operators.weekly import distinct_pairs, pair_weeks, weekly_sales
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import PAIR, PAIR_SCHEMA, PAIR_WEEK, SALES_FEED
 from shelfcast.scratch import checkpoint
@@ -22,6 +22,9 @@ from shelfcast.streaming.job import StreamJob
 
 CLOSING_HOUR = 12
 
+# A task replays and writes about this many rows of the ledger.
+_ROWS_PER_TASK = 250_000
+
 _MEASURES = ", ".join(f"{name} double" for name in LEDGER_COLUMNS if name not in PAIR_WEEK)
 _CARRIED = "recent array<double>, marks array<struct<received: double, gone: double, sold: double>>"
 
@@ -70,12 +73,13 @@ class LiveLedger(StreamJob):
         in_time = week >= _oldest_open_week(F.col("received_at"))
         counted = messages.where(in_time & week.isin(self.weeks))
         self.late.append_new(messages.where(~in_time).distinct(), "message_id")
-        self.figures.merge(counted, latest_figures, label)
+        self.figures.supersede(counted, latest_figures, label)
 
         if closed := self.ledger.periods():
             revised = checkpoint(pair_weeks(counted.where(week.isin(sorted(closed)))), "revised-weeks")
             if first := min(periods_of(revised, F.col("week")), default=None):
-                self._replay(among(self.pairs.read(), revised, *PAIR), {name for name in closed if name >= first})
+                pairs = checkpoint(among(self.pairs.read(), distinct_pairs(revised), *PAIR), "revised-pairs")
+                self._replay(pairs, {name for name in closed if name >= first})
 
         still_open = batch.agg(_oldest_open_week(F.max("received_at")).cast("string")).first()[0]
         self._close({name for name in self.weeks if still_open and name < still_open})
@@ -89,8 +93,13 @@ class LiveLedger(StreamJob):
             self._replay(self.pairs.read(), unclosed)
 
     def _replay(self, pairs: DataFrame, weeks: set[str]) -> None:
-        """Store successive ``weeks`` for some pairs, starting from what the week before them left."""
+        """Store successive ``weeks`` for some pairs, starting from what the week before them left.
+
+        Weeks that are closed already are stored again only from a pair's first one whose demand has
+        changed. All else in a row follows from the demands, so only those are read and compared.
+        """
         settings, position = self.chain.settings, self.weeks.index(min(weeks))
+        tasks = tasks_for(pairs, pairs.count() * len(weeks), _ROWS_PER_TASK)
         demands = weekly_sales(among(self.figures.read(weeks), pairs, *PAIR))
         if position > 0:
             carried = among(self.ledger.read([self.weeks[position - 1]]), pairs, *PAIR)
@@ -99,14 +108,20 @@ class LiveLedger(StreamJob):
         def forecast(_: Column, step: Column) -> Column:
             return moving_forecast(F.col("units"), step + settings.window, settings.window, settings.safety_units)
 
+        grid = pairs.withColumn("weeks", F.lit(sorted(weeks)).cast("array<date>"))
+        grid = attach_weekly(grid, demands, demands="weekly_units").withColumn("unchanged", F.lit(0))
+        if weeks <= self.ledger.periods():
+            grid = attach_weekly(grid, among(self.ledger.read(weeks), pairs, *PAIR), booked="demand_units")
+            first_change = F.array_position(F.zip_with("demands", "booked", lambda now, before: now != before), True)
+            grid = grid.withColumn("unchanged", first_change - 1).where(F.col("unchanged") >= 0).drop("booked")
         grid = (
-            pairs.withColumn("weeks", F.lit(sorted(weeks)).cast("array<date>"))
-            .transform(attach_weekly, demands, demands="weekly_units")
+            grid.repartition(tasks, *PAIR)
             .withColumn("units", once(F.concat(last_values("recent", settings.window), "demands")))
             .withColumn("forecasts", once(F.transform("weeks", forecast)))
         )
         carried = {"recent": F.slice("units", F.col("step") + 2, settings.window), "marks": carried_marks()}
-        self.ledger.upsert(ledger_rows(replay(grid, start=F.col("marks"))).withColumns(carried))
+        rows = ledger_rows(replay(grid, start=F.col("marks"))).where(F.col("step") >= F.col("unchanged"))
+        self.ledger.revise(rows.withColumns(carried), gather=False)
 
     def result(self) -> DataFrame:
         return self.ledger.read().select(*LEDGER_COLUMNS)

@@ -10,11 +10,12 @@ from shelfcast.operators.terms import priced_weekly_sales
 from shelfcast.operators.validation import duplicate_days
 from shelfcast.plans import learning
 from shelfcast.plans.derived import Chain
-from shelfcast.schemas import DAILY_SALES
+from shelfcast.schemas import DAILY_SALES, SALES_FEED
 from shelfcast.sources.tables import Outputs
+from shelfcast.streaming.ledger import LiveLedger
 from shelfcast.streaming.sales import WeeklySales
-from tests.compare import values
-from tests.tables import frame, monday, weekly_rows, write_tables
+from tests.compare import by_week, values
+from tests.tables import frame, instant, monday, weekly_rows, write_tables
 
 SHUFFLE = r"Exchange (?:hash|range)partitioning"
 
@@ -91,3 +92,13 @@ def test_repeated_days_are_found_in_one_shuffle(spark, plan_of):
     repeated = duplicate_days(frame(spark, DAILY_SALES, [*weekly_rows([1, 2, 3]), *weekly_rows([1, 5])]))
     assert len(re.findall(SHUFFLE, plan_of(repeated))) == 1
     assert values(repeated, "kind", "surplus_units") == [("conflicting", 0), ("identical", 1)]
+
+
+def test_a_late_message_revises_the_ledger_without_shuffling_its_lots(spark, tmp_path, written):
+    chain = Chain(spark, write_tables(tmp_path / "in", daily_sales=weekly_rows([4])))
+    job = LiveLedger(chain, Outputs(spark, tmp_path / "out"))
+    for number, week in enumerate([4, 2, 2]):
+        job.apply(frame(spark, SALES_FEED, [(week, instant(monday(week), 30), 1, 10, monday(week), 3)]), f"b-{number}")
+    assert by_week(job.result(), "demand_units") == [0, 3, 0]
+    assert values(spark.read.parquet(*job.ledger.folders()), "week") == [monday(week) for week in (1, 2, 2, 3, 3)]
+    assert not any(re.search("REBALANCE|FileScan parquet [^]]*profit", plan) for _, plan in written("live_ledger"))
