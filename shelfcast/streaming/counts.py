@@ -8,6 +8,7 @@ from shelfcast.operators import deliveries
 from shelfcast.operators.frames import among, stack
 from shelfcast.operators.planning import next_forecast
 from shelfcast.operators.validation import incomplete_rows, quarantine_schema
+from shelfcast.operators.weekly import distinct_pairs
 from shelfcast.plans.derived import Chain
 from shelfcast.schemas import PAIR, PAIR_SCHEMA, SALES_FEED, STOCK_COUNTS
 from shelfcast.scratch import checkpoint
@@ -71,16 +72,16 @@ class CountSellThrough(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         messages, counts = deliveries.usable_messages(batch), deliveries.usable_counts(batch)
-        self.figures.merge(messages.select(*SALES_FEED.types), deliveries.latest_figures, label)
+        self.figures.supersede(messages.select(*SALES_FEED.types), deliveries.latest_figures, label)
         self.counts.append_new(counts.select(*STOCK_COUNTS.types).distinct(), "count_id")
 
         # A count's seven days reach into the next week, so a sale also concerns the week before its own.
         sale_weeks = F.explode(F.array(self.figures.period, add_weeks(self.figures.period, -1)))
         counted = counts.select(*PAIR, self.counts.period.alias("week"))
-        touched = checkpoint(stack([counted, messages.select(*PAIR, sale_weeks.alias("week"))]).distinct(), "touched")
-        weeks = periods_of(touched, F.col("week"))
-        figures = among(self.figures.read(weeks | periods_of(touched, add_weeks("week", 1))), touched, *PAIR)
-        self.matches.upsert(deliveries.sell_through(among(self.counts.read(weeks), touched, *PAIR), figures))
+        touched = stack([counted, messages.select(*PAIR, sale_weeks.alias("week"))])
+        pairs, weeks = checkpoint(distinct_pairs(touched), "touched"), periods_of(touched, F.col("week"))
+        figures = among(self.figures.read(weeks | periods_of(touched, add_weeks("week", 1))), pairs, *PAIR)
+        self.matches.upsert(deliveries.sell_through(among(self.counts.read(weeks), pairs, *PAIR), figures))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("counted_on")

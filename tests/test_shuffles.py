@@ -6,11 +6,12 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from shelfcast.operators.deliveries import sell_through
 from shelfcast.operators.terms import priced_weekly_sales
 from shelfcast.operators.validation import duplicate_days
 from shelfcast.plans import learning
 from shelfcast.plans.derived import Chain
-from shelfcast.schemas import DAILY_SALES, SALES_FEED
+from shelfcast.schemas import DAILY_SALES, SALES_FEED, STOCK_COUNTS
 from shelfcast.sources.tables import Outputs
 from shelfcast.streaming.ledger import LiveLedger
 from shelfcast.streaming.sales import WeeklySales
@@ -102,3 +103,12 @@ def test_a_late_message_revises_the_ledger_without_shuffling_its_lots(spark, tmp
     assert by_week(job.result(), "demand_units") == [0, 3, 0]
     assert values(spark.read.parquet(*job.ledger.folders()), "week") == [monday(week) for week in (1, 2, 2, 3, 3)]
     assert not any(re.search("REBALANCE|FileScan parquet [^]]*profit", plan) for _, plan in written("live_ledger"))
+
+
+def test_a_count_meets_its_pairs_sales_once_and_not_day_by_day(spark, configured, plan_of):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts = frame(spark, STOCK_COUNTS, [(store, instant(monday(0), 5), store, 10, 9) for store in (1, 2)])
+    sales = [(1, 10, monday(0) + timedelta(day), units) for day, units in [(7, 50), (6, -8), (3, 5), (0, 4), (-1, 50)]]
+    matches = sell_through(counts, frame(spark, DAILY_SALES, sales))
+    assert not re.search(f"{SHUFFLE}.*(sale_date|count_id)", plan_of(matches))
+    assert values(matches, "reported_days", "sold_units", "sold_out_on") == [(0, 0, None), (3, 1, sales[2][2])]
