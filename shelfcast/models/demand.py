@@ -48,6 +48,12 @@ USUAL_TUNING = Tuning()
 # A pair becomes about a thousand rows of features.
 _PAIRS_PER_TASK = 10_000
 
+# Seasons with at most this many lifts, of about 60 bytes each, are broadcast.
+MAX_BROADCAST_LIFTS = 500_000
+
+# The discounts of weeks younger than this are worked out once, not for every row.
+_LISTED_AGES = 5 * WEEKS_PER_YEAR
+
 
 def _product_seasons(series: DataFrame, leads: int, tuning: Tuning) -> DataFrame:
     """Per product and origin: how each lead week compared with the weeks before the origin a year ago."""
@@ -99,6 +105,9 @@ class DemandFeatures:
         self._dealt = spread(self.series, _PAIRS_PER_TASK, *PAIR)
         self.leads = leads
         self.seasons = checkpoint(_product_seasons(self.series, leads, tuning), "seasons")
+        # They do not grow with the stores, whereas a shuffled join moves a row per pair and origin in every fit.
+        if self.seasons.count() * leads <= MAX_BROADCAST_LIFTS:
+            self.seasons = F.broadcast(self.seasons)
 
     def before(self, offset: int) -> DataFrame:
         """Every forecast of a week before ``offset``, from every origin in the history."""
@@ -114,12 +123,13 @@ class DemandFeatures:
         at_origin = started.withColumn("origin", F.explode(F.sequence(first, F.lit(last_origin))))
         at_origin = at_origin.withColumn("seen", F.col("length") + F.col("origin"))
         sums = sums_before(units, seen, (1, FORECAST_WINDOW, *LEVEL_WINDOWS))
-        levels = at_origin.withColumns({f"sum_{weeks}": sold for weeks, sold in sums.items()})
+        averages = {f"mean_{weeks}": sums[weeks] / F.least(seen, F.lit(weeks)) for weeks in (1, *LEVEL_WINDOWS)}
+        levels = at_origin.withColumns({**averages, "baseline": sums[FORECAST_WINDOW] / FORECAST_WINDOW + SAFETY_UNITS})
         levels = levels.withColumn("units", F.slice(units, seen + 1, self.leads))
         rows = lookup(levels, self.seasons, "sku_id", "origin")
         rows = rows.withColumn("step", F.explode(F.lit(list(range(self.leads)))))
 
-        means = {weeks: F.col(f"sum_{weeks}") / F.least(seen, F.lit(weeks)) for weeks in (1, *LEVEL_WINDOWS)}
+        means = {weeks: F.col(f"mean_{weeks}") for weeks in (1, *LEVEL_WINDOWS)}
         selling, lifts = (means[4] > 0).cast("double"), F.get("lifts", "step")
         seasonal = {**{weeks: means[weeks] for weeks in LEVEL_WINDOWS}, "peak": means[13]}
         offset = F.col("origin") + F.col("step")
@@ -129,7 +139,7 @@ class DemandFeatures:
             offset.alias("offset"),
             add_weeks("last_week", offset + 1).alias("week"),
             F.get(units, "step").alias("actual_units"),
-            (F.col(f"sum_{FORECAST_WINDOW}") / FORECAST_WINDOW + SAFETY_UNITS).alias("baseline"),
+            "baseline",
             *[mean.alias(f"mean_{weeks}") for weeks, mean in means.items()],
             (means[26] * (1 - selling)).alias("dormant"),
             *[
@@ -158,7 +168,9 @@ def _excess_size(tuning: Tuning) -> Column:
 
 def _age_discount(tuning: Tuning) -> Column:
     """What a row's error is divided by, so that its square halves with each half life."""
-    return F.pow(F.lit(2.0), -F.col("offset") / (2 * tuning.half_life_weeks))
+    age, doubling = -F.col("offset"), 2 * tuning.half_life_weeks
+    listed = ", ".join(f"pow(2, {weeks} / double('{doubling}'))" for weeks in range(_LISTED_AGES))
+    return F.coalesce(F.get(F.expr(f"array({listed})"), age), F.pow(F.lit(2.0), age / doubling))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 def cross_products(rows: DataFrame, columns: Sequence[Column]) -> np.ndarray:
     """The symmetric matrix of the summed products of every two columns."""
-    terms = rows.select(*[column.cast("double").alias(f"term_{index}") for index, column in enumerate(columns)])
+    # A null adds nothing either way. Replacing it once spares every product its own checks.
+    values = [F.zeroifnull(column.cast("double")) for column in columns]
+    terms = rows.select(*[value.alias(f"term_{index}") for index, value in enumerate(values)])
     sums = terms.selectExpr(*[f"sum({a} * {b})" for a, b in combinations_with_replacement(terms.columns, 2)]).first()
     matrix = np.zeros((len(columns), len(columns)))
     matrix[np.triu_indices(len(columns))] = [value or 0.0 for value in sums]

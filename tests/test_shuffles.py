@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from shelfcast.models.demand import DemandFeatures
 from shelfcast.operators.deliveries import sell_through
 from shelfcast.operators.terms import priced_weekly_sales
 from shelfcast.operators.validation import duplicate_days
@@ -112,3 +113,13 @@ def test_a_count_meets_its_pairs_sales_once_and_not_day_by_day(spark, configured
     matches = sell_through(counts, frame(spark, DAILY_SALES, sales))
     assert not re.search(f"{SHUFFLE}.*(sale_date|count_id)", plan_of(matches))
     assert values(matches, "reported_days", "sold_units", "sold_out_on") == [(0, 0, None), (3, 1, sales[2][2])]
+
+
+@pytest.mark.parametrize(("max_lifts", "join"), [(500_000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_few_seasons_go_to_the_training_rows(spark, tmp_path, configured, plan_of, monkeypatch, max_lifts, join):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr("shelfcast.models.demand.MAX_BROADCAST_LIFTS", max_lifts)
+    series = Chain(spark, write_tables(tmp_path, daily_sales=weekly_rows([4] * 60))).series
+    training = DemandFeatures(series).before(0)
+    assert join in plan_of(training)
+    assert values(training, "mean_4", "season_4") == [(4, 0)] * 59
