@@ -70,6 +70,17 @@ def test_restored_orders_sort_no_weeks(spark, tmp_path, written):
     assert "Window" not in plan
 
 
+def test_restored_orders_bundle_the_days_before_shuffling_them(spark, tmp_path, written, configured, monkeypatch):
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr("shelfcast.models.hidden_demand._REPORTS_PER_TASK", 20)
+    monkeypatch.setattr("shelfcast.models.hidden_demand._REPORTS_PER_BUNDLE", 5)
+    sales = [(store, 10, monday(0) + timedelta(day), 1) for day in range(28) if day != 16 for store in (1, 2, None)]
+    orders = learning.restored_order_plan(spark, write_tables(tmp_path, daily_sales=sales * 2))
+    assert values(orders, "store_id", "forecast") == [(1, 15), (2, 15)]
+    [(_, plan)] = written("shelfcast-pair-days")
+    assert re.search(r"Exchange [^\n]*task[^\n]*\n[^\n]*MapInArrow", plan)
+
+
 def test_a_batch_joins_the_weekly_totals_in_one_shuffle(spark, tmp_path, empty_dir, written, monkeypatch):
     monkeypatch.setattr("shelfcast.sources.keyed.ROWS_PER_TASK", 2)
     job = WeeklySales(Chain(spark, empty_dir), Outputs(spark, tmp_path))
