@@ -10,6 +10,7 @@ import json
 import logging
 import zlib
 from collections.abc import Callable
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,15 @@ from shelfcast.operators.profiling import table_shape
 from shelfcast.operators.quantiles import describe, histogram, quantile, summarize
 from shelfcast.operators.series import pair_histories
 from shelfcast.operators.terms import attach_terms, priced_weekly_sales
-from shelfcast.operators.weekly import block_rows, dated_after, label_weeks, last_weeks, sort_series, week_blocks
+from shelfcast.operators.weekly import (
+    block_rows,
+    dated_after,
+    label_weeks,
+    last_weeks,
+    sort_series,
+    split_sales,
+    week_blocks,
+)
 from shelfcast.reporting import log, report
 from shelfcast.schemas import DAILY_SALES, OPENING_INVENTORY, PAIR_WEEK, SKU_CATALOG, STORE_CATALOG, TERMS, SourceFormat
 from shelfcast.scratch import checkpoint
@@ -117,13 +126,16 @@ class StagedRun:
     def _build_number(self, stage: str) -> int:
         return int(self._finished(stage).writes()[-1].split(".")[0])
 
+    def _input_versions(self, stage: str) -> dict[str, str]:
+        return {layout.name: self.inputs.version(layout) for layout in STAGE_INPUTS[stage]}
+
     def _materialize(
         self, stage: str, build: Callable[[], DataFrame], measure: Callable[[], Summaries], upstream: str | None = None
     ) -> str:
         """Store a stage's table unless it is up to date, and then its report unless that is stored."""
         table, source = self.tables[stage], self._build_number(upstream) if upstream else 0
         used = {name: getattr(self.settings, name) for name in STAGE_SETTINGS[stage]}
-        versions = {layout.name: self.inputs.version(layout) for layout in STAGE_INPUTS[stage]}
+        versions = self._input_versions(stage)
         read, recipe = f"on-{_digest(versions)}", f"from-{source}-with-{_digest(used)}"
         writes = table.writes()
         finished = bool(writes) and writes[-1].endswith(recipe) and not self.force
@@ -155,21 +167,45 @@ class StagedRun:
     def _latest_report(self, stage: str) -> DataFrame:
         return self.reports[stage].read().where(F.col(f"{stage}_build") == self._build_number(stage))
 
+    def _only_as_of_advanced(self) -> bool:
+        """Whether the stored weekly table and its quarantine hold the current sales, split at an earlier day."""
+        if self.force or not self.tables["prepare"].exists():
+            return False
+        label, versions = f"build-{self._build_number('prepare')}", self._input_versions("prepare")
+        same_files = f"-on-{_digest(versions)}-" in self.tables["prepare"].writes()[-1]
+        if not (same_files and self.future_sales.has(label) and self.reports["prepare"].has(label)):
+            return False
+        last = self._latest_report("prepare").first()
+        unchanged = json.loads(last.prepare_inputs) == versions and last.week_label == self.settings.week_label
+        return unchanged and (last.as_of or date.max) < (self.settings.as_of or date.max)
+
     def prepare(self) -> str:
-        """Roll the daily sales up to weeks and attach every column of the product and store sheets."""
-        catalogs, too_late = cache(lambda: _whole_catalogs(self.inputs)), dated_after(self.settings.as_of)
+        """Roll the daily sales up to weeks and attach every column of the product and store sheets.
+
+        If nothing but ``as_of`` has moved on, the sales that it releases from the quarantine are added
+        to the stored weeks, and the sales files are not read.
+        """
+        as_of, label = self.settings.as_of, self.settings.week_label
+        catalogs, priced = cache(lambda: _whole_catalogs(self.inputs)), self.inputs.source.priced_sales
+
+        @cache
+        def split() -> tuple[DataFrame, DataFrame]:
+            if self._only_as_of_advanced():
+                return split_sales(self.quarantined(), as_of, label, earlier=self.read("prepare"))
+            return split_sales(self.inputs.sales, as_of, label)
 
         def build() -> DataFrame:
-            sales = self.inputs.sales.where(~too_late)
-            if self.inputs.source.priced_sales:
-                return _with_catalogs(priced_weekly_sales(sales, self.settings.week_label), *catalogs())
+            if priced:
+                sales = self.inputs.sales.where(~dated_after(as_of))
+                return _with_catalogs(priced_weekly_sales(sales, label), *catalogs())
             # As blocks, the weeks take a fraction of the rows to join and to sort.
-            blocks = week_blocks(label_weeks(sales, self.settings.week_label))
-            return block_rows(sort_series(_with_catalogs(blocks, *catalogs())))
+            # They are stored because a sort reads its input twice, the first time to choose its ranges.
+            return block_rows(sort_series(_with_catalogs(split()[0], *catalogs())))
 
         def measure() -> Summaries:
-            if self.settings.as_of or self.future_sales.exists():
-                self.future_sales.overwrite(self.inputs.sales.where(too_late), f"build-{self._build_number('prepare')}")
+            if as_of or self.future_sales.exists():
+                waiting = self.inputs.sales.where(dated_after(as_of)) if priced else split()[1]
+                self.future_sales.overwrite(waiting, f"build-{self._build_number('prepare')}")
             skus, stores = map(table_shape, catalogs())
             return {"sku_catalog": skus, "store_catalog": stores, "weekly_sales": _extent(self.read("prepare"))}
 

@@ -1,22 +1,26 @@
 """The Monday routine, the history's last day, and sales that carry their own prices. All files are made up."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfcast.cli import main
+from shelfcast.operators.weekly import weekly_sales
 from shelfcast.plans.cycle import MondayCycle
 from shelfcast.plans.forecasting import dense_weekly_series
 from shelfcast.plans.planning import monday_order_plan
 from shelfcast.plans.stages import StagedRun
+from shelfcast.schemas import DAILY_SALES
 from shelfcast.settings import Settings
 from shelfcast.sources.inputs import FORMAT_FILE, Inputs
 from shelfcast.sources.tables import Outputs
 from tests.compare import by_week, values
 from tests.failures import Stopped, file_times, stop_while_writing
-from tests.tables import monday, weekly_rows, write_tables
+from tests.tables import frame, monday, weekly_rows, write_tables
 
 MISTYPED = (1, 10, date(2091, 1, 1), 1)
 PRICED_HEADER = "Loc|Sku|Fecha|Uni|Precio|Costo|TamañoSurtido"
@@ -66,6 +70,28 @@ def test_the_routine_rebuilds_what_changed_and_nothing_else(spark, raw, tmp_path
     assert [build[1] for build in builds] == [monday(2), monday(2), monday(3)] and sales[0] != sales[1] == sales[2]
 
 
+def test_sales_are_parsed_once_and_not_again_for_a_later_last_day(spark, raw, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, **options):
+        writer._df.explain()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    odd = [(None, 10, monday(2), None), (1, None, monday(3), -2), (1, 10, None, 5), (1, 10, date(2020, 1, 14), 3)]
+    sales = [*weekly_rows([4, 8, 8, 8]), *odd * 2, *[MISTYPED] * 10_001]
+    write_sales(raw, sales)
+    runs = [(monday(1), "monday", 1), (monday(2), "monday", 0), (monday(0), "monday", 1)]
+    for as_of, label, scans in [*runs, (monday(2), "prior_sunday", 1), (None, "prior_sunday", 0)]:
+        run = StagedRun(Inputs(spark, raw), Outputs(spark, tmp_path / "out"), Settings(label, as_of=as_of))
+        assert run.prepare() == "built"
+        assert len(re.findall(r"FileScan csv [^]]*Fecha", capsys.readouterr().out)) == scans
+        late = {row for row in sales if as_of and row[2] and row[2] > as_of}
+        weekly = weekly_sales(frame(spark, DAILY_SALES, [row for row in sales if row not in late]), label)
+        assert values(run.read("prepare"), *weekly.columns) == values(weekly)
+        assert values(run.quarantined()) == values(frame(spark, DAILY_SALES, [row for row in sales if row in late]))
+
+
 def test_a_plain_run_warns_of_a_replaced_sales_file(spark, raw, tmp_path, caplog):
     def prepare() -> str:
         return StagedRun(Inputs(spark, raw), Outputs(spark, tmp_path / "out")).prepare()
