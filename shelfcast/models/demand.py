@@ -6,21 +6,27 @@ first week after it. A forecast made at an *origin* sees only earlier weeks; lea
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields, replace
+from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from shelfcast.defaults import FORECAST_WINDOW, HORIZON, SAFETY_UNITS
 from shelfcast.functions.arrays import sums_before
 from shelfcast.functions.calendar import WEEKS_PER_YEAR, add_weeks
 from shelfcast.functions.numeric import clamp, non_negative
 from shelfcast.models.regression import fit_ridge, weighted_sum
+from shelfcast.models.training import LEVEL_WINDOWS, SEASON_LEVELS, Examples, TrainingSet, product_slices
 from shelfcast.operators.forecast import error_measures
 from shelfcast.operators.frames import lookup, spread
 from shelfcast.schemas import PAIR
 from shelfcast.scratch import checkpoint
+from shelfcast.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-LEVEL_WINDOWS = (4, 13, 26)
 SALES_FEATURES = ("mean_1", *[f"mean_{weeks}" for weeks in LEVEL_WINDOWS], "dormant")
 SEASON_FEATURES = (*[f"season_{weeks}" for weeks in LEVEL_WINDOWS], "season_peak")
 FEATURES = (*SALES_FEATURES, *SEASON_FEATURES)
@@ -51,9 +57,6 @@ _PAIRS_PER_TASK = 10_000
 # Seasons with at most this many lifts, of about 60 bytes each, are broadcast.
 MAX_BROADCAST_LIFTS = 500_000
 
-# The discounts of weeks younger than this are worked out once, not for every row.
-_LISTED_AGES = 5 * WEEKS_PER_YEAR
-
 
 def _product_seasons(series: DataFrame, leads: int, tuning: Tuning) -> DataFrame:
     """Per product and origin: how each lead week compared with the weeks before the origin a year ago."""
@@ -104,11 +107,19 @@ class DemandFeatures:
         # A scan would size its tasks by bytes, so the pairs are dealt out after it.
         self._dealt = spread(self.series, _PAIRS_PER_TASK, *PAIR)
         self.leads = leads
-        self.seasons = checkpoint(_product_seasons(self.series, leads, tuning), "seasons")
-        # They do not grow with the stores, whereas a shuffled join moves a row per pair and origin in every fit.
+        self.seasons = self._stored_seasons = checkpoint(_product_seasons(self.series, leads, tuning), "seasons")
+        # They do not grow with the stores, whereas a shuffled join moves a row per pair and origin.
         if self.seasons.count() * leads <= MAX_BROADCAST_LIFTS:
             self.seasons = F.broadcast(self.seasons)
 
+    @cached_property
+    def _slices(self) -> PandasCogroupedOps:
+        return product_slices(self.series, self._stored_seasons, _PAIRS_PER_TASK)
+
+    def training(self, offset: int) -> TrainingSet:
+        """The rows of ``before`` in the form from which a model is fitted."""
+        return TrainingSet(self._slices, self.leads, offset)
+
     def before(self, offset: int) -> DataFrame:
         """Every forecast of a week before ``offset``, from every origin in the history."""
         return self.between(1 - F.size("units"), offset - 1).where(F.col("offset") < offset)
@@ -131,7 +142,7 @@ class DemandFeatures:
 
         means = {weeks: F.col(f"mean_{weeks}") for weeks in (1, *LEVEL_WINDOWS)}
         selling, lifts = (means[4] > 0).cast("double"), F.get("lifts", "step")
-        seasonal = {**{weeks: means[weeks] for weeks in LEVEL_WINDOWS}, "peak": means[13]}
+        seasonal = {span: means[weeks] for span, weeks in SEASON_LEVELS.items()}
         offset = F.col("origin") + F.col("step")
         return rows.select(
             *PAIR,
@@ -161,16 +172,14 @@ def compare_with_baseline(rows: DataFrame, prediction: str) -> DataFrame:
     return forecasts.groupBy("method").agg(*error_measures(F.col("forecast") - F.col("actual_units")))
 
 
-def _excess_size(tuning: Tuning) -> Column:
-    sizes = [F.abs("mean_4"), F.abs("mean_26"), F.abs("actual_units") / 4]
-    return F.greatest(F.greatest(*sizes) / tuning.giant_units, F.lit(1.0))
+def _excess_size(examples: Examples, tuning: Tuning) -> np.ndarray:
+    level = np.maximum(abs(examples["mean_4"]), abs(examples["mean_26"])) / tuning.giant_units
+    return np.maximum(np.maximum(level, 1.0), abs(examples["actual_units"]) / (4 * tuning.giant_units))
 
 
-def _age_discount(tuning: Tuning) -> Column:
+def _age_discount(examples: Examples, tuning: Tuning) -> np.ndarray:
     """What a row's error is divided by, so that its square halves with each half life."""
-    age, doubling = -F.col("offset"), 2 * tuning.half_life_weeks
-    listed = ", ".join(f"pow(2, {weeks} / double('{doubling}'))" for weeks in range(_LISTED_AGES))
-    return F.coalesce(F.get(F.expr(f"array({listed})"), age), F.pow(F.lit(2.0), age / doubling))
+    return np.exp2(np.maximum(-examples["offset"], 0) / (2 * tuning.half_life_weeks))
 
 
 @dataclass(frozen=True)
@@ -183,20 +192,24 @@ class DemandModel:
     variance_quadratic: float = 0.0
 
     @classmethod
-    def fit(cls, training: DataFrame, tuning: Tuning = USUAL_TUNING) -> "DemandModel":
-        features = {name: F.col(name) for name in FEATURES}
-        scale, prior = _excess_size(tuning) * _age_discount(tuning), {"mean_4": 0.5, "mean_13": 0.5}
-        return cls(fit_ridge(training, features, F.col("actual_units"), scale, prior), tuning)
-
-    def fit_variance(self, training: DataFrame) -> "DemandModel":
-        mean = F.col("mean")
-        fitted = fit_ridge(
-            training.withColumn("mean", self.predict()),
-            features={"variance_linear": mean, "variance_quadratic": mean * mean},
-            target=F.pow(F.col("actual_units") - mean, 2),
-            scale=(1 + mean) * F.pow(_excess_size(self.tuning), 2) * _age_discount(self.tuning),
-            prior={"variance_linear": 1.0},
-        )
+    def fit(cls, training: TrainingSet, tuning: Tuning = USUAL_TUNING) -> "DemandModel":
+        def terms(examples: Examples) -> tuple[list[np.ndarray], np.ndarray]:
+            scale = _excess_size(examples, tuning) * _age_discount(examples, tuning)
+            return [examples[name] for name in (*FEATURES, "actual_units")], scale
+
+        products = training.cross_products(len(FEATURES) + 1, terms)
+        return cls(fit_ridge(products, FEATURES, prior={"mean_4": 0.5, "mean_13": 0.5}), tuning)
+
+    def fit_variance(self, training: TrainingSet) -> "DemandModel":
+        weights, tuning = self.weights, self.tuning
+
+        def terms(examples: Examples) -> tuple[list[np.ndarray], np.ndarray]:
+            mean = np.maximum(sum(examples[name] * weight for name, weight in weights.items()), 0.0)
+            scale = (1 + mean) * _excess_size(examples, tuning) ** 2 * _age_discount(examples, tuning)
+            return [mean, mean * mean, (examples["actual_units"] - mean) ** 2], scale
+
+        names = ("variance_linear", "variance_quadratic")
+        fitted = fit_ridge(training.cross_products(len(names) + 1, terms), names, prior={"variance_linear": 1.0})
         return replace(self, **{name: max(weight, 0.0) for name, weight in fitted.items()})
 
     def contribution(self, features: Sequence[str]) -> Column:

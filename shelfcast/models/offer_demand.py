@@ -50,7 +50,7 @@ def forecast_offers(series: DataFrame, origin: int, horizon: int, prior_units: f
         return F.when(F.array_contains("offers", index), units / F.col("uplift")).otherwise(units)
 
     features = DemandFeatures(lifted.withColumn("units", F.transform("units", ordinary)), horizon)
-    model = DemandModel.fit(features.before(origin))
+    model = DemandModel.fit(features.training(origin))
     usual = features.at(origin).select(*PAIR_WEEK, "offset", model.predict().alias("usual_units"))
 
     seen = F.slice("units", 1, non_negative(F.size("units") + origin))

@@ -1,40 +1,21 @@
 """Least squares from one aggregation."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def cross_products(rows: DataFrame, columns: Sequence[Column]) -> np.ndarray:
-    """The symmetric matrix of the summed products of every two columns."""
-    # A null adds nothing either way. Replacing it once spares every product its own checks.
-    values = [F.zeroifnull(column.cast("double")) for column in columns]
-    terms = rows.select(*[value.alias(f"term_{index}") for index, value in enumerate(values)])
-    sums = terms.selectExpr(*[f"sum({a} * {b})" for a, b in combinations_with_replacement(terms.columns, 2)]).first()
-    matrix = np.zeros((len(columns), len(columns)))
-    matrix[np.triu_indices(len(columns))] = [value or 0.0 for value in sums]
-    return matrix + np.triu(matrix, 1).T
-
-
 def fit_ridge(
-    rows: DataFrame,
-    features: dict[str, Column],
-    target: Column,
-    scale: Column,
-    prior: dict[str, float],
-    strength: float = 100.0,
+    products: np.ndarray, features: Sequence[str], prior: dict[str, float], strength: float = 100.0
 ) -> dict[str, float]:
     """Weights of a linear model without intercept, pulled towards ``prior`` (0 where it is silent).
 
-    Each row's error is divided by its ``scale`` before it is squared.
+    ``products`` holds the summed products of every two of the features and, last, the target.
     The pull matters only when there are few rows, and gives a usable model when there are none.
     Weights are rounded, so that the order in which partial sums arrive does not show in them.
     """
-    weighted = rows.withColumn("row_weight", 1 / scale)
-    products = cross_products(weighted, [column * F.col("row_weight") for column in (*features.values(), target)])
     start = np.array([prior.get(name, 0.0) for name in features])
     penalized = products[:-1, :-1] + strength * np.eye(len(features))
     change = np.linalg.lstsq(penalized, products[:-1, -1] - products[:-1, :-1] @ start, rcond=None)[0]

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import once, value_at
 from shelfcast.functions.calendar import week_monday, weeks_between
-from shelfcast.functions.numeric import present
 from shelfcast.operators.catalogs import enrich_store
 from shelfcast.operators.frames import lookup_summary
 from shelfcast.schemas import PAIR
@@ -28,19 +27,13 @@ def offer_weeks(series: DataFrame, units: str, length: Column) -> DataFrame:
     ``units`` names the array to read. The usual level is the mean of the neighbouring weeks that
     lie within those weeks and have no offer. An offer without any is left out.
     """
-    index = F.col("index")
-    offers = series.withColumn("length", length).withColumn("index", F.explode("offers"))
-
-    def known(at: Column) -> Column:
-        return (at >= 0) & (at < F.col("length"))
-
-    neighbours = [index + step for step in range(-NEIGHBOUR_WEEKS, NEIGHBOUR_WEEKS + 1) if step]
-    ordinary = [(known(at) & ~F.array_contains("offers", at)).cast("int") for at in neighbours]
-    sold = sum(value_at(units, at) * counts for at, counts in zip(neighbours, ordinary, strict=True))
-    compared = offers.where(known(index)).select(
-        *PAIR, value_at(units, index).alias("offer_units"), F.try_divide(sold, sum(ordinary)).alias("usual_units")
-    )
-    return compared.where(present("usual_units"))
+    index, last = F.col("index"), F.col("length") - 1
+    offers = series.withColumn("length", length).withColumn("index", F.explode("offers")).where(index.between(0, last))
+    nearby = F.sequence(F.greatest(index - NEIGHBOUR_WEEKS, F.lit(0)), F.least(index + NEIGHBOUR_WEEKS, last))
+    compared = offers.withColumn("ordinary", once(F.array_except(nearby, "offers"))).where(F.size("ordinary") > 0)
+    sold = sum(value_at(units, F.get("ordinary", place)) for place in range(2 * NEIGHBOUR_WEEKS))
+    usual = (sold / F.size("ordinary")).alias("usual_units")
+    return compared.select(*PAIR, value_at(units, index).alias("offer_units"), usual)
 
 
 def offer_uplift(series: DataFrame) -> DataFrame:

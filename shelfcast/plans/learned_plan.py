@@ -43,7 +43,7 @@ class LearnedPlan:
         return {"history_digest": digest or "", "cap_quantile": settings.cap_quantile, "horizon": settings.horizon}
 
     def _learn_at(self, origin: int) -> tuple[DemandModel, DataFrame]:
-        training = self._features.before(origin)
+        training = self._features.training(origin)
         model = DemandModel.fit(training, self.tuning).fit_variance(training)
         return model, choose_targets(product_parameters(self._features.at(origin), self.chain.skus), model)
 

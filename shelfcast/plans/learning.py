@@ -32,9 +32,11 @@ HOLDOUT_FOLDS = 5
 
 def _one_week_predictions(chain: Chain, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
     """The training and the held-out rows, with the ``predicted_units`` of the model as it was stored."""
-    training, held_out = one_week_split(DemandFeatures(chain.series), chain.settings.horizon)
+    features = DemandFeatures(chain.series)
+    training, held_out = one_week_split(features, chain.settings.horizon)
+    model = DemandModel.fit(features.training(-chain.settings.horizon))
     settings = {"cap_quantile": chain.settings.cap_quantile, "held_out_weeks": chain.settings.horizon}
-    stored = outputs.store("demand_model", literal_rows(chain.spark, [DemandModel.fit(training).as_row() | settings]))
+    stored = outputs.store("demand_model", literal_rows(chain.spark, [model.as_row() | settings]))
     predicted = DemandModel.from_row(stored.first()).predict()
     return training.withColumn("predicted_units", predicted), held_out.withColumn("predicted_units", predicted)
 
