@@ -4,11 +4,15 @@ A store's state is its *spans*: the stretches in which it never paused for longe
 The gaps between them are its past alarms, so the state grows with those and not with the messages,
 and a message of any age can still be fitted in. A timer after the last span raises the open alarm
 when the other stores' messages move the clock past it.
+
+Calling Python for a key costs far more than fitting in a store's messages. So stores are watched in
+groups, each with one row of state and one timer, which is set for the store that is due first.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import pandas as pd
 import pyarrow as pa
@@ -31,19 +35,31 @@ ship_with_tasks(__name__)
 
 MAX_SILENCE = timedelta(hours=48)
 
+# Like the number of shuffle partitions, this must stay the same for as long as a checkpoint is used.
+STORE_GROUPS = 512
+
 ALARM_SCHEMA = "store_id bigint, last_heard_at timestamp, alarm_at timestamp, resumed_at timestamp, change string"
 
 # The first and the last microsecond of each span.
-Spans = list[list[int]]
+Spans = list[tuple[int, int]]
+
+
+def _by_store(batches: Iterable[pd.DataFrame]) -> dict[str | None, Spans]:
+    heard = defaultdict(list)
+    for rows in batches:
+        stores = rows["store"].to_numpy(dtype=object, na_value=None)
+        for store, first, last in zip(stores, rows["first"].tolist(), rows["last"].tolist(), strict=True):
+            heard[store].append((first, last))
+    return heard
 
 
-def _joined(spans: Iterable[list[int]], limit: int) -> Spans:
+def _joined(spans: Spans, limit: int) -> Spans:
     joined = []
     for first, last in sorted(spans):
         if joined and first - joined[-1][1] <= limit:
-            joined[-1][1] = max(joined[-1][1], last)
+            joined[-1] = joined[-1][0], max(joined[-1][1], last)
         else:
-            joined.append([first, last])
+            joined.append((first, last))
     return joined
 
 
@@ -76,37 +92,46 @@ def _heard(feed: DataFrame, limit: int) -> DataFrame:
     return times.mapInArrow(shrink, "store string, first bigint, last bigint")
 
 
-def alarm_changes(feed: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
+def alarm_changes(feed: DataFrame, max_silence: timedelta = MAX_SILENCE, groups: int = STORE_GROUPS) -> DataFrame:
     """A stream of ``ALARM_SCHEMA``, in which each ``change`` is 'raised', 'closed', 'revised' or 'withdrawn'.
 
     A row without a change tells only when its store was last heard. Messages without a store move
     the clock and raise nothing. Timers count whole milliseconds, so one may fire up to one too early.
+    Choose ``groups`` before the first start, so that each has at most a few thousand stores.
     """
     limit = max_silence // timedelta(microseconds=1)
 
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known, was_overdue = state.get if state.exists else ([], False)
-        arrived = [] if state.hasTimedOut else batches
-        heard = [span for rows in arrived for span in rows[["first", "last"]].values.tolist()]
-        spans = _joined([*map(list, known), *heard], limit)
-        news = [(spans[-1][1], None, None)]
-        if key[0] is not None:
-            due = (spans[-1][1] + limit) // 1000
-            overdue = due <= state.getCurrentWatermarkMs()
-            state.update((spans, overdue))
-            if not overdue:
-                state.setTimeoutTimestamp(max(due - 1, 1))
-            news += _changes(_alarms(known, was_overdue), _alarms(spans, overdue))
-        yield pd.DataFrame(news, columns=["heard", "resumed", "change"], dtype=object).assign(store=key[0])
+    def due(spans: Spans) -> int:
+        return (spans[-1][1] + limit) // 1000
+
+    def watch(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        kept = zip(*state.get, strict=True) if state.exists else []
+        stores = {store: (list(batched(ends, 2)), overdue) for store, ends, overdue in kept}
+        heard, clock, news = _by_store([] if state.hasTimedOut else batches), state.getCurrentWatermarkMs(), []
+        fallen_silent = {store for store, (spans, overdue) in stores.items() if not overdue and due(spans) <= clock}
+        for store in heard.keys() | fallen_silent:
+            known, was_overdue = stores.get(store, ([], False))
+            spans = _joined([*known, *heard.get(store, [])], limit)
+            news.append((store, spans[-1][1], None, None))
+            if store is not None:
+                stores[store] = spans, due(spans) <= clock
+                news += [(store, *change) for change in _changes(_alarms(known, was_overdue), _alarms(*stores[store]))]
+        if stores:
+            all_spans, flags = zip(*stores.values(), strict=True)
+            state.update((list(stores), [[end for span in spans for end in span] for spans in all_spans], list(flags)))
+        if waiting := [due(spans) for spans, overdue in stores.values() if not overdue]:
+            state.setTimeoutTimestamp(max(min(waiting) - 1, 1))
+        yield pd.DataFrame(news, columns=["store", "heard", "resumed", "change"], dtype=object)
 
     # Spark drops rows behind the watermark. So one copy of a row moves the watermark and ends there,
     # and the other, which has no event time and cannot be late, goes on.
     ticks = F.explode(F.array(F.timestamp_micros("last"), F.lit(None)))
     timed = _heard(feed, limit).withColumn("tick", ticks).withWatermark("tick", "0 seconds").where(F.isnull("tick"))
-    news = timed.groupBy("store").applyInPandasWithState(
+    grouped = timed.withColumn("store_group", F.pmod(F.xxhash64("store"), F.lit(groups))).groupBy("store_group")
+    news = grouped.applyInPandasWithState(
         watch,
         outputStructType="store string, heard bigint, resumed bigint, change string",
-        stateStructType="spans array<array<bigint>>, overdue boolean",
+        stateStructType="stores array<string>, span_ends array<array<bigint>>, overdue array<boolean>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )

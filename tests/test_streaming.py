@@ -19,7 +19,7 @@ from shelfcast.streaming.feed import CapAlerts, FeedHealth, FeedUpsert
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.ledger import LiveLedger
 from shelfcast.streaming.sales import SalesFiles, WeeklySales
-from shelfcast.streaming.silence import SilentStoreAlarms
+from shelfcast.streaming.silence import STORE_GROUPS, SilentStoreAlarms
 from shelfcast.streaming.silence_sql import SILENT_STORE_ALARMS
 from tests.brute_force import Shelf
 from tests.compare import assert_same_table, by_week, run_sql, values
@@ -253,3 +253,16 @@ def test_alarms_do_not_depend_on_the_order_of_arrival(spark, tmp_path, configure
     job = SilentStoreAlarms(site.chain, site.outputs)
     job.catch_up(str(site.landing), files_per_batch=1)
     assert_same_table(job.result(), run_sql(SILENT_STORE_ALARMS, site.chain.folder))
+
+
+def test_many_stores_share_few_states_and_each_is_still_alarmed_in_time(spark, tmp_path, configured):
+    configured({"spark.sql.shuffle.partitions": "2"})
+    feed = [heard(store, store % 40) for store in range(4 * STORE_GROUPS)]
+    later = [heard(None, 60), heard(0, 75)]
+    site = Site(spark, tmp_path, SilentStoreAlarms, sales_feed=feed + later)
+    job = site.land(SALES_FEED, *feed, later[0]).run()
+    assert values(job.result(), "store_id") == [store for store in range(len(feed)) if store % 40 < 12]
+    query = job.start(job.source(str(site.land(SALES_FEED, later[1]).landing)))
+    query.awaitTermination()
+    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= STORE_GROUPS
+    assert_same_table(job.result(), run_sql(SILENT_STORE_ALARMS, site.chain.folder))
