@@ -31,6 +31,7 @@ from shelfcast.operators.weekly import (
     block_rows,
     dated_after,
     label_weeks,
+    last_rows,
     last_weeks,
     sort_series,
     split_sales,
@@ -249,7 +250,9 @@ class StagedRun:
         def build() -> DataFrame:
             clean, settings = self.read("clean"), self.settings
             weeks = last_weeks(clean, settings.horizon)
-            grid = demand_grid(pair_histories(clean), weeks, settings.window, settings.safety_units)
+            # No forecast looks further back than a window of rows before the replayed weeks.
+            recent = last_rows(clean.select(*PAIR_WEEK, "weekly_units"), settings.horizon + settings.window)
+            grid = demand_grid(pair_histories(recent), weeks, settings.window, settings.safety_units)
             if not self.inputs.source.priced_sales:
                 return fifo_ledger(self._with_parameters(grid))
             grid = attach_terms(self._with_parameters(grid), clean, weeks.agg(F.min("week")).scalar())

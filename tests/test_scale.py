@@ -99,6 +99,10 @@ def test_cleaning_reads_the_weekly_units_twice(plans_of):
     assert len(re.findall(r"FileScan parquet \[[^]]*weekly_units#\d+L", plans_of(stages.clean_weekly_sales))) == 2
 
 
+def test_the_staged_backtest_drops_old_weeks_before_it_shuffles(plans_of):
+    assert re.search(r"WindowGroupLimit .*, 16, Partial", plans_of(stages.baseline_backtest))
+
+
 def test_jobs_in_one_scope_share_their_pass_over_the_sales(spark, awkward_dir, plans_of):
     with scratch_scope(spark):
         plans = plans_of(backtests.backtest_kpis) + plans_of(backtests.leak_free_backtest)
